@@ -1,0 +1,56 @@
+"""General expression helpers."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def aggregate(frame: DataFrame, keys: Iterable[str], *expressions: str) -> DataFrame:
+    """``groupBy(keys).agg(expressions)`` with both given as SQL text, like ``selectExpr``."""
+    return frame.groupBy(*map(F.expr, keys)).agg(*map(F.expr, expressions))
+
+
+def finite(value: str) -> str:
+    """True unless the value is null, infinite or NaN, which Spark sorts above infinity."""
+    return f"abs({value}) < double('inf')"
+
+
+def floor_div(value: str, divisor: int | str) -> str:
+    """Integer division that rounds down; ``div`` alone rounds negative values towards zero."""
+    return f"((({value}) - pmod({value}, {divisor})) div ({divisor}))"
+
+
+def hash_slot(columns: str, slots: int | str) -> str:
+    """A slot below ``slots`` that depends on the columns alone, so retried tasks agree on it."""
+    return f"CAST(pmod(xxhash64({columns}), {slots}) AS INT)"
+
+
+def hash_uniform(columns: str) -> str:
+    """A repeatable pseudo-random number strictly between 0 and 1."""
+    return f"((shiftrightunsigned(xxhash64({columns}), 12) + 0.5D) / {2**52}D)"
+
+
+def hash_normal(columns: str) -> str:
+    """A repeatable standard normal number (Box-Muller)."""
+    radius, angle = hash_uniform(f"{columns}, 0"), hash_uniform(f"{columns}, 1")
+    return f"(sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle}))"
+
+
+def double_literal(value: float) -> str:
+    """A finite Python float as an exact SQL double."""
+    return f"({float(value)!r}D)"
+
+
+def relative_change(value: str, previous: str) -> str:
+    """The simple return from ``previous`` to ``value``; null if ``previous`` is null or zero."""
+    return f"try_divide({value} - {previous}, {previous})"
+
+
+def pearson(product: str, square1: str, square2: str, defined: str) -> str:
+    """Pearson's correlation from centred second moments, null unless ``defined`` holds.
+
+    Spark's own ``corr`` fails the query on a constant series in ANSI mode.
+    """
+    ratio = f"try_divide({product}, sqrt({square1}) * sqrt({square2}))"
+    return f"IF(({defined}) AND {finite(ratio)}, greatest(-1D, least(1D, {ratio})), NULL)"
