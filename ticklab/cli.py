@@ -1,0 +1,112 @@
+"""The command line of the file jobs: ``python -m ticklab <job> ...``."""
+
+import argparse
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+
+from ticklab.jobs import matrices, runs, tape
+from ticklab.jobs.result import JobResult
+from ticklab.operators.selection import OPENING_PAIR, WHOLE_MARKET, Selection
+from ticklab.sources.tables import SCHEMAS
+
+_LIMITS = ("pattern", "symbols", "date_from", "date_to", "time_from", "time_to")
+
+
+def _integers(text: str) -> tuple[int, ...]:
+    return tuple(map(int, text.split(",")))
+
+
+def _symbols(text: str) -> tuple[str, ...]:
+    return tuple(text.split("|"))
+
+
+def _extract(spark: SparkSession, deals: str, **options) -> JobResult:
+    return tape.extract(spark.read.schema(SCHEMAS["deals"]).parquet(deals), **options)
+
+
+def _runs(spark: SparkSession, deals: str, submissions: str, output: str) -> JobResult:
+    return runs.build_runs(
+        spark.read.schema(SCHEMAS["deals"]).parquet(deals),
+        spark.read.schema(SCHEMAS["candle_runs"]).parquet(submissions),
+        output,
+    )
+
+
+def _add_selection(job: argparse.ArgumentParser, defaults: Selection) -> None:
+    if defaults.symbols is None:
+        job.add_argument("--pattern", default=defaults.pattern, help="regex for the whole symbol")
+    else:
+        job.add_argument("--symbols", type=_symbols, default=defaults.symbols, help="as in A|B")
+    job.add_argument("--date-from", type=int, default=defaults.date_from, help="yyyyMMdd")
+    job.add_argument("--date-to", type=int, default=defaults.date_to, help="yyyyMMdd, inclusive")
+    job.add_argument("--time-from", type=int, default=defaults.time_from, help="HHmm")
+    job.add_argument("--time-to", type=int, default=defaults.time_to, help="HHmm, inclusive")
+    _add_partitions(job)
+
+
+def _add_partitions(job: argparse.ArgumentParser) -> None:
+    job.add_argument("--partitions", type=int, help="number of tasks that write the result")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser; each job's options are named like the arguments of its function."""
+    parser = argparse.ArgumentParser(prog="ticklab", description=__doc__)
+    jobs = parser.add_subparsers(required=True, metavar="job")
+
+    def add(name: str, run, purpose: str, *paths: str) -> argparse.ArgumentParser:
+        job = jobs.add_parser(
+            name,
+            help=purpose,
+            description=purpose,
+            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
+        )
+        for path in (*paths, "output"):
+            job.add_argument(path)
+        job.set_defaults(run=run)
+        return job
+
+    job = add("candles", tape.build_session_candles, "session candles as text per symbol", "source")
+    job.add_argument("--width", dest="width_ms", type=int, required=True, help="milliseconds")
+    _add_selection(job, WHOLE_MARKET)
+
+    job = add("multi-width", tape.build_multi_width_candles, "candles of several widths", "source")
+    job.add_argument("--widths", dest="widths_ms", type=_integers, default="5,10", help="ms")
+    _add_selection(job, OPENING_PAIR)
+
+    job = add("correlate", tape.correlate_returns, "return correlations of all pairs", "source")
+    job.add_argument("--widths", dest="widths_ms", type=_integers, default="5,10", help="ms")
+    job.add_argument("--shifts", type=_integers, help="lags in candles, as in 0,1,2")
+    _add_selection(job, OPENING_PAIR)
+
+    add("ingest-tape", tape.ingest, "load new tape files into a typed table", "source")
+    _add_selection(add("extract", _extract, "cut tape files out of the feed", "deals"), WHOLE_MARKET)
+    add("runs", _runs, "candles for a table of parameter sets", "deals", "submissions")
+
+    job = add("multiply", matrices.multiply, "multiply two matrix folders", "left", "right")
+    job.add_argument("--tags", default="ABC", help="tags of both factors and of the product")
+    job.add_argument("--value-format", default="%.3f", help="Java format of the values")
+    job.add_argument("--groups", type=int, default=1, help="least number of blocks per side")
+    _add_partitions(job)
+
+    job = add("transpose", matrices.transpose_folder, "transpose a matrix folder", "source")
+    job.add_argument("--tags", default="AB", help="tags of the matrix and of its transpose")
+    _add_partitions(job)
+
+    add("ingest-matrices", matrices.ingest, "load matrix folders into a typed table", "root")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job and print how much of its input it rejected."""
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
+    run = options.pop("run")
+    limits = {name: options.pop(name) for name in _LIMITS if name in options}
+    try:
+        if limits:
+            options["selection"] = Selection(**limits)
+        result = run(SparkSession.builder.appName("ticklab").getOrCreate(), **options)
+    except ValueError as error:
+        parser.error(str(error))
+    print(f"wrote {options['output']}; rejected: {result.rejected}")

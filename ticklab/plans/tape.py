@@ -169,5 +169,6 @@ DEALS_EXTRACT_SQL = f"""
 SELECT symbol, date_trunc('millisecond', moment) AS moment, deal_id, price
 FROM {sql.SESSION_TRADES}
 WHERE regexp_full_match(symbol, '{EXTRACT_PATTERN}')
+  AND regexp_full_match(CAST(deal_id AS VARCHAR), {sql.INTEGER})
   AND CAST(moment AS DATE) BETWEEN DATE '2011-01-11' AND DATE '2011-01-12'
 """

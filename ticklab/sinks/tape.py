@@ -8,15 +8,18 @@ from ticklab.storage.scratch import stage
 
 HEADER = "#SYMBOL,MOMENT,ID_DEAL,PRICE_DEAL"
 
-# The format has no quoting, so a symbol cannot be empty, hold a separator or open a header.
-WRITABLE = r"symbol RLIKE r'\A[^#,\r\n][^,\r\n]*\z'"
+WRITABLE = (
+    r"(symbol RLIKE r'\A[^#,\r\n][^,\r\n]*\z'"
+    f" AND deal_id > -{10**18} AND deal_id < {10**18} AND year(moment) BETWEEN 1 AND 9999)"
+)
+"""The trades that the format can hold: it has no quoting, 18 digits of id and four of year."""
 
 
 def write_tape(trades: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write or replace tape files under ``trade_date=<date>``, each starting with the header.
 
     Rebalancing first cuts busy dates into parts of bounded size. Each part becomes one file with
-    its trades in time order. All symbols must be ``WRITABLE``.
+    its trades in time order. All trades must be ``WRITABLE``.
     """
     line = f"concat_ws(',', symbol, {format_moment('moment')}, deal_id, price) AS line"
     dated = trades.selectExpr("to_date(moment) AS trade_date", "moment", "deal_id", line)
