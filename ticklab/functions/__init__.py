@@ -1 +1 @@
-"""Builders of Spark SQL expressions: they take and return SQL text and run in the JVM."""
+"""Column expressions made of Spark's built-in functions, so that they run in the JVM."""

@@ -7,44 +7,64 @@ fall into a daylight-saving gap. Nothing here depends on that zone.
 import datetime as dt
 from dataclasses import dataclass
 
-from ticklab.functions.sql import floor_div
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ticklab.functions.columns import ColumnOrName, as_column
+from ticklab.functions.numeric import floor_div
 
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_EPOCH = dt.date(1970, 1, 1)
+
+
+def moment_literal(moment: dt.date | str) -> Column:
+    """A constant ``timestamp_ntz``; ``lit`` would attach the client's time zone to a datetime."""
+    return F.lit(str(moment)).cast("timestamp_ntz")
+
+
+def millisecond() -> Column:
+    """The interval of one millisecond."""
+    return F.expr("INTERVAL '0.001' SECOND")
+
+
+def epoch_day(day: dt.date) -> int:
+    """Days since 1970."""
+    return (day - _EPOCH).days
 
 
-def epoch_seconds(moment: str) -> str:
-    """Whole seconds since 1970, rounded down also before 1970."""
-    fraction = f"make_dt_interval(0, 0, 0, extract(SECOND FROM {moment}) % 1)"
-    return f"unix_timestamp(IF({moment} >= {_EPOCH}, {moment}, {moment} - {fraction}))"
+def epoch_ms(moment: ColumnOrName) -> Column:
+    """Whole milliseconds since 1970; counting from year 1 first makes the division round down."""
+    elapsed = as_column(moment) - moment_literal(dt.date.min)
+    return F.call_function("div", elapsed, millisecond()) + epoch_day(dt.date.min) * DAY_MS
 
 
-def epoch_ms(moment: str) -> str:
-    """Whole milliseconds since 1970, rounded down."""
-    millis = f"CAST(extract(SECOND FROM {moment}) * 1000 AS INT) % 1000"
-    return f"({epoch_seconds(moment)} * 1000 + {millis})"
+def epoch_seconds(moment: ColumnOrName) -> Column:
+    """Whole seconds since 1970, rounded down; much cheaper than ``epoch_ms`` from 1970 on."""
+    seconds = F.unix_timestamp(moment)
+    return F.when(seconds > 0, seconds).otherwise(F.floor(epoch_ms(moment) / SECOND_MS))
 
 
-def moment_at(ms: str) -> str:
+def moment_at(ms: ColumnOrName) -> Column:
     """The moment that lies ``ms`` milliseconds after the beginning of 1970."""
-    return f"({_EPOCH} + INTERVAL '0.001' SECOND * ({ms}))"
+    return moment_literal(_EPOCH) + millisecond() * as_column(ms)
 
 
-def epoch_day(day: dt.date) -> int:
-    """Days since 1970."""
-    return (day - dt.date(1970, 1, 1)).days
+def within_dates(moment: ColumnOrName, first: dt.date, last: dt.date) -> Column:
+    """An inclusive range of dates, stated on the raw column so that it reaches the scan."""
+    last_moment = dt.datetime.combine(last, dt.time.max)
+    return as_column(moment).between(moment_literal(first), moment_literal(last_moment))
 
 
-def within_dates(moment: str, first: dt.date, last: dt.date) -> str:
-    """An inclusive date range, stated on the raw column so that Parquet can skip row groups."""
-    return (
-        f"({moment} >= TIMESTAMP_NTZ '{first} 00:00:00'"
-        f" AND {moment} <= TIMESTAMP_NTZ '{last} 23:59:59.999999')"
-    )
+def within_hours(moment: ColumnOrName, open_ms: Column | int, close_ms: Column | int) -> Column:
+    """An inclusive range of the time of day; both limits are whole minutes after midnight."""
+    since_open = F.pmod(epoch_seconds(moment) * SECOND_MS - open_ms, DAY_MS)
+    length = close_ms - open_ms
+    on_the_minute = F.extract(F.lit("SECOND"), moment) == 0
+    return (since_open < length) | ((since_open == length) & on_the_minute)
 
 
 def parse_date(yyyymmdd: int) -> dt.date:
@@ -65,23 +85,39 @@ def parse_time_ms(hhmm: int) -> int:
 
 @dataclass(frozen=True)
 class Grid:
-    """Where buckets count from: ``origin_ms`` after each midnight if ``daily``, else after 1970."""
+    """Where buckets count from: ``origin_ms`` after each midnight if ``daily``, else after 1970.
+
+    Spark's ``window`` only has the second kind, on which a width that does not divide a day would
+    start each session at a different offset.
+    """
 
     origin_ms: int = 0
     daily: bool = False
 
-    def start(self, ms: str, width: int | str) -> str:
+    def start(self, ms: Column, width_ms: Column | int) -> Column:
         """The first millisecond of the bucket that holds ``ms``."""
-        return f"({ms} - pmod({self._elapsed(ms)}, {width}))"
+        return ms - F.pmod(self._elapsed(ms), F.lit(width_ms))
 
-    def bucket(self, ms: str, width: int | str) -> str:
+    def bucket(self, ms: Column, width_ms: Column | int) -> Column:
         """The number of the bucket that holds ``ms``; negative before the origin."""
-        return floor_div(self._elapsed(ms), width)
+        return floor_div(self._elapsed(ms), width_ms)
 
-    def _elapsed(self, ms: str) -> str:
-        position = f"pmod({ms}, {DAY_MS})" if self.daily else ms
-        return f"({position} - ({self.origin_ms}))"
+    def _elapsed(self, ms: Column) -> Column:
+        position = F.pmod(ms, DAY_MS) if self.daily else ms
+        return position - self.origin_ms if self.origin_ms else position
 
 
 CLOCK = Grid()
 """Clock intervals: for widths that divide a day, numbered without a break across days."""
+
+
+def interval_start(width_ms: int, bucket: ColumnOrName = "bucket") -> Column:
+    """The moment at which a numbered clock interval begins."""
+    return moment_at(as_column(bucket) * width_ms)
+
+
+def buckets_per_day(width_ms: int) -> int:
+    """How many clock intervals a day has; the width must divide it."""
+    if width_ms < 1 or DAY_MS % width_ms:
+        raise ValueError(f"a width of {width_ms} ms does not divide a day")
+    return DAY_MS // width_ms

@@ -5,23 +5,44 @@ id and price) with ``high`` and ``low``. States merge in any order and merging a
 nothing, so the same aggregates serve map-side combining, roll-ups, upserts and stream replays.
 """
 
-TRADE = "struct(moment, deal_id, price)"
-
-OF_TRADES = (
-    f"min({TRADE}) AS opening",
-    "max(price) AS high",
-    "min(price) AS low",
-    f"max({TRADE}) AS closing",
-)
-
-OF_STATES = (
-    "min(opening) AS opening",
-    "max(high) AS high",
-    "min(low) AS low",
-    "max(closing) AS closing",
-)
-
-PRICES = ("opening.price AS open", "high", "low", "closing.price AS close")
-
-TRADE_TYPE = "struct<moment: timestamp_ntz, deal_id: bigint, price: double>"
-STATE_SCHEMA = f"opening {TRADE_TYPE}, high double, low double, closing {TRADE_TYPE}"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+PRICE_COLUMNS = ("open", "high", "low", "close")
+
+STATE_SCHEMA = """
+    opening struct<moment: timestamp_ntz, deal_id: bigint, price: double>,
+    high double,
+    low double,
+    closing struct<moment: timestamp_ntz, deal_id: bigint, price: double>"""
+
+
+def trade() -> Column:
+    """A trade as a struct, which sorts by moment, then id, then price."""
+    return F.struct("moment", "deal_id", "price")
+
+
+def of_trades() -> list[Column]:
+    """The aggregates that reduce trades to a state."""
+    ordered = trade()
+    return [
+        F.min(ordered).alias("opening"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max(ordered).alias("closing"),
+    ]
+
+
+def of_states() -> list[Column]:
+    """The aggregates that merge states into one."""
+    return [
+        F.min("opening").alias("opening"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max("closing").alias("closing"),
+    ]
+
+
+def prices() -> list[Column | str]:
+    """The four prices of a state."""
+    return [F.expr("opening.price AS open"), "high", "low", F.expr("closing.price AS close")]

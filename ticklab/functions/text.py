@@ -1,66 +1,63 @@
 """Strict parsing and exact formatting of text fields. Parsers give null instead of failing."""
 
-from ticklab.functions.sql import finite
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ticklab.functions.clock import MINUTE_MS, millisecond
+from ticklab.functions.columns import ColumnOrName, as_column
 
 # What the text formats accept as an integer and as a number; nothing is trimmed.
 INTEGER_PATTERN = r"[+-]?[0-9]{1,18}"
 NUMBER_PATTERN = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
-# How tape and candle files spell a moment.
+# How tape and candle files spell a moment. There is no year 0.
 MOMENT_FORMAT = "yyyyMMddHHmmssSSS"
+MOMENT_PATTERN = r"(?!0000)[0-9]{17}"
 
 
-def _matches(text: str, pattern: str) -> str:
-    return rf"{text} RLIKE r'\A{pattern}\z'"
+def _cast_if_matching(text: Column, pattern: str, data_type: str) -> Column:
+    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(data_type))
 
 
-def is_blank(text: str) -> str:
+def is_blank(text: Column) -> Column:
     """True for text that is empty or has only spaces and tabs."""
-    return rf"trim(LEADING ' \t' FROM {text}) = ''"
+    return text.rlike(r"\A[ \t]*\z")
 
 
-def parse_integer(text: str) -> str:
+def parse_integer(text: Column) -> Column:
     """A signed integer of up to 18 digits."""
-    return f"IF({_matches(text, INTEGER_PATTERN)}, try_cast({text} AS BIGINT), NULL)"
-
+    return _cast_if_matching(text, INTEGER_PATTERN, "bigint")
 
-def parse_number(text: str) -> str:
-    """A decimal number, with or without an exponent, that is finite as a double."""
-    value = f"try_cast({text} AS DOUBLE)"
-    return f"IF({_matches(text, NUMBER_PATTERN)} AND {finite(value)}, {value}, NULL)"
 
+def parse_number(text: Column) -> Column:
+    """A decimal number with or without an exponent; infinite if it is too large for a double."""
+    return _cast_if_matching(text, NUMBER_PATTERN, "double")
 
-def parse_moment(text: str) -> str:
-    """Seventeen digits that form a real date and time, from year 1 on and without leap seconds."""
 
-    def digits(position: int, length: int) -> str:
-        return f"try_cast(substr({text}, {position}, {length}) AS INT)"
+def parse_moment_digits(text: Column) -> Column:
+    """The seventeen digits of a moment as one integer, for ``moment_from_digits``."""
+    return _cast_if_matching(text, MOMENT_PATTERN, "bigint")
 
-    year, millis = digits(1, 4), digits(13, 5)
-    minute = (
-        f"try_make_timestamp_ntz({year}, {digits(5, 2)}, {digits(7, 2)},"
-        f" {digits(9, 2)}, {digits(11, 2)}, 0)"
-    )
-    return (
-        f"IF({_matches(text, '[0-9]{17}')} AND {year} > 0 AND {millis} < 60000,"
-        f" {minute} + INTERVAL '0.001' SECOND * {millis}, NULL)"
-    )
 
+def moment_from_digits(digits: Column) -> Column:
+    """The moment that the digits spell, if it is a real date and time and no leap second."""
 
-def format_moment(moment: str) -> str:
-    """The seventeen digits of a moment, without the detour of ``date_format`` via a time zone."""
-    return f"rpad(translate(CAST({moment} AS STRING), '- :.', ''), {len(MOMENT_FORMAT)}, '0')"
+    def field(letters: str) -> Column:
+        _, _, later_fields = MOMENT_FORMAT.partition(letters)
+        leading = F.call_function("div", digits, F.lit(10 ** len(later_fields)))
+        return F.pmod(leading, 10 ** len(letters))
 
+    minute = F.try_make_timestamp_ntz(*map(field, ("yyyy", "MM", "dd", "HH", "mm")), F.lit(0))
+    millis = field("ssSSS")
+    return F.when(millis < MINUTE_MS, minute + millisecond() * millis)
 
-def percent_decode(text: str) -> str:
-    """Undo the ``%XX`` escapes of a path, in which a plus sign stands for itself."""
-    return f"url_decode(replace({text}, '+', '%2B'))"
 
+def format_moment(moment: ColumnOrName) -> Column:
+    """The seventeen digits of a moment, without the detour of ``date_format`` via a time zone."""
+    digits = F.translate(as_column(moment).cast("string"), "- :.", "")
+    return F.rpad(digits, len(MOMENT_FORMAT), "0")
 
-def evaluated_once(*columns: str) -> str:
-    """Select columns behind a one-row generator.
 
-    Catalyst pushes a filter below a projection by copying the projected expressions into it, which
-    would parse each line several times. It leaves a filter above a generator in place.
-    """
-    return f"inline(array(struct({', '.join(columns)})))"
+def percent_decode(text: Column) -> Column:
+    """Undo the ``%XX`` escapes of a path, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

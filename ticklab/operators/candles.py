@@ -7,14 +7,18 @@ per candle and task.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
-
-from ticklab.functions import ohlc
-from ticklab.functions.clock import CLOCK, DAY_MS, Grid, epoch_ms, moment_at
-from ticklab.functions.sql import aggregate, floor_div, relative_change
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from ticklab.functions import clock, ohlc
+from ticklab.functions.clock import CLOCK, DAY_MS, SECOND_MS, Grid
+from ticklab.functions.columns import each_of
+from ticklab.functions.numeric import floor_div, relative_change
+from ticklab.functions.ohlc import PRICE_COLUMNS
 from ticklab.operators.series import total_before
 
-PRICE_COLUMNS = ("open", "high", "low", "close")
+STATE_KEY = ("start_ms", "width_ms", "symbol")
+"""What identifies a candle state; ``start_ms`` counts from 1970."""
 
 
 def checked_widths(widths_ms: Iterable[int | None]) -> list[int]:
@@ -26,30 +30,34 @@ def checked_widths(widths_ms: Iterable[int | None]) -> list[int]:
 
 
 def _fold(
-    rows: DataFrame, at_ms: str, widths: Sequence[int], grid: Grid, aggregates: Sequence[str]
+    rows: DataFrame, at_ms: Column, widths: Sequence[int], grid: Grid, aggregates: Sequence[Column]
 ) -> DataFrame:
-    literals = ", ".join(f"{width}L" for width in widths)
-    width = literals if len(widths) == 1 else f"explode(array({literals}))"
-    timed = rows.drop("width_ms").selectExpr("*", f"{at_ms} AS at_ms")
-    return aggregate(
-        timed.selectExpr("*", f"{width} AS width_ms"),
-        [f"{grid.start('at_ms', 'width_ms')} AS start_ms", "width_ms", "symbol"],
-        *aggregates,
+    width = F.lit(widths[0]).cast("bigint") if len(widths) == 1 else each_of(widths)
+    return (
+        rows.withColumn("at_ms", at_ms)
+        .withColumn("width_ms", width)
+        .withColumn("start_ms", grid.start(F.col("at_ms"), F.col("width_ms")))
+        .groupBy(*STATE_KEY)
+        .agg(*aggregates)
     )
 
 
 def candle_states(
-    trades: DataFrame, widths_ms: Iterable[int], grid: Grid = CLOCK, extra: Sequence[str] = ()
+    trades: DataFrame, widths_ms: Iterable[int], grid: Grid = CLOCK, extra: Sequence[Column] = ()
 ) -> DataFrame:
-    """Mergeable candle states per ``symbol``, ``width_ms`` and ``start_ms``, from one scan.
+    """Mergeable candle states per ``STATE_KEY``, from one scan of the trades.
 
-    ``extra`` are further SQL aggregates over each candle's trades. Without them, and if all widths
-    are multiples of the narrowest, only that one is built from trades and the rest are rolled up.
+    ``extra`` are further aggregates over each candle's trades. Without them, and if all widths are
+    multiples of the narrowest, only that one is built from trades and the rest are rolled up.
     """
     narrowest, *wider = widths = checked_widths(widths_ms)
+    if any(ms % SECOND_MS for ms in (*widths, grid.origin_ms)):
+        at_ms = clock.epoch_ms("moment")
+    else:
+        at_ms = clock.epoch_seconds("moment") * SECOND_MS
     if extra or not wider or any(width % narrowest for width in wider):
-        return _fold(trades, epoch_ms("moment"), widths, grid, [*ohlc.OF_TRADES, *extra])
-    base = _fold(trades, epoch_ms("moment"), [narrowest], grid, ohlc.OF_TRADES)
+        return _fold(trades, at_ms, widths, grid, [*ohlc.of_trades(), *extra])
+    base = _fold(trades, at_ms, [narrowest], grid, ohlc.of_trades())
     return base.unionByName(roll_up(base, narrowest, wider, grid))
 
 
@@ -58,25 +66,33 @@ def roll_up(
     base_width_ms: int,
     widths_ms: Iterable[int],
     grid: Grid = CLOCK,
-    extra: Sequence[str] = (),
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Merge candle states of one width into multiples of that width on the same grid."""
     widths = checked_widths(widths_ms)
     if any(width % base_width_ms for width in widths):
         raise ValueError(f"widths {widths} are not all multiples of {base_width_ms} ms")
-    return _fold(states, "start_ms", widths, grid, [*ohlc.OF_STATES, *extra])
+    return _fold(states, F.col("start_ms"), widths, grid, [*ohlc.of_states(), *extra])
 
 
 def finish(states: DataFrame, grid: Grid = CLOCK) -> DataFrame:
     """Spell out candle states as flat columns, keeping any others that they carry."""
+    start_ms = F.col("start_ms")
+    start = clock.moment_at(start_ms)
+    placed = states.withColumns(
+        {
+            "session_date": F.to_date(start),
+            "bucket": grid.bucket(start_ms, F.col("width_ms")),
+            "start": start,
+        }
+    )
     state = ("start_ms", "opening", "high", "low", "closing")
-    start = moment_at("start_ms")
-    return states.selectExpr(
-        *(name for name in states.columns if name not in (*state, "session_date")),
-        f"to_date({start}) AS session_date",
-        f"{grid.bucket('start_ms', 'width_ms')} AS bucket",
-        f"{start} AS start",
-        *ohlc.PRICES,
+    return placed.selectExpr(
+        *(name for name in placed.columns if name not in state),
+        "opening.price AS open",
+        "high",
+        "low",
+        "closing.price AS close",
         "opening.moment AS open_moment",
         "opening.deal_id AS open_deal_id",
         "closing.moment AS close_moment",
@@ -85,7 +101,7 @@ def finish(states: DataFrame, grid: Grid = CLOCK) -> DataFrame:
 
 
 def candles(
-    trades: DataFrame, widths_ms: Iterable[int], grid: Grid = CLOCK, extra: Sequence[str] = ()
+    trades: DataFrame, widths_ms: Iterable[int], grid: Grid = CLOCK, extra: Sequence[Column] = ()
 ) -> DataFrame:
     """One candle per symbol, width and bucket that has a trade.
 
@@ -95,22 +111,25 @@ def candles(
     return finish(candle_states(trades, widths_ms, grid, extra), grid)
 
 
-def closes(trades: DataFrame, width_ms: int) -> DataFrame:
-    """Each symbol's last price per clock interval: ``symbol``, ``bucket``, ``close``."""
-    return candles(trades, [width_ms]).select("symbol", "bucket", "close")
-
-
 def closes_by_width(trades: DataFrame, widths_ms: Iterable[int], grid: Grid = CLOCK) -> DataFrame:
-    """Closes of several widths on an unbroken grid: ``width`` besides the columns of closes."""
+    """Each symbol's last price per bucket: ``width``, ``symbol``, ``bucket`` and ``close``."""
     if grid.daily:
         raise ValueError("a series of closes needs bucket numbers that run on across days")
-    bars = candles(trades, widths_ms, grid)
-    return bars.selectExpr("width_ms AS width", "symbol", "bucket", "close")
+    return (
+        candle_states(trades, widths_ms, grid)
+        .withColumn("bucket", grid.bucket(F.col("start_ms"), F.col("width_ms")))
+        .selectExpr("width_ms AS width", "symbol", "bucket", "closing.price AS close")
+    )
+
+
+def closes(trades: DataFrame, width_ms: int) -> DataFrame:
+    """Each symbol's last price per clock interval: ``symbol``, ``bucket`` and ``close``."""
+    return closes_by_width(trades, [width_ms]).drop("width")
 
 
-def bucket_start(width_ms: int, bucket: str = "bucket") -> str:
-    """SQL for the moment at which a clock interval begins."""
-    return moment_at(f"{bucket} * {width_ms}L")
+def session_window() -> WindowSpec:
+    """A symbol's candles of one date in time order; the width bounds their number."""
+    return Window.partitionBy("symbol", "session_date").orderBy("bucket")
 
 
 def volume_candles(trades: DataFrame, width_ms: int) -> DataFrame:
@@ -118,20 +137,21 @@ def volume_candles(trades: DataFrame, width_ms: int) -> DataFrame:
 
     ``trades`` must have one row per trade. Volumes that are not positive count as none.
     """
-    lots = "greatest(volume, 0)"
-    return candles(
-        trades,
-        [width_ms],
-        extra=[
-            "count(1) AS n_trades",
-            f"sum({lots}) AS volume",
-            f"sum(IF(direction IN ('B', 'b'), {lots}, 0)) AS buy_volume",
-            f"sum(IF(direction IN ('S', 's'), {lots}, 0)) AS sell_volume",
-            f"try_divide(sum(price * {lots}), sum({lots})) AS vwap",
-            "max(IF(open_pos IS NULL, NULL, struct(moment, deal_id, open_pos))).open_pos"
-            " AS open_pos",
-        ],
-    )
+    lots = F.greatest("volume", F.lit(0))
+    interest = F.when(F.isnotnull("open_pos"), F.struct("moment", "deal_id", "open_pos"))
+
+    def lots_of(*directions: str) -> Column:
+        return F.sum(F.when(F.col("direction").isin(*directions), lots).otherwise(0))
+
+    totals = [
+        F.count("*").alias("n_trades"),
+        F.sum(lots).alias("volume"),
+        lots_of("B", "b").alias("buy_volume"),
+        lots_of("S", "s").alias("sell_volume"),
+        F.try_divide(F.sum(F.col("price") * lots), F.sum(lots)).alias("vwap"),
+        F.max(interest)["open_pos"].alias("open_pos"),
+    ]
+    return candles(trades, [width_ms], extra=totals)
 
 
 def fill_gaps(bars: DataFrame, width_ms: int, close_ms: int) -> DataFrame:
@@ -140,19 +160,20 @@ def fill_gaps(bars: DataFrame, width_ms: int, close_ms: int) -> DataFrame:
     An interval without trades repeats the last close and has ``traded`` false. ``close_ms`` is the
     time of day that the last interval holds.
     """
-    last_bucket = floor_div(f"unix_date(session_date) * {DAY_MS}L + {close_ms}", width_ms)
-    following = "lead(bucket) OVER (PARTITION BY symbol, session_date ORDER BY bucket)"
-    return (
-        bars.selectExpr("*", f"coalesce({following} - 1, greatest(bucket, {last_bucket})) AS until")
-        .selectExpr("*", "explode(sequence(bucket, until)) AS slot")
-        .selectExpr(
-            "symbol",
-            "session_date",
-            "slot AS bucket",
-            f"{bucket_start(width_ms, 'slot')} AS start",
-            *(f"IF(slot = bucket, {price}, close) AS {price}" for price in PRICE_COLUMNS),
-            "slot = bucket AS traded",
-        )
+    bucket = F.col("bucket")
+    last_of_day = bucket - F.pmod(bucket, clock.buckets_per_day(width_ms)) + close_ms // width_ms
+    until = F.coalesce(F.lead(bucket).over(session_window()) - 1, F.greatest(bucket, last_of_day))
+    slots = bars.withColumn("until", until).withColumn(
+        "slot", F.explode(F.sequence(bucket, "until"))
+    )
+    traded, close = F.col("slot") == bucket, F.col("close")
+    return slots.select(
+        "symbol",
+        "session_date",
+        F.col("slot").alias("bucket"),
+        clock.interval_start(width_ms, "slot").alias("start"),
+        *(F.when(traded, F.col(price)).otherwise(close).alias(price) for price in PRICE_COLUMNS),
+        traded.alias("traded"),
     )
 
 
@@ -161,15 +182,13 @@ def daily_candles(trades: DataFrame) -> DataFrame:
 
     The window holds one row per trading day of a symbol, whatever the number of trades.
     """
-    previous = "lag(close) OVER (PARTITION BY symbol ORDER BY session_date) AS previous_close"
+    history = Window.partitionBy("symbol").orderBy("session_date")
     return (
         candles(trades, [DAY_MS])
-        .selectExpr("symbol", "session_date", *PRICE_COLUMNS, previous)
-        .selectExpr(
-            "*",
-            f"{relative_change('open', 'previous_close')} AS overnight_gap",
-            f"{relative_change('close', 'previous_close')} AS day_return",
-        )
+        .select("symbol", "session_date", *PRICE_COLUMNS)
+        .withColumn("previous_close", F.lag("close").over(history))
+        .withColumn("overnight_gap", relative_change("open", "previous_close"))
+        .withColumn("day_return", relative_change("close", "previous_close"))
     )
 
 
@@ -180,19 +199,16 @@ def volume_bars(trades: DataFrame, lots_per_bar: int) -> DataFrame:
     """
     traded = trades.where("volume > 0").select("symbol", "moment", "deal_id", "price", "volume")
     running = total_before(traded, ["symbol"], ["moment", "deal_id"], "volume", "lots_before")
-    bars = aggregate(
-        running,
-        [f"lots_before div {lots_per_bar} AS bar", "symbol"],
-        *ohlc.OF_TRADES,
-        "sum(volume) AS volume",
-        "count(1) AS n_trades",
-    )
-    return bars.selectExpr(
-        "symbol",
-        "bar",
-        "opening.moment AS first_moment",
-        "closing.moment AS last_moment",
-        *ohlc.PRICES,
-        "volume",
-        "n_trades",
+    return (
+        running.groupBy(floor_div("lots_before", lots_per_bar).alias("bar"), "symbol")
+        .agg(*ohlc.of_trades(), F.sum("volume").alias("volume"), F.count("*").alias("n_trades"))
+        .select(
+            "symbol",
+            "bar",
+            F.col("opening.moment").alias("first_moment"),
+            F.col("closing.moment").alias("last_moment"),
+            *ohlc.prices(),
+            "volume",
+            "n_trades",
+        )
     )

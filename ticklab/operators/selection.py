@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from ticklab.functions.clock import (
     DAY_MS,
-    SECOND_MS,
     Grid,
     epoch_day,
-    epoch_seconds,
     parse_date,
     parse_time_ms,
     within_dates,
+    within_hours,
 )
 
 
@@ -92,17 +91,10 @@ class Selection:
 
     def predicate(self) -> Column:
         """The condition on ``symbol`` and ``moment``, with the cheap tests first."""
-        second = f"pmod({epoch_seconds('moment')}, {DAY_MS // SECOND_MS})"
-        opens, closes = self.open_ms // SECOND_MS, self.close_ms // SECOND_MS
-        tests = [
-            f"{second} >= {opens}",
-            f"({second} < {closes} OR {second} = {closes} AND extract(SECOND FROM moment) = 0)",
-        ]
+        condition = F.lit(True) if self.symbols is None else F.col("symbol").isin(*self.symbols)
         if self.date_from is not None or self.date_to is not None:
-            tests.insert(0, within_dates("moment", self.first_day, self.last_day))
-        condition = F.expr(" AND ".join(tests))
-        if self.symbols is not None:
-            condition &= F.col("symbol").isin(list(self.symbols))
+            condition &= within_dates("moment", self.first_day, self.last_day)
+        condition &= within_hours("moment", self.open_ms, self.close_ms)
         if self.pattern is not None:
             condition &= F.col("symbol").rlike(whole_match(self.pattern))
         return condition

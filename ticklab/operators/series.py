@@ -5,63 +5,76 @@ each series into *segments* of bounded length, work on the segments in parallel
 small summary of each one on to its successors.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate, double_literal, floor_div
+from ticklab.functions.columns import ColumnOrName, as_column
+from ticklab.functions.numeric import floor_div, or_zero
+from ticklab.operators.skew import spread
 from ticklab.storage.scratch import stage
 
 SEGMENT_SPAN = 1 << 16
 """How many consecutive positions, such as buckets or line numbers, one segment covers."""
 
 
-def _window(keys: Sequence[str], order: str) -> str:
-    return f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
+def _earlier_rows(keys: Sequence[str], *order: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _earlier(keys: Sequence[str], order: str) -> str:
-    return f"{_window(keys, order)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+def segmented(rows: DataFrame, span: int = SEGMENT_SPAN, order: str = "bucket") -> DataFrame:
+    """Add the ``segment`` of each row's position."""
+    return rows.withColumn("segment", floor_div(order, span))
 
 
 def look_back(
     rows: DataFrame,
     keys: Sequence[str],
     depth: int,
-    *expressions: str,
-    then: Sequence[str] = (),
+    compute: Callable[[DataFrame, WindowSpec], DataFrame],
     order: str = "bucket",
     span: int = SEGMENT_SPAN,
 ) -> DataFrame:
-    """Add window expressions that reach at most ``depth`` rows back within each series.
+    """Let ``compute`` add window columns that reach at most ``depth`` rows back in each series.
 
-    ``order`` is an integer column that is unique within ``keys``. The expressions write
-    ``{series}`` for the window, as in ``lag(close) OVER ({series})``; those in ``then`` may use
-    the others' results. Each segment borrows the last ``depth`` rows before it, however long ago
-    they were.
+    ``order`` is an integer column that is unique within ``keys``. ``compute`` gets the rows and
+    the ordered window to use. Each segment borrows the last ``depth`` rows before it, however long
+    ago they were, so the result equals that of one window over the whole series.
     """
-    values = [order, *(name for name in rows.columns if name not in (*keys, order))]
-    row = f"struct({', '.join(values)})"
-    own = rows.selectExpr("*", f"{floor_div(order, span)} AS segment", "false AS borrowed")
+    row = F.struct(order, *(name for name in rows.columns if name not in (*keys, order)))
+    own = segmented(rows, span, order)
 
-    def latest(candidates: str) -> str:
-        return f"slice(sort_array({candidates}, false), 1, {depth})"
+    def latest(candidates: Column) -> Column:
+        return F.slice(F.sort_array(candidates, asc=False), 1, depth)
 
-    tail = f"array(max({row}))" if depth == 1 else latest(f"collect_list({row})")
-    preceding = f"{_window(keys, 'segment')} ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING"
+    tail = F.array(F.max(row)) if depth == 1 else latest(F.collect_list(row))
+    preceding = Window.partitionBy(*keys).orderBy("segment").rowsBetween(-depth, -1)
     borrowed = (
-        aggregate(own, [*keys, "segment"], f"{tail} AS tail")
-        .selectExpr(*keys, "segment", f"collect_list(tail) OVER ({preceding}) AS tails")
-        .selectExpr(*keys, "segment", f"inline({latest('flatten(tails)')})", "true AS borrowed")
-    )
-    series = _window([*keys, "segment"], order)
-    return (
-        own.unionByName(borrowed)
-        .selectExpr("*", *(expression.format(series=series) for expression in expressions))
-        .selectExpr("*", *(expression.format(series=series) for expression in then))
-        .where("NOT borrowed")
-        .drop("segment", "borrowed")
+        own.groupBy(*keys, "segment")
+        .agg(tail.alias("tail"))
+        .withColumn("tails", F.collect_list("tail").over(preceding))
+        .select(*keys, "segment", F.inline(latest(F.flatten("tails"))), F.expr("true AS borrowed"))
     )
+    padded = spread(own.unionByName(borrowed, allowMissingColumns=True), *keys, "segment")
+    computed = compute(padded, Window.partitionBy(*keys, "segment").orderBy(order))
+    return computed.where("borrowed IS NULL").drop("segment", "borrowed")
+
+
+def with_previous(
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    order: str = "bucket",
+    span: int = SEGMENT_SPAN,
+) -> DataFrame:
+    """Add ``previous_<column>``: the value in the series' preceding row, null in its first."""
+
+    def lagged(padded: DataFrame, series: WindowSpec) -> DataFrame:
+        previous = {f"previous_{name}": F.lag(name).over(series) for name in columns}
+        return padded.withColumns(previous)
+
+    return look_back(rows, keys, 1, lagged, order, span)
 
 
 def carry_forward(
@@ -72,25 +85,28 @@ def carry_forward(
     span: int = SEGMENT_SPAN,
 ) -> DataFrame:
     """Replace the nulls in ``columns`` by the series' latest earlier value, if there is one."""
-    own = rows.selectExpr("*", f"{floor_div(order, span)} AS segment")
+    own = segmented(rows, span, order)
     segment = [*keys, "segment"]
-    inherited = aggregate(
-        own,
-        segment,
-        *(f"max_by({c}, {order}) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in columns),
-    ).selectExpr(
-        *segment,
-        *(f"last({c}, true) OVER ({_earlier(keys, 'segment')}) AS inherited_{c}" for c in columns),
+    earlier_segments = _earlier_rows(keys, "segment")
+    so_far = Window.partitionBy(*segment).orderBy(order)
+
+    endings = own.groupBy(*segment).agg(
+        *(F.max_by(name, F.when(F.isnotnull(name), F.col(order))).alias(name) for name in columns)
+    )
+    # What a segment inherits joins it as a row without a position, which sorts first.
+    inherited = endings.withColumns(
+        {name: F.last(name, ignorenulls=True).over(earlier_segments) for name in columns}
+    )
+    return (
+        own.unionByName(inherited, allowMissingColumns=True)
+        .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in columns})
+        .where(F.isnotnull(order))
+        .drop("segment")
     )
-    filled = {
-        c: f"coalesce(last({c}, true) OVER ({_window(segment, order)}), inherited_{c}) AS {c}"
-        for c in columns
-    }
-    return own.join(inherited, segment).selectExpr(*(filled.get(c, c) for c in rows.columns))
 
 
 def total_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str, name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: ColumnOrName, name: str
 ) -> DataFrame:
     """Add the sum of ``amount`` over the series' earlier rows; ``order`` must be unique.
 
@@ -98,63 +114,72 @@ def total_before(
     points come from a sample, so the slices are stored before they are read twice.
     """
     ranged = rows.repartitionByRange(*keys, *order)
-    sliced = stage(ranged.selectExpr("*", "spark_partition_id() AS slice")).frame
+    sliced = stage(ranged.withColumn("slice", F.spark_partition_id())).frame
     piece = [*keys, "slice"]
-    offsets = aggregate(sliced, piece, f"sum({amount}) AS total").selectExpr(
-        *piece, f"coalesce(sum(total) OVER ({_earlier(keys, 'slice')}), 0) AS slice_offset"
-    )
-    within = f"coalesce(sum({amount}) OVER ({_earlier(piece, ', '.join(order))}), 0)"
-    return sliced.join(offsets, piece).selectExpr(
-        *rows.columns, f"slice_offset + {within} AS {name}"
+    earlier_slices = F.sum("total").over(_earlier_rows(keys, "slice"))
+    offsets = (
+        sliced.groupBy(*piece)
+        .agg(F.sum(amount).alias("total"))
+        .select(*piece, earlier_slices.alias("slice_offset"))
     )
+    within = F.sum(amount).over(_earlier_rows(piece, *order))
+    total = or_zero("slice_offset") + or_zero(within)
+    return sliced.join(offsets, piece).select(*rows.columns, total.alias(name))
 
 
-def pack(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per ``keys`` and ``segment``, with time-ordered arrays ``buckets`` and ``values``."""
-    points = f"sort_array(collect_list(struct(bucket, {value} AS value))) AS points"
-    return aggregate(rows, [*keys, "segment"], points).selectExpr(
-        *keys, "segment", "points.bucket AS buckets", "points.value AS values"
-    )
-
+def pack(rows: DataFrame, keys: Sequence[str], value: ColumnOrName) -> DataFrame:
+    """One row per ``keys`` and ``segment``, with time-ordered arrays ``buckets`` and ``values``.
 
-def segmented(rows: DataFrame, span: int = SEGMENT_SPAN) -> DataFrame:
-    """Add the ``segment`` of each row's ``bucket``."""
-    return rows.selectExpr("*", f"{floor_div('bucket', span)} AS segment")
+    A series has one row per bucket, so an array is no longer than the span of a segment.
+    """
+    point = F.struct("bucket", as_column(value).alias("value"))
+    return (
+        spread(rows, *keys, "segment")
+        .groupBy(*keys, "segment")
+        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+        .selectExpr(*keys, "segment", "points.bucket AS buckets", "points.value AS values")
+    )
 
 
-def recurrence_seeds(packs: DataFrame, keys: Sequence[str], decays: Sequence[float]) -> DataFrame:
-    """The state with which each packed segment enters ``state = decay * state + value``.
+def with_recurrence_seeds(
+    packs: DataFrame, keys: Sequence[str], decays: Sequence[float]
+) -> DataFrame:
+    """Add the state with which each packed segment enters ``state = decay * state + value``.
 
     The recurrence is linear, so a segment's effect is known from its length and from its final
-    state when started at zero. Per segment this gives ``seeds`` (one per decay, for a series that
-    starts at zero) and ``n_before``, and for the whole series ``first_value``, ``n_values`` and
+    state when started at zero. Each segment gets ``seeds`` (one per decay, for a series that starts
+    at zero) and ``n_before``, and the whole series' ``first_value``, ``n_values`` and
     ``sum_values``.
     """
-    factors = f"array({', '.join(map(double_literal, decays))})"
-    from_zero = f"transform({factors}, d -> aggregate(values, 0D, (state, x) -> d * state + x))"
-    advance = f"transform({factors}, (d, k) -> pow(d, step.n) * state[k] + step.ends[k])"
-    whole = f"PARTITION BY {', '.join(keys)}"
-    summaries = packs.selectExpr(
-        *keys,
-        "segment",
-        f"struct(size(values) AS n, {from_zero} AS ends) AS step",
-        "values[0] AS head",
-        "aggregate(values, 0D, (total, x) -> total + x) AS total",
+    packs = stage(packs).frame
+    factors, zero = F.lit([float(decay) for decay in decays]), F.lit(0.0)
+
+    def from_zero(decay: Column) -> Column:
+        return F.aggregate("values", zero, lambda state, value: decay * state + value)
+
+    def advance(states: Column, step: Column) -> Column:
+        decayed = F.zip_with(factors, states, lambda decay, state: decay ** step["n"] * state)
+        return F.zip_with(decayed, step["ends"], lambda state, end: state + end)
+
+    segment = [*keys, "segment"]
+    ends = F.transform(factors, from_zero)
+    summaries = spread(packs, *segment).select(
+        *segment,
+        F.struct(F.size("values").alias("n"), ends.alias("ends")).alias("step"),
+        F.get("values", 0).alias("head"),
+        from_zero(F.lit(1.0)).alias("total"),
     )
-    return (
-        summaries.selectExpr(
-            *keys,
-            "segment",
-            f"collect_list(step) OVER ({_earlier(keys, 'segment')}) AS steps",
-            f"coalesce(sum(step.n) OVER ({_earlier(keys, 'segment')}), 0) AS n_before",
-            f"first(head) OVER ({_window(keys, 'segment')}) AS first_value",
-            f"sum(step.n) OVER ({whole}) AS n_values",
-            f"sum(total) OVER ({whole}) AS sum_values",
-        )
-        .selectExpr(
-            "*",
-            f"aggregate(steps, array_repeat(0D, {len(decays)}), (state, step) -> {advance})"
-            " AS seeds",
+    whole, earlier = Window.partitionBy(*keys), _earlier_rows(keys, "segment")
+    seeds = (
+        summaries.select(
+            *segment,
+            F.collect_list("step").over(earlier).alias("steps"),
+            or_zero(F.sum("step.n").over(earlier)).alias("n_before"),
+            F.min_by("head", "segment").over(whole).alias("first_value"),
+            F.sum("step.n").over(whole).alias("n_values"),
+            F.sum("total").over(whole).alias("sum_values"),
         )
+        .withColumn("seeds", F.aggregate("steps", F.array_repeat(zero, len(decays)), advance))
         .drop("steps")
     )
+    return spread(packs, *segment).join(seeds.hint("merge"), segment)

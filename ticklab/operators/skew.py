@@ -10,16 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZType
 
-from ticklab.functions.sql import aggregate, hash_slot
+from ticklab.functions.columns import each_below
+from ticklab.functions.hashing import hash_slot
 from ticklab.storage.scratch import Sized, sized, stage
 
 BROADCAST_BYTES = "spark.ticklab.broadcastBytes"
+"""Session setting: the largest measured size at which a side of a join is broadcast."""
+
 TASK_ROWS = "spark.ticklab.taskRows"
+"""Session setting: how many joined rows one key may give before it is split over tasks."""
+
 _DEFAULTS = {BROADCAST_BYTES: 128 << 20, TASK_ROWS: 2_000_000}
 
-NARROW_ROW_BYTES = 128
+SALTS = ("left_salt", "right_salt")
 
-# A key that is not among this many heaviest ones has under 1/10,000 of the work and needs no salt.
+# A key that is not among this many heaviest ones has under 1/10,000 of the work. It is joined
+# without salt, which bounds the list of hot keys that is broadcast.
 _SALTED_KEYS = 10_000
 
 
@@ -43,80 +49,80 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
-def fits_broadcast(side: Sized, row_bytes: int = NARROW_ROW_BYTES) -> bool:
-    """Whether the counted rows fit the broadcast budget."""
-    return side.rows * row_bytes <= setting(side.frame.sparkSession, BROADCAST_BYTES)
+def fits_broadcast(side: Sized) -> bool:
+    """Whether the measured size fits the broadcast budget."""
+    return side.size_bytes <= setting(side.frame.sparkSession, BROADCAST_BYTES)
 
 
-def broadcast_if_small(side: Sized, row_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
+def broadcast_if_small(side: Sized) -> DataFrame:
     """The frame, marked for broadcast if it fits; for joins whose keys cannot be hot."""
-    return F.broadcast(side.frame) if fits_broadcast(side, row_bytes) else side.frame
+    return F.broadcast(side.frame) if fits_broadcast(side) else side.frame.hint("merge")
 
 
 def hot_keys(counts: DataFrame, keys: Sequence[str], split_right: bool) -> Sized:
     """Into how many parts to cut each side of the keys that are too heavy for one task.
 
     ``counts`` has ``n_left`` and ``n_right`` per key. The result has ``left_parts`` and
-    ``right_parts``, shaped so that as few rows as possible are copied, and is always small enough
-    to broadcast.
+    ``right_parts``, shaped so that as few rows as possible are copied.
     """
     spark = counts.sparkSession
     task_rows = setting(spark, TASK_ROWS)
-    balanced = "round(sqrt(parts * n_left / greatest(n_right, 1)))" if split_right else "parts"
+    n_left, n_right = F.greatest("n_left", F.lit(1.0)), F.greatest("n_right", F.lit(1.0))
+    work = n_left * n_right
+    parts = F.least(F.ceil(work / task_rows), F.lit(4 * task_count(spark)))
+    in_proportion = F.round(F.sqrt(parts * n_left / n_right)) if split_right else parts
+    left_parts = F.greatest(F.lit(1), F.least(parts, in_proportion)).cast("int")
+    right_parts = F.ceil(parts / left_parts).cast("int")
+    heaviest = counts.where(work > task_rows).orderBy(work.desc(), *keys).limit(_SALTED_KEYS)
     return stage(
-        counts.selectExpr("*", "greatest(n_left, 1D) * greatest(n_right, 1D) AS work")
-        .where(f"work > {task_rows}")
-        .orderBy(F.desc("work"), *keys)
-        .limit(_SALTED_KEYS)
-        .selectExpr("*", f"least(ceil(work / {task_rows}), {4 * task_count(spark)}) AS parts")
-        .selectExpr(*keys, "parts", f"int(greatest(1, least(parts, {balanced}))) AS left_parts")
-        .selectExpr(*keys, "left_parts", "int(ceil(parts / left_parts)) AS right_parts")
+        heaviest.select(*keys, left_parts.alias("left_parts"), right_parts.alias("right_parts"))
     )
 
 
 def salted(frame: DataFrame, hot: Sized, keys: Sequence[str], side: str) -> DataFrame:
     """Put each row of a hot key into one part of its own side and all parts of the other side.
 
-    Adds ``left_salt`` and ``right_salt``. The salt hashes exact columns only: a floating-point sum
-    may differ in its last bit when a lost task is recomputed, and the row must not move then.
+    Adds the columns ``SALTS``. The salt hashes exact columns only: a floating-point sum may differ
+    in its last bit when a lost task is recomputed, and the row must not move then.
     """
     other = "right" if side == "left" else "left"
-    exact = (IntegralType, StringType, DateType, TimestampNTZType)
-    identity = ", ".join(f.name for f in frame.schema if isinstance(f.dataType, exact))
-    return frame.join(F.broadcast(hot.frame), list(keys), "left").selectExpr(
+    exact = IntegralType | StringType | DateType | TimestampNTZType
+    identity = [column.name for column in frame.schema if isinstance(column.dataType, exact)]
+    own_parts, other_parts = (F.coalesce(f"{name}_parts", F.lit(1)) for name in (side, other))
+    return frame.join(F.broadcast(hot.frame), list(keys), "left").select(
         *frame.columns,
-        f"{hash_slot(identity, f'coalesce({side}_parts, 1)')} AS {side}_salt",
-        f"explode(sequence(0, coalesce({other}_parts, 1) - 1)) AS {other}_salt",
+        hash_slot(own_parts, *identity).alias(f"{side}_salt"),
+        each_below(other_parts).alias(f"{other}_salt"),
+    )
+
+
+def key_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How many rows each key has on either side: ``n_left`` and ``n_right``."""
+    tallies = left.selectExpr(*keys, "1 AS n_left", "0 AS n_right").unionByName(
+        right.selectExpr(*keys, "0 AS n_left", "1 AS n_right")
+    )
+    return tallies.groupBy(*keys).agg(
+        F.sum("n_left").alias("n_left"), F.sum("n_right").alias("n_right")
     )
 
 
 def balanced_join(
-    left: DataFrame,
-    right: DataFrame | Sized,
-    keys: Sequence[str],
-    how: str = "inner",
-    row_bytes: int = NARROW_ROW_BYTES,
+    left: DataFrame, right: DataFrame | Sized, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which no task gets a hot key whole.
 
-    ``right`` is counted, and broadcast if it fits. Otherwise both sides are shuffled and each hot
+    ``right`` is measured, and broadcast if it fits. Otherwise both sides are shuffled and each hot
     key is cut into a grid of parts.
     """
     right, keys = sized(right), list(keys)
-    if fits_broadcast(right, row_bytes):
+    if fits_broadcast(right):
         return left.join(F.broadcast(right.frame), keys, how)
 
-    tallies = left.selectExpr(*keys, "true AS is_left").unionByName(
-        right.frame.selectExpr(*keys, "false AS is_left")
-    )
-    counts = aggregate(
-        tallies, keys, "count_if(is_left) AS n_left", "count_if(NOT is_left) AS n_right"
-    )
-    hot = hot_keys(counts, keys, split_right=how == "inner")
+    hot = hot_keys(key_counts(left, right.frame, keys), keys, split_right=how == "inner")
     if not hot.rows:
         return spread(left, *keys).join(spread(right.frame, *keys).hint("merge"), keys, how)
 
-    on = [*keys, "left_salt", "right_salt"]
+    on = [*keys, *SALTS]
     left_parts = spread(salted(left, hot, keys, "left"), *on)
     right_parts = spread(salted(right.frame, hot, keys, "right"), *on)
-    return left_parts.join(right_parts.hint("merge"), on, how).drop("left_salt", "right_salt")
+    return left_parts.join(right_parts.hint("merge"), on, how).drop(*SALTS)

@@ -2,39 +2,42 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate, finite
-
-_USABLE = f"symbol IS NOT NULL AND moment IS NOT NULL AND price IS NOT NULL AND {finite('price')}"
+from ticklab.functions.numeric import is_finite
 
 VERSION_ORDER = ("received_at", "price", "moment", "symbol")
 """Of the messages with one trade id, the greatest by these columns is the current version."""
 
 
+def _is_usable() -> Column:
+    present = F.expr("symbol IS NOT NULL AND moment IS NOT NULL AND price IS NOT NULL")
+    return present & is_finite("price")
+
+
 def usable(deals: DataFrame) -> DataFrame:
     """The messages that have a symbol, a moment and a finite price."""
-    return deals.where(_USABLE)
+    return deals.where(_is_usable())
 
 
 def unusable(deals: DataFrame) -> DataFrame:
     """All other messages, with the ``reason``."""
-    return deals.where(f"NOT ({_USABLE})").selectExpr(
-        "*",
-        """CASE WHEN symbol IS NULL THEN 'no_symbol'
-                WHEN moment IS NULL THEN 'no_moment'
-                ELSE 'bad_price' END AS reason""",
+    reason = (
+        F.when(F.isnull("symbol"), "no_symbol")
+        .when(F.isnull("moment"), "no_moment")
+        .otherwise("bad_price")
     )
+    return deals.where(~_is_usable()).withColumn("reason", reason)
 
 
 def latest_versions(
-    deals: DataFrame, fields: Sequence[str] = (), totals: Sequence[str] = ()
+    deals: DataFrame, fields: Sequence[str] = (), totals: Sequence[Column] = ()
 ) -> DataFrame:
     """One row per ``deal_id``: its latest message, which supersedes copies and amended ones.
 
-    ``fields`` are further columns to keep, which also break ties. ``totals`` are SQL aggregates
-    over all of the id's messages. Copies collapse before the shuffle, however many there are.
+    ``fields`` are further columns to keep, which also break ties. ``totals`` are aggregates over
+    all of the id's messages. Copies collapse before the shuffle, however many there are.
     """
-    version = ", ".join([*VERSION_ORDER, *fields])
-    latest = aggregate(deals, ["deal_id"], f"max(struct({version})) AS latest", *totals)
-    return latest.select("*", "latest.*").drop("latest")
+    latest = F.max(F.struct(*VERSION_ORDER, *fields)).alias("latest")
+    return deals.groupBy("deal_id").agg(latest, *totals).select("*", "latest.*").drop("latest")

@@ -5,7 +5,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from ticklab.functions.sql import floor_div
+from ticklab.functions.numeric import floor_div
 from ticklab.operators.skew import spread
 from ticklab.storage import files
 
@@ -21,7 +21,7 @@ def restore_tape(
     The columns ``by`` sort the files into subfolders. Returns the folder.
     """
     place = [*by, "file_name", "piece"]
-    pieces = lines.selectExpr("*", f"{floor_div('line_no', piece_lines)} AS piece")
+    pieces = lines.withColumn("piece", floor_div("line_no", piece_lines))
     ordered = spread(pieces, *place).sortWithinPartitions(*place, "line_no")
     ordered.select(*place, "line_text").write.partitionBy(*place).text(folder)
     return folder

@@ -4,28 +4,21 @@ A file is named by its path below the folder that is read. A large file may also
 pieces, as ``file_name=<name>/piece=<number>/<part>``; it then counts as one file called ``<name>``.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate
 from ticklab.functions.text import percent_decode
 from ticklab.operators.skew import broadcast_if_small
 from ticklab.storage import files
 from ticklab.storage.scratch import Sized, stage
 
-_PIECE = r"r'^((?:.*/)?)file_name=([^/]*)/piece=(-?[0-9]+)/[^/]+$'"
-
-# ``monotonically_increasing_id`` keeps the task's number above this many bits of row number.
-_ROW_BITS = 33
-
-SPLIT_COLUMNS = (
-    "value AS line_text",
-    "_metadata.file_path AS path",
-    "_metadata.file_block_start AS split_start",
-)
-"""What ``number_lines`` needs from a batch or streaming text source."""
+_PIECE = r"^((?:.*/)?)file_name=([^/]*)/piece=(-?[0-9]+)/[^/]+$"
+_SPLIT = ["path", "split_start"]
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 @dataclass(frozen=True)
@@ -36,75 +29,80 @@ class NumberedLines:
     marked: Sized
 
 
+def with_splits(text: DataFrame) -> DataFrame:
+    """The lines of a batch or streaming text source, each with the split that it is read from."""
+    return text.selectExpr(
+        "value AS line_text",
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split_start",
+    )
+
+
 def name_files(paths: DataFrame, root: str) -> DataFrame:
     """Add the ``file_name`` and ``piece`` of each URI in the column ``path``."""
-    prefix = files.absolute_path(paths.sparkSession, root).rstrip("/") + "/"
-    decoded = percent_decode("parse_url(path, 'PATH')")
-    relative = """CASE WHEN startswith(decoded, root) THEN substr(decoded, length(root) + 1)
-                       WHEN decoded || '/' = root THEN substring_index(decoded, '/', -1)
-                       ELSE decoded END"""
-    folder, name, piece = (f"regexp_extract(relative, {_PIECE}, {group})" for group in (1, 2, 3))
+    root = files.absolute_path(paths.sparkSession, root).rstrip("/")
+    decoded, prefix = F.col("decoded"), F.lit(f"{root}/")
+    relative = (
+        F.when(decoded.startswith(prefix), F.substr(decoded, F.length(prefix) + 1))
+        .when(decoded == root, F.substring_index(decoded, "/", -1))
+        .otherwise(decoded)
+    )
+    folder, name, piece = (F.regexp_extract("relative", _PIECE, group) for group in (1, 2, 3))
+    name_of_pieces = F.when(piece != "", F.concat(folder, percent_decode(name)))
     return (
-        paths.withColumn("root", F.lit(prefix))
-        .selectExpr("*", f"{decoded} AS decoded", f"{relative} AS relative")
-        .selectExpr(
-            *paths.columns,
-            f"IF({piece} = '', relative, {folder} || {percent_decode(name)}) AS file_name",
-            f"try_cast({piece} AS BIGINT) AS piece",
-        )
+        paths.withColumn("decoded", percent_decode(F.parse_url("path", F.lit("PATH"))))
+        .withColumn("relative", relative)
+        .withColumn("file_name", F.coalesce(name_of_pieces, "relative"))
+        .withColumn("piece", piece.try_cast("bigint"))
+        .drop("decoded", "relative")
     )
 
 
-def _with_fixed_splits(frame: DataFrame) -> DataFrame:
-    """The same rows, with the file splits planned once for all later scans.
+@contextmanager
+def _fixed_splits(spark: SparkSession) -> Iterator[None]:
+    """Make all scans within the block cut the same files at the same places.
 
-    Spark sizes splits by the cores at hand, so two scans would cut the files differently if an
-    executor came or went between them.
+    By default Spark sizes splits by the cores at hand, so two scans would differ if an executor
+    came or went between them.
     """
-    spark = frame.sparkSession
-    pinned = spark._jsparkSession.createDataFrame(frame._jdf.rdd(), frame._jdf.schema())
-    return DataFrame(pinned, spark)
-
-
-def number_lines(splits: DataFrame, root: str, mark: str) -> NumberedLines:
+    if spark.conf.get(_MIN_SPLITS, None):
+        yield
+        return
+    spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_MIN_SPLITS)
+
+
+@contextmanager
+def numbered_lines(splits: DataFrame, root: str, mark: Column) -> Iterator[NumberedLines]:
     """Number the lines of each file from 1 without shuffling them.
 
-    ``splits`` has ``SPLIT_COLUMNS`` of the files below ``root``. A first pass counts the lines of
-    every split and keeps those for which the SQL condition ``mark`` holds.
+    ``splits`` is ``with_splits`` of the files below ``root``. A first pass counts the lines of
+    every split and keeps those for which ``mark`` holds. The second pass must meet the same splits,
+    so the lines have to be consumed inside the ``with`` block.
     """
-    raw = _with_fixed_splits(splits).selectExpr("*", "monotonically_increasing_id() AS row_id")
-    index = stage(
-        aggregate(
-            raw,
-            [
-                "path",
-                "split_start",
-                f"IF({mark}, row_id, NULL) AS marked_id",
-                f"IF({mark}, line_text, NULL) AS marked_text",
-            ],
-            "min(row_id) AS first_id",
-            "count(1) AS n_lines",
+    with _fixed_splits(splits.sparkSession):
+        raw = splits.withColumn("row_id", F.monotonically_increasing_id())
+        kept = [F.when(mark, F.col(name)).alias(name) for name in ("row_id", "line_text")]
+        index = stage(
+            raw.groupBy(*_SPLIT, *kept).agg(
+                F.max("row_id").alias("last_id"), F.count("*").alias("n_lines")
+            )
         )
-    )
-    totals = aggregate(
-        index.frame, ["path", "split_start"], "min(first_id) AS first_id", "sum(n_lines) AS n_lines"
-    )
-    so_far = "sum(n_lines) OVER (PARTITION BY file_name ORDER BY piece, path, split_start)"
-    ranges = name_files(totals, root).selectExpr(
-        "file_name", "first_id", "first_id + n_lines - 1 AS last_id", f"{so_far} AS last_line_no"
-    )
-    lookup = broadcast_if_small(index.narrowed(ranges))
-    in_split = F.expr(
-        f"row_id >> {_ROW_BITS} = first_id >> {_ROW_BITS}"
-        " AND row_id >= first_id AND row_id <= last_id"
-    )
-
-    def numbered(rows: DataFrame) -> DataFrame:
-        return rows.join(lookup, in_split).selectExpr(
-            "file_name", "last_line_no - (last_id - row_id) AS line_no", "line_text"
+        totals = index.frame.groupBy(*_SPLIT).agg(
+            F.max("last_id").alias("last_id"), F.sum("n_lines").alias("n_lines")
+        )
+        so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("piece", *_SPLIT))
+        offsets = name_files(totals, root).select(
+            *_SPLIT, "file_name", (so_far - F.col("last_id")).alias("id_to_line_no")
         )
+        lookup = broadcast_if_small(index.narrowed(offsets))
 
-    marked = index.frame.where("marked_id IS NOT NULL").selectExpr(
-        "marked_id AS row_id", "marked_text AS line_text"
-    )
-    return NumberedLines(numbered(raw), index.narrowed(numbered(marked)))
+        def numbered(rows: DataFrame) -> DataFrame:
+            placed = rows.join(lookup, _SPLIT)
+            return placed.selectExpr("file_name", "row_id + id_to_line_no AS line_no", "line_text")
+
+        marked = numbered(index.frame.where("row_id IS NOT NULL"))
+        yield NumberedLines(numbered(raw), index.narrowed(marked))

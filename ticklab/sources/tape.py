@@ -6,55 +6,74 @@ field that contains the column's name; columns that it does not name stay where
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticklab.functions import text
+from ticklab.functions.columns import evaluated_once
+from ticklab.functions.numeric import is_finite
 from ticklab.operators.series import carry_forward
 from ticklab.operators.skew import fits_broadcast
-from ticklab.sources.lines import SPLIT_COLUMNS, number_lines
+from ticklab.sources.lines import numbered_lines, with_splits
 from ticklab.storage.scratch import Sized, stage
 
-# The columns of a trade: their names in headers and their positions before any header.
-LAYOUT = {
-    "symbol_pos": ("SYMBOL", 0),
-    "moment_pos": ("MOMENT", 2),
-    "id_pos": ("ID_DEAL", 3),
-    "price_pos": ("PRICE_DEAL", 4),
+# The columns of a trade: their names in headers, and their positions before any header.
+HEADER_NAMES = {
+    "symbol_pos": "SYMBOL",
+    "moment_pos": "MOMENT",
+    "id_pos": "ID_DEAL",
+    "price_pos": "PRICE_DEAL",
 }
+DEFAULT_POSITIONS = {"symbol_pos": 0, "moment_pos": 2, "id_pos": 3, "price_pos": 4}
 
-_NAMES_A_COLUMN = " OR ".join(f"contains(line_text, '{name}')" for name, _ in LAYOUT.values())
-_MOVES_COLUMNS = f"startswith(line_text, '#') AND ({_NAMES_A_COLUMN})"
+POSITIONS = tuple(HEADER_NAMES)
+TRADE_COLUMNS = ("symbol", "moment", "deal_id", "price")
 
 # The broadcast lookup compares a line with each header of its file, so it is used up to this many.
 _HEADERS_PER_FILE = 128
 
 
-def _positions_named() -> list[str]:
+@dataclass(frozen=True)
+class Tape:
+    """Parsed tape files: their valid ``trades``, and their malformed lines as ``rejects``."""
+
+    trades: DataFrame
+    rejects: DataFrame
+
+
+def _moves_columns() -> Column:
+    line = F.col("line_text")
+    return line.startswith("#") & line.rlike("|".join(HEADER_NAMES.values()))
+
+
+def _positions_named() -> dict[str, Column]:
     """For each column, its position according to this line; null unless the line moves it."""
-    return [
-        f"IF(startswith(line_text, '#'), array_max(transform(split(line_text, ','),"
-        f" (field, at) -> IF(contains(field, '{name}'), at, NULL))), NULL) AS {column}"
-        for column, (name, _) in LAYOUT.items()
-    ]
+    line = F.col("line_text")
+    fields = F.when(line.startswith("#"), F.split(line, ","))
+
+    def last_field_with(name: str) -> Column:
+        return F.array_max(F.transform(fields, lambda field, at: F.when(field.contains(name), at)))
+
+    return {column: last_field_with(name) for column, name in HEADER_NAMES.items()}
 
 
 def _few_per_file(headers: Sized) -> bool:
     if headers.rows <= _HEADERS_PER_FILE:
         return True
     counts = headers.frame.groupBy("file_name").count()
-    return counts.where(f"count > {_HEADERS_PER_FILE}").isEmpty()
+    return counts.where(F.col("count") > _HEADERS_PER_FILE).isEmpty()
 
 
 def _layout_by_lookup(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    in_file = "OVER (PARTITION BY file_name ORDER BY line_no)"
-    stretches = headers.selectExpr("file_name", "line_no", *_positions_named()).selectExpr(
-        "file_name AS header_file",
-        "line_no AS header_no",
-        f"lead(line_no) {in_file} AS next_header_no",
-        *(f"last({column}, true) {in_file} AS {column}" for column in LAYOUT),
+    in_file = Window.partitionBy("file_name").orderBy("line_no")
+    stretches = (
+        headers.withColumns(_positions_named())
+        .withColumns({name: F.last(name, ignorenulls=True).over(in_file) for name in POSITIONS})
+        .withColumn("next_header_no", F.lead("line_no").over(in_file))
+        .selectExpr("file_name AS header_file", "line_no AS header_no", "next_header_no", *POSITIONS)
     )
     applies = F.expr(
         "file_name = header_file AND line_no >= header_no"
@@ -64,87 +83,95 @@ def _layout_by_lookup(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def with_layout(lines: DataFrame, headers: Sized | None = None) -> DataFrame:
-    """Add the column positions in force at each line.
+    """Add the column ``POSITIONS`` in force at each line.
 
     ``headers`` are the lines that move columns, if the caller has found them already. Few headers
     are broadcast and the lines stay where they are; many are filled forward with a shuffle.
     """
-    headers = headers or stage(lines.where(_MOVES_COLUMNS))
+    headers = headers or stage(lines.where(_moves_columns()))
     if fits_broadcast(headers) and _few_per_file(headers):
         placed = _layout_by_lookup(lines, headers.frame)
     else:
-        named = lines.selectExpr("*", *_positions_named())
-        placed = carry_forward(named, ["file_name"], "line_no", list(LAYOUT))
-    return placed.selectExpr(
-        *lines.columns,
-        *(f"coalesce({column}, {default}) AS {column}" for column, (_, default) in LAYOUT.items()),
-    )
+        named = lines.withColumns(_positions_named())
+        placed = carry_forward(named, ["file_name"], "line_no", POSITIONS)
+    return placed.select(*lines.columns, *POSITIONS).fillna(DEFAULT_POSITIONS)
 
 
 def parse_lines(lines: DataFrame, headers: Sized | None = None) -> DataFrame:
     """Class and parse lines given as ``file_name``, ``line_no`` and ``line_text``.
 
-    Adds the column positions, ``kind`` (``blank``, ``header``, ``trade`` or ``malformed``), a
-    trade's ``symbol``, ``moment``, ``deal_id`` and ``price``, and a malformed line's ``reason``.
+    Adds the ``POSITIONS``, the ``TRADE_COLUMNS`` and ``kind``. That is ``header``, ``trade``,
+    ``blank`` or, for a malformed line, the first thing that is wrong with it.
     """
-    split = with_layout(lines, headers).selectExpr(
-        "*",
-        "split(line_text, ',') AS fields",
-        f"""CASE WHEN startswith(line_text, '#') THEN 'header'
-                 WHEN {text.is_blank('line_text')} THEN 'blank' END AS skipped""",
-    )
-    picked = split.selectExpr(
-        "*",
-        "get(fields, symbol_pos) AS symbol",
-        "get(fields, moment_pos) AS moment_text",
-        "get(fields, id_pos) AS id_text",
-        "get(fields, price_pos) AS price_text",
+    line = F.col("line_text")
+    symbol, moment, deal_id, price = (F.get("fields", position) for position in POSITIONS)
+    typed = (
+        with_layout(lines, headers)
+        .withColumn("fields", F.split(line, ","))
+        .withColumns(
+            {
+                "is_short": F.size("fields") <= F.greatest(*POSITIONS),
+                "symbol": symbol,
+                "digits": text.parse_moment_digits(moment),
+                "deal_id": text.parse_integer(deal_id),
+                "price": text.parse_number(price),
+            }
+        )
+        .withColumn("moment", text.moment_from_digits(F.col("digits")))
     )
-    typed = picked.selectExpr(
-        "*",
-        f"{text.parse_moment('moment_text')} AS moment",
-        f"{text.parse_integer('id_text')} AS deal_id",
-        f"{text.parse_number('price_text')} AS price",
+    kind = (
+        F.when(line.startswith("#"), "header")
+        .when(F.isnull("digits") & text.is_blank(line), "blank")
+        .when(F.col("is_short"), "short_line")
+        .when(F.col("symbol") == "", "empty_symbol")
+        .when(F.isnull("moment"), "bad_moment")
+        .when(F.isnull("deal_id"), "bad_id")
+        .when(is_finite("price"), "trade")
+        .otherwise("bad_price")
     )
-    judged = typed.selectExpr(
-        "*",
-        f"""CASE WHEN skipped IS NOT NULL THEN NULL
-                 WHEN size(fields) <= greatest({', '.join(LAYOUT)}) THEN 'short_line'
-                 WHEN symbol = '' THEN 'empty_symbol'
-                 WHEN moment IS NULL THEN 'bad_moment'
-                 WHEN deal_id IS NULL THEN 'bad_id'
-                 WHEN price IS NULL THEN 'bad_price' END AS reason""",
-    )
-    kind = "coalesce(skipped, IF(reason IS NULL, 'trade', 'malformed')) AS kind"
-    parsed = text.evaluated_once(kind, "reason", "symbol", "moment", "deal_id", "price")
-    return judged.selectExpr(*lines.columns, *LAYOUT, parsed)
+    parsed = evaluated_once(kind.alias("kind"), *TRADE_COLUMNS)
+    return typed.select(*lines.columns, *POSITIONS, parsed)
 
 
-def parse_splits(splits: DataFrame, root: str) -> DataFrame:
-    """``parse_lines`` for the raw splits of whole files below ``root``."""
-    numbered = number_lines(splits, root, _MOVES_COLUMNS)
-    return parse_lines(numbered.lines, numbered.marked)
+def is_trade() -> Column:
+    """Whether a parsed line is a valid trade."""
+    return F.col("kind") == "trade"
 
 
-def tape_files(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
-    """The text of the file ``path`` or of all files below it, or of ``only`` some of their URIs."""
-    if only is None:
-        return spark.read.text(path, recursiveFileLookup=True)
-    # The reader takes plain paths and would treat these characters as wildcards.
-    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in only]
-    return spark.read.text(literal, recursiveFileLookup=True)
+def is_malformed() -> Column:
+    """Whether a parsed line is neither a valid trade, a header nor blank."""
+    return ~F.col("kind").isin("trade", "header", "blank")
+
 
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    """The malformed lines among parsed lines, each with its place and ``reason``."""
+    malformed = parsed.where(is_malformed())
+    return malformed.selectExpr("file_name", "line_no", "line_text", "kind AS reason")
 
-def read_tape(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
-    """``parse_lines`` for tape files."""
-    return parse_splits(tape_files(spark, path, only).selectExpr(*SPLIT_COLUMNS), path)
 
+def parse_files(splits: DataFrame, root: str, wanted: Column | None = None) -> Tape:
+    """Parse whole files below ``root``, given ``with_splits``, keeping the ``wanted`` trades.
 
-def trades_of(parsed: DataFrame) -> DataFrame:
-    """The valid trades among parsed lines."""
-    return parsed.where("kind = 'trade'").select("file_name", "symbol", "moment", "deal_id", "price")
+    The text is parsed now and once; trades and rejects are then read from a typed scratch table.
+    """
+    trade, malformed = is_trade(), is_malformed()
+    keep = malformed | (trade if wanted is None else trade & wanted)
+    place = [F.when(malformed, F.col(name)).alias(name) for name in ("line_no", "line_text")]
+    with numbered_lines(splits, root, _moves_columns()) as numbered:
+        parsed = parse_lines(numbered.lines, numbered.marked)
+        typed = stage(parsed.where(keep).select("kind", "file_name", *place, *TRADE_COLUMNS)).frame
+    return Tape(typed.where(trade).select("file_name", *TRADE_COLUMNS), rejects_of(typed))
 
 
-def rejects_of(parsed: DataFrame) -> DataFrame:
-    """The malformed lines among parsed lines, each with its place and reason."""
-    return parsed.where("kind = 'malformed'").select("file_name", "line_no", "line_text", "reason")
+def tape_files(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
+    """The file ``path`` or all files below it, or ``only`` some of their URIs, ``with_splits``."""
+    if only is None:
+        return with_splits(spark.read.text(path, recursiveFileLookup=True))
+    # The reader takes plain paths and would treat these characters as wildcards.
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in only]
+    return with_splits(spark.read.text(literal, recursiveFileLookup=True))
+
+
+def read_tape(spark: SparkSession, path: str, wanted: Column | None = None) -> Tape:
+    """``parse_files`` for the file ``path`` or for all files below it."""
+    return parse_files(tape_files(spark, path), path, wanted)

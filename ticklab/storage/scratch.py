@@ -6,16 +6,23 @@ which the operators use to decide between a broadcast and a shuffle.
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from ticklab.storage import files
 
+# What a row of a few fixed-width columns takes in a join's hash table, with room to spare.
+_ROW_BYTES = 128
+
 _own_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[list["Staged"] | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -43,23 +50,37 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @dataclass(frozen=True)
 class Sized:
-    """A DataFrame with a proven upper bound on its number of rows."""
+    """A DataFrame with upper bounds on its rows and on the bytes in its strings and arrays."""
 
     frame: DataFrame
     rows: int
+    variable_bytes: int = 0
+
+    @property
+    def size_bytes(self) -> int:
+        """An upper bound on the memory that the rows need."""
+        return self.rows * _ROW_BYTES + self.variable_bytes
 
     def narrowed(self, frame: DataFrame) -> "Sized":
-        """The same bound for a projection, filter or aggregate of this frame."""
-        return Sized(frame, self.rows)
+        """The same bounds for a projection, filter or aggregate of this frame."""
+        return self.repeated(frame, 1)
+
+    def repeated(self, frame: DataFrame, times: int) -> "Sized":
+        """The bounds for a frame that holds each of these rows at most ``times`` times."""
+        return Sized(frame, self.rows * times, self.variable_bytes * times)
 
     def select(self, *expressions: str) -> "Sized":
-        """``selectExpr`` that keeps the bound."""
+        """``selectExpr`` that keeps the bounds."""
         return self.narrowed(self.frame.selectExpr(*expressions))
 
+    def where(self, condition: Column | str) -> "Sized":
+        """``where`` that keeps the bounds."""
+        return self.narrowed(self.frame.where(condition))
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, kw_only=True)
 class Staged(Sized):
-    """A scratch table, its exact row count and the ``facts`` aggregated while it was written."""
+    """A scratch table, its exact size and the ``facts`` aggregated while it was written."""
 
     facts: Mapping[str, Any]
     _path: str = field(repr=False)
@@ -70,24 +91,55 @@ class Staged(Sized):
         system.delete(location, True)
 
 
-def observed(frame: DataFrame, **facts: str) -> tuple[DataFrame, Observation]:
+def observed(frame: DataFrame, **facts: Column) -> tuple[DataFrame, Observation]:
     """Count ``rows`` and evaluate the aggregates ``facts`` during the frame's next action."""
     observation = Observation()
-    metrics = {"rows": "count(1)", **facts}
-    columns = [F.expr(f"{metric} AS `{name}`") for name, metric in metrics.items()]
-    return frame.observe(observation, *columns), observation
+    metrics = [metric.alias(name) for name, metric in facts.items()]
+    return frame.observe(observation, F.expr("count(1) AS rows"), *metrics), observation
 
 
-def stage(frame: DataFrame, **facts: str) -> Staged:
-    """Compute ``frame`` now into a scratch table; ``facts`` are SQL aggregates over its rows."""
+def _variable_bytes(schema: StructType) -> list[Column]:
+    totals = []
+    for column in schema:
+        if isinstance(column.dataType, StringType | BinaryType):
+            totals.append(F.sum(F.octet_length(column.name)))
+        elif isinstance(column.dataType, ArrayType):
+            totals.append(F.sum(F.array_size(column.name)) * 8)
+    return totals
+
+
+def stage(frame: DataFrame, **facts: Column) -> Staged:
+    """Compute ``frame`` now into a scratch table; ``facts`` are aggregates over all its rows."""
     spark = frame.sparkSession
     path = scratch_path(spark, "stage")
-    watched, observation = observed(frame, **facts)
+    watched, observation = observed(frame, bytes=F.array(*_variable_bytes(frame.schema)), **facts)
     watched.write.parquet(path)
     found = observation.get
-    return Staged(spark.read.schema(frame.schema).parquet(path), found["rows"], found, path)
+    staged = Staged(
+        spark.read.schema(frame.schema).parquet(path),
+        found["rows"],
+        sum(filter(None, found["bytes"])),
+        facts=found,
+        _path=path,
+    )
+    if (in_scope := _scope.get()) is not None:
+        in_scope.append(staged)
+    return staged
 
 
 def sized(frame: DataFrame | Sized) -> Sized:
     """Stage a frame unless its size is already known."""
     return frame if isinstance(frame, Sized) else stage(frame)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the tables staged within the block when it ends, as a long-running job must."""
+    tables: list[Staged] = []
+    token = _scope.set(tables)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for table in tables:
+            table.discard()

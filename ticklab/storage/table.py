@@ -13,10 +13,14 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticklab.storage import files
-from ticklab.storage.scratch import stage
+from ticklab.storage.scratch import Sized, stage
+
+Combine = Callable[[DataFrame], DataFrame]
+"""Reduces the union of stored and changed rows to one row per key."""
 
 
 @dataclass(frozen=True)
@@ -26,6 +30,14 @@ class _Manifest:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Upsert:
+    """What an upsert applied: its ``changes``, cheap to read again, and their ``partitions``."""
+
+    changes: Sized
+    partitions: list[str]
+
+
 class StoredTable:
     """The table at ``path``, partitioned by a date or an integer.
 
@@ -33,7 +45,12 @@ class StoredTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition: str, version: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: str,
+        version: int | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -55,14 +72,13 @@ class StoredTable:
         """The current rows; only the folders of ``partitions`` are opened if they are given."""
         folders = self.folders(partitions)
         if not folders:
-            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
-            return self.spark.range(1).where("false").selectExpr(*nulls)
+            return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*folders).select(*self.schema.names)
 
     def commit(self, rows: DataFrame, replace: Iterable[object] = (), **notes: Any) -> None:
         """In one step: empty the partitions ``replace``, add ``rows`` and update the notes."""
-        commit = uuid.uuid4().hex[:16]
+        commit = f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         folder = f"{self.path}/data/commit={commit}"
         arranged = rows.select(*self.schema.names).hint("rebalance", self.partition)
         arranged.write.partitionBy(self.partition).parquet(folder)
@@ -80,19 +96,20 @@ class StoredTable:
         files.publish(self.spark, draft, f"{self.path}/manifests/{manifest.version:010d}.json")
         self._manifest = manifest
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any
-    ) -> tuple[DataFrame, list[str]]:
-        """Upsert ``changes``, rewriting only the partitions that they touch.
-
-        ``combine`` reduces the union of stored and changed rows to one row per key. Returns the
-        changes, now cheap to read again, and the touched partitions.
-        """
-        values = f"collect_set(string({self.partition}))"
+    def upsert(self, changes: DataFrame, combine: Combine, **notes: Any) -> Upsert:
+        """Merge ``changes`` into the table, rewriting only the partitions that they touch."""
+        values = F.collect_set(self.partition).cast("array<string>")
         staged = stage(changes.select(*self.schema.names), touched=values)
         touched = list(staged.facts["touched"])
         self.commit(combine(self.read(touched).unionByName(staged.frame)), touched, **notes)
-        return staged.frame, touched
+        return Upsert(staged, touched)
+
+    def compact(self, max_folders: int = 32) -> None:
+        """Rewrite each partition that appends have scattered over more than ``max_folders``."""
+        commits = self._manifest.commits_by_partition
+        scattered = [value for value, names in commits.items() if len(names) > max_folders]
+        if scattered:
+            self.commit(self.read(scattered), scattered)
 
     def folders(self, partitions: Iterable[object] | None = None) -> list[str]:
         """The Parquet folders that hold the current rows of ``partitions``, by default of all."""
