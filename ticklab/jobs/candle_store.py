@@ -3,19 +3,19 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticklab.functions import ohlc
-from ticklab.functions.clock import moment_at
-from ticklab.functions.sql import aggregate
+from ticklab.functions.clock import moment_at, moment_literal
 from ticklab.jobs.deliveries import days_of, on_days, pending_deliveries
-from ticklab.operators.candles import PRICE_COLUMNS, candle_states, candles, finish, roll_up
+from ticklab.operators.candles import STATE_KEY, candle_states, candles, finish, roll_up
 from ticklab.operators.selection import MAIN_SESSION, Selection
 from ticklab.operators.trades import latest_versions, usable
 from ticklab.sinks.layout import write_table
+from ticklab.storage.scratch import scratch_scope
 from ticklab.storage.table import StoredTable
 
-STATE_KEY = ("start_ms", "width_ms", "symbol", "session_date")
 STATE_SCHEMA = (
     f"symbol string, width_ms bigint, start_ms bigint, {ohlc.STATE_SCHEMA}, session_date date"
 )
@@ -23,7 +23,12 @@ STATE_SCHEMA = (
 
 def dated(states: DataFrame) -> DataFrame:
     """Add the ``session_date`` by which candle states are stored."""
-    return states.selectExpr("*", f"to_date({moment_at('start_ms')}) AS session_date")
+    return states.withColumn("session_date", F.to_date(moment_at("start_ms")))
+
+
+def merged(states: DataFrame, *extra: Column) -> DataFrame:
+    """One dated state per candle, with further aggregates over the states that went into it."""
+    return states.groupBy(*STATE_KEY, "session_date").agg(*ohlc.of_states(), *extra)
 
 
 class CandleStore:
@@ -42,31 +47,45 @@ class CandleStore:
 
     def merge(self, feed: DataFrame, per_commit: int = 1) -> None:
         """Merge those of the feed's daily deliveries that have not been merged yet."""
-        counted = (
-            "bigint(size(collect_set(to_date(received_at)))) AS n_deliveries",
-            "to_date(max(received_at)) AS last_delivery",
-        )
-        combined = ("sum(n_deliveries) AS n_deliveries", "max(last_delivery) AS last_delivery")
+        counted = [
+            F.expr("bigint(size(collect_set(to_date(received_at)))) AS n_deliveries"),
+            F.expr("to_date(max(received_at)) AS last_delivery"),
+        ]
+        combined = [
+            F.sum("n_deliveries").alias("n_deliveries"),
+            F.max("last_delivery").alias("last_delivery"),
+        ]
         for deliveries in pending_deliveries(feed, self.table, per_commit):
             trades = self.selection.apply(usable(deliveries.rows))
-            self.table.merge(
-                dated(candle_states(trades, [self.width_ms], extra=counted)),
-                lambda states: aggregate(states, STATE_KEY, *ohlc.OF_STATES, *combined),
-                deliveries=deliveries.done,
-            )
+            with scratch_scope():
+                self.table.upsert(
+                    dated(candle_states(trades, [self.width_ms], extra=counted)),
+                    lambda states: merged(states, *combined),
+                    deliveries=deliveries.done,
+                )
 
     def read(self) -> DataFrame:
         """The candles, each with how many deliveries fed it and the date of the last one."""
         return finish(self.table.read())
 
 
-def _around_ids(deals: DataFrame, condition: str) -> DataFrame:
+def _around_ids(deals: DataFrame, condition: Column) -> DataFrame:
     """At least all messages of the trades that have a message meeting ``condition``.
 
     Ids rise with time, so their range rules out most of the feed without a join.
     """
-    low, high = aggregate(deals.where(condition), [], "min(deal_id)", "max(deal_id)").first()
-    return deals.where("false" if low is None else f"deal_id BETWEEN {low}L AND {high}L")
+    low, high = deals.where(condition).agg(F.min("deal_id"), F.max("deal_id")).first()
+    return deals.where(F.col("deal_id").between(low, high))
+
+
+def _affected_days(deals: DataFrame, is_new: Column) -> list[dt.date]:
+    """Every date on which any version of a trade with a new message lies."""
+    histories = (
+        _around_ids(deals, is_new)
+        .groupBy("deal_id")
+        .agg(F.bool_or(is_new).alias("touched"), F.collect_set(F.to_date("moment")).alias("days"))
+    )
+    return days_of(histories.where("touched").selectExpr("explode(days) AS day"), "day")
 
 
 class RestatedCandles:
@@ -92,17 +111,17 @@ class RestatedCandles:
 
         The feed must hold the earlier messages too. Without new messages, nothing is written.
         """
-        deals = usable(feed)
+        deals, received_at = usable(feed), F.col("received_at")
         if received_before is not None:
-            deals = deals.where(f"received_at < TIMESTAMP_NTZ '{received_before}'")
+            deals = deals.where(received_at < moment_literal(received_before))
         covered = self.table.notes.get("received_through")
-        is_new = f"received_at > TIMESTAMP_NTZ '{covered}'" if covered else "true"
-        newest = aggregate(deals.where(is_new), [], "string(max(received_at))").first()[0]
+        is_new = received_at > moment_literal(covered) if covered else F.lit(True)
+        (newest,) = deals.where(is_new).agg(F.max(received_at).cast("string")).first()
         if newest is None:
             return
 
         if covered:
-            days = self._affected_days(deals, is_new)
+            days = _affected_days(deals, is_new)
             affected = on_days("moment", days)
             trades = latest_versions(_around_ids(deals, affected)).where(affected)
         else:
@@ -110,27 +129,23 @@ class RestatedCandles:
         rebuilt = candles(self.selection.apply(trades), [self.width_ms])
         self.table.commit(rebuilt, days, received_through=newest)
 
-    @staticmethod
-    def _affected_days(deals: DataFrame, is_new: str) -> list[dt.date]:
-        histories = aggregate(
-            _around_ids(deals, is_new),
-            ["deal_id"],
-            f"bool_or({is_new}) AS touched",
-            "collect_set(to_date(moment)) AS days",
-        )
-        return days_of(histories.where("touched").selectExpr("explode(days) AS day"), "day")
+    def read(self) -> DataFrame:
+        """The current candles."""
+        return self.table.read()
 
     def changes_since(self, version: int) -> DataFrame:
         """The current prices, marked ``added``, ``removed``, ``changed`` or ``kept``."""
-        earlier = StoredTable(self.table.spark, self.table.path, self._SCHEMA, "session_date", version)
-        prices = f"struct({', '.join(PRICE_COLUMNS)})"
-        old = earlier.read().selectExpr("symbol", "start", f"{prices} AS old")
-        new = self.table.read().selectExpr("symbol", "start", f"{prices} AS new")
-        status = """CASE WHEN old IS NULL THEN 'added'
-                         WHEN new IS NULL THEN 'removed'
-                         WHEN old = new THEN 'kept'
-                         ELSE 'changed' END AS status"""
-        return old.join(new, ["symbol", "start"], "full").selectExpr("symbol", "start", status, "new.*")
+        prices = F.struct(*ohlc.PRICE_COLUMNS)
+        old = self.table.as_of(version).read().select("start", "symbol", prices.alias("old"))
+        new = self.read().select("start", "symbol", prices.alias("new"))
+        status = (
+            F.when(F.isnull("old"), "added")
+            .when(F.isnull("new"), "removed")
+            .when(F.col("old") == F.col("new"), "kept")
+            .otherwise("changed")
+        )
+        compared = old.join(new, ["start", "symbol"], "full")
+        return compared.select("symbol", "start", status.alias("status"), "new.*")
 
 
 def store_base_candles(trades: DataFrame, width_ms: int, path: str) -> None:
@@ -146,5 +161,5 @@ def roll_up_stored(
     ``n_base`` counts the base candles in each.
     """
     states = spark.read.schema(STATE_SCHEMA).parquet(base)
-    wider = roll_up(states, base_width_ms, widths_ms, extra=["count(1) AS n_base"])
+    wider = roll_up(states, base_width_ms, widths_ms, extra=[F.count("*").alias("n_base")])
     return write_table(finish(wider), output, "width_ms")

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ticklab.functions.clock import DAY_MS, epoch_day
+from ticklab.functions.clock import buckets_per_day, epoch_day, moment_literal
+from ticklab.functions.columns import each_of
 from ticklab.jobs.deliveries import days_of, on_days
 from ticklab.operators import moments
 from ticklab.operators.candles import closes
@@ -25,9 +27,7 @@ class CorrelationHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str, members: DataFrame, width_ms: int):
-        if DAY_MS % width_ms:
-            raise ValueError(f"a width of {width_ms} ms does not divide a day")
-        self.members, self.width_ms = members, width_ms
+        self.members, self.width_ms, self.day_span = members, width_ms, buckets_per_day(width_ms)
         self.table = StoredTable(spark, path, SCHEMA, "session_date")
 
     def extend(self, trades: DataFrame, per_commit: int = 1) -> None:
@@ -36,26 +36,24 @@ class CorrelationHistory:
         A backlog is cheaper to catch up on with several days ``per_commit``.
         """
         if last := self.table.notes.get("last_day"):
-            trades = trades.where(f"moment >= TIMESTAMP_NTZ '{last}' + INTERVAL 1 DAY")
+            next_day = dt.date.fromisoformat(last) + dt.timedelta(days=1)
+            trades = trades.where(F.col("moment") >= moment_literal(next_day))
         for days in batched(days_of(trades, "moment"), per_commit):
             self._add(trades.where(on_days("moment", days)), days)
 
     def _add(self, trades: DataFrame, days: Sequence[dt.date]) -> None:
-        span = DAY_MS // self.width_ms
-        stretches = segment_summaries(closes(trades, self.width_ms), self.members, span=span)
+        new = segment_summaries(closes(trades, self.width_ms), self.members, span=self.day_span)
         before = self.table.read([self.table.notes.get("last_day")]).drop("session_date")
-        numbers = ", ".join(str(epoch_day(day)) for day in days)
         covering = (
-            before.unionByName(stretches.drop("shift"))
-            .selectExpr("*", f"explode(array({numbers})) AS day")
+            before.unionByName(new.drop("shift"))
+            .withColumn("day", each_of(map(epoch_day, days), "int"))
             .where("segment <= day")
         )
         running = moments.chain(covering, [*PAIR, "day"])
-        dated = running.selectExpr("*", "date_from_unix_date(day) AS session_date")
+        dated = running.withColumn("session_date", F.date_from_unix_date("day"))
         self.table.commit(dated, last_day=str(days[-1]))
 
     def read(self) -> DataFrame:
-        """``n_returns`` and ``correlation`` per pair and date on which the pair shared an interval."""
+        """``n_returns`` and ``correlation`` per pair and date on which it shared an interval."""
         traded = self.table.read().where("segment = unix_date(session_date)")
-        correlation = f"{moments.CORRELATION} AS correlation"
-        return traded.selectExpr(*PAIR, "session_date", "n_returns", correlation)
+        return traded.select(*PAIR, "session_date", "n_returns", moments.correlation())

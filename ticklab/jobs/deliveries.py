@@ -1,11 +1,12 @@
 """Working through a feed day by day, where a stored table records the days that are done."""
 
 import datetime as dt
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ticklab.functions.clock import within_dates
 from ticklab.storage.table import StoredTable
@@ -13,15 +14,14 @@ from ticklab.storage.table import StoredTable
 
 def days_of(rows: DataFrame, column: str) -> list[dt.date]:
     """The dates that occur in a column, in order; there is at most one per calendar day."""
-    days = rows.where(f"{column} IS NOT NULL").selectExpr(f"to_date({column})").distinct()
+    days = rows.select(F.to_date(column).alias("day")).distinct().dropna()
     return sorted(day for (day,) in days.collect())
 
 
-def on_days(column: str, days: Iterable[dt.date]) -> str:
-    """SQL that holds on the given dates, with a range that lets Parquet skip the others."""
-    days = sorted(days)
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    return f"{within_dates(column, days[0], days[-1])} AND to_date({column}) IN ({listed})"
+def on_days(column: str, days: Collection[dt.date]) -> Column:
+    """Holds on the given dates; it includes a range that lets Parquet skip the others."""
+    listed = (F.lit(str(day)).cast("date") for day in days)
+    return within_dates(column, min(days), max(days)) & F.to_date(column).isin(*listed)
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,9 @@ class Deliveries:
     done: list[str]
 
 
-def pending_deliveries(feed: DataFrame, table: StoredTable, per_commit: int) -> Iterator[Deliveries]:
+def pending_deliveries(
+    feed: DataFrame, table: StoredTable, per_commit: int
+) -> Iterator[Deliveries]:
     """The deliveries, one per ``received_at`` date, that the table's notes do not list as done.
 
     A delivery is applied once, so the feed must hold whole days. A backlog is cheaper to catch up

@@ -3,14 +3,14 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate
+from ticklab.functions.clock import interval_start
 from ticklab.jobs.result import JobResult
 from ticklab.matrix import blocked, product
 from ticklab.matrix.cells import transpose
 from ticklab.matrix.completion import factorise
-from ticklab.operators.candles import bucket_start
 from ticklab.operators.series import total_before
 from ticklab.operators.skew import balanced_join
 from ticklab.sinks.layout import write_table
@@ -27,11 +27,15 @@ DENSE_SHARE = 0.1
 
 def _screen(parsed: DataFrame, *keys: str) -> Staged:
     """Parse once: each position's greatest value, and each distinct unusable line, with counts."""
-    place = [f"IF(kind = 'cell', {name}, NULL) AS {name}" for name in ("tag", "i", "j")]
-    origin = [f"IF(kind = 'cell', NULL, {name}) AS {name}" for name in ("path", "line_text")]
-    lines = parsed.where("kind <> 'blank'").selectExpr(*keys, "kind", *place, *origin, "v")
-    grouped = aggregate(lines, lines.columns[:-1], "max(v) AS v", "count(1) AS n_lines")
-    return stage(grouped, rejected="coalesce(sum(IF(kind = 'cell', 0, n_lines)), 0)")
+    is_cell = F.col("kind") == "cell"
+    place = [F.when(is_cell, F.col(name)).alias(name) for name in ("tag", "i", "j")]
+    origin = [F.when(~is_cell, F.col(name)).alias(name) for name in ("path", "line_text")]
+    grouped = (
+        parsed.where("kind <> 'blank'")
+        .groupBy(*keys, "kind", *place, *origin)
+        .agg(F.max("v").alias("v"), F.count("*").alias("n_lines"))
+    )
+    return stage(grouped, rejected=F.expr("coalesce(sum(IF(kind = 'cell', 0, n_lines)), 0)"))
 
 
 def _cells(screened: Staged) -> DataFrame:
@@ -66,6 +70,7 @@ def multiply(
     """
     if len(tags) != 3:
         raise ValueError(f"tags must be three characters, not {tags!r}")
+    product.check_groups(groups)
     _check_apart(spark, output, left, right)
     left_shape, right_shape = read_shape(spark, left), read_shape(spark, right)
     if left_shape.columns != right_shape.rows:
@@ -76,7 +81,7 @@ def multiply(
     a_cells, b_cells = (_cells(side).select("i", "j", "v") for side in (a, b))
     sides = ((a, left_shape), (b, right_shape))
     if all(side.rows >= DENSE_SHARE * shape.rows * shape.columns for side, shape in sides):
-        dense = blocked.dense_product(blocked.measure(a_cells), blocked.measure(b_cells), groups)
+        dense = blocked.dense_product(blocked.Operands.of(a_cells, b_cells), groups)
         cells = stage(dense.where("v <> 0")).frame
     else:
         cells = stage(product.multiply(a_cells, b.narrowed(b_cells), groups)).frame
@@ -131,12 +136,13 @@ def export_returns(returns: DataFrame, width_ms: int, output: str, tag: str = "A
     ``<output>/rows`` maps ``i`` to ``start`` and ``<output>/columns`` maps ``j`` to ``symbol``.
     Returns the cells as parsed back, with their labels.
     """
-    dated = stage(returns.selectExpr(f"{bucket_start(width_ms)} AS start", "symbol", "r AS v")).frame
+    start = interval_start(width_ms).alias("start")
+    dated = stage(returns.select(start, "symbol", F.col("r").alias("v"))).frame
     rows = _write_numbering(dated.select("start"), "i", f"{output}/rows")
     columns = _write_numbering(dated.select("symbol"), "j", f"{output}/columns")
-    cells = balanced_join(balanced_join(dated.where("v <> 0"), rows, ["start"]), columns, ["symbol"])
+    cells = balanced_join(balanced_join(dated, rows, ["start"]), columns, ["symbol"])
     shape = Shape(rows.rows, columns.rows)
-    write_matrix(cells, output, shape, tag)
+    write_matrix(cells.where("v <> 0"), output, shape, tag)
     written = read_matrix(returns.sparkSession, output, shape, tag).select("i", "j", "v")
     labelled = balanced_join(balanced_join(written, rows, ["i"]), columns, ["j"])
     return labelled.select("i", "j", "start", "symbol", "v")
@@ -150,18 +156,18 @@ class Completion:
     rmse: float | None
 
 
-def complete(cells: DataFrame, held_out: str, rank: int, output: str) -> Completion:
-    """Factor the cells that fail the SQL condition ``held_out``, and predict the others.
+def complete(cells: DataFrame, held_out: Column, rank: int, output: str) -> Completion:
+    """Factor the cells that are not ``held_out``, and predict the others.
 
     Writes ``row_factors``, ``column_factors``, ``column_offsets`` and ``predictions`` to ``output``.
     """
-    factors = factorise(cells.where(f"NOT ({held_out})"), rank)
+    factors = factorise(cells.where(~held_out), rank)
     write_table(factors.rows.frame, f"{output}/row_factors")
     write_table(factors.columns.frame, f"{output}/column_factors")
     write_table(factors.offsets.frame, f"{output}/column_offsets")
     predicted, observation = observed(
         factors.predict(cells.where(held_out).withColumnRenamed("v", "actual")),
-        rmse="sqrt(avg(pow(predicted - actual, 2)))",
+        rmse=F.expr("sqrt(avg(pow(predicted - actual, 2)))"),
     )
     result = Completion(write_table(predicted, f"{output}/predictions"), observation.get["rmse"])
     log.info("root mean squared error of the held-out cells: %s", result.rmse)

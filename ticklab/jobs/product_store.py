@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklab.functions.sql import finite, hash_slot
-from ticklab.matrix.cells import VERSIONED_SCHEMA, latest_values
+from ticklab.functions.hashing import hash_slot
+from ticklab.functions.numeric import is_finite
+from ticklab.matrix.cells import latest_values
 from ticklab.matrix.product import multiply
 from ticklab.operators.skew import balanced_join
-from ticklab.storage.scratch import Sized, stage
+from ticklab.storage.scratch import Sized, scratch_scope, stage
 from ticklab.storage.table import StoredTable
 
 CELL_SCHEMA = "i bigint, j bigint, v double, shard int"
+CHANGE_SCHEMA = f"{CELL_SCHEMA}, changed_at timestamp_ntz, change_id bigint"
 UNVERSIONED = ("CAST(NULL AS TIMESTAMP_NTZ) AS changed_at", "bigint(NULL) AS change_id")
 
 _CELLS_PER_SHARD = 4_000_000
@@ -23,7 +25,14 @@ def shard_count(cells: Sized) -> int:
 
 def sharded(rows: DataFrame, shards: int) -> DataFrame:
     """Add the ``shard`` of each row ``i``."""
-    return rows.selectExpr("*", f"{hash_slot('i', shards)} AS shard")
+    return rows.withColumn("shard", hash_slot(shards, "i"))
+
+
+def upsert_cells(table: StoredTable, changes: DataFrame, shards: int) -> tuple[Sized, list[str]]:
+    """Keep the latest finite value per position; returns the touched rows and their shards."""
+    valid = sharded(changes.where(is_finite("v")), shards)
+    applied = table.upsert(valid, lambda versions: latest_values(versions, "shard"))
+    return stage(applied.changes.frame.select("i").distinct()), applied.partitions
 
 
 def replace_rows(
@@ -42,7 +51,7 @@ class ProductStore:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.left = StoredTable(spark, f"{root}/left", f"{VERSIONED_SCHEMA}, shard int", "shard")
+        self.left = StoredTable(spark, f"{root}/left", CHANGE_SCHEMA, "shard")
         self.right = StoredTable(spark, f"{root}/right", CELL_SCHEMA, "shard")
         self.product = StoredTable(spark, f"{root}/product", CELL_SCHEMA, "shard")
 
@@ -51,7 +60,8 @@ class ProductStore:
         if not self.left.version:
             cells = stage(left)
             shards = shards or shard_count(cells)
-            self.left.commit(sharded(cells.frame, shards).selectExpr("*", *UNVERSIONED), shards=shards)
+            versions = cells.frame.selectExpr("*", *UNVERSIONED)
+            self.left.commit(sharded(versions, shards), shards=shards)
         shards = self.left.notes["shards"]
         if not self.right.version:
             cells = stage(right)
@@ -64,14 +74,14 @@ class ProductStore:
 
         Changes may repeat or arrive out of order. After a stop, apply the same changes again.
         """
-        valid = sharded(changes.where(finite("v")), self.left.notes["shards"])
-        applied, shards = self.left.merge(valid, lambda cells: latest_values(cells, "shard"))
-        rows = stage(applied.select("i").distinct())
-        changed = balanced_join(self.left.read(shards), rows, ["i"], "semi")
-        replace_rows(self.product, shards, rows, self._times_right(changed))
+        with scratch_scope():
+            rows, shards = upsert_cells(self.left, changes, self.left.notes["shards"])
+            changed = balanced_join(self.left.read(shards), rows, ["i"], "semi")
+            replace_rows(self.product, shards, rows, self._times_right(changed))
 
     def _times_right(self, cells: DataFrame) -> DataFrame:
-        return multiply(cells.where("v <> 0"), Sized(self.right.read(), self.right.notes["n_cells"]))
+        right = Sized(self.right.read(), self.right.notes["n_cells"])
+        return multiply(cells.where("v <> 0"), right)
 
     def read_left(self) -> DataFrame:
         """The nonzero cells of the changed matrix."""

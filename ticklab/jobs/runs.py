@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ticklab.functions import ohlc
 from ticklab.functions.clock import epoch_ms, moment_at
-from ticklab.functions.sql import aggregate
 from ticklab.jobs.result import JobResult
 from ticklab.operators.candles import checked_widths
 from ticklab.operators.selection import WHOLE_MARKET, Selection, whole_match
@@ -53,23 +52,22 @@ class Run:
 
     def bucket_start(self) -> Column:
         """Where this run's candle for a trade at ``at_ms`` starts; null if it skips the trade."""
-        start = self.selection.grid(self.anchor).start("at_ms", f"{self.width_ms}L")
-        return F.when(self.selection.predicate(), F.expr(start))
+        start = self.selection.grid(self.anchor).start(F.col("at_ms"), self.width_ms)
+        return F.when(self.selection.predicate(), start)
 
 
 def _build(trades: DataFrame, runs: Sequence[tuple[Run, list[int]]]) -> DataFrame:
     """The candles of several distinct runs from one scan, repeated for each of a run's ids."""
-    starts = F.posexplode(F.array(*(run.bucket_start() for run, _ in runs))).alias("run", "start_ms")
-    placed = trades.selectExpr("*", f"{epoch_ms('moment')} AS at_ms").select("*", starts)
-    states = aggregate(
-        placed.where("start_ms IS NOT NULL"), ["start_ms", "run", "symbol"], *ohlc.OF_TRADES
-    )
-    ids = ", ".join(f"array({', '.join(f'{one}L' for one in run_ids)})" for _, run_ids in runs)
-    return states.selectExpr(
-        f"explode(array({ids})[run]) AS run_id",
-        "symbol",
-        f"{moment_at('start_ms')} AS start",
-        *ohlc.PRICES,
+    starts = F.array(*(run.bucket_start() for run, _ in runs))
+    ids = F.lit([run_ids for _, run_ids in runs]).cast("array<array<bigint>>")
+    return (
+        trades.withColumn("at_ms", epoch_ms("moment"))
+        .select("*", F.posexplode(starts).alias("run", "start_ms"))
+        .where("start_ms IS NOT NULL")
+        .groupBy("start_ms", "run", "symbol")
+        .agg(*ohlc.of_trades())
+        .withColumn("run_id", F.explode(F.get(ids, "run")))
+        .select("run_id", "symbol", moment_at("start_ms").alias("start"), *ohlc.prices())
     )
 
 

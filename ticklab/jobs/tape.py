@@ -4,26 +4,30 @@
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklab.functions.columns import each_of
 from ticklab.jobs.result import JobResult
 from ticklab.operators import correlation, tiles
 from ticklab.operators.candles import candles, checked_widths, closes_by_width
-from ticklab.operators.pairs import PAIR
+from ticklab.operators.pairs import PAIR, pairs_named
 from ticklab.operators.selection import OPENING_PAIR, WHOLE_MARKET, Selection
 from ticklab.operators.trades import usable
 from ticklab.sinks.candle_text import read_candle_lines, write_candles
 from ticklab.sinks.correlation import write_correlations
 from ticklab.sinks.layout import deal_out, write_quarantine, write_table
-from ticklab.sinks.tape import WRITABLE, write_tape
+from ticklab.sinks.tape import is_writable, write_tape
 from ticklab.sources import tape
-from ticklab.sources.lines import name_files
+from ticklab.sources.lines import name_files, read_text
 from ticklab.storage.scratch import stage
 from ticklab.storage.table import StoredTable
 
+DEFAULT_WIDTHS = (5, 10)
+
 TRADE_TABLE_SCHEMA = (
     "file_name string, symbol string, moment timestamp_ntz, deal_id bigint, price double,"
     " trade_date date"
@@ -33,26 +37,12 @@ TRADE_TABLE_SCHEMA = (
 _FEW_SYMBOLS = 8
 
 
-def screen(parsed: DataFrame, selection: Selection | None, quarantine: str) -> JobResult:
-    """The selected trades of parsed lines, after the malformed lines went to ``quarantine``.
-
-    The text is parsed once; both kinds of rows are then read from a typed scratch table.
-    """
-    wanted = F.expr("kind = 'trade'")
-    if selection is not None:
-        wanted &= selection.predicate()
-    kept = parsed.where(F.expr("kind = 'malformed'") | wanted).selectExpr(
-        "kind",
-        "file_name",
-        *(f"IF(kind = 'malformed', {name}, NULL) AS {name}" for name in ("line_no", "line_text")),
-        "reason",
-        "symbol",
-        "moment",
-        "deal_id",
-        "price",
-    )
-    typed = stage(kept).frame
-    return JobResult(tape.trades_of(typed), write_quarantine(tape.rejects_of(typed), quarantine))
+def _read(
+    spark: SparkSession, source: str, output: str, selection: Selection
+) -> tuple[DataFrame, int]:
+    """The selected trades, and the number of malformed lines that went to the quarantine."""
+    parsed = tape.read_tape(spark, source, selection.predicate())
+    return parsed.trades, write_quarantine(parsed.rejects, f"{output}/rejects")
 
 
 def build_session_candles(
@@ -68,64 +58,66 @@ def build_session_candles(
     The result holds the lines as read back.
     """
     widths = checked_widths([width_ms])
-    trades = screen(tape.read_tape(spark, source), selection, f"{output}/rejects")
-    bars = candles(trades.output, widths, selection.grid("session"))
+    trades, rejected = _read(spark, source, output, selection)
+    bars = candles(trades, widths, selection.grid("session"))
     write_candles(bars, f"{output}/candles", partitions)
-    return JobResult(read_candle_lines(spark, f"{output}/candles"), trades.rejected)
+    return JobResult(read_candle_lines(spark, f"{output}/candles"), rejected)
 
 
 def build_multi_width_candles(
     spark: SparkSession,
     source: str,
     output: str,
-    widths_ms: Sequence[int] = (5, 10),
+    widths_ms: Sequence[int] = DEFAULT_WIDTHS,
     selection: Selection = OPENING_PAIR,
     partitions: int | None = None,
 ) -> JobResult:
-    """Write candles of several widths, on one grid across days, as Parquet to ``<output>/candles``."""
+    """Write candles of several widths on one grid across days as Parquet to ``<output>/candles``."""
     widths, grid = checked_widths(widths_ms), selection.grid("global")
-    trades = screen(tape.read_tape(spark, source), selection, f"{output}/rejects")
-    bars = candles(trades.output, widths, grid).drop("session_date")
+    trades, rejected = _read(spark, source, output, selection)
+    bars = candles(trades, widths, grid).drop("session_date")
     if partitions is not None:
         bars = deal_out(bars, partitions, "symbol", "width_ms", "bucket")
-    return JobResult(write_table(bars, f"{output}/candles"), trades.rejected)
+    return JobResult(write_table(bars, f"{output}/candles"), rejected)
+
+
+def _correlate_all(
+    closes: DataFrame, symbols: Sequence[str], widths: Sequence[int], shifts: Sequence[int] | None
+) -> DataFrame:
+    spark = closes.sparkSession
+    if not shifts and len(symbols) <= _FEW_SYMBOLS:
+        listed = pairs_named(spark, symbols)
+        expected = listed.frame.withColumn("width", each_of(widths))
+        found = correlation.listed_pair_correlations(closes, listed)
+        return expected.join(found, [*PAIR, "width"], "left").fillna(0, "n_returns")
+    members = tiles.members_named(spark, symbols)
+    roll_call = members.select("symbol", each_of(widths).alias("width"))
+    summaries = correlation.segment_summaries(closes, members, shifts or (0,), roll_call)
+    return correlation.correlations(summaries, ["width", "shift"] if shifts else ["width"])
 
 
 def correlate_returns(
     spark: SparkSession,
     source: str,
     output: str,
-    widths_ms: Sequence[int] = (5, 10),
+    widths_ms: Sequence[int] = DEFAULT_WIDTHS,
     selection: Selection = OPENING_PAIR,
     partitions: int | None = None,
     shifts: Sequence[int] | None = None,
 ) -> JobResult:
     """Correlate the candle returns of every pair of ``selection.symbols`` at each width.
 
-    Every pair gets a row, with or without trades. Given ``shifts``, there is also a row for each
-    number of candles by which the second symbol lags. See ``write_correlations`` for the files.
+    Every pair gets a row, with or without trades. Given ``shifts``, there is a row for each number
+    of candles by which the second symbol lags. See ``write_correlations`` for the files.
     """
     if selection.symbols is None:
         raise ValueError("the correlation job needs a list of symbols")
     widths, grid = checked_widths(widths_ms), selection.grid("global")
-    trades = screen(tape.read_tape(spark, source), selection, f"{output}/rejects")
-    closes = closes_by_width(trades.output, widths, grid)
-    members = tiles.members_named(spark, selection.symbols)
-    every_width = f"explode(array({', '.join(f'{width}L' for width in widths)})) AS width"
-
-    if shifts is None and len(selection.symbols) <= _FEW_SYMBOLS:
-        pairs = tiles.symbol_pairs(members)
-        found = correlation.listed_pair_correlations(closes, pairs)
-        expected = pairs.selectExpr(*PAIR, every_width)
-        result = expected.join(found, [*PAIR, "width"], "left").fillna(0, "n_returns")
-    else:
-        roll_call = members.selectExpr("symbol", every_width)
-        summaries = correlation.segment_summaries(closes, members, shifts or (0,), roll_call)
-        result = correlation.correlations(summaries, ["width", "shift"] if shifts else ["width"])
-
-    result = stage(result).frame
+    trades, rejected = _read(spark, source, output, selection)
+    closes = closes_by_width(trades, widths, grid)
+    result = stage(_correlate_all(closes, selection.symbols, widths, shifts)).frame
     write_correlations(result, output, partitions)
-    return JobResult(result, trades.rejected)
+    return JobResult(result, rejected)
 
 
 def ingest(spark: SparkSession, source: str, output: str) -> JobResult:
@@ -135,29 +127,34 @@ def ingest(spark: SparkSession, source: str, output: str) -> JobResult:
     committed, so a load that stopped is simply repeated. The result is the whole table.
     """
     table = StoredTable(spark, f"{output}/trades", TRADE_TABLE_SCHEMA, "trade_date")
-    paths = pa.array(tape.tape_files(spark, source).inputFiles(), pa.string())
-    new = name_files(spark.createDataFrame(pa.table({"path": paths})), source)
-    only = None
-    if table.version:
-        lists = (f"{output}/files/load={load}" for load in range(1, table.version + 1))
+    loads = table.notes.get("loads", 0)
+    splits = tape.tape_files(spark, source)
+    listing = pa.table({"path": pa.array(splits.inputFiles(), pa.string())})
+    new = name_files(spark.createDataFrame(listing), source)
+    if loads:
+        lists = (f"{output}/files/load={load}" for load in range(loads))
         new = new.join(spark.read.schema("file_name string").parquet(*lists), "file_name", "anti")
-        only = [row["path"] for row in new.select("path").collect()]
-        if not only:
+        # These are among the paths that the client has just listed.
+        paths = [unquote(row["path"]) for row in new.select("path").collect()]
+        if not paths:
             return JobResult(table.read(), 0)
+        splits = read_text(spark, paths)
 
-    load = f"load={table.version + 1}"
-    trades = screen(tape.read_tape(spark, source, only), None, f"{output}/rejects/{load}")
-    write_table(new.select("file_name").distinct(), f"{output}/files/{load}")
-    table.commit(trades.output.selectExpr("*", "to_date(moment) AS trade_date"))
-    return JobResult(table.read(), trades.rejected)
+    parsed = tape.parse_files(splits, source)
+    rejected = write_quarantine(parsed.rejects, f"{output}/rejects/load={loads}")
+    write_table(new.select("file_name").distinct(), f"{output}/files/load={loads}")
+    table.commit(parsed.trades.withColumn("trade_date", F.to_date("moment")), loads=loads + 1)
+    table.compact()
+    return JobResult(table.read(), rejected)
 
 
 def extract(
     deals: DataFrame, output: str, selection: Selection, partitions: int | None = None
 ) -> JobResult:
     """Write the selected deals as tape files to ``<output>/tape``, and parse them back."""
-    chosen = selection.apply(usable(deals)).select("symbol", "moment", "deal_id", "price")
-    rejected = write_quarantine(chosen.where(f"NOT {WRITABLE}"), f"{output}/rejects")
-    write_tape(chosen.where(WRITABLE), f"{output}/tape", partitions)
-    written = tape.trades_of(tape.read_tape(deals.sparkSession, f"{output}/tape"))
+    chosen = selection.apply(usable(deals)).select(*tape.TRADE_COLUMNS)
+    writable = is_writable()
+    rejected = write_quarantine(chosen.where(~writable), f"{output}/rejects")
+    write_tape(chosen.where(writable), f"{output}/tape", partitions)
+    written = tape.read_tape(deals.sparkSession, f"{output}/tape").trades
     return JobResult(written.drop("file_name"), rejected)

@@ -1,10 +1,12 @@
 """A table with the latest version of every trade."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate, floor_div
+from ticklab.functions.numeric import floor_div
 from ticklab.jobs.deliveries import Deliveries, pending_deliveries
 from ticklab.operators.trades import latest_versions, unusable, usable
+from ticklab.storage.scratch import scratch_scope
 from ticklab.storage.table import StoredTable
 
 SCHEMA = (
@@ -17,17 +19,17 @@ _RANGE_LIMITS = (1 << 20, 1 << 62)
 
 
 def _latest(versions: DataFrame) -> DataFrame:
-    totals = (
-        "min(first_received_at) AS first_received_at",
-        "sum(n_messages) AS n_messages",
-        "max(id_range) AS id_range",
-    )
+    totals = [
+        F.min("first_received_at").alias("first_received_at"),
+        F.sum("n_messages").alias("n_messages"),
+        F.max("id_range").alias("id_range"),
+    ]
     return latest_versions(versions, ["volume"], totals)
 
 
 def _ids_per_day(deliveries: Deliveries) -> int:
-    spread = aggregate(deliveries.rows, [], "percentile_approx(deal_id, array(0.02, 0.98), 100)")
-    low, high = spread.first()[0]
+    usual_range = F.percentile_approx("deal_id", [0.02, 0.98], 100)
+    low, high = deliveries.rows.agg(usual_range).first()[0]
     least, most = _RANGE_LIMITS
     return min(max((high - low) // len(deliveries.days), least), most)
 
@@ -46,18 +48,23 @@ class TradeStore:
     def upsert(self, feed: DataFrame, per_commit: int = 1) -> None:
         """Apply those of the feed's daily deliveries that have not been applied yet."""
         for deliveries in pending_deliveries(feed, self.table, per_commit):
-            rejects = unusable(deliveries.rows).selectExpr("*", "to_date(received_at) AS delivery")
-            writer = rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy("delivery").parquet(f"{self.root}/rejects")
-
-            range_size = self.table.notes.get("range_size") or _ids_per_day(deliveries)
-            messages = usable(deliveries.rows).selectExpr(
-                "*",
-                "received_at AS first_received_at",
-                "1L AS n_messages",
-                f"int(pmod({floor_div('deal_id', f'{range_size}L')}, {_ID_RANGES})) AS id_range",
-            )
-            self.table.merge(messages, _latest, deliveries=deliveries.done, range_size=range_size)
+            with scratch_scope():
+                self._apply(deliveries)
+
+    def _apply(self, deliveries: Deliveries) -> None:
+        rejects = unusable(deliveries.rows).withColumn("delivery", F.to_date("received_at"))
+        writer = rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("delivery").parquet(f"{self.root}/rejects")
+
+        range_size = self.table.notes.get("range_size") or _ids_per_day(deliveries)
+        messages = usable(deliveries.rows).withColumns(
+            {
+                "first_received_at": F.col("received_at"),
+                "n_messages": F.lit(1).cast("bigint"),
+                "id_range": F.pmod(floor_div("deal_id", range_size), _ID_RANGES).cast("int"),
+            }
+        )
+        self.table.upsert(messages, _latest, deliveries=deliveries.done, range_size=range_size)
 
     def read(self) -> DataFrame:
         """One row per trade, with when it was first heard of and how many messages it had."""

@@ -1,100 +1,153 @@
 """Products of dense matrices, tile by tile with BLAS.
 
-A join would turn every multiplication into a row. Here cells are packed into tiles, each tile is
-copied once per block of the other side, and the inner dimension is cut as well, so a task's memory
-does not depend on the size of the matrices.
+A join would turn every multiplication into a row. Here cells are packed into dense tiles, each tile
+is copied once per block of the other side, and the inner dimension is cut as well, so a task's
+memory does not depend on the size of the matrices.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate, hash_slot
+from ticklab.functions.columns import each_below, each_of
+from ticklab.functions.hashing import hash_slot
+from ticklab.functions.numeric import floor_div, or_zero
+from ticklab.matrix.product import check_groups
 from ticklab.operators.skew import spread
-from ticklab.storage.scratch import Staged, stage
+from ticklab.storage.scratch import stage
 
 TILE_EDGE = 512
 INNER_EDGE = 2048
 
+# One task sums this many products of tiles along the inner dimension before it emits cells.
+_TILES_PER_STRIPE = 8
 
-def measure(cells: DataFrame) -> Staged:
-    """Store a matrix, noting its extent and roughly how many rows and columns are in use."""
-    return stage(
-        cells,
-        n_rows="coalesce(max(i) + 1, 0)",
-        n_cols="coalesce(max(j) + 1, 0)",
-        used_rows="approx_count_distinct(i, 0.1)",
-        used_cols="approx_count_distinct(j, 0.1)",
-    )
-
-
-def block_number(index: str, extent: int, groups: int) -> str:
-    """SQL for the block of an index when ``extent`` indexes are cut into ``groups`` ranges."""
-    return f"int({index} div {max(1, -(-extent // groups))}L)"
+_TILE = ("is_left", "block", "k_block")
+_TILE_SCHEMA = (
+    "is_left boolean, block int, k_block int,"
+    " places array<bigint>, ks array<bigint>, values array<double>"
+)
 
 
-def _dense(tile: pa.Table, outer: str, inner: str, shared: np.ndarray):
-    """The tile's outer indexes, and its values as a matrix of those by the ``shared`` indexes."""
-    labels, row = np.unique(tile[outer][0].values.to_numpy(), return_inverse=True)
-    block = np.zeros((len(labels), len(shared)))
-    column = np.searchsorted(shared, tile[inner][0].values.to_numpy())
-    block[row, column] = tile["v"][0].values.to_numpy()
-    return labels, block
+@dataclass(frozen=True)
+class Operands:
+    """Both factors of a product in one stored table, with their extents.
 
+    ``cells`` has ``is_left``, the inner index ``k``, the other index ``place`` and ``v``. The
+    ``used_`` fields are rough numbers of distinct indexes.
+    """
 
-def _multiply_tiles(pair: pa.Table) -> pa.Table:
-    if pair.num_rows < 2:
-        return pa.table({"i": np.empty(0, np.int64), "j": np.empty(0, np.int64), "v": np.empty(0)})
-    pair = pair.sort_by("side")
-    left, right = pair.slice(0, 1), pair.slice(1, 1)
-    shared = np.union1d(left["j"][0].values.to_numpy(), right["i"][0].values.to_numpy())
-    rows, a = _dense(left, "i", "j", shared)
-    columns, b = _dense(right, "j", "i", shared)
+    cells: DataFrame
+    n_rows: int
+    n_cols: int
+    used_rows: int
+    used_cols: int
+    used_inner: int
+
+    @classmethod
+    def of(cls, a: DataFrame, b: DataFrame) -> "Operands":
+        """Store and measure the factors of ``a`` times ``b``."""
+        left = a.selectExpr("true AS is_left", "i AS place", "j AS k", "v")
+        right = b.selectExpr("false AS is_left", "j AS place", "i AS k", "v")
+        row, column = F.expr("IF(is_left, place, NULL)"), F.expr("IF(is_left, NULL, place)")
+        facts = {
+            "n_rows": or_zero(F.max(row) + 1),
+            "n_cols": or_zero(F.max(column) + 1),
+            "used_rows": F.approx_count_distinct(row, 0.1),
+            "used_cols": F.approx_count_distinct(column, 0.1),
+            "used_inner": F.approx_count_distinct("k", 0.1),
+        }
+        stored = stage(left.unionByName(right), **facts)
+        return cls(stored.frame, **{name: stored.facts[name] for name in facts})
+
+
+def _pack_tile(cells: pa.Table) -> pa.Table:
+    places, row = np.unique(cells["place"].to_numpy(), return_inverse=True)
+    ks, column = np.unique(cells["k"].to_numpy(), return_inverse=True)
+    values = np.zeros((len(places), len(ks)))
+    values[row, column] = cells["v"].to_numpy()
+    key = {name: cells[name].slice(0, 1) for name in _TILE}
+    return pa.table(key | {"places": [places], "ks": [ks], "values": [values.ravel()]})
+
+
+def _unpack_side(stripe: pa.Table, is_left: bool) -> tuple[np.ndarray, dict[int, tuple]]:
+    """A side's places and, per inner block, its tile's rows among them, its ks and its values."""
+    tiles = stripe.filter(stripe["is_left"].to_numpy() == is_left)
+    places, ks, values = (tiles[name].to_numpy() for name in ("places", "ks", "values"))
+    labels = np.unique(np.concatenate([np.empty(0, np.int64), *places]))
+    return labels, {
+        k_block: (np.searchsorted(labels, places[at]), ks[at], values[at].reshape(-1, len(ks[at])))
+        for at, k_block in enumerate(tiles["k_block"].to_pylist())
+    }
+
+
+def _multiply_stripe(stripe: pa.Table) -> pa.Table:
+    (rows, left), (columns, right) = _unpack_side(stripe, True), _unpack_side(stripe, False)
+    total = np.zeros((len(rows), len(columns)))
+    for k_block in sorted(left.keys() & right.keys()):
+        (row, left_ks, a), (column, right_ks, b) = left[k_block], right[k_block]
+        _, in_a, in_b = np.intersect1d(left_ks, right_ks, assume_unique=True, return_indices=True)
+        total[np.ix_(row, column)] += a[:, in_a] @ b[:, in_b].T
     i, j = np.repeat(rows, len(columns)), np.tile(columns, len(rows))
-    return pa.table({"i": i, "j": j, "v": (a @ b.T).ravel()})
+    return pa.table({"i": i, "j": j, "v": total.ravel()})
 
 
 def dense_product(
-    a: Staged, b: Staged, groups: int = 1, tile_edge: int = TILE_EDGE, inner_edge: int = INNER_EDGE
+    operands: Operands, groups: int = 1, tile_edge: int = TILE_EDGE, inner_edge: int = INNER_EDGE
 ) -> DataFrame:
-    """The product of two measured matrices, zeros included where their tiles meet.
+    """The product, with zeros included where tiles meet.
 
     Each side is cut into at least ``groups`` blocks, and into more if a block would exceed
     ``tile_edge`` indexes. Indexes are hashed to blocks, so gaps and clusters in them do no harm.
     """
-    if groups < 1:
-        raise ValueError(f"the number of groups must be at least 1, not {groups}")
-
-    def blocks(used: int, edge: int, least: int = 1) -> int:
-        return max(1, min(least, used), math.ceil(used / edge))
-
-    row_blocks = blocks(a.facts["used_rows"], tile_edge, groups)
-    column_blocks = blocks(b.facts["used_cols"], tile_edge, groups)
-    inner_blocks = blocks(max(a.facts["used_cols"], b.facts["used_rows"]), inner_edge)
-
-    def tiles(cells: DataFrame, side: int, keys: Sequence[str], across: str, copies: int):
-        packed = aggregate(cells, keys, "collect_list(struct(i, j, v)) AS cells")
-        return packed.selectExpr(
-            "*",
-            *(f"cells.{name} AS {name}" for name in "ijv"),
-            f"{side} AS side",
-            f"explode(sequence(0, {copies - 1})) AS {across}",
-        ).drop("cells")
-
-    left_keys = [f"{hash_slot('i', row_blocks)} AS r", f"{hash_slot('j', inner_blocks)} AS k"]
-    right_keys = [f"{hash_slot('i', inner_blocks)} AS k", f"{hash_slot('j', column_blocks)} AS c"]
-    both = tiles(a.frame, 0, left_keys, "c", column_blocks).unionByName(
-        tiles(b.frame, 1, right_keys, "r", row_blocks)
+    check_groups(groups)
+    row_blocks, column_blocks = (
+        max(1, min(groups, used), math.ceil(used / tile_edge))
+        for used in (operands.used_rows, operands.used_cols)
     )
-    partial = (
-        spread(both, "r", "c", "k")
-        .groupBy("r", "c", "k")
-        .applyInArrow(_multiply_tiles, "i bigint, j bigint, v double")
+    inner_blocks = max(1, math.ceil(operands.used_inner / inner_edge))
+
+    def by_side(left: Column | int, right: Column | int) -> Column:
+        return F.when(F.col("is_left"), left).otherwise(right)
+
+    placed = operands.cells.withColumns(
+        {
+            "block": hash_slot(by_side(row_blocks, column_blocks), "place"),
+            "k_block": hash_slot(inner_blocks, "k"),
+        }
+    )
+    block, other = F.col("block"), F.col("other")
+    copies = (
+        spread(placed, *_TILE)
+        .groupBy(*_TILE)
+        .applyInArrow(_pack_tile, _TILE_SCHEMA)
+        .withColumn("other", each_below(by_side(column_blocks, row_blocks)))
+        .withColumns({"r": by_side(block, other), "c": by_side(other, block)})
+        .withColumn("stripe", floor_div("k_block", _TILES_PER_STRIPE))
     )
-    return partial if inner_blocks == 1 else aggregate(partial, ["i", "j"], "sum(v) AS v")
+    sums = (
+        spread(copies, "r", "c", "stripe")
+        .groupBy("r", "c", "stripe")
+        .applyInArrow(_multiply_stripe, "i bigint, j bigint, v double")
+    )
+    if inner_blocks <= _TILES_PER_STRIPE:
+        return sums
+    return sums.groupBy("i", "j").agg(F.sum("v").alias("v"))
+
+
+def _on_grid(a: DataFrame, b: DataFrame) -> Operands:
+    return Operands.of(*(cells.where("i >= 0 AND j >= 0") for cells in (a, b)))
+
+
+def block_number(index: str, extent: int, groups: Column | int) -> Column:
+    """The block of an index when ``extent`` indexes are cut into ``groups`` equal ranges."""
+    edge = floor_div(F.lit(max(extent, 1)).cast("bigint") - 1, groups) + 1
+    return floor_div(index, edge).cast("int")
 
 
 def multiply_blocked(a: DataFrame, b: DataFrame, groups: int) -> DataFrame:
@@ -102,15 +155,12 @@ def multiply_blocked(a: DataFrame, b: DataFrame, groups: int) -> DataFrame:
 
     The blocks are ``groups`` equal ranges of rows and of columns. Negative indexes are skipped.
     """
-    left, right = (measure(cells.where("i >= 0 AND j >= 0")) for cells in (a, b))
+    operands = _on_grid(a, b)
     return (
-        dense_product(left, right, groups)
+        dense_product(operands, groups)
         .where("v <> 0")
-        .selectExpr(
-            "*",
-            f"{block_number('i', left.facts['n_rows'], groups)} AS row_block",
-            f"{block_number('j', right.facts['n_cols'], groups)} AS col_block",
-        )
+        .withColumn("row_block", block_number("i", operands.n_rows, groups))
+        .withColumn("col_block", block_number("j", operands.n_cols, groups))
     )
 
 
@@ -119,34 +169,38 @@ def block_loads(a: DataFrame, b: DataFrame, grids: Sequence[int]) -> DataFrame:
 
     Cells are counted per inner index and block first, so an index joins at most one row per block.
     """
-    left, right = (measure(cells.where("i >= 0 AND j >= 0")) for cells in (a, b))
-    grids = sorted(set(grids))
-
-    def counted(side: Staged, outer: str, inner: str, extent: str, block: str, name: str):
-        placements = ", ".join(
-            f"struct({n} AS n_groups, {block_number(outer, side.facts[extent], n)} AS {block})"
-            for n in grids
+    check_groups(min(grids))
+    operands = _on_grid(a, b)
+    every_grid, n_groups = each_of(sorted(set(grids)), "int"), F.col("n_groups")
+    every_block = each_below(n_groups)
+
+    def counted(side: str, extent: int, block: str, name: str) -> DataFrame:
+        return (
+            operands.cells.where(side)
+            .withColumn("n_groups", every_grid)
+            .groupBy("n_groups", "k", block_number("place", extent, n_groups).alias(block))
+            .agg(F.count("*").alias(name))
         )
-        placed = side.frame.selectExpr(f"{inner} AS k", f"inline(array({placements}))")
-        return aggregate(placed, ["n_groups", "k", block], f"count(1) AS {name}")
-
-    rows = counted(left, "i", "j", "n_rows", "row_block", "a_cells")
-    columns = counted(right, "j", "i", "n_cols", "col_block", "b_cells")
-    every = "explode(sequence(0, n_groups - 1))"
-    parts = [
-        a.sparkSession.sql(f"SELECT explode(array({', '.join(map(str, grids))})) AS n_groups")
-        .selectExpr("*", f"{every} AS row_block")
-        .selectExpr("*", f"{every} AS col_block"),
-        aggregate(rows, ["n_groups", "row_block"], "sum(a_cells) AS a_cells").selectExpr(
-            "*", f"{every} AS col_block"
-        ),
-        aggregate(columns, ["n_groups", "col_block"], "sum(b_cells) AS b_cells").selectExpr(
-            "*", f"{every} AS row_block"
-        ),
-    ]
-    block = ["n_groups", "row_block", "col_block"]
-    loads = rows.join(columns, ["n_groups", "k"]).selectExpr(*block, "a_cells * b_cells AS n_terms")
-    for part in parts:
-        loads = loads.unionByName(part, allowMissingColumns=True)
-    totals = (f"coalesce(sum({name}), 0) AS {name}" for name in ("a_cells", "b_cells", "n_terms"))
-    return aggregate(loads, block, *totals)
+
+    def across(counts: DataFrame, block: str, name: str, other: str) -> DataFrame:
+        totals = counts.groupBy("n_groups", block).agg(F.sum(name).alias(name))
+        return totals.withColumn(other, every_block)
+
+    rows = counted("is_left", operands.n_rows, "row_block", "a_cells")
+    columns = counted("NOT is_left", operands.n_cols, "col_block", "b_cells")
+    key = ["n_groups", "row_block", "col_block"]
+    empty_blocks = (
+        a.sparkSession.range(1, numPartitions=1)
+        .select(every_grid.alias("n_groups"))
+        .withColumn("row_block", every_block)
+        .withColumn("col_block", every_block)
+    )
+    return (
+        rows.join(columns, ["n_groups", "k"])
+        .selectExpr(*key, "a_cells * b_cells AS n_terms")
+        .unionByName(across(rows, "row_block", "a_cells", "col_block"), allowMissingColumns=True)
+        .unionByName(across(columns, "col_block", "b_cells", "row_block"), allowMissingColumns=True)
+        .unionByName(empty_blocks, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in ("a_cells", "b_cells", "n_terms")))
+    )

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate, finite
+from ticklab.functions.numeric import is_finite
+
+TRANSPOSED = ("j AS i", "i AS j", "v")
 
 
-def _finite_cells(cells: DataFrame, tag: str) -> DataFrame:
-    return cells.where(F.col("tag") == tag).where(finite("v"))
+def _greatest_finite(cells: DataFrame, *position: str) -> DataFrame:
+    return cells.where(is_finite("v")).groupBy(*position).agg(F.max("v").alias("v"))
 
 
 def stored_cells(cells: DataFrame, tag: str) -> DataFrame:
     """The finite cells with this tag, zeros included; a repeated position takes its greatest."""
-    return aggregate(_finite_cells(cells, tag), ["i", "j"], "max(v) AS v")
+    return _greatest_finite(cells.where(F.col("tag") == tag), "i", "j")
 
 
 def matrix(cells: DataFrame, tag: str) -> DataFrame:
@@ -22,10 +24,7 @@ def matrix(cells: DataFrame, tag: str) -> DataFrame:
 
 def vector(cells: DataFrame, tag: str) -> DataFrame:
     """``stored_cells`` of a vector, whose position is ``i`` alone."""
-    return aggregate(_finite_cells(cells, tag), ["i"], "max(v) AS v")
-
-
-TRANSPOSED = ("j AS i", "i AS j", "v")
+    return _greatest_finite(cells.where(F.col("tag") == tag), "i")
 
 
 def transpose(cells: DataFrame) -> DataFrame:
@@ -38,24 +37,21 @@ def shapes(cells: DataFrame) -> DataFrame:
 
     This stands in for a size file, and shows whether the sparse or the blocked product fits.
     """
-    clean = aggregate(cells.where(finite("v")), ["tag", "i", "j"], "max(v) AS v").where("v <> 0")
-    lines = aggregate(
-        clean.selectExpr("tag", "stack(2, true, i, false, j) AS (is_row, position)"),
-        ["tag", "is_row", "position"],
-        "count(1) AS n",
+    return (
+        _greatest_finite(cells, "tag", "i", "j")
+        .where("v <> 0")
+        .groupingSets([["tag", "i"], ["tag", "j"]], "tag", "i", "j")
+        .agg(F.count("*").alias("n"))
+        .groupBy("tag")
+        .agg(
+            F.expr("max(i) + 1 AS n_rows"),
+            F.expr("max(j) + 1 AS n_cols"),
+            F.expr("sum(n) FILTER (WHERE j IS NULL) AS n_cells"),
+            F.expr("max(n) FILTER (WHERE j IS NULL) AS max_row_cells"),
+            F.expr("max(n) FILTER (WHERE i IS NULL) AS max_col_cells"),
+        )
+        .withColumn("density", F.expr("try_divide(n_cells, double(n_rows) * n_cols)"))
     )
-    return aggregate(
-        lines,
-        ["tag"],
-        "max(position) FILTER (WHERE is_row) + 1 AS n_rows",
-        "max(position) FILTER (WHERE NOT is_row) + 1 AS n_cols",
-        "sum(n) FILTER (WHERE is_row) AS n_cells",
-        "max(n) FILTER (WHERE is_row) AS max_row_cells",
-        "max(n) FILTER (WHERE NOT is_row) AS max_col_cells",
-    ).selectExpr("*", "try_divide(n_cells, double(n_rows) * n_cols) AS density")
-
-
-VERSIONED_SCHEMA = "i bigint, j bigint, v double, changed_at timestamp_ntz, change_id bigint"
 
 
 def latest_values(versions: DataFrame, *by: str) -> DataFrame:
@@ -64,6 +60,9 @@ def latest_values(versions: DataFrame, *by: str) -> DataFrame:
     Values that are not finite are ignored, and a row without a version is the oldest. Zeros stay,
     so that a cleared cell is not revived by an older change that arrives later.
     """
-    latest = "max(struct(changed_at, change_id, v)) AS latest"
-    newest = aggregate(versions.where(finite("v")), ["i", "j", *by], latest)
-    return newest.select("i", "j", *by, "latest.*")
+    return (
+        versions.where(is_finite("v"))
+        .groupBy("i", "j", *by)
+        .agg(F.max(F.struct("changed_at", "change_id", "v")).alias("latest"))
+        .select("i", "j", *by, "latest.*")
+    )

@@ -11,9 +11,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate, double_literal
-from ticklab.matrix.spectral import as_arrays, as_block, truncated_svd
+from ticklab.functions.numeric import or_zero
+from ticklab.matrix.arrays import as_arrays, as_block
+from ticklab.matrix.spectral import truncated_svd
 from ticklab.operators.skew import balanced_join
 from ticklab.storage.scratch import Sized, Staged, stage
 
@@ -35,39 +37,45 @@ class Factors:
         known = balanced_join(positions, self.rows.select("i", "factor AS u"), ["i"], "left")
         known = balanced_join(known, self.columns.select("j", "factor AS w"), ["j"], "left")
         known = balanced_join(known, self.offsets, ["j"], "left")
-        dot = "aggregate(zip_with(u, w, (a, b) -> a * b), 0D, (total, term) -> total + term)"
-        predicted = f"coalesce(offset, 0) + coalesce({dot}, 0) AS predicted"
-        return known.selectExpr(*positions.columns, predicted)
+        terms = F.zip_with("u", "w", lambda u, w: u * w)
+        dot = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+        predicted = or_zero("offset") + or_zero(dot)
+        return known.select(*positions.columns, predicted.alias("predicted"))
 
 
-def _solve(batches: Iterator[pa.RecordBatch], rank: int, penalty: float) -> Iterator[pa.RecordBatch]:
-    upper = np.triu_indices(rank)
+def _solve(
+    batches: Iterator[pa.RecordBatch], rank: int, penalty: float
+) -> Iterator[pa.RecordBatch]:
+    rows, columns = np.triu_indices(rank)
     for batch in batches:
         gram = np.empty((batch.num_rows, rank, rank))
-        gram[:, upper[0], upper[1]] = gram[:, upper[1], upper[0]] = as_block(
-            batch["gram"], len(upper[0])
-        )
+        gram[:, rows, columns] = gram[:, columns, rows] = as_block(batch["gram"], len(rows))
         target = as_block(batch["target"], rank)
         factor = np.linalg.solve(gram + penalty * np.eye(rank), target[..., None])[..., 0]
         error = batch["squares"].to_numpy() - (factor * (target + penalty * factor)).sum(axis=1)
         yield pa.record_batch({"key": batch["key"], "factor": as_arrays(factor), "error": error})
 
 
-def _fit_side(cells: DataFrame, key: str, other: str, fixed: Sized, rank: int, penalty: float) -> Staged:
+def _fit_side(
+    cells: DataFrame, key: str, other: str, fixed: Sized, rank: int, penalty: float
+) -> Staged:
     """The best factor for every ``key``, given the ``fixed`` factors of the ``other`` index."""
-    gram = ", ".join(f"sum(factor[{a}] * factor[{b}])" for a, b in zip(*np.triu_indices(rank)))
-    target = ", ".join(f"sum(factor[{a}] * v)" for a in range(rank))
-    equations = aggregate(
-        balanced_join(cells, fixed.select(other, "factor"), [other]),
-        [f"{key} AS key"],
-        f"array({gram}) AS gram",
-        f"array({target}) AS target",
-        "sum(v * v) AS squares",
-    )
-    solved = equations.mapInArrow(
-        partial(_solve, rank=rank, penalty=penalty), "key bigint, factor array<double>, error double"
+    v, factor = F.col("v"), [F.get("factor", at) for at in range(rank)]
+    gram = (F.sum(factor[a] * factor[b]) for a, b in zip(*np.triu_indices(rank)))
+    solved = (
+        balanced_join(cells, fixed.select(other, "factor"), [other])
+        .groupBy(F.col(key).alias("key"))
+        .agg(
+            F.array(*gram).alias("gram"),
+            F.array(*(F.sum(entry * v) for entry in factor)).alias("target"),
+            F.sum(v * v).alias("squares"),
+        )
+        .mapInArrow(
+            partial(_solve, rank=rank, penalty=penalty),
+            "key bigint, factor array<double>, error double",
+        )
     )
-    return stage(solved.withColumnRenamed("key", key), error="sum(error)")
+    return stage(solved.withColumnRenamed("key", key), error=F.sum("error"))
 
 
 def factorise(known: DataFrame, rank: int, sweeps: int = 2) -> Factors:
@@ -77,23 +85,23 @@ def factorise(known: DataFrame, rank: int, sweeps: int = 2) -> Factors:
     are shrunk in proportion to the noise that the previous step left unexplained.
     """
     known = stage(known)
-    offsets = stage(aggregate(known.frame, ["j"], "avg(v) AS offset"))
+    offsets = stage(known.frame.groupBy("j").agg(F.avg("v").alias("offset")))
     centred = stage(
         balanced_join(known.frame, offsets, ["j"]).selectExpr("i", "j", "v - offset AS v"),
-        variance="avg(v * v)",
-        n_rows="approx_count_distinct(i, 0.1)",
+        variance=F.expr("avg(v * v)"),
+        n_rows=F.approx_count_distinct("i", 0.1),
     )
     start = truncated_svd(centred, rank, tolerance=0.05)
     rank = len(start.values)
     if not rank:
-        empty = known.narrowed(known.frame.where("false").selectExpr("*", "array(0D) AS factor"))
+        empty = known.where("false").select("*", "array(0D) AS factor")
         return Factors(empty.select("i", "factor"), empty.select("j", "factor"), offsets)
 
     # Row factors have about unit variance, so the column factors carry the scale of the data.
     variance = centred.facts["variance"]
-    scales = start.values / np.sqrt(centred.facts["n_rows"])
-    scaled = ", ".join(f"loadings[{at}] * {double_literal(s)}" for at, s in enumerate(scales))
-    columns = stage(start.vectors.selectExpr("i AS j", f"array({scaled}) AS factor"))
+    scales = F.lit((start.values / np.sqrt(centred.facts["n_rows"])).tolist())
+    scaled = F.zip_with("loadings", scales, lambda loading, scale: loading * scale)
+    columns = stage(start.vectors.select("i", scaled).toDF("j", "factor"))
     least_noise = 1e-9 * variance
     noise = max(variance - (start.values**2).sum() / centred.rows, least_noise)
     rows = _fit_side(centred.frame, "i", "j", columns, rank, noise)

@@ -4,14 +4,19 @@ Vectors stay distributed. Every few steps they are written to a scratch table, s
 costs a few steps rather than the whole history.
 """
 
-from collections.abc import Sequence
-from types import TracebackType
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate, double_literal
-from ticklab.operators.skew import TASK_ROWS, balanced_join, hot_keys, salted, setting, spread
-from ticklab.storage.scratch import Sized, Staged, sized, stage
+from ticklab.functions.numeric import or_zero
+from ticklab.operators import skew
+from ticklab.operators.skew import balanced_join
+from ticklab.storage.scratch import Sized, sized, stage
+
+LinearMap = Callable[[DataFrame, Sequence[str]], DataFrame]
+"""Multiplies a matrix by each of the named columns of a frame that is indexed by ``i``."""
 
 STEPS_PER_STAGE = 5
 
@@ -19,40 +24,37 @@ STEPS_PER_STAGE = 5
 _SAFE_LENGTHS = (1e-100, 1e100)
 
 
-class LinearMap:
-    """A matrix kept partitioned and sorted by column, so that products do not shuffle it again.
+def _hot_columns(cells: Sized) -> Sized | None:
+    if cells.rows <= skew.setting(cells.frame.sparkSession, skew.TASK_ROWS):
+        return None
+    counts = cells.frame.groupBy("j").agg(F.count("*").alias("n_left"), F.lit(1).alias("n_right"))
+    hot = skew.hot_keys(counts, ["j"], split_right=False)
+    return hot if hot.rows else None
+
 
-    Hot columns are split over several tasks. Use it in a ``with`` block, and store the products
-    before leaving it.
+@contextmanager
+def linear_map(cells: DataFrame | Sized) -> Iterator[LinearMap]:
+    """Keep a matrix partitioned and sorted by column, so that products do not shuffle it again.
+
+    Hot columns are split over several tasks. Store the products before leaving the block.
     """
+    cells = sized(cells)
+    frame, keys, hot = cells.frame.selectExpr("i", "j", "v AS cell"), ["j"], _hot_columns(cells)
+    if hot:
+        frame, keys = skew.salted(frame, hot, ["j"], "left"), ["j", *skew.SALTS]
+    arranged = skew.spread(frame, *keys).sortWithinPartitions(*keys).persist()
 
-    def __init__(self, cells: DataFrame | Sized):
-        cells = sized(cells)
-        frame = cells.frame.selectExpr("i", "j", "v AS cell")
-        self._keys, self._hot = ["j"], None
-        if cells.rows > setting(frame.sparkSession, TASK_ROWS):
-            counts = aggregate(frame, ["j"], "count(1) AS n_left", "1 AS n_right")
-            hot = hot_keys(counts, ["j"], split_right=False)
-            if hot.rows:
-                self._keys, self._hot = ["j", "left_salt", "right_salt"], hot
-                frame = salted(frame, hot, ["j"], "left")
-        self._cells = spread(frame, *self._keys).sortWithinPartitions(*self._keys).persist()
-
-    def __enter__(self) -> "LinearMap":
-        return self
-
-    def __exit__(
-        self, kind: type | None, error: BaseException | None, trace: TracebackType | None
-    ) -> None:
-        self._cells.unpersist()
-
-    def times(self, vectors: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Multiply by each of the named ``columns`` of ``vectors``, which are indexed by ``i``."""
+    def times(vectors: DataFrame, columns: Sequence[str]) -> DataFrame:
         entries = vectors.selectExpr("i AS j", *columns)
-        if self._hot:
-            entries = salted(entries, self._hot, ["j"], "right")
-        terms = self._cells.join(entries.hint("merge"), self._keys)
-        return aggregate(terms, ["i"], *(f"sum(cell * {name}) AS {name}" for name in columns))
+        if hot:
+            entries = skew.salted(entries, hot, ["j"], "right")
+        sums = (F.sum(F.col("cell") * F.col(name)).alias(name) for name in columns)
+        return arranged.join(entries.hint("merge"), keys).groupBy("i").agg(*sums)
+
+    try:
+        yield times
+    finally:
+        arranged.unpersist()
 
 
 def _indexes(cells: DataFrame) -> DataFrame:
@@ -69,30 +71,27 @@ def power_iteration(cells: DataFrame, steps: int) -> DataFrame:
         raise ValueError(f"the number of steps must be at least 1, not {steps}")
     cells = stage(cells)
     indexes = _indexes(cells.frame)
-
-    def unit(vector: Staged) -> DataFrame:
-        length = double_literal(vector.facts["length"] or 1)
-        return vector.frame.selectExpr("i", f"x / {length} AS x")
-
-    with LinearMap(cells) as matrix:
-        x, latest = indexes.selectExpr("i", "1D AS x"), None
-        remaining, stride = steps, STEPS_PER_STAGE
+    x, latest = indexes.withColumn("x", F.lit(1.0)), None
+    remaining, stride = steps, STEPS_PER_STAGE
+    with linear_map(cells) as times:
         while remaining:
+            # The last step is a stage of its own, so that its growth is known.
             count = max(1, min(stride, remaining - 1))
             y = x
             for _ in range(count):
-                y = matrix.times(y, ["x"])
-            product = stage(y, length="coalesce(sqrt(sum(x * x)), 0D)")
-            in_range = _SAFE_LENGTHS[0] < product.facts["length"] < _SAFE_LENGTHS[1]
-            if count > 1 and product.rows and not in_range:
+                y = times(y, ["x"])
+            product = stage(y, length=F.expr("coalesce(sqrt(sum(x * x)), 0)"))
+            length = product.facts["length"]
+            if count > 1 and product.rows and not _SAFE_LENGTHS[0] < length < _SAFE_LENGTHS[1]:
                 stride = 1
                 continue
             if latest:
                 latest.discard()
-            x, latest, remaining = unit(product), product, remaining - count
-
-    growth = double_literal(latest.facts["length"])
-    return indexes.join(x, "i", "left").selectExpr("i", "coalesce(x, 0) AS x", f"{growth} AS growth")
+            x = product.frame.withColumn("x", F.col("x") / (length or 1))
+            latest, remaining = product, remaining - count
+    return indexes.join(x, "i", "left").select(
+        "i", or_zero("x").alias("x"), F.lit(length).alias("growth")
+    )
 
 
 def damped_flow(cells: DataFrame, damping: float = 0.5, tolerance: float = 1e-4) -> DataFrame:
@@ -105,20 +104,22 @@ def damped_flow(cells: DataFrame, damping: float = 0.5, tolerance: float = 1e-4)
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be in [0, 1) and the tolerance positive")
     cells = stage(cells)
-    totals = cells.narrowed(aggregate(cells.frame, ["i"], "sum(abs(v)) AS total"))
-    flows = balanced_join(cells.frame, totals, ["i"]).selectExpr(
-        "j AS i", "i AS j", f"{double_literal(damping)} * abs(v) / total AS v"
+    totals = cells.frame.groupBy("i").agg(F.expr("sum(abs(v)) AS total"))
+    flows = (
+        balanced_join(cells.frame, cells.narrowed(totals), ["i"])
+        .withColumn("v", F.expr("abs(v) / total") * damping)
+        .selectExpr("j AS i", "i AS j", "v")
     )
     # A zero on the diagonal keeps every index in each product without an outer join.
     indexes = _indexes(cells.frame)
     padded = flows.unionByName(indexes.selectExpr("i", "i AS j", "0D AS v"))
 
-    with LinearMap(padded) as matrix:
-        vector, latest = indexes.selectExpr("i", "1D AS x", "1D AS term"), None
+    vector, latest = indexes.selectExpr("i", "1D AS x", "1D AS term"), None
+    with linear_map(padded) as times:
         while latest is None or latest.facts["largest"] > tolerance:
             for _ in range(STEPS_PER_STAGE):
-                vector = matrix.times(vector, ["x", "term"]).selectExpr("i", "1 + x AS x", "term")
-            earlier, latest = latest, stage(vector, largest="coalesce(max(term), 0D)")
+                vector = times(vector, ["x", "term"]).selectExpr("i", "1 + x AS x", "term")
+            earlier, latest = latest, stage(vector, largest=or_zero(F.max("term")))
             vector = latest.frame
             if earlier:
                 earlier.discard()
@@ -131,13 +132,18 @@ def reachability(cells: DataFrame) -> DataFrame:
     Each pass extends the pairs that are exactly as far apart as the current reach by all known
     pairs. That doubles the reach, so the passes number the logarithm of the longest distance.
     """
-    known = stage(cells.selectExpr("i", "j", "1 AS hops"), furthest="max(hops)")
-    reach = 1
+    hops, furthest = F.col("hops"), F.max("hops")
+    known, reach = stage(cells.selectExpr("i", "j", "1 AS hops"), furthest=furthest), 1
     while known.facts["furthest"] == reach:
-        frontier = known.frame.where(f"hops = {reach}").selectExpr("i", "j AS k")
-        onward = balanced_join(frontier, known.select("i AS k", "j", "hops"), ["k"])
-        found = known.frame.unionByName(onward.selectExpr("i", "j", f"hops + {reach} AS hops"))
-        extended = stage(aggregate(found, ["i", "j"], "min(hops) AS hops"), furthest="max(hops)")
+        frontier = known.frame.where(hops == reach).selectExpr("i", "j AS k")
+        shortest = (
+            balanced_join(frontier, known.select("i AS k", "j", "hops"), ["k"])
+            .select("i", "j", (hops + reach).alias("hops"))
+            .unionByName(known.frame)
+            .groupBy("i", "j")
+            .agg(F.min(hops).alias("hops"))
+        )
+        extended = stage(shortest, furthest=furthest)
         known.discard()
         known, reach = extended, 2 * reach
     return known.frame

@@ -1,28 +1,39 @@
 """Products of sparse matrices: a join on the inner index, then a sum per position.
 
-The right-hand side is stored and counted. A small one is broadcast; otherwise both sides are
+The right-hand side is stored and measured. A small one is broadcast; otherwise both sides are
 shuffled, and inner indexes with too many terms for one task are split.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate, hash_slot
+from ticklab.functions.columns import each_below
+from ticklab.functions.hashing import hash_slot
 from ticklab.operators.skew import balanced_join, fits_broadcast, spread
 from ticklab.storage.scratch import Sized, sized, stage
 
 _LEFT = ("i", "j AS k", "v AS left_v")
 _RIGHT = ("i AS k", "j", "v AS right_v")
-_SUM = "sum(left_v * right_v) AS v"
+
+
+def _sum_of_terms() -> Column:
+    return F.expr("coalesce(sum(left_v * right_v), 0) AS v")
+
+
+def check_groups(groups: int) -> None:
+    """Refuse a number of block groups that is not positive."""
+    if groups < 1:
+        raise ValueError(f"the number of groups must be at least 1, not {groups}")
 
 
 def join_terms(left: DataFrame, right: Sized, groups: int = 1) -> DataFrame:
     """Join cells ``(i, k)`` with cells ``(k, j)``, giving one row per multiplication."""
     if groups > 1:
-        every_group = f"explode(sequence(0, {groups - 1}))"
-        rows = left.selectExpr("*", f"{hash_slot('i', groups)} AS r", f"{every_group} AS c")
-        columns = right.frame.selectExpr("*", f"{every_group} AS r", f"{hash_slot('j', groups)} AS c")
-        return balanced_join(rows, Sized(columns, right.rows * groups), ["k", "r", "c"])
+        rows = left.withColumns({"r": hash_slot(groups, "i"), "c": each_below(groups)})
+        columns = right.frame.withColumns({"r": each_below(groups), "c": hash_slot(groups, "j")})
+        return balanced_join(
+            spread(rows, "i", "c"), right.repeated(columns, groups), ["k", "r", "c"]
+        )
     if fits_broadcast(right):
         # A row has at most one term per right-hand cell, so whole rows fit a task and their terms
         # are summed where they arise, without a shuffle.
@@ -36,17 +47,16 @@ def multiply(a: DataFrame, b: DataFrame | Sized, groups: int = 1) -> DataFrame:
     With ``groups`` above one, the work of every inner index is cut into a grid of that many groups
     per side. The result is the same, and hot indexes are split in any case.
     """
-    if groups < 1:
-        raise ValueError(f"the number of groups must be at least 1, not {groups}")
+    check_groups(groups)
     terms = join_terms(a.selectExpr(*_LEFT), sized(b).select(*_RIGHT), groups)
-    return aggregate(terms, ["i", "j"], _SUM).where("v <> 0")
+    return terms.groupBy("i", "j").agg(_sum_of_terms()).where("v <> 0")
 
 
 def multiply_vector(a: DataFrame, x: DataFrame | Sized) -> DataFrame:
     """``a`` times the vector ``x``: ``v`` and ``n_cells`` for every row that has a cell."""
     entries = sized(x).select("i AS k", "v AS right_v")
     terms = balanced_join(a.selectExpr(*_LEFT), entries, ["k"], "left")
-    return aggregate(terms, ["i"], "coalesce(sum(left_v * right_v), 0) AS v", "count(1) AS n_cells")
+    return terms.groupBy("i").agg(_sum_of_terms(), F.count("*").alias("n_cells"))
 
 
 def multiply_chain(first: DataFrame, *others: DataFrame) -> DataFrame:
@@ -71,26 +81,32 @@ def power(cells: DataFrame, exponent: int) -> DataFrame:
 def top_cells(cells: DataFrame, places: int) -> DataFrame:
     """The ``places`` largest cells of each row; Spark trims the rows before it shuffles them."""
     place = "row_number() OVER (PARTITION BY i ORDER BY v DESC, j) AS place"
-    return cells.selectExpr("i", place, "j", "v").where(f"place <= {places}")
+    return cells.selectExpr("i", place, "j", "v").where(F.col("place") <= places)
 
 
-def with_column_lengths(cells: DataFrame | Sized) -> Sized:
+def with_column_lengths(cells: DataFrame | Sized) -> DataFrame:
     """Add the Euclidean ``length`` of each cell's column."""
     cells = sized(cells)
-    lengths = aggregate(cells.frame, ["j"], "sqrt(sum(v * v)) AS length")
-    return cells.narrowed(balanced_join(cells.frame, cells.narrowed(lengths), ["j"]))
+    lengths = cells.frame.groupBy("j").agg(F.expr("sqrt(sum(v * v)) AS length"))
+    return balanced_join(cells.frame, cells.narrowed(lengths), ["j"])
 
 
 def gram(cells: DataFrame) -> DataFrame:
     """The upper half of the transpose times the matrix, with ``n_shared`` rows and ``cosine``."""
-    measured = stage(with_column_lengths(cells).frame)
+    measured = stage(with_column_lengths(cells))
     left = measured.frame.selectExpr("j AS i", "i AS k", "v AS left_v", "length AS left_length")
-    terms = join_terms(left, measured.select(*_RIGHT, "length AS right_length")).where("i <= j")
-    sums = aggregate(
-        terms, ["i", "j"], _SUM, "count(1) AS n_shared", "max(left_length * right_length) AS scale"
+    return (
+        join_terms(left, measured.select(*_RIGHT, "length AS right_length"))
+        .where("i <= j")
+        .groupBy("i", "j")
+        .agg(
+            _sum_of_terms(),
+            F.count("*").alias("n_shared"),
+            F.expr("max(left_length * right_length) AS scale"),
+        )
+        .where("v <> 0")
+        .selectExpr("i", "j", "v", "n_shared", "IF(i = j, 1D, try_divide(v, scale)) AS cosine")
     )
-    cosine = "IF(i = j, 1D, try_divide(v, scale)) AS cosine"
-    return sums.where("v <> 0").selectExpr("i", "j", "v", "n_shared", cosine)
 
 
 def multiply_masked(a: DataFrame | Sized, b: DataFrame | Sized, mask: DataFrame) -> DataFrame:
@@ -100,26 +116,21 @@ def multiply_masked(a: DataFrame | Sized, b: DataFrame | Sized, mask: DataFrame)
     factor up, so neither the full product nor a hot row or column is ever expanded.
     """
     left, right = sized(a).select(*_LEFT), sized(b).select(*_RIGHT)
-    row_sizes = left.narrowed(aggregate(left.frame, ["i"], "count(1) AS row_size"))
-    column_sizes = right.narrowed(aggregate(right.frame, ["j"], "count(1) AS column_size"))
-    measured = balanced_join(
-        balanced_join(mask, row_sizes, ["i"], "left"), column_sizes, ["j"], "left"
-    )
+    for side, index, name in ((left, "i", "row_size"), (right, "j", "column_size")):
+        sizes = side.frame.groupBy(index).agg(F.count("*").alias(name))
+        mask = balanced_join(mask, side.narrowed(sizes), [index], "left")
     positions = stage(
-        measured.selectExpr("i", "j", "v AS mask_v", "row_size <= column_size AS along_row")
+        mask.selectExpr("i", "j", "v AS mask_v", "row_size <= column_size AS along_row")
     ).frame
 
     def walk(chosen: str, walked: Sized, own: str, looked_up: Sized, other: str) -> DataFrame:
         starts = spread(positions.where(chosen).select("i", "j"), "i", "j")
         return balanced_join(balanced_join(starts, walked, [own]), looked_up, ["k", other])
 
-    terms = walk("along_row", left, "i", right, "j").unionByName(
-        walk("NOT along_row", right, "j", left, "i")
-    )
-    return aggregate(
-        terms.unionByName(positions.drop("along_row"), allowMissingColumns=True),
-        ["i", "j"],
-        "coalesce(sum(left_v * right_v), 0) AS v",
-        "count(k) AS n_terms",
-        "max(mask_v) AS mask_v",
+    return (
+        walk("along_row", left, "i", right, "j")
+        .unionByName(walk("NOT along_row", right, "j", left, "i"))
+        .unionByName(positions.drop("along_row"), allowMissingColumns=True)
+        .groupBy("i", "j")
+        .agg(_sum_of_terms(), F.count("k").alias("n_terms"), F.max("mask_v").alias("mask_v"))
     )

@@ -5,73 +5,70 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate, double_literal, hash_slot
+from ticklab.functions.hashing import hash_slot
+from ticklab.functions.numeric import or_zero
+from ticklab.matrix.arrays import ADDEND_SCHEMA, as_addend, total_of
 from ticklab.matrix.cells import TRANSPOSED
-from ticklab.matrix.iterative import LinearMap
+from ticklab.matrix.iterative import linear_map
 from ticklab.matrix.spectral import DIRECT_ORDER
 from ticklab.operators.skew import balanced_join, spread
-from ticklab.storage.scratch import Staged, stage
+from ticklab.storage.scratch import Sized, stage
 
 _BLOCK_CELLS = 1 << 21
-_FIT_SCHEMA = "j bigint, coefficient double"
 
+# Conjugate gradients stop when the squared residual has shrunk by this factor.
+_SETTLED = 1e-22
 
-def _block_moments(cells: pa.Table, columns: np.ndarray, means: np.ndarray) -> pa.Table:
-    """The centred Gram matrix of a block of rows, flattened, followed by the number of rows."""
-    labels, row = np.unique(cells["i"].to_numpy(), return_inverse=True)
-    block = np.zeros((len(labels), len(columns)))
-    block[row, np.searchsorted(columns, cells["j"].to_numpy())] = cells["v"].to_numpy()
-    block -= means
-    totals = np.append(block.T @ block, len(labels))
-    return pa.table({"cell": np.arange(len(totals)), "v": totals})
 
-
-def _solve_directly(x: Staged, columns: Staged, n_examples: int, penalty: float) -> DataFrame:
+def _solve_directly(x: Sized, columns: DataFrame, n_examples: int, penalty: float) -> DataFrame:
     """Sum the normal equations over blocks of rows in one pass, and solve them on the client."""
-    known = columns.frame.toArrow().sort_by("j")
+    known = columns.toArrow().sort_by("j")
     labels, means = known["j"].to_numpy(), known["mean"].to_numpy()
+
+    def centred_gram_and_rows(cells: pa.Table) -> pa.Table:
+        rows, row = np.unique(cells["i"].to_numpy(), return_inverse=True)
+        block = np.zeros((len(rows), len(labels)))
+        block[row, np.searchsorted(labels, cells["j"].to_numpy())] = cells["v"].to_numpy()
+        block -= means
+        return pa.table(as_addend(np.append(block.T @ block, len(rows))))
+
     blocks = math.ceil(n_examples * len(labels) / _BLOCK_CELLS)
-    parts = (
-        spread(x.frame.selectExpr("i", "j", "v", f"{hash_slot('i', blocks)} AS block"), "block")
-        .groupBy("block")
-        .applyInArrow(lambda cells: _block_moments(cells, labels, means), "cell bigint, v double")
-    )
-    totals = aggregate(parts, ["cell"], "sum(v) AS v").toArrow().sort_by("cell")["v"].to_numpy()
+    dealt = spread(x.frame.select("i", "j", "v", hash_slot(blocks, "i").alias("block")), "block")
+    totals = total_of(dealt.groupBy("block").applyInArrow(centred_gram_and_rows, ADDEND_SCHEMA))
     empty_rows = n_examples - totals[-1]
     gram = totals[:-1].reshape(len(labels), -1) + empty_rows * np.outer(means, means)
     solution = np.linalg.solve(gram + penalty * np.eye(len(labels)), known["target"].to_numpy())
-    fit = pa.table({"j": labels, "coefficient": solution})
-    return x.frame.sparkSession.createDataFrame(fit, _FIT_SCHEMA)
+    return columns.sparkSession.createDataFrame(pa.table({"j": labels, "coefficient": solution}))
+
 
+def _solve_iteratively(x: Sized, columns: DataFrame, n_examples: int, penalty: float) -> DataFrame:
+    """Conjugate gradients on the normal equations, with every vector kept distributed.
 
-def _solve_iteratively(x: Staged, columns: Staged, n_examples: int, penalty: float) -> DataFrame:
-    """Conjugate gradients on the normal equations, with every vector kept distributed."""
-    vectors = columns.frame.selectExpr("j AS i", "mean", "0D AS w", "target AS r", "target AS p")
-    state = stage(vectors, rr="sum(r * r)", mean_r="sum(mean * r)")
+    ``w`` are the weights so far, ``r`` the residual, ``p`` the direction and ``ap`` its image.
+    """
+    w, r, p, ap, mean = map(F.col, ("w", "r", "p", "ap", "mean"))
+    of_residual = {"rr": F.sum(r * r), "mean_r": F.sum(mean * r)}
+    start = columns.selectExpr("j AS i", "mean", "0D AS w", "target AS r", "target AS p")
+    state = stage(start, **of_residual)
     rr, mean_p, vectors = state.facts["rr"], state.facts["mean_r"], state.frame
-    goal = 1e-22 * rr
-    with LinearMap(x) as forward, LinearMap(x.select(*TRANSPOSED)) as backward:
+    goal = _SETTLED * rr
+    with linear_map(x) as forward, linear_map(x.select(*TRANSPOSED)) as backward:
         while rr > goal:
-            image = backward.times(forward.times(vectors, ["p"]), ["p"]).selectExpr("i", "p AS xxp")
-            centring = double_literal(n_examples * mean_p)
+            uncentred = backward(forward(vectors, ["p"]), ["p"]).withColumnRenamed("p", "ap")
+            image = ap - n_examples * mean_p * mean + penalty * p
             pushed = stage(
-                vectors.join(image, "i").selectExpr(
-                    "*", f"xxp - {centring} * mean + {double_literal(penalty)} * p AS ap"
-                ),
-                curvature="sum(p * ap)",
+                vectors.join(uncentred, "i").withColumn("ap", image), curvature=F.sum(p * ap)
             )
             state.discard()
-            step = double_literal(rr / pushed.facts["curvature"])
-            moved = pushed.frame.selectExpr(
-                "i", "mean", f"w + {step} * p AS w", f"r - {step} * ap AS r", "p"
-            )
-            state = stage(moved, rr="sum(r * r)", mean_r="sum(mean * r)")
+            step = rr / pushed.facts["curvature"]
+            moved = pushed.frame.withColumns({"w": w + step * p, "r": r - step * ap})
+            state = stage(moved.drop("ap"), **of_residual)
             pushed.discard()
             ratio, rr = state.facts["rr"] / rr, state.facts["rr"]
             mean_p = state.facts["mean_r"] + ratio * mean_p
-            direction = f"r + {double_literal(ratio)} * p AS p"
-            vectors = state.frame.selectExpr("i", "mean", "w", "r", direction)
+            vectors = state.frame.withColumn("p", r + ratio * p)
     return vectors.selectExpr("i AS j", "w AS coefficient")
 
 
@@ -86,30 +83,32 @@ def ridge(
     """
     if penalty <= 0:
         raise ValueError(f"the penalty must be positive, not {penalty}")
-    y = stage(target, mean="coalesce(avg(v), 0D)", variance="coalesce(var_pop(v), 0D)")
-    y_mean, n_examples = double_literal(y.facts["mean"]), y.rows
-    x = stage(balanced_join(cells, y.select("i", f"v - {y_mean} AS y"), ["i"]))
+    y = stage(target, mean=or_zero(F.avg("v")), variance=or_zero(F.var_pop("v")))
+    n_examples = max(y.rows, 1)
+    centred = y.frame.select("i", (F.col("v") - y.facts["mean"]).alias("y"))
+    x = stage(balanced_join(cells, y.narrowed(centred), ["i"]))
     columns = stage(
-        aggregate(x.frame, ["j"], f"sum(v) / {max(n_examples, 1)} AS mean", "sum(v * y) AS target")
+        x.frame.groupBy("j").agg(
+            (F.sum("v") / n_examples).alias("mean"), F.expr("sum(v * y) AS target")
+        )
     )
-    if not columns.rows:
-        fit = columns.frame.selectExpr("j", "0D AS coefficient")
-    else:
+    if columns.rows:
         solve = _solve_directly if columns.rows <= direct_order else _solve_iteratively
-        fit = solve(x, columns, n_examples, penalty)
+        fit = solve(x, columns.frame, n_examples, penalty)
+    else:
+        fit = columns.frame.selectExpr("j", "0D AS coefficient")
 
     # At the minimum, the normal equations give the squared error without another pass.
-    shift, explained = aggregate(
-        fit.join(columns.frame, "j"),
-        [],
-        "coalesce(sum(coefficient * mean), 0D)",
-        f"coalesce(sum(coefficient * (target + {double_literal(penalty)} * coefficient)), 0D)",
-    ).first()
-    rmse = math.sqrt(max(0.0, y.facts["variance"] - explained / max(n_examples, 1)))
-    return fit.selectExpr(
-        "j",
-        "coefficient",
-        f"{y_mean} - {double_literal(shift)} AS intercept",
-        f"{n_examples}L AS n_examples",
-        f"{double_literal(rmse)} AS rmse",
+    coefficient = F.col("coefficient")
+    sums = fit.join(columns.frame, "j").agg(
+        or_zero(F.sum(coefficient * F.col("mean"))),
+        or_zero(F.sum(coefficient * (F.col("target") + penalty * coefficient))),
+    )
+    shift, explained = sums.first()
+    return fit.withColumns(
+        {
+            "intercept": F.lit(y.facts["mean"] - shift),
+            "n_examples": F.lit(y.rows).cast("bigint"),
+            "rmse": F.lit(math.sqrt(max(0.0, y.facts["variance"] - explained / n_examples))),
+        }
     )

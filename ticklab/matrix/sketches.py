@@ -7,11 +7,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate, double_literal, floor_div, hash_slot
+from ticklab.functions.columns import each_of
+from ticklab.functions.hashing import hash_coin, hash_slot
+from ticklab.functions.numeric import floor_div, or_zero
 from ticklab.matrix import blocked, product
 from ticklab.matrix.cells import TRANSPOSED
 from ticklab.operators.skew import balanced_join
-from ticklab.storage.scratch import stage
+from ticklab.storage.scratch import Sized, stage
+
+# Rows of like frequency are hashed into this many tiers, so a column has a few thousand at most.
+_TIERS_PER_OCTAVE = 64
 
 
 def product_sizes(
@@ -31,34 +36,24 @@ def product_sizes(
         ]
         return reduce(DataFrame.unionByName, frames)
 
-    left, right = labelled(0), labelled(1)
-    sketches = stage(
-        aggregate(
-            right,
-            ["product", "i AS k"],
-            "count(1) AS n_terms",
-            f"hll_sketch_agg(j, {sketch_bits}) AS sketch",
-        ),
-        row_bytes="coalesce(avg(length(sketch)), 0) + 128",
-    )
-    met = balanced_join(
-        left.withColumnRenamed("j", "k"),
-        sketches,
-        ["product", "k"],
-        row_bytes=math.ceil(sketches.facts["row_bytes"]),
+    left, right = labelled(0).withColumnRenamed("j", "k"), labelled(1).withColumnRenamed("i", "k")
+    sketches = right.groupBy("product", "k").agg(
+        F.count("*").alias("n_terms"), F.hll_sketch_agg("j", sketch_bits).alias("sketch")
     )
-    rows = aggregate(
-        met,
-        ["i", "product"],
-        "sum(n_terms) AS n_terms",
-        "hll_sketch_estimate(hll_union_agg(sketch)) AS cells",
+    rows = (
+        balanced_join(left, sketches, ["product", "k"])
+        .groupBy("i", "product")
+        .agg(
+            F.sum("n_terms").alias("n_terms"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("est_cells"),
+        )
     )
-    names = left.sparkSession.range(1).select(F.explode(F.lit(list(products))).alias("product"))
-    return aggregate(
-        rows.unionByName(names, allowMissingColumns=True),
-        ["product"],
-        "coalesce(sum(n_terms), 0) AS n_terms",
-        "coalesce(sum(cells), 0) AS est_cells",
+    one_row = left.sparkSession.range(1, numPartitions=1)
+    every_product = one_row.select(each_of(products, "string").alias("product"))
+    return (
+        rows.unionByName(every_product, allowMissingColumns=True)
+        .groupBy("product")
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in ("n_terms", "est_cells")))
     )
 
 
@@ -73,49 +68,50 @@ def approximate_product(a: DataFrame, b: DataFrame, error: float) -> DataFrame:
     slots = math.ceil(2 * (3 / error) ** 2)
 
     def folded(cells: DataFrame, outer: str, inner: str) -> DataFrame:
-        slot = f"(pmod({inner}, {slots}) + {hash_slot(floor_div(inner, slots), slots)}) % {slots}"
-        signed = f"IF(xxhash64({inner}, 1) < 0, -v, v)"
+        slot = (F.pmod(inner, slots) + hash_slot(slots, floor_div(inner, slots))) % slots
+        signed = F.when(hash_coin(inner, F.lit(1)), -F.col("v")).otherwise(F.col("v"))
         # A zero in slot 0 makes every row meet every column in at least one tile.
-        placed = cells.selectExpr(outer, f"stack(2, {slot}, {signed}, 0L, 0D) AS (slot, v)")
-        return aggregate(placed, [outer, f"slot AS {inner}"], "sum(v) AS v")
+        with_zero = F.stack(F.lit(2), slot, signed, F.expr("0L"), F.lit(0.0)).alias(inner, "v")
+        return cells.select(outer, with_zero).groupBy(outer, inner).agg(F.sum("v").alias("v"))
+
+    operands = blocked.Operands.of(folded(a, "i", "j"), folded(b, "j", "i"))
+    return blocked.dense_product(operands).withColumnRenamed("v", "est_v")
 
-    left, right = blocked.measure(folded(a, "i", "j")), blocked.measure(folded(b, "j", "i"))
-    return blocked.dense_product(left, right).withColumnRenamed("v", "est_v")
+
+def _unit_columns(cells: Sized) -> Sized:
+    """The cells scaled to columns of length one, with a ``tier`` that is higher for busy rows."""
+    octave = F.floor(F.log2(F.count("*")))
+    tier = octave * _TIERS_PER_OCTAVE + hash_slot(_TIERS_PER_OCTAVE, "i")
+    tiers = cells.narrowed(cells.frame.groupBy("i").agg(tier.alias("tier")))
+    measured = balanced_join(product.with_column_lengths(cells), tiers, ["i"])
+    return stage(measured.selectExpr("i", "j", "try_divide(v, length) AS v", "tier"))
 
 
 def similar_columns(cells: DataFrame, threshold: float) -> DataFrame:
     """All pairs of columns ``i < j`` whose ``cosine`` reaches a positive ``threshold``.
 
-    This is prefix filtering (Bayardo, Ma and Srikant, 2007) with a Cauchy-Schwarz bound. Rows are
+    This is the exact filter of Bayardo, Ma and Srikant (2007) with a Cauchy-Schwarz bound. Rows are
     ordered from rare to common. From a pair's first shared row on, the product of the two columns'
     remaining lengths bounds their cosine, so each column is indexed only under its rare rows, until
-    the remainder is too short. The surviving candidates are then evaluated exactly.
+    the remainder is too short. The surviving candidates are then evaluated in full.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be in (0, 1], not {threshold}")
-    floor = double_literal(threshold * (1 - 1e-9))
-    cells = stage(cells)
-    # Rows of like frequency share a tier, so a column has a few thousand tiers at the very most.
-    tiers = aggregate(cells.frame, ["i"], f"int(log2(count(1))) * 64 + {hash_slot('i', 64)} AS tier")
-    units = stage(
-        balanced_join(
-            product.with_column_lengths(cells).frame, cells.narrowed(tiers), ["i"]
-        ).selectExpr("i", "j", "try_divide(v, length) AS v", "tier")
-    )
-    remainders = aggregate(units.frame, ["j", "tier"], "sum(v * v) AS mass").selectExpr(
-        "j", "tier", "sqrt(sum(mass) OVER (PARTITION BY j ORDER BY tier DESC)) AS rest"
+    floor = threshold * (1 - 1e-9)
+    units = _unit_columns(stage(cells))
+    remainders = (
+        units.frame.groupBy("j", "tier")
+        .agg(F.expr("sum(v * v) AS mass"))
+        .selectExpr("j", "tier", "sqrt(sum(mass) OVER (PARTITION BY j ORDER BY tier DESC)) AS rest")
+        .where(F.col("rest") >= floor)
     )
-    indexed = units.narrowed(remainders.where(f"rest >= {floor}"))
-    prefixes = stage(balanced_join(units.frame, indexed, ["j", "tier"]).select("i", "j", "rest"))
+    indexed = balanced_join(units.frame, units.narrowed(remainders), ["j", "tier"])
+    index = stage(indexed.selectExpr("i AS k", "j", "rest"))
     candidates = (
-        balanced_join(
-            prefixes.frame.selectExpr("i AS k", "j AS i", "rest AS left_rest"),
-            prefixes.select("i AS k", "j", "rest AS right_rest"),
-            ["k"],
-        )
-        .where(f"i < j AND left_rest * right_rest >= {floor}")
+        product.join_terms(index.frame.selectExpr("j AS i", "k", "rest AS left_rest"), index)
+        .where(F.expr("i < j") & (F.expr("left_rest * rest") >= floor))
         .selectExpr("i", "j", "1D AS v")
         .distinct()
     )
     cosines = product.multiply_masked(units.select(*TRANSPOSED), units, candidates)
-    return cosines.where(f"v >= {floor}").selectExpr("i", "j", "least(v, 1D) AS cosine")
+    return cosines.where(F.col("v") >= floor).selectExpr("i", "j", "least(v, 1D) AS cosine")

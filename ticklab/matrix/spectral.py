@@ -5,22 +5,22 @@ basis is a DataFrame with one row per index. Only the basis's Gram matrix, a few
 side whatever the size of the problem, reaches the client.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate, double_literal, hash_normal
+from ticklab.functions.hashing import hash_normal
+from ticklab.functions.numeric import or_zero
+from ticklab.matrix.arrays import ADDEND_SCHEMA, as_addend, as_arrays, as_block, total_of
 from ticklab.matrix.cells import TRANSPOSED
-from ticklab.matrix.iterative import LinearMap
+from ticklab.matrix.iterative import LinearMap, linear_map
 from ticklab.storage.scratch import Sized, sized, stage
 
-Operator = Callable[[DataFrame, Sequence[str]], DataFrame]
-"""Multiplies a symmetric positive semidefinite matrix by the named columns of a frame."""
-
 DIRECT_ORDER = 1024
 """Up to this order, a symmetric matrix (8 MB) is decomposed directly instead of by iteration."""
 
@@ -37,37 +37,29 @@ class Eigenpairs:
 
     def to_frame(self, index: str, value: str) -> DataFrame:
         """One row per ``component`` (from 1) and index, with its value and ``loading``."""
-        values = f"CAST(array({', '.join(map(double_literal, self.values))}) AS ARRAY<DOUBLE>)"
-        return self.vectors.selectExpr("i", "posexplode(loadings) AS (at, loading)").selectExpr(
-            "at + 1 AS component", f"i AS {index}", f"get({values}, at) AS {value}", "loading"
+        values = F.lit(self.values.tolist()).cast("array<double>")
+        return (
+            self.vectors.select("i", F.posexplode("loadings").alias("at", "loading"))
+            .select(F.col("at") + 1, "i", F.get(values, "at"), "loading")
+            .toDF("component", index, value, "loading")
         )
 
 
-def as_block(column: pa.Array, width: int) -> np.ndarray:
-    """An Arrow column of equally long arrays as a matrix."""
-    return column.flatten().to_numpy().reshape(-1, width)
-
-
-def as_arrays(block: np.ndarray) -> pa.Array:
-    """The rows of a matrix as an Arrow column of arrays."""
-    offsets = np.arange(len(block) + 1, dtype=np.int32) * block.shape[1]
-    return pa.ListArray.from_arrays(offsets, block.ravel())
+def _basis_and_image(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    return np.hstack([as_block(batch["basis"], width), as_block(batch["image"], width)])
 
 
 def _gram_part(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     total = np.zeros((2 * width, 2 * width))
     for batch in batches:
-        block = np.hstack([as_block(batch["basis"], width), as_block(batch["image"], width)])
+        block = _basis_and_image(batch, width)
         total += block.T @ block
-    yield pa.record_batch({"cell": np.arange(total.size), "v": total.ravel()})
+    yield as_addend(total)
 
 
 def _gram(state: DataFrame, width: int) -> np.ndarray:
-    parts = state.select("basis", "image").mapInArrow(
-        partial(_gram_part, width=width), "cell bigint, v double"
-    )
-    cells = aggregate(parts, ["cell"], "sum(v) AS v").toArrow().sort_by("cell")
-    return cells["v"].to_numpy().reshape(2 * width, 2 * width)
+    parts = state.drop("i").mapInArrow(partial(_gram_part, width=width), ADDEND_SCHEMA)
+    return total_of(parts).reshape(2 * width, 2 * width)
 
 
 def _orthonormal(mix: np.ndarray, overlap: np.ndarray) -> np.ndarray:
@@ -83,7 +75,7 @@ def _rotate(
     batches: Iterator[pa.RecordBatch], width: int, mixes: dict[str, np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        block = np.hstack([as_block(batch["basis"], width), as_block(batch["image"], width)])
+        block = _basis_and_image(batch, width)
         rotated = {name: as_arrays(block @ mix) for name, mix in mixes.items()}
         yield pa.record_batch({"i": batch["i"], **rotated})
 
@@ -95,29 +87,31 @@ def _combine(state: DataFrame, width: int, **mixes: np.ndarray) -> DataFrame:
     return state.mapInArrow(partial(_rotate, width=width, mixes=mixes), schema)
 
 
-def _extend(state: DataFrame, operator: Operator, count: int) -> DataFrame:
+def _extend(state: DataFrame, times: LinearMap, count: int) -> DataFrame:
     """Append the ``count`` vectors in ``fresh`` to the basis, and their products to its image."""
     names = [f"x{at}" for at in range(count)]
-    fresh = state.selectExpr("i", *(f"fresh[{at}] AS {name}" for at, name in enumerate(names)))
-    products = ", ".join(f"coalesce({name}, 0D)" for name in names)
-    return state.join(operator(fresh, names).hint("merge"), "i", "left").selectExpr(
-        "i", "concat(basis, fresh) AS basis", f"concat(image, array({products})) AS image"
+    fresh = state.select("i", *(F.get("fresh", at).alias(name) for at, name in enumerate(names)))
+    return state.join(times(fresh, names).hint("merge"), "i", "left").select(
+        "i",
+        F.concat("basis", "fresh").alias("basis"),
+        F.concat("image", F.array(*map(or_zero, names))).alias("image"),
     )
 
 
 def leading_eigenpairs(
-    operator: Operator, indexes: DataFrame, count: int, tolerance: float, max_steps: int = 300
+    times: LinearMap, indexes: DataFrame, count: int, tolerance: float, max_steps: int = 300
 ) -> Eigenpairs:
-    """The ``count`` largest eigenpairs, each with a residual of at most ``tolerance`` relatively."""
+    """The ``count`` largest eigenpairs of a symmetric positive semidefinite map.
+
+    Each has a residual of at most ``tolerance`` times its eigenvalue.
+    """
     block = count + _SPARE_VECTORS
-    random = ", ".join(hash_normal(f"i, {at}") for at in range(block))
-    nothing = "CAST(array() AS ARRAY<DOUBLE>)"
-    pending = indexes.selectExpr(
-        "i", f"{nothing} AS basis", f"{nothing} AS image", f"array({random}) AS fresh"
-    )
+    random = F.transform(F.lit(list(range(block))), lambda draw: hash_normal("i", draw))
+    nothing = F.array().cast("array<double>")
+    pending = indexes.withColumns({"basis": nothing, "image": nothing, "fresh": random})
     state, kept, added = None, 0, block
     for _ in range(max_steps):
-        earlier, state, width = state, stage(_extend(pending, operator, added)), kept + added
+        earlier, state, width = state, stage(_extend(pending, times, added)), kept + added
         if earlier:
             earlier.discard()
         if not state.rows:
@@ -150,12 +144,14 @@ def leading_eigenpairs(
     raise ArithmeticError(f"the eigenvectors did not settle in {max_steps} steps")
 
 
-def symmetric_eigenpairs(cells: DataFrame, count: int, direct_order: int = DIRECT_ORDER) -> Eigenpairs:
+def symmetric_eigenpairs(
+    cells: DataFrame, count: int, direct_order: int = DIRECT_ORDER
+) -> Eigenpairs:
     """The leading eigenpairs of a positive semidefinite matrix with all its cells given."""
     cells = stage(cells)
     if cells.rows > direct_order**2:
-        with LinearMap(cells) as matrix:
-            return leading_eigenpairs(matrix.times, cells.frame.select("i").distinct(), count, 1e-7)
+        with linear_map(cells) as times:
+            return leading_eigenpairs(times, cells.frame.select("i").distinct(), count, 1e-7)
     table = cells.frame.toArrow().sort_by([("i", "ascending"), ("j", "ascending")])
     labels = table["i"].unique()
     values, vectors = np.linalg.eigh(table["v"].to_numpy().reshape(len(labels), len(labels)))
@@ -169,9 +165,9 @@ def truncated_svd(cells: DataFrame | Sized, rank: int, tolerance: float = 1e-3)
     The matrix and its transpose are applied in turn; their product is never formed.
     """
     cells = sized(cells)
-    with LinearMap(cells) as forward, LinearMap(cells.select(*TRANSPOSED)) as backward:
+    with linear_map(cells) as forward, linear_map(cells.select(*TRANSPOSED)) as backward:
         squares = leading_eigenpairs(
-            lambda vectors, names: backward.times(forward.times(vectors, names), names),
+            lambda vectors, names: backward(forward(vectors, names), names),
             cells.frame.selectExpr("j AS i").distinct(),
             rank,
             tolerance,

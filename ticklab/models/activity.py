@@ -5,10 +5,9 @@ bounded sample, and Lloyd's iteration then runs over all profiles until no assig
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate, double_literal
 from ticklab.storage.scratch import stage
 
 SEED_SAMPLE = 2048
@@ -17,19 +16,20 @@ _STARTS = 48
 _MAX_STEPS = 300
 
 
-def hourly_profiles(deals: DataFrame, hours: range = range(10, 18), min_trades: int = 50) -> DataFrame:
+def hourly_profiles(
+    deals: DataFrame, hours: range = range(10, 18), min_trades: int = 50
+) -> DataFrame:
     """Per symbol, ``n_trades`` and the ``profile``: the shares of its distinct trades by hour."""
-    trades = deals.where(
-        f"symbol IS NOT NULL AND hour(moment) IN ({', '.join(map(str, hours))})"
-    ).select("symbol", "deal_id", "moment")
-    shares = ", ".join(f"count_if(hour = {hour}) / count(1)" for hour in hours)
-    profiles = aggregate(
-        trades.distinct().selectExpr("symbol", "hour(moment) AS hour"),
-        ["symbol"],
-        "count(1) AS n_trades",
-        f"array({shares}) AS profile",
+    n_trades = F.count("*")
+    shares = F.array(*(F.count_if(F.col("hour") == hour) / n_trades for hour in hours))
+    return (
+        deals.select("deal_id", "symbol", "moment", F.hour("moment").alias("hour"))
+        .where(F.isnotnull("symbol") & F.col("hour").isin(*hours))
+        .distinct()
+        .groupBy("symbol")
+        .agg(n_trades.alias("n_trades"), shares.alias("profile"))
+        .where(F.col("n_trades") >= min_trades)
     )
-    return profiles.where(f"n_trades >= {min_trades}")
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -61,20 +61,18 @@ def _seed_centres(profiles: DataFrame, count: int, sample_size: int) -> np.ndarr
         return points
     weights = np.array([row["count"] for row in sample], dtype=float)
     starts = (_one_start(points, weights, count, seed) for seed in range(_STARTS))
-    return min(starts, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
+    return min(starts, key=lambda start: weights @ _squared_distances(points, start).min(axis=1))
 
 
 def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    def distance(centre: np.ndarray) -> str:
-        squares = (f"pow(profile[{at}] - {double_literal(c)}, 2)" for at, c in enumerate(centre))
-        return f"sqrt({' + '.join(squares)})"
+    def option(centre: Column, number: Column) -> Column:
+        gaps = F.zip_with("profile", centre, lambda share, mean: share - mean)
+        squared = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+        return F.struct(F.sqrt(squared).alias("distance"), number.alias("cluster_no"))
 
-    options = ", ".join(
-        f"struct({distance(centre)} AS distance, {number} AS cluster_no)"
-        for number, centre in enumerate(centres)
-    )
-    nearest = profiles.selectExpr("*", f"array_min(array({options})) AS nearest")
-    return nearest.select(*profiles.columns, "nearest.cluster_no", "nearest.distance")
+    nearest = F.array_min(F.transform(F.lit(centres.tolist()), option))
+    assigned = profiles.withColumn("nearest", nearest)
+    return assigned.select(*profiles.columns, "nearest.cluster_no", "nearest.distance")
 
 
 def cluster_profiles(profiles: DataFrame, count: int, sample_size: int = SEED_SAMPLE) -> DataFrame:
@@ -86,15 +84,11 @@ def cluster_profiles(profiles: DataFrame, count: int, sample_size: int = SEED_SA
     centres = _seed_centres(profiles, count, max(sample_size, count))
     if not len(centres):
         return profiles.selectExpr("*", "0 AS cluster_no", "0D AS distance")
-    mean = ", ".join(f"avg(profile[{at}])" for at in range(centres.shape[1]))
+    mean = F.array(*(F.avg(F.get("profile", at)) for at in range(centres.shape[1]))).alias("mean")
+    furthest = F.max(F.struct("distance", "profile")).alias("furthest")
     for _ in range(_MAX_STEPS):
         assigned = _assign(profiles, centres)
-        found = aggregate(
-            assigned,
-            ["cluster_no"],
-            f"array({mean}) AS mean",
-            "max(struct(distance, profile)) AS furthest",
-        ).collect()
+        found = assigned.groupBy("cluster_no").agg(mean, furthest).collect()
         # A cluster that lost all its members restarts at the worst-served profile.
         moved = np.tile(max(row["furthest"] for row in found)["profile"], (len(centres), 1))
         moved[[row["cluster_no"] for row in found]] = [row["mean"] for row in found]

@@ -5,33 +5,33 @@ That suits contracts that trade near or below zero, and the outliers sought do n
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate, pearson
-from ticklab.operators.skew import balanced_join, broadcast_if_small
-from ticklab.storage.scratch import stage
+from ticklab.functions.numeric import clamp, pearson
+from ticklab.operators.candles import session_window
+from ticklab.operators.skew import balanced_join
+from ticklab.storage.scratch import Sized, stage
 
 # Moves are clipped to this many usual moves before anything is learned from them.
-_CLIP = 3
+_CLIP = 3.0
 
-_DAY = "OVER (PARTITION BY symbol, session_date ORDER BY bucket)"
+# A symbol that tracks its sector almost perfectly is still allowed this much residual variance.
+_LEAST_RESIDUAL_VARIANCE = 0.01
 
 
 def _moves(bars: DataFrame) -> DataFrame:
     """Each candle's move and how far it juts beyond both neighbours, per root of elapsed time."""
-    neighbours = ", ".join(
-        f"{side}({price}) {_DAY}" for side in ("lag", "lead") for price in ("open", "close")
-    )
-    context = bars.selectExpr(
-        "*",
-        f"close - lag(close) {_DAY} AS change",
-        f"bucket - lag(bucket) {_DAY} AS since",
-        f"lead(bucket) {_DAY} - bucket AS until",
-        f"greatest(high - greatest({neighbours}), least({neighbours}) - low) AS beyond",
-    )
+    day = session_window()
+    bucket, high, low, close = map(F.col, ("bucket", "high", "low", "close"))
+    nearby = [side(price).over(day) for side in (F.lag, F.lead) for price in ("open", "close")]
+    since, until = bucket - F.lag(bucket).over(day), F.lead(bucket).over(day) - bucket
+    beyond = F.greatest(high - F.greatest(*nearby), F.least(*nearby) - low)
     # A day's first or last candle has one neighbour, which may itself be the bad print.
-    own_range = "greatest(high - greatest(open, close), least(open, close) - low, abs(close - open))"
-    jut = f"IF(since IS NULL OR until IS NULL, least(beyond, {own_range}), beyond)"
-    return context.selectExpr(
+    own_range = F.expr(
+        "greatest(high - greatest(open, close), least(open, close) - low, abs(close - open))"
+    )
+    jut = F.when(since.isNull() | until.isNull(), F.least(beyond, own_range)).otherwise(beyond)
+    return bars.select(
         "symbol",
         "session_date",
         "bucket",
@@ -39,8 +39,51 @@ def _moves(bars: DataFrame) -> DataFrame:
         "high",
         "low",
         "close",
-        "change / sqrt(since) AS move",
-        f"{jut} / sqrt(coalesce(least(since, until), 1)) AS jut",
+        ((close - F.lag(close).over(day)) / F.sqrt(since)).alias("move"),
+        (jut / F.sqrt(F.coalesce(F.least(since, until), F.lit(1)))).alias("jut"),
+    )
+
+
+def _usual_moves(moves: DataFrame, securities: DataFrame, min_moves: int) -> DataFrame:
+    """Per symbol, its ``sector`` and its ``usual_move``, which is at least one tick."""
+    return (
+        moves.groupBy("symbol")
+        .agg(
+            F.count("move").alias("n_moves"),
+            F.percentile_approx(F.abs("move"), 0.8, 1000).alias("quantile"),
+            F.percentile_approx(F.abs("close"), 0.5, 100).alias("level"),
+        )
+        .where(F.col("n_moves") >= min_moves)
+        .join(securities, "symbol", "left")
+        .selectExpr("symbol", "sector", "greatest(quantile, tick_size, 1e-6 * level) AS usual_move")
+        .where("usual_move > 0")
+    )
+
+
+def _with_peers(scaled: Sized) -> DataFrame:
+    """Add ``peers``: the mean clipped move of the rest of the sector in the same interval."""
+    sectors = scaled.frame.groupBy("sector", "bucket").agg(
+        F.sum("clipped").alias("total"), F.count("clipped").alias("n_members")
+    )
+    joined = balanced_join(scaled.frame, scaled.narrowed(sectors), ["sector", "bucket"], "left")
+    return joined.withColumn("peers", F.expr("try_divide(total - clipped, n_members - 1)"))
+
+
+def _habits(compared: DataFrame, min_moves: int) -> DataFrame:
+    """Per symbol, how it usually follows its peers and how far it usually departs from that."""
+    covariance = F.covar_pop("clipped", "peers")
+    own_variance, peer_variance = F.var_pop("clipped"), F.var_pop("peers")
+    slope = F.try_divide(covariance, peer_variance)
+    residual = F.greatest(own_variance - slope * covariance, F.lit(_LEAST_RESIDUAL_VARIANCE))
+    correlation = pearson(covariance, own_variance, peer_variance)
+    return (
+        compared.where("peers IS NOT NULL")
+        .groupBy("symbol")
+        .agg(
+            F.when(F.count("*") >= min_moves, correlation).alias("usual_correlation"),
+            slope.alias("slope"),
+            F.sqrt(residual).alias("residual_deviation"),
+        )
     )
 
 
@@ -62,57 +105,28 @@ def candle_anomalies(
 
     Symbols with fewer than ``min_moves`` moves are not judged.
     """
-    moves = stage(_moves(bars))
-    usual = aggregate(
-        moves.frame,
-        ["symbol"],
-        "count(move) AS n_moves",
-        "percentile_approx(abs(move), 0.8, 1000) AS quantile",
-        "percentile_approx(abs(close), 0.5, 100) AS level",
-    )
-    norms = usual.where(f"n_moves >= {min_moves}").join(securities, "symbol", "left")
-    scale = "nullif(greatest(quantile, tick_size, 1e-6 * level), 0D) AS usual_move"
+    moves = stage(_moves(bars)).frame
+    spike = F.col("spike")
+    # The move into a bad print and the move back from it say nothing about the peers.
+    trusted = F.greatest(spike, F.lag(spike).over(session_window())) < print_limit
     scaled = stage(
-        balanced_join(moves.frame, norms.selectExpr("symbol", "sector", scale), ["symbol"])
+        balanced_join(moves, _usual_moves(moves, securities, min_moves), ["symbol"])
         .selectExpr("*", "move / usual_move AS z", "jut / usual_move AS spike")
-        .selectExpr(
-            "*",
-            f"spike >= {print_limit} AS bad_print",
-            f"IF(z IS NULL OR greatest(spike, lag(spike) {_DAY}) >= {print_limit}, NULL,"
-            f" greatest(-{_CLIP}, least({_CLIP}, z))) AS clipped",
-        )
-    )
-    sectors = aggregate(
-        scaled.frame, ["sector", "bucket"], "sum(clipped) AS total", "count(clipped) AS n_peers"
+        .withColumn("clipped", F.when(trusted, clamp(F.col("z"), -_CLIP, _CLIP)))
     )
-    compared = scaled.frame.join(
-        broadcast_if_small(scaled.narrowed(sectors)), ["sector", "bucket"], "left"
-    ).selectExpr("*", "try_divide(total - clipped, n_peers - 1) AS peers")
-    paired = compared.where("peers IS NOT NULL")
-    habits = aggregate(
-        paired,
-        ["symbol"],
-        "count(1) AS n_paired",
-        "covar_pop(clipped, peers) AS covariance",
-        "var_pop(clipped) AS own_variance",
-        "var_pop(peers) AS peer_variance",
-    ).selectExpr(
-        "symbol",
-        pearson("covariance", "own_variance", "peer_variance", f"n_paired >= {min_moves}")
-        + " AS usual_correlation",
-        "try_divide(covariance, peer_variance) AS slope",
-        "sqrt(greatest(own_variance - slope * covariance, 0.01D)) AS residual_deviation",
-    )
-    departure = "abs(z - slope * peers) / residual_deviation"
-    broken = f"usual_correlation >= {min_correlation} AND {departure} >= {break_limit}"
+    compared = _with_peers(scaled)
+
+    bad_print = spike >= print_limit
+    departure = F.expr("abs(z - slope * peers) / residual_deviation")
+    broken = (F.col("usual_correlation") >= min_correlation) & (departure >= break_limit)
     return (
-        balanced_join(compared, habits, ["symbol"], "left")
-        .where(f"bad_print OR ({broken})")
-        .selectExpr(
+        balanced_join(compared, _habits(compared, min_moves), ["symbol"], "left")
+        .where(bad_print | broken)
+        .select(
             "symbol",
             "start",
-            "IF(bad_print, 'bad_print', 'broken_correlation') AS kind",
-            f"IF(bad_print, spike, {departure}) AS score",
+            F.when(bad_print, "bad_print").otherwise("broken_correlation").alias("kind"),
+            F.when(bad_print, spike).otherwise(departure).alias("score"),
             "high",
             "low",
             "close",

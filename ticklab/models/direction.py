@@ -7,21 +7,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate, double_literal
-from ticklab.operators.candles import candles
+from ticklab.functions.clock import moment_literal
+from ticklab.functions.numeric import clamp
+from ticklab.operators.candles import candles, session_window
 from ticklab.storage.scratch import stage
 
 log = logging.getLogger(__name__)
 
-FEATURES = {
-    "buy_share": "n_buys / n_rows",
-    "close_position": "coalesce(try_divide(close - low, high - low), 0.5D)",
-}
-"""What a candle can tell: the share of its trades that were buys, and where in its range it closed."""
-
 _LEAST_PROBABILITY = 1e-9
 
 
@@ -36,19 +32,22 @@ class DirectionForecast:
 
 
 def examples(trades: DataFrame, width_ms: int) -> DataFrame:
-    """Candles whose successor that day closes differently, with ``went_up`` and the features."""
-    bars = candles(
-        trades, [width_ms], extra=["count_if(direction = 'B') AS n_buys", "count(1) AS n_rows"]
-    )
-    following = "lead(close) OVER (PARTITION BY symbol, session_date ORDER BY bucket)"
+    """Candles whose successor that day closes differently, labelled with ``went_up``.
+
+    The features are ``buy_share``, the share of the candle's trades that were buys, and
+    ``close_position``, where in its range it closed.
+    """
+    buy_share = F.expr("count_if(direction = 'B') / count(1) AS buy_share")
     return (
-        bars.selectExpr("*", f"{following} AS next_close")
+        candles(trades, [width_ms], extra=[buy_share])
+        .withColumn("next_close", F.lead("close").over(session_window()))
         .where("next_close <> close")
         .selectExpr(
             "symbol",
             "start",
             "next_close > close AS went_up",
-            *(f"{sql} AS {name}" for name, sql in FEATURES.items()),
+            "buy_share",
+            "coalesce(try_divide(close - low, high - low), 0.5D) AS close_position",
         )
     )
 
@@ -60,26 +59,23 @@ def forecast_direction(
 
     If the training examples are missing or all of one kind, the smoothed base rate stands in.
     """
-    trains = f"start < TIMESTAMP_NTZ '{first_scored_day} 00:00:00'"
-    stored = stage(
-        labelled, ups=f"count_if({trains} AND went_up)", downs=f"count_if({trains} AND NOT went_up)"
-    )
+    trains, went_up = F.col("start") < moment_literal(first_scored_day), F.col("went_up")
+    stored = stage(labelled, ups=F.count_if(trains & went_up), downs=F.count_if(trains & ~went_up))
     ups, downs = stored.facts["ups"], stored.facts["downs"]
     if ups and downs:
-        training = stored.frame.where(trains).selectExpr("double(went_up) AS label", *features)
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-        model = LogisticRegression(maxIter=50).fit(vectors)
+        training = stored.frame.where(trains).select(
+            went_up.cast("double").alias("label"),
+            array_to_vector(F.array(*features)).alias("features"),
+        )
+        model = LogisticRegression(maxIter=50).fit(training)
         intercept, weights = model.intercept, list(map(float, model.coefficients))
     else:
         intercept, weights = math.log((ups + 1) / (downs + 1)), [0.0] * len(features)
 
     coefficients = dict(zip(features, weights))
-    terms = (f"{double_literal(weight)} * {name}" for name, weight in coefficients.items())
-    logistic = f"1 / (1 + exp(-({' + '.join([double_literal(intercept), *terms])})))"
-    p_up = f"greatest({_LEAST_PROBABILITY}D, least(1 - {_LEAST_PROBABILITY}D, {logistic}))"
-    scored = stored.frame.where(f"NOT {trains}").selectExpr(
-        "symbol", "start", "went_up", f"{p_up} AS p_up"
-    )
-    log_loss = aggregate(scored, [], "-avg(ln(IF(went_up, p_up, 1 - p_up)))").first()[0]
+    logit = sum((F.col(name) * weight for name, weight in coefficients.items()), F.lit(intercept))
+    p_up = clamp(1 / (1 + F.exp(-logit)), _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)
+    scored = stored.frame.where(~trains).select("symbol", "start", "went_up", p_up.alias("p_up"))
+    log_loss = scored.selectExpr("-avg(ln(IF(went_up, p_up, 1 - p_up)))").first()[0]
     log.info("log loss from %s on: %s", first_scored_day, log_loss)
     return DirectionForecast(intercept, coefficients, scored, log_loss)

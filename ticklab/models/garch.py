@@ -11,11 +11,9 @@ from functools import partial
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate
-from ticklab.operators.series import SEGMENT_SPAN, pack, recurrence_seeds, segmented
-from ticklab.operators.skew import spread
-from ticklab.storage.scratch import stage
+from ticklab.operators.series import SEGMENT_SPAN, pack, segmented, with_recurrence_seeds
 
 # Steps of 0.05, and finer ones where fits to market data usually lie.
 _COARSE = tuple(step / 20 for step in range(20))
@@ -65,23 +63,20 @@ def fit_garch(
 
     Symbols with too few returns, or with none but zeros, are left out.
     """
-    packs = stage(pack(segmented(returns, span), ["symbol"], "r * r")).frame
-    seeds = recurrence_seeds(spread(packs, "symbol", "segment"), ["symbol"], betas)
-    eligible = seeds.where(f"n_values >= {min_returns} AND sum_values > 0")
-    scores = spread(packs.join(eligible, ["symbol", "segment"]), "symbol", "segment").mapInPandas(
-        partial(_score_segments, alphas=np.array(alphas), betas=np.array(betas)),
-        "symbol string, segment bigint, n_returns bigint, alpha double, beta double, loss double,"
-        " variance double",
+    packs = pack(segmented(returns, span), ["symbol"], F.expr("r * r"))
+    scores = (
+        with_recurrence_seeds(packs, ["symbol"], betas)
+        .where((F.col("n_values") >= min_returns) & (F.col("sum_values") > 0))
+        .mapInPandas(
+            partial(_score_segments, alphas=np.array(alphas), betas=np.array(betas)),
+            "symbol string, segment bigint, n_returns bigint, alpha double, beta double,"
+            " loss double, variance double",
+        )
     )
-    candidates = aggregate(
-        scores,
-        ["symbol", "n_returns", "alpha", "beta"],
-        "sum(loss) AS loss",
-        "max_by(variance, segment) AS next_variance",
-    )
-    best = aggregate(
-        candidates, ["symbol", "n_returns"], "min(struct(loss, alpha, beta, next_variance)) AS best"
-    )
-    return best.select(
-        "symbol", "n_returns", "best.alpha", "best.beta", "best.loss", "best.next_variance"
+    return (
+        scores.groupBy("symbol", "n_returns", "alpha", "beta")
+        .agg(F.sum("loss").alias("loss"), F.max_by("variance", "segment").alias("next_variance"))
+        .groupBy("symbol", "n_returns")
+        .agg(F.min(F.struct("loss", "alpha", "beta", "next_variance")).alias("best"))
+        .select("symbol", "n_returns", "best.alpha", "best.beta", "best.loss", "best.next_variance")
     )

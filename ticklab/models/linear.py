@@ -1,80 +1,68 @@
 """Least-squares models per symbol, solved from moments that Spark aggregates."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate
+from ticklab.functions.numeric import varies
 from ticklab.operators.series import look_back
-from ticklab.operators.skew import broadcast_if_small
+from ticklab.operators.skew import balanced_join
 from ticklab.storage.scratch import stage
 
 # Two predictors count as collinear if this little of their variance is independent.
 _COLLINEAR = 1e-12
 
 
+def _slope(y: str, x: str) -> Column:
+    return F.when(varies(x), F.try_divide(F.covar_pop(y, x), F.var_pop(x)))
+
+
 def market_betas(returns: DataFrame, min_symbols: int = 3, min_returns: int = 20) -> DataFrame:
     """Each symbol's ``alpha``, ``beta`` and ``r_squared`` against the market's median return.
 
     An interval needs ``min_symbols`` returns to count; it holds at most one per symbol.
     """
     stored = stage(returns)
-    market = aggregate(stored.frame, ["bucket"], "median(r) AS m", "count(1) AS n_symbols")
-    market = stored.narrowed(market.where(f"n_symbols >= {min_symbols}").drop("n_symbols"))
-    moments = aggregate(
-        stored.frame.join(broadcast_if_small(market), "bucket"),
-        ["symbol"],
-        "count(1) AS n_returns",
-        "avg(r) AS mean_r",
-        "avg(m) AS mean_m",
-        "IF(min(m) < max(m), try_divide(covar_pop(r, m), var_pop(m)), NULL) AS beta",
-        "IF(min(r) < max(r), try_divide(covar_pop(r, m), var_pop(r)), NULL) AS inverse_beta",
+    market = (
+        stored.frame.groupBy("bucket")
+        .agg(F.median("r").alias("market"), F.count("*").alias("n_symbols"))
+        .where(F.col("n_symbols") >= min_symbols)
     )
-    return moments.where(f"n_returns >= {min_returns}").selectExpr(
-        "symbol",
-        "n_returns",
-        "mean_r - beta * mean_m AS alpha",
-        "beta",
-        "beta * inverse_beta AS r_squared",
+    beta = _slope("r", "market")
+    return (
+        balanced_join(stored.frame, stored.narrowed(market), ["bucket"])
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("n_returns"),
+            (F.avg("r") - beta * F.avg("market")).alias("alpha"),
+            beta.alias("beta"),
+            (beta * _slope("market", "r")).alias("r_squared"),
+        )
+        .where(F.col("n_returns") >= min_returns)
     )
 
 
+def _with_two_lags(returns: DataFrame, series: WindowSpec) -> DataFrame:
+    return returns.withColumns({f"x{lag}": F.lag("r", lag).over(series) for lag in (1, 2)})
+
+
 def autoregressions(returns: DataFrame, min_examples: int = 30) -> DataFrame:
     """Per symbol, the regression of a return on the two before it and its next ``forecast``.
 
     The fit is null where the two predictors do not determine it.
     """
-    examples = look_back(
-        stage(returns).frame,
-        ["symbol"],
-        2,
-        "lag(r, 1) OVER ({series}) AS x1",
-        "lag(r, 2) OVER ({series}) AS x2",
-    ).where("x2 IS NOT NULL")
-    moments = aggregate(
-        examples,
-        ["symbol"],
-        "count(1) AS n_examples",
-        *(f"avg({name}) AS mean_{name}" for name in ("r", "x1", "x2")),
-        "var_pop(x1) AS s11",
-        "var_pop(x2) AS s22",
-        "covar_pop(x1, x2) AS s12",
-        "covar_pop(x1, r) AS s1r",
-        "covar_pop(x2, r) AS s2r",
-        "min(x1) < max(x1) AND min(x2) < max(x2) AS varies",
-        "max_by(r, bucket) AS latest",
-        "max_by(x1, bucket) AS before_latest",
-    )
-    determinant = "s11 * s22 - s12 * s12"
-    unique = f"varies AND {determinant} > {_COLLINEAR} * s11 * s22"
-    slopes = moments.where(f"n_examples >= {min_examples}").selectExpr(
-        "*",
-        f"IF({unique}, try_divide(s22 * s1r - s12 * s2r, {determinant}), NULL) AS coef1",
-        f"IF({unique}, try_divide(s11 * s2r - s12 * s1r, {determinant}), NULL) AS coef2",
-    )
-    return slopes.selectExpr(
-        "symbol",
-        "n_examples",
-        "mean_r - coef1 * mean_x1 - coef2 * mean_x2 AS intercept",
-        "coef1",
-        "coef2",
-        "intercept + coef1 * latest + coef2 * before_latest AS forecast",
+    s11, s22, s12 = F.var_pop("x1"), F.var_pop("x2"), F.covar_pop("x1", "x2")
+    s1r, s2r = F.covar_pop("x1", "r"), F.covar_pop("x2", "r")
+    determinant = s11 * s22 - s12 * s12
+    unique = varies("x1") & varies("x2") & (determinant > _COLLINEAR * s11 * s22)
+    coef1 = F.when(unique, F.try_divide(s22 * s1r - s12 * s2r, determinant))
+    coef2 = F.when(unique, F.try_divide(s11 * s2r - s12 * s1r, determinant))
+    intercept = F.avg("r") - coef1 * F.avg("x1") - coef2 * F.avg("x2")
+    forecast = intercept + coef1 * F.max_by("r", "bucket") + coef2 * F.max_by("x1", "bucket")
+    return (
+        look_back(stage(returns).frame, ["symbol"], 2, _with_two_lags)
+        .where("x2 IS NOT NULL")
+        .groupBy("symbol")
+        .agg(F.count("*"), intercept, coef1, coef2, forecast)
+        .toDF("symbol", "n_examples", "intercept", "coef1", "coef2", "forecast")
+        .where(F.col("n_examples") >= min_examples)
     )

@@ -1,44 +1,43 @@
 """Quality reports on raw tape files and text matrices."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate
-from ticklab.operators.series import look_back
-from ticklab.sources import matrix_text
-from ticklab.sources.tape import LAYOUT
+from ticklab.functions.numeric import or_zero, varies
+from ticklab.operators.series import with_previous
+from ticklab.sources import matrix_text, tape
 from ticklab.storage.scratch import stage
 
 
 def audit_tape(parsed: DataFrame) -> DataFrame:
     """Per file of parsed tape lines: counts by kind, repeats, disorder, time span, final layout."""
-    lines = stage(parsed.drop("line_text", "reason")).frame
-    trades = lines.where("kind = 'trade'")
-    totals = aggregate(
-        lines,
-        ["file_name"],
-        "count(1) AS n_lines",
-        "count_if(kind = 'blank') AS n_blank",
-        "count_if(kind = 'header') AS n_headers",
-        "count_if(kind = 'trade') AS n_valid",
-        "count_if(kind = 'malformed') AS n_malformed",
-        "min(moment) FILTER (WHERE kind = 'trade') AS first_moment",
-        "max(moment) FILTER (WHERE kind = 'trade') AS last_moment",
-        *(f"max_by({column}, line_no) AS {column}" for column in LAYOUT),
+    lines = stage(parsed.drop("line_text")).frame
+    kind, is_trade = F.col("kind"), tape.is_trade()
+    trade_moment = F.when(is_trade, F.col("moment"))
+    totals = lines.groupBy("file_name").agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(kind == "blank").alias("n_blank"),
+        F.count_if(kind == "header").alias("n_headers"),
+        F.count_if(is_trade).alias("n_valid"),
+        F.count_if(tape.is_malformed()).alias("n_malformed"),
+        F.min(trade_moment).alias("first_moment"),
+        F.max(trade_moment).alias("last_moment"),
+        *(F.max_by(position, "line_no").alias(position) for position in tape.POSITIONS),
     )
-    distinct = aggregate(
-        trades, ["file_name"], "count(DISTINCT symbol, moment, deal_id, price) AS n_distinct"
+    trades = lines.where(is_trade)
+    distinct = trades.groupBy("file_name").agg(
+        F.count_distinct(*tape.TRADE_COLUMNS).alias("n_distinct")
     )
-    steps = look_back(
-        trades.select("file_name", "line_no", "moment"),
-        ["file_name"],
-        1,
-        "moment < lag(moment) OVER ({series}) AS goes_back",
-        order="line_no",
+    moments = trades.select("file_name", "line_no", "moment")
+    disorder = (
+        with_previous(moments, ["file_name"], ["moment"], order="line_no")
+        .groupBy("file_name")
+        .agg(F.expr("count_if(moment < previous_moment) AS n_out_of_order"))
     )
-    disorder = aggregate(steps, ["file_name"], "count_if(goes_back) AS n_back")
     return (
         totals.join(distinct, "file_name", "left")
         .join(disorder, "file_name", "left")
+        .fillna(0, ["n_distinct", "n_out_of_order"])
         .selectExpr(
             "file_name",
             "n_lines",
@@ -46,38 +45,43 @@ def audit_tape(parsed: DataFrame) -> DataFrame:
             "n_headers",
             "n_valid",
             "n_malformed",
-            "n_valid - coalesce(n_distinct, 0) AS n_repeated",
-            "coalesce(n_back, 0) AS n_out_of_order",
+            "n_valid - n_distinct AS n_repeated",
+            "n_out_of_order",
             "first_moment",
             "last_moment",
-            *LAYOUT,
+            *tape.POSITIONS,
         )
     )
 
 
 def audit_matrices(lines: DataFrame, sizes: DataFrame) -> DataFrame:
     """Per matrix folder: its declared and used shape, its bad lines and its conflicting cells."""
-    positions = aggregate(
-        matrix_text.parse_lines(lines.select("folder", "line_text"), sizes),
-        ["folder", "kind", "IF(kind = 'cell', i, NULL) AS row", "IF(kind = 'cell', j, NULL) AS col"],
-        "count(1) AS n_lines",
-        "min(v) < max(v) AS conflicting",
+    is_cell = F.col("kind") == "cell"
+    position = [F.when(is_cell, F.col(index)).alias(index) for index in ("i", "j")]
+    positions = (
+        matrix_text.parse_lines(lines.select("folder", "line_text"), sizes)
+        .groupBy("folder", "kind", *position)
+        .agg(F.count("*").alias("n_lines"), varies("v").alias("conflicting"))
     )
+
+    def lines_of(kind: str) -> Column:
+        return F.sum(F.when(F.col("kind") == kind, F.col("n_lines")))
+
     measures = {
-        "n_blank": "sum(n_lines) FILTER (WHERE kind = 'blank')",
-        "n_malformed": "sum(n_lines) FILTER (WHERE kind = 'malformed')",
-        "n_out_of_range": "sum(n_lines) FILTER (WHERE kind = 'out_of_range')",
-        "n_valid": "sum(n_lines) FILTER (WHERE kind = 'cell')",
-        "n_positions": "count(row)",
-        "n_conflicts": "count_if(kind = 'cell' AND conflicting)",
-        "used_rows": "max(row) + 1",
-        "used_cols": "max(col) + 1",
+        "n_blank": lines_of("blank"),
+        "n_malformed": lines_of("malformed"),
+        "n_out_of_range": lines_of("out_of_range"),
+        "n_valid": lines_of("cell"),
+        "n_positions": F.count_if(is_cell),
+        "n_conflicts": F.count_if(is_cell & F.col("conflicting")),
+        "used_rows": F.max("i") + 1,
+        "used_cols": F.max("j") + 1,
     }
-    used = aggregate(positions, ["folder"], *(f"{sql} AS {name}" for name, sql in measures.items()))
-    return used.join(matrix_text.parse_sizes(sizes), "folder", "full").selectExpr(
+    used = positions.groupBy("folder").agg(*(total.alias(name) for name, total in measures.items()))
+    return used.join(matrix_text.parse_sizes(sizes), "folder", "full").select(
         "folder",
-        "coalesce(size_status, 'missing') AS size_status",
+        F.coalesce("size_status", F.lit("missing")).alias("size_status"),
         "n_rows",
         "n_cols",
-        *(f"coalesce({name}, 0) AS {name}" for name in measures),
+        *(or_zero(name).alias(name) for name in measures),
     )

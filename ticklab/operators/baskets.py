@@ -1,30 +1,32 @@
 """Returns and risk of weighted baskets of symbols."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate, finite
+from ticklab.functions.numeric import is_finite, or_zero
 from ticklab.matrix.product import join_terms
-from ticklab.operators.covariance import ReturnGrid
+from ticklab.operators.covariance import ReturnGrid, moments_over_grid
 from ticklab.operators.skew import balanced_join
 from ticklab.storage.scratch import Sized, sized
 
 
 def holdings(weights: DataFrame) -> DataFrame:
     """One finite ``weight`` per basket and symbol; a repeated holding takes its greatest."""
-    valid = weights.where(f"symbol IS NOT NULL AND {finite('weight')}")
-    return aggregate(valid, ["basket_id", "symbol"], "max(weight) AS weight")
+    valid = weights.where(F.isnotnull("symbol") & is_finite("weight"))
+    return valid.groupBy("basket_id", "symbol").agg(F.max("weight").alias("weight"))
 
 
 def basket_returns(held: DataFrame, returns: DataFrame | Sized) -> DataFrame:
     """The weights times the returns: per basket and ``bucket`` in which a holding has a return."""
     terms = join_terms(
         held.selectExpr("basket_id AS i", "symbol AS k", "weight"),
-        sized(returns).select("symbol AS k", "bucket", "r"),
+        sized(returns).select("symbol AS k", "bucket AS j", "r"),
     )
-    sums = aggregate(
-        terms, ["i", "bucket"], "sum(weight * r) AS basket_return", "count(1) AS n_holdings"
+    return (
+        terms.groupBy("i", "j")
+        .agg(F.expr("sum(weight * r) AS basket_return"), F.count("*").alias("n_holdings"))
+        .withColumnsRenamed({"i": "basket_id", "j": "bucket"})
     )
-    return sums.withColumnRenamed("i", "basket_id")
 
 
 def basket_risk(held: DataFrame, grid: ReturnGrid) -> DataFrame:
@@ -33,16 +35,17 @@ def basket_risk(held: DataFrame, grid: ReturnGrid) -> DataFrame:
     That equals the quadratic form of the weights in the covariance matrix. Going through the
     basket's own returns avoids pairing its holdings, and stays exact for a fully hedged basket.
     """
-    own = aggregate(
-        basket_returns(held, grid.returns.narrowed(grid.returns.frame.where("r <> 0"))),
-        ["basket_id"],
-        f"count(1) / {max(grid.n_intervals, 1)} AS share",
-        "avg(basket_return) AS mean",
-        "var_pop(basket_return) AS variance",
+    risks = (
+        basket_returns(held, grid.returns.where("r <> 0"))
+        .groupBy("basket_id")
+        .agg(*moments_over_grid("basket_return", grid.n_intervals))
     )
-    priced = balanced_join(held, grid.symbols.select("symbol", "true AS priced"), ["symbol"], "left")
-    counts = aggregate(priced, ["basket_id"], "count(1) AS n_holdings", "count(priced) AS n_priced")
-    return counts.join(own, "basket_id", "left").selectExpr(
-        *counts.columns,
-        "coalesce(sqrt(share * (variance + (1 - share) * mean * mean)), 0D) AS volatility",
+    priced = grid.symbols.select("symbol", "true AS priced")
+    counts = (
+        balanced_join(held, priced, ["symbol"], "left")
+        .groupBy("basket_id")
+        .agg(F.count("*").alias("n_holdings"), F.count("priced").alias("n_priced"))
+    )
+    return counts.join(risks, "basket_id", "left").select(
+        *counts.columns, or_zero("deviation").alias("volatility")
     )

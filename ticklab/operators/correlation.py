@@ -9,19 +9,21 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate, floor_div, relative_change
+from ticklab.functions.columns import each_of
+from ticklab.functions.numeric import floor_div, or_zero, relative_change
 from ticklab.operators import moments, pairs, tiles
+from ticklab.operators.candles import session_window
 from ticklab.operators.pairs import PAIR
 from ticklab.operators.series import SEGMENT_SPAN, pack, segmented
-from ticklab.storage.scratch import stage
+from ticklab.storage.scratch import Sized, stage
 
 # Pairs are matched in batches of about this many intervals, which keeps the arrays in cache.
 _BATCH_CELLS = 1 << 17
 
-# Rankings compare correlations at this precision, so that summation order cannot change them.
-RANK_DECIMALS = 9
+_RANK_DECIMALS = 9
 
 
 def _matched(
@@ -87,6 +89,10 @@ def _return_kernel(tile: tiles.Tile) -> tuple[np.ndarray, dict[str, np.ndarray]]
     return kept, {name: column[kept] for name, column in results.items()}
 
 
+def _series_columns(closes: DataFrame) -> list[str]:
+    return [name for name in closes.columns if name not in ("symbol", "bucket", "close")]
+
+
 def segment_summaries(
     closes: DataFrame,
     members: DataFrame | None = None,
@@ -102,10 +108,10 @@ def segment_summaries(
     ``members``, all symbols with a close form one group and every pair gets a row. With them, pairs
     without a match appear only for the symbols (and widths) in ``roll_call``.
     """
-    by = [name for name in closes.columns if name not in ("symbol", "bucket", "close")]
-    shifts = sorted(set(shifts))
-    homes = ", ".join(floor_div(f"bucket - ({shift})", span) for shift in sorted({0, *shifts}))
-    placed = closes.selectExpr("*", f"explode(array_distinct(array({homes}))) AS segment")
+    by, shifts = _series_columns(closes), sorted(set(shifts))
+    # Near a border, a close is also needed in the segment of the closes that it is matched with.
+    homes = F.array(*(floor_div(F.col("bucket") - shift, span) for shift in {0, *shifts}))
+    placed = closes.withColumn("segment", F.explode(F.array_distinct(homes)))
     packs = pack(placed, [*by, "symbol"], "close")
     if members is None:
         packs = stage(packs).frame
@@ -120,21 +126,24 @@ def segment_summaries(
 def correlations(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``correlation`` and ``n_returns`` per pair and ``by``, over all segments."""
     keys = [*PAIR, *by]
-    return moments.chain(summaries, keys).selectExpr(
-        *keys, f"{moments.CORRELATION} AS correlation", "n_returns"
-    )
+    return moments.chain(summaries, keys).select(*keys, moments.correlation(), "n_returns")
 
 
-def listed_pair_correlations(closes: DataFrame, listed: DataFrame) -> DataFrame:
+def listed_pair_correlations(closes: DataFrame, listed: DataFrame | Sized) -> DataFrame:
     """``correlations`` for an explicit list of pairs; one without a shared interval has no row."""
-    by = [name for name in closes.columns if name not in ("symbol", "bucket", "close")]
+    by = _series_columns(closes)
     aligned = segmented(pairs.align(closes, listed))
     return correlations(pairs.summarise(aligned, [*by, "segment"]), by)
 
 
 def reliable(pair_correlations: DataFrame, min_returns: int) -> DataFrame:
     """The correlations that are defined and rest on at least ``min_returns`` returns."""
-    return pair_correlations.where(f"n_returns >= {min_returns} AND correlation IS NOT NULL")
+    return pair_correlations.where((F.col("n_returns") >= min_returns) & F.isnotnull("correlation"))
+
+
+def rounded() -> Column:
+    """The correlation as rankings compare it, so that the order of summation cannot change them."""
+    return F.round("correlation", _RANK_DECIMALS)
 
 
 def strongest_shifts(shifted: DataFrame) -> DataFrame:
@@ -142,35 +151,43 @@ def strongest_shifts(shifted: DataFrame) -> DataFrame:
 
     Ties go to the smaller absolute shift and then to the positive one.
     """
-    merit = f"struct(round(abs(correlation), {RANK_DECIMALS}), -abs(shift), shift)"
-    best = aggregate(shifted, PAIR, f"max_by(struct(shift, correlation, n_returns), {merit}) AS best")
-    leader = "CASE WHEN best.shift > 0 THEN sec1 WHEN best.shift < 0 THEN sec2 END AS leader"
-    return best.selectExpr(*PAIR, "best.*", leader)
+    merit = F.struct(F.abs(rounded()), -F.abs("shift"), "shift")
+    return (
+        shifted.groupBy(*PAIR)
+        .agg(F.max_by(F.struct("shift", "correlation", "n_returns"), merit).alias("best"))
+        .select(*PAIR, "best.*")
+        .withColumn("leader", F.expr("CASE WHEN shift > 0 THEN sec1 WHEN shift < 0 THEN sec2 END"))
+    )
 
 
 def top_peers(pair_correlations: DataFrame, places: int) -> DataFrame:
-    """For each symbol, the ``places`` peers with the greatest correlation."""
-    order = f"round(correlation, {RANK_DECIMALS}) DESC, peer"
-    place = f"row_number() OVER (PARTITION BY symbol ORDER BY {order}) AS place"
+    """For each symbol, the ``places`` peers with the greatest correlation.
+
+    Spark trims each task's candidates to that many before it shuffles them.
+    """
+    ranking = Window.partitionBy("symbol").orderBy(rounded().desc(), "peer")
     return (
         pair_correlations.selectExpr("*", "stack(2, sec1, sec2, sec2, sec1) AS (symbol, peer)")
-        .selectExpr("symbol", place, "peer", "correlation", "n_returns")
-        .where(f"place <= {places}")
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= places)
+        .select("symbol", "place", "peer", "correlation", "n_returns")
     )
 
 
 def profile_by_width(pair_correlations: DataFrame, widths_ms: Sequence[int]) -> DataFrame:
     """How many pairs have a correlation at each width, with its mean and range."""
-    widths = ", ".join(f"{width}L" for width in widths_ms)
-    every_width = pair_correlations.sparkSession.sql(f"SELECT explode(array({widths})) AS width")
-    return aggregate(
-        pair_correlations.unionByName(every_width, allowMissingColumns=True),
-        ["width"],
-        "count(correlation) AS n_pairs",
-        "coalesce(sum(n_returns), 0) AS n_returns",
-        "avg(correlation) AS mean_correlation",
-        "min(correlation) AS min_correlation",
-        "max(correlation) AS max_correlation",
+    one_row = pair_correlations.sparkSession.range(1, numPartitions=1)
+    every_width = one_row.select(each_of(widths_ms).alias("width"))
+    return (
+        pair_correlations.unionByName(every_width, allowMissingColumns=True)
+        .groupBy("width")
+        .agg(
+            F.count("correlation").alias("n_pairs"),
+            or_zero(F.sum("n_returns")).alias("n_returns"),
+            F.avg("correlation").alias("mean_correlation"),
+            F.min("correlation").alias("min_correlation"),
+            F.max("correlation").alias("max_correlation"),
+        )
     )
 
 
@@ -179,12 +196,13 @@ def previous_tick_correlations(
 ) -> DataFrame:
     """Correlations of the returns within each day of gap-filled candles.
 
-    A step counts for a pair if both symbols have traded earlier that day and neither stands at zero.
+    A step counts for a pair if both symbols have traded earlier that day and neither is at zero.
     """
-    previous = "lag(close) OVER (PARTITION BY symbol, session_date ORDER BY bucket)"
-    steps = filled.selectExpr("symbol", "bucket", f"{relative_change('close', previous)} AS r")
-    packs = pack(segmented(steps.where("r IS NOT NULL"), span), ["symbol"], "r")
-    parts = tiles.map_tiles(packs, members, _return_kernel, moments.MOMENTS_SCHEMA)
-    return moments.pool(parts, PAIR).selectExpr(
-        *PAIR, f"{moments.CORRELATION} AS correlation", "n_returns"
+    steps = (
+        filled.withColumn("previous", F.lag("close").over(session_window()))
+        .select("symbol", "bucket", relative_change("close", "previous").alias("r"))
+        .where("r IS NOT NULL")
     )
+    packs = pack(segmented(steps, span), ["symbol"], "r")
+    parts = tiles.map_tiles(packs, members, _return_kernel, moments.MOMENTS_SCHEMA)
+    return moments.pool(parts, PAIR).select(*PAIR, moments.correlation(), "n_returns")

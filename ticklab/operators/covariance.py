@@ -1,33 +1,41 @@
 """The market's returns as a matrix of intervals by symbols, and what follows from it.
 
-The *grid* is every interval in which any symbol has a return. A missing return counts as zero there.
+The *grid* is every interval in which any symbol has a return; a missing return counts as zero.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate, double_literal, hash_normal
-from ticklab.matrix.product import multiply_masked
+from ticklab.functions.numeric import varies
 from ticklab.matrix.spectral import DIRECT_ORDER, symmetric_eigenpairs
 from ticklab.operators import tiles
+from ticklab.operators.moments import SIDES
 from ticklab.operators.pairs import PAIR
 from ticklab.operators.series import pack, segmented
-from ticklab.operators.skew import balanced_join, broadcast_if_small, spread
+from ticklab.operators.skew import balanced_join
 from ticklab.storage.scratch import Sized, stage
 
 _BLOCK_SIZE = 256
 _SPAN = 1 << 13
 
 
+def moments_over_grid(value: str, n_intervals: int) -> list[Column]:
+    """The aggregates ``mean``, ``deviation`` and ``varies`` of a series padded with zeros."""
+    share, own_mean = F.count("*") / max(n_intervals, 1), F.avg(value)
+    variance = share * (F.var_pop(value) + (1 - share) * own_mean * own_mean)
+    return [
+        (share * own_mean).alias("mean"),
+        F.sqrt(variance).alias("deviation"),
+        (varies(value) | ((F.max(value) != 0) & (share < 1))).alias("varies"),
+    ]
+
+
 @dataclass(frozen=True)
 class ReturnGrid:
-    """Stored ``returns``, the size of their grid, and per symbol its moments over the grid.
-
-    ``symbols`` has ``mean``, the population ``deviation`` and whether the series ``varies``.
-    """
+    """Stored ``returns``, the size of their grid and the ``symbols`` with their moments over it."""
 
     returns: Sized
     symbols: Sized
@@ -37,22 +45,9 @@ class ReturnGrid:
     def of(cls, returns: DataFrame) -> "ReturnGrid":
         """From rows of ``symbol``, ``bucket`` and ``r``."""
         stored = stage(returns)
-        n = stored.frame.select("bucket").distinct().count()
-        own = aggregate(
-            stored.frame,
-            ["symbol"],
-            f"count(1) / {max(n, 1)} AS share",
-            "avg(r) AS own_mean",
-            "var_pop(r) AS own_variance",
-            f"min(r) < max(r) OR (max(r) <> 0 AND count(1) < {n}) AS varies",
-        )
-        symbols = own.selectExpr(
-            "symbol",
-            "share * own_mean AS mean",
-            "sqrt(share * (own_variance + (1 - share) * own_mean * own_mean)) AS deviation",
-            "varies",
-        )
-        return cls(stored, stage(symbols), n)
+        n_intervals = stored.frame.select("bucket").distinct().count()
+        symbols = stored.frame.groupBy("symbol").agg(*moments_over_grid("r", n_intervals))
+        return cls(stored, stage(symbols), n_intervals)
 
     def centred(self, products: DataFrame) -> DataFrame:
         """Turn each pair's summed ``product`` into its ``covariance`` and ``correlation``.
@@ -60,15 +55,15 @@ class ReturnGrid:
         The mean of returns is tiny beside their spread, so centring afterwards loses no precision
         and leaves the matrix sparse. The correlation is null if either series is constant.
         """
-        for side in (1, 2):
-            moments = (f"{name} AS {name}{side}" for name in ("mean", "deviation", "varies"))
-            symbols = self.symbols.select(f"symbol AS sec{side}", *moments)
-            products = products.join(broadcast_if_small(symbols), f"sec{side}")
-        return products.selectExpr(
-            *PAIR,
-            f"product / {max(self.n_intervals, 1)} - mean1 * mean2 AS covariance",
-            "IF(varies1 AND varies2, try_divide(covariance, deviation1 * deviation2), NULL)"
-            " AS correlation",
+        for side in SIDES:
+            names = (f"{name}{side}" for name in ("sec", "mean", "deviation", "varies"))
+            symbols = self.symbols.narrowed(self.symbols.frame.toDF(*names))
+            products = balanced_join(products, symbols, [f"sec{side}"])
+        covariance = F.col("product") / max(self.n_intervals, 1) - F.expr("mean1 * mean2")
+        scale = F.expr("IF(varies1 AND varies2, deviation1 * deviation2, NULL)")
+        correlation = F.try_divide(covariance, scale)
+        return products.select(
+            *PAIR, covariance.alias("covariance"), correlation.alias("correlation")
         )
 
 
@@ -83,13 +78,13 @@ def covariances(grid: ReturnGrid, span: int = _SPAN, block_size: int = _BLOCK_SI
     packs = pack(segmented(grid.returns.frame, span), ["symbol"], "r")
     parts = tiles.map_tiles(
         tiles.with_roll_call(packs, symbols),
-        symbols.selectExpr("'' AS peer_group", "symbol"),
+        symbols.withColumn("peer_group", F.lit("")),
         _product_kernel,
         "product double",
         block_size=block_size,
         diagonal=True,
     )
-    return grid.centred(aggregate(parts, PAIR, "sum(product) AS product"))
+    return grid.centred(parts.groupBy(*PAIR).agg(F.sum("product").alias("product")))
 
 
 def principal_components(
@@ -104,56 +99,3 @@ def principal_components(
         .selectExpr("at[0] AS i", "at[1] AS j", "v")
     )
     return symmetric_eigenpairs(cells, count, direct_order).to_frame("symbol", "eigenvalue")
-
-
-def _signatures(grid: ReturnGrid, bands: int, bits: int) -> DataFrame:
-    """Members whose ``peer_group`` is a band and the signs of that band's random projections."""
-    planes = [f"plane{bit}" for bit in range(bits)]
-    drawn = (
-        grid.returns.frame.select("bucket")
-        .distinct()
-        .selectExpr("bucket", f"explode(sequence(0, {bands - 1})) AS band")
-        .selectExpr(
-            "*", *(f"{hash_normal(f'bucket, band, {at}')} AS {p}" for at, p in enumerate(planes))
-        )
-    )
-    # Centring the planes over the grid has the same effect as centring every series.
-    means = aggregate(drawn, ["band"], *(f"avg({p}) AS mean_{p}" for p in planes))
-    centred = drawn.join(broadcast_if_small(Sized(means, bands)), "band").selectExpr(
-        "bucket", "band", *(f"{p} - mean_{p} AS {p}" for p in planes)
-    )
-    varying = grid.symbols.narrowed(grid.symbols.frame.where("varies").select("symbol"))
-    moves = balanced_join(grid.returns.frame.where("r <> 0"), varying, ["symbol"], "semi")
-    terms = balanced_join(
-        spread(moves, "symbol", "bucket"),
-        Sized(centred, grid.n_intervals * bands),
-        ["bucket"],
-        row_bytes=128 + 8 * bits,
-    )
-    signs = " + ".join(f"IF(sum(r * {p}) > 0, {1 << at}L, 0L)" for at, p in enumerate(planes))
-    keyed = aggregate(terms, ["symbol", "band"], f"band * {1 << bits}L + {signs} AS peer_group")
-    return keyed.select("peer_group", "symbol")
-
-
-def screen_correlated(grid: ReturnGrid, threshold: float, miss_rate: float = 0.005) -> DataFrame:
-    """Pairs whose ``correlation`` over the grid reaches ``threshold``, without trying all pairs.
-
-    Series are hashed by random hyperplanes (Charikar, 2002); pairs that agree in a whole band of
-    bits are evaluated exactly. Bands get longer as the market grows, which keeps chance agreements
-    in proportion to the symbols. A pair at the threshold is missed with chance ``miss_rate``.
-    """
-    if not 0 < threshold < 1:
-        raise ValueError(f"the threshold must be between 0 and 1, not {threshold}")
-    bits = max(4, grid.symbols.rows.bit_length())
-    agreement = (1 - math.acos(threshold) / math.pi) ** bits
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-agreement))
-    members = stage(_signatures(grid, bands, bits)).frame
-    candidates = tiles.symbol_pairs(members).selectExpr("sec1 AS i", "sec2 AS j", "1D AS v")
-    products = multiply_masked(
-        grid.returns.select("symbol AS i", "bucket AS j", "r AS v"),
-        grid.returns.select("bucket AS i", "symbol AS j", "r AS v"),
-        candidates.distinct(),
-    )
-    scored = grid.centred(products.selectExpr("i AS sec1", "j AS sec2", "v AS product"))
-    reached = f"correlation >= {double_literal(threshold - 1e-9)}"
-    return scored.where(reached).selectExpr(*PAIR, "least(correlation, 1D) AS correlation")

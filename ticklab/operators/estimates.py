@@ -2,10 +2,10 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ticklab.functions.clock import CLOCK, epoch_ms
-from ticklab.functions.sql import aggregate
 from ticklab.operators.candles import checked_widths
 
 
@@ -13,15 +13,13 @@ def price_quantiles(
     trades: DataFrame, quantiles: Mapping[str, float], rank_error: float = 0.001
 ) -> DataFrame:
     """Per symbol and date, ``n_rows`` and one approximate price quantile per named level."""
-    levels = ", ".join(map(str, quantiles.values()))
-    sketched = aggregate(
-        trades,
-        ["symbol", "to_date(moment) AS session_date"],
-        "count(1) AS n_rows",
-        f"percentile_approx(price, array({levels}), {round(1 / rank_error)}) AS prices",
+    prices = F.percentile_approx("price", list(quantiles.values()), round(1 / rank_error))
+    return (
+        trades.groupBy("symbol", F.to_date("moment").alias("session_date"))
+        .agg(F.count("*").alias("n_rows"), prices.alias("prices"))
+        .withColumns({name: F.get("prices", at) for at, name in enumerate(quantiles)})
+        .drop("prices")
     )
-    named = (f"prices[{index}] AS {name}" for index, name in enumerate(quantiles))
-    return sketched.selectExpr("symbol", "session_date", "n_rows", *named)
 
 
 def candle_counts(trades: DataFrame, widths_ms: Iterable[int], sketch_bits: int = 13) -> DataFrame:
@@ -29,15 +27,19 @@ def candle_counts(trades: DataFrame, widths_ms: Iterable[int], sketch_bits: int
 
     The HyperLogLog sketches have ``2 ** sketch_bits`` registers; 13 bits err by about 1.2%.
     """
-    widths = checked_widths(widths_ms)
-    estimates = ", ".join(
-        f"struct({width}L AS width_ms, hll_sketch_estimate("
-        f"hll_sketch_agg({CLOCK.bucket('at_ms', width)}, {sketch_bits})) AS estimate)"
-        for width in widths
-    )
-    timed = trades.selectExpr("symbol", f"{epoch_ms('moment')} AS at_ms")
+
+    def estimate(width_ms: int) -> Column:
+        sketch = F.hll_sketch_agg(CLOCK.start(F.col("at_ms"), width_ms), sketch_bits)
+        return F.struct(
+            F.lit(width_ms).cast("bigint").alias("width_ms"),
+            F.hll_sketch_estimate(sketch).alias("estimate"),
+        )
+
+    estimates = F.array(*map(estimate, checked_widths(widths_ms)))
     return (
-        aggregate(timed, ["symbol"], "count(1) AS n_rows", f"array({estimates}) AS estimates")
-        .selectExpr("symbol", "n_rows", "inline(estimates)")
+        trades.withColumn("at_ms", epoch_ms("moment"))
+        .groupBy("symbol")
+        .agg(F.count("*").alias("n_rows"), estimates.alias("estimates"))
+        .select("symbol", "n_rows", F.inline("estimates"))
         .selectExpr("symbol", "width_ms", "n_rows", "least(estimate, n_rows) AS est_candles")
     )

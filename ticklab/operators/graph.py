@@ -14,9 +14,10 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate, hash_slot
-from ticklab.operators.correlation import RANK_DECIMALS
+from ticklab.functions.hashing import hash_coin, hash_slot
+from ticklab.operators import correlation
 from ticklab.operators.skew import balanced_join, spread
 from ticklab.storage.scratch import Sized, stage
 
@@ -58,33 +59,33 @@ def _kruskal(edges: pa.Table) -> pa.Table:
 
 
 def _thin(edges: DataFrame, shares: int, seed: int) -> DataFrame:
-    share = hash_slot(f"sec1, sec2, {seed}", shares)
-    dealt = edges.selectExpr(*_EDGE, "cost", "a", "b", f"{share} AS share")
-    return spread(dealt, "share").groupBy("share").applyInArrow(_kruskal, _FOREST_SCHEMA)
+    share = hash_slot(shares, "sec1", "sec2", F.lit(seed)).alias("share")
+    dealt = spread(edges.select(*_EDGE, "cost", "a", "b", share), "share")
+    return dealt.groupBy("share").applyInArrow(_kruskal, _FOREST_SCHEMA)
 
 
 def _hooks(edges: DataFrame, seed: int) -> Sized:
-    """Vertices that move ``onto`` their strongest neighbour; a coin toss keeps that one in place."""
-    ends = edges.selectExpr("*", "stack(2, a, b, b, a) AS (vertex, onto)")
-    best = aggregate(ends, ["vertex"], "min(struct(cost, sec1, sec2, correlation, onto)) AS best")
+    """Vertices that move ``onto`` their strongest neighbour; a coin toss keeps that in place."""
     return stage(
-        best.select("vertex", "best.*").where(
-            f"xxhash64(vertex, {seed}) < 0 AND xxhash64(onto, {seed}) >= 0"
-        )
+        edges.selectExpr("*", "stack(2, a, b, b, a) AS (vertex, onto)")
+        .groupBy("vertex")
+        .agg(F.min(F.struct("cost", *_EDGE, "onto")).alias("best"))
+        .select("vertex", "best.*")
+        .where(hash_coin("vertex", F.lit(seed)) & ~hash_coin("onto", F.lit(seed)))
     )
 
 
 def _follow(rows: DataFrame, column: str, moves: Sized) -> DataFrame:
-    moved = balanced_join(rows, moves.select(f"vertex AS {column}", "onto"), [column], "left")
-    return moved.selectExpr(
-        *(f"coalesce(onto, {name}) AS {name}" if name == column else name for name in rows.columns)
-    )
+    """Replace the vertices in ``column`` by those that they moved onto."""
+    targets = moves.narrowed(moves.frame.select(F.col("vertex").alias(column), "onto"))
+    moved = balanced_join(rows, targets, [column], "left")
+    return moved.withColumn(column, F.coalesce("onto", column)).drop("onto")
 
 
 def spanning_forest(links: DataFrame, task_edges: int = TASK_EDGES) -> Forest:
-    """The maximum spanning forest by rounded correlation; ties go to the earlier pair of symbols."""
-    cost = f"-round(correlation, {RANK_DECIMALS}) + 0D AS cost"
-    edges = stage(links.selectExpr(*_EDGE, cost, "sec1 AS a", "sec2 AS b"))
+    """The maximum spanning forest by rounded correlation; ties go to the earlier pair."""
+    cost = (0.0 - correlation.rounded()).alias("cost")
+    edges = stage(links.select(*_EDGE, cost).selectExpr("*", "sec1 AS a", "sec2 AS b"))
     symbols = edges.frame.selectExpr("explode(array(sec1, sec2)) AS symbol").distinct()
     trees = symbols.selectExpr("symbol", "symbol AS tree")
     chosen: list[DataFrame] = []
@@ -96,23 +97,22 @@ def spanning_forest(links: DataFrame, task_edges: int = TASK_EDGES) -> Forest:
         hooks = _hooks(edges.frame, len(chosen))
         chosen.append(hooks.frame)
         trees = stage(_follow(trees, "tree", hooks)).frame
-        edges = edges.narrowed(_follow(_follow(edges.frame, "a", hooks), "b", hooks).where("a <> b"))
+        contracted = _follow(_follow(edges.frame, "a", hooks), "b", hooks)
+        edges = edges.narrowed(contracted.where("a <> b"))
 
     rest = _thin(edges.frame, 1, 0)
     roots = rest.selectExpr("explode(array(a, b)) AS vertex", "tree AS onto").distinct()
     return Forest(
         reduce(DataFrame.unionByName, (part.select(*_EDGE) for part in [*chosen, rest])),
-        _follow(trees, "tree", Sized(roots, 2 * edges.rows)),
+        _follow(trees, "tree", edges.repeated(roots, 2)),
     )
 
 
 def clusters(symbols: DataFrame, links: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """Per symbol, the least symbol and the size of the set that chains of links join it to."""
-    trees = spanning_forest(links, task_edges).trees
-    placed = stage(
-        symbols.join(trees, "symbol", "left").selectExpr("symbol", "coalesce(tree, symbol) AS tree")
-    )
-    named = aggregate(
-        placed.frame, ["tree"], "min(symbol) AS cluster_symbol", "count(1) AS cluster_size"
+    linked = symbols.join(spanning_forest(links, task_edges).trees, "symbol", "left")
+    placed = stage(linked.withColumn("tree", F.coalesce("tree", "symbol")))
+    named = placed.frame.groupBy("tree").agg(
+        F.min("symbol").alias("cluster_symbol"), F.count("*").alias("cluster_size")
     )
     return balanced_join(placed.frame, placed.narrowed(named), ["tree"]).drop("tree")

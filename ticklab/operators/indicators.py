@@ -5,31 +5,28 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate, relative_change
-from ticklab.operators.series import SEGMENT_SPAN, look_back, pack, recurrence_seeds, segmented
-from ticklab.operators.skew import spread
+from ticklab.functions.numeric import relative_change
+from ticklab.operators import series
+from ticklab.operators.candles import session_window
+from ticklab.operators.series import SEGMENT_SPAN
 
 
 def with_returns(closes: DataFrame, span: int = SEGMENT_SPAN) -> DataFrame:
     """Add ``previous_bucket`` and the ``simple_return`` since then, across gaps and days."""
-    lagged = look_back(
-        closes,
-        ["symbol"],
-        1,
-        "lag(bucket) OVER ({series}) AS previous_bucket",
-        "lag(close) OVER ({series}) AS previous",
-        span=span,
+    return (
+        series.with_previous(closes, ["symbol"], ["bucket", "close"], span=span)
+        .withColumn("simple_return", relative_change("close", "previous_close"))
+        .drop("previous_close")
     )
-    change = relative_change("close", "previous")
-    return lagged.selectExpr("*", f"{change} AS simple_return").drop("previous")
 
 
 def returns(closes: DataFrame) -> DataFrame:
     """The returns that are defined, as ``symbol``, ``bucket`` (the later one) and ``r``."""
-    series = with_returns(closes).selectExpr("symbol", "bucket", "simple_return AS r")
-    return series.where("r IS NOT NULL")
+    steps = with_returns(closes).selectExpr("symbol", "bucket", "simple_return AS r")
+    return steps.where("r IS NOT NULL")
 
 
 def moving_bands(
@@ -39,19 +36,22 @@ def moving_bands(
 
     The bands lie ``deviations`` population standard deviations from the mean.
     """
-    window = f"OVER ({{series}} ROWS {length - 1} PRECEDING)"
-    full = f"lag(close, {length - 1}) OVER ({{series}}) IS NOT NULL"
-    smoothed = look_back(
-        closes,
-        ["symbol"],
-        max(length - 1, 1),
-        f"IF({full}, avg(close) {window}, NULL) AS moving_mean",
-        f"{deviations}D * stddev_pop(close) {window} AS reach",
-        span=span,
+
+    def banded(rows: DataFrame, history: WindowSpec) -> DataFrame:
+        recent = history.rowsBetween(1 - length, 0)
+        oldest = F.lag("close", length - 1).over(history)
+        return rows.withColumns(
+            {
+                "moving_mean": F.when(oldest.isNotNull(), F.avg("close").over(recent)),
+                "reach": F.stddev_pop("close").over(recent) * deviations,
+            }
+        )
+
+    return (
+        series.look_back(closes, ["symbol"], max(length - 1, 1), banded, span=span)
+        .selectExpr("*", "moving_mean - reach AS lower_band", "moving_mean + reach AS upper_band")
+        .drop("reach")
     )
-    return smoothed.selectExpr(
-        "*", "moving_mean - reach AS lower_band", "moving_mean + reach AS upper_band"
-    ).drop("reach")
 
 
 def _smooth_segments(
@@ -59,13 +59,12 @@ def _smooth_segments(
 ) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for segment in batch.itertuples():
-            smoothed = {"symbol": segment.symbol, "bucket": segment.buckets}
-            smoothed["close"] = segment.values
+            columns = {"symbol": segment.symbol, "bucket": segment.buckets, "close": segment.values}
             for (name, weight), carried in zip(weights.items(), segment.seeds):
                 seed = weight * carried + (1 - weight) ** segment.n_before * segment.first_value
-                series = pd.Series(np.concatenate([[seed], segment.values]))
-                smoothed[name] = series.ewm(alpha=weight, adjust=False).mean().to_numpy()[1:]
-            yield pd.DataFrame(smoothed)
+                seeded = pd.Series(np.concatenate([[seed], segment.values]))
+                columns[name] = seeded.ewm(alpha=weight, adjust=False).mean().to_numpy()[1:]
+            yield pd.DataFrame(columns)
 
 
 def exponential_averages(
@@ -76,10 +75,10 @@ def exponential_averages(
     ``weights`` maps each new column to the weight of the latest close. An average starts at the
     symbol's first close. Segments are seeded with the exact effect of all earlier ones.
     """
-    packs = pack(segmented(closes, span), ["symbol"], "close")
-    seeds = recurrence_seeds(packs, ["symbol"], [1 - weight for weight in weights.values()])
+    packs = series.pack(series.segmented(closes, span), ["symbol"], "close")
+    decays = [1 - weight for weight in weights.values()]
     averages = ", ".join(f"{name} double" for name in weights)
-    return spread(packs.join(seeds, ["symbol", "segment"]), "symbol", "segment").mapInPandas(
+    return series.with_recurrence_seeds(packs, ["symbol"], decays).mapInPandas(
         partial(_smooth_segments, weights=dict(weights)),
         f"symbol string, bucket bigint, close double, {averages}",
     )
@@ -87,25 +86,26 @@ def exponential_averages(
 
 def realized_volatility(bars: DataFrame) -> DataFrame:
     """Per symbol and date, the root of the summed squared returns and the deepest drawdown."""
-    day = "OVER (PARTITION BY symbol, session_date ORDER BY bucket)"
-    steps = bars.selectExpr(
-        "symbol", "session_date", "close", f"lag(close) {day} AS previous", f"max(close) {day} AS peak"
-    ).selectExpr("*", f"{relative_change('close', 'previous')} AS r")
-    return aggregate(
-        steps,
-        ["symbol", "session_date"],
-        "count(r) AS n_returns",
-        "sqrt(sum(r * r)) AS volatility",
-        "max(IF(peak > 0, try_divide(peak - close, peak), NULL)) AS max_drawdown",
+    day = session_window()
+    return (
+        bars.withColumns({"previous": F.lag("close").over(day), "peak": F.max("close").over(day)})
+        .withColumn("r", relative_change("close", "previous"))
+        .groupBy("symbol", "session_date")
+        .agg(
+            F.count("r").alias("n_returns"),
+            F.expr("sqrt(sum(r * r)) AS volatility"),
+            F.expr("max(try_divide(peak - close, peak)) FILTER (WHERE peak > 0) AS max_drawdown"),
+        )
     )
 
 
 def top_movers(bars: DataFrame, places: int) -> DataFrame:
     """Per interval, the candles with a positive open whose close moved furthest from it."""
-    rank = "row_number() OVER (PARTITION BY start ORDER BY abs(move) DESC, symbol) AS place"
+    ranking = Window.partitionBy("start").orderBy(F.abs("move").desc(), "symbol")
     return (
         bars.where("open > 0")
-        .selectExpr("*", f"{relative_change('close', 'open')} AS move")
-        .selectExpr("start", rank, "symbol", "open", "close", "move")
-        .where(f"place <= {places}")
+        .withColumn("move", relative_change("close", "open"))
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= places)
+        .select("start", "place", "symbol", "open", "close", "move")
     )

@@ -12,9 +12,10 @@ from which the return across the border between two stretches follows.
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate, pearson, relative_change
+from ticklab.functions.numeric import pearson, relative_change
 
 SIDES = (1, 2)
 
@@ -27,15 +28,11 @@ SUMMARY_SCHEMA = (
     f"{MOMENTS_SCHEMA}, n_shared bigint, first1 double, first2 double, last1 double, last2 double"
 )
 
-CORRELATION = pearson(
-    "products", "squares1", "squares2", "NOT hit_zero AND least1 < greatest1 AND least2 < greatest2"
-)
-"""SQL for the correlation: null after a zero close or if one side's returns are all equal."""
-
 
-def both_sides(*templates: str) -> list[str]:
-    """Each expression once per side, with ``#`` standing for the side's number."""
-    return [template.replace("#", str(side)) for template in templates for side in SIDES]
+def correlation() -> Column:
+    """The ``correlation``: null after a zero close or if one side's returns are all equal."""
+    defined = F.expr("NOT hit_zero AND least1 < greatest1 AND least2 < greatest2")
+    return F.when(defined, pearson("products", "squares1", "squares2")).alias("correlation")
 
 
 def moments_of_runs(x: np.ndarray, y: np.ndarray, lengths: np.ndarray) -> dict[str, np.ndarray]:
@@ -60,61 +57,69 @@ def moments_of_runs(x: np.ndarray, y: np.ndarray, lengths: np.ndarray) -> dict[s
     return moments
 
 
-def pool(parts: DataFrame, keys: Sequence[str], *extra: str) -> DataFrame:
+def pool(parts: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """Combine the moments of disjoint sets of returns (Chan, Golub and LeVeque, 1979)."""
-    whole = f"OVER (PARTITION BY {', '.join(keys)})"
-    shifted = parts.selectExpr(
-        "*",
-        *both_sides(
-            f"mean# - try_divide(sum(n_returns * mean#) {whole}, sum(n_returns) {whole}) AS off#"
-        ),
-    )
-    return aggregate(
-        shifted,
-        keys,
-        "sum(n_returns) AS n_returns",
-        *both_sides(
-            "try_divide(sum(n_returns * mean#), sum(n_returns)) AS mean#",
-            "sum(squares# + n_returns * off# * off#) AS squares#",
-            "min(least#) AS least#",
-            "max(greatest#) AS greatest#",
-        ),
-        "sum(products + n_returns * off1 * off2) AS products",
-        "bool_or(hit_zero) AS hit_zero",
-        *extra,
+    n, whole = F.col("n_returns"), Window.partitionBy(*keys)
+    total = F.sum(n)
+    offsets, pooled = {}, []
+    for side in SIDES:
+        mean, squares, offset = (F.col(f"{name}{side}") for name in ("mean", "squares", "offset"))
+        weighted = F.sum(n * mean)
+        offsets[f"offset{side}"] = mean - F.try_divide(weighted.over(whole), total.over(whole))
+        pooled += [
+            F.try_divide(weighted, total).alias(f"mean{side}"),
+            F.sum(squares + n * offset * offset).alias(f"squares{side}"),
+            F.min(f"least{side}").alias(f"least{side}"),
+            F.max(f"greatest{side}").alias(f"greatest{side}"),
+        ]
+    return (
+        parts.withColumns(offsets)
+        .groupBy(*keys)
+        .agg(
+            total.alias("n_returns"),
+            *pooled,
+            F.expr("sum(products + n_returns * offset1 * offset2) AS products"),
+            F.expr("bool_or(hit_zero) AS hit_zero"),
+            *extra,
+        )
     )
 
 
+def _across_border() -> dict[str, Column]:
+    """The moments of the one return that leads from the previous stretch into this one."""
+    zero = F.lit(0.0)
+    border = {
+        "n_returns": F.expr("bigint(previous1 IS NOT NULL)"),
+        "n_shared": F.expr("0L"),
+        "products": zero,
+        "hit_zero": F.expr("previous1 <=> 0 OR previous2 <=> 0"),
+    }
+    for side in SIDES:
+        step = relative_change(f"first{side}", f"previous{side}")
+        border |= {f"{name}{side}": step for name in ("mean", "least", "greatest")}
+        border[f"squares{side}"] = zero
+    return border
+
+
 def chain(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join the summaries of each key's stretches, in the order of ``segment``, into one.
 
     The result's ``segment`` is the last one. A key has one row per segment, not per return.
     """
-    series = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY segment)"
-    bordered = summaries.selectExpr("*", *both_sides(f"lag(last#) {series} AS previous#"))
-    step = relative_change("first#", "previous#")
-    border = [
-        "IF(previous1 IS NULL, 0L, 1L) AS n_returns",
-        *both_sides(
-            f"{step} AS mean#", "0D AS squares#", f"{step} AS least#", f"{step} AS greatest#"
-        ),
-        "0D AS products",
-        "coalesce(previous1 = 0 OR previous2 = 0, false) AS hit_zero",
-        "0L AS n_shared",
-    ]
-    own = [column.rpartition(" AS ")[2] for column in border]
-    parts = bordered.selectExpr(
-        *keys,
-        "segment",
-        *both_sides("first#", "last#"),
-        f"inline(array(struct({', '.join(own)}), struct({', '.join(border)})))",
+    series = Window.partitionBy(*keys).orderBy("segment")
+    previous = {f"previous{side}": F.lag(f"last{side}").over(series) for side in SIDES}
+    border = _across_border()
+    own_and_border = F.array(
+        F.struct(*border), F.struct(*(value.alias(name) for name, value in border.items()))
     )
+    ends = {f"first{side}": F.min_by for side in SIDES}
+    ends |= {f"last{side}": F.max_by for side in SIDES}
     return pool(
-        parts,
+        summaries.withColumns(previous).select(*keys, "segment", *ends, F.inline(own_and_border)),
         keys,
-        "sum(n_shared) AS n_shared",
-        *both_sides("min_by(first#, segment) AS first#", "max_by(last#, segment) AS last#"),
-        "max(segment) AS segment",
+        F.sum("n_shared").alias("n_shared"),
+        *(pick(name, "segment").alias(name) for name, pick in ends.items()),
+        F.max("segment").alias("segment"),
     )
 
 
@@ -126,7 +131,10 @@ def describe(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
     return moments.where("n_returns > 0 AND NOT hit_zero").selectExpr(
         *keys,
         "n_returns",
-        *both_sides("mean#", "squares# / n_returns AS variance#"),
+        "mean1",
+        "mean2",
+        "squares1 / n_returns AS variance1",
+        "squares2 / n_returns AS variance2",
         "products / n_returns AS covariance",
         "IF(least2 < greatest2, try_divide(products, squares2), NULL) AS hedge_ratio",
     )

@@ -5,19 +5,36 @@ groups, ``correlation`` gives the summaries without forming the paired series.
 """
 
 from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from ticklab.functions.sql import aggregate, pearson, relative_change
-from ticklab.operators.moments import both_sides
+from ticklab.functions.numeric import pearson, relative_change
+from ticklab.operators.moments import SIDES
 from ticklab.operators.series import SEGMENT_SPAN, look_back
+from ticklab.operators.skew import balanced_join
+from ticklab.storage.scratch import Sized, sized
 
 PAIR = ("sec1", "sec2")
 
-_RETURNS = both_sides(f"{relative_change('close#', 'previous#')} AS return#")
 
+def pairs_named(spark: SparkSession, symbols: Sequence[str]) -> Sized:
+    """The pairs of a short list of symbols that a user gave."""
+    listed = [dict(zip(PAIR, pair)) for pair in combinations(sorted(set(symbols)), 2)]
+    table = pa.Table.from_pylist(listed, pa.schema((name, pa.string()) for name in PAIR))
+    return Sized(spark.createDataFrame(table), table.num_rows, table.nbytes)
 
-def align(closes: DataFrame, pairs: DataFrame, how: str = "inner") -> DataFrame:
+
+def by_symbol(pairs: DataFrame | Sized) -> Sized:
+    """Each pair twice, once under the ``symbol`` of either side."""
+    pairs = sized(pairs)
+    # Each symbol of a pair now occurs three times.
+    return pairs.repeated(pairs.frame.select(*PAIR, F.explode(F.array(*PAIR)).alias("symbol")), 3)
+
+
+def align(closes: DataFrame, pairs: DataFrame | Sized, how: str = "inner") -> DataFrame:
     """Lay the closes of each pair side by side as ``close1`` and ``close2``.
 
     ``inner`` keeps the intervals that both symbols have, ``full`` those that either has. All
@@ -26,52 +43,67 @@ def align(closes: DataFrame, pairs: DataFrame, how: str = "inner") -> DataFrame:
     if how not in ("inner", "full"):
         raise ValueError(f"how must be 'inner' or 'full', not {how!r}")
     interval = [name for name in closes.columns if name not in ("symbol", "close")]
-    sides = pairs.selectExpr(*PAIR, "explode(array(sec1, sec2)) AS symbol")
-    aligned = aggregate(
-        closes.join(sides, "symbol"),
-        [*PAIR, *interval],
-        *both_sides("max(IF(symbol = sec#, close, NULL)) AS close#"),
+    aligned = (
+        balanced_join(closes, by_symbol(pairs), ["symbol"])
+        .groupBy(*PAIR, *interval)
+        .agg(
+            F.expr("max(close) FILTER (WHERE symbol = sec1) AS close1"),
+            F.expr("max(close) FILTER (WHERE symbol = sec2) AS close2"),
+        )
     )
     return aligned.dropna(subset=["close1", "close2"]) if how == "inner" else aligned
 
 
+def _with_returns(aligned: DataFrame, series: WindowSpec) -> DataFrame:
+    """Add ``previous_bucket`` and, per side, the previous close and the return since then."""
+    previous = {f"previous{side}": F.lag(f"close{side}").over(series) for side in SIDES}
+    previous["previous_bucket"] = F.lag("bucket").over(series)
+    return aligned.withColumns(previous).withColumns(
+        {f"return{side}": relative_change(f"close{side}", f"previous{side}") for side in SIDES}
+    )
+
+
 def paired_returns(aligned: DataFrame, span: int = SEGMENT_SPAN) -> DataFrame:
     """``return1`` and ``return2`` from each pair's ``previous_bucket`` to its next shared one."""
-    lagged = look_back(
-        aligned,
-        PAIR,
-        1,
-        "lag(bucket) OVER ({series}) AS previous_bucket",
-        *both_sides("lag(close#) OVER ({series}) AS previous#"),
-        span=span,
+    return (
+        look_back(aligned, PAIR, 1, _with_returns, span=span)
+        .where("previous_bucket IS NOT NULL")
+        .select(*PAIR, "bucket", "previous_bucket", "return1", "return2")
     )
-    steps = lagged.where("previous_bucket IS NOT NULL")
-    return steps.selectExpr(*PAIR, "bucket", "previous_bucket", *_RETURNS)
 
 
 def rolling_correlation(aligned: DataFrame, length: int, span: int = SEGMENT_SPAN) -> DataFrame:
     """The ``correlation`` of each pair's last ``length`` returns, wherever it has that many."""
-    recent = f"OVER ({{series}} ROWS {length - 1} PRECEDING)"
-    change = relative_change("close#", "lag(close#) OVER ({series})")
-    windows = look_back(
-        aligned,
-        PAIR,
-        length,
-        f"lag(bucket, {length}) OVER ({{series}}) IS NOT NULL AS full",
-        *both_sides(f"{change} AS return#"),
-        then=[
-            f"count(return1 * return2) {recent} AS n_returns",
-            f"covar_pop(return1, return2) {recent} AS covariance",
-            *both_sides(
-                f"var_pop(return#) {recent} AS variance#",
-                f"min(return#) {recent} < max(return#) {recent} AS varies#",
-            ),
-        ],
-        span=span,
-    )
-    defined = f"n_returns = {length} AND varies1 AND varies2"
-    correlation = pearson("covariance", "variance1", "variance2", defined)
-    return windows.where("full").selectExpr(*PAIR, "bucket", f"{correlation} AS correlation")
+
+    def correlated(rows: DataFrame, series: WindowSpec) -> DataFrame:
+        recent = series.rowsBetween(1 - length, 0)
+        x, y = F.col("return1"), F.col("return2")
+        defined = F.count(x * y).over(recent) == length
+        for side in (x, y):
+            defined &= F.min(side).over(recent) < F.max(side).over(recent)
+        second_moments = (F.covar_pop(x, y), F.var_pop(x), F.var_pop(y))
+        value = pearson(*(moment.over(recent) for moment in second_moments))
+        return _with_returns(rows, series).withColumns(
+            {
+                "correlation": F.when(defined, value),
+                "first_bucket": F.lag("bucket", length).over(series),
+            }
+        )
+
+    windows = look_back(aligned, PAIR, length, correlated, span=span)
+    return windows.where("first_bucket IS NOT NULL").select(*PAIR, "bucket", "correlation")
+
+
+def _summary_of_side(side: int, n_returns: Column) -> list[Column]:
+    change, close = F.col(f"return{side}"), F.col(f"close{side}")
+    return [
+        F.avg(change).alias(f"mean{side}"),
+        (F.var_pop(change) * n_returns).alias(f"squares{side}"),
+        F.min(change).alias(f"least{side}"),
+        F.max(change).alias(f"greatest{side}"),
+        F.min_by(close, "bucket").alias(f"first{side}"),
+        F.max_by(close, "bucket").alias(f"last{side}"),
+    ]
 
 
 def summarise(aligned: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -79,21 +111,12 @@ def summarise(aligned: DataFrame, by: Sequence[str]) -> DataFrame:
 
     ``by`` must hold a column that bounds a stretch's length, such as a segment or a date.
     """
-    keys = [*PAIR, *by]
-    series = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY bucket)"
-    lagged = aligned.selectExpr("*", *both_sides(f"lag(close#) {series} AS previous#"))
-    return aggregate(
-        lagged.selectExpr("*", *_RETURNS),
-        keys,
-        "count(previous1) AS n_returns",
-        *both_sides(
-            "avg(return#) AS mean#",
-            "var_pop(return#) * count(previous1) AS squares#",
-            "min(return#) AS least#",
-            "max(return#) AS greatest#",
-        ),
-        "covar_pop(return1, return2) * count(previous1) AS products",
-        "count_if(previous1 = 0 OR previous2 = 0) > 0 AS hit_zero",
-        "count(1) AS n_shared",
-        *both_sides("min_by(close#, bucket) AS first#", "max_by(close#, bucket) AS last#"),
+    keys, n_returns = [*PAIR, *by], F.count("previous_bucket")
+    steps = _with_returns(aligned, Window.partitionBy(*keys).orderBy("bucket"))
+    return steps.groupBy(*keys).agg(
+        n_returns.alias("n_returns"),
+        F.count("*").alias("n_shared"),
+        (F.covar_pop("return1", "return2") * n_returns).alias("products"),
+        F.expr("count_if(previous1 = 0 OR previous2 = 0) > 0 AS hit_zero"),
+        *(column for side in SIDES for column in _summary_of_side(side, n_returns)),
     )

@@ -7,7 +7,6 @@ pair of symbols lies in exactly one tile, so no task sees a large group whole.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ticklab.functions.sql import aggregate, hash_slot
+from ticklab.functions.columns import each_below, each_of
+from ticklab.functions.hashing import hash_slot
 from ticklab.operators.skew import spread
 
 BLOCK_SIZE = 32
@@ -24,29 +24,30 @@ BLOCK_SIZE = 32
 
 def members_by(securities: DataFrame, column: str) -> DataFrame:
     """The listed symbols, grouped by a column such as ``sector``; null is no group."""
-    grouped = securities.where(f"{column} IS NOT NULL")
-    return grouped.selectExpr(f"{column} AS peer_group", "symbol")
+    return securities.select(F.col(column).alias("peer_group"), "symbol").dropna()
 
 
 def members_of(rows: DataFrame) -> DataFrame:
     """All symbols that occur in ``rows``, as one group."""
-    return rows.select("symbol").distinct().selectExpr("'' AS peer_group", "symbol")
+    return rows.select("symbol").distinct().withColumn("peer_group", F.lit(""))
 
 
 def members_named(spark: SparkSession, symbols: Sequence[str]) -> DataFrame:
     """The given symbols as one group."""
-    names = F.lit(sorted(set(symbols))).cast("array<string>")
-    return spark.range(1).select(F.lit("").alias("peer_group"), F.explode(names).alias("symbol"))
+    symbol = each_of(sorted(set(symbols)), "string").alias("symbol")
+    return spark.range(1, numPartitions=1).select(F.lit("").alias("peer_group"), symbol)
 
 
 def _placements(members: DataFrame, block_size: int) -> DataFrame:
     """One row per member and tile: the member's own ``block`` and the tile's ``other`` one."""
-    sizes = aggregate(members, ["peer_group"], f"int(ceil(count(1) / {block_size})) AS n_blocks")
-    return members.join(sizes, "peer_group").selectExpr(
+    needed = F.ceil(F.count("*") / block_size).cast("int")
+    sizes = members.groupBy("peer_group").agg(needed.alias("n_blocks"))
+    n_blocks = F.col("n_blocks")
+    return members.join(sizes, "peer_group").select(
         "peer_group",
         "symbol",
-        f"{hash_slot('symbol', 'n_blocks')} AS block",
-        "explode(sequence(0, n_blocks - 1)) AS other",
+        hash_slot(n_blocks, "symbol").alias("block"),
+        each_below(n_blocks).alias("other"),
     )
 
 
@@ -114,23 +115,22 @@ def map_tiles(
     the columns of the schema ``results``. With ``diagonal``, symbols also pair with themselves.
     """
     labels = [*by, "segment"]
-    schema = StructType()
-    for name in labels:
-        schema.add(name, packs.schema[name].dataType)
-    for field in StructType.fromDDL(f"sec1 string, sec2 string, {results}"):
-        schema.add(field)
-    run = partial(
-        _run_kernel, kernel=kernel, labels=labels, schema=to_arrow_schema(schema), diagonal=diagonal
-    )
+    outputs = StructType.fromDDL(f"sec1 string, sec2 string, {results}")
+    schema = StructType([*(packs.schema[name] for name in labels), *outputs]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(rows: pa.Table) -> pa.Table:
+        return _run_kernel(rows, kernel, labels, arrow_schema, diagonal)
+
     placed = packs.join(_placements(members, block_size), "symbol").selectExpr(
         "*", "least(block, other) AS low_block", "greatest(block, other) AS high_block"
     )
     tile = [*labels, "peer_group", "low_block", "high_block"]
-    return spread(placed, *tile).groupBy(*tile).applyInArrow(lambda rows: run(rows), schema)
+    return spread(placed, *tile).groupBy(*tile).applyInArrow(run, schema)
 
 
 def with_roll_call(packs: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Add an empty series in a null segment per row of ``symbols``, so that all their pairs meet."""
+    """Give each row of ``symbols`` an empty series in a null segment, where all pairs meet."""
     empty = symbols.selectExpr(
         "*",
         "bigint(NULL) AS segment",

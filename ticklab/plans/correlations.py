@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklab.functions.clock import HOUR_MS, MINUTE_MS
+from ticklab.functions.clock import HOUR_MS, MINUTE_MS, interval_start
 from ticklab.operators import candles, correlation, graph, moments, pairs
 from ticklab.operators.pairs import PAIR
 from ticklab.operators.selection import MAIN_SESSION
@@ -15,7 +15,6 @@ from ticklab.storage.scratch import stage
 MIN_RETURNS = 20
 """Rankings and links use only correlations that rest on this many returns."""
 
-_START = f"{candles.bucket_start(MINUTE_MS)} AS start"
 _RELIABLE = f"n_returns >= {MIN_RETURNS} AND correlation IS NOT NULL"
 _RELATED_STEPS = sql.steps(sql.matches(sql.candles(60000), "underlying"))
 
@@ -27,7 +26,8 @@ def _related_closes(spark: SparkSession, data_dir: str, how: str = "inner") -> D
 
 def pair_closes_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-minute closes of related contracts side by side, also where only one traded."""
-    return _related_closes(spark, data_dir, "full").selectExpr(*PAIR, _START, "close1", "close2")
+    start = interval_start(MINUTE_MS).alias("start")
+    return _related_closes(spark, data_dir, "full").select(*PAIR, start, "close1", "close2")
 
 
 PAIR_CLOSES_ALIGNED_SQL = f"""
@@ -41,9 +41,10 @@ FULL JOIN (SELECT sec1, sec2, start, close AS close2 FROM pairs JOIN closes ON s
 
 def pair_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paired returns of related contracts over the minutes in which both traded."""
-    previous = f"{candles.bucket_start(MINUTE_MS, 'previous_bucket')} AS previous_start"
+    start = interval_start(MINUTE_MS).alias("start")
+    previous = interval_start(MINUTE_MS, "previous_bucket").alias("previous_start")
     steps = pairs.paired_returns(_related_closes(spark, data_dir))
-    return steps.selectExpr(*PAIR, _START, previous, "return1", "return2")
+    return steps.select(*PAIR, start, previous, "return1", "return2")
 
 
 PAIR_RETURNS_SQL = f"""
@@ -55,7 +56,7 @@ FROM {_RELATED_STEPS} WHERE previous_start IS NOT NULL
 def rolling_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of related contracts over their latest 20 one-minute returns."""
     rolling = pairs.rolling_correlation(_related_closes(spark, data_dir), 20)
-    return rolling.selectExpr(*PAIR, _START, "correlation")
+    return rolling.select(*PAIR, interval_start(MINUTE_MS).alias("start"), "correlation")
 
 
 ROLLING_CORRELATION_SQL = f"""
@@ -105,7 +106,9 @@ GROUP BY sec1, sec2 HAVING NOT bool_or(p1 = 0 OR p2 = 0)
 """
 
 
-def _by_shift(spark: SparkSession, data_dir: str, shifts: Sequence[int], every_pair: bool) -> DataFrame:
+def _by_shift(
+    spark: SparkSession, data_dir: str, shifts: Sequence[int], every_pair: bool
+) -> DataFrame:
     closes, members = session_closes(spark, data_dir, MINUTE_MS), sector_members(spark, data_dir)
     roll_call = members.select("symbol") if every_pair else None
     summaries = correlation.segment_summaries(closes, members, shifts, roll_call)
@@ -215,8 +218,7 @@ QUALIFY place <= 5
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of symbols that chains of correlations of at least 0.7 hold together."""
     closes = stage(session_closes(spark, data_dir, 5 * MINUTE_MS)).frame
-    strong = f"round(correlation, {correlation.RANK_DECIMALS}) >= 0.7"
-    links = _reliable_in_market(closes).where(strong)
+    links = _reliable_in_market(closes).where(correlation.rounded() >= 0.7)
     return graph.clusters(closes.select("symbol").distinct(), links)
 
 

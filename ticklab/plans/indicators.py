@@ -1,23 +1,22 @@
 """Returns and indicators of single symbols."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ticklab.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS
+from ticklab.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, interval_start
 from ticklab.operators import indicators
-from ticklab.operators.candles import bucket_start, candles
+from ticklab.operators.candles import candles
 from ticklab.plans import sql_parts as sql
 from ticklab.plans.inputs import session_closes, session_trades
 
-_MINUTE_CLOSE = ("symbol", f"{bucket_start(MINUTE_MS)} AS start", "close")
-
 
 def candle_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every one-second close, with the time and the return since the symbol's previous one."""
-    return indicators.with_returns(session_closes(spark, data_dir, SECOND_MS)).selectExpr(
+    return indicators.with_returns(session_closes(spark, data_dir, SECOND_MS)).select(
         "symbol",
-        f"{bucket_start(SECOND_MS)} AS start",
+        interval_start(SECOND_MS).alias("start"),
         "close",
-        f"(bucket - previous_bucket) * {SECOND_MS} AS gap_ms",
+        (F.expr("bucket - previous_bucket") * SECOND_MS).alias("gap_ms"),
         "simple_return",
     )
 
@@ -32,7 +31,8 @@ FROM {sql.candles(1000)} WINDOW w AS (PARTITION BY symbol ORDER BY start)
 def candle_moving_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of the last 20 one-minute closes, with bands two standard deviations away."""
     bands = indicators.moving_bands(session_closes(spark, data_dir, MINUTE_MS), 20, 2.0)
-    return bands.selectExpr(*_MINUTE_CLOSE, "moving_mean", "lower_band", "upper_band")
+    start = interval_start(MINUTE_MS).alias("start")
+    return bands.select("symbol", start, "close", "moving_mean", "lower_band", "upper_band")
 
 
 CANDLE_MOVING_BANDS_SQL = f"""
@@ -48,7 +48,7 @@ def candle_ema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12- and 26-period exponential moving averages of each symbol's one-minute closes."""
     weights = {"ema_fast": 2 / 13, "ema_slow": 2 / 27}
     smoothed = indicators.exponential_averages(session_closes(spark, data_dir, MINUTE_MS), weights)
-    return smoothed.selectExpr(*_MINUTE_CLOSE, *weights)
+    return smoothed.select("symbol", interval_start(MINUTE_MS).alias("start"), "close", *weights)
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Products, decompositions and fits of the typed matrices in ``matrix_cells``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticklab.jobs.matrices import complete
 from ticklab.matrix import blocked, cells, iterative, product, regression, sketches, spectral
@@ -203,4 +204,5 @@ def matrix_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
 def matrix_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tenth diagonal of X, predicted from rank-four factors of all the other cells."""
     known = cells.stored_cells(load(spark, data_dir, "matrix_cells"), "X")
-    return complete(known, "(i + j) % 10 = 0", 4, scratch_path(spark, "factors")).predictions
+    held_out = F.expr("(i % 10 + j % 10) % 10 = 0")
+    return complete(known, held_out, 4, scratch_path(spark, "factors")).predictions

@@ -1,6 +1,7 @@
 """Queries on text matrices. The file jobs run on the folders restored from ``matrix_lines``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticklab.functions.clock import MINUTE_MS
 from ticklab.jobs import matrices as jobs
@@ -8,6 +9,7 @@ from ticklab.operators.audits import audit_matrices
 from ticklab.plans import sql_parts as sql
 from ticklab.plans.inputs import session_returns
 from ticklab.sources.archive import restore_matrices
+from ticklab.sources.matrix_text import escaped_folder
 from ticklab.sources.tables import load
 from ticklab.storage.scratch import scratch_path
 
@@ -16,8 +18,10 @@ def _archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "matrix_lines"), load(spark, data_dir, "matrix_sizes")
 
 
-def _restored(spark: SparkSession, data_dir: str) -> str:
-    return restore_matrices(*_archive(spark, data_dir), scratch_path(spark, "matrices"))
+def _restored(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
+    lines, sizes = (table.where(F.col("folder").isin(*names)) for table in _archive(spark, data_dir))
+    root = restore_matrices(lines, sizes, scratch_path(spark, "matrices"))
+    return [escaped_folder(root, name) for name in names]
 
 
 def _field(at: int, pattern: str = sql.INTEGER, kind: str = "BIGINT") -> str:
@@ -45,7 +49,8 @@ LEFT JOIN ({VALID_SIZES_SQL}) USING (folder)
 
 def matrix_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """All text matrices as one typed table, checked against their declared sizes."""
-    return jobs.ingest(spark, _restored(spark, data_dir), scratch_path(spark, "cells")).output
+    root = restore_matrices(*_archive(spark, data_dir), scratch_path(spark, "matrices"))
+    return jobs.ingest(spark, root, scratch_path(spark, "cells")).output
 
 
 MATRIX_INGEST_SQL = f"""
@@ -59,8 +64,8 @@ _RIGHT = f"(SELECT * FROM ({MATRIX_INGEST_SQL}) WHERE folder = 'mat_b' AND tag =
 
 def matrix_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product of the folders ``mat_a`` and ``mat_b``, with the lines written for its cells."""
-    root, output = _restored(spark, data_dir), scratch_path(spark, "product")
-    return jobs.multiply(spark, f"{root}/mat_a", f"{root}/mat_b", output).output
+    left, right = _restored(spark, data_dir, "mat_a", "mat_b")
+    return jobs.multiply(spark, left, right, scratch_path(spark, "product")).output
 
 
 MATRIX_PRODUCT_JOB_SQL = f"""
@@ -72,8 +77,8 @@ FROM {sql.product(_LEFT, _RIGHT)}
 
 def matrix_transpose_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder ``mat_a`` transposed into a new one, ready to be a product's right-hand side."""
-    source, output = f"{_restored(spark, data_dir)}/mat_a", scratch_path(spark, "transpose")
-    return jobs.transpose_folder(spark, source, output).output
+    (source,) = _restored(spark, data_dir, "mat_a")
+    return jobs.transpose_folder(spark, source, scratch_path(spark, "transpose")).output
 
 
 MATRIX_TRANSPOSE_JOB_SQL = f"SELECT 'B' AS tag, a.j AS i, a.i AS j, v FROM {_LEFT} a"

@@ -1,10 +1,10 @@
 """The market's return matrix: covariances, common factors and baskets."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ticklab.functions.clock import HOUR_MS, MINUTE_MS
-from ticklab.operators import baskets, covariance
-from ticklab.operators.candles import bucket_start
+from ticklab.functions.clock import HOUR_MS, MINUTE_MS, interval_start
+from ticklab.operators import baskets, covariance, screening
 from ticklab.operators.covariance import ReturnGrid
 from ticklab.plans import sql_parts as sql
 from ticklab.plans.inputs import session_returns
@@ -18,8 +18,8 @@ def _five_minute_grid(spark: SparkSession, data_dir: str) -> ReturnGrid:
 def return_covariance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upper half of the covariance matrix of five-minute returns."""
     grid = _five_minute_grid(spark, data_dir)
-    size = f"{grid.n_intervals}L AS n_intervals"
-    return covariance.covariances(grid).selectExpr("sec1", "sec2", "covariance", size)
+    size = F.lit(grid.n_intervals).cast("bigint").alias("n_intervals")
+    return covariance.covariances(grid).select("sec1", "sec2", "covariance", size)
 
 
 RETURN_COVARIANCE_MATRIX_SQL = f"""
@@ -38,7 +38,7 @@ def return_principal_components(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs whose hourly returns correlate by 0.7 or more, found by hashing."""
     grid = ReturnGrid.of(session_returns(spark, data_dir, HOUR_MS))
-    return covariance.screen_correlated(grid, 0.7).toDF("sec1", "sec2", "est_correlation")
+    return screening.screen_correlated(grid, 0.7).toDF("sec1", "sec2", "est_correlation")
 
 
 _HOLDINGS = """(SELECT basket_id, symbol, max(weight) AS weight FROM basket_weights
@@ -49,8 +49,8 @@ def basket_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every basket's hourly return: the matrix of weights times the matrix of returns."""
     held = baskets.holdings(load(spark, data_dir, "basket_weights"))
     series = baskets.basket_returns(held, session_returns(spark, data_dir, HOUR_MS))
-    start = f"{bucket_start(HOUR_MS)} AS start"
-    return series.selectExpr("basket_id", start, "basket_return", "n_holdings")
+    start = interval_start(HOUR_MS).alias("start")
+    return series.select("basket_id", start, "basket_return", "n_holdings")
 
 
 BASKET_RETURNS_SQL = f"""

@@ -1,10 +1,11 @@
 """Streaming jobs. Each query replays a whole table through a new job and returns its final rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticklab.functions.clock import HOUR_MS, MINUTE_MS
+from ticklab.functions.ohlc import PRICE_COLUMNS
 from ticklab.matrix.cells import matrix, vector
-from ticklab.operators.candles import PRICE_COLUMNS
 from ticklab.operators.selection import MAIN_SESSION, Selection
 from ticklab.plans import sql_parts as sql
 from ticklab.plans.inputs import related_pairs
@@ -109,7 +110,7 @@ def stream_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """A times V, kept current while changes to A's cells arrive in no particular order."""
     cells, root = load(spark, data_dir, "matrix_cells"), scratch_path(spark, "live-product")
     job = LiveProduct(spark, root, matrix(cells, "A"), vector(cells, "V"))
-    replay_rows(job, load(spark, data_dir, "matrix_changes"), BATCHES, order="hash(change_id)")
+    replay_rows(job, load(spark, data_dir, "matrix_changes"), BATCHES, order=F.hash("change_id"))
     return job.read()
 
 

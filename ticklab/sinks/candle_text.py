@@ -1,20 +1,26 @@
 """Candles as text lines ``symbol,start,open,high,low,close``, in one folder per symbol."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ticklab.functions import text
 from ticklab.functions.clock import epoch_ms
-from ticklab.functions.text import format_moment, parse_moment
+from ticklab.functions.ohlc import PRICE_COLUMNS
 from ticklab.sinks.layout import deal_out
 
 # Prices have one decimal; Java's formatter rounds halves away from zero.
 LINE_FORMAT = "%s,%s,%.1f,%.1f,%.1f,%.1f"
 
 _CANDLES_PER_FILE = 1 << 22
+_FOLDER_NAME_LENGTH = 64
 
-# A symbol that is unsafe as a folder name is simplified and told apart by its hash.
-_FOLDER_NAME = r"""
-    IF(symbol RLIKE r'\A[A-Za-z0-9][A-Za-z0-9_.-]{0,63}\z', symbol,
-       left(regexp_replace(symbol, '[^A-Za-z0-9.-]', '_'), 64) || '~' || md5(symbol))"""
+
+def _folder_name(symbol: Column) -> Column:
+    """The symbol, or if it is unsafe as a folder name, a simplified one with its hash."""
+    simplified = F.substring(F.regexp_replace(symbol, r"[^\w.-]", "_"), 1, _FOLDER_NAME_LENGTH)
+    return F.when(simplified == symbol, symbol).otherwise(
+        F.concat_ws("~", simplified, F.md5(symbol))
+    )
 
 
 def write_candles(bars: DataFrame, path: str, partitions: int | None = None) -> None:
@@ -22,20 +28,24 @@ def write_candles(bars: DataFrame, path: str, partitions: int | None = None) ->
 
     A symbol with a long history is cut into periods that different tasks write.
     """
-    lines = bars.selectExpr(
-        f"{_FOLDER_NAME} AS symbol",
-        f"{epoch_ms('start')} div width_ms div {_CANDLES_PER_FILE} AS period",
+    line = F.format_string(LINE_FORMAT, "symbol", text.format_moment("start"), *PRICE_COLUMNS)
+    lines = bars.select(
+        _folder_name(F.col("symbol")).alias("symbol"),
+        F.floor(epoch_ms("start") / F.col("width_ms") / _CANDLES_PER_FILE).alias("period"),
         "start",
-        f"format_string('{LINE_FORMAT}', symbol, {format_moment('start')}, open, high, low, close)"
-        " AS line",
+        line.alias("line"),
     )
-    ordered = deal_out(lines, partitions, "symbol", "period").sortWithinPartitions("symbol", "start")
-    ordered.select("symbol", "line").write.mode("overwrite").partitionBy("symbol").text(path)
+    dealt = deal_out(lines, partitions, "symbol", "period")
+    ordered = dealt.sortWithinPartitions("symbol", "start").select("symbol", "line")
+    ordered.write.mode("overwrite").partitionBy("symbol").text(path)
 
 
 def read_candle_lines(spark: SparkSession, path: str) -> DataFrame:
     """The written lines as ``symbol``, ``start`` and ``candle_line``."""
-    start = parse_moment("split_part(value, ',', 2)")
-    return spark.read.text(path, recursiveFileLookup=True).selectExpr(
-        "split_part(value, ',', 1) AS symbol", f"{start} AS start", "value AS candle_line"
+    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        "split_part(value, ',', 1) AS symbol",
+        "bigint(split_part(value, ',', 2)) AS digits",
+        "value AS candle_line",
     )
+    start = text.moment_from_digits(F.col("digits")).alias("start")
+    return lines.select("symbol", start, "candle_line")

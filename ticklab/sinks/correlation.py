@@ -1,6 +1,7 @@
 """Pair correlations as text and as a Parquet table of strings."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ticklab.sinks.layout import deal_out, write_table
 
@@ -18,5 +19,5 @@ def write_correlations(correlations: DataFrame, path: str, partitions: int | Non
     if partitions is not None:
         strings = deal_out(strings, partitions, "sec1", "sec2")
     table = write_table(strings, f"{path}/corr.parquet")
-    fields = ", ".join(f"coalesce({name}, '')" for name in table.columns)
-    table.selectExpr(f"concat_ws(',', {fields})").write.mode("overwrite").text(f"{path}/text")
+    lines = table.fillna("").select(F.concat_ws(",", *table.columns))
+    lines.write.mode("overwrite").text(f"{path}/text")

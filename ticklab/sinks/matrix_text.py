@@ -23,7 +23,7 @@ def write_matrix(
     """
     if partitions is not None:
         cells = deal_out(cells, partitions, "i", "j")
-    value = F.expr("string(v)") if value_format is None else F.format_string(value_format, "v")
+    value = "v" if value_format is None else F.format_string(value_format, "v")
     lines = cells.select(F.concat_ws("\t", F.lit(tag), "i", "j", value))
     lines.write.mode("overwrite").text(f"{folder}/data")
     files.write_line(cells.sparkSession, f"{folder}/size", f"{shape.rows}\t{shape.columns}")

@@ -1,33 +1,43 @@
 """Trades as tape files that the tape reader accepts."""
 
-from pyspark.sql import DataFrame
+import datetime as dt
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ticklab.functions.clock import within_dates
 from ticklab.functions.text import format_moment
 from ticklab.sinks.layout import deal_out
 from ticklab.storage.scratch import stage
 
 HEADER = "#SYMBOL,MOMENT,ID_DEAL,PRICE_DEAL"
 
-WRITABLE = (
-    r"(symbol RLIKE r'\A[^#,\r\n][^,\r\n]*\z'"
-    f" AND deal_id > -{10**18} AND deal_id < {10**18} AND year(moment) BETWEEN 1 AND 9999)"
-)
-"""The trades that the format can hold: it has no quoting, 18 digits of id and four of year."""
+_GREATEST_ID = 10**18 - 1
+
+
+def is_writable() -> Column:
+    """Whether the format can hold a trade: it has no quoting, 18 digits of id and four of year."""
+    return (
+        F.col("symbol").rlike(r"\A[^#,\r\n][^,\r\n]*\z")
+        & F.col("deal_id").between(-_GREATEST_ID, _GREATEST_ID)
+        & within_dates("moment", dt.date.min, dt.date.max)
+    )
 
 
 def write_tape(trades: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write or replace tape files under ``trade_date=<date>``, each starting with the header.
 
     Rebalancing first cuts busy dates into parts of bounded size. Each part becomes one file with
-    its trades in time order. All trades must be ``WRITABLE``.
+    its trades in time order. All trades must pass ``is_writable``.
     """
-    line = f"concat_ws(',', symbol, {format_moment('moment')}, deal_id, price) AS line"
-    dated = trades.selectExpr("to_date(moment) AS trade_date", "moment", "deal_id", line)
-    parts = stage(
-        dated.hint("rebalance", "trade_date").selectExpr("*", "spark_partition_id() AS part")
-    ).frame
+    line = F.concat_ws(",", "symbol", format_moment("moment"), "deal_id", "price").alias("line")
+    dated = trades.select(F.to_date("moment").alias("trade_date"), "moment", "deal_id", line)
+    rebalanced = dated.hint("rebalance", "trade_date")
+    parts = stage(rebalanced.withColumn("part", F.spark_partition_id())).frame
+
     place = ["trade_date", "part"]
-    headers = parts.select(*place).distinct().selectExpr("*", f"'{HEADER}' AS line")
+    # A header has no moment, so it sorts first.
+    headers = parts.select(*place).distinct().withColumn("line", F.lit(HEADER))
     lines = deal_out(parts.unionByName(headers, allowMissingColumns=True), partitions, *place)
     ordered = lines.sortWithinPartitions(*place, "moment", "deal_id").select(*place, "line")
     ordered.write.mode("overwrite").partitionBy(*place).text(path)

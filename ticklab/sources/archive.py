@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from ticklab.functions.numeric import floor_div
 from ticklab.operators.skew import spread
+from ticklab.sources.matrix_text import escaped_folder
 from ticklab.storage import files
 
 PIECE_LINES = 2_000_000
@@ -30,21 +31,17 @@ def restore_tape(
 def restore_matrices(lines: DataFrame, sizes: DataFrame, root: str) -> str:
     """Write each ``folder``'s ``line_text`` and ``size_line`` as a text matrix below a new root.
 
-    Only folder names and size lines, one per matrix, reach the client. Returns the root.
+    Only folder names and size lines, one per matrix, reach the client. Returns the root, in which
+    ``escaped_folder`` finds a matrix by its name.
     """
     spark = lines.sparkSession
     unpacked = f"{root}/_unpacked"
     lines.select("folder", "line_text").write.partitionBy("folder").text(unpacked)
     for name in files.child_names(spark, unpacked):
-        folder = unquote(name.removeprefix("folder="))
-        files.publish(spark, f"{unpacked}/{name}", f"{root}/{_checked(folder)}/data")
-    for folder, size_line in sizes.select("folder", "size_line").toLocalIterator():
-        files.make_folder(spark, f"{root}/{_checked(folder)}/data")
-        files.write_line(spark, f"{root}/{folder}/size", size_line)
+        folder = escaped_folder(root, unquote(name.removeprefix("folder=")))
+        files.publish(spark, f"{unpacked}/{name}", f"{folder}/data")
+    for name, size_line in sizes.select("folder", "size_line").toLocalIterator():
+        folder = escaped_folder(root, name)
+        files.make_folder(spark, f"{folder}/data")
+        files.write_line(spark, f"{folder}/size", size_line)
     return root
-
-
-def _checked(folder: str) -> str:
-    if "/" in folder or folder in ("", ".", ".."):
-        raise ValueError(f"{folder!r} cannot be the name of a matrix folder")
-    return folder

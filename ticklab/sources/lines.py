@@ -4,7 +4,8 @@ A file is named by its path below the folder that is read. A large file may also
 pieces, as ``file_name=<name>/piece=<number>/<part>``; it then counts as one file called ``<name>``.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -38,6 +39,14 @@ def with_splits(text: DataFrame) -> DataFrame:
     )
 
 
+def read_text(spark: SparkSession, paths: Sequence[str], whole: bool = False) -> DataFrame:
+    """All files at or below ``paths``, which hold no wildcards, ``with_splits``."""
+    if not paths:
+        return spark.createDataFrame([], "line_text string, path string, split_start bigint")
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    return with_splits(spark.read.text(literal, wholetext=whole, recursiveFileLookup=True))
+
+
 def name_files(paths: DataFrame, root: str) -> DataFrame:
     """Add the ``file_name`` and ``piece`` of each URI in the column ``path``."""
     root = files.absolute_path(paths.sparkSession, root).rstrip("/")

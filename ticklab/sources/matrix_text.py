@@ -5,17 +5,22 @@ numbers of rows and columns. Absent cells are zero.
 """
 
 import re
-from collections.abc import Sequence
+from pathlib import PurePosixPath
 from typing import NamedTuple
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklab.functions import text
+from ticklab.functions.columns import evaluated_once
+from ticklab.functions.numeric import is_finite
 from ticklab.operators.skew import balanced_join
-from ticklab.sources.lines import name_files
+from ticklab.sources.lines import read_text
 from ticklab.storage import files
 
+_ESCAPED = "folder="
+
 
 class Shape(NamedTuple):
     """The declared numbers of rows and columns."""
@@ -30,39 +35,45 @@ def read_shape(spark: SparkSession, folder: str) -> Shape:
     if not files.exists(spark, path):
         raise ValueError(f"{folder} has no size file")
     line = files.read_first_line(spark, path)
-    sides = line.split("\t")[:2]
-    if len(sides) < 2 or not all(re.fullmatch(text.INTEGER_PATTERN, s) and int(s) > 0 for s in sides):
+    fields = line.split("\t")[:2]
+    sides = [int(field) for field in fields if re.fullmatch(text.INTEGER_PATTERN, field)]
+    if len(sides) < 2 or min(sides) < 1:
         raise ValueError(f"{path} does not hold two positive integers: {line!r}")
-    return Shape(*map(int, sides))
+    return Shape(*sides)
 
 
 def parse_sizes(sizes: DataFrame) -> DataFrame:
-    """Replace ``size_line`` by ``size_status`` and, where it is valid, ``n_rows`` and ``n_cols``."""
-    rows, columns = (text.parse_integer(rf"get(split(size_line, '\t'), {at})") for at in (0, 1))
-    valid = f"{rows} > 0 AND {columns} > 0"
-    return sizes.selectExpr(
-        "*",
-        f"IF({valid}, 'valid', 'malformed') AS size_status",
-        f"IF({valid}, {rows}, NULL) AS n_rows",
-        f"IF({valid}, {columns}, NULL) AS n_cols",
-    ).drop("size_line")
+    """Replace ``size_line`` by ``size_status`` and, if it is valid, ``n_rows`` and ``n_cols``."""
+    fields = F.split("size_line", "\t")
+    rows, columns = (text.parse_integer(F.get(fields, at)) for at in (0, 1))
+    valid = (rows > 0) & (columns > 0)
+    parsed = {
+        "size_status": F.when(valid, "valid").otherwise("malformed"),
+        "n_rows": F.when(valid, rows),
+        "n_cols": F.when(valid, columns),
+    }
+    return sizes.withColumns(parsed).drop("size_line")
 
 
 def _parse_bounded(lines: DataFrame) -> DataFrame:
-    fields = lines.selectExpr("*", r"split(line_text, '\t') AS fields")
-    typed = fields.selectExpr(
-        "*",
-        "get(fields, 0) AS tag",
-        f"{text.parse_integer('get(fields, 1)')} AS i",
-        f"{text.parse_integer('get(fields, 2)')} AS j",
-        f"{text.parse_number('get(fields, 3)')} AS v",
+    tag, row, column, value = (F.get("fields", at) for at in range(4))
+    typed = lines.withColumn("fields", F.split("line_text", "\t")).withColumns(
+        {
+            "tag": tag,
+            "i": text.parse_integer(row),
+            "j": text.parse_integer(column),
+            "v": text.parse_number(value),
+        }
+    )
+    well_formed = F.expr("i IS NOT NULL AND j IS NOT NULL") & is_finite("v")
+    out_of_range = F.expr("i < 0 OR j < 0 OR i >= n_rows OR j >= n_cols")
+    kind = (
+        F.when(well_formed, F.when(out_of_range, "out_of_range").otherwise("cell"))
+        .when(text.is_blank(F.col("line_text")), "blank")
+        .otherwise("malformed")
     )
-    kind = f"""CASE WHEN {text.is_blank('line_text')} THEN 'blank'
-                    WHEN i IS NULL OR j IS NULL OR v IS NULL THEN 'malformed'
-                    WHEN i < 0 OR j < 0 OR i >= n_rows OR j >= n_cols THEN 'out_of_range'
-                    ELSE 'cell' END AS kind"""
-    kept = [name for name in lines.columns if name not in ("n_rows", "n_cols")]
-    return typed.selectExpr(*kept, text.evaluated_once(kind, "tag", "i", "j", "v"))
+    parsed = evaluated_once(kind.alias("kind"), "tag", "i", "j", "v")
+    return typed.select(*lines.columns, parsed).drop("n_rows", "n_cols")
 
 
 def parse_lines(lines: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -75,35 +86,38 @@ def parse_lines(lines: DataFrame, sizes: DataFrame) -> DataFrame:
     return _parse_bounded(balanced_join(lines, bounds, ["folder"], "left"))
 
 
-def _text_with_path(spark: SparkSession, paths: Sequence[str], whole: bool = False) -> DataFrame:
-    if not paths:
-        return spark.sql("SELECT '' AS path, '' AS line_text WHERE false")
-    raw = spark.read.text(list(paths), wholetext=whole, recursiveFileLookup=True)
-    return raw.selectExpr("_metadata.file_path AS path", "value AS line_text")
-
-
 def read_matrix(spark: SparkSession, folder: str, shape: Shape, tag: str) -> DataFrame:
     """The parsed lines of one matrix, in which a cell with another tag is of kind ``wrong_tag``."""
-    lines = _text_with_path(spark, [f"{folder}/data"]).selectExpr(
-        "*", f"{shape.rows}L AS n_rows", f"{shape.columns}L AS n_cols"
-    )
-    foreign = F.expr("kind = 'cell'") & (F.col("tag") != tag)
-    kind = F.when(foreign, "wrong_tag").otherwise(F.col("kind"))
-    return _parse_bounded(lines).withColumn("kind", kind)
+    bounds = {"n_rows": F.lit(shape.rows), "n_cols": F.lit(shape.columns)}
+    parsed = _parse_bounded(read_text(spark, [f"{folder}/data"]).withColumns(bounds))
+    kind = F.col("kind")
+    foreign = (kind == "cell") & (F.col("tag") != tag)
+    return parsed.withColumn("kind", F.when(foreign, "wrong_tag").otherwise(kind))
+
+
+def escaped_folder(root: str, name: str) -> str:
+    """A folder that ``read_folders`` calls ``name``, even if no folder could have that name."""
+    return f"{root}/{_ESCAPED}{quote(name, safe='')}"
+
+
+def _folder_name(spark: SparkSession, root: str) -> Column:
+    """The name of the folder in ``root`` that holds the file with the URI ``path``."""
+    depth = len(PurePosixPath(files.absolute_path(spark, root)).parents)
+    below_root = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/([^/]+)"
+    name = text.percent_decode(F.regexp_extract("path", below_root, 1))
+    unescaped = text.percent_decode(F.substr(name, F.lit(len(_ESCAPED) + 1)))
+    return F.when(name.startswith(_ESCAPED), unescaped).otherwise(name)
 
 
 def read_folders(spark: SparkSession, root: str) -> DataFrame:
     """``parse_lines`` for every matrix folder in ``root``; ``data`` and ``size`` may be missing."""
-    folders = [f"{root}/{name}" for name in files.child_names(spark, root)]
+    names, folder = files.child_names(spark, root), _folder_name(spark, root)
 
-    def present(part: str) -> list[str]:
-        return [f"{folder}/{part}" for folder in folders if files.exists(spark, f"{folder}/{part}")]
+    def read_part(part: str, whole: bool) -> DataFrame:
+        paths = [f"{root}/{name}/{part}" for name in names]
+        present = [path for path in paths if files.exists(spark, path)]
+        return read_text(spark, present, whole).withColumn("folder", folder)
 
-    def with_folder(rows: DataFrame) -> DataFrame:
-        folder = "substring_index(file_name, '/', 1) AS folder"
-        return name_files(rows, root).selectExpr(folder, *rows.columns)
-
-    sizes = with_folder(_text_with_path(spark, present("size"), whole=True)).selectExpr(
-        "folder", r"regexp_extract(line_text, r'\A[^\r\n]*', 0) AS size_line"
-    )
-    return parse_lines(with_folder(_text_with_path(spark, present("data"))), sizes)
+    first_line = F.regexp_extract("line_text", r"\A[^\r\n]*", 0).alias("size_line")
+    sizes = read_part("size", whole=True).select("folder", first_line)
+    return parse_lines(read_part("data", whole=False), sizes)

@@ -4,10 +4,7 @@ A line that starts with ``#`` is a header. For the rest of its file it moves eac
 field that contains the column's name; columns that it does not name stay where they were.
 """
 
-import re
-from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -72,12 +69,12 @@ def _layout_by_lookup(lines: DataFrame, headers: DataFrame) -> DataFrame:
     stretches = (
         headers.withColumns(_positions_named())
         .withColumns({name: F.last(name, ignorenulls=True).over(in_file) for name in POSITIONS})
-        .withColumn("next_header_no", F.lead("line_no").over(in_file))
-        .selectExpr("file_name AS header_file", "line_no AS header_no", "next_header_no", *POSITIONS)
+        .withColumn("next_no", F.lead("line_no").over(in_file))
+        .selectExpr("file_name AS header_file", "line_no AS header_no", "next_no", *POSITIONS)
     )
     applies = F.expr(
         "file_name = header_file AND line_no >= header_no"
-        " AND (next_header_no IS NULL OR line_no < next_header_no)"
+        " AND (next_no IS NULL OR line_no < next_no)"
     )
     return lines.join(F.broadcast(stretches), applies, "left")
 
@@ -163,15 +160,11 @@ def parse_files(splits: DataFrame, root: str, wanted: Column | None = None) -> T
     return Tape(typed.where(trade).select("file_name", *TRADE_COLUMNS), rejects_of(typed))
 
 
-def tape_files(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
-    """The file ``path`` or all files below it, or ``only`` some of their URIs, ``with_splits``."""
-    if only is None:
-        return with_splits(spark.read.text(path, recursiveFileLookup=True))
-    # The reader takes plain paths and would treat these characters as wildcards.
-    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in only]
-    return with_splits(spark.read.text(literal, recursiveFileLookup=True))
+def tape_files(spark: SparkSession, path: str) -> DataFrame:
+    """The file ``path``, all files below it or all that it matches, ``with_splits``."""
+    return with_splits(spark.read.text(path, recursiveFileLookup=True))
 
 
 def read_tape(spark: SparkSession, path: str, wanted: Column | None = None) -> Tape:
-    """``parse_files`` for the file ``path`` or for all files below it."""
+    """``parse_files`` for the ``tape_files`` at ``path``."""
     return parse_files(tape_files(spark, path), path, wanted)

@@ -6,6 +6,7 @@ then publishes one small manifest that names the current folders of every partit
 stops before that leaves the table as it was. One writer at a time is supported.
 """
 
+import copy
 import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -39,24 +40,14 @@ class Upsert:
 
 
 class StoredTable:
-    """The table at ``path``, partitioned by a date or an integer.
-
-    It is opened at its latest version, or for reading at an earlier ``version``.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        partition: str,
-        version: int | None = None,
-    ):
+    """The table at ``path``, partitioned by a date or an integer, at its latest version."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.partition = partition
-        self._manifest = self._load_manifest(version)
+        self._manifest = self._load_manifest()
 
     @property
     def version(self) -> int:
@@ -68,6 +59,12 @@ class StoredTable:
         """What writers recorded about their progress, committed together with the data."""
         return self._manifest.notes
 
+    def as_of(self, version: int) -> "StoredTable":
+        """The table as it was after that many commits, for reading."""
+        earlier = copy.copy(self)
+        earlier._manifest = self._load_manifest(version)
+        return earlier
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows; only the folders of ``partitions`` are opened if they are given."""
         folders = self.folders(partitions)
@@ -130,7 +127,7 @@ class StoredTable:
         }
         return sorted(written - set(self.folders()))
 
-    def _load_manifest(self, version: int | None) -> _Manifest:
+    def _load_manifest(self, version: int | None = None) -> _Manifest:
         names = files.child_names(self.spark, f"{self.path}/manifests")[:version]
         if not names:
             return _Manifest()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklab.sources.tables import SCHEMAS
+from ticklab.storage.scratch import scratch_scope
 
 
 class StreamJob(ABC):
@@ -39,14 +40,14 @@ class StreamJob(ABC):
             self.source(landing)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/checkpoint")
-            .foreachBatch(self.process)
+            .foreachBatch(self._run_batch)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def set_aside(self, rows: DataFrame, table: str, batch_id: int) -> None:
         """Write a batch's rows to a side table, replacing what a stopped attempt left there."""
-        rows.write.mode("overwrite").parquet(self.side_path(table, batch_id))
+        rows.write.mode("overwrite").parquet(f"{self.root}/{table}/batch={batch_id}")
 
-    def side_path(self, table: str, batch_id: int) -> str:
-        """The partition of a side table that belongs to a batch."""
-        return f"{self.root}/{table}/batch={batch_id}"
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.process(batch, batch_id)

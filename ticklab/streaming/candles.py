@@ -3,25 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ticklab.functions import ohlc
-from ticklab.functions.clock import CLOCK, Grid, epoch_ms
-from ticklab.functions.sql import aggregate
-from ticklab.jobs.candle_store import STATE_KEY, STATE_SCHEMA, dated
-from ticklab.jobs.tape import screen
+from ticklab.functions.clock import CLOCK, Grid, epoch_ms, millisecond
+from ticklab.jobs.candle_store import STATE_SCHEMA, dated, merged
 from ticklab.operators.candles import candle_states, finish
 from ticklab.operators.selection import MAIN_SESSION, Selection
 from ticklab.operators.trades import usable
-from ticklab.sources.lines import SPLIT_COLUMNS
-from ticklab.sources.tape import parse_splits
-from ticklab.storage.table import StoredTable
+from ticklab.sources.lines import with_splits
+from ticklab.sources.tape import parse_files
+from ticklab.storage.table import StoredTable, Upsert
 from ticklab.streaming.base import StreamJob
 
 
-def _merged(states: DataFrame) -> DataFrame:
-    return aggregate(states, STATE_KEY, *ohlc.OF_STATES)
-
-
 class LiveCandles(StreamJob):
     """Candles of several widths in ``<root>/candles``, revised by trades however late they are.
 
@@ -41,9 +35,9 @@ class LiveCandles(StreamJob):
         self.widths_ms, self.selection, self.grid = widths_ms, selection, grid
         self.candles = StoredTable(spark, f"{root}/candles", STATE_SCHEMA, "session_date")
 
-    def upsert(self, trades: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Merge selected trades into the table; returns their candle states and dates."""
-        return self.candles.merge(dated(candle_states(trades, self.widths_ms, self.grid)), _merged)
+    def upsert(self, trades: DataFrame) -> Upsert:
+        """Merge the candles of trades that are already selected into the table."""
+        return self.candles.upsert(dated(candle_states(trades, self.widths_ms, self.grid)), merged)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.upsert(self.selection.apply(usable(batch)))
@@ -57,12 +51,12 @@ class TapeCandles(LiveCandles):
 
     def source(self, landing: str) -> DataFrame:
         self._landing = landing
-        text = self.spark.readStream.text(landing, recursiveFileLookup=True)
-        return text.selectExpr(*SPLIT_COLUMNS)
+        return with_splits(self.spark.readStream.text(landing, recursiveFileLookup=True))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_splits(batch, self._landing)
-        self.upsert(screen(parsed, self.selection, self.side_path("rejects", batch_id)).output)
+        parsed = parse_files(batch, self._landing, self.selection.predicate())
+        self.set_aside(parsed.rejects, "rejects", batch_id)
+        self.upsert(parsed.trades)
 
 
 class ClosedCandles(StreamJob):
@@ -93,24 +87,24 @@ class ClosedCandles(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.table.notes.get("batch_id", -1):
             return
-        clock_ms = aggregate(batch, [], epoch_ms("max(received_at)")).first()[0]
+        (clock_ms,) = batch.agg(epoch_ms(F.max("received_at"))).first()
         if clock_ms is None:
             return
-        late = f"received_at > moment + INTERVAL '0.001' SECOND * {self.lateness_ms}"
+        late = F.expr("received_at - moment") > millisecond() * self.lateness_ms
         final_through = clock_ms - self.lateness_ms - self.width_ms
         if (published := self.table.notes.get("final_through")) is not None:
             # Even a feed that breaks its order cannot revise a published candle.
-            late += f" OR {CLOCK.start(epoch_ms('moment'), self.width_ms)} <= {published}"
+            late |= CLOCK.start(epoch_ms("moment"), self.width_ms) <= published
             final_through = max(final_through, published)
 
         trades = self.selection.apply(usable(batch))
         self.set_aside(trades.where(late), "late", batch_id)
-        arrived = dated(candle_states(trades.where(f"NOT ({late})"), [self.width_ms]))
-        self._publish(_merged(self._open().unionByName(arrived)), final_through, batch_id=batch_id)
+        arrived = dated(candle_states(trades.where(~late), [self.width_ms]))
+        self._publish(merged(self._open().unionByName(arrived)), final_through, batch_id=batch_id)
 
     def close_all(self) -> None:
         """Publish the open candles too, once the feed has ended and the query is stopped."""
-        last_start = aggregate(self._open(), [], "max(start_ms)").first()[0]
+        (last_start,) = self._open().agg(F.max("start_ms")).first()
         if last_start is not None:
             self._publish(self._open(), last_start)
 
@@ -118,9 +112,10 @@ class ClosedCandles(StreamJob):
         return self.table.read([self._OPEN]).drop("issue")
 
     def _publish(self, states: DataFrame, final_through: int, **notes: int) -> None:
-        issue = f"IF(start_ms <= {final_through}, {self.table.version + 1}, {self._OPEN}) AS issue"
-        rows = states.selectExpr("*", issue)
+        is_final = F.col("start_ms") <= final_through
+        issue = F.when(is_final, self.table.version + 1).otherwise(self._OPEN)
+        rows = states.withColumn("issue", issue)
         self.table.commit(rows, [self._OPEN], final_through=final_through, **notes)
 
     def read(self) -> DataFrame:
-        return finish(self.table.read().where(f"issue <> {self._OPEN}"))
+        return finish(self.table.read().where(F.col("issue") != self._OPEN))

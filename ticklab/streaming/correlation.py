@@ -6,6 +6,7 @@ from ticklab.operators import moments, pairs
 from ticklab.operators.candles import finish
 from ticklab.operators.pairs import PAIR
 from ticklab.operators.selection import MAIN_SESSION, Selection
+from ticklab.operators.skew import balanced_join
 from ticklab.operators.trades import usable
 from ticklab.storage.scratch import stage
 from ticklab.storage.table import StoredTable
@@ -30,20 +31,20 @@ class LiveCorrelations(LiveCandles):
         selection: Selection = MAIN_SESSION,
     ):
         super().__init__(spark, root, [width_ms], selection)
-        self.listed = stage(listed.select(*PAIR)).frame
+        self.listed = stage(listed.select(*PAIR))
         self.table = StoredTable(spark, f"{root}/correlations", SCHEMA, "session_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        revised, dates = self.upsert(self.selection.apply(usable(batch)))
-        key = [*PAIR, "session_date"]
-        sides = self.listed.selectExpr("*", "explode(array(sec1, sec2)) AS symbol")
-        affected = revised.join(sides, "symbol").select(*key).distinct()
+        revised = self.upsert(self.selection.apply(usable(batch)))
+        key, dates = [*PAIR, "session_date"], revised.partitions
+        traded = revised.changes.frame.select("symbol", "session_date").distinct()
+        affected = balanced_join(traded, pairs.by_symbol(self.listed), ["symbol"]).select(*key)
 
-        closes = finish(self.candles.read(dates)).select("symbol", "session_date", "bucket", "close")
+        bars = finish(self.candles.read(dates))
+        closes = bars.select("symbol", "session_date", "bucket", "close")
         aligned = pairs.align(closes, self.listed).join(affected, key, "semi")
-        fresh = pairs.summarise(aligned, ["session_date"]).selectExpr(
-            *key, f"{moments.CORRELATION} AS correlation", "n_returns"
-        )
+        summaries = pairs.summarise(aligned, ["session_date"])
+        fresh = summaries.select(*key, moments.correlation(), "n_returns")
         kept = self.table.read(dates).join(affected, key, "anti")
         self.table.commit(kept.unionByName(fresh), dates)
 

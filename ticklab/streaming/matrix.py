@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklab.functions.sql import finite
-from ticklab.jobs.product_store import CELL_SCHEMA, UNVERSIONED, replace_rows, shard_count, sharded
-from ticklab.matrix.cells import VERSIONED_SCHEMA, latest_values
+from ticklab.jobs import product_store as store
+from ticklab.matrix.cells import latest_values
 from ticklab.matrix.product import multiply_vector
 from ticklab.operators.skew import balanced_join
 from ticklab.sources.tables import SCHEMAS
@@ -34,26 +33,24 @@ class LiveProduct(StreamJob):
     ):
         super().__init__(spark, root)
         self.vector = stage(vector)
-        self.base = StoredTable(spark, f"{root}/base", CELL_SCHEMA, "shard")
-        self.changes = StoredTable(spark, f"{root}/changes", f"{VERSIONED_SCHEMA}, shard int", "shard")
+        self.base = StoredTable(spark, f"{root}/base", store.CELL_SCHEMA, "shard")
+        self.changes = StoredTable(spark, f"{root}/changes", store.CHANGE_SCHEMA, "shard")
         self.product = StoredTable(spark, f"{root}/product", SCHEMA, "shard")
         if not self.base.version:
             cells = stage(matrix)
-            shards = shards or shard_count(cells)
-            self.base.commit(sharded(cells.frame, shards), shards=shards)
+            shards = shards or store.shard_count(cells)
+            self.base.commit(store.sharded(cells.frame, shards), shards=shards)
         self.shards = self.base.notes["shards"]
         if not self.product.version:
             start = multiply_vector(self.base.read(), self.vector)
-            self.product.commit(sharded(start, self.shards), shards=self.shards)
+            self.product.commit(store.sharded(start, self.shards), shards=self.shards)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        valid = sharded(batch.where(finite("v")), self.shards)
-        applied, shards = self.changes.merge(valid, lambda cells: latest_values(cells, "shard"))
-        rows = stage(applied.select("i").distinct())
-        versions = self.base.read(shards).selectExpr("*", *UNVERSIONED)
-        versions = versions.unionByName(self.changes.read(shards))
+        rows, shards = store.upsert_cells(self.changes, batch, self.shards)
+        original = self.base.read(shards).selectExpr("*", *store.UNVERSIONED)
+        versions = original.unionByName(self.changes.read(shards))
         current = latest_values(balanced_join(versions, rows, ["i"], "semi")).where("v <> 0")
-        replace_rows(self.product, shards, rows, multiply_vector(current, self.vector))
+        store.replace_rows(self.product, shards, rows, multiply_vector(current, self.vector))
 
     def read(self) -> DataFrame:
         return self.product.read().drop("shard")

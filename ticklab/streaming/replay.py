@@ -1,16 +1,16 @@
 """Replaying stored history through a streaming job, to backfill its tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ticklab.functions.clock import epoch_seconds
-from ticklab.functions.sql import aggregate, hash_slot
+from ticklab.functions.hashing import hash_slot
+from ticklab.functions.numeric import floor_div
 from ticklab.sources.archive import restore_tape
 from ticklab.storage import files
 from ticklab.storage.scratch import scratch_path
 from ticklab.streaming.base import StreamJob
 
-ARRIVAL_ORDER = epoch_seconds("received_at")
-
 
 def _deliver(job: StreamJob, folder: str) -> None:
     """Move the prepared batches into a landing folder one by one, letting the job keep up."""
@@ -26,20 +26,24 @@ def _deliver(job: StreamJob, folder: str) -> None:
         query.stop()
 
 
-def replay_rows(job: StreamJob, rows: DataFrame, batches: int, order: str = ARRIVAL_ORDER) -> None:
-    """Feed all rows to a new job, in ``batches`` equal stretches of the number ``order``."""
-    low, high = aggregate(rows, [], f"min({order})", f"max({order})").first()
+def replay_rows(job: StreamJob, rows: DataFrame, batches: int, order: Column | None = None) -> None:
+    """Feed all rows to a new job, in ``batches`` equal stretches of the integer ``order``.
+
+    By default, that is the second in which a row was received.
+    """
+    position = epoch_seconds("received_at") if order is None else order.cast("bigint")
+    low, high = rows.agg(F.min(position), F.max(position)).first()
     if low is None:
         return
     folder = scratch_path(job.spark, "replay")
-    batch = f"floor((double({order}) - {low}D) / {(high - low) // batches + 1}D) AS batch"
-    rows.selectExpr("*", batch).write.partitionBy("batch").parquet(f"{folder}/prepared")
+    batch = floor_div(position - low, (high - low) // batches + 1)
+    rows.withColumn("batch", batch).write.partitionBy("batch").parquet(f"{folder}/prepared")
     _deliver(job, folder)
 
 
 def replay_tape(job: StreamJob, lines: DataFrame, batches: int) -> None:
     """Feed archived tape lines to a new job as whole files, in ``batches`` arbitrary groups."""
     folder = scratch_path(job.spark, "replay")
-    grouped = lines.selectExpr("*", f"{hash_slot('file_name', batches)} AS batch")
+    grouped = lines.withColumn("batch", hash_slot(batches, "file_name"))
     restore_tape(grouped, f"{folder}/prepared", by=["batch"])
     _deliver(job, folder)

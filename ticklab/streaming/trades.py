@@ -1,9 +1,10 @@
 """Live tables of single trades."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticklab.functions import ohlc
-from ticklab.functions.sql import aggregate, hash_slot
+from ticklab.functions.hashing import hash_slot
 from ticklab.operators.trades import unusable, usable
 from ticklab.storage.scratch import stage
 from ticklab.storage.table import StoredTable
@@ -29,18 +30,26 @@ class DistinctTrades(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.set_aside(unusable(batch), "rejects", batch_id)
-        messages = usable(batch).selectExpr("*", "to_date(moment) AS trade_date")
         distinct = stage(
-            aggregate(messages, self._KEY, "min(received_at) AS first_received_at"),
-            dates="collect_set(string(trade_date))",
+            usable(batch)
+            .withColumn("trade_date", F.to_date("moment"))
+            .groupBy(*self._KEY)
+            .agg(F.min("received_at").alias("first_received_at")),
+            dates=F.collect_set("trade_date").cast("array<string>"),
         )
         seen = self.table.read(distinct.facts["dates"])
         self.table.commit(distinct.frame.join(seen.hint("merge"), list(self._KEY), "anti"))
+        self.table.compact()
 
     def read(self) -> DataFrame:
         return self.table.read().drop("trade_date")
 
 
+def _newest_per_symbol(rows: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct(*rows.columns), "batch_id").alias("newest")
+    return rows.groupBy("symbol").agg(newest).select("newest.*")
+
+
 class PriceBoard(StreamJob):
     """Every symbol's last trade, and the open, high and low of its date, in ``<root>/board``.
 
@@ -61,25 +70,24 @@ class PriceBoard(StreamJob):
         self.shards = self.table.notes.get("shards", shards)
 
     def source(self, landing: str) -> DataFrame:
-        trades = usable(super().source(landing)).selectExpr("*", "unix_date(to_date(moment)) AS day")
-        return aggregate(
-            trades,
-            ["symbol"],
-            f"max({ohlc.TRADE}) AS latest",
-            "min(struct(-day, moment, deal_id, price)).price AS day_open",
-            "max(struct(day, price)).price AS day_high",
-            "min(struct(-day, price)).price AS day_low",
-        ).select("symbol", "latest.*", "day_open", "day_high", "day_low")
+        return (
+            usable(super().source(landing))
+            .withColumn("day", F.unix_date(F.to_date("moment")))
+            .groupBy("symbol")
+            .agg(
+                F.max(ohlc.trade()).alias("latest"),
+                F.expr("min(struct(-day, moment, deal_id, price)).price AS day_open"),
+                F.expr("max(struct(day, price)).price AS day_high"),
+                F.expr("min(struct(-day, price)).price AS day_low"),
+            )
+            .select("symbol", "latest.*", "day_open", "day_high", "day_low")
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        shard = hash_slot("symbol", self.shards)
-        changed = batch.selectExpr("*", f"{batch_id}L AS batch_id", f"{shard} AS shard")
-        newest = "max_by(struct(*), batch_id) AS newest"
-        self.table.merge(
-            changed,
-            lambda rows: aggregate(rows, ["symbol"], newest).select("newest.*"),
-            shards=self.shards,
+        changed = batch.withColumns(
+            {"batch_id": F.lit(batch_id).cast("bigint"), "shard": hash_slot(self.shards, "symbol")}
         )
+        self.table.upsert(changed, _newest_per_symbol, shards=self.shards)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("batch_id", "shard")
