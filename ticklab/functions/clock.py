@@ -59,12 +59,16 @@ def within_dates(moment: ColumnOrName, first: dt.date, last: dt.date) -> Column:
     return as_column(moment).between(moment_literal(first), moment_literal(last_moment))
 
 
+def on_the_minute(moment: ColumnOrName) -> Column:
+    """Whether a moment is the very first instant of its minute."""
+    return F.extract(F.lit("SECOND"), moment) == 0
+
+
 def within_hours(moment: ColumnOrName, open_ms: Column | int, close_ms: Column | int) -> Column:
     """An inclusive range of the time of day; both limits are whole minutes after midnight."""
     since_open = F.pmod(epoch_seconds(moment) * SECOND_MS - open_ms, DAY_MS)
     length = close_ms - open_ms
-    on_the_minute = F.extract(F.lit("SECOND"), moment) == 0
-    return (since_open < length) | ((since_open == length) & on_the_minute)
+    return (since_open < length) | ((since_open == length) & on_the_minute(moment))
 
 
 def parse_date(yyyymmdd: int) -> dt.date:
@@ -91,7 +95,7 @@ class Grid:
     start each session at a different offset.
     """
 
-    origin_ms: int = 0
+    origin_ms: Column | int = 0
     daily: bool = False
 
     def start(self, ms: Column, width_ms: Column | int) -> Column:
@@ -103,8 +107,7 @@ class Grid:
         return floor_div(self._elapsed(ms), width_ms)
 
     def _elapsed(self, ms: Column) -> Column:
-        position = F.pmod(ms, DAY_MS) if self.daily else ms
-        return position - self.origin_ms if self.origin_ms else position
+        return (F.pmod(ms, DAY_MS) if self.daily else ms) - self.origin_ms
 
 
 CLOCK = Grid()

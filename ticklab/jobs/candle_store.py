@@ -13,7 +13,7 @@ from ticklab.operators.candles import STATE_KEY, candle_states, candles, finish,
 from ticklab.operators.selection import MAIN_SESSION, Selection
 from ticklab.operators.trades import latest_versions, usable
 from ticklab.sinks.layout import write_table
-from ticklab.storage.scratch import scratch_scope
+from ticklab.storage.scratch import scratch_scope, stage
 from ticklab.storage.table import StoredTable
 
 STATE_SCHEMA = (
@@ -59,7 +59,7 @@ class CandleStore:
             trades = self.selection.apply(usable(deliveries.rows))
             with scratch_scope():
                 self.table.upsert(
-                    dated(candle_states(trades, [self.width_ms], extra=counted)),
+                    stage(dated(candle_states(trades, [self.width_ms], extra=counted))).frame,
                     lambda states: merged(states, *combined),
                     deliveries=deliveries.done,
                 )

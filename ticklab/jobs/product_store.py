@@ -31,8 +31,8 @@ def sharded(rows: DataFrame, shards: int) -> DataFrame:
 def upsert_cells(table: StoredTable, changes: DataFrame, shards: int) -> tuple[Sized, list[str]]:
     """Keep the latest finite value per position; returns the touched rows and their shards."""
     valid = sharded(changes.where(is_finite("v")), shards)
-    applied = table.upsert(valid, lambda versions: latest_values(versions, "shard"))
-    return stage(applied.changes.frame.select("i").distinct()), applied.partitions
+    touched = table.upsert(valid, lambda versions: latest_values(versions, "shard"))
+    return stage(valid.select("i").distinct()), touched
 
 
 def replace_rows(

@@ -1,25 +1,32 @@
-"""Building candles for a batch of submitted parameter sets."""
+"""Building candles for a batch of submitted parameter sets.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+The valid runs become rows that are joined to the trades by symbol. A pattern is tried once per
+symbol rather than once per trade, and the number of scans does not depend on the number of runs.
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import batched
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ticklab.functions import ohlc
-from ticklab.functions.clock import epoch_ms, moment_at
+from ticklab.functions import clock, ohlc
+from ticklab.functions.clock import DAY_MS, MINUTE_MS, Grid
+from ticklab.functions.columns import each_of
+from ticklab.functions.numeric import floor_div
 from ticklab.jobs.result import JobResult
-from ticklab.operators.candles import checked_widths
+from ticklab.operators.candles import candle_states, checked_widths
 from ticklab.operators.selection import WHOLE_MARKET, Selection, whole_match
+from ticklab.operators.skew import balanced_join
 from ticklab.operators.trades import usable
 from ticklab.sinks.layout import write_quarantine, write_table
+from ticklab.sources.tables import from_records
 
-RUNS_PER_SCAN = 32
-
-_REFUSED_SCHEMA = pa.schema([("run_id", pa.int64()), ("reason", pa.string())])
+_RUN_SCHEMA = (
+    "run_id bigint, pattern string, first_day int, last_day int, open_ms bigint, close_ms bigint,"
+    " origin_ms bigint, daily boolean, width_ms bigint"
+)
 _CANDLE_SCHEMA = (
     "run_id bigint, symbol string, start timestamp_ntz, open double, high double, low double,"
     " close double"
@@ -31,43 +38,67 @@ class Run:
     """A valid set of parameters."""
 
     selection: Selection
+    grid: Grid
     width_ms: int
-    anchor: str
 
     @classmethod
     def from_row(cls, row: Row) -> "Run":
         """Fill in the defaults; a ``ValueError`` says why the run must be refused."""
         limits = {name: row[name] for name in ("date_from", "date_to", "time_from", "time_to")}
         limits["pattern"] = row["symbol_pattern"]
-        selection = Selection(
-            **{
-                name: getattr(WHOLE_MARKET, name) if value is None else value
-                for name, value in limits.items()
-            }
-        )
-        anchor = "session" if row["anchor"] is None else row["anchor"]
+        given = {name: value for name, value in limits.items() if value is not None}
+        selection = replace(WHOLE_MARKET, **given)
         whole_match(selection.pattern)
-        selection.grid(anchor)
-        return cls(selection, *checked_widths([row["width_ms"]]), anchor)
-
-    def bucket_start(self) -> Column:
-        """Where this run's candle for a trade at ``at_ms`` starts; null if it skips the trade."""
-        start = self.selection.grid(self.anchor).start(F.col("at_ms"), self.width_ms)
-        return F.when(self.selection.predicate(), start)
-
+        grid = selection.grid("session" if row["anchor"] is None else row["anchor"])
+        return cls(selection, grid, *checked_widths([row["width_ms"]]))
+
+    def as_record(self, run_id: int) -> tuple:
+        """The run as a row of plain numbers."""
+        limits = self.selection
+        days = map(clock.epoch_day, (limits.first_day, limits.last_day))
+        hours, grid = (limits.open_ms, limits.close_ms), (self.grid.origin_ms, self.grid.daily)
+        return run_id, whole_match(limits.pattern), *days, *hours, *grid, self.width_ms
+
+
+def _single_trades(trades: DataFrame) -> DataFrame:
+    """Each trade as a candle state of its own."""
+    states = trades.select("symbol", ohlc.trade(), "price", "price", ohlc.trade())
+    return states.toDF("symbol", "opening", "high", "low", "closing")
+
+
+def _minutes(trades: DataFrame) -> DataFrame:
+    """States that no limit cuts through: a session may end on the first instant of a minute."""
+    marked = trades.withColumn("first_instant", clock.on_the_minute("moment"))
+    return candle_states(marked, [MINUTE_MS], by=["first_instant"]).drop("width_ms")
+
+
+def _build(trades: DataFrame, runs: Mapping[Run, int], whole_minutes: bool) -> DataFrame:
+    """The candles of some runs, given with their ids."""
+    first_day = min(run.selection.first_day for run in runs)
+    last_day = max(run.selection.last_day for run in runs)
+    trades = trades.where(clock.within_dates("moment", first_day, last_day))
+
+    records = [run.as_record(run_id) for run, run_id in runs.items()]
+    patterns = sorted({pattern for _, pattern, *_ in records})
+    symbols = trades.select("symbol").distinct().withColumn("pattern", each_of(patterns, "string"))
+    runs_by_symbol = balanced_join(
+        symbols.where("symbol RLIKE pattern"),
+        from_records(trades.sparkSession, records, _RUN_SCHEMA),
+        ["pattern"],
+    )
 
-def _build(trades: DataFrame, runs: Sequence[tuple[Run, list[int]]]) -> DataFrame:
-    """The candles of several distinct runs from one scan, repeated for each of a run's ids."""
-    starts = F.array(*(run.bucket_start() for run, _ in runs))
-    ids = F.lit([run_ids for _, run_ids in runs]).cast("array<array<bigint>>")
+    states = _minutes(trades) if whole_minutes else _single_trades(trades)
+    timed = states.withColumn("at_ms", clock.epoch_ms("opening.moment"))
+    at_ms, origin_ms, width_ms = map(F.col, ("at_ms", "origin_ms", "width_ms"))
+    by_session, by_date = (Grid(origin_ms, daily).start(at_ms, width_ms) for daily in (True, False))
     return (
-        trades.withColumn("at_ms", epoch_ms("moment"))
-        .select("*", F.posexplode(starts).alias("run", "start_ms"))
-        .where("start_ms IS NOT NULL")
-        .groupBy("start_ms", "run", "symbol")
-        .agg(*ohlc.of_trades())
-        .withColumn("run_id", F.explode(F.get(ids, "run")))
-        .select("run_id", "symbol", moment_at("start_ms").alias("start"), *ohlc.prices())
+        balanced_join(timed, runs_by_symbol, ["symbol"])
+        .where(floor_div(at_ms, DAY_MS).between(F.col("first_day"), F.col("last_day")))
+        .where(clock.within_hours("opening.moment", F.col("open_ms"), F.col("close_ms")))
+        .withColumn("start_ms", F.when(F.col("daily"), by_session).otherwise(by_date))
+        .groupBy("start_ms", "run_id", "symbol")
+        .agg(*ohlc.of_states())
+        .select("run_id", "symbol", clock.moment_at("start_ms").alias("start"), *ohlc.prices())
     )
 
 
@@ -75,20 +106,25 @@ def build_runs(deals: DataFrame, submissions: DataFrame, output: str) -> JobResu
     """Write each valid run's candles to ``<output>/candles/run_id=<id>``.
 
     Refused runs go to ``<output>/refused`` with the reason. The submissions are configuration and
-    are read on the client, so that each pattern is compiled once. Runs with equal parameters are
-    computed once, and one scan of the trades serves ``RUNS_PER_SCAN`` runs.
+    are checked on the client. Runs with equal parameters are computed once.
     """
     spark = deals.sparkSession
-    ids_by_run: dict[Run, list[int]] = {}
-    refused = []
+    runs: dict[Run, int] = {}
+    copies, refused = [], []
     for row in submissions.toLocalIterator():
         try:
-            ids_by_run.setdefault(Run.from_row(row), []).append(row["run_id"])
+            copies.append((runs.setdefault(Run.from_row(row), row["run_id"]), row["run_id"]))
         except ValueError as error:
-            refused.append({"run_id": row["run_id"], "reason": str(error)})
-    report = spark.createDataFrame(pa.Table.from_pylist(refused, _REFUSED_SCHEMA)).coalesce(1)
+            refused.append((row["run_id"], str(error)))
+    report = from_records(spark, refused, "run_id bigint, reason string").frame.coalesce(1)
     rejected = write_quarantine(report, f"{output}/refused")
 
-    scans = [_build(usable(deals), runs) for runs in batched(ids_by_run.items(), RUNS_PER_SCAN)]
-    bars = reduce(DataFrame.unionByName, scans or [spark.createDataFrame([], _CANDLE_SCHEMA)])
+    parts = [from_records(spark, [], _CANDLE_SCHEMA).frame]
+    for whole_minutes in (True, False):
+        alike = {run: runs[run] for run in runs if (run.width_ms % MINUTE_MS == 0) == whole_minutes}
+        if alike:
+            parts.append(_build(usable(deals), alike, whole_minutes))
+    ids = from_records(spark, copies, "run_id bigint, submitted_id bigint")
+    bars = balanced_join(reduce(DataFrame.unionByName, parts), ids, ["run_id"])
+    bars = bars.withColumn("run_id", F.col("submitted_id")).drop("submitted_id")
     return JobResult(write_table(bars, f"{output}/candles", "run_id"), rejected)

@@ -3,18 +3,21 @@
 ``partitions`` is the number of tasks that write the result; it never changes the rows.
 """
 
+import math
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklab.functions.clock import Grid
 from ticklab.functions.columns import each_of
 from ticklab.jobs.result import JobResult
 from ticklab.operators import correlation, tiles
-from ticklab.operators.candles import candles, checked_widths, closes_by_width
-from ticklab.operators.pairs import PAIR, pairs_named
+from ticklab.operators.candles import at_widths, candle_states, checked_widths, closes_of, finish
+from ticklab.operators.pairs import PAIR, align, pairs_named
 from ticklab.operators.selection import OPENING_PAIR, WHOLE_MARKET, Selection
 from ticklab.operators.trades import usable
 from ticklab.sinks.candle_text import read_candle_lines, write_candles
@@ -37,12 +40,18 @@ TRADE_TABLE_SCHEMA = (
 _FEW_SYMBOLS = 8
 
 
-def _read(
-    spark: SparkSession, source: str, output: str, selection: Selection
-) -> tuple[DataFrame, int]:
-    """The selected trades, and the number of malformed lines that went to the quarantine."""
-    parsed = tape.read_tape(spark, source, selection.predicate())
-    return parsed.trades, write_quarantine(parsed.rejects, f"{output}/rejects")
+def parse_to_candles(
+    splits: DataFrame, root: str, selection: Selection, widths_ms: Sequence[int], grid: Grid
+) -> tuple[DataFrame, DataFrame]:
+    """The candle states of the selected trades in some tape files, and the malformed lines.
+
+    Trades are aggregated by the tasks that parse them, and are never stored one by one.
+    """
+    widths = checked_widths(widths_ms)
+    base_width = math.gcd(*widths)
+    condense = partial(candle_states, widths_ms=[base_width], grid=grid, by=["reject"])
+    parsed = tape.parse_files(splits, root, selection.predicate(), condense)
+    return at_widths(parsed.trades, base_width, widths, grid), parsed.rejects
 
 
 def build_session_candles(
@@ -57,10 +66,10 @@ def build_session_candles(
 
     The result holds the lines as read back.
     """
-    widths = checked_widths([width_ms])
-    trades, rejected = _read(spark, source, output, selection)
-    bars = candles(trades, widths, selection.grid("session"))
-    write_candles(bars, f"{output}/candles", partitions)
+    splits, grid = tape.tape_files(spark, source), selection.grid("session")
+    states, rejects = parse_to_candles(splits, source, selection, [width_ms], grid)
+    rejected = write_quarantine(rejects, f"{output}/rejects")
+    write_candles(finish(states, grid), f"{output}/candles", partitions)
     return JobResult(read_candle_lines(spark, f"{output}/candles"), rejected)
 
 
@@ -72,10 +81,11 @@ def build_multi_width_candles(
     selection: Selection = OPENING_PAIR,
     partitions: int | None = None,
 ) -> JobResult:
-    """Write candles of several widths on one grid across days as Parquet to ``<output>/candles``."""
-    widths, grid = checked_widths(widths_ms), selection.grid("global")
-    trades, rejected = _read(spark, source, output, selection)
-    bars = candles(trades, widths, grid).drop("session_date")
+    """Write candles of several widths, on one grid across days, to ``<output>/candles``."""
+    splits, grid = tape.tape_files(spark, source), selection.grid("global")
+    states, rejects = parse_to_candles(splits, source, selection, widths_ms, grid)
+    rejected = write_quarantine(rejects, f"{output}/rejects")
+    bars = finish(states, grid).drop("session_date")
     if partitions is not None:
         bars = deal_out(bars, partitions, "symbol", "width_ms", "bucket")
     return JobResult(write_table(bars, f"{output}/candles"), rejected)
@@ -88,7 +98,7 @@ def _correlate_all(
     if not shifts and len(symbols) <= _FEW_SYMBOLS:
         listed = pairs_named(spark, symbols)
         expected = listed.frame.withColumn("width", each_of(widths))
-        found = correlation.listed_pair_correlations(closes, listed)
+        found = correlation.aligned_correlations(align(closes, listed), ["width"])
         return expected.join(found, [*PAIR, "width"], "left").fillna(0, "n_returns")
     members = tiles.members_named(spark, symbols)
     roll_call = members.select("symbol", each_of(widths).alias("width"))
@@ -112,9 +122,10 @@ def correlate_returns(
     """
     if selection.symbols is None:
         raise ValueError("the correlation job needs a list of symbols")
-    widths, grid = checked_widths(widths_ms), selection.grid("global")
-    trades, rejected = _read(spark, source, output, selection)
-    closes = closes_by_width(trades, widths, grid)
+    splits, grid = tape.tape_files(spark, source), selection.grid("global")
+    states, rejects = parse_to_candles(splits, source, selection, widths_ms, grid)
+    rejected = write_quarantine(rejects, f"{output}/rejects")
+    closes, widths = closes_of(states, grid), checked_widths(widths_ms)
     result = stage(_correlate_all(closes, selection.symbols, widths, shifts)).frame
     write_correlations(result, output, partitions)
     return JobResult(result, rejected)

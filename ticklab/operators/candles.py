@@ -5,9 +5,10 @@ partitioning. Every aggregate combines before the shuffle: a busy symbol or inte
 per candle and task.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ticklab.functions import clock, ohlc
@@ -21,44 +22,45 @@ STATE_KEY = ("start_ms", "width_ms", "symbol")
 """What identifies a candle state; ``start_ms`` counts from 1970."""
 
 
-def checked_widths(widths_ms: Iterable[int | None]) -> list[int]:
-    """The distinct widths in rising order; each must be at least one millisecond."""
+def checked_widths(widths_ms: Iterable[int | None], base_width_ms: int = 1) -> list[int]:
+    """The distinct widths in rising order; each must be a positive multiple of the base width."""
     widths = list(widths_ms)
     if not widths or any(width is None or width < 1 for width in widths):
         raise ValueError(f"candle widths must be at least 1 ms, not {widths}")
+    if any(width % base_width_ms for width in widths):
+        raise ValueError(f"widths {widths} are not all multiples of {base_width_ms} ms")
     return sorted(set(widths))
 
 
-def _fold(
-    rows: DataFrame, at_ms: Column, widths: Sequence[int], grid: Grid, aggregates: Sequence[Column]
-) -> DataFrame:
+def _by_candle(
+    rows: DataFrame, at_ms: Column, widths: Sequence[int], grid: Grid, by: Sequence[str] = ()
+) -> GroupedData:
     width = F.lit(widths[0]).cast("bigint") if len(widths) == 1 else each_of(widths)
-    return (
-        rows.withColumn("at_ms", at_ms)
-        .withColumn("width_ms", width)
-        .withColumn("start_ms", grid.start(F.col("at_ms"), F.col("width_ms")))
-        .groupBy(*STATE_KEY)
-        .agg(*aggregates)
-    )
+    start_ms = grid.start(F.col("at_ms"), F.col("width_ms")).alias("start_ms")
+    repeated = rows.withColumn("at_ms", at_ms).withColumn("width_ms", width)
+    return repeated.groupBy(start_ms, "width_ms", "symbol", *by)
 
 
 def candle_states(
-    trades: DataFrame, widths_ms: Iterable[int], grid: Grid = CLOCK, extra: Sequence[Column] = ()
+    trades: DataFrame,
+    widths_ms: Iterable[int],
+    grid: Grid = CLOCK,
+    extra: Sequence[Column] = (),
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Mergeable candle states per ``STATE_KEY``, from one scan of the trades.
+    """Mergeable candle states per ``STATE_KEY`` and columns ``by``, from one scan of the trades.
 
-    ``extra`` are further aggregates over each candle's trades. Without them, and if all widths are
-    multiples of the narrowest, only that one is built from trades and the rest are rolled up.
+    ``extra`` are further aggregates over each candle's trades. For plain candles whose widths are
+    all multiples of the narrowest, only that one is built from trades and the rest are rolled up.
     """
     narrowest, *wider = widths = checked_widths(widths_ms)
-    if any(ms % SECOND_MS for ms in (*widths, grid.origin_ms)):
+    if wider and not (extra or by) and math.gcd(*widths) == narrowest:
+        return at_widths(candle_states(trades, [narrowest], grid), narrowest, widths, grid)
+    if math.gcd(*widths, grid.origin_ms) % SECOND_MS:
         at_ms = clock.epoch_ms("moment")
     else:
         at_ms = clock.epoch_seconds("moment") * SECOND_MS
-    if extra or not wider or any(width % narrowest for width in wider):
-        return _fold(trades, at_ms, widths, grid, [*ohlc.of_trades(), *extra])
-    base = _fold(trades, at_ms, [narrowest], grid, ohlc.of_trades())
-    return base.unionByName(roll_up(base, narrowest, wider, grid))
+    return _by_candle(trades, at_ms, widths, grid, by).agg(*ohlc.of_trades(), *extra)
 
 
 def roll_up(
@@ -69,10 +71,19 @@ def roll_up(
     extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Merge candle states of one width into multiples of that width on the same grid."""
-    widths = checked_widths(widths_ms)
-    if any(width % base_width_ms for width in widths):
-        raise ValueError(f"widths {widths} are not all multiples of {base_width_ms} ms")
-    return _fold(states, F.col("start_ms"), widths, grid, [*ohlc.of_states(), *extra])
+    widths = checked_widths(widths_ms, base_width_ms)
+    return _by_candle(states, F.col("start_ms"), widths, grid).agg(*ohlc.of_states(), *extra)
+
+
+def at_widths(
+    states: DataFrame, base_width_ms: int, widths_ms: Sequence[int], grid: Grid = CLOCK
+) -> DataFrame:
+    """``roll_up`` that passes the states on as they are if their own width is asked for."""
+    wider = [width for width in widths_ms if width != base_width_ms]
+    if not wider:
+        return states
+    rolled_up = roll_up(states, base_width_ms, wider, grid)
+    return states.unionByName(rolled_up) if base_width_ms in widths_ms else rolled_up
 
 
 def finish(states: DataFrame, grid: Grid = CLOCK) -> DataFrame:
@@ -111,20 +122,17 @@ def candles(
     return finish(candle_states(trades, widths_ms, grid, extra), grid)
 
 
-def closes_by_width(trades: DataFrame, widths_ms: Iterable[int], grid: Grid = CLOCK) -> DataFrame:
-    """Each symbol's last price per bucket: ``width``, ``symbol``, ``bucket`` and ``close``."""
+def closes_of(states: DataFrame, grid: Grid = CLOCK) -> DataFrame:
+    """The last price of each candle state: ``width``, ``symbol``, ``bucket`` and ``close``."""
     if grid.daily:
         raise ValueError("a series of closes needs bucket numbers that run on across days")
-    return (
-        candle_states(trades, widths_ms, grid)
-        .withColumn("bucket", grid.bucket(F.col("start_ms"), F.col("width_ms")))
-        .selectExpr("width_ms AS width", "symbol", "bucket", "closing.price AS close")
-    )
+    numbered = states.withColumn("bucket", grid.bucket(F.col("start_ms"), F.col("width_ms")))
+    return numbered.selectExpr("width_ms AS width", "symbol", "bucket", "closing.price AS close")
 
 
 def closes(trades: DataFrame, width_ms: int) -> DataFrame:
     """Each symbol's last price per clock interval: ``symbol``, ``bucket`` and ``close``."""
-    return closes_by_width(trades, [width_ms]).drop("width")
+    return closes_of(candle_states(trades, [width_ms])).drop("width")
 
 
 def session_window() -> WindowSpec:

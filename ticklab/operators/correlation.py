@@ -18,7 +18,7 @@ from ticklab.operators import moments, pairs, tiles
 from ticklab.operators.candles import session_window
 from ticklab.operators.pairs import PAIR
 from ticklab.operators.series import SEGMENT_SPAN, pack, segmented
-from ticklab.storage.scratch import Sized, stage
+from ticklab.storage.scratch import stage
 
 # Pairs are matched in batches of about this many intervals, which keeps the arrays in cache.
 _BATCH_CELLS = 1 << 17
@@ -89,10 +89,6 @@ def _return_kernel(tile: tiles.Tile) -> tuple[np.ndarray, dict[str, np.ndarray]]
     return kept, {name: column[kept] for name, column in results.items()}
 
 
-def _series_columns(closes: DataFrame) -> list[str]:
-    return [name for name in closes.columns if name not in ("symbol", "bucket", "close")]
-
-
 def segment_summaries(
     closes: DataFrame,
     members: DataFrame | None = None,
@@ -108,7 +104,8 @@ def segment_summaries(
     ``members``, all symbols with a close form one group and every pair gets a row. With them, pairs
     without a match appear only for the symbols (and widths) in ``roll_call``.
     """
-    by, shifts = _series_columns(closes), sorted(set(shifts))
+    by = [name for name in closes.columns if name not in ("symbol", "bucket", "close")]
+    shifts = sorted(set(shifts))
     # Near a border, a close is also needed in the segment of the closes that it is matched with.
     homes = F.array(*(floor_div(F.col("bucket") - shift, span) for shift in {0, *shifts}))
     placed = closes.withColumn("segment", F.explode(F.array_distinct(homes)))
@@ -129,11 +126,9 @@ def correlations(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return moments.chain(summaries, keys).select(*keys, moments.correlation(), "n_returns")
 
 
-def listed_pair_correlations(closes: DataFrame, listed: DataFrame | Sized) -> DataFrame:
-    """``correlations`` for an explicit list of pairs; one without a shared interval has no row."""
-    by = _series_columns(closes)
-    aligned = segmented(pairs.align(closes, listed))
-    return correlations(pairs.summarise(aligned, [*by, "segment"]), by)
+def aligned_correlations(aligned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``correlations`` of aligned closes; a pair without a shared interval has no row."""
+    return correlations(pairs.summarise(segmented(aligned), [*by, "segment"]), by)
 
 
 def reliable(pair_correlations: DataFrame, min_returns: int) -> DataFrame:

@@ -4,17 +4,20 @@ A close is copied once per pair of its symbol, so these suit symbols with few pa
 groups, ``correlation`` gives the summaries without forming the paired series.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ticklab.functions.numeric import pearson, relative_change
+from ticklab.functions.columns import each_of
+from ticklab.functions.numeric import floor_div, pearson, relative_change
+from ticklab.operators.candles import checked_widths
 from ticklab.operators.moments import SIDES
-from ticklab.operators.series import SEGMENT_SPAN, look_back
+from ticklab.operators.series import SEGMENT_SPAN, look_back, segmented
 from ticklab.operators.skew import balanced_join
+from ticklab.sources.tables import from_records
 from ticklab.storage.scratch import Sized, sized
 
 PAIR = ("sec1", "sec2")
@@ -22,16 +25,16 @@ PAIR = ("sec1", "sec2")
 
 def pairs_named(spark: SparkSession, symbols: Sequence[str]) -> Sized:
     """The pairs of a short list of symbols that a user gave."""
-    listed = [dict(zip(PAIR, pair)) for pair in combinations(sorted(set(symbols)), 2)]
-    table = pa.Table.from_pylist(listed, pa.schema((name, pa.string()) for name in PAIR))
-    return Sized(spark.createDataFrame(table), table.num_rows, table.nbytes)
+    return from_records(spark, combinations(sorted(set(symbols)), 2), "sec1 string, sec2 string")
 
 
-def by_symbol(pairs: DataFrame | Sized) -> Sized:
-    """Each pair twice, once under the ``symbol`` of either side."""
+def with_pairs(rows: DataFrame, pairs: DataFrame | Sized) -> DataFrame:
+    """Repeat each row for every pair of its ``symbol``; other shared columns must agree too."""
     pairs = sized(pairs)
+    shared = [name for name in pairs.frame.columns if name in rows.columns]
+    sides = pairs.frame.select(*PAIR, *shared, F.explode(F.array(*PAIR)).alias("symbol"))
     # Each symbol of a pair now occurs three times.
-    return pairs.repeated(pairs.frame.select(*PAIR, F.explode(F.array(*PAIR)).alias("symbol")), 3)
+    return balanced_join(rows, pairs.repeated(sides, 3), ["symbol", *shared])
 
 
 def align(closes: DataFrame, pairs: DataFrame | Sized, how: str = "inner") -> DataFrame:
@@ -44,7 +47,7 @@ def align(closes: DataFrame, pairs: DataFrame | Sized, how: str = "inner") -> Da
         raise ValueError(f"how must be 'inner' or 'full', not {how!r}")
     interval = [name for name in closes.columns if name not in ("symbol", "close")]
     aligned = (
-        balanced_join(closes, by_symbol(pairs), ["symbol"])
+        with_pairs(closes, pairs)
         .groupBy(*PAIR, *interval)
         .agg(
             F.expr("max(close) FILTER (WHERE symbol = sec1) AS close1"),
@@ -54,6 +57,40 @@ def align(closes: DataFrame, pairs: DataFrame | Sized, how: str = "inner") -> Da
     return aligned.dropna(subset=["close1", "close2"]) if how == "inner" else aligned
 
 
+def align_widths(
+    closes: DataFrame, pairs: DataFrame | Sized, base_width_ms: int, widths_ms: Sequence[int]
+) -> DataFrame:
+    """The inner ``align`` per ``width``, shuffling only the closes of the base width.
+
+    A pair's closes are merged in time order, each with the latest close of either side. The last
+    row of a wider interval then holds both its closes. A window spans the widths' least common
+    multiple, so choose widths that divide an hour or a day.
+    """
+    factors = [width // base_width_ms for width in checked_widths(widths_ms, base_width_ms)]
+    series = Window.partitionBy("segment", *PAIR).orderBy("bucket")
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    context = {"next_bucket": F.lead("bucket").over(series)}
+    for side in SIDES:
+        for name in ("bucket", "close"):
+            own = F.when(F.col("symbol") == F.col(f"sec{side}"), F.col(name))
+            context[f"{name}{side}"] = F.last(own, ignorenulls=True).over(so_far)
+    return (
+        with_pairs(segmented(closes, math.lcm(*factors)), pairs)
+        .withColumns(context)
+        .withColumn("factor", each_of(factors))
+        .withColumn("first_bucket", F.expr("bucket - pmod(bucket, factor)"))
+        .where("bucket1 >= first_bucket AND bucket2 >= first_bucket")
+        .where("next_bucket IS NULL OR next_bucket >= first_bucket + factor")
+        .select(
+            *PAIR,
+            (F.col("factor") * base_width_ms).alias("width"),
+            floor_div("bucket", F.col("factor")).alias("bucket"),
+            "close1",
+            "close2",
+        )
+    )
+
+
 def _with_returns(aligned: DataFrame, series: WindowSpec) -> DataFrame:
     """Add ``previous_bucket`` and, per side, the previous close and the return since then."""
     previous = {f"previous{side}": F.lag(f"close{side}").over(series) for side in SIDES}

@@ -28,6 +28,8 @@ SALTS = ("left_salt", "right_salt")
 # without salt, which bounds the list of hot keys that is broadcast.
 _SALTED_KEYS = 10_000
 
+_TINY_ROWS = 20_000
+
 
 def setting(spark: SparkSession, name: str) -> int:
     """The value of one of the library's session settings."""
@@ -59,6 +61,11 @@ def broadcast_if_small(side: Sized) -> DataFrame:
     return F.broadcast(side.frame) if fits_broadcast(side) else side.frame.hint("merge")
 
 
+def gathered_if_tiny(lookup: Sized) -> DataFrame:
+    """A lookup table of a few rows in one partition, where it is grouped without shuffles."""
+    return lookup.frame.coalesce(1) if lookup.rows <= _TINY_ROWS else lookup.frame
+
+
 def hot_keys(counts: DataFrame, keys: Sequence[str], split_right: bool) -> Sized:
     """Into how many parts to cut each side of the keys that are too heavy for one task.
 

@@ -72,8 +72,10 @@ PROFILE_WIDTHS = (5, 10, 100, 1_000, 10_000, MINUTE_MS, 10 * MINUTE_MS, HOUR_MS)
 
 def correlation_by_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the correlation of related contracts grows with the candle width, to choose a width."""
-    closes = candles.closes_by_width(session_trades(spark, data_dir), PROFILE_WIDTHS)
-    found = correlation.listed_pair_correlations(closes, related_pairs(spark, data_dir))
+    narrowest = min(PROFILE_WIDTHS)
+    closes, related = session_closes(spark, data_dir, narrowest), related_pairs(spark, data_dir)
+    aligned = pairs.align_widths(closes, related, narrowest, PROFILE_WIDTHS)
+    found = correlation.aligned_correlations(aligned, ["width"])
     return correlation.profile_by_width(correlation.reliable(found, MIN_RETURNS), PROFILE_WIDTHS)
 
 
@@ -173,8 +175,9 @@ MARKET_WIDTHS = (5 * MINUTE_MS, HOUR_MS)
 
 def market_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return correlation of every pair of traded symbols, at five minutes and at one hour."""
-    closes = candles.closes_by_width(session_trades(spark, data_dir), MARKET_WIDTHS)
-    return correlation.correlations(correlation.segment_summaries(closes), ["width"])
+    states = candles.candle_states(session_trades(spark, data_dir), MARKET_WIDTHS)
+    summaries = correlation.segment_summaries(candles.closes_of(states))
+    return correlation.correlations(summaries, ["width"])
 
 
 MARKET_CORRELATION_SQL = f"""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticklab.functions.text import percent_decode
-from ticklab.operators.skew import broadcast_if_small
+from ticklab.operators.skew import broadcast_if_small, gathered_if_tiny
 from ticklab.storage import files
 from ticklab.storage.scratch import Sized, stage
 
@@ -98,9 +98,12 @@ def numbered_lines(splits: DataFrame, root: str, mark: Column) -> Iterator[Numbe
         index = stage(
             raw.groupBy(*_SPLIT, *kept).agg(
                 F.max("row_id").alias("last_id"), F.count("*").alias("n_lines")
-            )
+            ),
+            n_marked=F.count("row_id"),
+            marked_bytes=F.expr("coalesce(sum(octet_length(path || line_text)), 0)"),
         )
-        totals = index.frame.groupBy(*_SPLIT).agg(
+        entries = gathered_if_tiny(index)
+        totals = entries.groupBy(*_SPLIT).agg(
             F.max("last_id").alias("last_id"), F.sum("n_lines").alias("n_lines")
         )
         so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("piece", *_SPLIT))
@@ -113,5 +116,6 @@ def numbered_lines(splits: DataFrame, root: str, mark: Column) -> Iterator[Numbe
             placed = rows.join(lookup, _SPLIT)
             return placed.selectExpr("file_name", "row_id + id_to_line_no AS line_no", "line_text")
 
-        marked = numbered(index.frame.where("row_id IS NOT NULL"))
-        yield NumberedLines(numbered(raw), index.narrowed(marked))
+        marked = numbered(entries.where("row_id IS NOT NULL"))
+        size = index.facts["n_marked"], index.facts["marked_bytes"]
+        yield NumberedLines(numbered(raw), Sized(marked, *size))

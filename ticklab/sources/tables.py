@@ -1,6 +1,13 @@
 """The typed input tables and their declared schemas."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from ticklab.storage.scratch import Sized
 
 SCHEMAS = {
     "deals": (
@@ -23,6 +30,19 @@ SCHEMAS = {
 }
 
 
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files as the table ``name``; its schema saves a pass over the footers."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; the declared schema saves a pass over the footers."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``."""
+    return read_table(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def from_records(spark: SparkSession, records: Iterable[tuple], schema: str) -> Sized:
+    """A job's few rows of parameters as a frame, sent through Arrow so that no worker starts."""
+    spark_schema = StructType.fromDDL(schema)
+    rows = [dict(zip(spark_schema.names, record)) for record in records]
+    table = pa.Table.from_pylist(rows, to_arrow_schema(spark_schema))
+    return Sized(spark.createDataFrame(table, spark_schema), table.num_rows, table.nbytes)

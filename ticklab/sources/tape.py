@@ -4,6 +4,7 @@ A line that starts with ``#`` is a header. For the rest of its file it moves eac
 field that contains the column's name; columns that it does not name stay where they were.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,7 +14,7 @@ from ticklab.functions import text
 from ticklab.functions.columns import evaluated_once
 from ticklab.functions.numeric import is_finite
 from ticklab.operators.series import carry_forward
-from ticklab.operators.skew import fits_broadcast
+from ticklab.operators.skew import fits_broadcast, gathered_if_tiny
 from ticklab.sources.lines import numbered_lines, with_splits
 from ticklab.storage.scratch import Sized, stage
 
@@ -29,8 +30,8 @@ DEFAULT_POSITIONS = {"symbol_pos": 0, "moment_pos": 2, "id_pos": 3, "price_pos":
 POSITIONS = tuple(HEADER_NAMES)
 TRADE_COLUMNS = ("symbol", "moment", "deal_id", "price")
 
-# The broadcast lookup compares a line with each header of its file, so it is used up to this many.
-_HEADERS_PER_FILE = 128
+# The broadcast lookup compares a line with each layout of its file, so it is used up to this many.
+_STRETCHES_PER_FILE = 128
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class Tape:
     rejects: DataFrame
 
 
-def _moves_columns() -> Column:
+def _names_columns() -> Column:
     line = F.col("line_text")
     return line.startswith("#") & line.rlike("|".join(HEADER_NAMES.values()))
 
@@ -57,37 +58,42 @@ def _positions_named() -> dict[str, Column]:
     return {column: last_field_with(name) for column, name in HEADER_NAMES.items()}
 
 
-def _few_per_file(headers: Sized) -> bool:
-    if headers.rows <= _HEADERS_PER_FILE:
-        return True
-    counts = headers.frame.groupBy("file_name").count()
-    return counts.where(F.col("count") > _HEADERS_PER_FILE).isEmpty()
-
-
-def _layout_by_lookup(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def _stretches(headers: DataFrame) -> DataFrame:
+    """The ``POSITIONS`` from each header that really changes them up to the next such header."""
     in_file = Window.partitionBy("file_name").orderBy("line_no")
-    stretches = (
+    layout, default = F.array(*POSITIONS), F.lit(list(DEFAULT_POSITIONS.values()))
+    return (
         headers.withColumns(_positions_named())
         .withColumns({name: F.last(name, ignorenulls=True).over(in_file) for name in POSITIONS})
+        .fillna(DEFAULT_POSITIONS)
+        .withColumn("changes", layout != F.coalesce(F.lag(layout).over(in_file), default))
+        .where("changes")
         .withColumn("next_no", F.lead("line_no").over(in_file))
         .selectExpr("file_name AS header_file", "line_no AS header_no", "next_no", *POSITIONS)
     )
-    applies = F.expr(
-        "file_name = header_file AND line_no >= header_no"
-        " AND (next_no IS NULL OR line_no < next_no)"
-    )
-    return lines.join(F.broadcast(stretches), applies, "left")
+
+
+def _few_per_file(stretches: Sized) -> bool:
+    if stretches.rows <= _STRETCHES_PER_FILE:
+        return True
+    counts = stretches.frame.groupBy("header_file").count()
+    return counts.where(F.col("count") > _STRETCHES_PER_FILE).isEmpty()
 
 
 def with_layout(lines: DataFrame, headers: Sized | None = None) -> DataFrame:
     """Add the column ``POSITIONS`` in force at each line.
 
-    ``headers`` are the lines that move columns, if the caller has found them already. Few headers
-    are broadcast and the lines stay where they are; many are filled forward with a shuffle.
+    ``headers`` are the lines that name columns, if the caller has found them already. Few changes
+    of layout are broadcast and the lines stay where they are; many are filled forward by a shuffle.
     """
-    headers = headers or stage(lines.where(_moves_columns()))
-    if fits_broadcast(headers) and _few_per_file(headers):
-        placed = _layout_by_lookup(lines, headers.frame)
+    headers = headers or stage(lines.where(_names_columns()))
+    stretches = headers.narrowed(_stretches(gathered_if_tiny(headers)))
+    if fits_broadcast(stretches) and _few_per_file(stretches):
+        applies = F.expr(
+            "file_name = header_file AND line_no >= header_no"
+            " AND (next_no IS NULL OR line_no < next_no)"
+        )
+        placed = lines.join(F.broadcast(stretches.frame), applies, "left")
     else:
         named = lines.withColumns(_positions_named())
         placed = carry_forward(named, ["file_name"], "line_no", POSITIONS)
@@ -140,24 +146,36 @@ def is_malformed() -> Column:
     return ~F.col("kind").isin("trade", "header", "blank")
 
 
+def _reject() -> Column:
+    return F.expr("struct(file_name, line_no, line_text, kind AS reason)")
+
+
 def rejects_of(parsed: DataFrame) -> DataFrame:
     """The malformed lines among parsed lines, each with its place and ``reason``."""
-    malformed = parsed.where(is_malformed())
-    return malformed.selectExpr("file_name", "line_no", "line_text", "kind AS reason")
+    return parsed.where(is_malformed()).select(_reject().alias("reject")).select("reject.*")
 
 
-def parse_files(splits: DataFrame, root: str, wanted: Column | None = None) -> Tape:
+def parse_files(
+    splits: DataFrame,
+    root: str,
+    wanted: Column | None = None,
+    condense: Callable[[DataFrame], DataFrame] | None = None,
+) -> Tape:
     """Parse whole files below ``root``, given ``with_splits``, keeping the ``wanted`` trades.
 
     The text is parsed now and once; trades and rejects are then read from a typed scratch table.
+    ``condense`` may aggregate the trades on their way there. It must group by the column
+    ``reject``, which is null for trades and carries the malformed lines past it.
     """
-    trade, malformed = is_trade(), is_malformed()
-    keep = malformed | (trade if wanted is None else trade & wanted)
-    place = [F.when(malformed, F.col(name)).alias(name) for name in ("line_no", "line_text")]
-    with numbered_lines(splits, root, _moves_columns()) as numbered:
+    trade = is_trade()
+    kept = is_malformed() | (trade if wanted is None else trade & wanted)
+    reject = F.when(~trade, _reject()).alias("reject")
+    with numbered_lines(splits, root, _names_columns()) as numbered:
         parsed = parse_lines(numbered.lines, numbered.marked)
-        typed = stage(parsed.where(keep).select("kind", "file_name", *place, *TRADE_COLUMNS)).frame
-    return Tape(typed.where(trade).select("file_name", *TRADE_COLUMNS), rejects_of(typed))
+        rows = parsed.where(kept).select("file_name", *TRADE_COLUMNS, reject)
+        stored = stage(condense(rows) if condense else rows).frame
+    rejects = stored.where("reject.reason IS NOT NULL").select("reject.*")
+    return Tape(stored.where("reject.reason IS NULL").drop("reject"), rejects)
 
 
 def tape_files(spark: SparkSession, path: str) -> DataFrame:

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticklab.storage import files
-from ticklab.storage.scratch import Sized, stage
 
 Combine = Callable[[DataFrame], DataFrame]
 """Reduces the union of stored and changed rows to one row per key."""
 
+# Every task may write a file to each of this many partitions; for more, rows are rebalanced first.
+_FEW_PARTITIONS = 16
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -31,14 +33,6 @@ class _Manifest:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
-@dataclass(frozen=True)
-class Upsert:
-    """What an upsert applied: its ``changes``, cheap to read again, and their ``partitions``."""
-
-    changes: Sized
-    partitions: list[str]
-
-
 class StoredTable:
     """The table at ``path``, partitioned by a date or an integer, at its latest version."""
 
@@ -77,10 +71,12 @@ class StoredTable:
         """In one step: empty the partitions ``replace``, add ``rows`` and update the notes."""
         commit = f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         folder = f"{self.path}/data/commit={commit}"
-        arranged = rows.select(*self.schema.names).hint("rebalance", self.partition)
-        arranged.write.partitionBy(self.partition).parquet(folder)
-
         emptied = set(map(str, replace))
+        rows = rows.select(*self.schema.names)
+        if not 0 < len(emptied) <= _FEW_PARTITIONS:
+            rows = rows.hint("rebalance", self.partition)
+        rows.write.partitionBy(self.partition).parquet(folder)
+
         current = self._manifest.commits_by_partition
         commits = {value: names for value, names in current.items() if value not in emptied}
         for name in files.child_names(self.spark, folder):
@@ -93,13 +89,19 @@ class StoredTable:
         files.publish(self.spark, draft, f"{self.path}/manifests/{manifest.version:010d}.json")
         self._manifest = manifest
 
-    def upsert(self, changes: DataFrame, combine: Combine, **notes: Any) -> Upsert:
-        """Merge ``changes`` into the table, rewriting only the partitions that they touch."""
-        values = F.collect_set(self.partition).cast("array<string>")
-        staged = stage(changes.select(*self.schema.names), touched=values)
-        touched = list(staged.facts["touched"])
-        self.commit(combine(self.read(touched).unionByName(staged.frame)), touched, **notes)
-        return Upsert(staged, touched)
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that some rows belong to."""
+        return rows.agg(F.collect_set(self.partition).cast("array<string>")).first()[0]
+
+    def upsert(self, changes: DataFrame, combine: Combine, **notes: Any) -> list[str]:
+        """Merge ``changes`` into the table, rewriting only the partitions that they touch.
+
+        The changes are read twice, so stage them first if they are costly. Returns the partitions.
+        """
+        touched = self.partitions_of(changes)
+        together = self.read(touched).unionByName(changes.select(*self.schema.names))
+        self.commit(combine(together), touched, **notes)
+        return touched
 
     def compact(self, max_folders: int = 32) -> None:
         """Rewrite each partition that appends have scattered over more than ``max_folders``."""

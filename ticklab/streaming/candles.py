@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from ticklab.functions.clock import CLOCK, Grid, epoch_ms, millisecond
 from ticklab.jobs.candle_store import STATE_SCHEMA, dated, merged
+from ticklab.jobs.tape import parse_to_candles
 from ticklab.operators.candles import candle_states, finish
 from ticklab.operators.selection import MAIN_SESSION, Selection
 from ticklab.operators.trades import usable
 from ticklab.sources.lines import with_splits
-from ticklab.sources.tape import parse_files
-from ticklab.storage.table import StoredTable, Upsert
+from ticklab.storage.scratch import stage
+from ticklab.storage.table import StoredTable
 from ticklab.streaming.base import StreamJob
 
 
@@ -35,12 +36,14 @@ class LiveCandles(StreamJob):
         self.widths_ms, self.selection, self.grid = widths_ms, selection, grid
         self.candles = StoredTable(spark, f"{root}/candles", STATE_SCHEMA, "session_date")
 
-    def upsert(self, trades: DataFrame) -> Upsert:
-        """Merge the candles of trades that are already selected into the table."""
-        return self.candles.upsert(dated(candle_states(trades, self.widths_ms, self.grid)), merged)
+    def revise(self, batch: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Merge a batch of the feed into the table; returns its own candle states and dates."""
+        trades = self.selection.apply(usable(batch))
+        states = stage(dated(candle_states(trades, self.widths_ms, self.grid))).frame
+        return states, self.candles.upsert(states, merged)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.upsert(self.selection.apply(usable(batch)))
+        self.revise(batch)
 
     def read(self) -> DataFrame:
         return finish(self.candles.read(), self.grid)
@@ -54,9 +57,11 @@ class TapeCandles(LiveCandles):
         return with_splits(self.spark.readStream.text(landing, recursiveFileLookup=True))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_files(batch, self._landing, self.selection.predicate())
-        self.set_aside(parsed.rejects, "rejects", batch_id)
-        self.upsert(parsed.trades)
+        states, rejects = parse_to_candles(
+            batch, self._landing, self.selection, self.widths_ms, self.grid
+        )
+        self.set_aside(rejects, "rejects", batch_id)
+        self.candles.upsert(dated(states), merged)
 
 
 class ClosedCandles(StreamJob):

@@ -35,17 +35,15 @@ class LiveCorrelations(LiveCandles):
         self.table = StoredTable(spark, f"{root}/correlations", SCHEMA, "session_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        revised = self.upsert(self.selection.apply(usable(batch)))
-        key, dates = [*PAIR, "session_date"], revised.partitions
-        traded = revised.changes.frame.select("symbol", "session_date").distinct()
-        affected = balanced_join(traded, pairs.by_symbol(self.listed), ["symbol"]).select(*key)
+        revised, dates = self.revise(batch)
+        key = [*PAIR, "session_date"]
+        affected = stage(pairs.with_pairs(revised, self.listed).select(*key).distinct())
 
         bars = finish(self.candles.read(dates))
         closes = bars.select("symbol", "session_date", "bucket", "close")
-        aligned = pairs.align(closes, self.listed).join(affected, key, "semi")
-        summaries = pairs.summarise(aligned, ["session_date"])
+        summaries = pairs.summarise(pairs.align(closes, affected), ["session_date"])
         fresh = summaries.select(*key, moments.correlation(), "n_returns")
-        kept = self.table.read(dates).join(affected, key, "anti")
+        kept = balanced_join(self.table.read(dates), affected, key, "anti")
         self.table.commit(kept.unionByName(fresh), dates)
 
     def read(self) -> DataFrame:

@@ -30,15 +30,10 @@ class DistinctTrades(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.set_aside(unusable(batch), "rejects", batch_id)
-        distinct = stage(
-            usable(batch)
-            .withColumn("trade_date", F.to_date("moment"))
-            .groupBy(*self._KEY)
-            .agg(F.min("received_at").alias("first_received_at")),
-            dates=F.collect_set("trade_date").cast("array<string>"),
-        )
-        seen = self.table.read(distinct.facts["dates"])
-        self.table.commit(distinct.frame.join(seen.hint("merge"), list(self._KEY), "anti"))
+        messages = usable(batch).withColumn("trade_date", F.to_date("moment"))
+        distinct = messages.groupBy(*self._KEY).agg(F.min("received_at").alias("first_received_at"))
+        seen = self.table.read(self.table.partitions_of(messages))
+        self.table.commit(distinct.join(seen.hint("merge"), list(self._KEY), "anti"))
         self.table.compact()
 
     def read(self) -> DataFrame:
@@ -87,7 +82,7 @@ class PriceBoard(StreamJob):
         changed = batch.withColumns(
             {"batch_id": F.lit(batch_id).cast("bigint"), "shard": hash_slot(self.shards, "symbol")}
         )
-        self.table.upsert(changed, _newest_per_symbol, shards=self.shards)
+        self.table.upsert(stage(changed).frame, _newest_per_symbol, shards=self.shards)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("batch_id", "shard")
