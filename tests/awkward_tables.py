@@ -1,4 +1,4 @@
-"""Small tables full of border cases. All rows, also the corrupted lines, are made up for the tests."""
+"""Small tables full of border cases. All rows, also the corrupted ones, are made up for tests."""
 
 import datetime as dt
 import math
@@ -24,7 +24,8 @@ def _price(chance: random.Random, symbol: str) -> float:
 def _moment(chance: random.Random) -> dt.datetime:
     day = chance.choice([10, 11, 11, 12, 19, 20, 21])
     opening = at(chance.choice(["09:59", "10:00", "10:00", "10:14", "13:00", "17:45"]), day)
-    return opening + dt.timedelta(minutes=chance.randrange(16), milliseconds=chance.choice([0, 0, 7]))
+    minutes, milliseconds = chance.randrange(16), chance.choice([0, 0, 7])
+    return opening + dt.timedelta(minutes=minutes, milliseconds=milliseconds)
 
 
 def _deals(chance: random.Random) -> list[tuple]:
@@ -113,7 +114,9 @@ def _tape_lines(chance: random.Random) -> list[tuple]:
     return [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)]
 
 
-def _cells(chance: random.Random, rows: int, columns: int, count: int, low: int = -4) -> list[tuple]:
+def _cells(
+    chance: random.Random, rows: int, columns: int, count: int, low: int = -4
+) -> list[tuple]:
     return [
         (
             chance.randrange(rows) if chance.random() < 0.67 else 0,
@@ -131,7 +134,8 @@ def _matrix_cells(chance: random.Random) -> list[tuple]:
         "W": (16, 6, 150), "a": (3, 3, 5),
     }
     cells = [(tag, *cell) for tag, shape in shapes.items() for cell in _cells(chance, *shape)]
-    return [*cells, *((tag, i, j, 1.0) for tag in "ABDEG" for i, j in ((-1, 2), (2, -1), (2**40, 1)))]
+    outlying = ((-1, 2), (2, -1), (2**40, 1))
+    return [*cells, *((tag, i, j, 1.0) for tag in "ABDEG" for i, j in outlying)]
 
 
 def _matrix_lines(chance: random.Random) -> list[tuple]:

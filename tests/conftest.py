@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
 from tests.support import NOTHING_FITS, data_dir, settings
+from ticklab.session import build_session, local_settings
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -16,15 +17,8 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a zone with daylight saving, since no result may depend on the zone."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    zone = {"spark.sql.session.timeZone": "America/New_York"}
+    session = build_session(local_settings(8) | zone | {"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -32,7 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def tables(request: pytest.FixtureRequest) -> str:
+def generated_tables(request: pytest.FixtureRequest) -> str:
     """The folder of the generated tables."""
     return data_dir(request.config.getoption("--scale", "sf0.001"))
 
@@ -43,6 +37,12 @@ def awkward_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session", params=["generated", "awkward"])
+def tables(request: pytest.FixtureRequest) -> str:
+    """Run a test on both folders of tables."""
+    return request.getfixturevalue(f"{request.param}_tables")
+
+
 @pytest.fixture(params=["small", "large"])
 def either_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test once with broadcasts and once with shuffled, salted joins."""

@@ -1,10 +1,12 @@
 """Helpers that the tests share."""
 
 import datetime as dt
+import itertools
 import math
 import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from ticklab.operators.skew import BROADCAST_BYTES, TASK_ROWS
 from ticklab.sources.tables import SCHEMAS
+from ticklab.storage import files
 
 NOTHING_FITS = {BROADCAST_BYTES: 0, TASK_ROWS: 12, "spark.sql.autoBroadcastJoinThreshold": -1}
 """Settings under which small inputs take the paths meant for large and skewed ones."""
@@ -97,6 +100,37 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Stop(Exception):
+    """Stands for the loss of the whole application."""
+
+
+@contextmanager
+def stopping_at_commit(number: int) -> Iterator[None]:
+    """Let that commit to any stored table fail, after its data files have been written."""
+    publish, calls = files.publish, itertools.count(1)
+
+    def failing(spark: SparkSession, draft: str, target: str) -> None:
+        if "/manifests/" in target and next(calls) == number:
+            raise Stop(target)
+        publish(spark, draft, target)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "publish", failing)
+        yield
+
+
+def write_lines(path: Path, lines: Iterable[str]) -> None:
+    """Write a text file and any folders above it."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+
+
+def read_lines(folder: Path) -> list[str]:
+    """The lines of all part files below a folder, file after file."""
+    parts = sorted(folder.rglob("part-*"))
+    return [line for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
+
+
 def at(time: str, day: int = 11) -> dt.datetime:
     """A moment in January 2011."""
     return dt.datetime.fromisoformat(f"2011-01-{day:02d} {time}")
@@ -136,6 +170,29 @@ def to_array(cells: pa.Table, shape: tuple[int, int] | None = None, value: str =
     return values
 
 
+def random_closes(n_symbols: int, buckets: range, seed: int = 0) -> dict[str, dict[int, float]]:
+    """Closes by symbol and bucket with gaps of all lengths, and three degenerate symbols."""
+    random = np.random.default_rng(seed)
+    closes = {
+        f"S{number:02d}": {
+            bucket: float(random.integers(90, 110))
+            for bucket in buckets
+            if random.random() < (0.9, 0.5, 0.15)[number % 3]
+        }
+        for number in range(n_symbols)
+    }
+    closes["FLAT"] = dict.fromkeys(buckets, 7.0)
+    closes["ZERO"] = {bucket: float(bucket % 9 - 4) for bucket in buckets[::2]}
+    closes["ÖNCE"] = {buckets.stop + 1000: 1.0}
+    return closes
+
+
+def closes_frame(spark: SparkSession, closes: dict[str, dict[int, float]]) -> DataFrame:
+    """Closes by symbol and bucket as a DataFrame."""
+    records = ((symbol, *point) for symbol, series in closes.items() for point in series.items())
+    return frame(spark, records, "symbol string, bucket bigint, close double")
+
+
 def pair_correlation(
     first: dict[int, float], second: dict[int, float], shift: int = 0
 ) -> tuple[float | None, int]:

@@ -78,7 +78,8 @@ def test_spanning_tree_equals_the_greedy_forest(spark, tables):
             joined = tree_of[first] | tree_of[second]
             tree_of.update(dict.fromkeys(joined, joined))
             expected.append((first, second, correlation))
-    assert rows(correlations.correlation_spanning_tree(spark, tables)) == approx_rows(sorted(expected))
+    result = correlations.correlation_spanning_tree(spark, tables)
+    assert rows(result) == approx_rows(sorted(expected))
 
 
 def test_principal_components_are_the_leading_eigenvectors(spark, tables):
@@ -154,7 +155,8 @@ def test_direction_matches_a_maximum_likelihood_fit(spark, tables):
     result = models.next_candle_direction(spark, tables).toPandas().sort_values(["symbol", "start"])
     np.testing.assert_array_equal(result["start"], examples["start"][~trains])
     np.testing.assert_array_equal(result["went_up"], up[~trains])
-    np.testing.assert_allclose(result["p_up"], 1 / (1 + np.exp(-design[~trains] @ weights)), atol=1e-3)
+    expected = 1 / (1 + np.exp(-design[~trains] @ weights))
+    np.testing.assert_allclose(result["p_up"], expected, atol=1e-3)
 
 
 def test_activity_clusters_are_stable_and_tight(spark, tables):

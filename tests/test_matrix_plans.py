@@ -1,28 +1,33 @@
 """The matrix queries that SQL cannot state, against dense numpy arithmetic."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from tests.support import rows, run_sql, to_array
+from tests.support import approx_rows, rows, run_sql
 from ticklab.plans import matrices
 from ticklab.plans import sql_parts as sql
 
 
-def dense(tables: str, tag: str, shape: tuple[int, int] | None = None) -> np.ndarray:
-    return to_array(run_sql(tables, f"SELECT * FROM {sql.matrix(tag)}"), shape)
+def pivot(cells: pd.DataFrame, value: str = "v") -> pd.DataFrame:
+    return cells.pivot(index="i", columns="j", values=value)
 
 
-def square(tables: str, *tags: str) -> list[np.ndarray]:
-    order = max(max(dense(tables, tag).shape) for tag in tags)
-    return [dense(tables, tag, (order, order)) for tag in tags]
+def dense(tables: str, tag: str) -> pd.DataFrame:
+    """A matrix with its used rows and columns as labels."""
+    return pivot(run_sql(tables, f"SELECT * FROM {sql.matrix(tag)}").to_pandas()).fillna(0)
 
 
-@pytest.fixture(scope="module")
+def times(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    return left @ right.reindex(left.columns, fill_value=0)
+
+
+@pytest.fixture
 def graph(tables):
-    """The matrix G without its unused indexes, and the used ones."""
-    (g,) = square(tables, "G")
-    used = np.flatnonzero(g.any(axis=0) | g.any(axis=1))
-    return g[np.ix_(used, used)], used
+    """The matrix G over its used indexes, and those indexes."""
+    g = dense(tables, "G")
+    used = g.index.union(g.columns)
+    return g.reindex(index=used, columns=used, fill_value=0).to_numpy(), used.to_numpy()
 
 
 def test_power_iteration_takes_exactly_twenty_steps(spark, tables, graph):
@@ -62,12 +67,11 @@ def test_reachability_equals_breadth_first_search(spark, tables, graph):
 
 def test_truncated_svd_finds_the_largest_values(spark, tables):
     a = dense(tables, "A")
-    used = np.flatnonzero(a.any(axis=0))
-    gram = a[:, used].T @ a[:, used]
+    gram = (a.T @ a).to_numpy()
     result = matrices.truncated_svd(spark, tables).toPandas()
     vectors = result.pivot(index="j", columns="component", values="loading")
     values = result.groupby("component")["singular_value"].max().to_numpy()
-    assert list(vectors.index) == list(used) and list(vectors.columns) == [1, 2, 3]
+    assert list(vectors.index) == list(a.columns) and list(vectors.columns) == [1, 2, 3]
     w = vectors.to_numpy()
     np.testing.assert_allclose(values, np.sqrt(np.linalg.eigvalsh(gram)[:-4:-1]), rtol=1e-4)
     np.testing.assert_allclose(w.T @ w, np.eye(3), atol=1e-6)
@@ -75,37 +79,38 @@ def test_truncated_svd_finds_the_largest_values(spark, tables):
 
 
 def test_product_sizes_are_within_a_tenth(spark, tables):
-    a, b, g = ((m != 0).astype(np.float32) for m in square(tables, "A", "B", "G"))
+    a, b, g = ((dense(tables, tag) != 0).astype(float) for tag in "ABG")
     factors = {"a_b": (a, b), "at_a": (a.T, a), "a_at": (a, a.T), "g_g": (g, g)}
     result = rows(matrices.approx_product_size(spark, tables))
     assert [name for name, _, _ in result] == sorted(factors)
     for name, n_terms, est_cells in result:
-        terms = np.matmul(*factors[name])
-        assert n_terms == terms.sum(dtype=np.float64)
+        terms = times(*factors[name]).to_numpy()
+        assert n_terms == terms.sum()
         assert est_cells == pytest.approx(np.count_nonzero(terms), rel=0.1)
 
 
 def test_approximate_product_is_within_its_bound(spark, tables):
-    d, e = square(tables, "D", "E")
-    result = matrices.approx_matrix_product(spark, tables).toArrow()
-    assert result.num_rows == d.any(axis=1).sum() * e.any(axis=0).sum()
-    error = np.linalg.norm(to_array(result, d.shape, "est_v") - d @ e)
+    d, e = dense(tables, "D"), dense(tables, "E")
+    estimate = pivot(matrices.approx_matrix_product(spark, tables).toPandas(), "est_v")
+    assert list(estimate.index) == list(d.index) and list(estimate.columns) == list(e.columns)
+    error = np.linalg.norm(estimate - times(d, e))
     assert error <= 0.05 * np.linalg.norm(d) * np.linalg.norm(e)
 
 
 def test_similar_columns_are_all_found(spark, tables):
     a = dense(tables, "A")
-    units = a / np.maximum(np.linalg.norm(a, axis=0), 1e-300)
+    units = a.to_numpy() / np.linalg.norm(a, axis=0)
     cosines = np.triu(units.T @ units, 1)
-    result = to_array(matrices.approx_similar_columns(spark, tables).toArrow(), cosines.shape, "est_cosine")
-    np.testing.assert_allclose(result, np.where(cosines >= 0.7, cosines, 0), atol=1e-9)
+    expected = [(a.columns[i], a.columns[j], cosines[i, j]) for i, j in np.argwhere(cosines >= 0.7)]
+    assert rows(matrices.approx_similar_columns(spark, tables)) == approx_rows(expected)
 
 
 def test_least_squares_solves_the_normal_equations(spark, tables):
     target = run_sql(
         tables, "SELECT i, max(v) AS v FROM matrix_cells WHERE tag = 'Y' AND isfinite(v) GROUP BY i"
     )
-    x, y = dense(tables, "X")[target["i"].to_numpy()], target["v"].to_numpy()
+    x = dense(tables, "X").reindex(target["i"].to_numpy(), fill_value=0)
+    y = target["v"].to_numpy()
     design = np.column_stack([np.ones(len(x)), x])
     weights = np.linalg.solve(design.T @ design + np.diag([0] + [1] * x.shape[1]), design.T @ y)
     result = matrices.matrix_least_squares(spark, tables).toArrow().sort_by("j")
@@ -116,21 +121,15 @@ def test_least_squares_solves_the_normal_equations(spark, tables):
 
 
 def test_completion_beats_filling_with_means(spark, tables):
-    known = run_sql(
-        tables,
-        "SELECT i, j, max(v) AS v, 1 AS one FROM matrix_cells"
-        " WHERE tag = 'X' AND isfinite(v) GROUP BY i, j",
-    )
-    values, stored = to_array(known), to_array(known, value="one") > 0
-    held_out = stored & (np.indices(values.shape).sum(axis=0) % 10 == 0)
-    training = stored & ~held_out
-    u, s, vt = np.linalg.svd(
-        np.where(training, values, values.mean(axis=0, where=training)), full_matrices=False
-    )
+    stored = "FROM matrix_cells WHERE tag = 'X' AND isfinite(v)"
+    known = pivot(run_sql(tables, f"SELECT i, j, max(v) AS v {stored} GROUP BY i, j").to_pandas())
+    held_out = np.add.outer(known.index.to_numpy(), known.columns.to_numpy()) % 10 == 0
+    training = known.mask(held_out)
+    u, s, vt = np.linalg.svd(training.fillna(training.mean()), full_matrices=False)
     baseline = (u[:, :4] * s[:4]) @ vt[:4]
-    result = matrices.matrix_completion(spark, tables).toArrow()
-    assert result.num_rows == held_out.sum()
-    np.testing.assert_array_equal(to_array(result, values.shape, "actual"), values * held_out)
-    predicted = to_array(result, values.shape, "predicted")
-    errors = [np.linalg.norm((guess - values)[held_out]) for guess in (predicted, baseline)]
-    assert errors[0] <= errors[1]
+    scored = held_out & known.notna().to_numpy()
+
+    result = matrices.matrix_completion(spark, tables).toPandas().sort_values(["i", "j"])
+    actual = known.to_numpy()[scored]
+    np.testing.assert_array_equal(result["actual"], actual)
+    assert np.linalg.norm(result["predicted"] - actual) <= np.linalg.norm(baseline[scored] - actual)

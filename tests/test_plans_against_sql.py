@@ -1,28 +1,19 @@
 """Every ready-made query that has a DuckDB statement gives the same rows as that statement."""
 
-import importlib
 import inspect
-import pkgutil
 
 import pytest
 
 from tests.support import assert_same_table, run_sql
-from ticklab import plans
+from ticklab.plans.catalog import ready_made_queries
 
+QUERIES_WITH_SQL = [
+    pytest.param(query, statement, id=name)
+    for name, query in ready_made_queries().items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+]
 
-def queries_with_sql():
-    for found in pkgutil.iter_modules(plans.__path__):
-        module = importlib.import_module(f"{plans.__name__}.{found.name}")
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if statement := getattr(module, f"{name.upper()}_SQL", None):
-                yield pytest.param(query, statement, id=name)
 
-
-@pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
+@pytest.mark.parametrize(("query", "statement"), QUERIES_WITH_SQL)
 def test_query_matches_its_sql(spark, tables, query, statement):
     assert_same_table(query(spark, tables).toArrow(), run_sql(tables, statement))
-
-
-@pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
-def test_query_matches_its_sql_on_border_cases(spark, awkward_tables, query, statement):
-    assert_same_table(query(spark, awkward_tables).toArrow(), run_sql(awkward_tables, statement))

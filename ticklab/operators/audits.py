@@ -1,14 +1,36 @@
-"""Quality reports on raw tape files and text matrices."""
+"""Quality reports on the trade feed, on raw tape files and on text matrices."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticklab.functions.clock import millisecond
 from ticklab.functions.numeric import or_zero, varies
 from ticklab.operators.series import with_previous
+from ticklab.operators.trades import is_usable
 from ticklab.sources import matrix_text, tape
 from ticklab.storage.scratch import stage
 
 
+def audit_deliveries(deals: DataFrame, lateness_ms: int) -> DataFrame:
+    """Per date of receipt, how many messages were unusable, repeats, late or for an earlier date.
+
+    A repeat has the id of another usable message of the same delivery. ``first_trade_date`` tells
+    how far back the delivery revises stored candles.
+    """
+    usable, delivery = is_usable(), F.to_date("received_at")
+    trade_date = F.when(usable, F.to_date("moment"))
+    late = usable & (F.expr("received_at - moment") > millisecond() * lateness_ms)
+    n_trades = F.count_distinct(F.when(usable, F.col("deal_id")))
+    return deals.groupBy(delivery.alias("delivery")).agg(
+        F.count("*").alias("n_messages"),
+        F.count_if(~usable).alias("n_unusable"),
+        (F.count_if(usable) - n_trades).alias("n_repeats"),
+        F.count_if(late).alias("n_late"),
+        F.count_if(trade_date < delivery).alias("n_backdated"),
+        F.min(trade_date).alias("first_trade_date"),
+    )
+
+
 def audit_tape(parsed: DataFrame) -> DataFrame:
     """Per file of parsed tape lines: counts by kind, repeats, disorder, time span, final layout."""
     lines = stage(parsed.drop("line_text")).frame

@@ -111,13 +111,15 @@ def segment_summaries(
     placed = closes.withColumn("segment", F.explode(F.array_distinct(homes)))
     packs = pack(placed, [*by, "symbol"], "close")
     if members is None:
-        packs = stage(packs).frame
-        members, roll_call = tiles.members_of(packs), packs.select(*by, "symbol").distinct()
-    if roll_call is not None:
-        packs = tiles.with_roll_call(packs, roll_call)
+        stored = stage(packs, n_symbols=F.approx_count_distinct("symbol", 0.1))
+        packs = tiles.with_roll_call(stored.frame, stored.frame.select(*by, "symbol").distinct())
+        packs = tiles.as_one_group(packs, stored.facts["n_symbols"])
+    else:
+        packs = packs if roll_call is None else tiles.with_roll_call(packs, roll_call)
+        packs = packs.join(members, "symbol")
     kernel = partial(_close_kernel, shifts=shifts, span=span)
     results = f"shift int, {moments.SUMMARY_SCHEMA}"
-    return tiles.map_tiles(packs, members, kernel, results, by, block_size)
+    return tiles.map_tiles(packs, kernel, results, by, block_size)
 
 
 def correlations(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -199,5 +201,5 @@ def previous_tick_correlations(
         .where("r IS NOT NULL")
     )
     packs = pack(segmented(steps, span), ["symbol"], "r")
-    parts = tiles.map_tiles(packs, members, _return_kernel, moments.MOMENTS_SCHEMA)
+    parts = tiles.map_tiles(packs.join(members, "symbol"), _return_kernel, moments.MOMENTS_SCHEMA)
     return moments.pool(parts, PAIR).select(*PAIR, moments.correlation(), "n_returns")

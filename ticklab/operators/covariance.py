@@ -77,8 +77,7 @@ def covariances(grid: ReturnGrid, span: int = _SPAN, block_size: int = _BLOCK_SI
     symbols = grid.symbols.frame.select("symbol")
     packs = pack(segmented(grid.returns.frame, span), ["symbol"], "r")
     parts = tiles.map_tiles(
-        tiles.with_roll_call(packs, symbols),
-        symbols.withColumn("peer_group", F.lit("")),
+        tiles.as_one_group(tiles.with_roll_call(packs, symbols), grid.symbols.rows),
         _product_kernel,
         "product double",
         block_size=block_size,

@@ -1,5 +1,6 @@
 """Returns and indicators of single symbols, computed from closes or candles."""
 
+import math
 from collections.abc import Iterator, Mapping
 from functools import partial
 
@@ -99,6 +100,25 @@ def realized_volatility(bars: DataFrame) -> DataFrame:
     )
 
 
+def range_volatility(bars: DataFrame) -> DataFrame:
+    """Per symbol and date, the volatility that the candles' ranges imply.
+
+    The estimators of Parkinson (1980) and of Garman and Klass (1980) also see the moves that came
+    back within a candle. They need logarithms, so only candles with a positive low count.
+    """
+    reach, body = F.expr("ln(high) - ln(low)"), F.expr("ln(close) - ln(open)")
+    ranges, bodies = F.sum(reach * reach), F.sum(body * body)
+    return (
+        bars.where("low > 0")
+        .groupBy("symbol", "session_date")
+        .agg(
+            F.count("*").alias("n_candles"),
+            F.sqrt(ranges / (4 * math.log(2))).alias("parkinson"),
+            F.sqrt(ranges / 2 - bodies * (2 * math.log(2) - 1)).alias("garman_klass"),
+        )
+    )
+
+
 def top_movers(bars: DataFrame, places: int) -> DataFrame:
     """Per interval, the candles with a positive open whose close moved furthest from it."""
     ranking = Window.partitionBy("start").orderBy(F.abs("move").desc(), "symbol")

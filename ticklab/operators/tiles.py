@@ -1,8 +1,9 @@
 """Spreading work on pairs of symbols over tiles of bounded size.
 
-*Members* are rows of ``peer_group`` and ``symbol``; symbols are paired within their group. Each
-group is hashed into blocks of about ``block_size`` symbols, and a *tile* is a pair of blocks. Every
-pair of symbols lies in exactly one tile, so no task sees a large group whole.
+*Members* are rows with a ``symbol``, its ``peer_group`` and a rough ``group_size``; symbols are
+paired within their group. Each group is hashed into blocks of about ``block_size`` symbols, and a
+*tile* is a pair of blocks. Every pair of symbols lies in exactly one tile, so no task sees a large
+group whole.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,33 +23,33 @@ from ticklab.operators.skew import spread
 BLOCK_SIZE = 32
 
 
+def with_group_sizes(grouped: DataFrame) -> DataFrame:
+    """Make members of rows of ``peer_group`` and ``symbol``."""
+    sizes = grouped.groupBy("peer_group").agg(F.count("*").alias("group_size"))
+    return grouped.join(sizes, "peer_group")
+
+
 def members_by(securities: DataFrame, column: str) -> DataFrame:
     """The listed symbols, grouped by a column such as ``sector``; null is no group."""
-    return securities.select(F.col(column).alias("peer_group"), "symbol").dropna()
+    return with_group_sizes(securities.select(F.col(column).alias("peer_group"), "symbol").dropna())
 
 
-def members_of(rows: DataFrame) -> DataFrame:
-    """All symbols that occur in ``rows``, as one group."""
-    return rows.select("symbol").distinct().withColumn("peer_group", F.lit(""))
+def as_one_group(rows: DataFrame, n_symbols: int) -> DataFrame:
+    """Put all rows, which belong to about that many symbols, into the same group."""
+    return rows.withColumns({"peer_group": F.lit(""), "group_size": F.lit(max(n_symbols, 1))})
 
 
 def members_named(spark: SparkSession, symbols: Sequence[str]) -> DataFrame:
     """The given symbols as one group."""
     symbol = each_of(sorted(set(symbols)), "string").alias("symbol")
-    return spark.range(1, numPartitions=1).select(F.lit("").alias("peer_group"), symbol)
+    return as_one_group(spark.range(1, numPartitions=1).select(symbol), len(symbols))
 
 
 def _placements(members: DataFrame, block_size: int) -> DataFrame:
     """One row per member and tile: the member's own ``block`` and the tile's ``other`` one."""
-    needed = F.ceil(F.count("*") / block_size).cast("int")
-    sizes = members.groupBy("peer_group").agg(needed.alias("n_blocks"))
-    n_blocks = F.col("n_blocks")
-    return members.join(sizes, "peer_group").select(
-        "peer_group",
-        "symbol",
-        hash_slot(n_blocks, "symbol").alias("block"),
-        each_below(n_blocks).alias("other"),
-    )
+    n_blocks = F.ceil(F.col("group_size") / block_size).cast("int")
+    block, other = hash_slot(n_blocks, "symbol"), each_below(n_blocks)
+    return members.withColumns({"block": block, "other": other})
 
 
 def symbol_pairs(members: DataFrame, block_size: int = 1024) -> DataFrame:
@@ -101,14 +102,13 @@ def _run_kernel(
 
 def map_tiles(
     packs: DataFrame,
-    members: DataFrame,
     kernel: Kernel,
     results: str,
     by: Sequence[str] = (),
     block_size: int = BLOCK_SIZE,
     diagonal: bool = False,
 ) -> DataFrame:
-    """Run ``kernel`` on each tile, segment and value of ``by`` of packed series.
+    """Run ``kernel`` on each tile, segment and value of ``by`` of the members' packed series.
 
     Series are copied once per block of their group instead of once per partner, and the pairs of
     single intervals never become rows. The output has ``by``, ``segment``, ``sec1``, ``sec2`` and
@@ -122,11 +122,9 @@ def map_tiles(
     def run(rows: pa.Table) -> pa.Table:
         return _run_kernel(rows, kernel, labels, arrow_schema, diagonal)
 
-    placed = packs.join(_placements(members, block_size), "symbol").selectExpr(
-        "*", "least(block, other) AS low_block", "greatest(block, other) AS high_block"
-    )
-    tile = [*labels, "peer_group", "low_block", "high_block"]
-    return spread(placed, *tile).groupBy(*tile).applyInArrow(run, schema)
+    tile = F.struct(*labels, "peer_group", F.least("block", "other"), F.greatest("block", "other"))
+    placed = _placements(packs, block_size).withColumn("tile", tile)
+    return spread(placed, "tile").groupBy("tile").applyInArrow(run, schema)
 
 
 def with_roll_call(packs: DataFrame, symbols: DataFrame) -> DataFrame:

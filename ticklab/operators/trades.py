@@ -11,14 +11,15 @@ VERSION_ORDER = ("received_at", "price", "moment", "symbol")
 """Of the messages with one trade id, the greatest by these columns is the current version."""
 
 
-def _is_usable() -> Column:
+def is_usable() -> Column:
+    """Whether a message has a symbol, a moment and a finite price; never null."""
     present = F.expr("symbol IS NOT NULL AND moment IS NOT NULL AND price IS NOT NULL")
     return present & is_finite("price")
 
 
 def usable(deals: DataFrame) -> DataFrame:
-    """The messages that have a symbol, a moment and a finite price."""
-    return deals.where(_is_usable())
+    """The messages that pass ``is_usable``."""
+    return deals.where(is_usable())
 
 
 def unusable(deals: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def unusable(deals: DataFrame) -> DataFrame:
         .when(F.isnull("moment"), "no_moment")
         .otherwise("bad_price")
     )
-    return deals.where(~_is_usable()).withColumn("reason", reason)
+    return deals.where(~is_usable()).withColumn("reason", reason)
 
 
 def latest_versions(

@@ -67,6 +67,19 @@ GROUP BY ALL
 """
 
 
+def range_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's daily volatility from all four prices of its five-minute candles."""
+    return indicators.range_volatility(candles(session_trades(spark, data_dir), [5 * MINUTE_MS]))
+
+
+RANGE_VOLATILITY_SQL = f"""
+SELECT symbol, CAST(start AS DATE) AS session_date, count(*) AS n_candles,
+       sqrt(sum(ln(high / low) ** 2) / ln(16)) AS parkinson,
+       sqrt(sum(ln(high / low) ** 2 / 2 - (ln(4) - 1) * ln(close / open) ** 2)) AS garman_klass
+FROM {sql.candles(300000)} WHERE low > 0 GROUP BY ALL
+"""
+
+
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every trading hour, the ten symbols that moved furthest from their open."""
     return indicators.top_movers(candles(session_trades(spark, data_dir), [HOUR_MS]), 10)

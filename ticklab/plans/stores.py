@@ -10,6 +10,7 @@ from ticklab.jobs import candle_store
 from ticklab.jobs.correlation_history import CorrelationHistory
 from ticklab.jobs.product_store import ProductStore
 from ticklab.jobs.trade_store import TradeStore
+from ticklab.operators.audits import audit_deliveries
 from ticklab.plans import sql_parts as sql
 from ticklab.plans.inputs import matrices, sector_members, session_trades
 from ticklab.sources.tables import load
@@ -19,6 +20,22 @@ BACKFILL_DAYS = 5
 """A backfill commits a trading week at a time, where the daily job commits one day."""
 
 
+def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per daily delivery, its unusable, repeated and late messages and how far back it reaches."""
+    return audit_deliveries(load(spark, data_dir, "deals"), 10 * MINUTE_MS)
+
+
+FEED_DELIVERY_AUDIT_SQL = f"""
+SELECT delivery, count(*) AS n_messages, count(*) - count(trade_date) AS n_unusable,
+       count(trade_date) - count(DISTINCT deal_id) FILTER ({sql.USABLE}) AS n_repeats,
+       count(trade_date) FILTER (received_at > moment + INTERVAL 10 MINUTE) AS n_late,
+       count(*) FILTER (trade_date < delivery) AS n_backdated, min(trade_date) AS first_trade_date
+FROM (SELECT *, CAST(received_at AS DATE) AS delivery,
+             CASE WHEN {sql.USABLE} THEN CAST(moment AS DATE) END AS trade_date FROM deals)
+GROUP BY delivery
+"""
+
+
 def deals_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of every trade, after upserting all daily deliveries."""
     store = TradeStore(spark, scratch_path(spark, "trade-store"))

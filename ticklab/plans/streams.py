@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ticklab.functions.clock import HOUR_MS, MINUTE_MS
 from ticklab.functions.ohlc import PRICE_COLUMNS
 from ticklab.matrix.cells import matrix, vector
-from ticklab.operators.selection import MAIN_SESSION, Selection
+from ticklab.operators.selection import Selection
 from ticklab.plans import sql_parts as sql
 from ticklab.plans.inputs import related_pairs
 from ticklab.plans.tape import TAPE_CANDLES_SQL
@@ -36,8 +36,7 @@ LIVE_WIDTHS = (MINUTE_MS, 7 * MINUTE_MS, HOUR_MS)
 
 def stream_multi_width_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live session candles of 1, 7 and 60 minutes, revised by trades that arrive out of order."""
-    root = scratch_path(spark, "live-candles")
-    job = LiveCandles(spark, root, LIVE_WIDTHS, MAIN_SESSION, MAIN_SESSION.grid("session"))
+    job = LiveCandles(spark, scratch_path(spark, "live-candles"), LIVE_WIDTHS)
     replay_rows(job, load(spark, data_dir, "deals"), BATCHES)
     return job.read().select("symbol", "width_ms", "start", *PRICE_COLUMNS)
 
@@ -49,7 +48,7 @@ FROM (SELECT *, {sql.unnested(LIVE_WIDTHS, "width_ms")} FROM {sql.SESSION_TRADES
 
 
 def stream_closed_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-minute candles, each published once, without the trades that came over ten minutes late."""
+    """One-minute candles, each published once, without trades that came over ten minutes late."""
     job = ClosedCandles(spark, scratch_path(spark, "closed-candles"), MINUTE_MS, 10 * MINUTE_MS)
     replay_rows(job, load(spark, data_dir, "deals"), BATCHES)
     job.close_all()
@@ -93,7 +92,7 @@ QUALIFY day = max(day) OVER (PARTITION BY symbol)
 
 
 def stream_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's correlation of related contracts' one-minute returns, kept current from the feed."""
+    """Each day's correlation of related contracts' one-minute returns, kept current by the feed."""
     root = scratch_path(spark, "live-correlations")
     job = LiveCorrelations(spark, root, related_pairs(spark, data_dir), MINUTE_MS)
     replay_rows(job, load(spark, data_dir, "deals"), BATCHES)

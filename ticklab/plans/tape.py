@@ -115,6 +115,27 @@ LEFT JOIN {sql.correlations(sql.matches("closes", same="width, start"), "sec1, s
 """
 
 
+def shifted_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation job with the second security lagging by zero, one and two candles."""
+    source, output = _restored(spark, data_dir), scratch_path(spark, "shifted-correlation")
+    return jobs.correlate_returns(spark, source, output, shifts=(0, 1, 2)).output
+
+
+SHIFTED_CORRELATION_JOB_SQL = f"""
+WITH closes AS ({MULTI_WIDTH_CANDLES_JOB_SQL}),
+wanted AS (
+    SELECT *, {sql.unnested((0, 1, 2), "shift", "INT")}
+    FROM (SELECT 'SPZ1' AS sec1, 'SRZ1' AS sec2, {sql.unnested((5, 10), "width")})),
+matches AS (
+    SELECT wanted.*, a.bucket AS start, a.close AS c1, b.close AS c2
+    FROM wanted JOIN closes a ON a.symbol = sec1 AND a.width_ms = width
+    JOIN closes b ON b.symbol = sec2 AND b.width_ms = width AND b.bucket = a.bucket + shift)
+SELECT sec1, sec2, width, shift, correlation, coalesce(n_returns, 0) AS n_returns
+FROM wanted LEFT JOIN {sql.correlations("matches", "sec1, sec2, width, shift")}
+    USING (sec1, sec2, width, shift)
+"""
+
+
 def tape_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid trades of the tape files, loaded into a typed table partitioned by date."""
     return jobs.ingest(spark, _restored(spark, data_dir), scratch_path(spark, "trades")).output

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticklab.functions.clock import CLOCK, Grid, epoch_ms, millisecond
 from ticklab.jobs.candle_store import STATE_SCHEMA, dated, merged
 from ticklab.jobs.tape import parse_to_candles
-from ticklab.operators.candles import candle_states, finish
+from ticklab.operators.candles import candle_states, checked_widths, finish
 from ticklab.operators.selection import MAIN_SESSION, Selection
 from ticklab.operators.trades import usable
 from ticklab.sources.lines import with_splits
@@ -21,7 +21,8 @@ class LiveCandles(StreamJob):
     """Candles of several widths in ``<root>/candles``, revised by trades however late they are.
 
     Without a limit on lateness, Spark's state store would have to keep every candle for ever. The
-    stored table is the state instead, and a batch rewrites only the dates that it touches.
+    stored table is the state instead, and a batch rewrites only the dates that it touches. Unless
+    a ``grid`` is given, buckets count from each day's opening.
     """
 
     def __init__(
@@ -30,10 +31,11 @@ class LiveCandles(StreamJob):
         root: str,
         widths_ms: Sequence[int],
         selection: Selection = MAIN_SESSION,
-        grid: Grid = CLOCK,
+        grid: Grid | None = None,
     ):
         super().__init__(spark, root)
-        self.widths_ms, self.selection, self.grid = widths_ms, selection, grid
+        self.widths_ms, self.selection = checked_widths(widths_ms), selection
+        self.grid = grid or selection.grid("session")
         self.candles = StoredTable(spark, f"{root}/candles", STATE_SCHEMA, "session_date")
 
     def revise(self, batch: DataFrame) -> tuple[DataFrame, list[str]]:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticklab.functions.clock import CLOCK
 from ticklab.operators import moments, pairs
 from ticklab.operators.candles import finish
 from ticklab.operators.pairs import PAIR
@@ -30,7 +31,7 @@ class LiveCorrelations(LiveCandles):
         width_ms: int,
         selection: Selection = MAIN_SESSION,
     ):
-        super().__init__(spark, root, [width_ms], selection)
+        super().__init__(spark, root, [width_ms], selection, CLOCK)
         self.listed = stage(listed.select(*PAIR))
         self.table = StoredTable(spark, f"{root}/correlations", SCHEMA, "session_date")
 
