@@ -54,7 +54,7 @@ def moment_at(ms: ColumnOrName) -> Column:
 
 
 def within_dates(moment: ColumnOrName, first: dt.date, last: dt.date) -> Column:
-    """An inclusive range of dates, stated on the raw column so that it reaches the scan."""
+    """An inclusive range of dates, stated on the raw column so that a source can use it."""
     last_moment = dt.datetime.combine(last, dt.time.max)
     return as_column(moment).between(moment_literal(first), moment_literal(last_moment))
 

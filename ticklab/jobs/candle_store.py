@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from ticklab.functions import ohlc
 from ticklab.functions.clock import moment_at, moment_literal
-from ticklab.jobs.deliveries import days_of, on_days, pending_deliveries
+from ticklab.jobs.deliveries import day_by_day, delivered, on_days, undelivered
 from ticklab.operators.candles import STATE_KEY, candle_states, candles, finish, roll_up
 from ticklab.operators.selection import MAIN_SESSION, Selection
 from ticklab.operators.trades import latest_versions, usable
 from ticklab.sinks.layout import write_table
-from ticklab.storage.scratch import scratch_scope, stage
 from ticklab.storage.table import StoredTable
 
 STATE_SCHEMA = (
@@ -31,6 +30,11 @@ def merged(states: DataFrame, *extra: Column) -> DataFrame:
     return states.groupBy(*STATE_KEY, "session_date").agg(*ohlc.of_states(), *extra)
 
 
+def _merged_deliveries(states: DataFrame) -> DataFrame:
+    n_deliveries = F.sum("n_deliveries").alias("n_deliveries")
+    return merged(states, n_deliveries, F.max("last_delivery").alias("last_delivery"))
+
+
 class CandleStore:
     """Clock candles, partitioned by date, that daily deliveries of trades are merged into.
 
@@ -46,23 +50,15 @@ class CandleStore:
         self.table = StoredTable(spark, path, schema, "session_date")
 
     def merge(self, feed: DataFrame, per_commit: int = 1) -> None:
-        """Merge those of the feed's daily deliveries that have not been merged yet."""
-        counted = [
-            F.expr("bigint(size(collect_set(to_date(received_at)))) AS n_deliveries"),
-            F.expr("to_date(max(received_at)) AS last_delivery"),
-        ]
-        combined = [
-            F.sum("n_deliveries").alias("n_deliveries"),
-            F.max("last_delivery").alias("last_delivery"),
-        ]
-        for deliveries in pending_deliveries(feed, self.table, per_commit):
-            trades = self.selection.apply(usable(deliveries.rows))
-            with scratch_scope():
-                self.table.upsert(
-                    stage(dated(candle_states(trades, [self.width_ms], extra=counted))).frame,
-                    lambda states: merged(states, *combined),
-                    deliveries=deliveries.done,
-                )
+        """Merge those of the feed's daily deliveries that have not been merged yet.
+
+        A backlog is cheaper to catch up on with several ``per_commit``; the outcome is the same.
+        """
+        trades = self.selection.apply(usable(undelivered(feed, self.table)))
+        states = dated(candle_states(trades, [self.width_ms], by=["delivery"]))
+        for days, arrived in day_by_day(states, "delivery", per_commit):
+            counted = arrived.selectExpr("*", "1L AS n_deliveries", "delivery AS last_delivery")
+            self.table.upsert(counted, _merged_deliveries, deliveries=delivered(self.table, *days))
 
     def read(self) -> DataFrame:
         """The candles, each with how many deliveries fed it and the date of the last one."""
@@ -85,7 +81,8 @@ def _affected_days(deals: DataFrame, is_new: Column) -> list[dt.date]:
         .groupBy("deal_id")
         .agg(F.bool_or(is_new).alias("touched"), F.collect_set(F.to_date("moment")).alias("days"))
     )
-    return days_of(histories.where("touched").selectExpr("explode(days) AS day"), "day")
+    days = histories.where("touched").select(F.explode("days")).distinct()
+    return [day for (day,) in days.collect()]
 
 
 class RestatedCandles:

@@ -2,14 +2,13 @@
 
 import datetime as dt
 from collections.abc import Sequence
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklab.functions.clock import buckets_per_day, epoch_day, moment_literal
 from ticklab.functions.columns import each_of
-from ticklab.jobs.deliveries import days_of, on_days
+from ticklab.jobs.deliveries import day_by_day
 from ticklab.operators import moments
 from ticklab.operators.candles import closes
 from ticklab.operators.correlation import segment_summaries
@@ -38,14 +37,15 @@ class CorrelationHistory:
         if last := self.table.notes.get("last_day"):
             next_day = dt.date.fromisoformat(last) + dt.timedelta(days=1)
             trades = trades.where(F.col("moment") >= moment_literal(next_day))
-        for days in batched(days_of(trades, "moment"), per_commit):
-            self._add(trades.where(on_days("moment", days)), days)
+        daily = segment_summaries(closes(trades, self.width_ms), self.members, span=self.day_span)
+        dated = daily.drop("shift").withColumn("session_date", F.date_from_unix_date("segment"))
+        for days, summaries in day_by_day(dated, "session_date", per_commit):
+            self._add(summaries, days)
 
-    def _add(self, trades: DataFrame, days: Sequence[dt.date]) -> None:
-        new = segment_summaries(closes(trades, self.width_ms), self.members, span=self.day_span)
-        before = self.table.read([self.table.notes.get("last_day")]).drop("session_date")
+    def _add(self, summaries: DataFrame, days: Sequence[dt.date]) -> None:
         covering = (
-            before.unionByName(new.drop("shift"))
+            self.table.read([self.table.notes.get("last_day")])
+            .unionByName(summaries)
             .withColumn("day", each_of(map(epoch_day, days), "int"))
             .where("segment <= day")
         )

@@ -1,48 +1,48 @@
 """Working through a feed day by day, where a stored table records the days that are done."""
 
 import datetime as dt
-from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticklab.functions.clock import within_dates
+from ticklab.functions.clock import epoch_day
+from ticklab.storage.scratch import stage
 from ticklab.storage.table import StoredTable
 
 
-def days_of(rows: DataFrame, column: str) -> list[dt.date]:
-    """The dates that occur in a column, in order; there is at most one per calendar day."""
-    days = rows.select(F.to_date(column).alias("day")).distinct().dropna()
-    return sorted(day for (day,) in days.collect())
+def on_days(column: str, days: Iterable[dt.date | str]) -> Column:
+    """Whether a date or moment lies on one of the given dates."""
+    numbers = (epoch_day(dt.date.fromisoformat(str(day))) for day in days)
+    return F.unix_date(F.to_date(column)).isin(*numbers)
 
 
-def on_days(column: str, days: Collection[dt.date]) -> Column:
-    """Holds on the given dates; it includes a range that lets Parquet skip the others."""
-    listed = (F.lit(str(day)).cast("date") for day in days)
-    return within_dates(column, min(days), max(days)) & F.to_date(column).isin(*listed)
+def day_by_day(
+    rows: DataFrame, day: str, per_step: int
+) -> Iterator[tuple[tuple[dt.date, ...], DataFrame]]:
+    """The dates in the column ``day`` in order, ``per_step`` at a time, with their rows.
 
+    The rows are computed once and stored by date, so that no step reads another's. A filter would
+    not do: Spark's Parquet reader does not skip row groups by a ``timestamp_ntz``.
+    """
+    stored = stage(rows, day, days=F.collect_set(day).cast("array<string>"))
+    try:
+        for days in batched(sorted(map(dt.date.fromisoformat, stored.facts["days"])), per_step):
+            yield days, stored.frame.where(on_days(day, days))
+    finally:
+        stored.discard()
 
-@dataclass(frozen=True)
-class Deliveries:
-    """The ``rows`` received on some ``days``, and the list of ``done`` days to commit with them."""
 
-    days: tuple[dt.date, ...]
-    rows: DataFrame
-    done: list[str]
+def undelivered(feed: DataFrame, table: StoredTable) -> DataFrame:
+    """The messages whose ``delivery``, their date of receipt, the table has not applied yet.
 
+    A delivery is applied once, so the feed must hold whole days.
+    """
+    dated = feed.withColumn("delivery", F.to_date("received_at"))
+    return dated.where(~on_days("delivery", delivered(table)))
 
-def pending_deliveries(
-    feed: DataFrame, table: StoredTable, per_commit: int
-) -> Iterator[Deliveries]:
-    """The deliveries, one per ``received_at`` date, that the table's notes do not list as done.
 
-    A delivery is applied once, so the feed must hold whole days. A backlog is cheaper to catch up
-    on with several deliveries ``per_commit``; the outcome is the same.
-    """
-    done = list(table.notes.get("deliveries", []))
-    pending = [day for day in days_of(feed, "received_at") if str(day) not in done]
-    for days in batched(pending, per_commit):
-        done = [*done, *map(str, days)]
-        yield Deliveries(days, feed.where(on_days("received_at", days)), done)
+def delivered(table: StoredTable, *more: dt.date) -> list[str]:
+    """The deliveries that the table has applied, and ``more``, as its note ``deliveries``."""
+    return [*table.notes.get("deliveries", []), *map(str, more)]

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklab.functions.numeric import floor_div
-from ticklab.jobs.deliveries import Deliveries, pending_deliveries
-from ticklab.operators.trades import latest_versions, unusable, usable
+from ticklab.jobs.deliveries import day_by_day, delivered, undelivered
+from ticklab.operators.trades import VERSION_ORDER, latest_versions, unusable, usable
 from ticklab.storage.table import StoredTable
 
 SCHEMA = (
@@ -26,11 +26,10 @@ def _latest(versions: DataFrame) -> DataFrame:
     return latest_versions(versions, ["volume"], totals)
 
 
-def _ids_per_day(deliveries: Deliveries) -> int:
-    usual_range = F.percentile_approx("deal_id", [0.02, 0.98], 100)
-    low, high = deliveries.rows.agg(usual_range).first()[0]
+def _ids_per_day(messages: DataFrame, n_days: int) -> int:
+    low, high = messages.agg(F.percentile_approx("deal_id", [0.02, 0.98], 100)).first()[0]
     least, most = _RANGE_LIMITS
-    return min(max((high - low) // len(deliveries.days), least), most)
+    return min(max((high - low) // n_days, least), most)
 
 
 class TradeStore:
@@ -45,24 +44,26 @@ class TradeStore:
         self.table = StoredTable(spark, f"{root}/trades", SCHEMA, "id_range")
 
     def upsert(self, feed: DataFrame, per_commit: int = 1) -> None:
-        """Apply those of the feed's daily deliveries that have not been applied yet."""
-        for deliveries in pending_deliveries(feed, self.table, per_commit):
-            self._apply(deliveries)
-
-    def _apply(self, deliveries: Deliveries) -> None:
-        rejects = unusable(deliveries.rows).withColumn("delivery", F.to_date("received_at"))
-        writer = rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("delivery").parquet(f"{self.root}/rejects")
-
-        range_size = self.table.notes.get("range_size") or _ids_per_day(deliveries)
-        messages = usable(deliveries.rows).withColumns(
-            {
-                "first_received_at": F.col("received_at"),
-                "n_messages": F.lit(1).cast("bigint"),
-                "id_range": F.pmod(floor_div("deal_id", range_size), _ID_RANGES).cast("int"),
-            }
-        )
-        self.table.upsert(messages, _latest, deliveries=deliveries.done, range_size=range_size)
+        """Apply those of the feed's daily deliveries that have not been applied yet.
+
+        A backlog is cheaper to catch up on with several ``per_commit``; the outcome is the same.
+        """
+        pending = undelivered(feed, self.table)
+        writer = unusable(pending).write.option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").partitionBy("delivery").parquet(f"{self.root}/rejects")
+
+        messages = usable(pending).select("deal_id", *VERSION_ORDER, "volume", "delivery")
+        for days, arrived in day_by_day(messages, "delivery", per_commit):
+            range_size = self.table.notes.get("range_size") or _ids_per_day(arrived, len(days))
+            versions = arrived.withColumns(
+                {
+                    "first_received_at": F.col("received_at"),
+                    "n_messages": F.lit(1).cast("bigint"),
+                    "id_range": F.pmod(floor_div("deal_id", range_size), _ID_RANGES).cast("int"),
+                }
+            )
+            done = delivered(self.table, *days)
+            self.table.upsert(versions, _latest, deliveries=done, range_size=range_size)
 
     def read(self) -> DataFrame:
         """One row per trade, with when it was first heard of and how many messages it had."""

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklab.functions.numeric import is_finite, or_zero
+from ticklab.functions.numeric import floor_div, is_finite, or_zero
 from ticklab.matrix.product import join_terms
 from ticklab.operators.covariance import ReturnGrid, moments_over_grid
 from ticklab.operators.skew import balanced_join
-from ticklab.storage.scratch import Sized, sized
+from ticklab.storage.scratch import Sized, sized, stage
+
+_STRIP_INTERVALS = 32
 
 
 def holdings(weights: DataFrame) -> DataFrame:
@@ -29,6 +31,29 @@ def basket_returns(held: DataFrame, returns: DataFrame | Sized) -> DataFrame:
     )
 
 
+def _nonzero_returns(held: DataFrame, returns: DataFrame) -> DataFrame:
+    """Each basket's nonzero returns ``r``, without their intervals.
+
+    Returns are dense, so a strip of intervals is laid side by side and joined as one row.
+    """
+    slots = range(_STRIP_INTERVALS)
+    strips = (
+        returns.withColumn("slot", F.pmod("bucket", _STRIP_INTERVALS))
+        .groupBy(F.col("symbol").alias("k"), floor_div("bucket", _STRIP_INTERVALS).alias("j"))
+        .pivot("slot", list(slots))
+        .sum("r")
+    )
+    sums = F.array(*(F.sum(F.col("weight") * F.col(str(slot))) for slot in slots))
+    weights = held.selectExpr("basket_id AS i", "symbol AS k", "weight")
+    return (
+        join_terms(weights, stage(strips))
+        .groupBy("i", "j")
+        .agg(sums.alias("sums"))
+        .selectExpr("i AS basket_id", "explode(sums) AS r")
+        .where("r <> 0")
+    )
+
+
 def basket_risk(held: DataFrame, grid: ReturnGrid) -> DataFrame:
     """Each basket's ``volatility``: the population deviation of its return over the grid.
 
@@ -36,9 +61,9 @@ def basket_risk(held: DataFrame, grid: ReturnGrid) -> DataFrame:
     basket's own returns avoids pairing its holdings, and stays exact for a fully hedged basket.
     """
     risks = (
-        basket_returns(held, grid.returns.where("r <> 0"))
+        _nonzero_returns(held, grid.returns.frame)
         .groupBy("basket_id")
-        .agg(*moments_over_grid("basket_return", grid.n_intervals))
+        .agg(*moments_over_grid("r", grid.n_intervals))
     )
     priced = grid.symbols.select("symbol", "true AS priced")
     counts = (

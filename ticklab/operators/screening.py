@@ -51,7 +51,7 @@ def _projections(packs: DataFrame, n_planes: int, span: int) -> DataFrame:
 
 
 def _signatures(grid: ReturnGrid, packs: DataFrame, bands: int, bits: int, span: int) -> DataFrame:
-    """Members whose ``peer_group`` is a band and the sides of that band's planes."""
+    """Each symbol in one ``peer_group`` per band, by its sides of that band's planes."""
     n_planes = bands * bits
     # A centred series is the series less its mean times a series of ones.
     intervals = grid.returns.frame.select(F.lit("").alias("symbol"), "bucket").distinct()
@@ -110,8 +110,8 @@ def screen_correlated(
     bands = math.ceil(math.log(miss_rate) / math.log1p(-agreement))
 
     packs = stage(pack(segmented(grid.returns.frame.where("r <> 0"), span), ["symbol"], "r"))
-    members = stage(_signatures(grid, packs.frame, bands, bits, span)).frame
-    candidates = tiles.symbol_pairs(members).select(*PAIR).distinct()
+    signatures = stage(_signatures(grid, packs.frame, bands, bits, span)).frame
+    candidates = tiles.symbol_pairs(tiles.with_group_sizes(signatures)).select(*PAIR).distinct()
     return (
         grid.centred(_products(candidates, packs, span))
         .where(F.col("correlation") >= threshold - 1e-9)

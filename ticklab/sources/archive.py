@@ -10,7 +10,7 @@ from ticklab.operators.skew import spread
 from ticklab.sources.matrix_text import escaped_folder
 from ticklab.storage import files
 
-PIECE_LINES = 2_000_000
+PIECE_LINES = 250_000
 
 
 def restore_tape(

@@ -18,8 +18,9 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from ticklab.storage import files
 
-# What a row of a few fixed-width columns takes in a join's hash table, with room to spare.
-_ROW_BYTES = 128
+# What a row and each of its columns take in a join's hash table, with room to spare.
+_ROW_BYTES = 80
+_COLUMN_BYTES = 16
 
 _own_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[list["Staged"] | None] = ContextVar("scratch_scope", default=None)
@@ -59,7 +60,8 @@ class Sized:
     @property
     def size_bytes(self) -> int:
         """An upper bound on the memory that the rows need."""
-        return self.rows * _ROW_BYTES + self.variable_bytes
+        row_bytes = _ROW_BYTES + _COLUMN_BYTES * len(self.frame.columns)
+        return self.rows * row_bytes + self.variable_bytes
 
     def narrowed(self, frame: DataFrame) -> "Sized":
         """The same bounds for a projection, filter or aggregate of this frame."""
@@ -108,12 +110,12 @@ def _variable_bytes(schema: StructType) -> list[Column]:
     return totals
 
 
-def stage(frame: DataFrame, **facts: Column) -> Staged:
+def stage(frame: DataFrame, *partition_by: str, **facts: Column) -> Staged:
     """Compute ``frame`` now into a scratch table; ``facts`` are aggregates over all its rows."""
     spark = frame.sparkSession
     path = scratch_path(spark, "stage")
     watched, observation = observed(frame, bytes=F.array(*_variable_bytes(frame.schema)), **facts)
-    watched.write.parquet(path)
+    watched.write.partitionBy(*partition_by).parquet(path)
     found = observation.get
     staged = Staged(
         spark.read.schema(frame.schema).parquet(path),
