@@ -181,7 +181,10 @@ def write_awkward_tables(folder: Path) -> str:
         ] + [(20, "IDLE", 1.0), (21, "PEG", 1.0), (22, None, 1.0)],
         "matrix_lines": _matrix_lines(chance),
         "matrix_sizes": [
-            ("mat_a", "38\t39\tnote"), ("mat_b", "+39\t40"), ("bad=size", "0\t4"), ("no data", "2\t2")
+            ("mat_a", "38\t39\tnote"),
+            ("mat_b", "+39\t40"),
+            ("bad=size", "0\t4"),
+            ("no data", "2\t2"),
         ],
         "matrix_cells": _matrix_cells(chance),
         "matrix_changes": [*changes, *changes[:20]],

@@ -26,11 +26,9 @@ def evaluate(spark, values: list, data_type: str, expression: Column) -> list:
     return [result for _, result in rows(numbered.select("n", expression))]
 
 
-@pytest.mark.parametrize(
-    ("count", "unit"),
-    [(clock.epoch_ms, dt.timedelta(milliseconds=1)), (clock.epoch_seconds, dt.timedelta(seconds=1))],
-)
-def test_epoch_counts_round_down_and_ignore_daylight_saving(spark, count, unit):
+@pytest.mark.parametrize(("count", "unit_ms"), [(clock.epoch_ms, 1), (clock.epoch_seconds, 1000)])
+def test_epoch_counts_round_down_and_ignore_daylight_saving(spark, count, unit_ms):
+    unit = dt.timedelta(milliseconds=unit_ms)
     expected = [(moment - dt.datetime(1970, 1, 1)) // unit for moment in MOMENTS]
     assert evaluate(spark, MOMENTS, "timestamp_ntz", count("x")) == expected
 

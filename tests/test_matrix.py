@@ -26,7 +26,9 @@ def test_sparse_products_do_not_depend_on_the_groups(spark, either_size, groups)
     np.testing.assert_array_equal(to_array(cells, (14, 17)), A @ B)
 
 
-@pytest.mark.parametrize(("groups", "tile_edge", "inner_edge"), [(1, 4, 1), (5, 99, 3), (20, 9, 99)])
+@pytest.mark.parametrize(
+    ("groups", "tile_edge", "inner_edge"), [(1, 4, 1), (5, 99, 3), (20, 9, 99)]
+)
 def test_dense_products_do_not_depend_on_the_tiles(spark, groups, tile_edge, inner_edge):
     a, b = skewed(14, 30), skewed(30, 17, seed=1)
     operands = blocked.Operands.of(to_cells(spark, a), to_cells(spark, b))
@@ -89,6 +91,15 @@ def test_power_iteration_ends_at_zero_without_cycles(spark):
     assert rows(result) == [(i, 0.0, 0.0) for i in range(3)]
 
 
+def test_the_flow_into_a_busy_index_is_as_accurate_as_any_other(spark, either_size):
+    steps = np.eye(60, k=-1)
+    steps[10:, 9], steps[0, 0] = -50, 1
+    shares = np.abs(steps) / np.abs(steps).sum(axis=1, keepdims=True)
+    exact = np.linalg.solve(np.eye(60) - 0.5 * shares.T, np.ones(60))
+    result = iterative.damped_flow(to_cells(spark, steps), 0.5, 0.01).toArrow().sort_by("i")
+    np.testing.assert_allclose(result["x"], exact, rtol=0.01)
+
+
 def test_reachability_follows_a_long_ring_all_the_way(spark, either_size):
     result = iterative.reachability(to_cells(spark, np.roll(np.eye(9), 1, axis=1)))
     assert rows(result) == [(i, j, (j - i - 1) % 9 + 1) for i in range(9) for j in range(9)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import approx_rows, frame, read_lines, rows, to_cells, write_lines
 from ticklab.jobs import matrices
+from ticklab.jobs.completion import complete
 from ticklab.sources.archive import restore_matrices
 
 
@@ -81,8 +82,8 @@ def test_ingest_replaces_its_table_and_keeps_unusual_names(spark, tmp_path):
 def test_held_out_values_do_not_shape_their_predictions(spark, tmp_path):
     cells, held_out = to_cells(spark, np.random.default_rng(0).random((30, 6))), F.expr("i = j")
     altered = cells.withColumn("v", F.when(held_out, 1e6).otherwise(F.col("v")))
-    plain = matrices.complete(cells, held_out, 2, f"{tmp_path}/plain")
-    other = matrices.complete(altered, held_out, 2, f"{tmp_path}/other")
+    plain = complete(cells, held_out, 2, f"{tmp_path}/plain")
+    other = complete(altered, held_out, 2, f"{tmp_path}/other")
     expected = approx_rows(rows(plain.predictions, "i", "predicted"))
     assert rows(other.predictions, "i", "predicted") == expected
     assert plain.rmse < 1 < other.rmse

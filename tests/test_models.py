@@ -64,6 +64,7 @@ def test_scored_days_do_not_shape_the_direction_model(spark):
 
 
 def test_one_sided_training_falls_back_to_the_base_rate(spark):
-    labelled = frame(spark, [("X", at("10:00", day), True, 1.0) for day in (10, 11)], EXAMPLE_SCHEMA)
+    rises = [("X", at("10:00", day), True, 1.0) for day in (10, 11)]
+    labelled = frame(spark, rises, EXAMPLE_SCHEMA)
     scored = direction.forecast_direction(labelled, dt.date(2011, 1, 11)).scored
     assert rows(scored, "p_up") == [(pytest.approx(2 / 3),)]

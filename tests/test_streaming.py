@@ -10,7 +10,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from tests.support import Stop, approx_rows, arrow_table, at, deal, frame, rows, to_cells, write_lines
+from tests.support import (
+    Stop,
+    approx_rows,
+    arrow_table,
+    at,
+    deal,
+    frame,
+    rows,
+    to_cells,
+    write_lines,
+)
 from ticklab.functions.clock import MINUTE_MS
 from ticklab.streaming.base import StreamJob
 from ticklab.streaming.candles import ClosedCandles, LiveCandles, TapeCandles

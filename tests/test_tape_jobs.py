@@ -102,6 +102,15 @@ def test_extracts_start_with_a_header_and_leave_out_what_does_not_fit(spark, tmp
     ]
 
 
+@pytest.mark.parametrize("partitions", [None, 1])
+def test_extracts_keep_symbols_verbatim_and_in_time_order(spark, tmp_path, partitions):
+    symbols = ['"A"', 'A"', " A ", "A\\", "A#", "\0", "\tÄ"]
+    deals = [deal(n, symbol, at(f"12:0{n}"), 1.0) for n, symbol in enumerate(symbols)]
+    tape.extract(feed(spark, deals[::-1]).coalesce(1), str(tmp_path), Selection(), partitions)
+    written = [text.split(",")[0] for text in read_lines(tmp_path / "tape")]
+    assert written == ["#SYMBOL", *symbols]
+
+
 def test_refused_runs_are_reported_and_the_others_built(spark, either_size, tmp_path):
     times = ["10:14:59.999", "10:15", "10:15:00.001"]
     deals = feed(spark, (deal(n, "X", at(time), float(n)) for n, time in enumerate(times)))

@@ -3,9 +3,11 @@
 from pyspark.sql import SparkSession
 
 from ticklab.cli import options
-from ticklab.jobs import matrices, runs, tape
+from ticklab.functions.clock import HOUR_MS, MINUTE_MS
+from ticklab.jobs import candle_store, matrices, runs, tape
 from ticklab.jobs.result import JobResult
-from ticklab.operators.selection import OPENING_PAIR, WHOLE_MARKET
+from ticklab.operators.selection import MAIN_SESSION, OPENING_PAIR, WHOLE_MARKET, Selection
+from ticklab.operators.trades import usable
 from ticklab.sources.tables import read_table
 
 
@@ -18,6 +20,13 @@ def _runs(spark: SparkSession, deals: str, submissions: str, output: str) -> Job
     return runs.build_runs(read_table(spark, deals, "deals"), submitted, output)
 
 
+def _base(
+    spark: SparkSession, deals: str, output: str, width_ms: int, selection: Selection
+) -> None:
+    trades = selection.apply(usable(read_table(spark, deals, "deals")))
+    candle_store.store_base_candles(trades, width_ms, output)
+
+
 def register(commands: options.Commands) -> None:
     """Add the commands on tape files and matrix folders."""
     add = commands.add
@@ -45,6 +54,15 @@ def register(commands: options.Commands) -> None:
     for command in (candles, extract, widths, correlate, multiply, transpose):
         options.add_partitions(command)
 
+    base = add("base-candles", _base, "write candles that wider ones can be derived from", "deals")
+    options.add_width(base)
+    options.add_selection(base, MAIN_SESSION)
+    roll_up = add("roll-up", candle_store.roll_up_stored, "derive wider candles", "base")
+    roll_up.add_argument(
+        "--base-width", dest="base_width_ms", type=int, default=MINUTE_MS, help="in ms"
+    )
+    options.add_widths(roll_up, (5 * MINUTE_MS, HOUR_MS))
+
     add("runs", _runs, "candles for a table of parameter sets", "deals", "submissions")
     add("ingest-tape", tape.ingest, "load new tape files into a typed table", "source")
     add("ingest-matrices", matrices.ingest, "load matrix folders into a typed table", "root")

@@ -51,7 +51,7 @@ class CorrelationHistory:
         )
         running = moments.chain(covering, [*PAIR, "day"])
         dated = running.withColumn("session_date", F.date_from_unix_date("day"))
-        self.table.commit(dated, last_day=str(days[-1]))
+        self.table.commit(dated, n_appended=len(days), last_day=str(days[-1]))
 
     def read(self) -> DataFrame:
         """``n_returns`` and ``correlation`` per pair and date on which it shared an interval."""

@@ -1,25 +1,16 @@
 """Jobs on matrix folders. Each keeps the lines that it cannot use in ``<output>/rejects``."""
 
-import logging
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklab.functions.clock import interval_start
 from ticklab.jobs.result import JobResult
 from ticklab.matrix import blocked, product
 from ticklab.matrix.cells import transpose
-from ticklab.matrix.completion import factorise
-from ticklab.operators.series import total_before
-from ticklab.operators.skew import balanced_join
 from ticklab.sinks.layout import write_table
-from ticklab.sinks.matrix_text import write_matrix
+from ticklab.sinks.matrix_text import read_cell_lines, write_matrix
 from ticklab.sources.matrix_text import Shape, read_folders, read_matrix, read_shape
 from ticklab.storage import files
-from ticklab.storage.scratch import Sized, Staged, observed, stage
-
-log = logging.getLogger(__name__)
+from ticklab.storage.scratch import Staged, stage
 
 DENSE_SHARE = 0.1
 """Matrices that are both at least this full are multiplied in dense tiles."""
@@ -89,11 +80,7 @@ def multiply(
     shape = Shape(left_shape.rows, right_shape.columns)
     write_table(_rejects(a).unionByName(_rejects(b)), f"{output}/rejects")
     write_matrix(cells, output, shape, tags[2], value_format, partitions)
-    lines = spark.read.text(f"{output}/data").selectExpr(
-        r"bigint(split_part(value, '\t', 2)) AS i",
-        r"bigint(split_part(value, '\t', 3)) AS j",
-        "value AS cell_line",
-    )
+    lines = read_cell_lines(spark, output)
     rejected = a.facts["rejected"] + b.facts["rejected"]
     return JobResult(cells.join(lines.hint("merge"), ["i", "j"]), rejected)
 
@@ -120,55 +107,3 @@ def ingest(spark: SparkSession, root: str, output: str) -> JobResult:
     write_table(_rejects(screened, "folder"), f"{output}/rejects")
     cells = _cells(screened).select("folder", "tag", "i", "j", "v", "n_lines")
     return JobResult(write_table(cells, f"{output}/cells", "folder"), screened.facts["rejected"])
-
-
-def _write_numbering(labels: DataFrame, index: str, path: str) -> Sized:
-    """Number the distinct rows of ``labels`` from 0 in their order, and store that map."""
-    ones = labels.distinct().selectExpr("*", "0 AS series", "1L AS one")
-    numbered = total_before(ones, ["series"], labels.columns, "one", index)
-    counted, observation = observed(numbered.select(index, *labels.columns))
-    return Sized(write_table(counted, path), observation.get["rows"])
-
-
-def export_returns(returns: DataFrame, width_ms: int, output: str, tag: str = "A") -> DataFrame:
-    """Write returns as a matrix folder of intervals by symbols.
-
-    ``<output>/rows`` maps ``i`` to ``start`` and ``<output>/columns`` maps ``j`` to ``symbol``.
-    Returns the cells as parsed back, with their labels.
-    """
-    start = interval_start(width_ms).alias("start")
-    dated = stage(returns.select(start, "symbol", F.col("r").alias("v"))).frame
-    rows = _write_numbering(dated.select("start"), "i", f"{output}/rows")
-    columns = _write_numbering(dated.select("symbol"), "j", f"{output}/columns")
-    cells = balanced_join(balanced_join(dated, rows, ["start"]), columns, ["symbol"])
-    shape = Shape(rows.rows, columns.rows)
-    write_matrix(cells.where("v <> 0"), output, shape, tag)
-    written = read_matrix(returns.sparkSession, output, shape, tag).select("i", "j", "v")
-    labelled = balanced_join(balanced_join(written, rows, ["i"]), columns, ["j"])
-    return labelled.select("i", "j", "start", "symbol", "v")
-
-
-@dataclass(frozen=True)
-class Completion:
-    """Held-out cells with their ``actual`` and ``predicted`` values, and the error over them."""
-
-    predictions: DataFrame
-    rmse: float | None
-
-
-def complete(cells: DataFrame, held_out: Column, rank: int, output: str) -> Completion:
-    """Factor the cells that are not ``held_out``, and predict the others.
-
-    Writes ``row_factors``, ``column_factors``, ``column_offsets`` and ``predictions`` to ``output``.
-    """
-    factors = factorise(cells.where(~held_out), rank)
-    write_table(factors.rows.frame, f"{output}/row_factors")
-    write_table(factors.columns.frame, f"{output}/column_factors")
-    write_table(factors.offsets.frame, f"{output}/column_offsets")
-    predicted, observation = observed(
-        factors.predict(cells.where(held_out).withColumnRenamed("v", "actual")),
-        rmse=F.expr("sqrt(avg(pow(predicted - actual, 2)))"),
-    )
-    result = Completion(write_table(predicted, f"{output}/predictions"), observation.get["rmse"])
-    log.info("root mean squared error of the held-out cells: %s", result.rmse)
-    return result

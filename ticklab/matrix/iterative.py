@@ -4,6 +4,7 @@ Vectors stay distributed. Every few steps they are written to a scratch table, s
 costs a few steps rather than the whole history.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklab.functions.numeric import or_zero
+from ticklab.matrix.cells import TRANSPOSED
 from ticklab.operators import skew
 from ticklab.operators.skew import balanced_join
 from ticklab.storage.scratch import Sized, sized, stage
@@ -23,6 +25,9 @@ STEPS_PER_STAGE = 5
 # While a vector's length is in this range, neither its entries nor their squares lose precision.
 _SAFE_LENGTHS = (1e-100, 1e100)
 
+# Below this, rounding errors could keep an iteration from ever settling.
+_LEAST_TOLERANCE = 1e-10
+
 
 def _hot_columns(cells: Sized) -> Sized | None:
     if cells.rows <= skew.setting(cells.frame.sparkSession, skew.TASK_ROWS):
@@ -94,36 +99,43 @@ def power_iteration(cells: DataFrame, steps: int) -> DataFrame:
     )
 
 
+def _flows(cells: Sized, damping: float) -> DataFrame:
+    """The transposed, damped shares; a zero diagonal keeps every index in each product."""
+    totals = cells.frame.groupBy("i").agg(F.expr("sum(abs(v)) AS total"))
+    return (
+        balanced_join(cells.frame, cells.narrowed(totals), ["i"])
+        .withColumn("v", F.expr("abs(v) / total") * damping)
+        .selectExpr(*TRANSPOSED)
+        .unionByName(_indexes(cells.frame).selectExpr("i", "i AS j", "0D AS v"))
+    )
+
+
 def damped_flow(cells: DataFrame, damping: float = 0.5, tolerance: float = 1e-4) -> DataFrame:
     """Solve ``x = 1 + damping * transpose(P) x``, where ``P`` has rows of absolute shares.
 
-    The solution is a series whose terms are all nonnegative. If no entry of the next term exceeds
-    ``tolerance``, the rest of the series is at most ``tolerance`` times ``x`` in every entry, so
-    the stopping rule proves the relative error.
+    The solution is a series of nonnegative terms, summed a stage at a time. Once a stage adds at
+    most ``tolerance`` times what the first one did, in every entry, the same holds for each later
+    stage and its earlier counterpart. That proves the relative error, however busy an index is.
     """
-    if not 0 <= damping < 1 or tolerance <= 0:
-        raise ValueError("damping must be in [0, 1) and the tolerance positive")
+    if not 0 <= damping < 1 or tolerance < _LEAST_TOLERANCE:
+        raise ValueError(f"damping must be in [0, 1) and the tolerance at least {_LEAST_TOLERANCE}")
     cells = stage(cells)
-    totals = cells.frame.groupBy("i").agg(F.expr("sum(abs(v)) AS total"))
-    flows = (
-        balanced_join(cells.frame, cells.narrowed(totals), ["i"])
-        .withColumn("v", F.expr("abs(v) / total") * damping)
-        .selectExpr("j AS i", "i AS j", "v")
-    )
-    # A zero on the diagonal keeps every index in each product without an outer join.
-    indexes = _indexes(cells.frame)
-    padded = flows.unionByName(indexes.selectExpr("i", "i AS j", "0D AS v"))
-
-    vector, latest = indexes.selectExpr("i", "1D AS x", "1D AS term"), None
-    with linear_map(padded) as times:
-        while latest is None or latest.facts["largest"] > tolerance:
-            for _ in range(STEPS_PER_STAGE):
-                vector = times(vector, ["x", "term"]).selectExpr("i", "1 + x AS x", "term")
-            earlier, latest = latest, stage(vector, largest=or_zero(F.max("term")))
-            vector = latest.frame
-            if earlier:
-                earlier.discard()
-    return vector.select("i", "x")
+    with linear_map(_flows(cells, damping)) as times:
+
+        def advanced(vector: DataFrame, steps: int) -> DataFrame:
+            for _ in range(steps):
+                vector = times(vector, ["x"]).selectExpr("i", "1 + x AS x")
+            return vector
+
+        ones = _indexes(cells.frame).withColumn("x", F.lit(1.0))
+        state = stage(advanced(ones, STEPS_PER_STAGE - 1).withColumn("first_x", F.col("x")))
+        added = F.expr("coalesce(max((x - last_x) / first_x), 0)")
+        while state.facts.get("added", math.inf) > tolerance:
+            last = state.frame.selectExpr("i", "first_x", "x AS last_x").hint("merge")
+            moved = stage(advanced(state.frame, STEPS_PER_STAGE).join(last, "i"), added=added)
+            state.discard()
+            state = moved
+    return state.frame.select("i", "x")
 
 
 def reachability(cells: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from ticklab.matrix.arrays import ADDEND_SCHEMA, as_addend, total_of
 from ticklab.matrix.cells import TRANSPOSED
 from ticklab.matrix.iterative import linear_map
 from ticklab.matrix.spectral import DIRECT_ORDER
-from ticklab.operators.skew import balanced_join, spread
+from ticklab.operators.skew import balanced_join, spread, task_count
 from ticklab.storage.scratch import Sized, stage
 
 _BLOCK_CELLS = 1 << 21
@@ -34,13 +34,14 @@ def _solve_directly(x: Sized, columns: DataFrame, n_examples: int, penalty: floa
         block -= means
         return pa.table(as_addend(np.append(block.T @ block, len(rows))))
 
-    blocks = math.ceil(n_examples * len(labels) / _BLOCK_CELLS)
+    spark = columns.sparkSession
+    blocks = max(math.ceil(n_examples * len(labels) / _BLOCK_CELLS), 4 * task_count(spark))
     dealt = spread(x.frame.select("i", "j", "v", hash_slot(blocks, "i").alias("block")), "block")
     totals = total_of(dealt.groupBy("block").applyInArrow(centred_gram_and_rows, ADDEND_SCHEMA))
     empty_rows = n_examples - totals[-1]
     gram = totals[:-1].reshape(len(labels), -1) + empty_rows * np.outer(means, means)
     solution = np.linalg.solve(gram + penalty * np.eye(len(labels)), known["target"].to_numpy())
-    return columns.sparkSession.createDataFrame(pa.table({"j": labels, "coefficient": solution}))
+    return spark.createDataFrame(pa.table({"j": labels, "coefficient": solution}))
 
 
 def _solve_iteratively(x: Sized, columns: DataFrame, n_examples: int, penalty: float) -> DataFrame:

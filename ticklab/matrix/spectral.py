@@ -62,15 +62,57 @@ def _gram(state: DataFrame, width: int) -> np.ndarray:
     return total_of(parts).reshape(2 * width, 2 * width)
 
 
+def _lengths(mix: np.ndarray, overlap: np.ndarray) -> np.ndarray:
+    """The lengths of the vectors that the columns of ``mix`` combine."""
+    return np.sqrt(np.maximum(np.einsum("ij,ik,kj->j", mix, overlap, mix), 0))
+
+
 def _orthonormal(mix: np.ndarray, overlap: np.ndarray) -> np.ndarray:
     """Independent combinations of the columns of ``mix``, orthonormal under ``overlap``."""
-    lengths = np.sqrt(np.maximum(np.einsum("ij,ik,kj->j", mix, overlap, mix), 0))
+    lengths = _lengths(mix, overlap)
     mix = mix[:, lengths > 0] / lengths[lengths > 0]
     weights, directions = np.linalg.eigh(mix.T @ overlap @ mix)
     independent = weights > 1e-9
     return mix @ directions[:, independent] / np.sqrt(weights[independent])
 
 
+class _Estimates:
+    """The best eigenpairs within a basis, from the Gram matrix of that basis and its image.
+
+    Vectors are given as *mixes*: columns of weights on the basis followed by its image.
+    """
+
+    def __init__(self, gram: np.ndarray, tolerance: float):
+        width = len(gram) // 2
+        self._overlap, projected = gram[:width, :width], gram[:width, width:]
+        frame = _orthonormal(np.eye(width), self._overlap)
+        values, directions = np.linalg.eigh(frame.T @ (projected + projected.T) @ frame / 2)
+        self.values, self._weights = values[::-1], frame @ directions[:, ::-1]
+        self._residuals = np.vstack([-self._weights * self.values, self._weights])
+        self._errors = _lengths(self._residuals, gram)
+        self.settled = self._errors <= np.maximum(tolerance * self.values, _NEGLIGIBLE * values[-1])
+
+    def vectors(self, count: int) -> np.ndarray:
+        """The mix of the leading vectors."""
+        leading = self._weights[:, :count]
+        return np.vstack([leading, np.zeros_like(leading)])
+
+    def restart(self, block: int) -> dict[str, np.ndarray]:
+        """The mixes of the next ``basis``, of its ``image`` and of the ``fresh`` directions.
+
+        The basis keeps the best vectors and what the previous step's best ones add to them. The
+        fresh directions are the residuals that are still too large.
+        """
+        best, rest = np.hsplit(self._weights, [2 * block])
+        kept = np.hstack([best, rest @ np.linalg.qr(rest.T @ self._overlap[:, :block])[0]])
+        unsettled = np.flatnonzero(~self.settled[:block])
+        return {
+            "basis": np.vstack([kept, np.zeros_like(kept)]),
+            "image": np.vstack([np.zeros_like(kept), kept]),
+            "fresh": self._residuals[:, unsettled] / self._errors[unsettled],
+        }
+
+
 def _rotate(
     batches: Iterator[pa.RecordBatch], width: int, mixes: dict[str, np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
@@ -111,36 +153,20 @@ def leading_eigenpairs(
     pending = indexes.withColumns({"basis": nothing, "image": nothing, "fresh": random})
     state, kept, added = None, 0, block
     for _ in range(max_steps):
-        earlier, state, width = state, stage(_extend(pending, times, added)), kept + added
+        earlier, state = state, stage(_extend(pending, times, added))
         if earlier:
             earlier.discard()
         if not state.rows:
             return Eigenpairs(np.empty(0), state.frame.selectExpr("i", "basis AS loadings"))
 
-        gram = _gram(state.frame, width)
-        overlap, projected = gram[:width, :width], gram[:width, width:]
-        frame = _orthonormal(np.eye(width), overlap)
-        values, directions = np.linalg.eigh(frame.T @ (projected + projected.T) @ frame / 2)
-        values, ritz = values[::-1], frame @ directions[:, ::-1]
-        residuals = np.vstack([-ritz * values, ritz])
-        errors = np.sqrt(np.maximum(np.einsum("ij,ik,kj->j", residuals, gram, residuals), 0))
-        settled = errors <= np.maximum(tolerance * values, _NEGLIGIBLE * values[0])
-        if settled[:count].all():
-            mix = np.vstack([ritz, np.zeros_like(ritz)])[:, :count]
-            return Eigenpairs(values[:count], _combine(state.frame, width, loadings=mix))
-
-        # Keep the best vectors, and of the rest what the previous step's best vectors span.
-        best, rest = ritz[:, : 2 * block], ritz[:, 2 * block :]
-        keep = np.hstack([best, rest @ np.linalg.qr(rest.T @ overlap[:, :block])[0]])
-        unsettled = np.flatnonzero(~settled[:block])
-        pending = _combine(
-            state.frame,
-            width,
-            basis=np.vstack([keep, np.zeros_like(keep)]),
-            image=np.vstack([np.zeros_like(keep), keep]),
-            fresh=residuals[:, unsettled] / errors[unsettled],
-        )
-        kept, added = keep.shape[1], len(unsettled)
+        width = kept + added
+        estimates = _Estimates(_gram(state.frame, width), tolerance)
+        if estimates.settled[:count].all():
+            loadings = _combine(state.frame, width, loadings=estimates.vectors(count))
+            return Eigenpairs(estimates.values[:count], loadings)
+        mixes = estimates.restart(block)
+        pending = _combine(state.frame, width, **mixes)
+        kept, added = mixes["basis"].shape[1], mixes["fresh"].shape[1]
     raise ArithmeticError(f"the eigenvectors did not settle in {max_steps} steps")
 
 

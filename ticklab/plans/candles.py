@@ -50,7 +50,7 @@ GROUP BY ALL
 
 
 def volume_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute candles with volumes, the weighted price and open interest; a trade counts once."""
+    """Five-minute candles with volumes, weighted price and open interest; a trade counts once."""
     deals = usable(load(spark, data_dir, "deals"))
     trades = MAIN_SESSION.apply(latest_versions(deals, ["volume", "open_pos", "direction"]))
     totals = ("n_trades", "volume", "buy_volume", "sell_volume", "vwap", "open_pos")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklab.jobs.matrices import complete
+from ticklab.jobs.completion import complete
 from ticklab.matrix import blocked, cells, iterative, product, regression, sketches, spectral
 from ticklab.plans import sql_parts as sql
 from ticklab.plans.inputs import matrices
@@ -190,7 +190,7 @@ def approx_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of columns of A with a cosine of 0.7 or more, without forming all their products."""
+    """The pairs of columns of A with a cosine of 0.7 or more, without forming all products."""
     similar = sketches.similar_columns(*matrices(spark, data_dir, "A"), threshold=0.7)
     return similar.withColumnRenamed("cosine", "est_cosine")
 

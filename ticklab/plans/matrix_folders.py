@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ticklab.functions.clock import MINUTE_MS
 from ticklab.jobs import matrices as jobs
+from ticklab.jobs.return_export import export_returns
 from ticklab.operators.audits import audit_matrices
 from ticklab.plans import sql_parts as sql
 from ticklab.plans.inputs import session_returns
@@ -19,7 +20,8 @@ def _archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _restored(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
-    lines, sizes = (table.where(F.col("folder").isin(*names)) for table in _archive(spark, data_dir))
+    wanted = F.col("folder").isin(*names)
+    lines, sizes = (table.where(wanted) for table in _archive(spark, data_dir))
     root = restore_matrices(lines, sizes, scratch_path(spark, "matrices"))
     return [escaped_folder(root, name) for name in names]
 
@@ -110,7 +112,7 @@ GROUP BY ALL
 def return_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market's five-minute returns, written as a matrix folder of intervals by symbols."""
     returns = session_returns(spark, data_dir, 5 * MINUTE_MS)
-    return jobs.export_returns(returns, 5 * MINUTE_MS, scratch_path(spark, "return-matrix"))
+    return export_returns(returns, 5 * MINUTE_MS, scratch_path(spark, "return-matrix"))
 
 
 RETURN_MATRIX_EXPORT_SQL = f"""

@@ -62,10 +62,10 @@ def grid_returns(width: int) -> str:
 
 def latest_versions(*fields: str, where: str = "true") -> str:
     """The greatest usable message per trade."""
-    order = ("received_at", "price", "moment", "symbol", *fields)
+    columns = ("received_at", "price", "moment", "symbol", *fields)
+    order = ", ".join(f"{column} DESC NULLS LAST" for column in columns)
     return f"""(SELECT * FROM deals WHERE {USABLE} AND {where}
-        QUALIFY row_number() OVER (
-            PARTITION BY deal_id ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in order)}) = 1)"""
+        QUALIFY row_number() OVER (PARTITION BY deal_id ORDER BY {order}) = 1)"""
 
 
 def listed_pairs(column: str) -> str:

@@ -1,6 +1,7 @@
-"""The Spark session of the command line. The library itself works with any session."""
+"""Session settings. The library works with any session; the command line builds its own here."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,3 +31,16 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one with ``SETTINGS`` and the given changes to them."""
     builder = SparkSession.builder.config(map={**SETTINGS, **(overrides or {})})
     return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
+@contextmanager
+def defaulting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Give a setting a value within the block, unless the user has chosen one."""
+    if spark.conf.get(name, None):
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

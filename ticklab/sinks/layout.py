@@ -1,10 +1,14 @@
 """How rows are dealt to the tasks that write them."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from ticklab.operators.skew import task_count
 from ticklab.storage.scratch import observed
 
+log = logging.getLogger(__name__)
+
 
 def deal_out(frame: DataFrame, partitions: int | None, *keys: str) -> DataFrame:
     """Partition by ``keys`` over the given number of tasks, by default the session's."""
@@ -27,4 +31,6 @@ def write_quarantine(rejects: DataFrame, path: str) -> int:
     """Write or replace a table of rejected input, and return its number of rows."""
     counted, observation = observed(rejects)
     counted.write.mode("overwrite").parquet(path)
-    return observation.get["rows"]
+    rejected = observation.get["rows"]
+    log.info("quarantined %d rows in %s", rejected, path)
+    return rejected

@@ -1,9 +1,11 @@
 """Matrices as text folders that the matrix reader accepts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklab.functions.columns import evaluated_once
 from ticklab.sinks.layout import deal_out
+from ticklab.sources.lines import read_text
 from ticklab.sources.matrix_text import Shape
 from ticklab.storage import files
 
@@ -27,3 +29,10 @@ def write_matrix(
     lines = cells.select(F.concat_ws("\t", F.lit(tag), "i", "j", value))
     lines.write.mode("overwrite").text(f"{folder}/data")
     files.write_line(cells.sparkSession, f"{folder}/size", f"{shape.rows}\t{shape.columns}")
+
+
+def read_cell_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The written lines as ``i``, ``j`` and ``cell_line``."""
+    position = (F.get("fields", at).cast("bigint").alias(name) for at, name in ((1, "i"), (2, "j")))
+    lines = read_text(spark, [f"{folder}/data"]).withColumn("fields", F.split("line_text", "\t"))
+    return lines.select(evaluated_once(*position), F.col("line_text").alias("cell_line"))

@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from ticklab.functions.clock import within_dates
 from ticklab.functions.text import format_moment
 from ticklab.sinks.layout import deal_out
-from ticklab.storage.scratch import stage
 
-HEADER = "#SYMBOL,MOMENT,ID_DEAL,PRICE_DEAL"
+HEADER = ("#SYMBOL", "MOMENT", "ID_DEAL", "PRICE_DEAL")
+
+# No writable trade holds a carriage return, so giving it these roles turns them off.
+_VERBATIM = {
+    "quote": "\r",
+    "escape": "\r",
+    "comment": "\r",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 _GREATEST_ID = 10**18 - 1
 
@@ -27,17 +35,16 @@ def is_writable() -> Column:
 def write_tape(trades: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write or replace tape files under ``trade_date=<date>``, each starting with the header.
 
-    Rebalancing first cuts busy dates into parts of bounded size. Each part becomes one file with
-    its trades in time order. All trades must pass ``is_writable``.
+    Each task writes one file per date, in time order. Unless a number of ``partitions`` is given,
+    the trades are not shuffled. All of them must pass ``is_writable``.
     """
-    line = F.concat_ws(",", "symbol", format_moment("moment"), "deal_id", "price").alias("line")
-    dated = trades.select(F.to_date("moment").alias("trade_date"), "moment", "deal_id", line)
-    rebalanced = dated.hint("rebalance", "trade_date")
-    parts = stage(rebalanced.withColumn("part", F.spark_partition_id())).frame
-
-    place = ["trade_date", "part"]
-    # A header has no moment, so it sorts first.
-    headers = parts.select(*place).distinct().withColumn("line", F.lit(HEADER))
-    lines = deal_out(parts.unionByName(headers, allowMissingColumns=True), partitions, *place)
-    ordered = lines.sortWithinPartitions(*place, "moment", "deal_id").select(*place, "line")
-    ordered.write.mode("overwrite").partitionBy(*place).text(path)
+    if partitions is not None:
+        trades = deal_out(trades, partitions)
+    fields = (
+        trades.withColumn("trade_date", F.to_date("moment"))
+        .sortWithinPartitions("trade_date", "moment", "deal_id")
+        .select("trade_date", "symbol", format_moment("moment"), "deal_id", "price")
+        .toDF("trade_date", *HEADER)
+    )
+    writer = fields.write.mode("overwrite").partitionBy("trade_date")
+    writer.options(header=True, **_VERBATIM).csv(path)

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from ticklab.functions.text import percent_decode
 from ticklab.operators.skew import broadcast_if_small, gathered_if_tiny
+from ticklab.session import defaulting
 from ticklab.storage import files
 from ticklab.storage.scratch import Sized, stage
 
 _PIECE = r"^((?:.*/)?)file_name=([^/]*)/piece=(-?[0-9]+)/[^/]+$"
 _SPLIT = ["path", "split_start"]
-_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 @dataclass(frozen=True)
@@ -67,23 +67,6 @@ def name_files(paths: DataFrame, root: str) -> DataFrame:
     )
 
 
-@contextmanager
-def _fixed_splits(spark: SparkSession) -> Iterator[None]:
-    """Make all scans within the block cut the same files at the same places.
-
-    By default Spark sizes splits by the cores at hand, so two scans would differ if an executor
-    came or went between them.
-    """
-    if spark.conf.get(_MIN_SPLITS, None):
-        yield
-        return
-    spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_MIN_SPLITS)
-
-
 @contextmanager
 def numbered_lines(splits: DataFrame, root: str, mark: Column) -> Iterator[NumberedLines]:
     """Number the lines of each file from 1 without shuffling them.
@@ -92,7 +75,9 @@ def numbered_lines(splits: DataFrame, root: str, mark: Column) -> Iterator[Numbe
     every split and keeps those for which ``mark`` holds. The second pass must meet the same splits,
     so the lines have to be consumed inside the ``with`` block.
     """
-    with _fixed_splits(splits.sparkSession):
+    # Spark sizes splits by the cores at hand, which change when an executor comes or goes.
+    cores = splits.sparkSession.sparkContext.defaultParallelism
+    with defaulting(splits.sparkSession, "spark.sql.files.minPartitionNum", cores):
         raw = splits.withColumn("row_id", F.monotonically_increasing_id())
         kept = [F.when(mark, F.col(name)).alias(name) for name in ("row_id", "line_text")]
         index = stage(

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
+from ticklab.functions.numeric import or_zero
 from ticklab.storage import files
 
 # What a row and each of its columns take in a join's hash table, with room to spare.
@@ -93,37 +94,35 @@ class Staged(Sized):
         system.delete(location, True)
 
 
-def observed(frame: DataFrame, **facts: Column) -> tuple[DataFrame, Observation]:
-    """Count ``rows`` and evaluate the aggregates ``facts`` during the frame's next action."""
-    observation = Observation()
-    metrics = [metric.alias(name) for name, metric in facts.items()]
-    return frame.observe(observation, F.expr("count(1) AS rows"), *metrics), observation
-
-
-def _variable_bytes(schema: StructType) -> list[Column]:
-    totals = []
+def _variable_bytes(schema: StructType) -> Column:
+    total = F.lit(0)
     for column in schema:
         if isinstance(column.dataType, StringType | BinaryType):
-            totals.append(F.sum(F.octet_length(column.name)))
+            total += or_zero(F.sum(F.octet_length(column.name)))
         elif isinstance(column.dataType, ArrayType):
-            totals.append(F.sum(F.array_size(column.name)) * 8)
-    return totals
+            total += or_zero(F.sum(F.array_size(column.name))) * 8
+    return total
+
+
+def observed(frame: DataFrame, **facts: Column) -> tuple[DataFrame, Observation]:
+    """Have the frame's next action evaluate the aggregates ``facts``, and its size.
+
+    The size is its ``rows`` and the ``bytes`` in its strings and arrays.
+    """
+    observation = Observation()
+    facts |= {"rows": F.expr("count(1)"), "bytes": _variable_bytes(frame.schema)}
+    metrics = (metric.alias(name) for name, metric in facts.items())
+    return frame.observe(observation, *metrics), observation
 
 
 def stage(frame: DataFrame, *partition_by: str, **facts: Column) -> Staged:
     """Compute ``frame`` now into a scratch table; ``facts`` are aggregates over all its rows."""
     spark = frame.sparkSession
     path = scratch_path(spark, "stage")
-    watched, observation = observed(frame, bytes=F.array(*_variable_bytes(frame.schema)), **facts)
+    watched, observation = observed(frame, **facts)
     watched.write.partitionBy(*partition_by).parquet(path)
-    found = observation.get
-    staged = Staged(
-        spark.read.schema(frame.schema).parquet(path),
-        found["rows"],
-        sum(filter(None, found["bytes"])),
-        facts=found,
-        _path=path,
-    )
+    stored, found = spark.read.schema(frame.schema).parquet(path), observation.get
+    staged = Staged(stored, found["rows"], found["bytes"], facts=found, _path=path)
     if (in_scope := _scope.get()) is not None:
         in_scope.append(staged)
     return staged

@@ -67,13 +67,18 @@ class StoredTable:
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def commit(self, rows: DataFrame, replace: Iterable[object] = (), **notes: Any) -> None:
-        """In one step: empty the partitions ``replace``, add ``rows`` and update the notes."""
+    def commit(
+        self, rows: DataFrame, replace: Iterable[object] = (), n_appended: int = 0, **notes: Any
+    ) -> None:
+        """In one step: empty the partitions ``replace``, add ``rows`` and update the notes.
+
+        ``n_appended`` tells, if it is known, to how many further partitions the rows go.
+        """
         commit = f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         folder = f"{self.path}/data/commit={commit}"
         emptied = set(map(str, replace))
         rows = rows.select(*self.schema.names)
-        if not 0 < len(emptied) <= _FEW_PARTITIONS:
+        if not 0 < len(emptied) + n_appended <= _FEW_PARTITIONS:
             rows = rows.hint("rebalance", self.partition)
         rows.write.partitionBy(self.partition).parquet(folder)
 

@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ticklab.operators.skew import task_count
+from ticklab.session import defaulting
 from ticklab.sources.tables import SCHEMAS
 from ticklab.storage.scratch import scratch_scope
 
@@ -42,7 +44,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .foreachBatch(self._run_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A query keeps its first number of state partitions, and commits each one in every batch.
+        with defaulting(self.spark, "spark.sql.shuffle.partitions", task_count(self.spark)):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def set_aside(self, rows: DataFrame, table: str, batch_id: int) -> None:
         """Write a batch's rows to a side table, replacing what a stopped attempt left there."""

@@ -73,11 +73,11 @@ class ClosedCandles(StreamJob):
     comes in order of ``received_at``, so that column is the clock: a watermark on ``moment`` would
     drop punctual trades after one wrong moment, and could not hand over the late ones.
 
-    Open candles wait in partition 0 of the table. Each batch moves the finished ones to a new
-    partition, which is never touched again, in the same commit.
+    The table is partitioned by ``day``, counted from 1970. Open candles wait in a partition of
+    their own, and one commit per batch moves the finished ones from there to their days.
     """
 
-    _OPEN = 0
+    _OPEN = 2**31 - 1
 
     def __init__(
         self,
@@ -89,7 +89,7 @@ class ClosedCandles(StreamJob):
     ):
         super().__init__(spark, root)
         self.width_ms, self.lateness_ms, self.selection = width_ms, lateness_ms, selection
-        self.table = StoredTable(spark, f"{root}/candles", f"{STATE_SCHEMA}, issue int", "issue")
+        self.table = StoredTable(spark, f"{root}/candles", f"{STATE_SCHEMA}, day int", "day")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.table.notes.get("batch_id", -1):
@@ -116,13 +116,14 @@ class ClosedCandles(StreamJob):
             self._publish(self._open(), last_start)
 
     def _open(self) -> DataFrame:
-        return self.table.read([self._OPEN]).drop("issue")
+        return self.table.read([self._OPEN]).drop("day")
 
     def _publish(self, states: DataFrame, final_through: int, **notes: int) -> None:
         is_final = F.col("start_ms") <= final_through
-        issue = F.when(is_final, self.table.version + 1).otherwise(self._OPEN)
-        rows = states.withColumn("issue", issue)
+        day = F.when(is_final, F.unix_date("session_date")).otherwise(self._OPEN)
+        rows = states.withColumn("day", day)
         self.table.commit(rows, [self._OPEN], final_through=final_through, **notes)
+        self.table.compact()
 
     def read(self) -> DataFrame:
-        return finish(self.table.read().where(F.col("issue") != self._OPEN))
+        return finish(self.table.read().where(F.col("day") != self._OPEN))

@@ -8,7 +8,6 @@ from ticklab.operators.candles import finish
 from ticklab.operators.pairs import PAIR
 from ticklab.operators.selection import MAIN_SESSION, Selection
 from ticklab.operators.skew import balanced_join
-from ticklab.operators.trades import usable
 from ticklab.storage.scratch import stage
 from ticklab.storage.table import StoredTable
 from ticklab.streaming.candles import LiveCandles

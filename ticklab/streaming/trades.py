@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from ticklab.functions import ohlc
 from ticklab.functions.hashing import hash_slot
+from ticklab.operators.skew import fits_broadcast
 from ticklab.operators.trades import unusable, usable
-from ticklab.storage.scratch import stage
+from ticklab.storage.scratch import Sized, stage
 from ticklab.storage.table import StoredTable
 from ticklab.streaming.base import StreamJob
 
@@ -31,9 +32,15 @@ class DistinctTrades(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.set_aside(unusable(batch), "rejects", batch_id)
         messages = usable(batch).withColumn("trade_date", F.to_date("moment"))
+        date_names = F.collect_set("trade_date").cast("array<string>")
+        dates, count = messages.agg(date_names, F.count("*")).first()
+        seen, ids = self.table.read(dates), Sized(messages.select("deal_id"), count)
+        if fits_broadcast(ids):
+            # A small batch then causes no shuffle of the stored days.
+            seen = seen.join(F.broadcast(ids.frame), "deal_id", "semi")
         distinct = messages.groupBy(*self._KEY).agg(F.min("received_at").alias("first_received_at"))
-        seen = self.table.read(self.table.partitions_of(messages))
-        self.table.commit(distinct.join(seen.hint("merge"), list(self._KEY), "anti"))
+        new = distinct.join(seen.hint("merge"), list(self._KEY), "anti")
+        self.table.commit(new, n_appended=len(dates))
         self.table.compact()
 
     def read(self) -> DataFrame:
