@@ -9,6 +9,16 @@ from tests.awkward_tables import write_awkward_tables
 from tests.support import NOTHING_FITS, data_dir, settings
 from ticklab.session import build_session, local_settings
 
+TEST_SETTINGS = {
+    # No result may depend on the zone, so the tests run in one with daylight saving.
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.driver.memory": "6g",
+    # Tiny inputs do not repay the JVM's optimising compiler.
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
+}
+
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--scale", default="sf0.001", help="folder of tables in TEST_DATA_DIR")
@@ -16,9 +26,8 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session in a zone with daylight saving, since no result may depend on the zone."""
-    zone = {"spark.sql.session.timeZone": "America/New_York"}
-    session = build_session(local_settings(8) | zone | {"spark.driver.memory": "6g"})
+    """The session, with a checkpoint folder of its own unless one is configured."""
+    session = build_session(local_settings(8) | TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

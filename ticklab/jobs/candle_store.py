@@ -146,17 +146,17 @@ class RestatedCandles:
 
 
 def store_base_candles(trades: DataFrame, width_ms: int, path: str) -> None:
-    """Write or replace a table of clock candles from which wider ones can be derived."""
-    write_table(dated(candle_states(trades, [width_ms])), path, "session_date")
+    """Write or replace ``<path>/base_candles``, from which wider clock candles can be derived."""
+    write_table(dated(candle_states(trades, [width_ms])), f"{path}/base_candles", "session_date")
 
 
 def roll_up_stored(
     spark: SparkSession, base: str, base_width_ms: int, widths_ms: Sequence[int], output: str
 ) -> DataFrame:
-    """Derive wider candles from the table ``base`` alone, and write them partitioned by width.
+    """Derive ``<output>/wider_candles`` from the candles stored in ``base`` alone.
 
-    ``n_base`` counts the base candles in each.
+    The table is partitioned by width, and ``n_base`` counts the base candles in each row.
     """
-    states = spark.read.schema(STATE_SCHEMA).parquet(base)
+    states = spark.read.schema(STATE_SCHEMA).parquet(f"{base}/base_candles")
     wider = roll_up(states, base_width_ms, widths_ms, extra=[F.count("*").alias("n_base")])
-    return write_table(finish(wider), output, "width_ms")
+    return write_table(finish(wider), f"{output}/wider_candles", "width_ms")

@@ -13,11 +13,12 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticklab.storage import files
+from ticklab.storage.scratch import stage
 
 Combine = Callable[[DataFrame], DataFrame]
 """Reduces the union of stored and changed rows to one row per key."""
@@ -94,20 +95,28 @@ class StoredTable:
         files.publish(self.spark, draft, f"{self.path}/manifests/{manifest.version:010d}.json")
         self._manifest = manifest
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that some rows belong to."""
-        return rows.agg(F.collect_set(self.partition).cast("array<string>")).first()[0]
+    def partition_names(self) -> Column:
+        """An aggregate that lists the partitions to which some rows belong."""
+        return F.collect_set(self.partition).cast("array<string>")
 
     def upsert(self, changes: DataFrame, combine: Combine, **notes: Any) -> list[str]:
-        """Merge ``changes`` into the table, rewriting only the partitions that they touch.
+        """Merge ``changes`` that are cheap to read twice, rewriting only their partitions.
 
-        The changes are read twice, so stage them first if they are costly. Returns the partitions.
+        Returns those partitions.
         """
-        touched = self.partitions_of(changes)
-        together = self.read(touched).unionByName(changes.select(*self.schema.names))
-        self.commit(combine(together), touched, **notes)
+        (touched,) = changes.agg(self.partition_names()).first()
+        self._merge(changes, touched, combine, notes)
         return touched
 
+    def upsert_costly(
+        self, changes: DataFrame, combine: Combine, **notes: Any
+    ) -> tuple[DataFrame, list[str]]:
+        """``upsert`` that computes the changes only once, and also returns a stored copy."""
+        staged = stage(changes, touched=self.partition_names())
+        touched = list(staged.facts["touched"])
+        self._merge(staged.frame, touched, combine, notes)
+        return staged.frame, touched
+
     def compact(self, max_folders: int = 32) -> None:
         """Rewrite each partition that appends have scattered over more than ``max_folders``."""
         commits = self._manifest.commits_by_partition
@@ -134,6 +143,10 @@ class StoredTable:
         }
         return sorted(written - set(self.folders()))
 
+    def _merge(self, changes: DataFrame, touched: list[str], combine: Combine, notes: dict) -> None:
+        together = self.read(touched).unionByName(changes.selectExpr(*self.schema.names))
+        self.commit(combine(together), touched, **notes)
+
     def _load_manifest(self, version: int | None = None) -> _Manifest:
         names = files.child_names(self.spark, f"{self.path}/manifests")[:version]
         if not names:

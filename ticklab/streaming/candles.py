@@ -10,9 +10,9 @@ from ticklab.jobs.candle_store import STATE_SCHEMA, dated, merged
 from ticklab.jobs.tape import parse_to_candles
 from ticklab.operators.candles import candle_states, checked_widths, finish
 from ticklab.operators.selection import MAIN_SESSION, Selection
-from ticklab.operators.trades import usable
+from ticklab.operators.trades import is_usable, usable
 from ticklab.sources.lines import with_splits
-from ticklab.storage.scratch import stage
+from ticklab.storage.scratch import observed
 from ticklab.storage.table import StoredTable
 from ticklab.streaming.base import StreamJob
 
@@ -41,8 +41,8 @@ class LiveCandles(StreamJob):
     def revise(self, batch: DataFrame) -> tuple[DataFrame, list[str]]:
         """Merge a batch of the feed into the table; returns its own candle states and dates."""
         trades = self.selection.apply(usable(batch))
-        states = stage(dated(candle_states(trades, self.widths_ms, self.grid))).frame
-        return states, self.candles.upsert(states, merged)
+        states = dated(candle_states(trades, self.widths_ms, self.grid))
+        return self.candles.upsert_costly(states, merged)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.revise(batch)
@@ -94,19 +94,18 @@ class ClosedCandles(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.table.notes.get("batch_id", -1):
             return
-        (clock_ms,) = batch.agg(epoch_ms(F.max("received_at"))).first()
-        if clock_ms is None:
-            return
         late = F.expr("received_at - moment") > millisecond() * self.lateness_ms
-        final_through = clock_ms - self.lateness_ms - self.width_ms
         if (published := self.table.notes.get("final_through")) is not None:
             # Even a feed that breaks its order cannot revise a published candle.
             late |= CLOCK.start(epoch_ms("moment"), self.width_ms) <= published
-            final_through = max(final_through, published)
+        chosen = is_usable() & self.selection.predicate()
+        watched, seen = observed(batch, clock_ms=epoch_ms(F.max("received_at")))
+        self.set_aside(watched.where(chosen & late), "late", batch_id)
+        if not seen.get["rows"]:
+            return
 
-        trades = self.selection.apply(usable(batch))
-        self.set_aside(trades.where(late), "late", batch_id)
-        arrived = dated(candle_states(trades.where(~late), [self.width_ms]))
+        final_through = seen.get["clock_ms"] - self.lateness_ms - self.width_ms
+        arrived = dated(candle_states(batch.where(chosen & ~late), [self.width_ms]))
         self._publish(merged(self._open().unionByName(arrived)), final_through, batch_id=batch_id)
 
     def close_all(self) -> None:
@@ -119,6 +118,7 @@ class ClosedCandles(StreamJob):
         return self.table.read([self._OPEN]).drop("day")
 
     def _publish(self, states: DataFrame, final_through: int, **notes: int) -> None:
+        final_through = max(final_through, self.table.notes.get("final_through", final_through))
         is_final = F.col("start_ms") <= final_through
         day = F.when(is_final, F.unix_date("session_date")).otherwise(self._OPEN)
         rows = states.withColumn("day", day)

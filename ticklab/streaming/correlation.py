@@ -37,7 +37,8 @@ class LiveCorrelations(LiveCandles):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         revised, dates = self.revise(batch)
         key = [*PAIR, "session_date"]
-        affected = stage(pairs.with_pairs(revised, self.listed).select(*key).distinct())
+        touched = pairs.with_pairs(revised, self.listed).select(*key).distinct()
+        affected = self.listed.repeated(touched, len(dates))
 
         bars = finish(self.candles.read(dates))
         closes = bars.select("symbol", "session_date", "bucket", "close")

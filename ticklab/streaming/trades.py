@@ -7,7 +7,7 @@ from ticklab.functions import ohlc
 from ticklab.functions.hashing import hash_slot
 from ticklab.operators.skew import fits_broadcast
 from ticklab.operators.trades import unusable, usable
-from ticklab.storage.scratch import Sized, stage
+from ticklab.storage.scratch import Sized, observed
 from ticklab.storage.table import StoredTable
 from ticklab.streaming.base import StreamJob
 
@@ -30,11 +30,13 @@ class DistinctTrades(StreamJob):
         self.table = StoredTable(spark, f"{root}/trades", self._SCHEMA, "trade_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.set_aside(unusable(batch), "rejects", batch_id)
-        messages = usable(batch).withColumn("trade_date", F.to_date("moment"))
-        date_names = F.collect_set("trade_date").cast("array<string>")
-        dates, count = messages.agg(date_names, F.count("*")).first()
-        seen, ids = self.table.read(dates), Sized(messages.select("deal_id"), count)
+        dated = batch.withColumn("trade_date", F.to_date("moment"))
+        watched, observation = observed(dated, dates=self.table.partition_names())
+        self.set_aside(unusable(watched), "rejects", batch_id)
+
+        messages, dates = usable(dated), list(observation.get["dates"])
+        seen = self.table.read(dates)
+        ids = Sized(messages.select("deal_id"), observation.get["rows"])
         if fits_broadcast(ids):
             # A small batch then causes no shuffle of the stored days.
             seen = seen.join(F.broadcast(ids.frame), "deal_id", "semi")
@@ -89,7 +91,7 @@ class PriceBoard(StreamJob):
         changed = batch.withColumns(
             {"batch_id": F.lit(batch_id).cast("bigint"), "shard": hash_slot(self.shards, "symbol")}
         )
-        self.table.upsert(stage(changed).frame, _newest_per_symbol, shards=self.shards)
+        self.table.upsert_costly(changed, _newest_per_symbol, shards=self.shards)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("batch_id", "shard")
