@@ -71,8 +71,8 @@ def test_rolling_correlations_see_their_own_window_only(spark):
 def test_every_pair_of_a_group_lies_in_exactly_one_tile(spark):
     groups = {"large": [f"S{n:02d}" for n in range(25)], "pair": ["A", "a"], "alone": ["Z"]}
     records = [(group, symbol) for group, symbols in groups.items() for symbol in symbols]
-    listed = tiles.symbol_pairs(frame(spark, records, "peer_group string, symbol string"), 4)
-    assert rows(listed) == [
+    members = tiles.with_group_sizes(frame(spark, records, "peer_group string, symbol string"))
+    assert rows(tiles.symbol_pairs(members, 4)) == [
         (group, *pair) for group in groups for pair in itertools.combinations(groups[group], 2)
     ]
 

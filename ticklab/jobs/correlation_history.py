@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklab.functions.clock import buckets_per_day, epoch_day, moment_literal
+from ticklab.functions.clock import buckets_per_day, epoch_day, interval_start, moment_literal
 from ticklab.functions.columns import each_of
 from ticklab.jobs.deliveries import day_by_day
 from ticklab.operators import moments
@@ -37,15 +37,16 @@ class CorrelationHistory:
         if last := self.table.notes.get("last_day"):
             next_day = dt.date.fromisoformat(last) + dt.timedelta(days=1)
             trades = trades.where(F.col("moment") >= moment_literal(next_day))
-        daily = segment_summaries(closes(trades, self.width_ms), self.members, span=self.day_span)
-        dated = daily.drop("shift").withColumn("session_date", F.date_from_unix_date("segment"))
-        for days, summaries in day_by_day(dated, "session_date", per_commit):
-            self._add(summaries, days)
-
-    def _add(self, summaries: DataFrame, days: Sequence[dt.date]) -> None:
+        day = F.to_date(interval_start(self.width_ms))
+        dated = closes(trades, self.width_ms).withColumn("day", day)
+        for days, new in day_by_day(dated, "day", per_commit):
+            self._add(new.drop("day"), days)
+
+    def _add(self, new: DataFrame, days: Sequence[dt.date]) -> None:
+        summaries = segment_summaries(new, self.members, span=self.day_span).drop("shift")
+        before = self.table.read([self.table.notes.get("last_day")]).drop("session_date")
         covering = (
-            self.table.read([self.table.notes.get("last_day")])
-            .unionByName(summaries)
+            before.unionByName(summaries)
             .withColumn("day", each_of(map(epoch_day, days), "int"))
             .where("segment <= day")
         )
