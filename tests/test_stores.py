@@ -20,6 +20,7 @@ from ticklab.jobs.candle_store import CandleStore, RestatedCandles
 from ticklab.jobs.correlation_history import CorrelationHistory
 from ticklab.jobs.product_store import ProductStore
 from ticklab.jobs.trade_store import TradeStore
+from ticklab.operators.selection import Selection
 from ticklab.operators.tiles import members_named
 from ticklab.sources.tables import SCHEMAS
 
@@ -50,6 +51,13 @@ def test_merging_resumes_and_needs_no_earlier_delivery(spark, tmp_path):
     ]
 
 
+def test_a_store_refuses_other_parameters(spark, tmp_path):
+    CandleStore(spark, str(tmp_path), MINUTE_MS).merge(feed(spark, DEALS[:1]))
+    for parameters in ((HOUR_MS,), (MINUTE_MS, Selection(time_to=1900))):
+        with pytest.raises(ValueError, match="other parameters"):
+            CandleStore(spark, str(tmp_path), *parameters)
+
+
 def test_upserts_count_each_message_once_in_any_order(spark, tmp_path):
     TradeStore(spark, str(tmp_path)).upsert(feed(spark, DEALS[-2:]))
     with stopping_at_commit(2), pytest.raises(Stop):

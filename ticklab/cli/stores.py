@@ -1,9 +1,11 @@
 """Commands that bring a stored table up to date. Each can be run again after a stop."""
 
-from pyspark.sql import SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 
 from ticklab.cli import options
-from ticklab.functions.clock import MINUTE_MS
+from ticklab.functions.clock import MINUTE_MS, parse_date, within_dates
 from ticklab.jobs.candle_store import CandleStore, RestatedCandles
 from ticklab.jobs.correlation_history import CorrelationHistory
 from ticklab.jobs.product_store import ProductStore
@@ -15,12 +17,22 @@ from ticklab.operators.trades import usable
 from ticklab.sources.tables import read_table
 
 
-def _upsert(spark: SparkSession, deals: str, output: str, per_commit: int) -> None:
-    TradeStore(spark, output).upsert(read_table(spark, deals, "deals"), per_commit)
+def _deliveries(spark: SparkSession, deals: str, last_delivery: int) -> DataFrame:
+    complete = within_dates("received_at", dt.date.min, parse_date(last_delivery))
+    return read_table(spark, deals, "deals").where(complete)
+
 
+def _upsert(
+    spark: SparkSession, deals: str, output: str, last_delivery: int, per_commit: int
+) -> None:
+    TradeStore(spark, output).upsert(_deliveries(spark, deals, last_delivery), per_commit)
 
-def _merge(spark: SparkSession, deals: str, output: str, per_commit: int, **parameters) -> None:
-    CandleStore(spark, output, **parameters).merge(read_table(spark, deals, "deals"), per_commit)
+
+def _merge(
+    spark: SparkSession, deals: str, output: str, last_delivery: int, per_commit: int, **parameters
+) -> None:
+    store = CandleStore(spark, output, **parameters)
+    store.merge(_deliveries(spark, deals, last_delivery), per_commit)
 
 
 def _restate(spark: SparkSession, deals: str, output: str, **parameters) -> None:
@@ -63,3 +75,10 @@ def register(commands: options.Commands) -> None:
         options.add_selection(command, MAIN_SESSION)
     for command in (upsert, merge, extend):
         command.add_argument("--per-commit", type=int, default=1, help="days to commit at a time")
+    for command in (upsert, merge):
+        command.add_argument(
+            "--last-delivery",
+            type=int,
+            default=99991231,
+            help="the last date of receipt that is complete; a date is applied only once",
+        )

@@ -47,7 +47,9 @@ class CandleStore:
     ):
         self.width_ms, self.selection = width_ms, selection
         schema = f"{STATE_SCHEMA}, n_deliveries bigint, last_delivery date"
-        self.table = StoredTable(spark, path, schema, "session_date")
+        self.table = StoredTable(
+            spark, path, schema, "session_date", width_ms=width_ms, selection=selection
+        )
 
     def merge(self, feed: DataFrame, per_commit: int = 1) -> None:
         """Merge those of the feed's daily deliveries that have not been merged yet.
@@ -101,7 +103,9 @@ class RestatedCandles:
         self, spark: SparkSession, path: str, width_ms: int, selection: Selection = MAIN_SESSION
     ):
         self.width_ms, self.selection = width_ms, selection
-        self.table = StoredTable(spark, path, self._SCHEMA, "session_date")
+        self.table = StoredTable(
+            spark, path, self._SCHEMA, "session_date", width_ms=width_ms, selection=selection
+        )
 
     def restate(self, feed: DataFrame, received_before: dt.datetime | None = None) -> None:
         """Bring the table up to the messages received before a moment, by default up to all.

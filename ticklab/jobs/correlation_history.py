@@ -27,7 +27,7 @@ class CorrelationHistory:
 
     def __init__(self, spark: SparkSession, path: str, members: DataFrame, width_ms: int):
         self.members, self.width_ms, self.day_span = members, width_ms, buckets_per_day(width_ms)
-        self.table = StoredTable(spark, path, SCHEMA, "session_date")
+        self.table = StoredTable(spark, path, SCHEMA, "session_date", width_ms=width_ms)
 
     def extend(self, trades: DataFrame, per_commit: int = 1) -> None:
         """Add the days of ``trades`` after the last stored one; they must be complete.

@@ -8,6 +8,7 @@ stops before that leaves the table as it was. One writer at a time is supported.
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 from ticklab.storage import files
 from ticklab.storage.scratch import stage
 
+log = logging.getLogger(__name__)
+
 Combine = Callable[[DataFrame], DataFrame]
 """Reduces the union of stored and changed rows to one row per key."""
 
@@ -30,19 +33,29 @@ _FEW_PARTITIONS = 16
 @dataclass(frozen=True)
 class _Manifest:
     version: int = 0
+    parameters: str = ""
     commits_by_partition: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
 class StoredTable:
-    """The table at ``path``, partitioned by a date or an integer, at its latest version."""
+    """The table at ``path``, partitioned by a date or an integer, at its latest version.
+
+    ``parameters`` are the numbers and dataclasses that its rows depend on. Opening the table with
+    others is refused, since new rows would not fit the stored ones.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition: str, **parameters: Any
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.partition = partition
+        self._parameters = json.dumps(parameters, default=asdict, sort_keys=True)
         self._manifest = self._load_manifest()
+        if self.version and self._manifest.parameters != self._parameters:
+            raise ValueError(f"{path} was built with other parameters: {self._manifest.parameters}")
 
     @property
     def version(self) -> int:
@@ -89,11 +102,12 @@ class StoredTable:
             value = name.removeprefix(f"{self.partition}=")
             commits[value] = [*commits.get(value, []), commit]
 
-        manifest = _Manifest(self.version + 1, commits, {**self.notes, **notes})
+        manifest = _Manifest(self.version + 1, self._parameters, commits, {**self.notes, **notes})
         draft = f"{self.path}/manifests/_{commit}.json"
         files.write_line(self.spark, draft, json.dumps(asdict(manifest)))
         files.publish(self.spark, draft, f"{self.path}/manifests/{manifest.version:010d}.json")
         self._manifest = manifest
+        log.info("committed version %d of %s", self.version, self.path)
 
     def partition_names(self) -> Column:
         """An aggregate that lists the partitions to which some rows belong."""

@@ -36,7 +36,10 @@ class LiveCandles(StreamJob):
         super().__init__(spark, root)
         self.widths_ms, self.selection = checked_widths(widths_ms), selection
         self.grid = grid or selection.grid("session")
-        self.candles = StoredTable(spark, f"{root}/candles", STATE_SCHEMA, "session_date")
+        parameters = {"widths_ms": self.widths_ms, "selection": selection, "grid": self.grid}
+        self.candles = StoredTable(
+            spark, f"{root}/candles", STATE_SCHEMA, "session_date", **parameters
+        )
 
     def revise(self, batch: DataFrame) -> tuple[DataFrame, list[str]]:
         """Merge a batch of the feed into the table; returns its own candle states and dates."""
@@ -89,7 +92,8 @@ class ClosedCandles(StreamJob):
     ):
         super().__init__(spark, root)
         self.width_ms, self.lateness_ms, self.selection = width_ms, lateness_ms, selection
-        self.table = StoredTable(spark, f"{root}/candles", f"{STATE_SCHEMA}, day int", "day")
+        path, schema = f"{root}/candles", f"{STATE_SCHEMA}, day int"
+        self.table = StoredTable(spark, path, schema, "day", width_ms=width_ms, selection=selection)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.table.notes.get("batch_id", -1):
