@@ -3,10 +3,13 @@
 import gzip
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support import at, frame, rows, settings, write_lines
 from ticklab.sources import tape
 from ticklab.sources.archive import restore_tape
+from ticklab.sources.lines import numbered_lines
 from ticklab.sources.tables import SCHEMAS
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 0}
@@ -45,6 +48,14 @@ def test_headers_reach_across_the_splits_of_a_large_file(spark, either_size, tmp
         assert_read_whole(tape.read_tape(spark, str(tmp_path)), "day 1/100%+.csv", lines)
 
 
+def test_lines_are_never_numbered_by_other_splits_than_their_own(spark, tmp_path):
+    write_lines(tmp_path / "a.csv", restless_lines(600, 170))
+    splits = tape.tape_files(spark, str(tmp_path))
+    with numbered_lines(splits, str(tmp_path), F.lit(False)) as numbered:
+        with settings(spark, SMALL_SPLITS), pytest.raises(PySparkException, match="differently"):
+            numbered.lines.collect()
+
+
 def test_a_file_restored_in_pieces_reads_as_one(spark, tmp_path):
     name, lines = "_a/b=c.csv", restless_lines(600, 170)
     archived = frame(spark, [(name, *line) for line in enumerate(lines, 1)], SCHEMAS["tape_lines"])

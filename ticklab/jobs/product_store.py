@@ -18,16 +18,24 @@ _CELLS_PER_SHARD = 4_000_000
 _MAX_SHARDS = 4096
 
 
-def shard_count(cells: Sized) -> int:
-    """How many shards of rows to store a matrix in."""
-    return min(1 + cells.rows // _CELLS_PER_SHARD, _MAX_SHARDS)
-
-
 def sharded(rows: DataFrame, shards: int) -> DataFrame:
     """Add the ``shard`` of each row ``i``."""
     return rows.withColumn("shard", hash_slot(shards, "i"))
 
 
+def fill(table: StoredTable, rows: DataFrame, shards: int, **notes: int) -> None:
+    """Commit a new table's first rows, noting its number of ``shards``."""
+    table.commit(sharded(rows, shards), n_appended=shards, shards=shards, **notes)
+
+
+def fill_measured(table: StoredTable, cells: DataFrame, shards: int | None = None) -> None:
+    """``fill`` that also notes ``n_cells``, from which the number of shards follows by default."""
+    staged = stage(cells)
+    shards = shards or min(1 + staged.rows // _CELLS_PER_SHARD, _MAX_SHARDS)
+    fill(table, staged.frame, shards, n_cells=staged.rows)
+    staged.discard()
+
+
 def upsert_cells(table: StoredTable, changes: DataFrame, shards: int) -> tuple[Sized, list[str]]:
     """Keep the latest finite value per position; returns the touched rows and their shards."""
     valid = sharded(changes.where(is_finite("v")), shards)
@@ -58,16 +66,11 @@ class ProductStore:
     def initialise(self, left: DataFrame, right: DataFrame, shards: int | None = None) -> None:
         """Store both matrices and their product, as far as they are not stored yet."""
         if not self.left.version:
-            cells = stage(left)
-            shards = shards or shard_count(cells)
-            versions = cells.frame.selectExpr("*", *UNVERSIONED)
-            self.left.commit(sharded(versions, shards), shards=shards)
-        shards = self.left.notes["shards"]
+            fill_measured(self.left, left.selectExpr("*", *UNVERSIONED), shards)
         if not self.right.version:
-            cells = stage(right)
-            self.right.commit(sharded(cells.frame, shards), n_cells=cells.rows)
+            fill_measured(self.right, right)
         if not self.product.version:
-            self.product.commit(sharded(self._times_right(self.left.read()), shards), shards=shards)
+            fill(self.product, self._times_right(self.left.read()), self.left.notes["shards"])
 
     def apply(self, changes: DataFrame) -> None:
         """Upsert cell changes, in which zero clears a cell, and update the rows that they touch.

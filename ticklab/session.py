@@ -34,13 +34,13 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 
 
 @contextmanager
-def defaulting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
-    """Give a setting a value within the block, unless the user has chosen one."""
-    if spark.conf.get(name, None):
-        yield
-        return
-    spark.conf.set(name, value)
+def defaulting(spark: SparkSession, values: Mapping[str, int]) -> Iterator[None]:
+    """Give settings these values within the block, except those that the user has chosen."""
+    unset = [name for name in values if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, values[name])
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        for name in unset:
+            spark.conf.unset(name)

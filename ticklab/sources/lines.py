@@ -5,9 +5,11 @@ pieces, as ``file_name=<name>/piece=<number>/<part>``; it then counts as one fil
 """
 
 import re
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ from ticklab.storage.scratch import Sized, stage
 _PIECE = r"^((?:.*/)?)file_name=([^/]*)/piece=(-?[0-9]+)/[^/]+$"
 _SPLIT = ["path", "split_start"]
 
+# Threads share their session's settings, so one must not reset them between another's two passes.
+_sizing_locks = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class NumberedLines:
@@ -67,6 +72,41 @@ def name_files(paths: DataFrame, root: str) -> DataFrame:
     )
 
 
+@contextmanager
+def _fixed_splits(spark: SparkSession) -> Iterator[None]:
+    """Make all scans within the block cut the same files at the same places.
+
+    By default Spark sizes splits by the cores at hand, which change when an executor comes or goes.
+    It also takes opening a file to cost as much as 4 MB, far too much beside parsing that text.
+    """
+    sizing = {
+        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 128 << 10,
+    }
+    with _sizing_locks.setdefault(spark, threading.RLock()), defaulting(spark, sizing):
+        yield
+
+
+def _split_ranges(index: DataFrame, root: str) -> DataFrame:
+    """Per split, its file, its ``n_lines`` and the row id and number of the last one."""
+    totals = index.groupBy(*_SPLIT).agg(
+        F.max("last_id").alias("last_id"), F.sum("n_lines").alias("n_lines")
+    )
+    so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("piece", *_SPLIT))
+    return name_files(totals, root).withColumn("last_no", so_far).drop("piece")
+
+
+def _numbered(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    within_split = F.expr("last_id - row_id BETWEEN 0 AND n_lines - 1")
+    complaint = "the text files were split differently in their second pass"
+    return (
+        rows.select(*_SPLIT, "row_id", "line_text")
+        .join(ranges, _SPLIT, "left")
+        .where(F.assert_true(within_split, complaint).isNull())
+        .selectExpr("file_name", "last_no - (last_id - row_id) AS line_no", "line_text")
+    )
+
+
 @contextmanager
 def numbered_lines(splits: DataFrame, root: str, mark: Column) -> Iterator[NumberedLines]:
     """Number the lines of each file from 1 without shuffling them.
@@ -75,9 +115,7 @@ def numbered_lines(splits: DataFrame, root: str, mark: Column) -> Iterator[Numbe
     every split and keeps those for which ``mark`` holds. The second pass must meet the same splits,
     so the lines have to be consumed inside the ``with`` block.
     """
-    # Spark sizes splits by the cores at hand, which change when an executor comes or goes.
-    cores = splits.sparkSession.sparkContext.defaultParallelism
-    with defaulting(splits.sparkSession, "spark.sql.files.minPartitionNum", cores):
+    with _fixed_splits(splits.sparkSession):
         raw = splits.withColumn("row_id", F.monotonically_increasing_id())
         kept = [F.when(mark, F.col(name)).alias(name) for name in ("row_id", "line_text")]
         index = stage(
@@ -88,19 +126,7 @@ def numbered_lines(splits: DataFrame, root: str, mark: Column) -> Iterator[Numbe
             marked_bytes=F.expr("coalesce(sum(octet_length(path || line_text)), 0)"),
         )
         entries = gathered_if_tiny(index)
-        totals = entries.groupBy(*_SPLIT).agg(
-            F.max("last_id").alias("last_id"), F.sum("n_lines").alias("n_lines")
-        )
-        so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("piece", *_SPLIT))
-        offsets = name_files(totals, root).select(
-            *_SPLIT, "file_name", (so_far - F.col("last_id")).alias("id_to_line_no")
-        )
-        lookup = broadcast_if_small(index.narrowed(offsets))
-
-        def numbered(rows: DataFrame) -> DataFrame:
-            placed = rows.join(lookup, _SPLIT)
-            return placed.selectExpr("file_name", "row_id + id_to_line_no AS line_no", "line_text")
-
-        marked = numbered(entries.where("row_id IS NOT NULL"))
+        ranges = broadcast_if_small(index.narrowed(_split_ranges(entries, root)))
+        marked = _numbered(entries.where("row_id IS NOT NULL"), ranges)
         size = index.facts["n_marked"], index.facts["marked_bytes"]
-        yield NumberedLines(numbered(raw), Sized(marked, *size))
+        yield NumberedLines(_numbered(raw, ranges), Sized(marked, *size))

@@ -45,7 +45,7 @@ class StreamJob(ABC):
             .foreachBatch(self._run_batch)
         )
         # A query keeps its first number of state partitions, and commits each one in every batch.
-        with defaulting(self.spark, "spark.sql.shuffle.partitions", task_count(self.spark)):
+        with defaulting(self.spark, {"spark.sql.shuffle.partitions": task_count(self.spark)}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def set_aside(self, rows: DataFrame, table: str, batch_id: int) -> None:

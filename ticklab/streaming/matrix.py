@@ -37,13 +37,10 @@ class LiveProduct(StreamJob):
         self.changes = StoredTable(spark, f"{root}/changes", store.CHANGE_SCHEMA, "shard")
         self.product = StoredTable(spark, f"{root}/product", SCHEMA, "shard")
         if not self.base.version:
-            cells = stage(matrix)
-            shards = shards or store.shard_count(cells)
-            self.base.commit(store.sharded(cells.frame, shards), shards=shards)
+            store.fill_measured(self.base, matrix, shards)
         self.shards = self.base.notes["shards"]
         if not self.product.version:
-            start = multiply_vector(self.base.read(), self.vector)
-            self.product.commit(store.sharded(start, self.shards), shards=self.shards)
+            store.fill(self.product, multiply_vector(self.base.read(), self.vector), self.shards)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows, shards = store.upsert_cells(self.changes, batch, self.shards)
