@@ -37,6 +37,8 @@ def test_dense_and_sparse_folders_give_the_same_lines(spark, tmp_path, inner, gr
 def test_tags_and_the_value_format_are_parameters(spark, tmp_path):
     x, y = folder(tmp_path / "x", "1 1", "X 0 0 3"), folder(tmp_path / "y", "1 1", "Y 0 0 50")
     matrices.multiply(spark, x, y, f"{tmp_path}/z", tags="XYZ", value_format="%.1e")
+    with pytest.raises(ValueError, match="Java format"):
+        matrices.multiply(spark, x, y, f"{tmp_path}/z", tags="XYZ", value_format="%d")
     assert read_lines(tmp_path / "z/data") == ["Z\t0\t0\t1.5e+02"]
 
 

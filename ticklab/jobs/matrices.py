@@ -7,7 +7,7 @@ from ticklab.jobs.result import JobResult
 from ticklab.matrix import blocked, product
 from ticklab.matrix.cells import transpose
 from ticklab.sinks.layout import write_table
-from ticklab.sinks.matrix_text import read_cell_lines, write_matrix
+from ticklab.sinks.matrix_text import check_value_format, read_cell_lines, write_matrix
 from ticklab.sources.matrix_text import Shape, read_folders, read_matrix, read_shape
 from ticklab.storage import files
 from ticklab.storage.scratch import Staged, stage
@@ -39,7 +39,7 @@ def _rejects(screened: Staged, *keys: str) -> DataFrame:
 
 
 def _check_apart(spark: SparkSession, output: str, *sources: str) -> None:
-    if files.absolute_path(spark, output) in [files.absolute_path(spark, s) for s in sources]:
+    if any(files.same_place(spark, output, source) for source in sources):
         raise ValueError(f"{output} is also an input of the job")
 
 
@@ -62,6 +62,7 @@ def multiply(
     if len(tags) != 3:
         raise ValueError(f"tags must be three characters, not {tags!r}")
     product.check_groups(groups)
+    check_value_format(spark, value_format)
     _check_apart(spark, output, left, right)
     left_shape, right_shape = read_shape(spark, left), read_shape(spark, right)
     if left_shape.columns != right_shape.rows:

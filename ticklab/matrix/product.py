@@ -28,17 +28,16 @@ def check_groups(groups: int) -> None:
 
 def join_terms(left: DataFrame, right: Sized, groups: int = 1) -> DataFrame:
     """Join cells ``(i, k)`` with cells ``(k, j)``, giving one row per multiplication."""
+    grid = []
     if groups > 1:
-        rows = left.withColumns({"r": hash_slot(groups, "i"), "c": each_below(groups)})
-        columns = right.frame.withColumns({"r": each_below(groups), "c": hash_slot(groups, "j")})
-        return balanced_join(
-            spread(rows, "i", "c"), right.repeated(columns, groups), ["k", "r", "c"]
-        )
+        left = left.withColumns({"r": hash_slot(groups, "i"), "c": each_below(groups)})
+        copies = right.frame.withColumns({"r": each_below(groups), "c": hash_slot(groups, "j")})
+        right, grid = right.repeated(copies, groups), ["r", "c"]
     if fits_broadcast(right):
         # A row has at most one term per right-hand cell, so whole rows fit a task and their terms
-        # are summed where they arise, without a shuffle.
-        left = spread(left.join(F.broadcast(right.frame.select("k")), "k", "semi"), "i")
-    return balanced_join(left, right, ["k"])
+        # are summed where they arise.
+        left = spread(left.join(F.broadcast(right.frame.select("k")), "k", "semi"), "i", *grid)
+    return balanced_join(left, right, ["k", *grid])
 
 
 def multiply(a: DataFrame, b: DataFrame | Sized, groups: int = 1) -> DataFrame:

@@ -1,5 +1,6 @@
 """Matrices as text folders that the matrix reader accepts."""
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +11,14 @@ from ticklab.sources.matrix_text import Shape
 from ticklab.storage import files
 
 
+def check_value_format(spark: SparkSession, value_format: str) -> None:
+    """Refuse a format that would only fail once the earlier output is gone."""
+    try:
+        spark.sql("VALUES (0D) AS cell(v)").select(F.format_string(value_format, "v")).collect()
+    except IllegalArgumentException:
+        raise ValueError(f"{value_format!r} is not a Java format for one number") from None
+
+
 def write_matrix(
     cells: DataFrame,
     folder: str,

@@ -27,6 +27,13 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
+def same_place(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two spellings name the same path on the same file system."""
+    located = (locate(spark, path) for path in (first, second))
+    one, other = (system.makeQualified(location) for system, location in located)
+    return one.equals(other)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = locate(spark, path)
