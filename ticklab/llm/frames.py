@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticklab.functions.hashing import hash_slot
 from ticklab.llm import ragged
 from ticklab.session import defaulting
-from ticklab.storage.scratch import Staged, stage
+from ticklab.storage.scratch import Sized, Staged, stage
 
 SLICE_BYTES = 2 << 20
 """How much text a kernel sees at once, unless a single text is longer. It bounds the memory."""
@@ -75,3 +76,19 @@ def settle(frame: DataFrame, **facts: Column) -> Staged:
     """Stage a frame and release its shuffle files at once, so that they do not add up on disk."""
     with defaulting(frame.sparkSession, _RELEASE_SHUFFLES):
         return stage(frame, **facts)
+
+
+def skew_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Look rows up in a stored table that has each key once and grows with the corpus.
+
+    Both sides are shuffled just for the join, which lets adaptive execution split a hot key of
+    ``left`` over many tasks.
+    """
+    return left.join(right.hint("merge"), keys, how)
+
+
+def bounded_sample(table: Sized, rows: int, *by: str) -> DataFrame:
+    """At most ``rows`` rows, chosen and ordered by a hash of the columns ``by``."""
+    one_in = max(1, table.rows // (2 * rows))
+    thinned = table.frame.where(hash_slot(one_in, *by) == 0)
+    return thinned.orderBy(F.xxhash64(*by), *by).limit(rows)

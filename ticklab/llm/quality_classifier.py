@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ticklab.llm import additive_model, ragged
 from ticklab.llm.additive_model import AdditiveModel, Boosting
-from ticklab.llm.frames import per_slice
+from ticklab.llm.frames import bounded_sample, per_slice, settle
 
 FEATURES = {
     "log_words": "ln(1 + n_words)",
@@ -48,20 +48,16 @@ def train(
     sample_rows: int = SAMPLE_ROWS,
     settings: Boosting = Boosting(),
 ) -> AdditiveModel:
-    """Fit on at most ``sample_rows`` labelled documents, chosen by a hash of their ids.
+    """Fit on at most ``sample_rows`` labelled documents, chosen by a hash.
 
     ``labels`` has ``doc_id`` and ``quality``. Labels other than 0 and 1 and null ids are ignored,
     repeated labels and documents count once, and a document with both labels counts for both.
     Without any label, the model scores everything one half.
     """
     marks = labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct()
-    examples = measured.select("doc_id", _features().alias("features")).distinct()
-    sample = (
-        examples.join(marks, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "quality", "features")
-        .limit(sample_rows)
-        .toArrow()
-    )
+    described = measured.select("doc_id", _features().alias("features"))
+    examples = settle(described.join(marks, "doc_id").distinct())
+    sample = bounded_sample(examples, sample_rows, *examples.frame.columns).toArrow()
     values = _matrix(sample["features"].combine_chunks())
     return additive_model.fit(values, sample["quality"].to_numpy().astype(float), settings)
 

@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 
 from ticklab.llm import (
     bpe,
+    jaccard_join,
     language_id,
     mixing,
+    neighbours,
     quality_classifier,
     quality_rules,
+    sentence_dedup,
+    suffix_dedup,
     token_counts,
 )
 from ticklab.llm.frames import settle
@@ -24,6 +28,8 @@ WEIGHT_CYCLE = (5, 2, 1)
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 
+_REMOVAL_COUNTS = ("doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans")
+
 
 def _table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -117,3 +123,27 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "failure_bits",
         "policy_version",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link if they share 80% of their five-word shingles."""
+    return jaccard_join.near_duplicate_groups(_table(spark, data_dir))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other embeddings, by cosine, of every row whose id is divisible by 50."""
+    embeddings = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(embeddings, F.col("vec_id") % 50 == 0)
+
+
+def without_repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the runs of three sentences seen before, and how many bytes it lost."""
+    cleaned = sentence_dedup.remove_repeats(_table(spark, data_dir).select("doc_id", "text"))
+    return cleaned.selectExpr(*_REMOVAL_COUNTS, "text")
+
+
+def without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each text loses with the 50-byte strings of earlier ones, and a digest of the rest."""
+    docs = _table(spark, data_dir).select("doc_id", "text")
+    cleaned = suffix_dedup.remove_repeats(docs, window=50, whole_characters=False)
+    return cleaned.selectExpr(*_REMOVAL_COUNTS, "sha2(coalesce(text, X''), 256) AS kept_sha256")

@@ -30,6 +30,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def spelling_hashes(spellings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    encoded = spellings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64)
+
+
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A hash of the ``width`` unsigned values from each position on, with zeros past the end."""
     hashes = scramble(values)
@@ -79,8 +85,3 @@ class Words:
     def total(self, per_spelling: np.ndarray) -> np.ndarray:
         """Sum a number given for each entry of the vocabulary over the words of each text."""
         return ragged.sums(per_spelling[self.codes], self.offsets)
-
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same in every slice."""
-        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[self.codes]
