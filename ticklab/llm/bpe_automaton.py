@@ -21,6 +21,10 @@ Merge = tuple[int, int, int]
 _NONE = -1
 
 
+def _has_arc(state: array, place: int) -> bool:
+    return bisect_right(state, place) % 2 == 0
+
+
 @dataclass(frozen=True)
 class TokenAutomaton:
     """The automaton's tables, indexed by token id unless stated otherwise.
@@ -38,8 +42,8 @@ class TokenAutomaton:
 
     def accepts(self, tokens: Sequence[int]) -> bool:
         """Whether there is a path with these labels."""
-        return not any(
-            bisect_right(self.target[token], self.place[following]) & 1
+        return all(self.length[token] for token in tokens) and all(
+            _has_arc(self.target[token], self.place[following])
             for token, following in zip(tokens, tokens[1:])
         )
 
@@ -108,6 +112,10 @@ def compile_merges(bases: Mapping[int, str], merges: Sequence[Merge]) -> TokenAu
     place, unborn_end = _layout(list(bases), merges, size)
     target = [array("i")] * size
     for left, right, merged in merges:
+        if not (left in symbols and right in symbols and _has_arc(target[left], place[right])):
+            # Earlier merges leave no path through both parts, so this token labels no arc.
+            del symbols[merged]
+            continue
         target[merged] = target[right]
         target[left] = _without(target[left], place[right], unborn_end[right])
         unborn_end[left] = place[merged]
