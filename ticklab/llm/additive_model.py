@@ -70,7 +70,7 @@ def _edges(column: np.ndarray, bins: int) -> np.ndarray:
     The even steps put a cut into every wide gap, which quantiles alone would straddle.
     """
     distinct = np.unique(column)
-    quantiles = np.quantile(column, np.linspace(0, 1, bins - bins // 4), method="lower")
+    quantiles = np.quantile(column, np.linspace(0, 1, bins - bins // 4 + 1), method="lower")
     marks = np.append(quantiles, np.linspace(distinct[0], distinct[-1], bins // 4))
     below = np.unique(np.searchsorted(distinct, marks, "right") - 1)[:-1]
     return (distinct[below] + distinct[below + 1]) / 2
@@ -101,14 +101,25 @@ class _Booster:
     def _gain(self, totals: np.ndarray) -> np.ndarray:
         return totals[..., 0] ** 2 / (totals[..., 1] + self.settings.leaf_penalty)
 
+    def _quadrant_gains(self, plane: np.ndarray) -> np.ndarray:
+        """The gain of cutting a histogram of two axes after each row and column."""
+        corner = plane.cumsum(axis=0).cumsum(axis=1)
+        rows, columns, total = corner[:, -1:], corner[-1:], corner[-1, -1]
+        quadrants = (corner, rows - corner, columns - corner, total - rows - columns + corner)
+        return sum(map(self._gain, quadrants))
+
     def _tree(self, histogram: np.ndarray, depth: int) -> np.ndarray:
-        """The leaf value of each cell under the greedy tree of this depth."""
+        """The leaf value of each cell under a tree of this depth.
+
+        A cut through a pair's plane is judged with the best cut across it, since a pure interaction
+        shows in neither direction alone.
+        """
         shape, total = histogram.shape[:-1], histogram.reshape(-1, 2).sum(axis=0)
         best_gain, best_cut = self._gain(total), None
         for axis in (axis for axis, size in enumerate(shape) if depth and size > 1):
-            along = np.moveaxis(histogram, axis, 0).reshape(shape[axis], -1, 2).sum(axis=1)
-            below = np.cumsum(along, axis=0)[:-1]
-            gains = self._gain(below) + self._gain(total - below)
+            plane = np.moveaxis(histogram, axis, 0).reshape(shape[axis], -1, 2)
+            plane = plane if depth > 1 else plane.sum(axis=1, keepdims=True)
+            gains = self._quadrant_gains(plane).max(axis=1)[:-1]
             if gains.max() > best_gain:
                 best_gain, best_cut = gains.max(), (axis, int(gains.argmax()) + 1)
         if best_cut is None:
@@ -119,10 +130,7 @@ class _Booster:
 
     def interaction_strength(self, pair: Term) -> float:
         """How much of the residuals the best cut of a pair's plane into quadrants explains."""
-        corner = self._histogram(pair, pair.cells(self.values)).cumsum(axis=0).cumsum(axis=1)
-        rows, columns, total = corner[:, -1:], corner[-1:], corner[-1, -1]
-        quadrants = (corner, rows - corner, columns - corner, total - rows - columns + corner)
-        return float(sum(map(self._gain, quadrants)).max())
+        return float(self._quadrant_gains(self._histogram(pair, pair.cells(self.values))).max())
 
     def _validation_loss(self) -> float:
         log_odds, labels = self.log_odds[self.validating], self.labels[self.validating]
