@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ticklab.llm import ragged
 from ticklab.llm.excision import excise
 from ticklab.llm.frames import in_slices, row_key, settle, skew_join
-from ticklab.llm.words import Words, scramble, spelling_hashes, window_hashes
+from ticklab.llm.words import Words, scramble, spelling_hashes
 
 SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*$"""
 
@@ -28,8 +28,9 @@ _SPAN = ["doc_id", "variant", "start", "end"]
 class SpanRule:
     """Which spans are compared.
 
-    Every run of ``sentences`` sentences is, unless it has fewer than ``min_words`` words and so may
-    well recur by chance. A sentence of ``lone_words`` words or more is also a span by itself.
+    From every sentence, a span runs over ``sentences`` of them, and over more until it has
+    ``min_words`` words, since fewer may recur by chance. A sentence of ``lone_words`` words or more
+    is also a span by itself.
     """
 
     sentences: int = 3
@@ -46,6 +47,14 @@ def _sentence_offsets(words: Words) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def _run_hashes(sentences: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    hashes = sentences[first]
+    for step in range(1, (last - first).max(initial=0) + 1):
+        longer = np.flatnonzero(first + step <= last)
+        hashes[longer] = scramble(hashes[longer]) + sentences[first[longer] + step]
+    return hashes
+
+
 def _spans(rows: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     """The spans of a slice with their 128-bit hashes; ``seen`` if it has an earlier equal one."""
     rows = rows.sort_by([("doc_id", "ascending"), ("variant", "ascending")])
@@ -54,19 +63,18 @@ def _spans(rows: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     offsets = _sentence_offsets(words)
     lengths, text = np.diff(offsets), np.searchsorted(words.offsets, offsets[:-1], "right") - 1
 
-    last = np.arange(rule.sentences - 1, len(text))
-    first = last - (rule.sentences - 1)
-    run = first[(text[first] == text[last]) & (offsets[last + 1] - offsets[first] >= rule.min_words)]
-    lone = np.flatnonzero((lengths >= rule.lone_words) & (rule.sentences > 1))
-    first, last = np.append(run, lone), np.append(run + (rule.sentences - 1), lone)
+    first = np.arange(len(text))
+    last = np.maximum(first + rule.sentences, offsets.searchsorted(offsets[:-1] + rule.min_words)) - 1
+    run = first[last < text.searchsorted(text, "right")]
+    lone = first[(lengths >= rule.lone_words) & (last > first)]
+    first, last = np.append(run, lone), np.append(last[run], lone)
 
     spelled = spelling_hashes(pc.utf8_lower(words.vocabulary))[words.codes]
     place = ragged.ranges(np.ones_like(lengths), lengths)
     halves = []
     for half in range(len(_HASH)):
         sentences = np.add.reduceat(scramble(spelled + scramble(2 * place + half)), offsets[:-1])
-        hashes = np.append(window_hashes(sentences, rule.sentences)[run], sentences[lone])
-        halves.append(hashes.view(np.int64))
+        halves.append(_run_hashes(sentences, first, last).view(np.int64))
     order, seen = np.lexsort(halves), np.empty(len(first), bool)
     seen[order] = ~ragged.changes(*(half[order] for half in halves))
 
