@@ -5,6 +5,7 @@ and ``embeddings`` (vec_id, embedding). Vocabulary files are read from ``TOKENIZ
 """
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from ticklab.llm import (
 )
 from ticklab.llm.frames import settle
 from ticklab.llm.measurements import measure
+from ticklab.llm.words import WORD
 
 WEIGHT_CYCLE = (5, 2, 1)
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -125,11 +127,69 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_FAILURE_BITS_SQL = " + ".join(
+    f"({fails})::BIGINT * {quality_rules.BITS[name]}" for name, fails in quality_rules.RULES.items()
+)
+
+RULE_VERDICTS_SQL = rf"""
+WITH split AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, t, regexp_extract_all(t, '{WORD}') AS w,
+           [l FOR l IN string_split(t, chr(10)) IF regexp_matches(l, '{WORD}')] AS lines
+    FROM (SELECT doc_id, coalesce(text, '') AS t FROM documents)),
+repeats AS (
+    SELECT row_no, place
+    FROM (SELECT row_no, unnest(range(len(w) - 2)) AS place, unnest(w[:-3]) AS a,
+                 unnest(w[2:-2]) AS b, unnest(w[3:]) AS c FROM split WHERE len(w) > 2)
+    QUALIFY count(*) OVER (PARTITION BY row_no, a, b, c) > 1),
+covered AS (
+    SELECT row_no, count(DISTINCT place + step) AS n FROM repeats, range(3) s(step) GROUP BY row_no),
+measured AS (
+    SELECT doc_id, len(w) AS n_words, len(regexp_extract_all(t, '{WORD}?')) AS word_chars,
+           len(regexp_extract_all(t, '[#*$%&|<>]')) AS n_symbols, len(lines) AS n_lines,
+           len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+           len([x FOR x IN w IF regexp_matches(x, '\pL')]) AS n_letter_words,
+           len([x FOR x IN w IF len(regexp_extract_all(x, '\pL')) IN (1, 2, 3)]) AS n_short_words,
+           len(regexp_extract_all(t, '\pL')) AS n_letters,
+           len(regexp_extract_all(t, '\p{{Lu}}')) AS n_capitals,
+           len(regexp_extract_all(t, '\p{{Nd}}')) AS n_digits,
+           len(regexp_extract_all(t, '[.?]')) AS n_stops,
+           len(regexp_extract_all(t, '!')) AS n_exclamations
+    FROM split LEFT JOIN covered USING (row_no))
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed, bits % 64 = 0 AS kept,
+       bits AS failure_bits, 2 AS policy_version
+FROM (SELECT *, {_FAILURE_BITS_SQL} AS bits FROM measured)
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where documents link if they share 80% of their five-word shingles."""
     return jaccard_join.near_duplicate_groups(_table(spark, data_dir))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(lowered, '{WORD}') AS w
+    FROM (SELECT *, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS lowered
+          FROM documents)),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(2, len(w) - 3))]) AS s
+    FROM split WHERE len(w) > 0),
+sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
+links AS MATERIALIZED (
+    SELECT a, b
+    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared
+          FROM shingles x JOIN shingles y USING (s) GROUP BY ALL)
+    JOIN sizes x ON a = x.doc_id JOIN sizes y ON b = y.doc_id
+    WHERE 100 * shared >= 80 * (x.n + y.n - shared)),
+reach AS (SELECT a AS doc_id, b FROM links
+          UNION SELECT doc_id, links.b FROM reach JOIN links ON reach.b = links.a)
+SELECT doc_id, coalesce(n, 0) AS n_shingles, coalesce(min(b), doc_id) AS component_id
+FROM documents LEFT JOIN sizes USING (doc_id) LEFT JOIN reach USING (doc_id) GROUP BY doc_id, n
+"""
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other embeddings, by cosine, of every row whose id is divisible by 50."""
     embeddings = _table(spark, data_dir, "embeddings")
