@@ -42,7 +42,7 @@ def test_a_commit_that_stops_leaves_data_and_notes_as_they_were(spark, table):
         table.commit(frame(spark, [(1, 11)], SCHEMA), [1, 2], step="second")
     reopened = StoredTable(spark, table.path, SCHEMA, "part")
     assert rows(reopened.read()) == [(1, 10), (2, 20)] and reopened.notes == {"step": "first"}
-    assert len(reopened.superseded_folders()) == 1
+    assert len(reopened.superseded()) == 1
 
 
 def test_replaced_partitions_stay_readable_in_earlier_versions(spark, table):
@@ -64,3 +64,37 @@ def test_compaction_keeps_the_rows(spark, table):
     table.compact(max_folders=1)
     assert len(table.folders([1])) == 1
     assert rows(table.read()) == [(1, 10), (1, 11), (2, 20)]
+
+
+def test_compaction_rewrites_a_row_once_per_tier(spark, table):
+    history = set()
+    for value in range(11, 19):
+        table.commit(frame(spark, [(1, value)], SCHEMA))
+        table.compact(max_folders=2)
+        history |= set(table.folders([1]))
+    assert sum("tier0" not in folder for folder in history) == 3
+    assert len(table.folders([1])) == 1 and table.changed_in["2"] == 1
+    assert rows(table.read([1]), "value") == [(value,) for value in range(10, 19)]
+
+
+def test_a_writer_expires_its_own_old_files_and_lists_those_of_others(spark, table):
+    writer = StoredTable(spark, table.path, SCHEMA, "part")
+    for value in (11, 12, 13):
+        writer.commit(frame(spark, [(1, value)], SCHEMA), [1])
+    writer.expire(keep_versions=2)
+    reopened = StoredTable(spark, table.path, SCHEMA, "part")
+    assert rows(reopened.read()) == [(1, 13), (2, 20)]
+    assert rows(reopened.as_of(3).read([1])) == [(1, 12)]
+    assert reopened.superseded(2) == [*table.folders([1]), f"{table.path}/manifests/0000000001.json"]
+
+
+@pytest.mark.parametrize("hint", ["1", "", "7"])
+def test_a_stale_or_broken_hint_still_leads_to_the_latest_version(spark, table, hint):
+    table.commit(frame(spark, [(3, 30)], SCHEMA))
+    files.write_line(spark, f"{table.path}/manifests/_latest", hint)
+    assert StoredTable(spark, table.path, SCHEMA, "part").version == 2
+
+
+def test_opening_a_table_lists_no_folder(spark, table, monkeypatch):
+    monkeypatch.delattr(files, "child_names")
+    assert StoredTable(spark, table.path, SCHEMA, "part").version == 1

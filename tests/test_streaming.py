@@ -16,6 +16,7 @@ from tests.support import (
     arrow_table,
     at,
     deal,
+    feed,
     frame,
     rows,
     to_cells,
@@ -66,6 +67,16 @@ def test_live_candles_are_revised_by_late_trades(spark, tmp_path):
     ]
 
 
+def test_one_late_trade_writes_one_state_beside_a_full_day(spark, tmp_path):
+    job = LiveCandles(spark, str(tmp_path), [MINUTE_MS])
+    job.process(feed(spark, [deal(n, "X", at(f"10:{n:02d}"), 5.0) for n in range(60)]), 0)
+    before = set(job.candles.folders())
+    job.process(feed(spark, [deal(99, "X", at("10:30:30"), 7.0)]), 1)
+    assert before < set(job.candles.folders()) and job.candles.read().count() == 61
+    assert job.read().count() == 60
+    assert rows(job.read().where("high > 5"), "start", "open", "close") == [(at("10:30"), 5.0, 7.0)]
+
+
 def test_tape_files_bring_their_own_headers(spark, tmp_path):
     def build(root):
         return TapeCandles(spark, root, [MINUTE_MS])
@@ -132,7 +143,7 @@ def test_a_late_close_revises_only_its_own_pairs(spark, tmp_path):
 def test_an_emptied_row_is_not_revived_by_an_older_change(spark, tmp_path):
     def build(root):
         vector = frame(spark, [(0, 10.0), (1, 20.0)], "i bigint, v double")
-        return LiveProduct(spark, root, to_cells(spark, np.eye(3)), vector, shards=2)
+        return LiveProduct(spark, root, to_cells(spark, np.eye(3)), vector)
 
     deliver(build, tmp_path, [(2, 0, 0, 0.0, at("11:00"))])
     job = deliver(build, tmp_path, [(1, 0, 0, 5.0, at("10:00")), (3, 1, 0, 2.0, at("10:00"))])

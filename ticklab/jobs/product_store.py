@@ -1,76 +1,109 @@
-"""A stored matrix and its product with a fixed one, kept current as cells change."""
+"""A stored matrix and its product with a fixed one, kept current as cells change.
+
+Each table has a base layer that is written once, in the order of the rows, and a layer to which
+changes are appended. An update therefore writes in proportion to what it changes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ticklab.functions.hashing import hash_slot
-from ticklab.functions.numeric import is_finite
 from ticklab.matrix.cells import latest_values
 from ticklab.matrix.product import multiply
 from ticklab.operators.skew import balanced_join
+from ticklab.storage.lookup import possibly_among
 from ticklab.storage.scratch import Sized, scratch_scope, stage
 from ticklab.storage.table import StoredTable
 
-CELL_SCHEMA = "i bigint, j bigint, v double, shard int"
-CHANGE_SCHEMA = f"{CELL_SCHEMA}, changed_at timestamp_ntz, change_id bigint"
-UNVERSIONED = ("CAST(NULL AS TIMESTAMP_NTZ) AS changed_at", "bigint(NULL) AS change_id")
+_BASE, _CHANGES = 0, 1
+
+
+class _Layered:
+    """A table of the entries of matrix rows ``i``."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: str):
+        self.table = StoredTable(spark, path, f"i bigint, {columns}, layer int", "layer", "i")
+
+    def fill(self, entries: DataFrame) -> None:
+        """Store the base layer, unless it is stored already, and note its ``n_entries``."""
+        if not self.table.version:
+            staged = stage(entries)
+            ordered = staged.frame.repartitionByRange("i", F.hash(*entries.columns))
+            self._append(ordered, _BASE, n_entries=staged.rows)
+            staged.discard()
+
+    def _append(self, entries: DataFrame, layer: int, **notes: int) -> None:
+        placed = entries.withColumn("layer", F.lit(layer))
+        padded = placed.unionByName(self.table.read([]), allowMissingColumns=True)
+        self.table.commit(padded, n_appended=1, **notes)
+
+
+class StoredMatrix(_Layered):
+    """A matrix whose cells change one by one; the latest change to a position holds."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, "j bigint, v double, changed_at timestamp_ntz, change_id bigint")
 
-_CELLS_PER_SHARD = 4_000_000
-_MAX_SHARDS = 4096
+    def change(self, changes: DataFrame) -> Sized:
+        """Record the changes with a finite value, zero clearing a cell; returns the touched rows."""
+        latest = stage(latest_values(changes))
+        self._append(latest.frame, _CHANGES)
+        self.table.compact(lambda versions: latest_values(versions, "layer"))
+        return latest.narrowed(latest.frame.select("i").distinct())
 
+    def read(self, rows: Sized | None = None) -> DataFrame:
+        """The current nonzero cells of some rows, by default of all."""
+        versions = self.table.read()
+        if rows is not None:
+            nearby = versions.where(possibly_among("i", rows.frame))
+            versions = balanced_join(nearby, rows, ["i"], "semi")
+        return latest_values(versions).where("v <> 0").select("i", "j", "v")
 
-def sharded(rows: DataFrame, shards: int) -> DataFrame:
-    """Add the ``shard`` of each row ``i``."""
-    return rows.withColumn("shard", hash_slot(shards, "i"))
 
+def _last_revisions(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("i").agg(F.max("revision").alias("last"))
 
-def fill(table: StoredTable, rows: DataFrame, shards: int, **notes: int) -> None:
-    """Commit a new table's first rows, noting its number of ``shards``."""
-    table.commit(sharded(rows, shards), n_appended=shards, shards=shards, **notes)
 
+def _current(entries: DataFrame, changes: DataFrame) -> DataFrame:
+    revised = balanced_join(entries, _last_revisions(changes), ["i"], "left")
+    return revised.where("revision <=> last").drop("last")
 
-def fill_measured(table: StoredTable, cells: DataFrame, shards: int | None = None) -> None:
-    """``fill`` that also notes ``n_cells``, from which the number of shards follows by default."""
-    staged = stage(cells)
-    shards = shards or min(1 + staged.rows // _CELLS_PER_SHARD, _MAX_SHARDS)
-    fill(table, staged.frame, shards, n_cells=staged.rows)
-    staged.discard()
 
+class StoredRows(_Layered):
+    """Results that are replaced a whole row at a time. Their ``columns`` include a value ``v``."""
 
-def upsert_cells(table: StoredTable, changes: DataFrame, shards: int) -> tuple[Sized, list[str]]:
-    """Keep the latest finite value per position; returns the touched rows and their shards."""
-    valid = sharded(changes.where(is_finite("v")), shards)
-    touched = table.upsert(valid, lambda versions: latest_values(versions, "shard"))
-    return stage(valid.select("i").distinct()), touched
+    def __init__(self, spark: SparkSession, path: str, columns: str):
+        super().__init__(spark, path, f"{columns}, revision bigint")
 
+    def replace(self, rows: Sized, entries: DataFrame) -> None:
+        """Swap all that belongs to ``rows`` for ``entries``; a marker empties a row that has none."""
+        marked = entries.unionByName(rows.frame, allowMissingColumns=True)
+        self._append(marked.withColumn("revision", F.lit(self.table.version)), _CHANGES)
+        self.table.compact(lambda changes: _current(changes, changes))
 
-def replace_rows(
-    table: StoredTable, shards: list[str], rows: Sized, replacement: DataFrame
-) -> None:
-    """In the given shards, swap everything that belongs to the ``rows`` for ``replacement``."""
-    kept = balanced_join(table.read(shards), rows, ["i"], "anti")
-    table.commit(kept.unionByName(sharded(replacement, table.notes["shards"])), shards)
+    def read(self) -> DataFrame:
+        """The current entries."""
+        current = _current(self.table.read(), self.table.read([_CHANGES]))
+        return current.where("v IS NOT NULL").drop("revision", "layer")
 
 
 class ProductStore:
-    """The tables ``left``, ``right`` and ``product`` below ``root``, sharded by row.
+    """The tables ``left``, ``right`` and ``product`` below ``root``.
 
     A row of the product depends on one row of the left matrix, so only changed rows are multiplied
     again. They are recomputed rather than adjusted, so rounding errors do not pile up.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.left = StoredTable(spark, f"{root}/left", CHANGE_SCHEMA, "shard")
-        self.right = StoredTable(spark, f"{root}/right", CELL_SCHEMA, "shard")
-        self.product = StoredTable(spark, f"{root}/product", CELL_SCHEMA, "shard")
+        self.left = StoredMatrix(spark, f"{root}/left")
+        self.right = StoredMatrix(spark, f"{root}/right")
+        self.product = StoredRows(spark, f"{root}/product", "j bigint, v double")
 
-    def initialise(self, left: DataFrame, right: DataFrame, shards: int | None = None) -> None:
+    def initialise(self, left: DataFrame, right: DataFrame) -> None:
         """Store both matrices and their product, as far as they are not stored yet."""
-        if not self.left.version:
-            fill_measured(self.left, left.selectExpr("*", *UNVERSIONED), shards)
-        if not self.right.version:
-            fill_measured(self.right, right)
-        if not self.product.version:
-            fill(self.product, self._times_right(self.left.read()), self.left.notes["shards"])
+        self.left.fill(left)
+        self.right.fill(right)
+        if not self.product.table.version:
+            self.product.fill(multiply(self.left.table.read(), self._right_cells()))
 
     def apply(self, changes: DataFrame) -> None:
         """Upsert cell changes, in which zero clears a cell, and update the rows that they touch.
@@ -78,18 +111,18 @@ class ProductStore:
         Changes may repeat or arrive out of order. After a stop, apply the same changes again.
         """
         with scratch_scope():
-            rows, shards = upsert_cells(self.left, changes, self.left.notes["shards"])
-            changed = balanced_join(self.left.read(shards), rows, ["i"], "semi")
-            replace_rows(self.product, shards, rows, self._times_right(changed))
+            rows = self.left.change(changes)
+            cells = stage(self.left.read(rows)).frame
+            needed = self._right_cells().where(possibly_among("i", cells.select("j")))
+            self.product.replace(rows, multiply(cells, needed))
 
-    def _times_right(self, cells: DataFrame) -> DataFrame:
-        right = Sized(self.right.read(), self.right.notes["n_cells"])
-        return multiply(cells.where("v <> 0"), right)
+    def _right_cells(self) -> Sized:
+        return Sized(self.right.table.read(), self.right.table.notes["n_entries"])
 
     def read_left(self) -> DataFrame:
         """The nonzero cells of the changed matrix."""
-        return self.left.read().where("v <> 0").select("i", "j", "v")
+        return self.left.read()
 
     def read_product(self) -> DataFrame:
         """The nonzero cells of the current product."""
-        return self.product.read().drop("shard")
+        return self.product.read()

@@ -40,6 +40,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that this application wrote."""
+    system, location = locate(spark, path)
+    system.delete(location, True)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; empty if there is no such folder."""
     system, location = locate(spark, path)

@@ -90,8 +90,7 @@ class Staged(Sized):
 
     def discard(self) -> None:
         """Free the table's space early; neither it nor frames built on it may be read again."""
-        system, location = files.locate(self.frame.sparkSession, self._path)
-        system.delete(location, True)
+        files.remove(self.frame.sparkSession, self._path)
 
 
 def _variable_bytes(schema: StructType) -> Column:

@@ -7,6 +7,7 @@ stops before that leaves the table as it was. One writer at a time is supported.
 """
 
 import copy
+import itertools
 import json
 import logging
 import uuid
@@ -19,41 +20,57 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticklab.storage import files
-from ticklab.storage.scratch import stage
 
 log = logging.getLogger(__name__)
 
 Combine = Callable[[DataFrame], DataFrame]
 """Reduces the union of stored and changed rows to one row per key."""
 
+_Commits = dict[str, list[str]]
+
 # Every task may write a file to each of this many partitions; for more, rows are rebalanced first.
 _FEW_PARTITIONS = 16
 
+_TIER = "-tier"
+
+
+def _tier_of(commit: str) -> int:
+    return int(commit.partition(_TIER)[2] or 0)
+
 
 @dataclass(frozen=True)
 class _Manifest:
     version: int = 0
     parameters: str = ""
-    commits_by_partition: dict[str, list[str]] = field(default_factory=dict)
+    commits_by_partition: _Commits = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    changed_in: dict[str, int] = field(default_factory=dict)
 
 
 class StoredTable:
     """The table at ``path``, partitioned by a date or an integer, at its latest version.
 
     ``parameters`` are the numbers and dataclasses that its rows depend on. Opening the table with
-    others is refused, since new rows would not fit the stored ones.
+    others is refused, since new rows would not fit the stored ones. Files are sorted by ``sort_by``,
+    so that a filter on that column skips most of their pages.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition: str, **parameters: Any
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: str,
+        sort_by: str | None = None,
+        **parameters: Any,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
-        self.partition = partition
+        self.partition, self._sort_by = partition, sort_by
+        self._written: set[str] = set()
         self._parameters = json.dumps(parameters, default=asdict, sort_keys=True)
-        self._manifest = self._load_manifest()
+        self._manifest = self._load_manifest(self._latest_version())
         if self.version and self._manifest.parameters != self._parameters:
             raise ValueError(f"{path} was built with other parameters: {self._manifest.parameters}")
 
@@ -67,6 +84,11 @@ class StoredTable:
         """What writers recorded about their progress, committed together with the data."""
         return self._manifest.notes
 
+    @property
+    def changed_in(self) -> Mapping[str, int]:
+        """For every partition that ever had rows, the last version that changed them."""
+        return self._manifest.changed_in
+
     def as_of(self, version: int) -> "StoredTable":
         """The table as it was after that many commits, for reading."""
         earlier = copy.copy(self)
@@ -75,11 +97,7 @@ class StoredTable:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows; only the folders of ``partitions`` are opened if they are given."""
-        folders = self.folders(partitions)
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*folders).select(*self.schema.names)
+        return self._read(self.folders(partitions))
 
     def commit(
         self, rows: DataFrame, replace: Iterable[object] = (), n_appended: int = 0, **notes: Any
@@ -88,82 +106,133 @@ class StoredTable:
 
         ``n_appended`` tells, if it is known, to how many further partitions the rows go.
         """
-        commit = f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        folder = f"{self.path}/data/commit={commit}"
-        emptied = set(map(str, replace))
-        rows = rows.select(*self.schema.names)
-        if not 0 < len(emptied) + n_appended <= _FEW_PARTITIONS:
-            rows = rows.hint("rebalance", self.partition)
-        rows.write.partitionBy(self.partition).parquet(folder)
-
-        current = self._manifest.commits_by_partition
-        commits = {value: names for value, names in current.items() if value not in emptied}
-        for name in files.child_names(self.spark, folder):
-            value = name.removeprefix(f"{self.partition}=")
-            commits[value] = [*commits.get(value, []), commit]
-
-        manifest = _Manifest(self.version + 1, self._parameters, commits, {**self.notes, **notes})
-        draft = f"{self.path}/manifests/_{commit}.json"
-        files.write_line(self.spark, draft, json.dumps(asdict(manifest)))
-        files.publish(self.spark, draft, f"{self.path}/manifests/{manifest.version:010d}.json")
-        self._manifest = manifest
-        log.info("committed version %d of %s", self.version, self.path)
+        replaced = self._commits(replace)
+        self._write(rows, replaced, len(replaced) + n_appended, 0, notes)
 
     def partition_names(self) -> Column:
         """An aggregate that lists the partitions to which some rows belong."""
         return F.collect_set(self.partition).cast("array<string>")
 
-    def upsert(self, changes: DataFrame, combine: Combine, **notes: Any) -> list[str]:
-        """Merge ``changes`` that are cheap to read twice, rewriting only their partitions.
+    def upsert(self, changes: DataFrame, combine: Combine, **notes: Any) -> None:
+        """Merge ``changes``, which are read twice, by rewriting their partitions."""
+        (touched,) = changes.agg(self.partition_names()).first()
+        together = self.read(touched).unionByName(changes.selectExpr(*self.schema.names))
+        self.commit(combine(together), touched, **notes)
+
+    def compact(self, combine: Combine | None = None, max_folders: int = 15) -> None:
+        """Merge the folders of a partition wherever it has over ``max_folders`` of one tier.
 
-        Returns those partitions.
+        Appends are tier 0, and merging gives one folder of the next tier. A row is therefore
+        rewritten once per tier, a logarithmic number of times.
         """
-        (touched,) = changes.agg(self.partition_names()).first()
-        self._merge(changes, touched, combine, notes)
-        return touched
-
-    def upsert_costly(
-        self, changes: DataFrame, combine: Combine, **notes: Any
-    ) -> tuple[DataFrame, list[str]]:
-        """``upsert`` that computes the changes only once, and also returns a stored copy."""
-        staged = stage(changes, touched=self.partition_names())
-        touched = list(staged.facts["touched"])
-        self._merge(staged.frame, touched, combine, notes)
-        return staged.frame, touched
-
-    def compact(self, max_folders: int = 32) -> None:
-        """Rewrite each partition that appends have scattered over more than ``max_folders``."""
-        commits = self._manifest.commits_by_partition
-        scattered = [value for value, names in commits.items() if len(names) > max_folders]
-        if scattered:
-            self.commit(self.read(scattered), scattered)
+        for tier in itertools.count():
+            crowded = {
+                value: own
+                for value, names in self._commits().items()
+                if len(own := [name for name in names if _tier_of(name) == tier]) > max_folders
+            }
+            if not crowded:
+                return
+            rows = self._read(self._folders(crowded))
+            self._write(combine(rows) if combine else rows, crowded, 0, tier + 1, {})
 
     def folders(self, partitions: Iterable[object] | None = None) -> list[str]:
         """The Parquet folders that hold the current rows of ``partitions``, by default of all."""
-        commits = self._manifest.commits_by_partition
-        values = commits if partitions is None else set(map(str, partitions))
-        return [
-            f"{self.path}/data/commit={commit}/{self.partition}={value}"
-            for value in sorted(values)
-            for commit in commits.get(value, [])
-        ]
+        return self._folders(self._commits(partitions))
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that the current version no longer uses, for a retention job to expire."""
-        written = {
+    def superseded(self, keep_versions: int = 1) -> list[str]:
+        """The folders and manifests that the last versions do not use, for a retention job."""
+        folders = {
             f"{self.path}/data/{commit}/{partition}"
             for commit in files.child_names(self.spark, f"{self.path}/data")
             for partition in files.child_names(self.spark, f"{self.path}/data/{commit}")
         }
-        return sorted(written - set(self.folders()))
+        names = files.child_names(self.spark, f"{self.path}/manifests")
+        manifests = {f"{self.path}/manifests/{name}" for name in names}
+        return sorted((folders | manifests) - self._in_use(keep_versions))
+
+    def expire(self, keep_versions: int) -> None:
+        """Remove what is ``superseded`` among the files that this very object wrote."""
+        for path in self._written - self._in_use(keep_versions):
+            files.remove(self.spark, path)
+            self._written.remove(path)
+
+    def _in_use(self, keep_versions: int) -> set[str]:
+        used = set()
+        for version in range(self.version, 0, -1)[: max(keep_versions, 1)]:
+            if files.exists(self.spark, manifest := self._manifest_path(version)):
+                folders = self.as_of(version).folders()
+                used |= {manifest, *folders, *(folder.rpartition("/")[0] for folder in folders)}
+        return used
+
+    def _commits(self, partitions: Iterable[object] | None = None) -> _Commits:
+        commits = self._manifest.commits_by_partition
+        values = commits if partitions is None else map(str, partitions)
+        return {value: commits.get(value, []) for value in values}
 
-    def _merge(self, changes: DataFrame, touched: list[str], combine: Combine, notes: dict) -> None:
-        together = self.read(touched).unionByName(changes.selectExpr(*self.schema.names))
-        self.commit(combine(together), touched, **notes)
+    def _folders(self, commits: _Commits) -> list[str]:
+        return [
+            f"{self.path}/data/commit={commit}/{self.partition}={value}"
+            for value in sorted(commits)
+            for commit in commits[value]
+        ]
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def _write(
+        self, rows: DataFrame, dropped: _Commits, n_partitions: int, tier: int, notes: dict
+    ) -> None:
+        version = self.version + 1
+        commit = f"v{version}-{uuid.uuid4().hex[:12]}{_TIER}{tier}"
+        folder = f"{self.path}/data/commit={commit}"
+        rows = rows.select(*self.schema.names)
+        if not 0 < n_partitions <= _FEW_PARTITIONS:
+            rows = rows.hint("rebalance", self.partition)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(self.partition, self._sort_by)
+        rows.write.partitionBy(self.partition).parquet(folder)
+
+        names = files.child_names(self.spark, folder)
+        added = {name.removeprefix(f"{self.partition}="): [commit] for name in names}
+        commits = {
+            value: kept
+            for value, own in self._commits().items()
+            if (kept := [name for name in own if name not in dropped.get(value, ())])
+        }
+        commits |= {value: [*commits.get(value, []), commit] for value in added}
+        changed = dict.fromkeys([] if tier else [*added, *filter(dropped.get, dropped)], version)
+        notes, changed_in = {**self.notes, **notes}, {**self.changed_in, **changed}
+        self._publish(_Manifest(version, self._parameters, commits, notes, changed_in))
+        self._written |= {folder, *self._folders(added), self._manifest_path(version)}
+
+    def _publish(self, manifest: _Manifest) -> None:
+        draft = f"{self.path}/manifests/_{uuid.uuid4().hex}.json"
+        files.write_line(self.spark, draft, json.dumps(asdict(manifest)))
+        files.publish(self.spark, draft, self._manifest_path(manifest.version))
+        files.write_line(self.spark, f"{self.path}/manifests/_latest", str(manifest.version))
+        self._manifest = manifest
+        log.info("committed version %d of %s", self.version, self.path)
 
-    def _load_manifest(self, version: int | None = None) -> _Manifest:
-        names = files.child_names(self.spark, f"{self.path}/manifests")[:version]
-        if not names:
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/manifests/{version:010d}.json"
+
+    def _latest_version(self) -> int:
+        """Follow on from the last writer's hint; the manifests are listed only if that is unusable."""
+        hint = f"{self.path}/manifests/_latest"
+        version = int(files.exists(self.spark, hint) and files.read_first_line(self.spark, hint) or 0)
+        if not files.exists(self.spark, self._manifest_path(version)):
+            names = files.child_names(self.spark, f"{self.path}/manifests")
+            return int(names[-1].removesuffix(".json")) if names else 0
+        while files.exists(self.spark, self._manifest_path(version + 1)):
+            version += 1
+        return version
+
+    def _load_manifest(self, version: int) -> _Manifest:
+        if not version:
             return _Manifest()
-        line = files.read_first_line(self.spark, f"{self.path}/manifests/{names[-1]}")
+        line = files.read_first_line(self.spark, self._manifest_path(version))
         return _Manifest(**json.loads(line))

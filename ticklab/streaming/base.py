@@ -1,14 +1,26 @@
 """The frame that all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklab.operators.skew import task_count
 from ticklab.session import defaulting
 from ticklab.sources.tables import SCHEMAS
 from ticklab.storage.scratch import scratch_scope
+from ticklab.storage.table import StoredTable
+
+KEPT_VERSIONS = 100
+"""A running job removes its own replaced files once they are this many versions old."""
+
+
+def newest(rows: DataFrame, *keys: str) -> DataFrame:
+    """For each key, the row with the greatest ``batch_id``."""
+    row = F.max_by(F.struct(*rows.columns), "batch_id").alias("newest")
+    return rows.groupBy(*keys).agg(row).select("newest.*")
 
 
 class StreamJob(ABC):
@@ -23,6 +35,12 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
+        self.tables: list[StoredTable] = []
+
+    def open_table(self, name: str, schema: str, partition: str, **options: Any) -> StoredTable:
+        """One of the job's ``tables``, at ``<root>/<name>``."""
+        self.tables.append(StoredTable(self.spark, f"{self.root}/{name}", schema, partition, **options))
+        return self.tables[-1]
 
     def source(self, landing: str) -> DataFrame:
         """The stream: by default, Parquet files of the declared ``schema``."""
@@ -55,3 +73,6 @@ class StreamJob(ABC):
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             self.process(batch, batch_id)
+        if (batch_id + 1) % KEPT_VERSIONS == 0:
+            for table in self.tables:
+                table.expire(KEPT_VERSIONS)

@@ -13,7 +13,6 @@ from ticklab.operators.selection import MAIN_SESSION, Selection
 from ticklab.operators.trades import is_usable, usable
 from ticklab.sources.lines import with_splits
 from ticklab.storage.scratch import observed
-from ticklab.storage.table import StoredTable
 from ticklab.streaming.base import StreamJob
 
 
@@ -21,8 +20,8 @@ class LiveCandles(StreamJob):
     """Candles of several widths in ``<root>/candles``, revised by trades however late they are.
 
     Without a limit on lateness, Spark's state store would have to keep every candle for ever. The
-    stored table is the state instead, and a batch rewrites only the dates that it touches. Unless
-    a ``grid`` is given, buckets count from each day's opening.
+    stored table is the state instead: a batch appends its own candle states, which are merged when
+    they are read or compacted. Unless a ``grid`` is given, buckets count from each day's opening.
     """
 
     def __init__(
@@ -37,21 +36,24 @@ class LiveCandles(StreamJob):
         self.widths_ms, self.selection = checked_widths(widths_ms), selection
         self.grid = grid or selection.grid("session")
         parameters = {"widths_ms": self.widths_ms, "selection": selection, "grid": self.grid}
-        self.candles = StoredTable(
-            spark, f"{root}/candles", STATE_SCHEMA, "session_date", **parameters
+        self.candles = self.open_table(
+            "candles", STATE_SCHEMA, "session_date", sort_by="symbol", **parameters
         )
 
-    def revise(self, batch: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Merge a batch of the feed into the table; returns its own candle states and dates."""
-        trades = self.selection.apply(usable(batch))
-        states = dated(candle_states(trades, self.widths_ms, self.grid))
-        return self.candles.upsert_costly(states, merged)
+    def states_of(self, batch: DataFrame) -> DataFrame:
+        """The dated candle states of a batch of the feed."""
+        return dated(candle_states(self.selection.apply(usable(batch)), self.widths_ms, self.grid))
+
+    def revise(self, states: DataFrame) -> None:
+        """Add dated states to the table."""
+        self.candles.commit(states)
+        self.candles.compact(merged)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.revise(batch)
+        self.revise(self.states_of(batch))
 
     def read(self) -> DataFrame:
-        return finish(self.candles.read(), self.grid)
+        return finish(merged(self.candles.read()), self.grid)
 
 
 class TapeCandles(LiveCandles):
@@ -66,7 +68,7 @@ class TapeCandles(LiveCandles):
             batch, self._landing, self.selection, self.widths_ms, self.grid
         )
         self.set_aside(rejects, "rejects", batch_id)
-        self.candles.upsert(dated(states), merged)
+        self.revise(dated(states))
 
 
 class ClosedCandles(StreamJob):
@@ -92,8 +94,8 @@ class ClosedCandles(StreamJob):
     ):
         super().__init__(spark, root)
         self.width_ms, self.lateness_ms, self.selection = width_ms, lateness_ms, selection
-        path, schema = f"{root}/candles", f"{STATE_SCHEMA}, day int"
-        self.table = StoredTable(spark, path, schema, "day", width_ms=width_ms, selection=selection)
+        parameters = {"width_ms": width_ms, "lateness_ms": lateness_ms, "selection": selection}
+        self.table = self.open_table("candles", f"{STATE_SCHEMA}, day int", "day", **parameters)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.table.notes.get("batch_id", -1):

@@ -1,25 +1,29 @@
 """Live correlations within each trading day."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticklab.functions.clock import CLOCK
+from ticklab.jobs.candle_store import merged
 from ticklab.operators import moments, pairs
 from ticklab.operators.candles import finish
 from ticklab.operators.pairs import PAIR
 from ticklab.operators.selection import MAIN_SESSION, Selection
-from ticklab.operators.skew import balanced_join
+from ticklab.storage.lookup import possibly_among
 from ticklab.storage.scratch import stage
-from ticklab.storage.table import StoredTable
+from ticklab.streaming.base import newest
 from ticklab.streaming.candles import LiveCandles
 
 SCHEMA = "sec1 string, sec2 string, session_date date, correlation double, n_returns bigint"
 
+_KEY = (*PAIR, "session_date")
+
 
 class LiveCorrelations(LiveCandles):
     """Per listed pair and date, the correlation of that date's returns in ``<root>/correlations``.
 
     A late trade can change a close in the middle of a day, so each pair and date in which a symbol
-    traded during a batch is computed again from the stored candles.
+    traded during a batch is computed again from the stored candles of its two symbols.
     """
 
     def __init__(
@@ -32,20 +36,23 @@ class LiveCorrelations(LiveCandles):
     ):
         super().__init__(spark, root, [width_ms], selection, CLOCK)
         self.listed = stage(listed.select(*PAIR))
-        self.table = StoredTable(spark, f"{root}/correlations", SCHEMA, "session_date")
+        self.table = self.open_table("correlations", f"{SCHEMA}, batch_id bigint", "session_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        revised, dates = self.revise(batch)
-        key = [*PAIR, "session_date"]
-        touched = pairs.with_pairs(revised, self.listed).select(*key).distinct()
+        states = stage(self.states_of(batch), dates=self.candles.partition_names())
+        self.revise(states.frame)
+        dates = states.facts["dates"]
+        touched = pairs.with_pairs(states.frame, self.listed).select(*_KEY).distinct()
         affected = self.listed.repeated(touched, len(dates))
 
-        bars = finish(self.candles.read(dates))
+        symbols = possibly_among("symbol", touched.select(F.explode(F.array(*PAIR))))
+        bars = finish(merged(self.candles.read(dates).where(symbols)))
         closes = bars.select("symbol", "session_date", "bucket", "close")
         summaries = pairs.summarise(pairs.align(closes, affected), ["session_date"])
-        fresh = summaries.select(*key, moments.correlation(), "n_returns")
-        kept = balanced_join(self.table.read(dates), affected, key, "anti")
-        self.table.commit(kept.unionByName(fresh), dates)
+        number = F.lit(batch_id).cast("bigint").alias("batch_id")
+        fresh = summaries.select(*_KEY, moments.correlation(), "n_returns", number)
+        self.table.commit(fresh, n_appended=len(dates))
+        self.table.compact(lambda rows: newest(rows, *_KEY))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return newest(self.table.read(), *_KEY).drop("batch_id")

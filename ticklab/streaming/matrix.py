@@ -2,52 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklab.jobs import product_store as store
-from ticklab.matrix.cells import latest_values
+from ticklab.jobs.product_store import StoredMatrix, StoredRows
 from ticklab.matrix.product import multiply_vector
-from ticklab.operators.skew import balanced_join
 from ticklab.sources.tables import SCHEMAS
 from ticklab.storage.scratch import stage
-from ticklab.storage.table import StoredTable
 from ticklab.streaming.base import StreamJob
 
-SCHEMA = "i bigint, v double, n_cells bigint, shard int"
-
 
 class LiveProduct(StreamJob):
     """A matrix times a fixed vector in ``<root>/product``, while changes to its cells stream in.
 
-    The starting matrix is stored once and never rewritten. The latest change per position is kept
-    beside it, and the rows that a batch touches are computed again from the two.
+    The rows that a batch touches are computed again from the stored matrix, and appended.
     """
 
     schema = SCHEMAS["matrix_changes"]
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        matrix: DataFrame,
-        vector: DataFrame,
-        shards: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, root: str, matrix: DataFrame, vector: DataFrame):
         super().__init__(spark, root)
         self.vector = stage(vector)
-        self.base = StoredTable(spark, f"{root}/base", store.CELL_SCHEMA, "shard")
-        self.changes = StoredTable(spark, f"{root}/changes", store.CHANGE_SCHEMA, "shard")
-        self.product = StoredTable(spark, f"{root}/product", SCHEMA, "shard")
-        if not self.base.version:
-            store.fill_measured(self.base, matrix, shards)
-        self.shards = self.base.notes["shards"]
-        if not self.product.version:
-            store.fill(self.product, multiply_vector(self.base.read(), self.vector), self.shards)
+        self.matrix = StoredMatrix(spark, f"{root}/matrix")
+        self.product = StoredRows(spark, f"{root}/product", "v double, n_cells bigint")
+        self.tables += [self.matrix.table, self.product.table]
+        self.matrix.fill(matrix)
+        if not self.product.table.version:
+            self.product.fill(multiply_vector(self.matrix.table.read(), self.vector))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows, shards = store.upsert_cells(self.changes, batch, self.shards)
-        original = self.base.read(shards).selectExpr("*", *store.UNVERSIONED)
-        versions = original.unionByName(self.changes.read(shards))
-        current = latest_values(balanced_join(versions, rows, ["i"], "semi")).where("v <> 0")
-        store.replace_rows(self.product, shards, rows, multiply_vector(current, self.vector))
+        rows = self.matrix.change(batch)
+        self.product.replace(rows, multiply_vector(self.matrix.read(rows), self.vector))
 
     def read(self) -> DataFrame:
-        return self.product.read().drop("shard")
+        return self.product.read()

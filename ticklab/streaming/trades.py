@@ -4,38 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklab.functions import ohlc
+from ticklab.functions.clock import epoch_seconds
 from ticklab.functions.hashing import hash_slot
+from ticklab.functions.numeric import floor_div
 from ticklab.operators.skew import fits_broadcast
 from ticklab.operators.trades import unusable, usable
-from ticklab.storage.scratch import Sized, observed
-from ticklab.storage.table import StoredTable
-from ticklab.streaming.base import StreamJob
+from ticklab.storage.lookup import possibly_among
+from ticklab.storage.scratch import Sized, observed, stage
+from ticklab.streaming.base import StreamJob, newest
 
 
 class DistinctTrades(StreamJob):
     """An append-only table ``<root>/trades`` without copies; unusable rows go to ``rejects``.
 
     A copy may come any time later, so the table itself remembers what was seen. Equal trades have
-    the same date, and a batch is compared with its own dates only.
+    the same moment, and a batch is compared with the stored trades of its own minutes only.
     """
 
-    _KEY = ("deal_id", "symbol", "moment", "price", "trade_date")
+    _KEY = ("deal_id", "symbol", "moment", "price", "minute", "trade_date")
     _SCHEMA = (
         "deal_id bigint, symbol string, moment timestamp_ntz, price double,"
-        " first_received_at timestamp_ntz, trade_date date"
+        " first_received_at timestamp_ntz, minute bigint, trade_date date"
     )
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.table = StoredTable(spark, f"{root}/trades", self._SCHEMA, "trade_date")
+        self.table = self.open_table("trades", self._SCHEMA, "trade_date", sort_by="minute")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("trade_date", F.to_date("moment"))
+        minute = floor_div(epoch_seconds("moment"), 60)
+        dated = batch.withColumns({"minute": minute, "trade_date": F.to_date("moment")})
         watched, observation = observed(dated, dates=self.table.partition_names())
         self.set_aside(unusable(watched), "rejects", batch_id)
 
         messages, dates = usable(dated), list(observation.get["dates"])
-        seen = self.table.read(dates)
+        seen = self.table.read(dates).where(possibly_among("minute", messages.select("minute")))
         ids = Sized(messages.select("deal_id"), observation.get["rows"])
         if fits_broadcast(ids):
             # A small batch then causes no shuffle of the stored days.
@@ -46,12 +49,7 @@ class DistinctTrades(StreamJob):
         self.table.compact()
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("trade_date")
-
-
-def _newest_per_symbol(rows: DataFrame) -> DataFrame:
-    newest = F.max_by(F.struct(*rows.columns), "batch_id").alias("newest")
-    return rows.groupBy("symbol").agg(newest).select("newest.*")
+        return self.table.read().drop("minute", "trade_date")
 
 
 class PriceBoard(StreamJob):
@@ -70,7 +68,7 @@ class PriceBoard(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, shards: int = 1):
         super().__init__(spark, root)
-        self.table = StoredTable(spark, f"{root}/board", self._SCHEMA, "shard")
+        self.table = self.open_table("board", self._SCHEMA, "shard")
         self.shards = self.table.notes.get("shards", shards)
 
     def source(self, landing: str) -> DataFrame:
@@ -91,7 +89,8 @@ class PriceBoard(StreamJob):
         changed = batch.withColumns(
             {"batch_id": F.lit(batch_id).cast("bigint"), "shard": hash_slot(self.shards, "symbol")}
         )
-        self.table.upsert_costly(changed, _newest_per_symbol, shards=self.shards)
+        stored = stage(changed).frame
+        self.table.upsert(stored, lambda rows: newest(rows, "symbol"), shards=self.shards)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("batch_id", "shard")
