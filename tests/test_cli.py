@@ -23,7 +23,7 @@ def test_candles_are_built_within_the_given_limits(tmp_path, capsys):
     ("command", "written"),
     [
         ("query matrix_shapes {tables}", "part-*"),
-        ("merge-candles --per-commit 99 {tables}/deals.parquet", "manifests/*.json"),
+        ("merge-candles --per-commit 99 {landing}", "manifests/*.json"),
         ("stream-candles --once --widths 1000,5000 {landing}", "candles/manifests/*.json"),
     ],
 )

@@ -1,11 +1,18 @@
 """Incremental jobs resume after a stop, ignore repeats and leave untouched data alone."""
 
+from functools import partialmethod
+from pathlib import Path
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     Stop,
     approx_rows,
+    arrow_table,
+    assert_same_table,
     at,
     deal,
     feed,
@@ -13,8 +20,10 @@ from tests.support import (
     pair_correlation,
     rows,
     stopping_at_commit,
+    to_array,
     to_cells,
 )
+from ticklab.cli import main
 from ticklab.functions.clock import HOUR_MS, MINUTE_MS
 from ticklab.jobs.candle_store import CandleStore, RestatedCandles
 from ticklab.jobs.correlation_history import CorrelationHistory
@@ -22,7 +31,10 @@ from ticklab.jobs.product_store import ProductStore
 from ticklab.jobs.trade_store import TradeStore
 from ticklab.operators.selection import Selection
 from ticklab.operators.tiles import members_named
-from ticklab.sources.tables import SCHEMAS
+from ticklab.plans import stores
+from ticklab.plans.inputs import sector_members
+from ticklab.sources.tables import SCHEMAS, load
+from ticklab.storage.table import StoredTable
 
 # The delivery of the 12th amends trade 2 and moves it from the 10th to the 12th.
 DEALS = [
@@ -125,8 +137,8 @@ def test_a_stored_product_catches_up_after_a_stop_between_its_tables(spark, eith
     cleared, stale = (2, 0, 0, 0.0, at("11:00")), (1, 0, 0, 8.0, at("10:00"))
     changes = [cleared, (3, 9, 1, 2.0, at("10:00")), (4, 1, 1, None, at("10:00"))]
     store = ProductStore(spark, str(tmp_path))
-    store.initialise(to_cells(spark, np.eye(3)), to_cells(spark, np.diag([1, 2, 3])), shards=64)
-    before = set(store.product.folders())
+    store.initialise(to_cells(spark, np.eye(3)), to_cells(spark, np.diag([1, 2, 3])))
+    before = set(store.product.table.folders())
     with stopping_at_commit(2), pytest.raises(Stop):
         store.apply(frame(spark, changes, SCHEMAS["matrix_changes"]))
 
@@ -135,4 +147,86 @@ def test_a_stored_product_catches_up_after_a_stop_between_its_tables(spark, eith
         store.apply(frame(spark, delivery, SCHEMAS["matrix_changes"]))
     assert rows(store.read_left()) == [(1, 1, 1.0), (2, 2, 1.0), (9, 1, 2.0)]
     assert rows(store.read_product()) == [(1, 1, 2.0), (2, 2, 3.0), (9, 1, 4.0)]
-    assert len(before & set(store.product.folders())) == 2
+    assert before < set(store.product.table.folders())
+
+
+def test_changed_cells_write_only_their_rows_also_across_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(StoredTable, "compact", partialmethod(StoredTable.compact, max_folders=1))
+    left, right = np.ones((200, 2)), np.array([[1.0, 2.0, 0.0], [0.0, 1.0, 3.0]])
+    store = ProductStore(spark, str(tmp_path))
+    store.initialise(to_cells(spark, left), to_cells(spark, right))
+    for number, (i, j, value) in enumerate([(7, 0, 0.0), (7, 1, 0.0), (8, 1, 5.0), (7, 0, 2.0)]):
+        store.apply(frame(spark, [(number, i, j, value, at("10:00"))], SCHEMAS["matrix_changes"]))
+        left[i, j] = value
+        np.testing.assert_array_equal(to_array(store.read_product().toArrow()), left @ right)
+    assert store.left.table.read().count() == 400 + 3
+    assert store.product.table.read().count() == 600 + 7
+
+
+def land(folder: Path, name: str, deals: list[tuple]) -> None:
+    """Add a file to the feed, and spoil the earlier ones so that opening them would fail."""
+    for earlier in folder.rglob("*.parquet"):
+        earlier.write_bytes(b"made-up junk")
+    (folder / name).parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(deals, SCHEMAS["deals"]), folder / name)
+
+
+@pytest.mark.parametrize(
+    ("command", "stored", "expected"),
+    [
+        (
+            "upsert-trades",
+            lambda *place: TradeStore(*place).read().select("deal_id", "price", "n_messages"),
+            [(0, 4.0, 1), (1, 5.0, 1), (2, 7.0, 2), (3, 6.0, 2)],
+        ),
+        (
+            "merge-candles",
+            lambda *place: CandleStore(*place, MINUTE_MS).read().select("high", "n_deliveries"),
+            [(6.0, 1), (7.0, 1), (9.0, 2)],
+        ),
+        (
+            "restate-candles",
+            lambda *place: RestatedCandles(*place, MINUTE_MS).read().select("open", "high"),
+            [(4.0, 5.0), (6.0, 6.0), (7.0, 7.0)],
+        ),
+    ],
+)
+def test_a_delivery_in_two_halves_loses_nothing_and_no_file_is_opened_again(
+    spark, tmp_path, command, stored, expected
+):
+    arrivals = {"10/a.parquet": DEALS[:1], "10/b.parquet": DEALS[1:3], "11/a.parquet": DEALS[3:]}
+    for name, deals in arrivals.items():
+        land(tmp_path / "feed", name, deals)
+        main([command, f"{tmp_path}/feed", f"{tmp_path}/store"])
+    assert rows(stored(spark, f"{tmp_path}/store")) == expected
+
+
+def test_a_part_that_is_handed_over_again_counts_once(spark, tmp_path):
+    with stopping_at_commit(2), pytest.raises(Stop):
+        TradeStore(spark, str(tmp_path)).upsert(feed(spark, DEALS[:3]), part=0)
+    store = TradeStore(spark, str(tmp_path))
+    for part, deals in ((0, DEALS[:3]), (1, DEALS[3:4]), (1, DEALS[3:4]), (0, DEALS[:3])):
+        store.upsert(feed(spark, deals), part=part)
+    assert rows(store.read(), "deal_id", "n_messages") == [(1, 1), (2, 1), (3, 2)]
+
+
+def test_a_restatement_opens_only_the_dates_that_may_hold_its_trades(spark, tmp_path):
+    store = RestatedCandles(spark, str(tmp_path), MINUTE_MS)
+    store.restate(feed(spark, [deal(day << 30, "X", at("11:00", day), 5.0) for day in range(10, 15)]))
+    for day in (10, 12, 13, 14):
+        for part in Path(*store.trades.folders([f"2011-01-{day}"])).glob("part-*"):
+            part.write_bytes(b"made-up junk")
+    store.restate(feed(spark, [deal(11 << 30, "X", at("11:00", 15), 6.0)]))
+    changed = store.changes_since(1).where("status <> 'kept'")
+    assert rows(changed, "start", "status") == [(at("11:00"), "removed"), (at("11:00", 15), "added")]
+
+
+def test_a_history_fed_delivery_by_delivery_equals_one_build(spark, generated_tables, tmp_path):
+    deals, members = load(spark, generated_tables, "deals"), sector_members(spark, generated_tables)
+    history = CorrelationHistory(spark, str(tmp_path), members, 5 * MINUTE_MS)
+    misdated = deal(0, members.first().symbol, at("12:00").replace(year=2031), 1.0)
+    history.extend(feed(spark, [misdated]))
+    for (day,) in rows(deals.select(F.to_date("received_at")).distinct()):
+        history.extend(deals.where(F.to_date("received_at") == day), per_commit=99)
+    whole = stores.correlation_daily_update(spark, generated_tables)
+    assert_same_table(history.read().toArrow(), whole.toArrow())

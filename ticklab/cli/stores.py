@@ -1,56 +1,44 @@
-"""Commands that bring a stored table up to date. Each can be run again after a stop."""
+"""Commands that bring a stored table up to date. Each can be run again after a stop.
 
-import datetime as dt
+The feed is a folder of Parquet files, laid out in any way. A run opens only the files that are new.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklab.cli import options
-from ticklab.functions.clock import MINUTE_MS, parse_date, within_dates
+from ticklab.functions.clock import MINUTE_MS
 from ticklab.jobs.candle_store import CandleStore, RestatedCandles
 from ticklab.jobs.correlation_history import CorrelationHistory
 from ticklab.jobs.product_store import ProductStore
 from ticklab.jobs.trade_store import TradeStore
 from ticklab.matrix.cells import matrix
-from ticklab.operators.selection import MAIN_SESSION, Selection
+from ticklab.operators.selection import MAIN_SESSION
 from ticklab.operators.tiles import members_by
-from ticklab.operators.trades import usable
 from ticklab.sources.tables import read_table
+from ticklab.streaming.feed import catch_up
 
 
-def _deliveries(spark: SparkSession, deals: str, last_delivery: int) -> DataFrame:
-    complete = within_dates("received_at", dt.date.min, parse_date(last_delivery))
-    return read_table(spark, deals, "deals").where(complete)
+def _upsert(spark: SparkSession, feed: str, output: str, per_commit: int) -> None:
+    store = TradeStore(spark, output)
+    catch_up(spark, feed, output, lambda new, part: store.upsert(new, per_commit, part))
 
 
-def _upsert(
-    spark: SparkSession, deals: str, output: str, last_delivery: int, per_commit: int
-) -> None:
-    TradeStore(spark, output).upsert(_deliveries(spark, deals, last_delivery), per_commit)
-
-
-def _merge(
-    spark: SparkSession, deals: str, output: str, last_delivery: int, per_commit: int, **parameters
-) -> None:
+def _merge(spark: SparkSession, feed: str, output: str, per_commit: int, **parameters) -> None:
     store = CandleStore(spark, output, **parameters)
-    store.merge(_deliveries(spark, deals, last_delivery), per_commit)
+    catch_up(spark, feed, output, lambda new, part: store.merge(new, per_commit, part))
 
 
-def _restate(spark: SparkSession, deals: str, output: str, **parameters) -> None:
-    RestatedCandles(spark, output, **parameters).restate(read_table(spark, deals, "deals"))
+def _restate(spark: SparkSession, feed: str, output: str, **parameters) -> None:
+    store = RestatedCandles(spark, output, **parameters)
+    catch_up(spark, feed, output, lambda new, _: store.restate(new))
 
 
 def _extend(
-    spark: SparkSession,
-    deals: str,
-    securities: str,
-    output: str,
-    width_ms: int,
-    selection: Selection,
-    per_commit: int,
+    spark: SparkSession, feed: str, securities: str, output: str, per_commit: int, **parameters
 ) -> None:
     members = members_by(read_table(spark, securities, "securities"), "sector")
-    trades = selection.apply(usable(read_table(spark, deals, "deals")))
-    CorrelationHistory(spark, output, members, width_ms).extend(trades, per_commit)
+    history = CorrelationHistory(spark, output, members, **parameters)
+    catch_up(spark, feed, output, lambda new, _: history.extend(new, per_commit))
 
 
 def _update(spark: SparkSession, cells: str, changes: str, output: str) -> None:
@@ -62,11 +50,11 @@ def _update(spark: SparkSession, cells: str, changes: str, output: str) -> None:
 def register(commands: options.Commands) -> None:
     """Add the commands on stored tables."""
     add = commands.add
-    upsert = add("upsert-trades", _upsert, "keep the latest version of every trade", "deals")
-    merge = add("merge-candles", _merge, "merge new deliveries into stored candles", "deals")
-    restate = add("restate-candles", _restate, "rebuild the dates of amended trades", "deals")
+    upsert = add("upsert-trades", _upsert, "keep the latest version of every trade", "feed")
+    merge = add("merge-candles", _merge, "merge new deliveries into stored candles", "feed")
+    restate = add("restate-candles", _restate, "rebuild the dates of amended trades", "feed")
     extend = add(
-        "extend-correlations", _extend, "add days to sector correlations", "deals", "securities"
+        "extend-correlations", _extend, "add days to sector correlations", "feed", "securities"
     )
     add("update-product", _update, "apply changes of A to a stored A times B", "cells", "changes")
 
@@ -75,10 +63,3 @@ def register(commands: options.Commands) -> None:
         options.add_selection(command, MAIN_SESSION)
     for command in (upsert, merge, extend):
         command.add_argument("--per-commit", type=int, default=1, help="days to commit at a time")
-    for command in (upsert, merge):
-        command.add_argument(
-            "--last-delivery",
-            type=int,
-            default=99991231,
-            help="the last date of receipt that is complete; a date is applied only once",
-        )

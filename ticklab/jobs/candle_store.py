@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from ticklab.functions import ohlc
 from ticklab.functions.clock import moment_at, moment_literal
-from ticklab.jobs.deliveries import day_by_day, delivered, on_days, undelivered
+from ticklab.jobs.deliveries import Progress, day_by_day, id_range, ids_per_day
 from ticklab.operators.candles import STATE_KEY, candle_states, candles, finish, roll_up
 from ticklab.operators.selection import MAIN_SESSION, Selection
-from ticklab.operators.trades import latest_versions, usable
+from ticklab.operators.skew import broadcast_if_small
+from ticklab.operators.trades import VERSION_ORDER, latest_versions, usable
 from ticklab.sinks.layout import write_table
+from ticklab.storage.scratch import scratch_scope, stage
 from ticklab.storage.table import StoredTable
 
 STATE_SCHEMA = (
@@ -31,8 +33,7 @@ def merged(states: DataFrame, *extra: Column) -> DataFrame:
 
 
 def _merged_deliveries(states: DataFrame) -> DataFrame:
-    n_deliveries = F.sum("n_deliveries").alias("n_deliveries")
-    return merged(states, n_deliveries, F.max("last_delivery").alias("last_delivery"))
+    return merged(states, F.expr("array_distinct(flatten(collect_list(deliveries))) AS deliveries"))
 
 
 class CandleStore:
@@ -46,58 +47,45 @@ class CandleStore:
         self, spark: SparkSession, path: str, width_ms: int, selection: Selection = MAIN_SESSION
     ):
         self.width_ms, self.selection = width_ms, selection
-        schema = f"{STATE_SCHEMA}, n_deliveries bigint, last_delivery date"
+        schema = f"{STATE_SCHEMA}, deliveries array<date>"
         self.table = StoredTable(
             spark, path, schema, "session_date", width_ms=width_ms, selection=selection
         )
 
-    def merge(self, feed: DataFrame, per_commit: int = 1) -> None:
-        """Merge those of the feed's daily deliveries that have not been merged yet.
+    def merge(self, feed: DataFrame, per_commit: int = 1, part: int | None = None) -> None:
+        """Merge what is new in the feed, or in one ``part`` of it; see ``Progress``.
 
         A backlog is cheaper to catch up on with several ``per_commit``; the outcome is the same.
         """
-        trades = self.selection.apply(usable(undelivered(feed, self.table)))
+        progress = Progress(self.table, part)
+        trades = self.selection.apply(usable(progress.pending(feed)))
         states = dated(candle_states(trades, [self.width_ms], by=["delivery"]))
         for days, arrived in day_by_day(states, "delivery", per_commit):
-            counted = arrived.selectExpr("*", "1L AS n_deliveries", "delivery AS last_delivery")
-            self.table.upsert(counted, _merged_deliveries, deliveries=delivered(self.table, *days))
+            listed = arrived.withColumn("deliveries", F.array("delivery"))
+            self.table.upsert(listed, _merged_deliveries, **progress.notes_after(days))
 
     def read(self) -> DataFrame:
         """The candles, each with how many deliveries fed it and the date of the last one."""
-        return finish(self.table.read())
-
-
-def _around_ids(deals: DataFrame, condition: Column) -> DataFrame:
-    """At least all messages of the trades that have a message meeting ``condition``.
-
-    Ids rise with time, so their range rules out most of the feed without a join.
-    """
-    low, high = deals.where(condition).agg(F.min("deal_id"), F.max("deal_id")).first()
-    return deals.where(F.col("deal_id").between(low, high))
-
-
-def _affected_days(deals: DataFrame, is_new: Column) -> list[dt.date]:
-    """Every date on which any version of a trade with a new message lies."""
-    histories = (
-        _around_ids(deals, is_new)
-        .groupBy("deal_id")
-        .agg(F.bool_or(is_new).alias("touched"), F.collect_set(F.to_date("moment")).alias("days"))
-    )
-    days = histories.where("touched").select(F.explode("days")).distinct()
-    return [day for (day,) in days.collect()]
+        history = "bigint(size(deliveries)) AS n_deliveries", "array_max(deliveries) AS last_delivery"
+        return finish(self.table.read().selectExpr("*", *history).drop("deliveries"))
 
 
 class RestatedCandles:
     """Clock candles of the latest version of each trade, partitioned by date.
 
     A high or low cannot be taken back by merging, so the dates that an amendment touches, before or
-    after it moved the trade, are built again and replaced together.
+    after it moved the trade, are built again and replaced together. For that, ``<path>/trades``
+    keeps the latest versions by date, and notes which ranges of ids each date has.
     """
 
     _SCHEMA = (
         "symbol string, start timestamp_ntz, open double, high double, low double, close double,"
         " session_date date"
     )
+    _TRADE_SCHEMA = (
+        "deal_id bigint, received_at timestamp_ntz, price double, moment timestamp_ntz,"
+        " symbol string, session_date date"
+    )
 
     def __init__(
         self, spark: SparkSession, path: str, width_ms: int, selection: Selection = MAIN_SESSION
@@ -106,29 +94,46 @@ class RestatedCandles:
         self.table = StoredTable(
             spark, path, self._SCHEMA, "session_date", width_ms=width_ms, selection=selection
         )
+        self.trades = StoredTable(spark, f"{path}/trades", self._TRADE_SCHEMA, "session_date")
 
     def restate(self, feed: DataFrame, received_before: dt.datetime | None = None) -> None:
-        """Bring the table up to the messages received before a moment, by default up to all.
+        """Apply the feed's messages, or those received before a moment, in any order.
 
-        The feed must hold the earlier messages too. Without new messages, nothing is written.
+        Earlier messages need not be passed again. If none changes a trade, nothing is written.
         """
-        deals, received_at = usable(feed), F.col("received_at")
+        messages = usable(feed)
         if received_before is not None:
-            deals = deals.where(received_at < moment_literal(received_before))
-        covered = self.table.notes.get("received_through")
-        is_new = received_at > moment_literal(covered) if covered else F.lit(True)
-        (newest,) = deals.where(is_new).agg(F.max(received_at).cast("string")).first()
-        if newest is None:
-            return
-
-        if covered:
-            days = _affected_days(deals, is_new)
-            affected = on_days("moment", days)
-            trades = latest_versions(_around_ids(deals, affected)).where(affected)
-        else:
-            days, trades = [], latest_versions(deals)
-        rebuilt = candles(self.selection.apply(trades), [self.width_ms])
-        self.table.commit(rebuilt, days, received_through=newest)
+            messages = messages.where(F.col("received_at") < moment_literal(received_before))
+        with scratch_scope():
+            self._keep_latest(messages)
+        built_from = self.table.notes.get("trades_version", 0)
+        if days := [day for day, version in self.trades.changed_in.items() if version > built_from]:
+            rebuilt = candles(self.selection.apply(self.trades.read(days)), [self.width_ms])
+            self.table.commit(rebuilt, days, trades_version=self.trades.version)
+
+    def _keep_latest(self, messages: DataFrame) -> None:
+        new = stage(latest_versions(messages).withColumn("session_date", F.to_date("moment")))
+        size = self.trades.notes.get("range_size") or ids_per_day(new.frame)
+        known = self.trades.notes.get("id_ranges", {})
+        by_day = new.frame.groupBy(F.col("session_date").cast("string"))
+        arrived = dict(by_day.agg(F.collect_set(id_range(size))).collect())
+        touched = set().union(*arrived.values())
+        stored = self.trades.read(day for day, ranges in known.items() if touched & set(ranges))
+
+        version = F.struct(*VERSION_ORDER)
+        earlier = stored.join(broadcast_if_small(new.select("deal_id")), "deal_id", "semi")
+        compared = new.frame.join(earlier.select("deal_id", version.alias("old")), "deal_id", "left")
+        days = F.array_union(F.collect_set("session_date"), F.collect_set(F.to_date("old.moment")))
+        winners = stage(
+            compared.where(F.isnull("old") | (version > F.col("old"))),
+            days=days.cast("array<string>"),
+        )
+        if winners.rows:
+            affected = self.trades.read(winners.facts["days"])
+            kept = affected.join(broadcast_if_small(winners.select("deal_id")), "deal_id", "anti")
+            ranges = {day: sorted({*known.get(day, []), *own}) for day, own in arrived.items()}
+            rows = kept.unionByName(winners.frame.drop("old"))
+            self.trades.commit(rows, winners.facts["days"], range_size=size, id_ranges=known | ranges)
 
     def read(self) -> DataFrame:
         """The current candles."""

@@ -2,17 +2,21 @@
 
 import datetime as dt
 from collections.abc import Sequence
+from itertools import accumulate, batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklab.functions.clock import buckets_per_day, epoch_day, interval_start, moment_literal
+from ticklab.functions.clock import buckets_per_day, epoch_day
 from ticklab.functions.columns import each_of
-from ticklab.jobs.deliveries import day_by_day
+from ticklab.jobs.candle_store import STATE_SCHEMA, dated, merged
 from ticklab.operators import moments
-from ticklab.operators.candles import closes
+from ticklab.operators.candles import STATE_KEY, candle_states, closes_of
 from ticklab.operators.correlation import segment_summaries
 from ticklab.operators.pairs import PAIR
+from ticklab.operators.selection import MAIN_SESSION, Selection
+from ticklab.operators.trades import usable
+from ticklab.storage.scratch import scratch_scope, stage
 from ticklab.storage.table import StoredTable
 
 SCHEMA = f"sec1 string, sec2 string, {moments.SUMMARY_SCHEMA}, segment bigint, session_date date"
@@ -22,37 +26,67 @@ class CorrelationHistory:
     """For every day, each pair's summary of all its returns up to that day's end.
 
     A day's partition holds every pair seen so far, so a new day needs only its own trades and the
-    last partition. ``segment`` is the last day, counted from 1970, on which the pair traded.
+    last partition. ``segment`` is the last day, counted from 1970, on which the pair traded. The
+    members' candles are kept in ``<path>/candles``; when a late trade changes a close, the days from
+    its own on are chained again from those.
     """
 
-    def __init__(self, spark: SparkSession, path: str, members: DataFrame, width_ms: int):
-        self.members, self.width_ms, self.day_span = members, width_ms, buckets_per_day(width_ms)
-        self.table = StoredTable(spark, path, SCHEMA, "session_date", width_ms=width_ms)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        members: DataFrame,
+        width_ms: int,
+        selection: Selection = MAIN_SESSION,
+    ):
+        self.members, self.selection = members, selection
+        self.width_ms, self.day_span = width_ms, buckets_per_day(width_ms)
+        self.table, self.candles = (
+            StoredTable(spark, own, schema, "session_date", width_ms=width_ms, selection=selection)
+            for own, schema in ((path, SCHEMA), (f"{path}/candles", STATE_SCHEMA))
+        )
 
-    def extend(self, trades: DataFrame, per_commit: int = 1) -> None:
-        """Add the days of ``trades`` after the last stored one; they must be complete.
+    def extend(self, feed: DataFrame, per_commit: int = 1) -> None:
+        """Apply the feed's trades, of whatever days and in any order; repeats change nothing.
 
         A backlog is cheaper to catch up on with several days ``per_commit``.
         """
-        if last := self.table.notes.get("last_day"):
-            next_day = dt.date.fromisoformat(last) + dt.timedelta(days=1)
-            trades = trades.where(F.col("moment") >= moment_literal(next_day))
-        day = F.to_date(interval_start(self.width_ms))
-        dated = closes(trades, self.width_ms).withColumn("day", day)
-        for days, new in day_by_day(dated, "day", per_commit):
-            self._add(new.drop("day"), days)
-
-    def _add(self, new: DataFrame, days: Sequence[dt.date]) -> None:
-        summaries = segment_summaries(new, self.members, span=self.day_span).drop("shift")
-        before = self.table.read([self.table.notes.get("last_day")]).drop("session_date")
+        with scratch_scope():
+            self._keep_closes(feed)
+        days = sorted(self.candles.changed_in)
+        # A day depends on the latest change to the candles of any day up to it.
+        needs = dict(zip(days, accumulate(map(self.candles.changed_in.get, days), max)))
+        stale = [day for day in days if self._built_from().get(day) != needs[day]]
+        day_before = dict(zip(days[1:], days))
+        for step in batched(stale, per_commit):
+            built_from = self._built_from() | {day: needs[day] for day in step}
+            running = self._chained(day_before.get(step[0]), step)
+            self.table.commit(running, step, built_from=built_from)
+
+    def _built_from(self) -> dict[str, int]:
+        return self.table.notes.get("built_from", {})
+
+    def _keep_closes(self, feed: DataFrame) -> None:
+        states = dated(candle_states(self.selection.apply(usable(feed)), [self.width_ms]))
+        new = stage(states.join(self.members, "symbol", "semi"), days=self.candles.partition_names())
+        known = self.candles.read(new.facts["days"]).selectExpr(*STATE_KEY, "closing AS known")
+        later = new.frame.join(known, list(STATE_KEY), "left").where("known IS NULL OR closing > known")
+        if not later.isEmpty():
+            self.candles.upsert(later, merged)
+
+    def _chained(self, day_before: str | None, days: Sequence[str]) -> DataFrame:
+        closes = closes_of(self.candles.read(days)).drop("width")
+        summaries = segment_summaries(closes, self.members, span=self.day_span).drop("shift")
+        numbers = (epoch_day(dt.date.fromisoformat(day)) for day in days)
         covering = (
-            before.unionByName(summaries)
-            .withColumn("day", each_of(map(epoch_day, days), "int"))
+            self.table.read([day_before])
+            .drop("session_date")
+            .unionByName(summaries)
+            .withColumn("day", each_of(numbers, "int"))
             .where("segment <= day")
         )
         running = moments.chain(covering, [*PAIR, "day"])
-        dated = running.withColumn("session_date", F.date_from_unix_date("day"))
-        self.table.commit(dated, n_appended=len(days), last_day=str(days[-1]))
+        return running.withColumn("session_date", F.date_from_unix_date("day"))
 
     def read(self) -> DataFrame:
         """``n_returns`` and ``correlation`` per pair and date on which it shared an interval."""

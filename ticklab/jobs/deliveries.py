@@ -3,14 +3,19 @@
 import datetime as dt
 from collections.abc import Iterable, Iterator
 from itertools import batched
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklab.functions.clock import epoch_day
+from ticklab.functions.numeric import floor_div
 from ticklab.storage.scratch import stage
 from ticklab.storage.table import StoredTable
 
+_ID_RANGES = 1024
+_RANGE_LIMITS = (1 << 20, 1 << 62)
+
 
 def on_days(column: str, days: Iterable[dt.date | str]) -> Column:
     """Whether a date or moment lies on one of the given dates."""
@@ -34,15 +39,45 @@ def day_by_day(
         stored.discard()
 
 
-def undelivered(feed: DataFrame, table: StoredTable) -> DataFrame:
-    """The messages whose ``delivery``, their date of receipt, the table has not applied yet.
+class Progress:
+    """Which of a feed's daily deliveries a table has applied, as kept in its notes.
 
-    A delivery is applied once, so the feed must hold whole days.
+    Without a ``part``, the feed holds whole deliveries, and each is applied once. Parts are numbered
+    upwards and share no message, so each of them is applied once whatever days it holds.
     """
-    dated = feed.withColumn("delivery", F.to_date("received_at"))
-    return dated.where(~on_days("delivery", delivered(table)))
+
+    def __init__(self, table: StoredTable, part: int | None = None):
+        self._table, self._part = table, part
+
+    def _done_in_part(self) -> list[str]:
+        notes = self._table.notes
+        return notes["part_deliveries"] if notes.get("part", -1) == self._part else []
+
+    def pending(self, feed: DataFrame) -> DataFrame:
+        """The messages that are yet to be applied, with their date of receipt as ``delivery``."""
+        dated, notes = feed.withColumn("delivery", F.to_date("received_at")), self._table.notes
+        if self._part is not None and self._part < notes.get("part", -1):
+            return dated.limit(0)
+        done = notes.get("deliveries", []) if self._part is None else self._done_in_part()
+        return dated.where(~on_days("delivery", done))
+
+    def notes_after(self, days: Iterable[dt.date]) -> dict[str, Any]:
+        """What to commit with the messages of these days."""
+        names = list(map(str, days))
+        notes = {"deliveries": sorted({*self._table.notes.get("deliveries", []), *names})}
+        if self._part is not None:
+            notes |= {"part": self._part, "part_deliveries": [*self._done_in_part(), *names]}
+        return notes
+
+
+def ids_per_day(messages: DataFrame) -> int:
+    """About how far the ids of these messages rise in a day."""
+    days = F.count_distinct(F.to_date("received_at"))
+    limits, n_days = messages.agg(F.percentile_approx("deal_id", [0.02, 0.98], 100), days).first()
+    least, most = _RANGE_LIMITS
+    return min(max((limits[1] - limits[0]) // n_days, least), most) if n_days else least
 
 
-def delivered(table: StoredTable, *more: dt.date) -> list[str]:
-    """The deliveries that the table has applied, and ``more``, as its note ``deliveries``."""
-    return [*table.notes.get("deliveries", []), *map(str, more)]
+def id_range(size: int) -> Column:
+    """The range of ``size`` ids that ``deal_id`` lies in. The numbers wrap, to bound their count."""
+    return F.pmod(floor_div("deal_id", size), _ID_RANGES).cast("int")

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklab.functions.numeric import floor_div
-from ticklab.jobs.deliveries import day_by_day, delivered, undelivered
+from ticklab.jobs.deliveries import Progress, day_by_day, id_range, ids_per_day
 from ticklab.operators.trades import VERSION_ORDER, latest_versions, unusable, usable
 from ticklab.storage.table import StoredTable
 
@@ -13,9 +12,6 @@ SCHEMA = (
     " received_at timestamp_ntz, first_received_at timestamp_ntz, n_messages bigint, id_range int"
 )
 
-_ID_RANGES = 1024
-_RANGE_LIMITS = (1 << 20, 1 << 62)
-
 
 def _latest(versions: DataFrame) -> DataFrame:
     totals = [
@@ -26,12 +22,6 @@ def _latest(versions: DataFrame) -> DataFrame:
     return latest_versions(versions, ["volume"], totals)
 
 
-def _ids_per_day(messages: DataFrame, n_days: int) -> int:
-    low, high = messages.agg(F.percentile_approx("deal_id", [0.02, 0.98], 100)).first()[0]
-    least, most = _RANGE_LIMITS
-    return min(max((high - low) // n_days, least), most)
-
-
 class TradeStore:
     """The table ``<root>/trades``, with unusable messages under ``<root>/rejects``.
 
@@ -43,27 +33,29 @@ class TradeStore:
         self.root = root
         self.table = StoredTable(spark, f"{root}/trades", SCHEMA, "id_range")
 
-    def upsert(self, feed: DataFrame, per_commit: int = 1) -> None:
-        """Apply those of the feed's daily deliveries that have not been applied yet.
+    def upsert(self, feed: DataFrame, per_commit: int = 1, part: int | None = None) -> None:
+        """Apply what is new in the feed, or in one ``part`` of it; see ``Progress``.
 
         A backlog is cheaper to catch up on with several ``per_commit``; the outcome is the same.
         """
-        pending = undelivered(feed, self.table)
-        writer = unusable(pending).write.option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").partitionBy("delivery").parquet(f"{self.root}/rejects")
+        progress = Progress(self.table, part)
+        pending = progress.pending(feed)
+        rejects = unusable(pending).withColumn("part", F.lit(-1 if part is None else part))
+        writer = rejects.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+        writer.partitionBy("delivery", "part").parquet(f"{self.root}/rejects")
 
         messages = usable(pending).select("deal_id", *VERSION_ORDER, "volume", "delivery")
         for days, arrived in day_by_day(messages, "delivery", per_commit):
-            range_size = self.table.notes.get("range_size") or _ids_per_day(arrived, len(days))
+            range_size = self.table.notes.get("range_size") or ids_per_day(arrived)
             versions = arrived.withColumns(
                 {
                     "first_received_at": F.col("received_at"),
                     "n_messages": F.lit(1).cast("bigint"),
-                    "id_range": F.pmod(floor_div("deal_id", range_size), _ID_RANGES).cast("int"),
+                    "id_range": id_range(range_size),
                 }
             )
-            done = delivered(self.table, *days)
-            self.table.upsert(versions, _latest, deliveries=done, range_size=range_size)
+            notes = progress.notes_after(days)
+            self.table.upsert(versions, _latest, range_size=range_size, **notes)
 
     def read(self) -> DataFrame:
         """One row per trade, with when it was first heard of and how many messages it had."""

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklab.functions.clock import HOUR_MS, MINUTE_MS
+from ticklab.functions.clock import HOUR_MS, MINUTE_MS, moment_literal
 from ticklab.functions.ohlc import PRICE_COLUMNS
 from ticklab.jobs import candle_store
 from ticklab.jobs.correlation_history import CorrelationHistory
@@ -74,7 +74,7 @@ def candle_store_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     store = candle_store.RestatedCandles(spark, scratch_path(spark, "restated"), MINUTE_MS)
     store.restate(deals, received_before=FIRST_BUILD_BEFORE)
     first_build = store.table.version
-    store.restate(deals)
+    store.restate(deals.where(deals.received_at >= moment_literal(FIRST_BUILD_BEFORE)))
     return store.changes_since(first_build)
 
 
@@ -115,7 +115,7 @@ def correlation_daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, each sector pair's correlation over all its five-minute returns so far."""
     path, members = scratch_path(spark, "correlation-history"), sector_members(spark, data_dir)
     history = CorrelationHistory(spark, path, members, 5 * MINUTE_MS)
-    history.extend(session_trades(spark, data_dir), BACKFILL_DAYS)
+    history.extend(load(spark, data_dir, "deals"), BACKFILL_DAYS)
     return history.read()
 
 
