@@ -1,13 +1,14 @@
 """Find the hashes that each text shares with others, and how common they are in the corpus.
 
-A text has about as many hashes as words, and most occur nowhere else. They cross one shuffle as
-packets of bare bytes, and only the shared ones come back. Once a task has seen a hash often, it
+A text has about as many hashes as words, and most occur nowhere else. They cross a shuffle in
+packets, and only the shared ones come back, again in packets. Once a task has seen a hash often, it
 passes on just a count, and the texts learn the total by a join afterwards. So no task receives or
 holds all occurrences of a frequent hash.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ Hasher = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 _Pairs = tuple[np.ndarray, np.ndarray]
 # A packet pairs hashes with the keys of texts, with counts, or with keys that wait for a total.
 _OCCURRENCES, _TOTALS, _WAITING = range(3)
+_PACKET_SCHEMA = "bucket int, kind bigint, hashes binary, values binary"
+_REPLY_SCHEMA = "kind bigint, label bigint, tokens binary, keys binary"
 _FREQUENT_IN_SLICE = 4
 _FREQUENT_IN_BUCKET = 1024
 _NOTHING = np.zeros(0, np.int64)
@@ -48,7 +51,8 @@ def tokens_for(hashes: np.ndarray | int, frequency: np.ndarray | int) -> np.ndar
     return (3 * np.log2(frequency)).astype(np.int64) << HASH_BITS | hashes
 
 
-def _by_hash(parts: list[_Pairs]) -> _Pairs:
+def _sorted(parts: list[_Pairs]) -> _Pairs:
+    """All pairs in the stable order of their first halves."""
     hashes, values = (np.concatenate(column) for column in zip((_NOTHING, _NOTHING), *parts))
     order = np.argsort(hashes, kind="stable")
     return hashes[order], values[order]
@@ -65,12 +69,12 @@ class _Tally:
 
     def condense(self, frequent_from: int) -> _Pairs:
         """Sort either kind into one part. Returns the occurrences that were turned into totals."""
-        hashes, keys = _by_hash(self.parts.pop(_OCCURRENCES))
+        hashes, keys = _sorted(self.parts.pop(_OCCURRENCES))
         distinct = ragged.changes(hashes, keys)
         hashes, keys = hashes[distinct], keys[distinct]
         often = hashes[frequent_from - 1 :]
         often = np.unique(often[often == hashes[: len(often)]])
-        frequent, counts = _by_hash([*self.parts[_TOTALS], (often, np.zeros_like(often))])
+        frequent, counts = _sorted([*self.parts[_TOTALS], (often, np.zeros_like(often))])
         bounds = ragged.runs(frequent)
         frequent, counts = frequent[bounds[:-1]], ragged.sums(counts, bounds)
 
@@ -82,9 +86,14 @@ class _Tally:
         return hashes[moved], keys[moved]
 
 
+def _bucket_of(values: np.ndarray, buckets: int) -> np.ndarray:
+    return (scramble(values) % np.uint64(buckets)).astype(np.int32)
+
+
 def _packets(kind: int, pairs: _Pairs, buckets: int) -> pa.RecordBatch:
     hashes, values = pairs
-    bucket = (shortened(scramble(values)) if kind == _WAITING else hashes) % buckets
+    # Waiting keys only pass through, so each slice salts their hashes differently.
+    bucket = _bucket_of(hashes + values.sum() if kind == _WAITING else hashes, buckets)
     # Sorted keys come in runs, which the shuffle compresses well.
     order = np.lexsort((values, bucket))
     bounds = ragged.runs(bucket[order])
@@ -103,43 +112,86 @@ def _unpacked(packets: pa.RecordBatch, kind: int) -> _Pairs:
     packets = packets.filter(pc.equal(packets["kind"], kind))
     packed = ragged.from_strings(packets["hashes"])[0].reshape(-1, HASH_BITS // 8)
     hashes = np.pad(packed, ((0, 0), (0, 8 - HASH_BITS // 8))).view("<i8").ravel()
-    return hashes, ragged.from_strings(packets["values"])[0].view(np.int64)
+    return hashes, _integers(packets["values"])
+
 
+def _deal(
+    batches: Iterator[pa.RecordBatch], hasher: Hasher, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    for rows in in_slices(batches, "text"):
+        rows, tally = rows.sort_by("key"), _Tally()
+        text, hashes = hasher(rows["text"])
+        tally.parts[_OCCURRENCES].append((shortened(hashes), rows["key"].to_numpy()[text]))
+        yield _packets(_WAITING, tally.condense(_FREQUENT_IN_SLICE), buckets)
+        for kind, (pairs,) in tally.parts.items():
+            yield _packets(kind, pairs, buckets)
 
-def _deal(rows: pa.RecordBatch, hasher: Hasher, buckets: int) -> Iterator[pa.RecordBatch]:
-    rows = rows.sort_by("key")
-    text, hashes = hasher(rows["text"])
-    tally = _Tally()
-    tally.parts[_OCCURRENCES].append((shortened(hashes), rows["key"].to_numpy()[text]))
-    yield _packets(_WAITING, tally.condense(_FREQUENT_IN_SLICE), buckets)
-    for kind, (pairs,) in tally.parts.items():
-        yield _packets(kind, pairs, buckets)
+
+def _replies(kind: int, label: np.ndarray, tokens: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    """One row for the tokens and keys of each ``label``: a bucket of keys, or else a hash."""
+    order = np.lexsort((keys, label))
+    bounds = ragged.runs(label[order])
+    return pa.record_batch(
+        {
+            "kind": np.full(len(bounds) - 1, kind),
+            "label": label[order[bounds[:-1]]].astype(np.int64),
+            "tokens": ragged.to_strings(tokens[order].view(np.uint8), bounds * 8, pa.binary()),
+            "keys": ragged.to_strings(keys[order].view(np.uint8), bounds * 8, pa.binary()),
+        }
+    )
 
 
-def _replies(kind: int, tokens: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(keys, kind="stable")
-    bounds = ragged.runs(keys[order])
-    columns = {"kind": np.full(len(bounds) - 1, kind), "key": keys[order[bounds[:-1]]]}
-    return pa.record_batch(columns | {"tokens": ragged.to_lists(tokens[order], bounds)})
+def _integers(packed: pa.Array) -> np.ndarray:
+    return ragged.from_strings(packed)[0].view(np.int64)
 
 
-def _count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_bucket(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    def waiting(hashes: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+        return _replies(_WAITING, hashes, hashes, keys)
+
     tally, limit = _Tally(), 2 * BUCKET_ENTRIES
     for packets in batches:
-        yield _replies(_WAITING, *_unpacked(packets, _WAITING))
+        yield waiting(*_unpacked(packets, _WAITING))
         for kind, parts in tally.parts.items():
             parts.append(_unpacked(packets, kind))
         if tally.size() > limit:
-            yield _replies(_WAITING, *tally.condense(_FREQUENT_IN_BUCKET))
+            yield waiting(*tally.condense(_FREQUENT_IN_BUCKET))
             limit = tally.size() + BUCKET_ENTRIES
-    yield _replies(_WAITING, *tally.condense(_FREQUENT_IN_BUCKET))
+    yield waiting(*tally.condense(_FREQUENT_IN_BUCKET))
 
     ((frequent, totals),), ((hashes, keys),) = tally.parts[_TOTALS], tally.parts[_OCCURRENCES]
-    yield _replies(_TOTALS, tokens_for(frequent, totals), frequent)
+    yield _replies(_TOTALS, frequent, tokens_for(frequent, totals), totals)
     repeats = ~ragged.changes(hashes)
     shared = repeats | np.roll(repeats, -1)
-    counts = np.diff(ragged.runs(hashes[shared]))
-    yield _replies(_OCCURRENCES, tokens_for(hashes[shared], counts.repeat(counts)), keys[shared])
+    hashes, keys = hashes[shared], keys[shared]
+    counts = np.diff(ragged.runs(hashes))
+    tokens = tokens_for(hashes, counts.repeat(counts))
+    yield _replies(_OCCURRENCES, _bucket_of(keys, buckets), tokens, keys)
+
+
+def _answers(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Replies for the keys that waited, from rows that have the one token of their hash."""
+    for rows in in_slices(batches, "keys"):
+        keys = _integers(rows["keys"])
+        tokens = _integers(rows["tokens"]).repeat(ragged.lengths_of(rows["keys"]) // 8)
+        yield _replies(_OCCURRENCES, _bucket_of(keys, buckets), tokens, keys)
+
+
+def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def distinct(parts: list[_Pairs]) -> _Pairs:
+        tokens, keys = _sorted(parts)
+        keys, tokens = _sorted([(keys, tokens)])
+        first = ragged.changes(keys, tokens)
+        return tokens[first], keys[first]
+
+    parts: list[_Pairs] = []
+    for replies in batches:
+        parts.append((_integers(replies["tokens"]), _integers(replies["keys"])))
+        if sum(len(keys) for _, keys in parts[1:]) > BUCKET_ENTRIES:
+            parts = [distinct(parts)]
+    tokens, keys = distinct(parts)
+    bounds = ragged.runs(keys)
+    yield pa.record_batch({"key": keys[bounds[:-1]], "tokens": ragged.to_lists(tokens, bounds)})
 
 
 def shared_tokens(texts: DataFrame, hasher: Hasher, expected_hashes: int) -> Staged:
@@ -149,29 +201,22 @@ def shared_tokens(texts: DataFrame, hasher: Hasher, expected_hashes: int) -> Sta
     is roughly how many hashes all texts have. The fact ``tokens`` is their number in the result.
     """
     buckets = max(task_count(texts.sparkSession), math.ceil(expected_hashes / BUCKET_ENTRIES))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_slices(batches, "text"):
-            yield from _deal(rows, hasher, buckets)
-
     replies = settle(
         texts.select("key", "text")
-        .mapInArrow(deal, "bucket bigint, kind bigint, hashes binary, values binary")
-        .repartition(buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_count_bucket, "kind bigint, key bigint, tokens array<bigint>")
+        .mapInArrow(partial(_deal, hasher=hasher, buckets=buckets), _PACKET_SCHEMA)
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(partial(_count_bucket, buckets=buckets), _REPLY_SCHEMA)
     )
     known, totals, waiting = (
-        replies.frame.where(F.col("kind") == kind).drop("kind")
-        for kind in (_OCCURRENCES, _TOTALS, _WAITING)
+        replies.frame.where(F.col("kind") == kind) for kind in (_OCCURRENCES, _TOTALS, _WAITING)
     )
-    answered = skew_join(
-        waiting.select("key", F.explode("tokens").alias("hash")),
-        totals.withColumnRenamed("key", "hash"),
-        ["hash"],
+    answered = skew_join(waiting.select("label", "keys"), totals.select("label", "tokens"), ["label"])
+    result = settle(
+        answered.mapInArrow(partial(_answers, buckets=buckets), _REPLY_SCHEMA)
+        .unionByName(known)
+        .repartitionById(buckets, F.col("label").cast("int"))
+        .mapInArrow(_assemble, "key bigint, tokens array<bigint>"),
+        tokens=F.sum(F.size("tokens")),
     )
-    tokens = F.sort_array(F.array_distinct(F.flatten(F.collect_set("tokens"))))
-    merged = known.unionByName(answered.drop("hash")).groupBy("key").agg(tokens.alias("tokens"))
-    result = settle(merged, tokens=F.sum(F.size("tokens")))
     replies.discard()
     return result
