@@ -11,12 +11,14 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ticklab.operators.skew import BROADCAST_BYTES, TASK_ROWS
+from ticklab.session import overriding
 from ticklab.sources.tables import SCHEMAS
 from ticklab.storage import files
 
@@ -84,20 +86,30 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
             assert ours.equals(theirs), field.name
 
 
+settings = overriding
+
+
 @contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def written_plans() -> Iterator[list]:
+    """Collect the physical plan of every frame that is written as Parquet within the block."""
+    parquet, plans = DataFrameWriter.parquet, []
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        plan = writer._df._jdf.queryExecution().executedPlan()
+        plans.append(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+        parquet(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        yield plans
+
+
+def exchanges(plan) -> Iterator:
+    """The shuffles in a physical plan."""
+    if plan.nodeName() == "Exchange":
+        yield plan
+    for at in range(plan.children().size()):
+        yield from exchanges(plan.children().apply(at))
 
 
 class Stop(Exception):
@@ -119,6 +131,13 @@ def stopping_at_commit(number: int) -> Iterator[None]:
         yield
 
 
+def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
+    """Write tuples as the named input tables, and return their folder."""
+    for name, records in tables.items():
+        pq.write_table(arrow_table(records, SCHEMAS[name]), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def write_lines(path: Path, lines: Iterable[str]) -> None:
     """Write a text file and any folders above it."""
     path.parent.mkdir(parents=True, exist_ok=True)

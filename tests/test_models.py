@@ -5,12 +5,13 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from tests.support import at, deal, feed, frame, rows
+from tests.support import at, deal, feed, frame, rows, write_tables
 from ticklab.functions.clock import MINUTE_MS
 from ticklab.models import activity, direction
 from ticklab.models.anomalies import candle_anomalies
 from ticklab.operators.candles import candles
 from ticklab.operators.trades import usable
+from ticklab.plans import models
 
 
 def test_anomalies_are_the_stray_print_and_the_breakaway(spark, either_size):
@@ -29,20 +30,41 @@ def test_anomalies_are_the_stray_print_and_the_breakaway(spark, either_size):
     assert rows(flagged, "symbol", "start", "kind") == [
         ("A", minutes[50], "bad_print"),
         ("B", minutes[120], "broken_correlation"),
+        ("NEW", minutes[1], "bad_print"),
     ]
+    assert rows(flagged.where("thin"), "symbol") == [("NEW",)]
+
+
+def test_the_anomaly_query_flags_a_print_in_the_evening(spark, tmp_path):
+    moments = [at("17:00") + dt.timedelta(minutes=5 * n) for n in range(70)]
+    prices = 100 + np.random.default_rng(0).normal(size=70).cumsum()
+    prices[moments.index(at("21:00"))] *= 2
+    write_tables(tmp_path, deals=[deal(0, "X", *point) for point in zip(moments, prices)], securities=[])
+    flagged = models.candle_anomalies(spark, str(tmp_path))
+    assert rows(flagged, "start", "kind") == [(at("21:00"), "bad_print")]
 
 
 def profiles(spark, points):
     return frame(spark, enumerate(map(list, points)), "n int, profile array<double>")
 
 
-def test_clusters_seeded_from_a_sample_cover_all_profiles(spark):
+def test_separate_groups_become_the_clusters(spark):
     points = np.eye(3)[np.arange(90) % 3] + np.random.default_rng(0).random((90, 3)) / 10
-    clustered = activity.cluster_profiles(profiles(spark, points), 3, sample_size=12)
+    clustered = activity.cluster_profiles(profiles(spark, points), 3)
     labels = [label for _, label in rows(clustered, "n", "cluster_no")]
     assert set(labels) == {0, 1, 2} and labels == labels[:3] * 30
 
 
+def test_five_far_profiles_among_sixty_thousand_get_their_own_cluster(spark):
+    random = np.random.default_rng(0)
+    group = np.append(np.arange(60_000) % 2, [2] * 5)
+    points = np.array([[0.5, 0.5, 0], [0.49, 0.51, 0], [0, 0, 1]])[group]
+    points += random.normal(0, 0.002, points.shape)
+    reachable = sum(((own - own.mean(0)) ** 2).sum() for own in (points[group == g] for g in range(3)))
+    clustered = activity.cluster_profiles(profiles(spark, points), 3)
+    assert clustered.selectExpr("sum(distance * distance)").first()[0] <= 1.01 * reachable
+
+
 def test_there_are_no_more_clusters_than_distinct_profiles(spark):
     clustered = activity.cluster_profiles(profiles(spark, [(1.0, 0.0), (0.0, 1.0)] * 4), 3)
     assert set(rows(clustered, "cluster_no", "distance")) == {(0, 0.0), (1, 0.0)}

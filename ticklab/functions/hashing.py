@@ -24,11 +24,13 @@ def hash_coin(*columns: ColumnOrName) -> Column:
     return F.xxhash64(*columns) < 0
 
 
-def hash_normal(*columns: ColumnOrName) -> Column:
-    """A standard normal number, by the Box-Muller transform."""
+def hash_uniform(*columns: ColumnOrName) -> Column:
+    """A number strictly between zero and one."""
+    bits = F.shiftrightunsigned(F.xxhash64(*columns), 64 - _MANTISSA_BITS)
+    return (bits + 0.5) / float(1 << _MANTISSA_BITS)
 
-    def uniform(draw: int) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(*columns, F.lit(draw)), 64 - _MANTISSA_BITS)
-        return (bits + 0.5) / float(1 << _MANTISSA_BITS)
 
-    return F.sqrt(F.ln(uniform(0)) * -2) * F.cos(uniform(1) * math.tau)
+def hash_normal(*columns: ColumnOrName) -> Column:
+    """A standard normal number, by the Box-Muller transform."""
+    radius, angle = (hash_uniform(*columns, F.lit(draw)) for draw in (0, 1))
+    return F.sqrt(F.ln(radius) * -2) * F.cos(angle * math.tau)

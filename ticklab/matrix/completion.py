@@ -19,6 +19,8 @@ from ticklab.matrix.spectral import truncated_svd
 from ticklab.operators.skew import balanced_join
 from ticklab.storage.scratch import Sized, Staged, stage
 
+_MAX_SWEEPS = 200
+
 
 @dataclass(frozen=True)
 class Factors:
@@ -78,11 +80,12 @@ def _fit_side(
     return stage(solved.withColumnRenamed("key", key), error=F.sum("error"))
 
 
-def factorise(known: DataFrame, rank: int, sweeps: int = 2) -> Factors:
+def factorise(known: DataFrame, rank: int, tolerance: float = 1e-3) -> Factors:
     """Fit factors of at most ``rank`` to the ``known`` cells; absent cells are unknown, not zero.
 
     The column factors start from the leading singular vectors, so few sweeps are needed. Factors
-    are shrunk in proportion to the noise that the previous step left unexplained.
+    are shrunk in proportion to the noise that the previous step left unexplained. Sweeps end when
+    one changes that noise by less than ``tolerance`` times the variance of the cells.
     """
     known = stage(known)
     offsets = stage(known.frame.groupBy("j").agg(F.avg("v").alias("offset")))
@@ -105,9 +108,11 @@ def factorise(known: DataFrame, rank: int, sweeps: int = 2) -> Factors:
     least_noise = 1e-9 * variance
     noise = max(variance - (start.values**2).sum() / centred.rows, least_noise)
     rows = _fit_side(centred.frame, "i", "j", columns, rank, noise)
-    for _ in range(sweeps):
+    for _ in range(_MAX_SWEEPS):
         columns = _fit_side(centred.frame, "j", "i", rows, rank, noise * rank / variance)
         free = max(centred.rows - rank * (rows.rows + columns.rows - rank), centred.rows / 10)
-        noise = max(columns.facts["error"] / free, least_noise)
+        noise, before = max(columns.facts["error"] / free, least_noise), noise
         rows = _fit_side(centred.frame, "i", "j", columns, rank, noise)
-    return Factors(rows.select("i", "factor"), columns.select("j", "factor"), offsets)
+        if abs(before - noise) < tolerance * variance:
+            return Factors(rows.select("i", "factor"), columns.select("j", "factor"), offsets)
+    raise ArithmeticError(f"the factors did not settle in {_MAX_SWEEPS} sweeps")

@@ -1,20 +1,12 @@
-"""Clustering symbols by when in the session they trade.
-
-MLlib's k-means makes one random start and stops at a tolerance. Here many starts are tried on a
-bounded sample, and Lloyd's iteration then runs over all profiles until no assignment changes.
-"""
+"""Clustering symbols by when in the session they trade."""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticklab.models.kmeans import fit_centres
 from ticklab.storage.scratch import stage
 
-SEED_SAMPLE = 2048
-
-_STARTS = 48
-_MAX_STEPS = 300
-
 
 def hourly_profiles(
     deals: DataFrame, hours: range = range(10, 18), min_trades: int = 50
@@ -32,38 +24,6 @@ def hourly_profiles(
     )
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-
-def _one_start(points: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """k-means++ (Arthur and Vassilvitskii, 2007) and Lloyd's iteration on weighted points."""
-    random = np.random.default_rng(seed)
-    centres, odds = points[:0], weights
-    for _ in range(count):
-        centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
-        odds = weights * _squared_distances(points, centres).min(axis=1)
-    for _ in range(_MAX_STEPS):
-        nearest = _squared_distances(points, centres).argmin(axis=1)
-        membership = (nearest == np.arange(count)[:, None]) * weights
-        mass = membership.sum(axis=1, keepdims=True)
-        if not mass.all() or np.array_equal(moved := membership @ points / mass, centres):
-            break
-        centres = moved
-    return centres
-
-
-def _seed_centres(profiles: DataFrame, count: int, sample_size: int) -> np.ndarray:
-    distinct = profiles.groupBy("profile").count()
-    sample = distinct.orderBy(F.xxhash64("profile")).limit(sample_size).collect()
-    points = np.array([row["profile"] for row in sample])
-    if len(sample) <= count:
-        return points
-    weights = np.array([row["count"] for row in sample], dtype=float)
-    starts = (_one_start(points, weights, count, seed) for seed in range(_STARTS))
-    return min(starts, key=lambda start: weights @ _squared_distances(points, start).min(axis=1))
-
-
 def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
     def option(centre: Column, number: Column) -> Column:
         gaps = F.zip_with("profile", centre, lambda share, mean: share - mean)
@@ -75,24 +35,13 @@ def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
     return assigned.select(*profiles.columns, "nearest.cluster_no", "nearest.distance")
 
 
-def cluster_profiles(profiles: DataFrame, count: int, sample_size: int = SEED_SAMPLE) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, count: int) -> DataFrame:
     """Add ``cluster_no`` and the ``distance`` of each ``profile`` from its cluster's mean.
 
     There are ``count`` clusters, or as many as there are distinct profiles.
     """
     profiles = stage(profiles).frame
-    centres = _seed_centres(profiles, count, max(sample_size, count))
+    centres = fit_centres(profiles.select("profile"), count)
     if not len(centres):
         return profiles.selectExpr("*", "0 AS cluster_no", "0D AS distance")
-    mean = F.array(*(F.avg(F.get("profile", at)) for at in range(centres.shape[1]))).alias("mean")
-    furthest = F.max(F.struct("distance", "profile")).alias("furthest")
-    for _ in range(_MAX_STEPS):
-        assigned = _assign(profiles, centres)
-        found = assigned.groupBy("cluster_no").agg(mean, furthest).collect()
-        # A cluster that lost all its members restarts at the worst-served profile.
-        moved = np.tile(max(row["furthest"] for row in found)["profile"], (len(centres), 1))
-        moved[[row["cluster_no"] for row in found]] = [row["mean"] for row in found]
-        if np.abs(moved - centres).max() < 1e-12:
-            return assigned
-        centres = moved
-    raise ArithmeticError(f"the clusters did not settle in {_MAX_STEPS} steps")
+    return _assign(profiles, centres)

@@ -45,19 +45,25 @@ def _moves(bars: DataFrame) -> DataFrame:
 
 
 def _usual_moves(moves: DataFrame, securities: DataFrame, min_moves: int) -> DataFrame:
-    """Per symbol, its ``sector`` and its ``usual_move``, which is at least one tick."""
-    return (
-        moves.groupBy("symbol")
-        .agg(
+    """Per symbol, its ``sector`` and its ``usual_move``, which is at least one tick.
+
+    A symbol with too few moves to go by is ``thin``. It gets the move that is usual in the market
+    for its price level, or its own after all if every symbol is thin.
+    """
+    thin = F.col("n_moves") < min_moves
+    symbols = stage(
+        moves.groupBy("symbol").agg(
             F.count("move").alias("n_moves"),
             F.percentile_approx(F.abs("move"), 0.8, 1000).alias("quantile"),
             F.percentile_approx(F.abs("close"), 0.5, 100).alias("level"),
-        )
-        .where(F.col("n_moves") >= min_moves)
-        .join(securities, "symbol", "left")
-        .selectExpr("symbol", "sector", "greatest(quantile, tick_size, 1e-6 * level) AS usual_move")
-        .where("usual_move > 0")
+        ),
+        share=F.percentile_approx(F.when(~thin, F.try_divide("quantile", "level")), 0.5),
     )
+    in_market = F.when(thin, F.col("level") * F.lit(symbols.facts["share"]))
+    least = F.expr("greatest(tick_size, 1e-6 * level, 1e-12)")
+    usual = F.greatest(F.coalesce(in_market, "quantile"), least).alias("usual_move")
+    listed = symbols.frame.join(securities, "symbol", "left")
+    return listed.select("symbol", "sector", usual, thin.alias("thin"))
 
 
 def _with_peers(scaled: Sized) -> DataFrame:
@@ -103,7 +109,8 @@ def candle_anomalies(
       ``min_correlation`` moved ``break_limit`` residual deviations away from what the sector
       implies, and no bad print explains it. The score is that number of deviations.
 
-    Symbols with fewer than ``min_moves`` moves are not judged.
+    Every candle is examined. A symbol with fewer than ``min_moves`` moves is marked ``thin``: it is
+    measured by the market's usual move, and has no usual correlation to break.
     """
     moves = stage(_moves(bars)).frame
     spike = F.col("spike")
@@ -132,5 +139,6 @@ def candle_anomalies(
             "close",
             "usual_move",
             "usual_correlation",
+            "thin",
         )
     )

@@ -19,6 +19,8 @@ from ticklab.storage.scratch import stage
 log = logging.getLogger(__name__)
 
 _LEAST_PROBABILITY = 1e-9
+_TOLERANCE = 1e-6
+_MAX_STEPS = 1000
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,9 @@ def forecast_direction(
             went_up.cast("double").alias("label"),
             array_to_vector(F.array(*features)).alias("features"),
         )
-        model = LogisticRegression(maxIter=50).fit(training)
+        model = LogisticRegression(maxIter=_MAX_STEPS, tol=_TOLERANCE).fit(training)
+        if model.summary.totalIterations >= _MAX_STEPS:
+            raise ArithmeticError(f"the logistic fit did not settle in {_MAX_STEPS} steps")
         intercept, weights = model.intercept, list(map(float, model.coefficients))
     else:
         intercept, weights = math.log((ups + 1) / (downs + 1)), [0.0] * len(features)

@@ -7,7 +7,7 @@ from ticklab.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, interval_star
 from ticklab.operators import indicators
 from ticklab.operators.candles import candles
 from ticklab.plans import sql_parts as sql
-from ticklab.plans.inputs import session_closes, session_trades
+from ticklab.plans.inputs import all_trades, session_closes, session_trades
 
 
 def candle_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,15 +68,15 @@ GROUP BY ALL
 
 
 def range_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's daily volatility from all four prices of its five-minute candles."""
-    return indicators.range_volatility(candles(session_trades(spark, data_dir), [5 * MINUTE_MS]))
+    """Each symbol's volatility over each whole day, from all prices of its five-minute candles."""
+    return indicators.range_volatility(candles(all_trades(spark, data_dir), [5 * MINUTE_MS]))
 
 
 RANGE_VOLATILITY_SQL = f"""
 SELECT symbol, CAST(start AS DATE) AS session_date, count(*) AS n_candles,
        sqrt(sum(ln(high / low) ** 2) / ln(16)) AS parkinson,
        sqrt(sum(ln(high / low) ** 2 / 2 - (ln(4) - 1) * ln(close / open) ** 2)) AS garman_klass
-FROM {sql.candles(300000)} WHERE low > 0 GROUP BY ALL
+FROM {sql.candles(300000, f"(SELECT * FROM deals WHERE {sql.USABLE})")} WHERE low > 0 GROUP BY ALL
 """
 
 

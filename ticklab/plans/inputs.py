@@ -9,9 +9,14 @@ from ticklab.operators.trades import usable
 from ticklab.sources.tables import load
 
 
+def all_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable deals of all hours."""
+    return usable(load(spark, data_dir, "deals"))
+
+
 def session_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable deals from 10:00 to 18:00."""
-    return MAIN_SESSION.apply(usable(load(spark, data_dir, "deals")))
+    return MAIN_SESSION.apply(all_trades(spark, data_dir))
 
 
 def session_closes(spark: SparkSession, data_dir: str, width_ms: int) -> DataFrame:

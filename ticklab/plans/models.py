@@ -8,7 +8,7 @@ from ticklab.functions.clock import MINUTE_MS
 from ticklab.models import activity, anomalies, direction, garch, linear
 from ticklab.operators.candles import candles
 from ticklab.plans import sql_parts as sql
-from ticklab.plans.inputs import session_returns, session_trades
+from ticklab.plans.inputs import all_trades, session_returns, session_trades
 from ticklab.sources.tables import load
 
 
@@ -51,6 +51,6 @@ def activity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candle_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute candles that look like bad prints or that break away from their sector."""
-    bars = candles(session_trades(spark, data_dir), [5 * MINUTE_MS])
+    """Five-minute candles of any hour that look like bad prints or break away from their sector."""
+    bars = candles(all_trades(spark, data_dir), [5 * MINUTE_MS])
     return anomalies.candle_anomalies(bars, load(spark, data_dir, "securities"))

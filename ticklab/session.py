@@ -1,7 +1,7 @@
 """Session settings. The library works with any session; the command line builds its own here."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
+
 
 def local_settings(cores: int) -> dict[str, str]:
     """Settings for one machine, where listing a folder is cheaper than starting a job for it."""
@@ -34,13 +36,30 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 
 
 @contextmanager
-def defaulting(spark: SparkSession, values: Mapping[str, int]) -> Iterator[None]:
-    """Give settings these values within the block, except those that the user has chosen."""
-    unset = [name for name in values if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, values[name])
+def overriding(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Give settings these values within the block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def defaulting(spark: SparkSession, values: Mapping[str, object]) -> AbstractContextManager:
+    """``overriding``, except for the settings that the user has chosen."""
+    unset = (name for name in values if spark.conf.get(name, None) is None)
+    return overriding(spark, {name: values[name] for name in unset})
+
+
+def reducing_in(spark: SparkSession, partitions: int | None) -> AbstractContextManager:
+    """Within the block, aggregate and join in just so many partitions, if a number is given."""
+    if partitions is not None and partitions < 1:
+        raise ValueError(f"the partition count must be at least 1, not {partitions}")
+    fixed = {"spark.sql.shuffle.partitions": partitions, COALESCING: False}
+    return overriding(spark, fixed if partitions else {})
