@@ -102,13 +102,33 @@ def test_covariances_count_missing_returns_as_zero(either_size, market):
 def test_principal_components_of_a_large_market_are_found_by_iteration(market):
     table, grid = market
     matrix = table.drop(columns=["STEADY", "STILL"]).corr().to_numpy()
-    result = covariance.principal_components(grid, 3, direct_order=4).toPandas()
+    result = covariance.principal_components(grid, 3).toPandas()
     vectors = result.pivot(index="symbol", columns="component", values="loading").to_numpy()
     values = result.groupby("component")["eigenvalue"].max().to_numpy()
     np.testing.assert_allclose(values, np.linalg.eigvalsh(matrix)[:-4:-1])
     np.testing.assert_allclose(matrix @ vectors, values * vectors, atol=1e-5)
 
 
+def test_components_beyond_the_rank_have_the_eigenvalue_zero(spark):
+    records = [(symbol, bucket, r * bucket) for symbol, r in zip("ABCD", (1, 2, -1, 3)) for bucket in (1, 2)]
+    grid = ReturnGrid.of(frame(spark, records, "symbol string, bucket bigint, r double"))
+    result = covariance.principal_components(grid, 3).toPandas()
+    vectors = result.pivot(index="symbol", columns="component", values="loading").to_numpy()
+    np.testing.assert_allclose(result.groupby("component")["eigenvalue"].max(), [4, 0, 0], atol=1e-9)
+    np.testing.assert_allclose(vectors.T @ vectors, np.eye(3), atol=1e-9)
+
+
+def test_screening_evaluates_a_small_share_of_all_pairs(spark):
+    random = np.random.default_rng(0)
+    values = random.normal(size=(400, 100))
+    values[1:40:2] = values[:40:2] + 0.7 * random.normal(size=(20, 100))
+    records = ((f"S{n:03d}", bucket, r) for (n, bucket), r in np.ndenumerate(values))
+    grid = ReturnGrid.of(frame(spark, records, "symbol string, bucket bigint, r double"))
+    evaluated = rows(screening.evaluated_candidates(grid, 0.7), "correlation")
+    assert sum(value >= 0.7 for (value,) in evaluated) >= 19
+    assert len(evaluated) < 0.05 * 400 * 399 / 2
+
+
 def test_screening_centres_the_series_and_joins_their_segments(either_size, market):
     table, grid = market
     exact = table.corr()

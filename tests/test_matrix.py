@@ -1,5 +1,7 @@
 """Matrix operators against numpy, also on the paths meant for large and skewed inputs."""
 
+from fractions import Fraction
+
 import numpy as np
 import pytest
 
@@ -111,6 +113,19 @@ def test_singular_values_stop_at_the_rank(spark):
     np.testing.assert_allclose(leading.values, np.linalg.svdvals(low_rank)[:2], rtol=1e-6)
 
 
+@pytest.mark.parametrize("outliers", [(1e6,), (1e8,), (1e10, 1e5)])
+def test_small_singular_values_are_found_beside_huge_ones(spark, outliers):
+    random = np.random.default_rng(3)
+    values = random.normal(size=(60, 40)) * (random.random((60, 40)) < 0.2)
+    values[range(len(outliers)), range(len(outliers))] = outliers
+    leading = spectral.truncated_svd(to_cells(spark, values), 3)
+    w = np.array(leading.vectors.toArrow().sort_by("i")["loadings"].to_pylist())
+    np.testing.assert_allclose(leading.values, np.linalg.svdvals(values)[:3], rtol=1e-4)
+    np.testing.assert_allclose(w.T @ w, np.eye(3), atol=1e-8)
+    residuals = np.linalg.norm(values.T @ (values @ w) - leading.values**2 * w, axis=0)
+    assert (residuals <= 0.01 * leading.values**2).all()
+
+
 def test_equal_singular_values_get_orthogonal_vectors(spark):
     leading = spectral.truncated_svd(to_cells(spark, 2 * np.eye(20)), 3)
     vectors = np.array(leading.vectors.toArrow()["loadings"].to_pylist())
@@ -131,6 +146,27 @@ def test_ridge_counts_examples_without_cells(spark, direct_order):
     np.testing.assert_allclose(fit["intercept"], expected[0])
 
 
+@pytest.mark.parametrize("direct_order", [0, 100])
+def test_ridge_keeps_its_precision_for_a_close_fit_at_a_high_level(spark, direct_order):
+    random = np.random.default_rng(5)
+    x = 1e6 + random.normal(size=(200, 3)) * [1e5, 1e3, 10]
+    y = x @ [2.0, -1.0, 0.5] + random.normal(0, 0.01, 200)
+    # Gauss-Jordan elimination in exact fractions; floats would be as far off as the tolerance.
+    exact = np.vectorize(Fraction)(np.column_stack([np.ones(200), x, y]))
+    system = (exact.T @ exact + np.diag([0, 1, 1, 1, 0]))[:4]
+    for row in range(4):
+        system[row] /= system[row, row]
+        others = np.arange(4) != row
+        system[others] -= np.outer(system[others, row], system[row])
+    intercept, *weights = system[:, 4].astype(float)
+
+    target = frame(spark, enumerate(y), "i bigint, v double")
+    fit = regression.ridge(to_cells(spark, x), target, 1.0, direct_order).toArrow().sort_by("j")
+    expected = {"coefficient": weights, "intercept": intercept, "rmse": np.std(y - x @ weights)}
+    for column, value in expected.items():
+        np.testing.assert_allclose(fit[column], value, rtol=0, atol=1e-6, err_msg=column)
+
+
 def test_completion_recovers_a_low_rank_matrix(spark):
     random = np.random.default_rng(8)
     values = random.normal(size=(80, 2)) @ random.normal(size=(2, 12)) + 5

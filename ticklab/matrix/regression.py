@@ -12,14 +12,23 @@ from ticklab.functions.numeric import or_zero
 from ticklab.matrix.arrays import ADDEND_SCHEMA, as_addend, total_of
 from ticklab.matrix.cells import TRANSPOSED
 from ticklab.matrix.iterative import linear_map
-from ticklab.matrix.spectral import DIRECT_ORDER
 from ticklab.operators.skew import balanced_join, spread, task_count
 from ticklab.storage.scratch import Sized, stage
 
+DIRECT_ORDER = 1024
+"""Up to this many columns (8 MB), the normal equations are solved directly, not by iteration."""
+
 _BLOCK_CELLS = 1 << 21
 
 # Conjugate gradients stop when the squared residual has shrunk by this factor.
-_SETTLED = 1e-22
+_SETTLED = 1e-30
+
+# They have stalled if it reaches no new low for this many steps.
+_PATIENCE = 200
+
+# A fit that leaves less than this share of the variance has lost digits to rounding. Fitting its
+# residuals once more wins them back.
+_CLOSE_FIT = 1e-8
 
 
 def _solve_directly(x: Sized, columns: DataFrame, n_examples: int, penalty: float) -> DataFrame:
@@ -54,7 +63,7 @@ def _solve_iteratively(x: Sized, columns: DataFrame, n_examples: int, penalty: f
     start = columns.selectExpr("j AS i", "mean", "0D AS w", "target AS r", "target AS p")
     state = stage(start, **of_residual)
     rr, mean_p, vectors = state.facts["rr"], state.facts["mean_r"], state.frame
-    goal = _SETTLED * rr
+    goal, lowest, idle = _SETTLED * rr, rr, 0
     with linear_map(x) as forward, linear_map(x.select(*TRANSPOSED)) as backward:
         while rr > goal:
             uncentred = backward(forward(vectors, ["p"]), ["p"]).withColumnRenamed("p", "ap")
@@ -70,9 +79,34 @@ def _solve_iteratively(x: Sized, columns: DataFrame, n_examples: int, penalty: f
             ratio, rr = state.facts["rr"] / rr, state.facts["rr"]
             mean_p = state.facts["mean_r"] + ratio * mean_p
             vectors = state.frame.withColumn("p", r + ratio * p)
+            lowest, idle = min(lowest, rr), 0 if rr < lowest else idle + 1
+            if idle == _PATIENCE:
+                raise ArithmeticError(f"the ridge fit made no progress in {_PATIENCE} steps")
     return vectors.selectExpr("i AS j", "w AS coefficient")
 
 
+def _column_sums(x: DataFrame, n_examples: int) -> Sized:
+    mean, full = F.sum("v") / n_examples, F.count("*") == n_examples
+    target = F.expr("sum(v * y) AS target")
+    return stage(x.groupBy("j").agg(mean.alias("mean"), target, full.alias("full")))
+
+
+def _residuals(x: DataFrame, y: DataFrame, fit: Sized) -> tuple[Sized, float]:
+    """What the fit leaves of each example's ``y``, and its root mean square.
+
+    The normal equations would give the latter without a pass, but by a cancelling difference.
+    """
+    explained = balanced_join(x, fit, ["j"]).selectExpr("i", "-v * coefficient AS y")
+    left = stage(
+        y.unionByName(explained).groupBy("i").agg(F.sum("y").alias("y")),
+        mean=or_zero(F.avg("y")),
+        deviation=or_zero(F.stddev_pop("y")),
+    )
+    # The intercept takes up the mean.
+    centred = left.frame.withColumn("y", F.col("y") - left.facts["mean"])
+    return left.narrowed(centred), left.facts["deviation"]
+
+
 def ridge(
     cells: DataFrame, target: DataFrame, penalty: float = 1.0, direct_order: int = DIRECT_ORDER
 ) -> DataFrame:
@@ -87,29 +121,31 @@ def ridge(
     y = stage(target, mean=or_zero(F.avg("v")), variance=or_zero(F.var_pop("v")))
     n_examples = max(y.rows, 1)
     centred = y.frame.select("i", (F.col("v") - y.facts["mean"]).alias("y"))
-    x = stage(balanced_join(cells, y.narrowed(centred), ["i"]))
-    columns = stage(
-        x.frame.groupBy("j").agg(
-            (F.sum("v") / n_examples).alias("mean"), F.expr("sum(v * y) AS target")
-        )
-    )
+    raw = stage(balanced_join(cells, y.narrowed(centred), ["i"]))
+    levels = _column_sums(raw.frame, n_examples)
+    # A column without gaps may vary little about a huge mean, and centring it fills no cell.
+    shifted = balanced_join(raw.frame, levels.select("j", "IF(full, mean, 0) AS shift"), ["j"])
+    x = raw.narrowed(shifted.selectExpr("i", "j", "v - shift AS v", "y"))
+    columns = _column_sums(x.frame, n_examples)
+    solve = _solve_directly if columns.rows <= direct_order else _solve_iteratively
     if columns.rows:
-        solve = _solve_directly if columns.rows <= direct_order else _solve_iteratively
         fit = solve(x, columns.frame, n_examples, penalty)
     else:
         fit = columns.frame.selectExpr("j", "0D AS coefficient")
 
-    # At the minimum, the normal equations give the squared error without another pass.
-    coefficient = F.col("coefficient")
-    sums = fit.join(columns.frame, "j").agg(
-        or_zero(F.sum(coefficient * F.col("mean"))),
-        or_zero(F.sum(coefficient * (F.col("target") + penalty * coefficient))),
-    )
-    shift, explained = sums.first()
+    residuals, rmse = _residuals(x.frame, centred, columns.narrowed(fit))
+    if rmse**2 < _CLOSE_FIT * y.facts["variance"]:
+        unexplained = _column_sums(balanced_join(x.frame.drop("y"), residuals, ["i"]), n_examples)
+        gradient = F.col("target") - penalty * F.col("coefficient")
+        pulls = unexplained.frame.join(fit, "j").withColumn("target", gradient)
+        corrected = fit.unionByName(solve(x, pulls, n_examples, penalty))
+        fit = corrected.groupBy("j").agg(F.sum("coefficient").alias("coefficient"))
+
+    (offset,) = fit.join(levels.frame, "j").agg(or_zero(F.expr("sum(coefficient * mean)"))).first()
     return fit.withColumns(
         {
-            "intercept": F.lit(y.facts["mean"] - shift),
+            "intercept": F.lit(y.facts["mean"] - offset),
             "n_examples": F.lit(y.rows).cast("bigint"),
-            "rmse": F.lit(math.sqrt(max(0.0, y.facts["variance"] - explained / n_examples))),
+            "rmse": F.lit(rmse),
         }
     )

@@ -3,15 +3,20 @@
 The solver is a restarted block Rayleigh-Ritz iteration in the manner of LOBPCG (Knyazev, 2001). Its
 basis is a DataFrame with one row per index. Only the basis's Gram matrix, a few dozen numbers on a
 side whatever the size of the problem, reaches the client.
+
+Eigenvalues far below the largest drown in its rounding errors. They are found in a further run, on
+their own scale, after the larger ones have been locked and projected out.
 """
 
-from collections.abc import Iterator
+import operator
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklab.functions.hashing import hash_normal
@@ -19,13 +24,15 @@ from ticklab.functions.numeric import or_zero
 from ticklab.matrix.arrays import ADDEND_SCHEMA, as_addend, as_arrays, as_block, total_of
 from ticklab.matrix.cells import TRANSPOSED
 from ticklab.matrix.iterative import LinearMap, linear_map
-from ticklab.storage.scratch import Sized, sized, stage
+from ticklab.storage.scratch import Sized, Staged, sized, stage
+
+_MAX_STEPS = 1000
 
-DIRECT_ORDER = 1024
-"""Up to this order, a symmetric matrix (8 MB) is decomposed directly instead of by iteration."""
+# One run resolves the eigenvalues down to this share of its largest.
+_RESOLVED = 1e-4
 
-_SPARE_VECTORS = 5
-_NEGLIGIBLE = 1e-13
+# Below this share of the largest of all, an eigenvalue cannot be told from a rounded zero.
+_ROUNDING = 1e-25
 
 
 @dataclass(frozen=True)
@@ -79,26 +86,33 @@ def _orthonormal(mix: np.ndarray, overlap: np.ndarray) -> np.ndarray:
 class _Estimates:
     """The best eigenpairs within a basis, from the Gram matrix of that basis and its image.
 
-    Vectors are given as *mixes*: columns of weights on the basis followed by its image.
+    Vectors are given as *mixes*: columns of weights on the basis followed by its image. The image
+    of a vector is stored less its ``shifts`` times that vector, which leaves just the residual of a
+    good estimate, so that even tiny residuals can be measured.
     """
 
-    def __init__(self, gram: np.ndarray, tolerance: float):
+    def __init__(self, gram: np.ndarray, shifts: np.ndarray, tolerance: float, floor: float):
         width = len(gram) // 2
-        self._overlap, projected = gram[:width, :width], gram[:width, width:]
+        self._overlap, self._shifts = gram[:width, :width], shifts
+        self._projected = projected = gram[:width, width:] + self._overlap * shifts
         frame = _orthonormal(np.eye(width), self._overlap)
         values, directions = np.linalg.eigh(frame.T @ (projected + projected.T) @ frame / 2)
         self.values, self._weights = values[::-1], frame @ directions[:, ::-1]
-        self._residuals = np.vstack([-self._weights * self.values, self._weights])
+        self._residuals = self._shifted_image(self._weights, self.values)
         self._errors = _lengths(self._residuals, gram)
-        self.settled = self._errors <= np.maximum(tolerance * self.values, _NEGLIGIBLE * values[-1])
+        self.resolved = self.values > max(_RESOLVED * values[-1], floor)
+        self.settled = ~self.resolved | (self._errors <= tolerance * self.values)
+
+    def _shifted_image(self, weights: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+        return np.vstack([weights * (self._shifts[:, None] - shifts), weights])
 
     def vectors(self, count: int) -> np.ndarray:
         """The mix of the leading vectors."""
         leading = self._weights[:, :count]
         return np.vstack([leading, np.zeros_like(leading)])
 
-    def restart(self, block: int) -> dict[str, np.ndarray]:
-        """The mixes of the next ``basis``, of its ``image`` and of the ``fresh`` directions.
+    def restart(self, block: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """The mixes of the next ``basis``, its ``image`` and the ``fresh`` directions, and the shifts.
 
         The basis keeps the best vectors and what the previous step's best ones add to them. The
         fresh directions are the residuals that are still too large.
@@ -106,11 +120,13 @@ class _Estimates:
         best, rest = np.hsplit(self._weights, [2 * block])
         kept = np.hstack([best, rest @ np.linalg.qr(rest.T @ self._overlap[:, :block])[0]])
         unsettled = np.flatnonzero(~self.settled[:block])
-        return {
+        shifts = np.einsum("ij,ij->j", kept, self._projected @ kept)
+        mixes = {
             "basis": np.vstack([kept, np.zeros_like(kept)]),
-            "image": np.vstack([np.zeros_like(kept), kept]),
+            "image": self._shifted_image(kept, shifts),
             "fresh": self._residuals[:, unsettled] / self._errors[unsettled],
         }
+        return mixes, np.pad(shifts, (0, len(unsettled)))
 
 
 def _rotate(
@@ -129,10 +145,14 @@ def _combine(state: DataFrame, width: int, **mixes: np.ndarray) -> DataFrame:
     return state.mapInArrow(partial(_rotate, width=width, mixes=mixes), schema)
 
 
+def _unpacked(vectors: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
+    return vectors.select("i", *(F.get(column, at).alias(name) for at, name in enumerate(names)))
+
+
 def _extend(state: DataFrame, times: LinearMap, count: int) -> DataFrame:
     """Append the ``count`` vectors in ``fresh`` to the basis, and their products to its image."""
     names = [f"x{at}" for at in range(count)]
-    fresh = state.select("i", *(F.get("fresh", at).alias(name) for at, name in enumerate(names)))
+    fresh = _unpacked(state, "fresh", names)
     return state.join(times(fresh, names).hint("merge"), "i", "left").select(
         "i",
         F.concat("basis", "fresh").alias("basis"),
@@ -140,64 +160,107 @@ def _extend(state: DataFrame, times: LinearMap, count: int) -> DataFrame:
     )
 
 
-def leading_eigenpairs(
-    times: LinearMap, indexes: DataFrame, count: int, tolerance: float, max_steps: int = 300
-) -> Eigenpairs:
-    """The ``count`` largest eigenpairs of a symmetric positive semidefinite map.
+def _first_state(indexes: DataFrame, fresh: Column, times: LinearMap, count: int) -> Staged:
+    nothing = F.array().cast("array<double>")
+    pending = indexes.withColumns({"basis": nothing, "image": nothing, "fresh": fresh})
+    return stage(_extend(pending, times, count))
 
-    Each has a residual of at most ``tolerance`` times its eigenvalue.
-    """
-    block = count + _SPARE_VECTORS
+
+def _run(
+    times: LinearMap, indexes: DataFrame, count: int, spare: int, tolerance: float, floor: float
+) -> Eigenpairs:
+    """Those of the ``count`` leading eigenpairs that are resolved and lie above ``floor``."""
+    block = count + spare
     random = F.transform(F.lit(list(range(block))), lambda draw: hash_normal("i", draw))
-    nothing = F.array().cast("array<double>")
-    pending = indexes.withColumns({"basis": nothing, "image": nothing, "fresh": random})
-    state, kept, added = None, 0, block
-    for _ in range(max_steps):
-        earlier, state = state, stage(_extend(pending, times, added))
-        if earlier:
-            earlier.discard()
-        if not state.rows:
-            return Eigenpairs(np.empty(0), state.frame.selectExpr("i", "basis AS loadings"))
-
-        width = kept + added
-        estimates = _Estimates(_gram(state.frame, width), tolerance)
+    state, shifts = _first_state(indexes, random, times, block), np.zeros(block)
+    if not state.rows:
+        return Eigenpairs(np.empty(0), state.frame.selectExpr("i", "basis AS loadings"))
+    for _ in range(_MAX_STEPS):
+        width = len(shifts)
+        estimates = _Estimates(_gram(state.frame, width), shifts, tolerance, floor)
         if estimates.settled[:count].all():
-            loadings = _combine(state.frame, width, loadings=estimates.vectors(count))
-            return Eigenpairs(estimates.values[:count], loadings)
-        mixes = estimates.restart(block)
+            found = np.count_nonzero(estimates.resolved[:count])
+            loadings = _combine(state.frame, width, loadings=estimates.vectors(found))
+            return Eigenpairs(estimates.values[:found], loadings)
+        mixes, shifts = estimates.restart(block)
         pending = _combine(state.frame, width, **mixes)
-        kept, added = mixes["basis"].shape[1], mixes["fresh"].shape[1]
-    raise ArithmeticError(f"the eigenvectors did not settle in {max_steps} steps")
+        earlier, state = state, stage(_extend(pending, times, mixes["fresh"].shape[1]))
+        earlier.discard()
+    raise ArithmeticError(f"the eigenvectors did not settle in {_MAX_STEPS} steps")
 
 
-def symmetric_eigenpairs(
-    cells: DataFrame, count: int, direct_order: int = DIRECT_ORDER
-) -> Eigenpairs:
-    """The leading eigenpairs of a positive semidefinite matrix with all its cells given."""
-    cells = stage(cells)
-    if cells.rows > direct_order**2:
-        with linear_map(cells) as times:
-            return leading_eigenpairs(times, cells.frame.select("i").distinct(), count, 1e-7)
-    table = cells.frame.toArrow().sort_by([("i", "ascending"), ("j", "ascending")])
-    labels = table["i"].unique()
-    values, vectors = np.linalg.eigh(table["v"].to_numpy().reshape(len(labels), len(labels)))
-    loadings = pa.table({"i": labels, "loadings": as_arrays(vectors[:, ::-1][:, :count])})
-    return Eigenpairs(values[::-1][:count], cells.frame.sparkSession.createDataFrame(loadings))
+def _polished(pairs: Eigenpairs, times: LinearMap) -> Eigenpairs:
+    """Apply the map once more, which all but removes the parts along far smaller eigenvectors."""
+    count = len(pairs.values)
+    state = _first_state(pairs.vectors, F.col("loadings"), times, count).frame
+    in_turn = np.linalg.inv(np.linalg.cholesky(_gram(state, count)[count:, count:])).T
+    vectors = _combine(state, count, loadings=np.vstack([np.zeros_like(in_turn), in_turn]))
+    return Eigenpairs(pairs.values, stage(vectors).frame)
 
 
-def truncated_svd(cells: DataFrame | Sized, rank: int, tolerance: float = 1e-3) -> Eigenpairs:
-    """The ``rank`` largest nonzero singular values and their right singular vectors.
+def _projected_out(times: LinearMap, locked: Eigenpairs) -> LinearMap:
+    """The map within the directions that are orthogonal to the locked vectors."""
+    along = [F.get("loadings", at) for at in range(len(locked.values))]
+
+    def project(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
+        joined = locked.vectors.join(vectors.hint("merge"), "i", "left").fillna(0.0, list(names))
+        dots = {name: F.array(*(F.sum(entry * F.col(name)) for entry in along)) for name in names}
+        stored = stage(joined, **dots)
+        parts = {name: sum(map(operator.mul, along, stored.facts[name])) for name in names}
+        return stored.frame.select("i", *((F.col(n) - part).alias(n) for n, part in parts.items()))
 
-    The matrix and its transpose are applied in turn; their product is never formed.
+    return lambda vectors, names: project(times(project(vectors, names), names), names)
+
+
+def _together(first: Eigenpairs, rest: Eigenpairs) -> Eigenpairs:
+    both = first.vectors.join(rest.vectors.withColumnRenamed("loadings", "rest"), "i")
+    vectors = both.select("i", F.concat("loadings", "rest").alias("loadings"))
+    return Eigenpairs(np.append(first.values, rest.values), vectors)
+
+
+def leading_eigenpairs(
+    times: LinearMap,
+    indexes: DataFrame,
+    count: int,
+    tolerance: float,
+    spare: int = 5,
+    floor: float = 0.0,
+) -> Eigenpairs:
+    """The ``count`` largest nonzero eigenpairs of a symmetric positive semidefinite map.
+
+    Each has a residual of at most ``tolerance`` times its eigenvalue. ``spare`` further vectors are
+    carried along; more of them make a step dearer, and fewer steps needed.
     """
+    found = _run(times, indexes, count, spare, tolerance, floor)
+    if len(found.values):
+        found = _polished(found, times)
+    if len(found.values) in (0, count):
+        return found
+    others, remaining = _projected_out(times, found), count - len(found.values)
+    floor = max(floor, _ROUNDING * found.values[0])
+    return _together(found, leading_eigenpairs(others, indexes, remaining, tolerance, spare, floor))
+
+
+def with_zero_eigenpairs(nonzero: Eigenpairs, count: int) -> Eigenpairs:
+    """Fill all nonzero eigenpairs of a map up to ``count``, with any vectors orthogonal to them."""
+    if (missing := count - len(nonzero.values)) <= 0:
+        return nonzero
+    projection = _projected_out(lambda vectors, names: vectors, nonzero)
+    rest = _run(projection, nonzero.vectors.select("i"), missing, count, 1e-10, 0.0)
+    return _together(nonzero, Eigenpairs(0 * rest.values, rest.vectors))
+
+
+@contextmanager
+def product_map(first: Sized, second: Sized) -> Iterator[LinearMap]:
+    """Apply two matrices in turn; their product is never formed."""
+    with linear_map(first) as forward, linear_map(second) as backward:
+        yield lambda vectors, names: backward(forward(vectors, names), names)
+
+
+def truncated_svd(cells: DataFrame | Sized, rank: int, tolerance: float = 1e-3) -> Eigenpairs:
+    """The ``rank`` largest nonzero singular values and their right singular vectors."""
     cells = sized(cells)
-    with linear_map(cells) as forward, linear_map(cells.select(*TRANSPOSED)) as backward:
-        squares = leading_eigenpairs(
-            lambda vectors, names: backward(forward(vectors, names), names),
-            cells.frame.selectExpr("j AS i").distinct(),
-            rank,
-            tolerance,
-        )
-    nonzero = squares.values[squares.values > _NEGLIGIBLE * squares.values.max(initial=0)]
-    vectors = squares.vectors.selectExpr("i", f"slice(loadings, 1, {len(nonzero)}) AS loadings")
-    return Eigenpairs(np.sqrt(nonzero), vectors)
+    columns = cells.frame.selectExpr("j AS i").distinct()
+    with product_map(cells, cells.select(*TRANSPOSED)) as times:
+        squares = leading_eigenpairs(times, columns, rank, tolerance)
+    return Eigenpairs(np.sqrt(squares.values), squares.vectors)

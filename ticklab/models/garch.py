@@ -23,6 +23,18 @@ BETAS = (*_COARSE, 0.875, 0.925, 0.97, 0.985)
 MAX_PERSISTENCE = 0.999
 
 
+def _decayed_sums(seeds: np.ndarray, values: np.ndarray, decays: np.ndarray) -> np.ndarray:
+    """All states of ``state = decay * state + value``, seeds first, in a column per decay.
+
+    Each pass doubles how far back every row has summed, so the passes are logarithmic in number.
+    """
+    states = np.vstack([seeds, np.broadcast_to(values[:, None], (len(values), len(decays)))])
+    for doubling in range(len(values).bit_length()):
+        reach = 1 << doubling
+        states[reach:] += decays**reach * states[:-reach]
+    return states
+
+
 def _score_segments(
     batches: Iterator[pd.DataFrame], alphas: np.ndarray, betas: np.ndarray
 ) -> Iterator[pd.DataFrame]:
@@ -31,10 +43,8 @@ def _score_segments(
     for batch in batches:
         for segment in batch.itertuples():
             squares, target = segment.values, segment.sum_values / segment.n_values
-            excess = np.empty((len(squares) + 1, len(betas)))
-            excess[0] = segment.seeds - target * (1 - betas**segment.n_before) / (1 - betas)
-            for step, surprise in enumerate(squares - target):
-                excess[step + 1] = betas * excess[step] + surprise
+            seeds = segment.seeds - target * (1 - betas**segment.n_before) / (1 - betas)
+            excess = _decayed_sums(seeds, squares - target, betas)
             losses = []
             for alpha, usable in zip(alphas, allowed):
                 variance = target + alpha * excess[:-1, usable]

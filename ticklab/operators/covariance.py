@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklab.functions.numeric import varies
-from ticklab.matrix.spectral import DIRECT_ORDER, symmetric_eigenpairs
+from ticklab.matrix import spectral
 from ticklab.operators import tiles
 from ticklab.operators.moments import SIDES
 from ticklab.operators.pairs import PAIR
@@ -21,6 +21,9 @@ from ticklab.storage.scratch import Sized, stage
 _BLOCK_SIZE = 256
 _SPAN = 1 << 13
 
+# The number of the extra row that holds the symbols' means; no interval has it.
+_MEANS_ROW = -(2**62)
+
 
 def moments_over_grid(value: str, n_intervals: int) -> list[Column]:
     """The aggregates ``mean``, ``deviation`` and ``varies`` of a series padded with zeros."""
@@ -86,15 +89,20 @@ def covariances(grid: ReturnGrid, span: int = _SPAN, block_size: int = _BLOCK_SI
     return grid.centred(parts.groupBy(*PAIR).agg(F.sum("product").alias("product")))
 
 
-def principal_components(
-    grid: ReturnGrid, count: int, direct_order: int = DIRECT_ORDER
-) -> DataFrame:
-    """The leading eigenvectors of the correlation matrix of the symbols whose returns vary."""
-    mirrored = "explode(array_distinct(array(array(sec1, sec2), array(sec2, sec1)))) AS at"
-    cells = (
-        covariances(grid)
-        .where("correlation IS NOT NULL")
-        .selectExpr(mirrored, "IF(sec1 = sec2, 1D, correlation) AS v")
-        .selectExpr("at[0] AS i", "at[1] AS j", "v")
-    )
-    return symmetric_eigenpairs(cells, count, direct_order).to_frame("symbol", "eigenvalue")
+def principal_components(grid: ReturnGrid, count: int, tolerance: float = 1e-9) -> DataFrame:
+    """The leading eigenvectors of the correlation matrix of the symbols whose returns vary.
+
+    That matrix is never formed. The scaled returns and their transpose are applied in turn, and an
+    extra row of means, taken negatively on the way back, centres them while they stay sparse.
+    """
+    symbols = stage(grid.symbols.frame.where("varies"))
+    scaled = F.expr("r / deviation") / max(grid.n_intervals, 1) ** 0.5
+    returns = balanced_join(grid.returns.frame, symbols, ["symbol"]).select("bucket", "symbol", scaled)
+    means = symbols.frame.select(F.lit(_MEANS_ROW), "symbol", F.expr("mean / deviation"))
+    cells = stage(returns.union(means).toDF("i", "j", "v"))
+    back = cells.select("j AS i", "i AS j", f"IF(i = {_MEANS_ROW}, -v, v) AS v")
+    with spectral.product_map(cells, back) as times:
+        indexes = symbols.frame.selectExpr("symbol AS i")
+        nonzero = spectral.leading_eigenpairs(times, indexes, count, tolerance, spare=21)
+    pairs = spectral.with_zero_eigenpairs(nonzero, min(count, symbols.rows))
+    return pairs.to_frame("symbol", "eigenvalue")

@@ -12,19 +12,24 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticklab.functions.hashing import hash_slot
 from ticklab.operators import tiles
 from ticklab.operators.covariance import ReturnGrid
-from ticklab.operators.moments import SIDES
 from ticklab.operators.pairs import PAIR
 from ticklab.operators.series import pack, segmented
 from ticklab.operators.skew import balanced_join, spread
 from ticklab.storage.scratch import Sized, stage
 
-# Segments are short because a batch of candidates carries two of them in every row.
 _SPAN = 1 << 9
+_BLOCK_SIZE = 512
+_PAIRS_AT_ONCE = 4096
+
+# Unrelated series agree on a band of this many planes once in 4,096 times.
+_LEAST_BITS = 12
 
 
 def _project_segments(
@@ -69,51 +74,68 @@ def _signatures(grid: ReturnGrid, packs: DataFrame, bands: int, bits: int, span:
     )
 
 
-def _dot_products(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows1, rows2 = (batch[f"buckets{side}"].value_parent_indices().to_numpy() for side in SIDES)
-        at1, at2 = (batch[f"buckets{side}"].flatten().to_numpy() % span for side in SIDES)
-        values1, values2 = (batch[f"values{side}"].flatten().to_numpy() for side in SIDES)
-        first = np.zeros((batch.num_rows, span))
-        first[rows1, at1] = values1
-        products = np.bincount(rows2, first[rows2, at2] * values2, batch.num_rows)
-        yield batch.select(PAIR).append_column("product", pa.array(products))
-
-
-def _products(candidates: DataFrame, packs: Sized, span: int) -> DataFrame:
-    """The summed ``product`` of each candidate's returns; zero if they share no segment."""
-    met = spread(candidates, *PAIR)
-    for side, keys in zip(SIDES, (["sec1"], ["sec2", "segment"])):
-        series = packs.frame.toDF(f"sec{side}", "segment", f"buckets{side}", f"values{side}")
-        met = balanced_join(met, packs.narrowed(series), keys)
-    multiply = partial(_dot_products, span=span)
+def _tile_products(rows: pa.Table, span: int) -> pa.Table:
+    """The products of one segment's series with those of their ``partners`` among the same rows."""
+    buckets, partners = rows["buckets"].combine_chunks(), rows["partners"].combine_chunks()
+    series = np.zeros((rows.num_rows, span))
+    cells = buckets.value_parent_indices().to_numpy(), buckets.flatten().to_numpy() % span
+    series[cells] = rows["values"].combine_chunks().flatten().to_numpy()
+    found = pc.index_in(partners.flatten(), rows["symbol"])
+    first = partners.value_parent_indices().filter(found.is_valid()).to_numpy()
+    second, products = found.drop_null().to_numpy(), np.empty(len(first))
+    for start in range(0, len(first), _PAIRS_AT_ONCE):
+        some = slice(start, start + _PAIRS_AT_ONCE)
+        products[some] = np.einsum("ij,ij->i", series[first[some]], series[second[some]])
+    symbols = rows["symbol"]
+    return pa.table([symbols.take(first), symbols.take(second), products], [*PAIR, "product"])
+
+
+def _products(candidates: DataFrame, packs: Sized, n_symbols: int, span: int) -> DataFrame:
+    """The summed ``product`` of each candidate's returns; zero if they share no segment.
+
+    A series travels once to each tile in which it has candidates, not once per candidate.
+    """
+    blocks = n_symbols // _BLOCK_SIZE + 1
+    tile = F.sort_array(F.array(*(hash_slot(blocks, side) for side in PAIR))).alias("tile")
+    wanted = (
+        candidates.select(tile, F.expr("stack(2, sec1, sec2, sec2, NULL) AS (symbol, partner)"))
+        .groupBy("tile", "symbol")
+        .agg(F.collect_list("partner").alias("partners"))
+    )
     return (
-        met.mapInArrow(multiply, "sec1 string, sec2 string, product double")
+        spread(balanced_join(wanted, packs, ["symbol"]), "tile", "segment")
+        .groupBy("tile", "segment")
+        .applyInArrow(lambda rows: _tile_products(rows, span), "sec1 string, sec2 string, product double")
         .unionByName(candidates.withColumn("product", F.lit(0.0)))
         .groupBy(*PAIR)
         .agg(F.sum("product").alias("product"))
     )
 
 
-def screen_correlated(
-    grid: ReturnGrid, threshold: float, miss_rate: float = 0.005, span: int = _SPAN
+def evaluated_candidates(
+    grid: ReturnGrid, threshold: float, miss_rate: float = 0.02, span: int = _SPAN
 ) -> DataFrame:
-    """Pairs whose exact ``correlation`` over the grid reaches ``threshold``.
+    """The pairs that agree on some band, with their exact ``correlation`` over the grid.
 
     A pair at the threshold is missed with chance ``miss_rate``, and a stronger one less often.
     Bands get longer as the market grows, which keeps chance agreements in proportion to it.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"the threshold must be between 0 and 1, not {threshold}")
-    bits = max(4, grid.symbols.rows.bit_length())
+    bits = max(_LEAST_BITS, grid.symbols.rows.bit_length())
     agreement = (1 - math.acos(threshold) / math.pi) ** bits
     bands = math.ceil(math.log(miss_rate) / math.log1p(-agreement))
 
     packs = stage(pack(segmented(grid.returns.frame.where("r <> 0"), span), ["symbol"], "r"))
     signatures = stage(_signatures(grid, packs.frame, bands, bits, span)).frame
-    candidates = tiles.symbol_pairs(tiles.with_group_sizes(signatures)).select(*PAIR).distinct()
+    candidates = stage(tiles.symbol_pairs(tiles.with_group_sizes(signatures)).select(*PAIR).distinct())
+    return grid.centred(_products(candidates.frame, packs, grid.symbols.rows, span))
+
+
+def screen_correlated(grid: ReturnGrid, threshold: float, **options: float) -> DataFrame:
+    """The ``evaluated_candidates`` whose ``correlation`` reaches ``threshold``."""
     return (
-        grid.centred(_products(candidates, packs, span))
+        evaluated_candidates(grid, threshold, **options)
         .where(F.col("correlation") >= threshold - 1e-9)
         .selectExpr(*PAIR, "least(correlation, 1D) AS correlation")
     )
