@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, rows, settings, write_lines
+from tests.support import at, exchanges, frame, rows, settings, write_lines, written_plans
+from ticklab.operators.skew import BROADCAST_BYTES
 from ticklab.sources import tape
 from ticklab.sources.archive import restore_tape
-from ticklab.sources.lines import numbered_lines
+from ticklab.sources.lines import file_groups, numbered_lines
 from ticklab.sources.tables import SCHEMAS
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 0}
@@ -63,6 +64,41 @@ def test_a_file_restored_in_pieces_reads_as_one(spark, tmp_path):
     assert_read_whole(tape.read_tape(spark, folder), name, lines)
 
 
+@pytest.mark.parametrize("name", ["", "__HIVE_DEFAULT_PARTITION__", "a~"])
+def test_restoring_alters_no_name_and_no_line(spark, tmp_path, name):
+    trade = LAYOUTS[0][1].format(1)
+    lines = [f"\ufeff{trade}", f"{trade}\r{trade}" * 9, f"{trade}\r", "\x1bQQ=="]
+    archived = frame(spark, [(name, *line) for line in enumerate(lines, 1)], SCHEMAS["tape_lines"])
+    parsed = tape.read_tape(spark, restore_tape(archived, str(tmp_path / "tape")))
+    assert rows(parsed.trades, "file_name", "symbol") == [(name, "\ufeffX")]
+    assert rows(parsed.rejects, "line_no", "line_text") == list(enumerate(lines[1:], 2))
+
+
+def test_no_trade_crosses_a_shuffle_as_text_when_the_index_outgrows_the_budget(spark, tmp_path):
+    restless = restless_lines(600, 3)
+    write_lines(tmp_path / "restless.csv", restless)
+    for number in range(150):
+        write_lines(tmp_path / f"{number}.csv", [LAYOUTS[1][0], LAYOUTS[1][1].format(-number)])
+    budget = {BROADCAST_BYTES: 100_000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, budget), written_plans() as plans:
+        parsed = tape.read_tape(spark, str(tmp_path))
+
+    ids = [*range(-149, 1), *(n for n, line in enumerate(restless, 1) if "10.5" in line)]
+    assert rows(parsed.trades, "deal_id", "price") == [(deal_id, 10.5) for deal_id in ids]
+    parsing = [plan for plan in plans if "deal_id" in plan.output().toString()]
+    assert len(parsing) > 1
+    for shuffle in (shuffle for plan in parsing for shuffle in exchanges(plan)):
+        assert "FileScan text" not in shuffle.toString()
+
+
+def test_a_group_of_files_opens_no_other_file(spark, tmp_path):
+    for number in range(12):
+        write_lines(tmp_path / f"{number}.csv", ["junk"])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
+        groups = file_groups(tape.tape_files(spark, str(tmp_path)), 3, seed=0)
+        assert sum(group.rdd.getNumPartitions() for group in groups) == 12
+
+
 def test_headers_stay_within_their_file(spark, tmp_path):
     write_lines(tmp_path / "a.csv", [LAYOUTS[1][0], LAYOUTS[1][1].format(1)])
     (tmp_path / "b.csv").write_bytes(f"\r\n{LAYOUTS[0][1].format(2)}\r\n".encode())

@@ -4,9 +4,11 @@ from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ticklab.functions.numeric import floor_div
 from ticklab.operators.skew import spread
+from ticklab.sources.lines import NAME_END, escaped
 from ticklab.sources.matrix_text import escaped_folder
 from ticklab.storage import files
 
@@ -22,7 +24,13 @@ def restore_tape(
     The columns ``by`` sort the files into subfolders. Returns the folder.
     """
     place = [*by, "file_name", "piece"]
-    pieces = lines.withColumn("piece", floor_div("line_no", piece_lines))
+    pieces = lines.withColumns(
+        {
+            "file_name": F.concat("file_name", F.lit(NAME_END)),
+            "piece": floor_div("line_no", piece_lines),
+            "line_text": escaped(F.col("line_text")),
+        }
+    )
     ordered = spread(pieces, *place).sortWithinPartitions(*place, "line_no")
     ordered.select(*place, "line_text").write.partitionBy(*place).text(folder)
     return folder

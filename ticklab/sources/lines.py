@@ -1,9 +1,11 @@
 """Text files as numbered lines, read in parallel splits however large a file is.
 
 A file is named by its path below the folder that is read. A large file may also be stored in
-pieces, as ``file_name=<name>/piece=<number>/<part>``; it then counts as one file called ``<name>``.
+pieces, as ``file_name=<name>~/piece=<number>/<part>``; it then counts as one file called ``<name>``.
+In pieces, a line that plain text cannot carry is stored in base64 after an escape character.
 """
 
+import math
 import re
 import threading
 from collections.abc import Iterator, Sequence
@@ -14,13 +16,18 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ticklab.functions.hashing import hash_slot
 from ticklab.functions.text import percent_decode
-from ticklab.operators.skew import broadcast_if_small, gathered_if_tiny
+from ticklab.operators.skew import BROADCAST_BYTES, broadcast_if_small, gathered_if_tiny, setting
 from ticklab.session import defaulting
 from ticklab.storage import files
 from ticklab.storage.scratch import Sized, stage
 
-_PIECE = r"^((?:.*/)?)file_name=([^/]*)/piece=(-?[0-9]+)/[^/]+$"
+NAME_END = "~"
+"""Follows the name of a file in pieces, so that even an empty name is an ordinary folder name."""
+
+_PIECE = rf"^((?:.*/)?)file_name=([^/]*){NAME_END}/piece=(-?[0-9]+)/[^/]+$"
+_ESCAPE = "\x1b"
 _SPLIT = ["path", "split_start"]
 
 # Threads share their session's settings, so one must not reset them between another's two passes.
@@ -29,10 +36,32 @@ _sizing_locks = WeakKeyDictionary()
 
 @dataclass(frozen=True)
 class NumberedLines:
-    """All lines, and the marked ones alone, as ``file_name``, ``line_no`` and ``line_text``."""
+    """All lines, and the marked ones alone, as ``file_name``, ``line_no`` and ``line_text``.
+
+    The lines stay where they are read if ``groups`` is 1. Otherwise their index is too large to
+    broadcast, and that many groups of the files would each have one that fits.
+    """
 
     lines: DataFrame
     marked: Sized
+    groups: int
+
+
+def escaped(line: Column) -> Column:
+    """A line as it is stored in a piece. Readers would cut it at a line end or drop a byte-order mark."""
+    encoded = F.concat(F.lit(_ESCAPE), F.translate(F.base64(line), "\r\n", ""))
+    return F.when(line.rlike(f"[\r\n]|^[\ufeff{_ESCAPE}]"), encoded).otherwise(line)
+
+
+def _whole_file() -> Column:
+    """A text that is the same for all splits and pieces of one file."""
+    return F.regexp_replace("path", "/piece=-?[0-9]+/[^/]+$", "")
+
+
+def file_groups(splits: DataFrame, count: int, seed: int) -> list[DataFrame]:
+    """Deal whole files into groups; reading a group opens its own files only."""
+    group = hash_slot(count, _whole_file(), F.lit(seed))
+    return [splits.where(group == number) for number in range(count)]
 
 
 def with_splits(text: DataFrame) -> DataFrame:
@@ -93,16 +122,20 @@ def _split_ranges(index: DataFrame, root: str) -> DataFrame:
         F.max("last_id").alias("last_id"), F.sum("n_lines").alias("n_lines")
     )
     so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("piece", *_SPLIT))
-    return name_files(totals, root).withColumn("last_no", so_far).drop("piece")
+    return name_files(totals, root).withColumn("last_no", so_far)
 
 
 def _numbered(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     within_split = F.expr("last_id - row_id BETWEEN 0 AND n_lines - 1")
     complaint = "the text files were split differently in their second pass"
+    line = F.col("line_text")
+    decoded = F.unbase64(F.substr(line, F.lit(2))).cast("string")
+    verbatim = F.when(F.isnotnull("piece") & line.startswith(_ESCAPE), decoded).otherwise(line)
     return (
         rows.select(*_SPLIT, "row_id", "line_text")
         .join(ranges, _SPLIT, "left")
         .where(F.assert_true(within_split, complaint).isNull())
+        .withColumn("line_text", verbatim)
         .selectExpr("file_name", "last_no - (last_id - row_id) AS line_no", "line_text")
     )
 
@@ -124,9 +157,15 @@ def numbered_lines(splits: DataFrame, root: str, mark: Column) -> Iterator[Numbe
             ),
             n_marked=F.count("row_id"),
             marked_bytes=F.expr("coalesce(sum(octet_length(path || line_text)), 0)"),
+            several_files=F.min(_whole_file()) < F.max(_whole_file()),
         )
         entries = gathered_if_tiny(index)
-        ranges = broadcast_if_small(index.narrowed(_split_ranges(entries, root)))
-        marked = _numbered(entries.where("row_id IS NOT NULL"), ranges)
+        ranges = index.narrowed(_split_ranges(entries, root))
+        lines, marked = (
+            _numbered(rows, broadcast_if_small(ranges))
+            for rows in (raw, entries.where("row_id IS NOT NULL"))
+        )
+        budget = setting(splits.sparkSession, BROADCAST_BYTES)
+        groups = math.ceil(ranges.size_bytes / budget) if budget and index.facts["several_files"] else 1
         size = index.facts["n_marked"], index.facts["marked_bytes"]
-        yield NumberedLines(_numbered(raw, ranges), Sized(marked, *size))
+        yield NumberedLines(lines, Sized(marked, *size), groups)

@@ -6,6 +6,7 @@ field that contains the column's name; columns that it does not name stay where
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from ticklab.functions.columns import evaluated_once
 from ticklab.functions.numeric import is_finite
 from ticklab.operators.series import carry_forward
 from ticklab.operators.skew import fits_broadcast, gathered_if_tiny
-from ticklab.sources.lines import numbered_lines, with_splits
+from ticklab.sources.lines import file_groups, numbered_lines, with_splits
 from ticklab.storage.scratch import Sized, stage
 
 # The columns of a trade: their names in headers, and their positions before any header.
@@ -30,8 +31,8 @@ DEFAULT_POSITIONS = {"symbol_pos": 0, "moment_pos": 2, "id_pos": 3, "price_pos":
 POSITIONS = tuple(HEADER_NAMES)
 TRADE_COLUMNS = ("symbol", "moment", "deal_id", "price")
 
-# The broadcast lookup compares a line with each layout of its file, so it is used up to this many.
-_STRETCHES_PER_FILE = 128
+# Up to this many changes of layout, a line is simply compared with all those of its file.
+_FEW_STRETCHES = 128
 
 
 @dataclass(frozen=True)
@@ -73,27 +74,41 @@ def _stretches(headers: DataFrame) -> DataFrame:
     )
 
 
-def _few_per_file(stretches: Sized) -> bool:
-    if stretches.rows <= _STRETCHES_PER_FILE:
-        return True
-    counts = stretches.frame.groupBy("header_file").count()
-    return counts.where(F.col("count") > _STRETCHES_PER_FILE).isEmpty()
+def _looked_up(lines: DataFrame, stretches: Sized) -> DataFrame:
+    """Join each line to the broadcast stretch that it lies in.
+
+    With many stretches, a file is cut into as many blocks of lines, and a line is compared only with
+    those that reach into its block. That is two on average, however the headers crowd.
+    """
+    applies = F.expr(
+        "file_name = header_file AND line_no >= header_no"
+        " AND (next_no IS NULL OR line_no < next_no)"
+    )
+    if stretches.rows <= _FEW_STRETCHES:
+        return lines.join(F.broadcast(stretches.frame), applies, "left")
+
+    def block(line_no: str) -> Column:
+        return F.expr(f"least({line_no} div span, last_block)")
+
+    files = stretches.frame.groupBy("header_file").agg(
+        F.expr("max(abs(header_no)) div count(1) + 1 AS span"), F.count("*").alias("last_block")
+    )
+    reached = F.explode(F.sequence(block("header_no"), block("next_no")))
+    by_block = stretches.frame.join(files, "header_file").select(*stretches.frame.columns, reached)
+    spanned = lines.join(F.broadcast(files.toDF("file_name", "span", "last_block")), "file_name", "left")
+    return spanned.join(F.broadcast(by_block), applies & (block("line_no") == F.col("col")), "left")
 
 
 def with_layout(lines: DataFrame, headers: Sized | None = None) -> DataFrame:
     """Add the column ``POSITIONS`` in force at each line.
 
-    ``headers`` are the lines that name columns, if the caller has found them already. Few changes
-    of layout are broadcast and the lines stay where they are; many are filled forward by a shuffle.
+    ``headers`` are the lines that name columns, if the caller has found them already. They are
+    broadcast and the lines stay where they are, unless the headers alone exceed the budget.
     """
     headers = headers or stage(lines.where(_names_columns()))
     stretches = headers.narrowed(_stretches(gathered_if_tiny(headers)))
-    if fits_broadcast(stretches) and _few_per_file(stretches):
-        applies = F.expr(
-            "file_name = header_file AND line_no >= header_no"
-            " AND (next_no IS NULL OR line_no < next_no)"
-        )
-        placed = lines.join(F.broadcast(stretches.frame), applies, "left")
+    if fits_broadcast(stretches):
+        placed = _looked_up(lines, stretches)
     else:
         named = lines.withColumns(_positions_named())
         placed = carry_forward(named, ["file_name"], "line_no", POSITIONS)
@@ -166,14 +181,24 @@ def parse_files(
     The text is parsed now and once; trades and rejects are then read from a typed scratch table.
     ``condense`` may aggregate the trades on their way there. It must group by the column
     ``reject``, which is null for trades and carries the malformed lines past it.
+
+    The files are worked through in groups whose index of splits and headers can be broadcast, so
+    their text crosses no shuffle however many there are.
     """
     trade = is_trade()
     kept = is_malformed() | (trade if wanted is None else trade & wanted)
     reject = F.when(~trade, _reject()).alias("reject")
-    with numbered_lines(splits, root, _names_columns()) as numbered:
-        parsed = parse_lines(numbered.lines, numbered.marked)
-        rows = parsed.where(kept).select("file_name", *TRADE_COLUMNS, reject)
-        stored = stage(condense(rows) if condense else rows).frame
+
+    def parse(group: DataFrame, depth: int = 0) -> DataFrame:
+        with numbered_lines(group, root, _names_columns()) as numbered:
+            if numbered.groups == 1:
+                parsed = parse_lines(numbered.lines, numbered.marked)
+                rows = parsed.where(kept).select("file_name", *TRADE_COLUMNS, reject)
+                return stage(condense(rows) if condense else rows).frame
+        smaller = file_groups(group, numbered.groups + 1, depth)
+        return reduce(DataFrame.unionByName, (parse(files, depth + 1) for files in smaller))
+
+    stored = parse(splits)
     rejects = stored.where("reject.reason IS NOT NULL").select("reject.*")
     return Tape(stored.where("reject.reason IS NULL").drop("reject"), rejects)
 
