@@ -1,12 +1,13 @@
 """What the matrix jobs write. The malformed lines are made up for the tests."""
 
+import re
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import approx_rows, frame, read_lines, rows, to_cells, write_lines
+from tests.support import approx_rows, frame, read_lines, rows, to_cells, write_lines, written_plans
 from ticklab.jobs import matrices
 from ticklab.jobs.completion import complete
 from ticklab.sources.archive import restore_matrices
@@ -34,6 +35,16 @@ def test_dense_and_sparse_folders_give_the_same_lines(spark, tmp_path, inner, gr
     assert result.rejected == 3 and reasons == [("malformed",), ("out_of_range",), ("wrong_tag",)]
 
 
+@pytest.mark.parametrize(("groups", "tasks"), [(1, "3"), (4, "16")])
+def test_partitions_and_groups_size_the_sparse_product_without_copies(spark, tmp_path, groups, tasks):
+    a, b = folder(tmp_path / "a", "9 9", "A 0 0 1"), folder(tmp_path / "b", "9 9", "B 0 0 1")
+    with written_plans() as plans:
+        matrices.multiply(spark, a, b, f"{tmp_path}/c", groups=groups, partitions=3)
+    (summing,) = (text for plan in plans if "left_v" in (text := plan.toString()))
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", summing) == [tasks]
+    assert "Generate" not in summing
+
+
 def test_tags_and_the_value_format_are_parameters(spark, tmp_path):
     x, y = folder(tmp_path / "x", "1 1", "X 0 0 3"), folder(tmp_path / "y", "1 1", "Y 0 0 50")
     matrices.multiply(spark, x, y, f"{tmp_path}/z", tags="XYZ", value_format="%.1e")

@@ -1,5 +1,7 @@
 """What the tape jobs write. The malformed lines are made up for the tests."""
 
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +16,7 @@ from tests.support import (
     rows,
     stopping_at_commit,
     write_lines,
+    written_plans,
 )
 from ticklab.jobs import runs, tape
 from ticklab.operators.selection import Selection
@@ -43,6 +46,23 @@ def test_candle_lines_are_rounded_and_written_per_symbol(spark, tmp_path, paths,
     assert read_lines(unsafe) == ["../Ä,20110111100000000,2.0,2.0,2.0,2.0"]
 
 
+@pytest.mark.parametrize(
+    ("job", "widths"),
+    [
+        (tape.build_session_candles, 5),
+        (tape.build_multi_width_candles, (5, 10)),
+        (tape.correlate_returns, (5, 10)),
+    ],
+)
+def test_the_partition_count_is_that_of_the_aggregation(spark, tmp_path, paths, job, widths):
+    write_lines(tmp_path / "in/a.csv", [line("SRZ1", 0, 1)])
+    with written_plans() as plans:
+        job(spark, *paths, widths, partitions=3)
+    text = "".join(plan.toString() for plan in plans)
+    assert set(re.findall(r"hashpartitioning\((?:_grouping|start_ms).*, (\d+)\), ENSURE", text)) == {"3"}
+    assert spark.conf.get("spark.sql.shuffle.partitions") != "3"
+
+
 def test_widths_need_not_be_multiples_of_each_other(spark, tmp_path, paths):
     write_lines(tmp_path / "in/a.csv", [line("SRZ1", ms, ms) for ms in range(12)])
     bars = tape.build_multi_width_candles(spark, *paths, (4, 6), partitions=2).output

@@ -52,7 +52,7 @@ def add_widths(command: argparse.ArgumentParser, default: tuple[int, ...]) -> No
 
 def add_partitions(command: argparse.ArgumentParser) -> None:
     """``--partitions``."""
-    command.add_argument("--partitions", type=int, help="number of tasks that write the result")
+    command.add_argument("--partitions", type=int, help="number of tasks that reduce and write")
 
 
 def add_selection(command: argparse.ArgumentParser, defaults: Selection) -> None:

@@ -1,11 +1,14 @@
 """Jobs on matrix folders. Each keeps the lines that it cannot use in ``<output>/rejects``."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklab.jobs.result import JobResult
 from ticklab.matrix import blocked, product
 from ticklab.matrix.cells import transpose
+from ticklab.session import reducing_in
 from ticklab.sinks.layout import write_table
 from ticklab.sinks.matrix_text import check_value_format, read_cell_lines, write_matrix
 from ticklab.sources.matrix_text import Shape, read_folders, read_matrix, read_shape
@@ -15,6 +18,8 @@ from ticklab.storage.scratch import Staged, stage
 DENSE_SHARE = 0.1
 """Matrices that are both at least this full are multiplied in dense tiles."""
 
+_IS_NONZERO_CELL = "kind = 'cell' AND v <> 0"
+
 
 def _screen(parsed: DataFrame, *keys: str) -> Staged:
     """Parse once: each position's greatest value, and each distinct unusable line, with counts."""
@@ -26,11 +31,12 @@ def _screen(parsed: DataFrame, *keys: str) -> Staged:
         .groupBy(*keys, "kind", *place, *origin)
         .agg(F.max("v").alias("v"), F.count("*").alias("n_lines"))
     )
-    return stage(grouped, rejected=F.expr("coalesce(sum(IF(kind = 'cell', 0, n_lines)), 0)"))
+    rejected = F.expr("coalesce(sum(IF(kind = 'cell', 0, n_lines)), 0)")
+    return stage(grouped, rejected=rejected, n_cells=F.count_if(F.expr(_IS_NONZERO_CELL)))
 
 
 def _cells(screened: Staged) -> DataFrame:
-    return screened.frame.where("kind = 'cell' AND v <> 0")
+    return screened.frame.where(_IS_NONZERO_CELL)
 
 
 def _rejects(screened: Staged, *keys: str) -> DataFrame:
@@ -43,6 +49,14 @@ def _check_apart(spark: SparkSession, output: str, *sources: str) -> None:
         raise ValueError(f"{output} is also an input of the job")
 
 
+def _product(a: Staged, b: Staged, shapes: tuple[Shape, Shape], groups: int) -> DataFrame:
+    a_cells, b_cells = (_cells(side).select("i", "j", "v") for side in (a, b))
+    shares = (side.facts["n_cells"] / math.prod(shape) for side, shape in zip((a, b), shapes))
+    if min(shares) >= DENSE_SHARE:
+        return blocked.dense_product(blocked.Operands.of(a_cells, b_cells), groups).where("v <> 0")
+    return product.multiply(a_cells, b.narrowed(b_cells), groups)
+
+
 def multiply(
     spark: SparkSession,
     left: str,
@@ -56,8 +70,8 @@ def multiply(
     """Multiply two matrix folders into a third.
 
     ``tags`` holds one character for each of the three matrices. ``groups`` is the least number of
-    blocks per side and ``partitions`` the number of output files; neither changes the cells. The
-    result has each cell's unrounded ``v`` and its ``cell_line`` as read back.
+    blocks per side and ``partitions`` the number of tasks that sum and write the product; neither
+    changes the cells. The result has each cell's unrounded ``v`` and its ``cell_line`` as read back.
     """
     if len(tags) != 3:
         raise ValueError(f"tags must be three characters, not {tags!r}")
@@ -70,13 +84,8 @@ def multiply(
 
     a = _screen(read_matrix(spark, left, left_shape, tags[0]))
     b = _screen(read_matrix(spark, right, right_shape, tags[1]))
-    a_cells, b_cells = (_cells(side).select("i", "j", "v") for side in (a, b))
-    sides = ((a, left_shape), (b, right_shape))
-    if all(side.rows >= DENSE_SHARE * shape.rows * shape.columns for side, shape in sides):
-        dense = blocked.dense_product(blocked.Operands.of(a_cells, b_cells), groups)
-        cells = stage(dense.where("v <> 0")).frame
-    else:
-        cells = stage(product.multiply(a_cells, b.narrowed(b_cells), groups)).frame
+    with reducing_in(spark, partitions):
+        cells = stage(_product(a, b, (left_shape, right_shape), groups)).frame
 
     shape = Shape(left_shape.rows, right_shape.columns)
     write_table(_rejects(a).unionByName(_rejects(b)), f"{output}/rejects")

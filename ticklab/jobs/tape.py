@@ -1,6 +1,7 @@
 """Jobs on tape files. Each keeps the input that it cannot use in ``<output>/rejects``.
 
-``partitions`` is the number of tasks that write the result; it never changes the rows.
+``partitions`` is the number of tasks that aggregate the trades and that write the result. It never
+changes the rows.
 """
 
 import math
@@ -20,9 +21,10 @@ from ticklab.operators.candles import at_widths, candle_states, checked_widths,
 from ticklab.operators.pairs import PAIR, align, pairs_named
 from ticklab.operators.selection import OPENING_PAIR, WHOLE_MARKET, Selection
 from ticklab.operators.trades import usable
+from ticklab.session import reducing_in
 from ticklab.sinks.candle_text import read_candle_lines, write_candles
 from ticklab.sinks.correlation import write_correlations
-from ticklab.sinks.layout import deal_out, write_quarantine, write_table
+from ticklab.sinks.layout import write_quarantine, write_table
 from ticklab.sinks.tape import is_writable, write_tape
 from ticklab.sources import tape
 from ticklab.sources.lines import name_files, read_text
@@ -67,7 +69,8 @@ def build_session_candles(
     The result holds the lines as read back.
     """
     splits, grid = tape.tape_files(spark, source), selection.grid("session")
-    states, rejects = parse_to_candles(splits, source, selection, [width_ms], grid)
+    with reducing_in(spark, partitions):
+        states, rejects = parse_to_candles(splits, source, selection, [width_ms], grid)
     rejected = write_quarantine(rejects, f"{output}/rejects")
     write_candles(finish(states, grid), f"{output}/candles", partitions)
     return JobResult(read_candle_lines(spark, f"{output}/candles"), rejected)
@@ -83,12 +86,12 @@ def build_multi_width_candles(
 ) -> JobResult:
     """Write candles of several widths, on one grid across days, to ``<output>/candles``."""
     splits, grid = tape.tape_files(spark, source), selection.grid("global")
-    states, rejects = parse_to_candles(splits, source, selection, widths_ms, grid)
-    rejected = write_quarantine(rejects, f"{output}/rejects")
-    bars = finish(states, grid).drop("session_date")
-    if partitions is not None:
-        bars = deal_out(bars, partitions, "symbol", "width_ms", "bucket")
-    return JobResult(write_table(bars, f"{output}/candles"), rejected)
+    with reducing_in(spark, partitions):
+        states, rejects = parse_to_candles(splits, source, selection, widths_ms, grid)
+        rejected = write_quarantine(rejects, f"{output}/rejects")
+        bars = finish(states, grid).drop("session_date")
+        bars = bars.coalesce(partitions) if partitions else bars
+        return JobResult(write_table(bars, f"{output}/candles"), rejected)
 
 
 def _correlate_all(
@@ -123,10 +126,11 @@ def correlate_returns(
     if selection.symbols is None:
         raise ValueError("the correlation job needs a list of symbols")
     splits, grid = tape.tape_files(spark, source), selection.grid("global")
-    states, rejects = parse_to_candles(splits, source, selection, widths_ms, grid)
+    with reducing_in(spark, partitions):
+        states, rejects = parse_to_candles(splits, source, selection, widths_ms, grid)
+        closes, widths = closes_of(states, grid), checked_widths(widths_ms)
+        result = stage(_correlate_all(closes, selection.symbols, widths, shifts)).frame
     rejected = write_quarantine(rejects, f"{output}/rejects")
-    closes, widths = closes_of(states, grid), checked_widths(widths_ms)
-    result = stage(_correlate_all(closes, selection.symbols, widths, shifts)).frame
     write_correlations(result, output, partitions)
     return JobResult(result, rejected)
 

@@ -7,9 +7,7 @@ shuffled, and inner indexes with too many terms for one task are split.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticklab.functions.columns import each_below
-from ticklab.functions.hashing import hash_slot
-from ticklab.operators.skew import balanced_join, fits_broadcast, spread
+from ticklab.operators.skew import balanced_join, fits_broadcast, spread, tasks_for
 from ticklab.storage.scratch import Sized, sized, stage
 
 _LEFT = ("i", "j AS k", "v AS left_v")
@@ -28,23 +26,19 @@ def check_groups(groups: int) -> None:
 
 def join_terms(left: DataFrame, right: Sized, groups: int = 1) -> DataFrame:
     """Join cells ``(i, k)`` with cells ``(k, j)``, giving one row per multiplication."""
-    grid = []
-    if groups > 1:
-        left = left.withColumns({"r": hash_slot(groups, "i"), "c": each_below(groups)})
-        copies = right.frame.withColumns({"r": each_below(groups), "c": hash_slot(groups, "j")})
-        right, grid = right.repeated(copies, groups), ["r", "c"]
     if fits_broadcast(right):
         # A row has at most one term per right-hand cell, so whole rows fit a task and their terms
         # are summed where they arise.
-        left = spread(left.join(F.broadcast(right.frame.select("k")), "k", "semi"), "i", *grid)
-    return balanced_join(left, right, ["k", *grid])
+        matched = left.join(F.broadcast(right.frame.select("k")), "k", "semi")
+        left = spread(matched, "i", tasks=max(groups**2, tasks_for(matched)))
+    return balanced_join(left, right, ["k"], least_tasks=groups**2)
 
 
 def multiply(a: DataFrame, b: DataFrame | Sized, groups: int = 1) -> DataFrame:
     """The nonzero cells of ``a`` times ``b``.
 
-    With ``groups`` above one, the work of every inner index is cut into a grid of that many groups
-    per side. The result is the same, and hot indexes are split in any case.
+    The terms are spread over at least as many tasks as a grid of ``groups`` per side has blocks. No
+    cell is copied for that, and hot indexes are split in any case.
     """
     check_groups(groups)
     terms = join_terms(a.selectExpr(*_LEFT), sized(b).select(*_RIGHT), groups)

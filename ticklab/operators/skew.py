@@ -4,6 +4,7 @@ Adaptive execution splits partitions by their input bytes. It cannot see that a
 thousand rows on each side produces ten billion, so hot keys are measured and salted here.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZTy
 
 from ticklab.functions.columns import each_below
 from ticklab.functions.hashing import hash_slot
-from ticklab.storage.scratch import Sized, sized, stage
+from ticklab.session import COALESCING
+from ticklab.storage.scratch import Sized, Staged, sized, stage
 
 BROADCAST_BYTES = "spark.ticklab.broadcastBytes"
 """Session setting: the largest measured size at which a side of a join is broadcast."""
@@ -20,7 +22,15 @@ BROADCAST_BYTES = "spark.ticklab.broadcastBytes"
 TASK_ROWS = "spark.ticklab.taskRows"
 """Session setting: how many joined rows one key may give before it is split over tasks."""
 
-_DEFAULTS = {BROADCAST_BYTES: 128 << 20, TASK_ROWS: 2_000_000}
+TASK_BYTES = "spark.ticklab.taskBytes"
+"""Session setting: for how many bytes of stored input a costly step gets one more task."""
+
+_DEFAULTS = {BROADCAST_BYTES: 128 << 20, TASK_ROWS: 2_000_000, TASK_BYTES: 128 << 20}
+
+_LEAST_TASK_BYTES = 16 << 10
+
+# Catalyst's estimate for a source that does not know its size.
+_UNKNOWN_BYTES = 2**63 - 1
 
 SALTS = ("left_salt", "right_salt")
 
@@ -43,12 +53,30 @@ def task_count(spark: SparkSession) -> int:
     return int(chosen or spark.sparkContext.defaultParallelism)
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition over all tasks, for steps whose work far exceeds their input bytes.
+def _input_bytes(frame: DataFrame) -> int:
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
+
+
+def tasks_for(*frames: DataFrame) -> int:
+    """How many tasks a costly step on these frames gets, by the size of the tables that they read.
+
+    A little input already gets all cores, and a large one as many tasks as keep each of them small.
+    The session's count stands if that size is not known or adaptive coalescing is turned off.
+    """
+    spark, size = frames[0].sparkSession, sum(map(_input_bytes, frames))
+    if size >= _UNKNOWN_BYTES or spark.conf.get(COALESCING) != "true":
+        return task_count(spark)
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _LEAST_TASK_BYTES))
+    return max(1, busy_cores, math.ceil(size / setting(spark, TASK_BYTES)))
+
+
+def spread(frame: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
+    """Hash-partition for a step whose work far exceeds its input bytes, by default ``tasks_for`` it.
 
     Naming the partition count keeps adaptive execution from merging the small partitions.
     """
-    return frame.repartition(task_count(frame.sparkSession), *keys)
+    return frame.repartition(tasks or tasks_for(frame), *keys)
 
 
 def fits_broadcast(side: Sized) -> bool:
@@ -66,7 +94,7 @@ def gathered_if_tiny(lookup: Sized) -> DataFrame:
     return lookup.frame.coalesce(1) if lookup.rows <= _TINY_ROWS else lookup.frame
 
 
-def hot_keys(counts: DataFrame, keys: Sequence[str], split_right: bool) -> Sized:
+def hot_keys(counts: DataFrame, keys: Sequence[str], split_right: bool) -> Staged:
     """Into how many parts to cut each side of the keys that are too heavy for one task.
 
     ``counts`` has ``n_left`` and ``n_right`` per key. The result has ``left_parts`` and
@@ -82,7 +110,8 @@ def hot_keys(counts: DataFrame, keys: Sequence[str], split_right: bool) -> Sized
     right_parts = F.ceil(parts / left_parts).cast("int")
     heaviest = counts.where(work > task_rows).orderBy(work.desc(), *keys).limit(_SALTED_KEYS)
     return stage(
-        heaviest.select(*keys, left_parts.alias("left_parts"), right_parts.alias("right_parts"))
+        heaviest.select(*keys, left_parts.alias("left_parts"), right_parts.alias("right_parts")),
+        most_parts=F.max(F.col("left_parts") * F.col("right_parts")),
     )
 
 
@@ -114,22 +143,26 @@ def key_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame | Sized, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame | Sized,
+    keys: Sequence[str],
+    how: str = "inner",
+    least_tasks: int = 1,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which no task gets a hot key whole.
 
-    ``right`` is measured, and broadcast if it fits. Otherwise both sides are shuffled and each hot
-    key is cut into a grid of parts.
+    ``right`` is measured, and broadcast if it fits. Otherwise both sides are shuffled, over
+    ``least_tasks`` or more, and each hot key is cut into a grid of parts.
     """
     right, keys = sized(right), list(keys)
     if fits_broadcast(right):
         return left.join(F.broadcast(right.frame), keys, how)
 
     hot = hot_keys(key_counts(left, right.frame, keys), keys, split_right=how == "inner")
-    if not hot.rows:
-        return spread(left, *keys).join(spread(right.frame, *keys).hint("merge"), keys, how)
-
-    on = [*keys, *SALTS]
-    left_parts = spread(salted(left, hot, keys, "left"), *on)
-    right_parts = spread(salted(right.frame, hot, keys, "right"), *on)
-    return left_parts.join(right_parts.hint("merge"), on, how).drop(*SALTS)
+    tasks = max(least_tasks, tasks_for(left, right.frame), hot.facts["most_parts"] or 0)
+    sides = {"left": left, "right": right.frame}
+    if hot.rows:
+        sides = {name: salted(side, hot, keys, name) for name, side in sides.items()}
+        keys += SALTS
+    left_parts, right_parts = (spread(side, *keys, tasks=tasks) for side in sides.values())
+    return left_parts.join(right_parts.hint("merge"), keys, how).drop(*SALTS)

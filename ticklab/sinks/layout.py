@@ -4,17 +4,17 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from ticklab.operators.skew import task_count
+from ticklab.operators.skew import spread
 from ticklab.storage.scratch import observed
 
 log = logging.getLogger(__name__)
 
 
 def deal_out(frame: DataFrame, partitions: int | None, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over the given number of tasks, by default the session's."""
+    """Partition by ``keys`` over the given number of tasks, by default as the data needs."""
     if partitions is not None and partitions < 1:
         raise ValueError(f"the partition count must be at least 1, not {partitions}")
-    return frame.repartition(partitions or task_count(frame.sparkSession), *keys)
+    return spread(frame, *keys, tasks=partitions)
 
 
 def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
