@@ -1,4 +1,4 @@
-"""The tokenization automaton against plain merging, and the codec against the tokenizers library."""
+"""The automaton against plain merging, and the codec against the tokenizers library."""
 
 import itertools
 import random

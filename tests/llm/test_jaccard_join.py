@@ -47,7 +47,7 @@ def test_groups_are_the_components_of_all_links(spark, texts, either_size):
 def test_no_link_between_different_sets_is_lost(spark, texts, width, percent):
     every = links(texts, width, percent)
     original = least_reachable(texts, (pair for pair, jaccard in every.items() if jaccard == 1))
-    expected = [(a, b, j) for (a, b), j in every.items() if original[a] == a and original[b] in (a, b)]
+    expected = [(a, b, every[a, b]) for a, b in every if original[a] == a and original[b] in (a, b)]
     found = jaccard_join.similar_pairs(documents(spark, texts.items()), Similarity(width, percent))
     assert rows(found) == approx_rows(expected)
 
@@ -79,7 +79,7 @@ def test_the_suffix_filter_never_rejects_a_sufficient_overlap(x, y):
 
 def test_tokens_carry_the_number_of_texts_that_share_them(spark):
     def numbers(texts):
-        pairs = [(n, int(word)) for n, text in enumerate(texts.to_pylist()) for word in text.split()]
+        pairs = [(n, int(w)) for n, text in enumerate(texts.to_pylist()) for w in text.split()]
         text, number = np.array(pairs).T
         return text, number.astype(np.uint64) << (64 - HASH_BITS)
 

@@ -53,7 +53,8 @@ def test_recall_without_any_structure(spark):
 
 def test_queries_among_clusters_visit_few_cells(spark, monkeypatch):
     chance, visit, visits = np.random.default_rng(2), neighbours._visit, []
-    vectors = chance.normal(size=(41, 32))[np.arange(4000) % 41] + chance.normal(0, 0.03, (4000, 32))
+    centres = chance.normal(size=(41, 32))
+    vectors = centres[np.arange(4000) % 41] + chance.normal(0, 0.03, (4000, 32))
 
     def counting(queries, *arguments):
         visits.append(queries.count())

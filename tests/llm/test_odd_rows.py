@@ -42,7 +42,8 @@ CLASHING = (
 
 
 def _scored(docs):
-    labels = frame(docs.sparkSession, [(1, 1), (2, 0), (None, 1), (3, None)], "doc_id long, quality int")
+    marks = [(1, 1), (2, 0), (None, 1), (3, None)]
+    labels = frame(docs.sparkSession, marks, "doc_id long, quality int")
     return quality_classifier.score(measure(docs), quality_classifier.train(measure(docs), labels))
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, words
-from tests.support import frame, rows
+from tests.support import rows
 from ticklab.llm import additive_model, quality_classifier, quality_rules
 from ticklab.llm.additive_model import Boosting
 from ticklab.llm.measurements import measure
@@ -29,7 +29,7 @@ def counted(text: str) -> tuple:
 
 def test_measurements_match_their_definitions(spark):
     chance = random.Random(0)
-    pieces = ["a", "b", "é", "😀", "#", "<", " ", " ", "\n", "\n", "\t", "\r", "\x0b", "\xa0", "\x1c"]
+    pieces = "abé😀#<  \n\n\t\r\x0b\xa0\x1c"
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 90))) for _ in range(400)]
     texts += ["a a a a", "a a a", "x y z x y z", "a\na\n\n \n \na\r\n"]
     columns = "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"

@@ -22,7 +22,7 @@ def folder():
 
 @pytest.fixture(scope="module")
 def docs(folder):
-    texts, labels = (pd.read_parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    texts, labels = (pd.read_parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
     return texts.merge(labels, how="left").set_index("doc_id").sort_index()
 
 
@@ -67,7 +67,8 @@ def test_held_out_quality_and_language(spark, folder, docs):
 
 
 def test_held_out_labels_change_no_result(spark, folder, docs, tmp_path):
-    scores, languages = queries.quality_scores(spark, folder), queries.document_languages(spark, folder)
+    scores = queries.quality_scores(spark, folder)
+    languages = queries.document_languages(spark, folder)
     changed = docs.assign(
         quality=docs.quality.mask(by_id(scores).held_out, 1 - docs.quality),
         lang=docs.lang.mask(by_id(languages).held_out, "xx"),

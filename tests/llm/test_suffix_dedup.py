@@ -50,7 +50,8 @@ def test_a_text_far_larger_than_the_memory_that_its_sort_takes(tmp_path):
 
 
 def test_every_window_lies_in_one_fragment_and_equal_windows_share_an_anchor():
-    texts = [(prose(n, n) + prose(40, 0) + "ab" * n).encode() for n in range(0, 150, 3)] + [b"", b"x"]
+    texts = [(prose(n, n) + prose(40, 0) + "ab" * n).encode() for n in range(0, 150, 3)]
+    texts += [b"", b"x"]
     data, anchors = b"".join(texts * 3), {}
     offsets = ragged.offsets_for(np.array([len(text) for text in texts * 3]))
     cut = fragments.cut(np.frombuffer(data, np.uint8), offsets, 50)
@@ -62,7 +63,7 @@ def test_every_window_lies_in_one_fragment_and_equal_windows_share_an_anchor():
 
 @pytest.fixture(scope="module")
 def texts():
-    """Copies, clippings of all lengths around the window, periodic runs and repeats within a text."""
+    """Copies, clippings of lengths around the window, periodic runs and repeats within a text."""
     chance, source = random.Random(0), prose(150, 0)
 
     def clipping():
@@ -70,7 +71,8 @@ def texts():
         return source[at : at + chance.choice([20, 44, 47, 50, 53, 120])]
 
     found = [clipping() + prose(n % 4, n) + clipping() for n in range(250)]
-    found += [source, source, "a" * 49, "a" * 50, "a" * 400, "ab" * 90, "ba" * 25, prose(30, 777) * 2]
+    found += [source, source, "a" * 49, "a" * 50, "a" * 400, "ab" * 90, "ba" * 25]
+    found.append(prose(30, 777) * 2)
     chance.shuffle(found)
     return dict(enumerate([*found, None, ""], start=-9))
 

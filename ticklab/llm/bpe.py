@@ -59,7 +59,8 @@ class Codec:
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._compile(description["model"])
         self._remembered: dict[str, bytes] = {}
-        self._drops_spaces = self._pieces(" a \t\n\v\f\rb ") == self._pieces("a") + self._pieces("b")
+        unspaced = self._pieces("a") + self._pieces("b")
+        self._drops_spaces = self._pieces(" a \t\n\v\f\rb ") == unspaced
 
     def _compile(self, model: dict) -> None:
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""

@@ -1,6 +1,6 @@
 """Connected components by hooking and shortcutting (Liu and Tarjan, 2019).
 
-Every round is an aggregation and two joins, so no component is ever gathered in one place.
+Every step is an aggregation and two joins, so no component is ever gathered in one place.
 """
 
 from pyspark.sql import DataFrame
@@ -24,7 +24,8 @@ def components(edges: DataFrame) -> Staged:
     while links.facts["moved"]:
         parents = links.narrowed(links.frame.groupBy("node").agg(F.min("root").alias("parent")))
         above = parents.select("node AS root", "parent AS above")
-        joined = balanced_join(balanced_join(links.frame, parents, ["node"]), above, ["root"], "left")
+        joined = balanced_join(links.frame, parents, ["node"])
+        joined = balanced_join(joined, above, ["root"], "left")
         # The edge to a node's parent moves up to the grandparent; any other joins the two parents.
         lifted = joined.selectExpr(
             "if(root = parent, node, parent) AS a",

@@ -16,7 +16,7 @@ from ticklab.llm.frames import (
     wrapped,
 )
 
-_RESULT = "n_bytes bigint, n_removed bigint, spans array<struct<start:bigint,end:bigint>>, rest binary"
+_RESULT = "n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, rest binary"
 _MAX_CONTINUATION_BYTES = 3
 
 

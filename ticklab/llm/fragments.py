@@ -20,7 +20,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Fragments(NamedTuple):
-    """Per fragment: its text's number, its ``start`` among all bytes, its windows and its anchor."""
+    """Per fragment: its text's number, its ``start`` among all bytes, its windows and anchor."""
 
     text: np.ndarray
     start: np.ndarray

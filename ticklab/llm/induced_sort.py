@@ -66,7 +66,9 @@ class _Level:
             differs = self._windows[a[pending] + done] != self._windows[b[pending] + done]
             equal = differs.view(np.uint64).ravel() == 0
             common[pending] += np.where(equal, PADDING, differs.argmax(axis=1))
-            pending = pending[equal if enough is None else equal & (done + PADDING < enough[pending])]
+            if enough is not None:
+                equal &= done + PADDING < enough[pending]
+            pending = pending[equal]
         return common
 
     def _sources(
@@ -124,7 +126,9 @@ class _Level:
                 while len(tuples := queue.pop(lane, self.workspace.block_rows)):
                     yield tuples, np.full(len(tuples), queue is seeds)
 
-    def _left_neighbours(self, tuples: np.ndarray, seeded: np.ndarray, direction: int) -> np.ndarray:
+    def _left_neighbours(
+        self, tuples: np.ndarray, seeded: np.ndarray, direction: int
+    ) -> np.ndarray:
         """The tuples that these induce, sorted by symbol.
 
         Two that follow each other share one symbol more than the least common prefix between their
@@ -140,7 +144,7 @@ class _Level:
     def _scan(
         self, seed_blocks: Iterable[np.ndarray], direction: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The seeds and all that they induce, each with its prefix in common with the one before."""
+        """The seeds and all they induce, each with its prefix in common with the one before."""
         induced, seeds = self._queue(), self._queue()
         for block in seed_blocks:
             seeds.push(block)
@@ -222,7 +226,8 @@ def _reduced(level: _Level, valleys: np.ndarray, order: np.ndarray) -> _Level |
         lengths = valleys.take(numbers + 1, mode="clip") - starts + 1
         new = lengths[1:] != lengths[:-1]
         alike = np.flatnonzero(~new)
-        new[alike] = level.compare(starts[alike], starts[alike + 1], lengths[alike]) < lengths[alike]
+        common = level.compare(starts[alike], starts[alike + 1], lengths[alike])
+        new[alike] = common < lengths[alike]
         names[numbers[1:]] = np.cumsum(new) + (len(firsts.values) - 1)
         firsts.extend(low + np.flatnonzero(new))
     if len(firsts.values) == len(valleys):

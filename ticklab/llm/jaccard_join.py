@@ -11,6 +11,7 @@ ends the search for most documents before any pair is formed. Equal sets take pa
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from ticklab.llm.shared_hashes import shared_tokens
 from ticklab.operators.skew import balanced_join, broadcast_if_small
 from ticklab.storage.scratch import Sized, Staged
 
-# With at most this many open pairs per posting, trying them all costs less than another pivot round.
+# With at most this many open pairs per posting, trying them all costs less than another pivot pass.
 _FEW_PAIRS = 8
 
 
@@ -74,13 +75,13 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Join:
-    """The tables of one corpus: ``rows`` describes each document, ``sets`` each possible partner."""
+    """One corpus: ``rows`` describes each document, and ``sets`` those that may have a partner."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity) -> None:
         self.similarity, width, identity = similarity, similarity.width, list(row_key())
         texts = docs.select("doc_id", whole_text().alias("text")).withColumns(row_key())
         described = per_slice(
-            lambda some: shingles.describe_sets(some, width), "size bigint, digest binary", texts.text
+            partial(shingles.describe_sets, width=width), "size bigint, digest binary", texts.text
         )
         self.rows = settle(with_fields(texts, described).drop("text"))
         usable = self.rows.frame.where("doc_id IS NOT NULL AND size > 0")
@@ -91,7 +92,7 @@ class _Join:
         keyed = settle(distinct.withColumn("key", F.monotonically_increasing_id()), n=F.sum("size"))
         shared = shared_tokens(
             texts.join(broadcast_if_small(keyed.select(*identity, "key")), identity),
-            lambda some: shingles.shingle_hashes(some, width),
+            partial(shingles.shingle_hashes, width=width),
             keyed.facts["n"] or 0,
         )
         sets = shared.frame.join(broadcast_if_small(keyed.select("key", "doc_id", "size")), "key")
@@ -152,18 +153,19 @@ class _Join:
     def roots(self) -> Sized:
         """The components of all links, found without verifying pairs that are already connected.
 
-        In a round, the sets of each token meet only its pivot, the set that has it earliest. That
-        connects a group of near copies in linear time. When few pairs are left open, or a round no
+        In a pass, the sets of each token meet only its pivot, the set that has it earliest. That
+        connects a group of near copies in linear time. When few pairs are left open, or a pass no
         longer halves them, all the rest are tried.
         """
         postings, edges, roots = self.postings(), self.copies, None
         verdicts: list[Staged] = []
-        pairs_before, last_round = math.inf, False
-        while not last_round and (tokens := _open_tokens(postings)).rows:
+        pairs_before, last_pass = math.inf, False
+        while not last_pass and (tokens := _open_tokens(postings)).rows:
             pairs, members = tokens.facts["pairs"], tokens.facts["members"]
-            last_round = bool(verdicts) and not _FEW_PAIRS * members < pairs <= pairs_before / 2
-            met = settle(skew_join(postings, tokens.frame.select("token", "other"), ["token"])).frame
-            if last_round:
+            last_pass = bool(verdicts) and not _FEW_PAIRS * members < pairs <= pairs_before / 2
+            pivots = tokens.frame.select("token", "other")
+            met = settle(skew_join(postings, pivots, ["token"])).frame
+            if last_pass:
                 candidates = self.all_candidates(met.drop("other"))
             else:
                 candidates = met.where("component <> other.component")

@@ -46,7 +46,7 @@ class KdTree:
         return node - self.n_leaves
 
     def leaves_within(self, point: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """The leaves that reach within ``radius`` of a point, nearest first, and their distances."""
+        """The leaves within ``radius`` of a point, nearest first, and their distances."""
         nodes, gaps = np.ones(1, int), np.zeros(1)
         for _ in range(self.depth):
             nodes = np.append(2 * nodes, 2 * nodes + 1)

@@ -59,7 +59,7 @@ class _Spellings:
         return scripts, table
 
     def grams(self) -> Iterator[np.ndarray]:
-        """Per order, the bucket of the n-gram at each character; ``_BUCKETS`` where there is none."""
+        """Per order, the bucket of the n-gram at each character, or ``_BUCKETS`` for none."""
         size = len(self.points)
         room = self.offsets[1:][self.word] - np.arange(size)
         points, hashes = np.pad(self.points, (0, _ORDERS)), np.ones(size, np.uint32)
@@ -180,7 +180,7 @@ def _spans(words: Words, chosen: np.ndarray, path: np.ndarray, names: pa.Array)
     text = ragged.owners(words.offsets)[chosen]
     bounds = ragged.runs(text, path)
     first, last = bounds[:-1], bounds[1:] - 1
-    places = (words.text_offsets[text[first]], words.starts[chosen[first]], words.ends[chosen[last]])
+    places = words.text_offsets[text[first]], words.starts[chosen[first]], words.ends[chosen[last]]
     origin, start, end = ragged.character_positions(words.data, np.stack(places))
     spans = ragged.to_structs(lang=names.take(path[first]), start=start - origin, end=end - origin)
     return ragged.to_lists(spans, np.searchsorted(chosen[first], words.offsets))

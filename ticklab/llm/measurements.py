@@ -97,6 +97,6 @@ def _measure(texts: pa.Array) -> pa.StructArray:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Add the ``MEASUREMENTS`` of each whole text, without a shuffle; all zero if it has no word."""
+    """Add the ``MEASUREMENTS`` of each whole text, without a shuffle; all zero without a word."""
     schema = ", ".join(f"{name} bigint" for name in MEASUREMENTS)
     return with_fields(docs, per_slice(_measure, schema, whole_text()))

@@ -38,7 +38,8 @@ def chi_square_quantile(chance: float, degrees: int) -> float:
 
     def below(value: float) -> float:
         shapes = (degrees / 2 + term for term in range(int(value) + 50))
-        return sum(math.exp(s * math.log(value / 2) - value / 2 - math.lgamma(s + 1)) for s in shapes)
+        logarithms = (s * math.log(value / 2) - value / 2 - math.lgamma(s + 1) for s in shapes)
+        return sum(map(math.exp, logarithms))
 
     low, high = 0.0, 4.0 * degrees + 100
     while high - low > 1e-9:
@@ -65,7 +66,7 @@ class Search:
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors as rows, scaled by powers of two so that no square overflows and no cosine changes."""
+    """Vectors as rows, scaled by powers of two: no square overflows and no cosine changes."""
     values = ragged.from_lists(vectors)[0].reshape(len(vectors), -1).astype(float)
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
@@ -106,7 +107,8 @@ class _Searcher:
         for vector, point, own, floor in zip(asked, self.project(asked), *details):
             best, cosines, length = np.zeros(0, int), np.zeros(0), np.linalg.norm(vector)
             for batch, frontier in index.nearest_first(point, self.radius(floor)):
-                exact = np.einsum("ij,j", vectors.take(batch, 0), vector) / (lengths[batch] * length)
+                products = np.einsum("ij,j", vectors.take(batch, 0), vector)
+                exact = products / (lengths[batch] * length)
                 if (good := (exact >= floor) & (numbers[batch] != own)).any():
                     best, cosines = np.append(best, batch[good]), np.append(cosines, exact[good])
                     order = np.lexsort((best, -cosines))[: self.k]
@@ -139,7 +141,7 @@ def _cells(index: Staged, searcher: _Searcher, search: Search) -> KdTree:
 
 
 def _visit(visits: DataFrame, index: DataFrame, searcher: _Searcher, search: Search) -> DataFrame:
-    """Search each ``cell`` for its queries, a bounded part of the rows and block of them at a time."""
+    """Search each ``cell`` for its queries, a part of its rows and a block of queries at a time."""
     visits = settle(visits).frame
 
     def shares(rows: DataFrame, size: int, name: str) -> DataFrame:
@@ -185,10 +187,12 @@ def nearest_neighbours(
     result = "query_id", "rank", "vec_id", "score"
     if not usable.rows:
         return _best(embeddings.sparkSession.createDataFrame([], _FOUND), 1).select(*result)
-    rows, searcher = usable.frame.where(F.size("embedding") == dimension), _Searcher(search, dimension)
+    rows = usable.frame.where(F.size("embedding") == dimension)
+    searcher = _Searcher(search, dimension)
     # Equal vectors tie, so only the first k, and one in place of the query, can be in a result.
     turn = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id", "row"))
-    distinct = settle(rows.withColumn("turn", turn).where(F.col("turn") <= search.k + 1).drop("turn"))
+    leading = rows.withColumn("turn", turn).where(F.col("turn") <= search.k + 1)
+    distinct = settle(leading.drop("turn"))
     tree = embeddings.sparkSession.sparkContext.broadcast(_cells(distinct, searcher, search))
 
     def own_cell(vectors: pa.ListArray) -> pa.Array:
@@ -199,7 +203,8 @@ def nearest_neighbours(
         return pa.array([tree.value.leaves_within(*query)[0] for query in zip(points, radii)])
 
     def placed(vectors: DataFrame) -> DataFrame:
-        return settle(vectors.withColumn("cell", per_slice(own_cell, "bigint", vectors.embedding))).frame
+        cell = per_slice(own_cell, "bigint", vectors.embedding)
+        return settle(vectors.withColumn("cell", cell)).frame
 
     index, queries = placed(distinct.frame), placed(rows.where(is_query))
     for table in (usable, distinct):

@@ -88,7 +88,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
+    """Each document's number of tokens, and digests of its ids and of their decoded text."""
     digested = tokenized(_table(spark, data_dir).select("doc_id", "text"))
     return digested.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
@@ -142,7 +142,7 @@ repeats AS (
                  unnest(w[2:-2]) AS b, unnest(w[3:]) AS c FROM split WHERE len(w) > 2)
     QUALIFY count(*) OVER (PARTITION BY row_no, a, b, c) > 1),
 covered AS (
-    SELECT row_no, count(DISTINCT place + step) AS n FROM repeats, range(3) s(step) GROUP BY row_no),
+    SELECT row_no, count(DISTINCT place + step) AS n FROM repeats, range(3) s(step) GROUP BY ALL),
 measured AS (
     SELECT doc_id, len(w) AS n_words, len(regexp_extract_all(t, '{WORD}?')) AS word_chars,
            len(regexp_extract_all(t, '[#*$%&|<>]')) AS n_symbols, len(lines) AS n_lines,
@@ -174,7 +174,7 @@ WITH RECURSIVE split AS (
           FROM documents)),
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(2, len(w) - 3))]) AS s
+           unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(2, len(w) - 3))]) s
     FROM split WHERE len(w) > 0),
 sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
 links AS MATERIALIZED (

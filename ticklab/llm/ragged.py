@@ -1,4 +1,4 @@
-"""Many short sequences as one flat numpy array, with ``offsets`` where each begins and the last ends."""
+"""Many sequences as one flat numpy array, with ``offsets`` where each begins and the last ends."""
 
 from collections.abc import Callable, Iterator
 

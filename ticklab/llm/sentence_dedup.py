@@ -64,7 +64,8 @@ def _spans(rows: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     lengths, text = np.diff(offsets), np.searchsorted(words.offsets, offsets[:-1], "right") - 1
 
     first = np.arange(len(text))
-    last = np.maximum(first + rule.sentences, offsets.searchsorted(offsets[:-1] + rule.min_words)) - 1
+    enough_words = offsets.searchsorted(offsets[:-1] + rule.min_words)
+    last = np.maximum(first + rule.sentences, enough_words) - 1
     run = first[last < text.searchsorted(text, "right")]
     lone = first[(lengths >= rule.lone_words) & (last > first)]
     first, last = np.append(run, lone), np.append(last[run], lone)
@@ -112,7 +113,7 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Remove from ``text`` each sentence in a span that a smaller id, or the text itself, had before.
+    """Remove from ``text`` each sentence in a span that a smaller id or the text itself had before.
 
     The added columns are those of ``excise``. Repeated rows take nothing from each other, and
     different texts under one id are ordered by a hash. A row without an id loses nothing and takes

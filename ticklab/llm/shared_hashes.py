@@ -47,7 +47,7 @@ def shortened(hashes: np.ndarray) -> np.ndarray:
 
 
 def tokens_for(hashes: np.ndarray | int, frequency: np.ndarray | int) -> np.ndarray:
-    """Short hashes with their frequency's logarithm in the top bits, so that rare ones sort first."""
+    """Short hashes with their frequency's logarithm in the top bits, so rare ones sort first."""
     return (3 * np.log2(frequency)).astype(np.int64) << HASH_BITS | hashes
 
 
@@ -210,7 +210,7 @@ def shared_tokens(texts: DataFrame, hasher: Hasher, expected_hashes: int) -> Sta
     known, totals, waiting = (
         replies.frame.where(F.col("kind") == kind) for kind in (_OCCURRENCES, _TOTALS, _WAITING)
     )
-    answered = skew_join(waiting.select("label", "keys"), totals.select("label", "tokens"), ["label"])
+    answered = skew_join(waiting.select("label", "keys"), totals.drop("kind", "keys"), ["label"])
     result = settle(
         answered.mapInArrow(partial(_answers, buckets=buckets), _REPLY_SCHEMA)
         .unionByName(known)

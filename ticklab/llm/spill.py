@@ -44,7 +44,8 @@ class Workspace:
 
     def zeros(self, dtype: type, *shape: int) -> np.ndarray:
         """A new array, mapped from a file if it is large."""
-        if self.folder is None or math.prod(shape) * np.dtype(dtype).itemsize <= self.resident_bytes:
+        size = math.prod(shape) * np.dtype(dtype).itemsize
+        if self.folder is None or size <= self.resident_bytes:
             return np.zeros(shape, dtype)
         with tempfile.TemporaryFile(dir=self.folder) as backing:
             return np.asarray(np.memmap(backing, dtype, "w+", shape=shape))
@@ -80,7 +81,7 @@ class BucketQueue:
     """
 
     def __init__(self, rows: np.ndarray, borders: np.ndarray, starts: np.ndarray) -> None:
-        """Lane ``i`` takes priorities from ``borders[i]`` on, and ``rows`` from ``starts[i]`` on."""
+        """Lane ``i`` has the priorities from ``borders[i]`` and the ``rows`` from ``starts[i]``."""
         self._rows, self._borders = rows, borders
         self._heads, self._tails = starts.copy(), starts.copy()
 

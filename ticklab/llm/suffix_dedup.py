@@ -54,7 +54,7 @@ def _single_windows(hot: Fragments, data: np.ndarray, window: int) -> Fragments:
 def _fragment_rows(
     rows: pa.RecordBatch, window: int, hot_documents: int
 ) -> Iterator[pa.RecordBatch]:
-    """The shared fragments of a slice; those that it has in an earlier document go as mere spans."""
+    """The shared fragments of a slice; those that it has under a smaller id go as mere spans."""
     key = np.column_stack([rows[name] for name in ("doc_id", "variant")])
     key, distinct = np.unique(key, axis=0, return_index=True)
     doc_id, variant = key.T
@@ -77,7 +77,8 @@ def _fragment_rows(
         return pa.record_batch([doc_id[text], variant[text], *columns], names)
 
     start = found.start - offsets[found.text]
-    yield batch(found.text, start, start + lengths, found.anchor.view(np.int64), content).filter(first)
+    anchor = found.anchor.view(np.int64)
+    yield batch(found.text, start, start + lengths, anchor, content).filter(first)
     text, start, end = merge_spans(found.text[~first], start[~first], (start + lengths)[~first])
     yield batch(text, start, end, doc_id[text], pa.nulls(len(text), pa.binary()))
 
@@ -125,7 +126,7 @@ def repeated_spans(
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, whole_characters: bool = True) -> DataFrame:
-    """Remove each byte of ``text`` that lies in ``window`` bytes which a smaller ``doc_id`` has too.
+    """Remove from ``text`` all runs of ``window`` bytes that a smaller ``doc_id`` has too.
 
     Texts are compared as UTF-8 and as they came in; no match runs from one text into the next. The
     added columns and ``whole_characters`` are those of ``excise``.

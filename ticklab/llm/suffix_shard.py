@@ -66,7 +66,8 @@ class _Shard:
         offsets.extend(np.zeros(1))
         for rows in self._fragment_blocks(len(anchor)):
             rivalled = (rows > 0) & (anchor[rows - 1] == anchor[rows])
-            rivalled |= (rows + 1 < len(anchor)) & (anchor.take(rows + 1, mode="clip") == anchor[rows])
+            following = anchor.take(rows + 1, mode="clip")
+            rivalled |= (rows + 1 < len(anchor)) & (following == anchor[rows])
             sizes = length[rows[rivalled]]
             symbols = self.data.values[ragged.ranges(offset[rows[rivalled]], sizes)]
             offsets.extend(np.cumsum((length[rows] + 1) * rivalled) + len(text.values))

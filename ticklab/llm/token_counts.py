@@ -140,7 +140,7 @@ def count_tokens(
     ``sections`` is an array of (name, start, end), in characters from 0 and without the end. They
     may overlap, leave gaps and come in any order; limits are clipped to the text, and null ones
     are 0. An entry has the section's ``name``, ``n_chars``, the ``n_tokens`` that ``rule`` gives it
-    and ``n_crossing``, the tokens that reach beyond it. With ``n_unassigned``, the tokens that touch
+    and ``n_crossing``, the tokens that reach beyond it. With ``n_unassigned``, those that touch
     no section, the entries add up to the text's tokens.
 
     A null text has no tokens and a null array no sections. The strings of special tokens are
