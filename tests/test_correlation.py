@@ -110,11 +110,13 @@ def test_principal_components_of_a_large_market_are_found_by_iteration(market):
 
 
 def test_components_beyond_the_rank_have_the_eigenvalue_zero(spark):
-    records = [(symbol, bucket, r * bucket) for symbol, r in zip("ABCD", (1, 2, -1, 3)) for bucket in (1, 2)]
+    slopes = {"A": 1, "B": 2, "C": -1, "D": 3}
+    records = [(symbol, bucket, r * bucket) for symbol, r in slopes.items() for bucket in (1, 2)]
     grid = ReturnGrid.of(frame(spark, records, "symbol string, bucket bigint, r double"))
     result = covariance.principal_components(grid, 3).toPandas()
     vectors = result.pivot(index="symbol", columns="component", values="loading").to_numpy()
-    np.testing.assert_allclose(result.groupby("component")["eigenvalue"].max(), [4, 0, 0], atol=1e-9)
+    values = result.groupby("component")["eigenvalue"].max()
+    np.testing.assert_allclose(values, [4, 0, 0], atol=1e-9)
     np.testing.assert_allclose(vectors.T @ vectors, np.eye(3), atol=1e-9)
 
 

@@ -36,7 +36,7 @@ def test_dense_and_sparse_folders_give_the_same_lines(spark, tmp_path, inner, gr
 
 
 @pytest.mark.parametrize(("groups", "tasks"), [(1, "3"), (4, "16")])
-def test_partitions_and_groups_size_the_sparse_product_without_copies(spark, tmp_path, groups, tasks):
+def test_partitions_and_groups_size_the_product_without_copies(spark, tmp_path, groups, tasks):
     a, b = folder(tmp_path / "a", "9 9", "A 0 0 1"), folder(tmp_path / "b", "9 9", "B 0 0 1")
     with written_plans() as plans:
         matrices.multiply(spark, a, b, f"{tmp_path}/c", groups=groups, partitions=3)

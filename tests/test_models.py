@@ -39,7 +39,8 @@ def test_the_anomaly_query_flags_a_print_in_the_evening(spark, tmp_path):
     moments = [at("17:00") + dt.timedelta(minutes=5 * n) for n in range(70)]
     prices = 100 + np.random.default_rng(0).normal(size=70).cumsum()
     prices[moments.index(at("21:00"))] *= 2
-    write_tables(tmp_path, deals=[deal(0, "X", *point) for point in zip(moments, prices)], securities=[])
+    deals = [deal(0, "X", *point) for point in zip(moments, prices)]
+    write_tables(tmp_path, deals=deals, securities=[])
     flagged = models.candle_anomalies(spark, str(tmp_path))
     assert rows(flagged, "start", "kind") == [(at("21:00"), "bad_print")]
 
@@ -60,7 +61,7 @@ def test_five_far_profiles_among_sixty_thousand_get_their_own_cluster(spark):
     group = np.append(np.arange(60_000) % 2, [2] * 5)
     points = np.array([[0.5, 0.5, 0], [0.49, 0.51, 0], [0, 0, 1]])[group]
     points += random.normal(0, 0.002, points.shape)
-    reachable = sum(((own - own.mean(0)) ** 2).sum() for own in (points[group == g] for g in range(3)))
+    reachable = sum(points[group == g].var(axis=0).sum() * (group == g).sum() for g in range(3))
     clustered = activity.cluster_profiles(profiles(spark, points), 3)
     assert clustered.selectExpr("sum(distance * distance)").first()[0] <= 1.01 * reachable
 

@@ -85,7 +85,8 @@ def test_a_writer_expires_its_own_old_files_and_lists_those_of_others(spark, tab
     reopened = StoredTable(spark, table.path, SCHEMA, "part")
     assert rows(reopened.read()) == [(1, 13), (2, 20)]
     assert rows(reopened.as_of(3).read([1])) == [(1, 12)]
-    assert reopened.superseded(2) == [*table.folders([1]), f"{table.path}/manifests/0000000001.json"]
+    first_manifest = f"{table.path}/manifests/0000000001.json"
+    assert reopened.superseded(2) == [*table.folders([1]), first_manifest]
 
 
 @pytest.mark.parametrize("hint", ["1", "", "7"])

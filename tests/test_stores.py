@@ -212,13 +212,15 @@ def test_a_part_that_is_handed_over_again_counts_once(spark, tmp_path):
 
 def test_a_restatement_opens_only_the_dates_that_may_hold_its_trades(spark, tmp_path):
     store = RestatedCandles(spark, str(tmp_path), MINUTE_MS)
-    store.restate(feed(spark, [deal(day << 30, "X", at("11:00", day), 5.0) for day in range(10, 15)]))
+    week = [deal(day << 30, "X", at("11:00", day), 5.0) for day in range(10, 15)]
+    store.restate(feed(spark, week))
     for day in (10, 12, 13, 14):
         for part in Path(*store.trades.folders([f"2011-01-{day}"])).glob("part-*"):
             part.write_bytes(b"made-up junk")
     store.restate(feed(spark, [deal(11 << 30, "X", at("11:00", 15), 6.0)]))
     changed = store.changes_since(1).where("status <> 'kept'")
-    assert rows(changed, "start", "status") == [(at("11:00"), "removed"), (at("11:00", 15), "added")]
+    expected = [(at("11:00"), "removed"), (at("11:00", 15), "added")]
+    assert rows(changed, "start", "status") == expected
 
 
 def test_a_history_fed_delivery_by_delivery_equals_one_build(spark, generated_tables, tmp_path):

@@ -59,7 +59,8 @@ def test_the_partition_count_is_that_of_the_aggregation(spark, tmp_path, paths,
     with written_plans() as plans:
         job(spark, *paths, widths, partitions=3)
     text = "".join(plan.toString() for plan in plans)
-    assert set(re.findall(r"hashpartitioning\((?:_grouping|start_ms).*, (\d+)\), ENSURE", text)) == {"3"}
+    counts = re.findall(r"hashpartitioning\((?:_grouping|start_ms).*, (\d+)\), ENSURE", text)
+    assert set(counts) == {"3"}
     assert spark.conf.get("spark.sql.shuffle.partitions") != "3"
 
 

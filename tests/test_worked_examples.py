@@ -107,7 +107,8 @@ def test_previous_ticks_fill_the_grid_to_the_end_of_the_session(run):
 
 
 def test_peers_are_ranked_by_signed_correlation_and_then_by_name(run):
-    deals = series(5, A=SEESAW, B=SEESAW[::-1], C=SEESAW, D=SEESAW, FLAT=[1.0] * 22, NEW=SEESAW[:20])
+    deals = series(5, A=SEESAW, B=SEESAW[::-1], C=SEESAW, D=SEESAW)
+    deals += series(5, FLAT=[1.0] * 22, NEW=SEESAW[:20])
     found = [row for row in run("top_correlated_peers", deals=deals) if row[0] not in "BCD"]
     ranked = [(1, "C", 1.0), (2, "D", 1.0), (3, "B", -1.0)]
     assert found == approx_rows(("A", *peer, 21) for peer in ranked)
@@ -187,7 +188,8 @@ def test_zero_returns_are_numbered_but_give_no_cell(run):
 
 def test_an_exported_matrix_has_its_size_and_both_maps(spark, tmp_path):
     records = [("B", 1, 0.0), ("A", 2, 0.5), ("A", 3, 0.0)]
-    export_returns(frame(spark, records, "symbol string, bucket long, r double"), 1000, str(tmp_path))
+    returns = frame(spark, records, "symbol string, bucket long, r double")
+    export_returns(returns, 1000, str(tmp_path))
     assert read_lines(tmp_path / "data") == ["A\t1\t0\t0.5"]
     assert (tmp_path / "size").read_text() == "3\t2\n"
     assert pq.read_table(tmp_path / "columns").sort_by("j")["symbol"].to_pylist() == ["A", "B"]
@@ -196,7 +198,7 @@ def test_an_exported_matrix_has_its_size_and_both_maps(spark, tmp_path):
 
 
 def test_shapes_span_the_nonzero_cells(run):
-    matrix = cells(A={(0, 0): 1.0, (0, 4): 2.0, (1, 4): 3.0, (0, 2): 4.0, (9, 9): 0.0, (8, 8): None})
+    matrix = cells(A={(0, 0): 1, (0, 4): 2, (1, 4): 3, (0, 2): 4, (9, 9): 0, (8, 8): None})
     assert run("matrix_shapes", matrix_cells=matrix * 2) == [("A", 2, 5, 4, 3, 2, 0.4)]
 
 

@@ -66,7 +66,8 @@ class CandleStore:
 
     def read(self) -> DataFrame:
         """The candles, each with how many deliveries fed it and the date of the last one."""
-        history = "bigint(size(deliveries)) AS n_deliveries", "array_max(deliveries) AS last_delivery"
+        count = "bigint(size(deliveries)) AS n_deliveries"
+        history = count, "array_max(deliveries) AS last_delivery"
         return finish(self.table.read().selectExpr("*", *history).drop("deliveries"))
 
 
@@ -122,7 +123,8 @@ class RestatedCandles:
 
         version = F.struct(*VERSION_ORDER)
         earlier = stored.join(broadcast_if_small(new.select("deal_id")), "deal_id", "semi")
-        compared = new.frame.join(earlier.select("deal_id", version.alias("old")), "deal_id", "left")
+        old_versions = earlier.select("deal_id", version.alias("old"))
+        compared = new.frame.join(old_versions, "deal_id", "left")
         days = F.array_union(F.collect_set("session_date"), F.collect_set(F.to_date("old.moment")))
         winners = stage(
             compared.where(F.isnull("old") | (version > F.col("old"))),
@@ -133,7 +135,8 @@ class RestatedCandles:
             kept = affected.join(broadcast_if_small(winners.select("deal_id")), "deal_id", "anti")
             ranges = {day: sorted({*known.get(day, []), *own}) for day, own in arrived.items()}
             rows = kept.unionByName(winners.frame.drop("old"))
-            self.trades.commit(rows, winners.facts["days"], range_size=size, id_ranges=known | ranges)
+            notes = {"range_size": size, "id_ranges": known | ranges}
+            self.trades.commit(rows, winners.facts["days"], **notes)
 
     def read(self) -> DataFrame:
         """The current candles."""

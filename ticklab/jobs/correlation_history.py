@@ -27,7 +27,7 @@ class CorrelationHistory:
 
     A day's partition holds every pair seen so far, so a new day needs only its own trades and the
     last partition. ``segment`` is the last day, counted from 1970, on which the pair traded. The
-    members' candles are kept in ``<path>/candles``; when a late trade changes a close, the days from
+    members' candles lie in ``<path>/candles``; when a late trade changes a close, the days from
     its own on are chained again from those.
     """
 
@@ -68,9 +68,11 @@ class CorrelationHistory:
 
     def _keep_closes(self, feed: DataFrame) -> None:
         states = dated(candle_states(self.selection.apply(usable(feed)), [self.width_ms]))
-        new = stage(states.join(self.members, "symbol", "semi"), days=self.candles.partition_names())
+        of_members = states.join(self.members, "symbol", "semi")
+        new = stage(of_members, days=self.candles.partition_names())
         known = self.candles.read(new.facts["days"]).selectExpr(*STATE_KEY, "closing AS known")
-        later = new.frame.join(known, list(STATE_KEY), "left").where("known IS NULL OR closing > known")
+        compared = new.frame.join(known, list(STATE_KEY), "left")
+        later = compared.where("known IS NULL OR closing > known")
         if not later.isEmpty():
             self.candles.upsert(later, merged)
 

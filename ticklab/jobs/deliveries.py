@@ -42,7 +42,7 @@ def day_by_day(
 class Progress:
     """Which of a feed's daily deliveries a table has applied, as kept in its notes.
 
-    Without a ``part``, the feed holds whole deliveries, and each is applied once. Parts are numbered
+    Without a ``part``, the feed holds whole deliveries, each applied once. Parts are numbered
     upwards and share no message, so each of them is applied once whatever days it holds.
     """
 
@@ -79,5 +79,5 @@ def ids_per_day(messages: DataFrame) -> int:
 
 
 def id_range(size: int) -> Column:
-    """The range of ``size`` ids that ``deal_id`` lies in. The numbers wrap, to bound their count."""
+    """The range of ``size`` ids that ``deal_id`` lies in; wrapping around bounds their count."""
     return F.pmod(floor_div("deal_id", size), _ID_RANGES).cast("int")

@@ -71,7 +71,7 @@ def multiply(
 
     ``tags`` holds one character for each of the three matrices. ``groups`` is the least number of
     blocks per side and ``partitions`` the number of tasks that sum and write the product; neither
-    changes the cells. The result has each cell's unrounded ``v`` and its ``cell_line`` as read back.
+    changes the cells. The result has each cell's unrounded ``v`` and its written ``cell_line``.
     """
     if len(tags) != 3:
         raise ValueError(f"tags must be three characters, not {tags!r}")

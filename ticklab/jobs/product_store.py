@@ -41,10 +41,11 @@ class StoredMatrix(_Layered):
     """A matrix whose cells change one by one; the latest change to a position holds."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "j bigint, v double, changed_at timestamp_ntz, change_id bigint")
+        columns = "j bigint, v double, changed_at timestamp_ntz, change_id bigint"
+        super().__init__(spark, path, columns)
 
     def change(self, changes: DataFrame) -> Sized:
-        """Record the changes with a finite value, zero clearing a cell; returns the touched rows."""
+        """Record the finite changes, in which zero clears a cell; returns the touched rows."""
         latest = stage(latest_values(changes))
         self._append(latest.frame, _CHANGES)
         self.table.compact(lambda versions: latest_values(versions, "layer"))
@@ -75,7 +76,7 @@ class StoredRows(_Layered):
         super().__init__(spark, path, f"{columns}, revision bigint")
 
     def replace(self, rows: Sized, entries: DataFrame) -> None:
-        """Swap all that belongs to ``rows`` for ``entries``; a marker empties a row that has none."""
+        """Swap all that belongs to ``rows`` for ``entries``; a marker empties a row without any."""
         marked = entries.unionByName(rows.frame, allowMissingColumns=True)
         self._append(marked.withColumn("revision", F.lit(self.table.version)), _CHANGES)
         self.table.compact(lambda changes: _current(changes, changes))

@@ -112,7 +112,7 @@ class _Estimates:
         return np.vstack([leading, np.zeros_like(leading)])
 
     def restart(self, block: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        """The mixes of the next ``basis``, its ``image`` and the ``fresh`` directions, and the shifts.
+        """The mixes of the next ``basis``, ``image`` and ``fresh`` directions, and their shifts.
 
         The basis keeps the best vectors and what the previous step's best ones add to them. The
         fresh directions are the residuals that are still too large.

@@ -52,7 +52,9 @@ def _next_centres(points: DataFrame, starts: np.ndarray) -> np.ndarray:
     return np.array([point for _, point in sorted(winners)])[:, None]
 
 
-def _cluster_sums(batches: Iterator[pa.RecordBatch], starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _cluster_sums(
+    batches: Iterator[pa.RecordBatch], starts: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     n_starts, count, width = starts.shape
     sums = np.zeros((n_starts, count, width + 2))
     for batch in batches:
@@ -60,7 +62,8 @@ def _cluster_sums(batches: Iterator[pa.RecordBatch], starts: np.ndarray) -> Iter
         for centres, own in zip(starts, sums):
             distances = _squared_distances(points, centres)
             membership = (distances.argmin(axis=1) == np.arange(count)[:, None]) * weights
-            own += membership @ np.column_stack([points, np.ones(len(points)), distances.min(axis=1)])
+            errors = distances.min(axis=1)
+            own += membership @ np.column_stack([points, np.ones(len(points)), errors])
     yield as_addend(sums)
 
 
@@ -75,7 +78,7 @@ def _lloyd_step(points: DataFrame, starts: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def fit_centres(vectors: DataFrame, count: int) -> np.ndarray:
-    """The centres of ``count`` clusters of one column of arrays, or fewer with fewer distinct ones."""
+    """The centres of ``count`` clusters of a column of arrays, or of each distinct one if fewer."""
     points = stage(vectors.toDF("point").groupBy("point").count(), width=F.max(F.size("point")))
     if points.rows <= count:
         return np.array(sorted(row["point"] for row in points.frame.collect()))

@@ -97,7 +97,8 @@ def principal_components(grid: ReturnGrid, count: int, tolerance: float = 1e-9)
     """
     symbols = stage(grid.symbols.frame.where("varies"))
     scaled = F.expr("r / deviation") / max(grid.n_intervals, 1) ** 0.5
-    returns = balanced_join(grid.returns.frame, symbols, ["symbol"]).select("bucket", "symbol", scaled)
+    varying = balanced_join(grid.returns.frame, symbols, ["symbol"])
+    returns = varying.select("bucket", "symbol", scaled)
     means = symbols.frame.select(F.lit(_MEANS_ROW), "symbol", F.expr("mean / deviation"))
     cells = stage(returns.union(means).toDF("i", "j", "v"))
     back = cells.select("j AS i", "i AS j", f"IF(i = {_MEANS_ROW}, -v, v) AS v")

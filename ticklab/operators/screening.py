@@ -27,6 +27,7 @@ from ticklab.storage.scratch import Sized, stage
 _SPAN = 1 << 9
 _BLOCK_SIZE = 512
 _PAIRS_AT_ONCE = 4096
+_PRODUCT_SCHEMA = "sec1 string, sec2 string, product double"
 
 # Unrelated series agree on a band of this many planes once in 4,096 times.
 _LEAST_BITS = 12
@@ -105,7 +106,7 @@ def _products(candidates: DataFrame, packs: Sized, n_symbols: int, span: int) ->
     return (
         spread(balanced_join(wanted, packs, ["symbol"]), "tile", "segment")
         .groupBy("tile", "segment")
-        .applyInArrow(lambda rows: _tile_products(rows, span), "sec1 string, sec2 string, product double")
+        .applyInArrow(lambda rows: _tile_products(rows, span), _PRODUCT_SCHEMA)
         .unionByName(candidates.withColumn("product", F.lit(0.0)))
         .groupBy(*PAIR)
         .agg(F.sum("product").alias("product"))
@@ -128,7 +129,8 @@ def evaluated_candidates(
 
     packs = stage(pack(segmented(grid.returns.frame.where("r <> 0"), span), ["symbol"], "r"))
     signatures = stage(_signatures(grid, packs.frame, bands, bits, span)).frame
-    candidates = stage(tiles.symbol_pairs(tiles.with_group_sizes(signatures)).select(*PAIR).distinct())
+    agreeing = tiles.symbol_pairs(tiles.with_group_sizes(signatures))
+    candidates = stage(agreeing.select(*PAIR).distinct())
     return grid.centred(_products(candidates.frame, packs, grid.symbols.rows, span))
 
 

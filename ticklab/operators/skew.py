@@ -72,7 +72,7 @@ def tasks_for(*frames: DataFrame) -> int:
 
 
 def spread(frame: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
-    """Hash-partition for a step whose work far exceeds its input bytes, by default ``tasks_for`` it.
+    """Hash-partition for a step whose work far exceeds its bytes, by default by ``tasks_for``.
 
     Naming the partition count keeps adaptive execution from merging the small partitions.
     """

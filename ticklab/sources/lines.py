@@ -1,7 +1,7 @@
 """Text files as numbered lines, read in parallel splits however large a file is.
 
 A file is named by its path below the folder that is read. A large file may also be stored in
-pieces, as ``file_name=<name>~/piece=<number>/<part>``; it then counts as one file called ``<name>``.
+pieces, as ``file_name=<name>~/piece=<number>/<part>``; it then counts as one file ``<name>``.
 In pieces, a line that plain text cannot carry is stored in base64 after an escape character.
 """
 
@@ -48,7 +48,7 @@ class NumberedLines:
 
 
 def escaped(line: Column) -> Column:
-    """A line as it is stored in a piece. Readers would cut it at a line end or drop a byte-order mark."""
+    """A line as stored in a piece; readers would cut it at a line end or drop a byte-order mark."""
     encoded = F.concat(F.lit(_ESCAPE), F.translate(F.base64(line), "\r\n", ""))
     return F.when(line.rlike(f"[\r\n]|^[\ufeff{_ESCAPE}]"), encoded).otherwise(line)
 
@@ -166,6 +166,7 @@ def numbered_lines(splits: DataFrame, root: str, mark: Column) -> Iterator[Numbe
             for rows in (raw, entries.where("row_id IS NOT NULL"))
         )
         budget = setting(splits.sparkSession, BROADCAST_BYTES)
-        groups = math.ceil(ranges.size_bytes / budget) if budget and index.facts["several_files"] else 1
+        divisible = budget and index.facts["several_files"]
+        groups = math.ceil(ranges.size_bytes / budget) if divisible else 1
         size = index.facts["n_marked"], index.facts["marked_bytes"]
         yield NumberedLines(lines, Sized(marked, *size), groups)

@@ -77,7 +77,7 @@ def _stretches(headers: DataFrame) -> DataFrame:
 def _looked_up(lines: DataFrame, stretches: Sized) -> DataFrame:
     """Join each line to the broadcast stretch that it lies in.
 
-    With many stretches, a file is cut into as many blocks of lines, and a line is compared only with
+    With many stretches, a file is cut into as many blocks of lines, and a line is compared with
     those that reach into its block. That is two on average, however the headers crowd.
     """
     applies = F.expr(
@@ -95,7 +95,8 @@ def _looked_up(lines: DataFrame, stretches: Sized) -> DataFrame:
     )
     reached = F.explode(F.sequence(block("header_no"), block("next_no")))
     by_block = stretches.frame.join(files, "header_file").select(*stretches.frame.columns, reached)
-    spanned = lines.join(F.broadcast(files.toDF("file_name", "span", "last_block")), "file_name", "left")
+    spans = files.withColumnRenamed("header_file", "file_name")
+    spanned = lines.join(F.broadcast(spans), "file_name", "left")
     return spanned.join(F.broadcast(by_block), applies & (block("line_no") == F.col("col")), "left")
 
 

@@ -51,7 +51,7 @@ class StoredTable:
     """The table at ``path``, partitioned by a date or an integer, at its latest version.
 
     ``parameters`` are the numbers and dataclasses that its rows depend on. Opening the table with
-    others is refused, since new rows would not fit the stored ones. Files are sorted by ``sort_by``,
+    others is refused, since new rows would not fit the stored ones. ``sort_by`` orders each file,
     so that a filter on that column skips most of their pages.
     """
 
@@ -221,9 +221,10 @@ class StoredTable:
         return f"{self.path}/manifests/{version:010d}.json"
 
     def _latest_version(self) -> int:
-        """Follow on from the last writer's hint; the manifests are listed only if that is unusable."""
+        """Follow on from the last writer's hint; only without one are the manifests listed."""
         hint = f"{self.path}/manifests/_latest"
-        version = int(files.exists(self.spark, hint) and files.read_first_line(self.spark, hint) or 0)
+        noted = files.read_first_line(self.spark, hint) if files.exists(self.spark, hint) else ""
+        version = int(noted or 0)
         if not files.exists(self.spark, self._manifest_path(version)):
             names = files.child_names(self.spark, f"{self.path}/manifests")
             return int(names[-1].removesuffix(".json")) if names else 0

@@ -39,7 +39,8 @@ class StreamJob(ABC):
 
     def open_table(self, name: str, schema: str, partition: str, **options: Any) -> StoredTable:
         """One of the job's ``tables``, at ``<root>/<name>``."""
-        self.tables.append(StoredTable(self.spark, f"{self.root}/{name}", schema, partition, **options))
+        path = f"{self.root}/{name}"
+        self.tables.append(StoredTable(self.spark, path, schema, partition, **options))
         return self.tables[-1]
 
     def source(self, landing: str) -> DataFrame:
