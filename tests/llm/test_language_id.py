@@ -63,6 +63,11 @@ def test_no_letter_is_undetermined_and_an_unknown_script_is_a_guess(spark, model
     assert greek.lang_pred in LANGUAGES and greek.score < 0.5
 
 
+@pytest.mark.parametrize("text", [None, " ", "12 --"])
+def test_a_table_without_any_letter(spark, model, text):
+    assert [row.lang_pred for row in identified(spark, model, text)] == ["und"]
+
+
 def test_viterbi_finds_the_best_of_all_paths():
     chance, penalty = np.random.default_rng(0), 1.5
     offsets = ragged.offsets_for(chance.integers(0, 7, 60))

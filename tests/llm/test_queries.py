@@ -13,6 +13,7 @@ from tests.llm.corpus import vocabulary_file, without_repeated_windows
 from tests.llm.test_neighbours import recall
 from tests.support import assert_same_table, data_dir, rows
 from ticklab.llm import queries
+from ticklab.llm.__main__ import main
 
 
 @pytest.fixture(scope="module")
@@ -118,3 +119,8 @@ def test_remaining_bytes_are_those_outside_earlier_windows(spark, folder, docs):
     left = without_repeated_windows(docs.text.to_dict()).values()
     assert cleaned.kept_sha256.tolist() == list(map(sha256, left))
     assert (cleaned.n_bytes - cleaned.n_removed).tolist() == list(map(len, left))
+
+
+def test_the_command_line_writes_a_query(spark, folder, docs, tmp_path):
+    main(["rule_verdicts", folder, str(tmp_path / "verdicts")])
+    assert len(pd.read_parquet(tmp_path / "verdicts")) == len(docs)

@@ -87,9 +87,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
 
-def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
-    digested = tokenized(_table(spark, data_dir).select("doc_id", "text"))
+    digested = tokenized(_table(spark, data_dir).select("doc_id", "text"), tokenizer_dir)
     return digested.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
