@@ -4,10 +4,13 @@ Every stage takes the session, the documents that the stage before it kept, and
 tables. All but the last return the columns of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklab.llm import jaccard_join, mixing, quality_rules, queries, suffix_dedup
+from ticklab.session import build_session
 from ticklab.storage.scratch import scratch_path, scratch_scope
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -71,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             apply(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or by ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
