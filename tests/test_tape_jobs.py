@@ -19,6 +19,7 @@ from tests.support import (
     written_plans,
 )
 from ticklab.jobs import runs, tape
+from ticklab.jobs.tape_store import ingest
 from ticklab.operators.selection import Selection
 from ticklab.sources.tables import SCHEMAS
 
@@ -95,14 +96,14 @@ def test_correlations_are_written_for_every_pair_and_replaced(spark, tmp_path, p
 
 def test_ingest_loads_each_file_name_once_despite_a_stop(spark, tmp_path, paths):
     write_lines(tmp_path / "in/a.csv", [line("X", 0, 1), line("X", 0, 1), "junk"])
-    assert tape.ingest(spark, *paths).rejected == 1
+    assert ingest(spark, *paths).rejected == 1
     write_lines(tmp_path / "in/a.csv", [line("X", 0, 999)])
     write_lines(tmp_path / "in/b [1]+.csv", [line("X", 0, 2, day=12), "junk"])
     with stopping_at_commit(1), pytest.raises(Stop):
-        tape.ingest(spark, *paths)
+        ingest(spark, *paths)
 
     for expected_rejects in (1, 0):
-        result = tape.ingest(spark, *paths)
+        result = ingest(spark, *paths)
         assert result.rejected == expected_rejects
         assert rows(result.output, "price", "trade_date") == [
             (price, at("10:00", day).date()) for price, day in ((1, 11), (1, 11), (2, 12))
@@ -110,6 +111,16 @@ def test_ingest_loads_each_file_name_once_despite_a_stop(spark, tmp_path, paths)
     assert spark.read.parquet(f"{paths[1]}/rejects").count() == 2
 
 
+def test_a_backlog_of_files_is_committed_load_by_load(spark, tmp_path, paths):
+    for number in range(9):
+        write_lines(tmp_path / f"in/{number} %.csv", [line("X", 0, number), "junk"])
+    with stopping_at_commit(4), pytest.raises(Stop):
+        ingest(spark, *paths, files_per_load=3)
+    result = ingest(spark, *paths)
+    assert 0 < result.rejected < 9 == spark.read.parquet(f"{paths[1]}/rejects").count()
+    assert rows(result.output, "price") == [(number,) for number in range(9)]
+
+
 def test_extracts_start_with_a_header_and_leave_out_what_does_not_fit(spark, tmp_path):
     deals = [deal(1, "X", at("12:00", day), 1e-7) for day in (11, 11, 12)]
     unfit = [deal(2, symbol, at("12:00"), 1.0) for symbol in ("A,B", "#A", "")]

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from ticklab.cli import options
 from ticklab.functions.clock import HOUR_MS, MINUTE_MS
-from ticklab.jobs import candle_store, matrices, runs, tape
+from ticklab.jobs import candle_store, matrices, runs, tape, tape_store
 from ticklab.jobs.result import JobResult
 from ticklab.operators.selection import MAIN_SESSION, OPENING_PAIR, WHOLE_MARKET, Selection
 from ticklab.operators.trades import usable
@@ -64,5 +64,5 @@ def register(commands: options.Commands) -> None:
     options.add_widths(roll_up, (5 * MINUTE_MS, HOUR_MS))
 
     add("runs", _runs, "candles for a table of parameter sets", "deals", "submissions")
-    add("ingest-tape", tape.ingest, "load new tape files into a typed table", "source")
+    add("ingest-tape", tape_store.ingest, "load new tape files into a typed table", "source")
     add("ingest-matrices", matrices.ingest, "load matrix folders into a typed table", "root")

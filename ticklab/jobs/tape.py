@@ -7,9 +7,7 @@ changes the rows.
 import math
 from collections.abc import Sequence
 from functools import partial
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,17 +25,10 @@ from ticklab.sinks.correlation import write_correlations
 from ticklab.sinks.layout import write_quarantine, write_table
 from ticklab.sinks.tape import is_writable, write_tape
 from ticklab.sources import tape
-from ticklab.sources.lines import name_files, read_text
 from ticklab.storage.scratch import stage
-from ticklab.storage.table import StoredTable
 
 DEFAULT_WIDTHS = (5, 10)
 
-TRADE_TABLE_SCHEMA = (
-    "file_name string, symbol string, moment timestamp_ntz, deal_id bigint, price double,"
-    " trade_date date"
-)
-
 # Up to this many symbols, copying each close to all its pairs is cheaper than packing tiles.
 _FEW_SYMBOLS = 8
 
@@ -135,34 +126,6 @@ def correlate_returns(
     return JobResult(result, rejected)
 
 
-def ingest(spark: SparkSession, source: str, output: str) -> JobResult:
-    """Append the trades of the files not yet loaded to the table ``<output>/trades``.
-
-    Each load lists its file names under ``<output>/files``. A list counts only once its load is
-    committed, so a load that stopped is simply repeated. The result is the whole table.
-    """
-    table = StoredTable(spark, f"{output}/trades", TRADE_TABLE_SCHEMA, "trade_date")
-    loads = table.notes.get("loads", 0)
-    splits = tape.tape_files(spark, source)
-    listing = pa.table({"path": pa.array(splits.inputFiles(), pa.string())})
-    new = name_files(spark.createDataFrame(listing), source)
-    if loads:
-        lists = (f"{output}/files/load={load}" for load in range(loads))
-        new = new.join(spark.read.schema("file_name string").parquet(*lists), "file_name", "anti")
-        # These are among the paths that the client has just listed.
-        paths = [unquote(row["path"]) for row in new.select("path").collect()]
-        if not paths:
-            return JobResult(table.read(), 0)
-        splits = read_text(spark, paths)
-
-    parsed = tape.parse_files(splits, source)
-    rejected = write_quarantine(parsed.rejects, f"{output}/rejects/load={loads}")
-    write_table(new.select("file_name").distinct(), f"{output}/files/load={loads}")
-    table.commit(parsed.trades.withColumn("trade_date", F.to_date("moment")), loads=loads + 1)
-    table.compact()
-    return JobResult(table.read(), rejected)
-
-
 def extract(
     deals: DataFrame, output: str, selection: Selection, partitions: int | None = None
 ) -> JobResult:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ticklab.functions.clock import MINUTE_MS
 from ticklab.functions.ohlc import PRICE_COLUMNS
 from ticklab.jobs import tape as jobs
+from ticklab.jobs.tape_store import ingest
 from ticklab.operators.audits import audit_tape
 from ticklab.operators.selection import Selection
 from ticklab.plans import sql_parts as sql
@@ -138,7 +139,7 @@ FROM wanted LEFT JOIN {sql.correlations("matches", "sec1, sec2, width, shift")}
 
 def tape_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid trades of the tape files, loaded into a typed table partitioned by date."""
-    return jobs.ingest(spark, _restored(spark, data_dir), scratch_path(spark, "trades")).output
+    return ingest(spark, _restored(spark, data_dir), scratch_path(spark, "trades")).output
 
 
 TAPE_INGEST_SQL = f"SELECT *, CAST(moment AS DATE) AS trade_date FROM ({TAPE_TRADES_SQL})"
