@@ -72,6 +72,11 @@ def row_key() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id").cast("bigint"), "variant": F.xxhash64("text")}
 
 
+def without_repeated_rows(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The first row of each ``row_key``, by which the rows must be sorted."""
+    return rows.filter(ragged.changes(rows["doc_id"].to_numpy(), rows["variant"].to_numpy()))
+
+
 def settle(frame: DataFrame, **facts: Column) -> Staged:
     """Stage a frame and release its shuffle files at once, so that they do not add up on disk."""
     with defaulting(frame.sparkSession, _RELEASE_SHUFFLES):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ticklab.llm import ragged
 from ticklab.llm.excision import excise
-from ticklab.llm.frames import in_slices, row_key, settle, skew_join
+from ticklab.llm.frames import in_slices, row_key, settle, skew_join, without_repeated_rows
 from ticklab.llm.words import Words, scramble, spelling_hashes
 
 SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*$"""
@@ -57,8 +57,7 @@ def _run_hashes(sentences: np.ndarray, first: np.ndarray, last: np.ndarray) -> n
 
 def _spans(rows: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     """The spans of a slice with their 128-bit hashes; ``seen`` if it has an earlier equal one."""
-    rows = rows.sort_by([("doc_id", "ascending"), ("variant", "ascending")])
-    rows = rows.filter(ragged.changes(rows["doc_id"].to_numpy(), rows["variant"].to_numpy()))
+    rows = without_repeated_rows(rows.sort_by([("doc_id", "ascending"), ("variant", "ascending")]))
     words = Words.of(rows["text"])
     offsets = _sentence_offsets(words)
     lengths, text = np.diff(offsets), np.searchsorted(words.offsets, offsets[:-1], "right") - 1

@@ -119,8 +119,7 @@ def _deal(
     batches: Iterator[pa.RecordBatch], hasher: Hasher, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     for rows in in_slices(batches, "text"):
-        rows, tally = rows.sort_by("key"), _Tally()
-        text, hashes = hasher(rows["text"])
+        tally, (text, hashes) = _Tally(), hasher(rows["text"])
         tally.parts[_OCCURRENCES].append((shortened(hashes), rows["key"].to_numpy()[text]))
         yield _packets(_WAITING, tally.condense(_FREQUENT_IN_SLICE), buckets)
         for kind, (pairs,) in tally.parts.items():
@@ -203,6 +202,8 @@ def shared_tokens(texts: DataFrame, hasher: Hasher, expected_hashes: int) -> Sta
     buckets = max(task_count(texts.sparkSession), math.ceil(expected_hashes / BUCKET_ENTRIES))
     replies = settle(
         texts.select("key", "text")
+        # A task that is run again must cut the same slices, whatever order its rows come in.
+        .sortWithinPartitions("key", "text")
         .mapInArrow(partial(_deal, hasher=hasher, buckets=buckets), _PACKET_SCHEMA)
         .repartitionById(buckets, "bucket")
         .mapInArrow(partial(_count_bucket, buckets=buckets), _REPLY_SCHEMA)

@@ -19,7 +19,7 @@ from ticklab.llm import fragments, ragged, suffix_shard
 from ticklab.llm.copies import later_copies
 from ticklab.llm.excision import excise, merge_spans
 from ticklab.llm.fragments import Fragments
-from ticklab.llm.frames import in_slices, row_key, settle, skew_join
+from ticklab.llm.frames import in_slices, row_key, settle, skew_join, without_repeated_rows
 from ticklab.llm.shared_hashes import HASH_MASK, shared_tokens, shortened, tokens_for
 from ticklab.llm.spill import Workspace, spill_folder
 from ticklab.llm.words import scramble
@@ -55,10 +55,9 @@ def _fragment_rows(
     rows: pa.RecordBatch, window: int, hot_documents: int
 ) -> Iterator[pa.RecordBatch]:
     """The shared fragments of a slice; those that it has under a smaller id go as mere spans."""
-    key = np.column_stack([rows[name] for name in ("doc_id", "variant")])
-    key, distinct = np.unique(key, axis=0, return_index=True)
-    doc_id, variant = key.T
-    data, offsets = ragged.from_strings(rows["text"].take(distinct))
+    rows = without_repeated_rows(rows)
+    doc_id, variant = rows["doc_id"].to_numpy(), rows["variant"].to_numpy()
+    data, offsets = ragged.from_strings(rows["text"])
     found, token = _shared(fragments.cut(data, offsets, window), rows["tokens"])
     if (hot := token >= tokens_for(0, hot_documents)).any():
         parts = found.take(~hot), _single_windows(found.take(hot), data, window)
@@ -117,6 +116,7 @@ def repeated_spans(
     shards = max(task_count(spark), math.ceil((shared.facts["tokens"] or 0) / SHARD_FRAGMENTS))
     return (
         skew_join(originals, shared.frame.withColumnRenamed("key", "doc_id"), ["doc_id"])
+        .sortWithinPartitions(*key)
         .mapInArrow(cut, _FRAGMENT_SCHEMA)
         .repartition(shards, "anchor")
         .sortWithinPartitions("anchor", "fragment", "doc_id")
