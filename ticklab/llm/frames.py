@@ -15,7 +15,10 @@ from ticklab.storage.scratch import Sized, Staged, stage
 SLICE_BYTES = 2 << 20
 """How much text a kernel sees at once, unless a single text is longer. It bounds the memory."""
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+_FRUGAL = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 2 * SLICE_BYTES,
+}
 
 
 def whole_text() -> Column:
@@ -78,8 +81,8 @@ def without_repeated_rows(rows: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def settle(frame: DataFrame, **facts: Column) -> Staged:
-    """Stage a frame and release its shuffle files at once, so that they do not add up on disk."""
-    with defaulting(frame.sparkSession, _RELEASE_SHUFFLES):
+    """Stage a frame with small Arrow batches, and release its shuffle files once it is written."""
+    with defaulting(frame.sparkSession, _FRUGAL):
         return stage(frame, **facts)
 
 

@@ -45,12 +45,11 @@ def runs(*columns: np.ndarray) -> np.ndarray:
 
 
 def portions(lengths: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut a list of sequences into stretches of at most ``limit`` elements, or of one sequence."""
-    offsets, start = offsets_for(lengths), 0
-    while start < len(lengths):
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
-        yield slice(start, stop)
-        start = stop
+    """Cut a list of sequences into even stretches of about ``limit`` elements, or one sequence."""
+    offsets = offsets_for(lengths)
+    marks = np.linspace(0, offsets[-1], max(1, round(offsets[-1] / limit)), endpoint=False)
+    cuts = np.unique(np.append(np.searchsorted(offsets, marks), len(lengths)))
+    return map(slice, cuts.tolist(), cuts[1:].tolist())
 
 
 def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
