@@ -20,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from ticklab.llm import ragged
 from ticklab.llm.bpe_automaton import compile_merges
-from ticklab.llm.frames import per_slice, whole_text, with_fields
+from ticklab.llm.frames import per_slice, share, whole_text, with_fields
 from ticklab.llm.words import Words
 
 # A worker remembers the tokens of this many short words.
@@ -124,14 +124,14 @@ def encode(docs: DataFrame, codec: Codec) -> DataFrame:
     Rows are encoded one by one, so repeated rows and null ids need no care. A column named like
     the result is replaced, and an empty table stays empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
+    shared = share(docs.sparkSession, codec)
     ids = per_slice(lambda texts: shared.value.encode(texts), "array<int>", whole_text())
     return docs.withColumn("token_ids", ids)
 
 
 def decode(encoded: DataFrame, codec: Codec) -> DataFrame:
     """Add the text ``decoded`` from ``token_ids``; null and unknown ids give no text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(codec)
+    shared = share(encoded.sparkSession, codec)
     text = per_slice(lambda ids: shared.value.decode(ids), "string", F.col("token_ids"))
     return encoded.withColumn("decoded", text)
 
@@ -142,7 +142,7 @@ def round_trip(docs: DataFrame, codec: Codec) -> DataFrame:
     Adds ``n_tokens``, ``packed_ids`` (little-endian 32-bit integers, as training shards hold them)
     and ``decoded``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
+    shared = share(docs.sparkSession, codec)
 
     def there_and_back(texts: pa.Array) -> pa.StructArray:
         token_ids = shared.value.encode(texts)

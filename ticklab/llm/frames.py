@@ -1,10 +1,12 @@
 """Between DataFrames and the numpy kernels that work on slices of their rows."""
 
+import pickle
 import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklab.functions.hashing import hash_slot
@@ -49,6 +51,21 @@ def per_slice(
     return F.arrow_udf(evaluate, result_type).asNondeterministic()(arguments)
 
 
+class _WithItsCode:
+    """Unpickles as the value itself, also where this package is not installed."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size, which each Python worker then loads only once."""
+    return spark.sparkContext.broadcast(_WithItsCode(model))
+
+
 def with_fields(frame: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns of the same names."""
     name = f"result_{uuid.uuid4().hex}"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklab.llm import ragged
-from ticklab.llm.frames import in_slices, per_slice, settle, whole_text, with_fields
+from ticklab.llm.frames import in_slices, per_slice, settle, share, whole_text, with_fields
 from ticklab.llm.scripts import N_SCRIPTS, NO_LETTER, script_of
 from ticklab.llm.words import Words
 
@@ -225,7 +225,7 @@ def identify(docs: DataFrame, model: LanguageModel, switch_penalty: float = 12.0
     if not model.languages:
         unknown = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array())
         return with_fields(docs, unknown.cast(f"struct<{_RESULT}>"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     def kernel(texts: pa.Array) -> pa.StructArray:
         return _identify(texts, shared.value, switch_penalty)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ticklab.functions.columns import each_below
 from ticklab.functions.hashing import hash_slot
 from ticklab.llm import ragged
-from ticklab.llm.frames import bounded_sample, per_slice, settle
+from ticklab.llm.frames import bounded_sample, per_slice, settle, share
 from ticklab.llm.kd_tree import KdTree, PointIndex
 from ticklab.operators.skew import task_count
 from ticklab.storage.scratch import Staged
@@ -193,7 +193,7 @@ def nearest_neighbours(
     turn = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id", "row"))
     leading = rows.withColumn("turn", turn).where(F.col("turn") <= search.k + 1)
     distinct = settle(leading.drop("turn"))
-    tree = embeddings.sparkSession.sparkContext.broadcast(_cells(distinct, searcher, search))
+    tree = share(embeddings.sparkSession, _cells(distinct, searcher, search))
 
     def own_cell(vectors: pa.ListArray) -> pa.Array:
         return pa.array(tree.value.leaf_of(searcher.project(_matrix(vectors))))

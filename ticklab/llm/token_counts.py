@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklab.llm import ragged
-from ticklab.llm.frames import per_slice, whole_text, with_fields
+from ticklab.llm.frames import per_slice, share, whole_text, with_fields
 
 # The usual split of byte-level vocabularies. The blocks of 64 spaces change no match; they keep the
 # matcher's stack small on a very long run of white space.
@@ -149,7 +149,7 @@ def count_tokens(
     """
     if rule not in get_args(Rule):
         raise ValueError(f"rule must be one of {get_args(Rule)}")
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(docs.sparkSession, vocabulary)
 
     def kernel(texts: pa.Array, ranges: pa.ListArray) -> pa.StructArray:
         return _attribute(texts, ranges, shared.value, rule)
