@@ -31,7 +31,7 @@ from ticklab.llm.frames import (
     wrapped,
 )
 from ticklab.llm.shared_hashes import shared_tokens
-from ticklab.operators.skew import balanced_join, broadcast_if_small
+from ticklab.operators.skew import balanced_join, broadcast_if_small, fits_broadcast
 from ticklab.storage.scratch import Sized, Staged
 
 # With at most this many open pairs per posting, trying them all costs less than another pivot pass.
@@ -132,13 +132,16 @@ class _Join:
         pairs = candidates.groupBy(pair).agg(F.min("other.key").alias("other"))
         for verdicts in earlier:
             pairs = pairs.join(verdicts.frame.select("pair"), "pair", "anti")
-        pairs = pairs.withColumn("key", F.expr("if(pair[0] = other, pair[1], pair[0])"))
-        others = self.sets.selectExpr(
+        new = settle(pairs.withColumn("key", F.expr("if(pair[0] = other, pair[1], pair[0])")))
+        sets, paired = self.sets, new.repeated(new.frame.selectExpr("explode(pair) AS key"), 2)
+        if fits_broadcast(paired):
+            sets = sets.join(F.broadcast(paired.frame), "key", "semi")
+        others = sets.selectExpr(
             "key AS other", "doc_id AS b", "size AS other_size", "tokens AS other_tokens"
         )
         # The other set may be a pivot with many pairs. It joins last, when their rows are large
         # enough to show as skew.
-        both = skew_join(skew_join(pairs, self.sets, ["key"]), others, ["other"]).select(
+        both = skew_join(skew_join(new.frame, sets, ["key"]), others, ["other"]).select(
             "pair",
             F.col("doc_id").alias("a"),
             "b",
