@@ -51,6 +51,14 @@ def test_recall_without_any_structure(spark):
     assert recall(found, vectors, 30) >= 0.93
 
 
+def test_measured_recall_is_that_against_all_pairs(spark):
+    vectors = np.random.default_rng(3).normal(size=(600, 48))
+    table, hasty = frame(spark, enumerate(vectors.tolist()), SCHEMA), Search(confidence=0.3)
+    is_query = F.col("vec_id") % 30 == 0
+    expected = recall(rows(nearest_neighbours(table, is_query, hasty)), vectors, 30)
+    assert neighbours.measure_recall(table, is_query, hasty) == expected < 0.9
+
+
 def test_queries_among_clusters_visit_few_cells(spark, monkeypatch):
     chance, visit, visits = np.random.default_rng(2), neighbours._visit, []
     centres = chance.normal(size=(41, 32))

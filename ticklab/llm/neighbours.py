@@ -11,7 +11,7 @@ stopping radius that it found there. Vectors without any clusters leave most cel
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,8 @@ def chi_square_quantile(chance: float, degrees: int) -> float:
         logarithms = (s * math.log(value / 2) - value / 2 - math.lgamma(s + 1) for s in shapes)
         return sum(map(math.exp, logarithms))
 
+    if chance >= 1:
+        return math.inf
     low, high = 0.0, 4.0 * degrees + 100
     while high - low > 1e-9:
         middle = (low + high) / 2
@@ -50,7 +52,7 @@ def chi_square_quantile(chance: float, degrees: int) -> float:
 
 @dataclass(frozen=True)
 class Search:
-    """Each of the true ``k`` nearest is found with a chance of at least ``confidence``.
+    """Each of the true ``k`` nearest is found with a chance of at least ``confidence``; 1 is exact.
 
     A task holds about ``cell_rows`` vectors and ``block_queries`` queries. The cells are fitted on
     at most ``sample_rows`` vectors; all are indexed.
@@ -223,3 +225,16 @@ def nearest_neighbours(
     )
     far = _visit(onward, index, searcher, search)
     return _best(near.drop("rank").unionByName(far), search.k).select(*result)
+
+
+def measure_recall(embeddings: DataFrame, is_query: Column, search: Search = Search()) -> float:
+    """The share of these queries' true neighbours that the search finds, or 1 if they have none.
+
+    The true ones come from verifying every row, so choose few queries.
+    """
+    found, true = (
+        nearest_neighbours(embeddings, is_query, settings).select("query_id", "vec_id")
+        for settings in (search, replace(search, confidence=1.0))
+    )
+    wanted = settle(true)
+    return wanted.frame.intersectAll(found).count() / wanted.rows if wanted.rows else 1.0
