@@ -7,7 +7,7 @@ and ``embeddings`` (vec_id, embedding). Vocabulary files are read from ``TOKENIZ
 import os
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklab.llm import (
@@ -25,6 +25,7 @@ from ticklab.llm import (
 from ticklab.llm.frames import settle
 from ticklab.llm.measurements import measure
 from ticklab.llm.words import WORD
+from ticklab.operators.series import total_before
 
 WEIGHT_CYCLE = (5, 2, 1)
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -51,9 +52,10 @@ def weighted_mix(docs: DataFrame) -> DataFrame:
 
     The sources take the weights of ``WEIGHT_CYCLE`` in turn, by code point and with null last.
     """
-    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.get(F.lit(list(WEIGHT_CYCLE)), turn % len(WEIGHT_CYCLE))
-    weights = docs.select("source").distinct().withColumn("weight", weight)
+    sources = docs.selectExpr("0 AS series", "source IS NULL AS last", "source").distinct()
+    numbered = total_before(sources, ["series"], ["last", "source"], F.lit(1), "turn")
+    weight = F.get(F.lit(list(WEIGHT_CYCLE)), (F.col("turn") % len(WEIGHT_CYCLE)).cast("int"))
+    weights = numbered.withColumn("weight", weight)
     return mixing.plan_mix(docs, weights, mixing.word_count(), budget_share=1.0, max_epochs=3)
 
 
