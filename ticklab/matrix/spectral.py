@@ -198,23 +198,29 @@ def _polished(pairs: Eigenpairs, times: LinearMap) -> Eigenpairs:
     return Eigenpairs(pairs.values, stage(vectors).frame)
 
 
-def _projected_out(times: LinearMap, locked: Eigenpairs) -> LinearMap:
-    """The map within the directions that are orthogonal to the locked vectors."""
+def _orthogonal_part(locked: Eigenpairs, vectors: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The named columns less their parts along the locked vectors."""
     along = [F.get("loadings", at) for at in range(len(locked.values))]
+    joined = locked.vectors.join(vectors.hint("merge"), "i", "left").fillna(0.0, list(names))
+    dots = {name: F.array(*(F.sum(entry * F.col(name)) for entry in along)) for name in names}
+    stored = stage(joined, **dots)
+    parts = {name: sum(map(operator.mul, along, stored.facts[name])) for name in names}
+    return stored.frame.select("i", *((F.col(name) - parts[name]).alias(name) for name in names))
 
-    def project(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
-        joined = locked.vectors.join(vectors.hint("merge"), "i", "left").fillna(0.0, list(names))
-        dots = {name: F.array(*(F.sum(entry * F.col(name)) for entry in along)) for name in names}
-        stored = stage(joined, **dots)
-        parts = {name: sum(map(operator.mul, along, stored.facts[name])) for name in names}
-        return stored.frame.select("i", *((F.col(n) - part).alias(n) for n, part in parts.items()))
 
+def _projected_out(times: LinearMap, locked: Eigenpairs) -> LinearMap:
+    """The map within the directions that are orthogonal to the locked vectors."""
+    project = partial(_orthogonal_part, locked)
     return lambda vectors, names: project(times(project(vectors, names), names), names)
 
 
 def _together(first: Eigenpairs, rest: Eigenpairs) -> Eigenpairs:
-    both = first.vectors.join(rest.vectors.withColumnRenamed("loadings", "rest"), "i")
-    vectors = both.select("i", F.concat("loadings", "rest").alias("loadings"))
+    """Both sets of pairs. Projecting once more removes what rounding left the last time."""
+    if not (names := [f"x{at}" for at in range(len(rest.values))]):
+        return first
+    cleaned = _orthogonal_part(first, _unpacked(rest.vectors, "loadings", names), names)
+    loadings = F.concat("loadings", F.array(*names)).alias("loadings")
+    vectors = first.vectors.join(cleaned, "i").select("i", loadings)
     return Eigenpairs(np.append(first.values, rest.values), vectors)
 
 
@@ -245,7 +251,7 @@ def with_zero_eigenpairs(nonzero: Eigenpairs, count: int) -> Eigenpairs:
     """Fill all nonzero eigenpairs of a map up to ``count``, with any vectors orthogonal to them."""
     if (missing := count - len(nonzero.values)) <= 0:
         return nonzero
-    projection = _projected_out(lambda vectors, names: vectors, nonzero)
+    projection = partial(_orthogonal_part, nonzero)
     rest = _run(projection, nonzero.vectors.select("i"), missing, count, 1e-10, 0.0)
     return _together(nonzero, Eigenpairs(0 * rest.values, rest.vectors))
 
