@@ -38,7 +38,7 @@ def test_long_texts_count_against_the_broadcast_budget(spark):
 def test_spreading_follows_the_size_of_the_input_and_not_the_session(spark):
     tiny, large = (stage(spark.range(n).select(F.xxhash64("id").alias("k"))) for n in (5, 500_000))
     with settings(spark, {"spark.sql.shuffle.partitions": 8000}):
-        assert skew.tasks_for(tiny.frame) == 1
+        assert skew.tasks_for(tiny.frame) == 2
         assert skew.tasks_for(large.frame) == spark.sparkContext.defaultParallelism
         with settings(spark, {skew.TASK_BYTES: 100_000}):
             assert 40 <= skew.spread(large.frame, "k").rdd.getNumPartitions() <= 60

@@ -68,7 +68,8 @@ def tasks_for(*frames: DataFrame) -> int:
     if size >= _UNKNOWN_BYTES or spark.conf.get(COALESCING) != "true":
         return task_count(spark)
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _LEAST_TASK_BYTES))
-    return max(1, busy_cores, math.ceil(size / setting(spark, TASK_BYTES)))
+    # After a single partition, Spark would plan all later steps without a shuffle too.
+    return max(2, busy_cores, math.ceil(size / setting(spark, TASK_BYTES)))
 
 
 def spread(frame: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
