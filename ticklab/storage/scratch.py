@@ -93,13 +93,17 @@ class Staged(Sized):
         files.remove(self.frame.sparkSession, self._path)
 
 
-def _variable_bytes(schema: StructType) -> Column:
+def _variable_bytes(schema: StructType, prefix: str = "") -> Column:
     total = F.lit(0)
     for column in schema:
+        name = prefix + column.name
         if isinstance(column.dataType, StringType | BinaryType):
-            total += or_zero(F.sum(F.octet_length(column.name)))
+            total += or_zero(F.sum(F.octet_length(name)))
         elif isinstance(column.dataType, ArrayType):
-            total += or_zero(F.sum(F.array_size(column.name))) * 8
+            total += or_zero(F.sum(F.array_size(name))) * 8
+        elif isinstance(column.dataType, StructType):
+            total += F.count(name) * (8 * len(column.dataType))
+            total += _variable_bytes(column.dataType, f"{name}.")
     return total
 
 
