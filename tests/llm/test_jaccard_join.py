@@ -52,15 +52,34 @@ def test_no_link_between_different_sets_is_lost(spark, texts, width, percent):
     assert rows(found) == approx_rows(expected)
 
 
-def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
-    chance, verify, verified = random.Random(1), jaccard_join._Join.verify, []
+@pytest.fixture
+def verified(monkeypatch) -> list[tuple]:
+    """Collects the pairs that are verified."""
+    verify, pairs = jaccard_join._Join.verify, []
 
-    def counting(*arguments):
+    def recording(*arguments):
         verdicts = verify(*arguments)
-        verified.extend(tuple(pair) for (pair,) in rows(verdicts.frame, "pair"))
+        pairs.extend(tuple(pair) for (pair,) in rows(verdicts.frame, "pair"))
         return verdicts
 
-    monkeypatch.setattr(jaccard_join._Join, "verify", counting)
+    monkeypatch.setattr(jaccard_join._Join, "verify", recording)
+    return pairs
+
+
+def test_a_large_group_of_near_misses_is_not_verified_pair_by_pair(spark, verified):
+    chance, texts = random.Random(2), {}
+    for doc_id in range(700):
+        variant = words(150, 0)
+        for at in chance.sample(range(150), 3):
+            variant[at] = f"n{doc_id}"
+        texts[doc_id] = " ".join(variant)
+    groups = jaccard_join.near_duplicate_groups(documents(spark, texts.items()))
+    assert dict(rows(groups, "doc_id", "component_id")) == least_reachable(texts, links(texts))
+    assert len(verified) < 20 * len(texts)
+
+
+def test_a_large_group_of_near_copies_costs_linear_work(spark, verified):
+    chance = random.Random(1)
     copies = [" ".join([*edited(words(200, 0), 1, chance), f"n{n}"]) for n in range(1500)]
     kept = jaccard_join.drop_near_duplicates(documents(spark, enumerate(copies)))
     assert rows(kept, "doc_id", "text") == [(0, copies[0])]

@@ -22,6 +22,7 @@ from ticklab.llm import ragged, shingles
 from ticklab.llm.components import components
 from ticklab.llm.copies import later_copies
 from ticklab.llm.frames import (
+    SLICE_BYTES,
     per_slice,
     row_key,
     settle,
@@ -31,7 +32,8 @@ from ticklab.llm.frames import (
     wrapped,
 )
 from ticklab.llm.shared_hashes import shared_tokens
-from ticklab.operators.skew import balanced_join, broadcast_if_small, fits_broadcast
+from ticklab.llm.shingles import PARITY_WORDS
+from ticklab.operators.skew import balanced_join, broadcast_if_small, fits_broadcast, spread
 from ticklab.storage.scratch import Sized, Staged
 
 # With at most this many open pairs per posting, trying them all costs less than another pivot pass.
@@ -64,6 +66,12 @@ class Similarity:
         alike = 100 * F.least(*sizes) >= self.percent * F.greatest(*sizes)
         return alike & (F.least("rest", "other.rest") >= self.needed(*sizes))
 
+    def parities_allow(self) -> Column:
+        """Whether the parities of two sets' ``shared`` shingles leave room for enough overlap."""
+        differing = " + ".join(f"bit_count({word} ^ other.{word})" for word in PARITY_WORDS)
+        twice_the_overlap = F.expr(f"shared + other.shared - ({differing})")
+        return twice_the_overlap >= 2 * self.needed("size", "other.size")
+
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pairs in filter(len, batches):
@@ -107,24 +115,34 @@ class _Join:
             "col AS token", "key", "size", "n - pos AS rest", "doc_id AS component"
         )
 
+    def _sketches(self) -> Staged:
+        schema = ", ".join(f"{word} bigint" for word in PARITY_WORDS)
+        parities = per_slice(shingles.parities, schema, F.col("tokens"), limit=SLICE_BYTES // 8)
+        sketched = with_fields(self.sets, parities).withColumn("shared", F.size("tokens"))
+        return settle(sketched.select("key", "shared", *PARITY_WORDS))
+
     def all_candidates(self, postings: DataFrame) -> DataFrame:
         """The pairs from different components that pass the filters at some token.
 
         The smaller set of a pair has that token within a yet shorter prefix. Postings first meet
-        whole components of such sets, so the pairs within a component are never formed.
+        whole components of such sets, so the pairs within a component are never formed. Parities
+        stop most pairs of a group whose members are all nearly, but not quite, similar enough.
         """
+        postings = balanced_join(postings, self._sketches(), ["key"])
         early = postings.where(F.col("rest") >= self.similarity.needed("size", "size"))
-        index = settle(
-            early.selectExpr("token", "component AS target", "struct(key, size, rest) AS other")
+        other = f"struct(size, key, rest, shared, {', '.join(PARITY_WORDS)}) AS other"
+        index = settle(early.selectExpr("token", "component AS target", other))
+        targets = index.frame.groupBy("token", "target").agg(
+            F.min("other").alias("other"), F.expr("count(1) > 1 AS several")
         )
-        targets = index.frame.groupBy("token", "target").agg(F.min("other.size").alias("smallest"))
-        reached = (
-            balanced_join(postings, index.narrowed(targets), ["token"])
-            .where("component <> target AND smallest <= size")
-            .where(F.col("rest") >= self.similarity.needed("size", "smallest"))
+        passes = self.similarity.may_link() & self.similarity.parities_allow()
+        fits_smallest = F.col("rest") >= self.similarity.needed("size", "other.size")
+        reached = balanced_join(spread(postings, "key"), index.narrowed(targets), ["token"]).where(
+            F.expr("component <> target AND other.size <= size")
+            & F.when(F.col("several"), fits_smallest).otherwise(passes)
         )
-        pairs = balanced_join(reached, index, ["token", "target"]).where("other.size <= size")
-        return pairs.where(self.similarity.may_link())
+        pairs = balanced_join(reached.drop("other"), index, ["token", "target"])
+        return pairs.where(F.expr("other.size <= size") & passes)
 
     def verify(self, candidates: DataFrame, earlier: list[Staged]) -> Staged:
         """The ``overlap``, null if too small, of each pair that was not verified ``earlier``."""

@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from ticklab.llm import ragged
 from ticklab.llm.words import Words, scramble, spelling_hashes
 
+PARITY_WORDS = tuple(f"parity{number}" for number in range(8))
+
 _SUFFIX_FILTER_DEPTH = 3
 
 
@@ -39,6 +41,19 @@ def describe_sets(texts: pa.Array, width: int) -> pa.StructArray:
     )
 
 
+def parities(sets: pa.ListArray) -> pa.StructArray:
+    """Each set hashed into parts, with a bit for every part that gets an odd number of elements.
+
+    Two sets differ in at least as many elements as these bits do (Sandes, Teodoro and Melo, 2020).
+    """
+    elements, offsets = ragged.from_lists(sets)
+    parts = 64 * len(PARITY_WORDS)
+    cells = ragged.owners(offsets) * parts + elements % parts
+    bits = np.zeros(len(sets) * len(PARITY_WORDS), np.int64)
+    np.bitwise_xor.at(bits, cells // 64, 1 << cells % 64)
+    return ragged.to_structs(**dict(zip(PARITY_WORDS, bits.reshape(len(sets), -1).T)))
+
+
 def least_difference(x: np.ndarray, y: np.ndarray, depth: int = _SUFFIX_FILTER_DEPTH) -> int:
     """The suffix filter: at least this many elements are in only one of two sorted sets.
 
