@@ -201,6 +201,26 @@ def test_a_delivery_in_two_halves_loses_nothing_and_no_file_is_opened_again(
     assert rows(stored(spark, f"{tmp_path}/store")) == expected
 
 
+@pytest.mark.parametrize("rest", [DEALS[1:2], DEALS[:2]], ids=["the rest", "all of it"])
+def test_a_delivery_that_was_applied_at_midday_is_completed_later(spark, tmp_path, rest):
+    store = TradeStore(spark, str(tmp_path))
+    for deals in (DEALS[:1], rest, DEALS[:2]):
+        store.upsert(feed(spark, deals))
+    assert rows(store.read(), "deal_id", "n_messages") == [(1, 1), (2, 1)]
+
+
+def test_an_earlier_half_that_comes_second_is_merged_or_refused_but_never_dropped(spark, tmp_path):
+    candles = CandleStore(spark, f"{tmp_path}/candles", MINUTE_MS)
+    for half in (DEALS[1:2], DEALS[:1]):
+        candles.merge(feed(spark, half))
+    assert rows(candles.read(), "open", "close", "n_deliveries") == [(5.0, 9.0, 1)]
+
+    trades = TradeStore(spark, f"{tmp_path}/trades")
+    trades.upsert(feed(spark, DEALS[1:2]))
+    with pytest.raises(ValueError, match="as a part"):
+        trades.upsert(feed(spark, DEALS[:1]))
+
+
 def test_a_part_that_is_handed_over_again_counts_once(spark, tmp_path):
     with stopping_at_commit(2), pytest.raises(Stop):
         TradeStore(spark, str(tmp_path)).upsert(feed(spark, DEALS[:3]), part=0)

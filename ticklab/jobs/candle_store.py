@@ -57,7 +57,7 @@ class CandleStore:
 
         A backlog is cheaper to catch up on with several ``per_commit``; the outcome is the same.
         """
-        progress = Progress(self.table, part)
+        progress = Progress(self.table, part, repeatable=True)
         trades = self.selection.apply(usable(progress.pending(feed)))
         states = dated(candle_states(trades, [self.width_ms], by=["delivery"]))
         for days, arrived in day_by_day(states, "delivery", per_commit):

@@ -3,16 +3,20 @@
 import datetime as dt
 from collections.abc import Iterable, Iterator
 from itertools import batched
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklab.functions.clock import epoch_day
 from ticklab.functions.numeric import floor_div
+from ticklab.operators.skew import broadcast_if_small
+from ticklab.sources.tables import from_records
 from ticklab.storage.scratch import stage
 from ticklab.storage.table import StoredTable
 
+_NOTED_SCHEMA = "delivery date, last_received string, n_applied bigint"
+
 _ID_RANGES = 1024
 _RANGE_LIMITS = (1 << 20, 1 << 62)
 
@@ -39,32 +43,71 @@ def day_by_day(
         stored.discard()
 
 
+class _Messages(NamedTuple):
+    """What identifies some messages of one delivery."""
+
+    last_received: str = ""
+    number: int = 0
+    checksum: int = 0
+
+    def and_also(self, more: "_Messages") -> "_Messages":
+        last = max(self.last_received, more.last_received)
+        return _Messages(last, self.number + more.number, self.checksum ^ more.checksum)
+
+
 class Progress:
-    """Which of a feed's daily deliveries a table has applied, as kept in its notes.
+    """Tells which messages of a feed a table has yet to apply, from its notes on each delivery.
 
-    Without a ``part``, the feed holds whole deliveries, each applied once. Parts are numbered
-    upwards and share no message, so each of them is applied once whatever days it holds.
+    Numbered parts of a feed share no message, so each is applied once whatever it holds. Without a
+    ``part``, a message is new if it was received after all those applied from its delivery. The
+    others must then be just the applied ones; if not, the feed is refused, unless the table is
+    ``repeatable`` and can simply apply them again.
     """
 
-    def __init__(self, table: StoredTable, part: int | None = None):
-        self._table, self._part = table, part
+    def __init__(self, table: StoredTable, part: int | None = None, repeatable: bool = False):
+        self._table, self._part, self._repeatable = table, part, repeatable
+        self._new: dict[str, _Messages] = {}
+
+    def _applied(self) -> dict[str, _Messages]:
+        noted = self._table.notes.get("deliveries", {})
+        return {day: _Messages(*messages) for day, messages in noted.items()}
 
     def _done_in_part(self) -> list[str]:
         notes = self._table.notes
         return notes["part_deliveries"] if notes.get("part", -1) == self._part else []
 
+    def _is_new(self) -> Column:
+        if self._part is None:
+            return F.expr("coalesce(received_at > CAST(last_received AS TIMESTAMP_NTZ), true)")
+        current = self._part >= self._table.notes.get("part", -1)
+        return F.lit(current) & ~on_days("delivery", self._done_in_part())
+
     def pending(self, feed: DataFrame) -> DataFrame:
-        """The messages that are yet to be applied, with their date of receipt as ``delivery``."""
-        dated, notes = feed.withColumn("delivery", F.to_date("received_at")), self._table.notes
-        if self._part is not None and self._part < notes.get("part", -1):
-            return dated.limit(0)
-        done = notes.get("deliveries", []) if self._part is None else self._done_in_part()
-        return dated.where(~on_days("delivery", done))
+        """The new messages, with their date as ``delivery`` and its ``n_applied`` earlier ones."""
+        applied = self._applied()
+        records = ((dt.date.fromisoformat(day), *known[:2]) for day, known in applied.items())
+        noted = from_records(feed.sparkSession, records, _NOTED_SCHEMA)
+        dated = feed.withColumn("delivery", F.to_date("received_at")).dropna(subset="delivery")
+        dated = dated.join(broadcast_if_small(noted), "delivery", "left").fillna(0, "n_applied")
+        found = dated.groupBy(F.col("delivery").cast("string"), self._is_new()).agg(
+            F.max("received_at").cast("string"), F.count("*"), F.bit_xor(F.xxhash64(*feed.columns))
+        )
+        differing = []
+        for day, is_new, *messages in found.collect():
+            if is_new:
+                self._new[day] = _Messages(*messages)
+            elif self._part is None and _Messages(*messages) != applied[day]:
+                differing.append(day)
+        if differing and not self._repeatable:
+            raise ValueError(f"other messages of {differing} were applied; pass new ones as a part")
+        return dated.where(self._is_new() | on_days("delivery", differing)).drop("last_received")
 
     def notes_after(self, days: Iterable[dt.date]) -> dict[str, Any]:
-        """What to commit with the messages of these days."""
-        names = list(map(str, days))
-        notes = {"deliveries": sorted({*self._table.notes.get("deliveries", []), *names})}
+        """What to commit with the pending messages of these days."""
+        names, applied = list(map(str, days)), self._applied()
+        for day in filter(self._new.get, names):
+            applied[day] = applied.get(day, _Messages()).and_also(self._new[day])
+        notes: dict[str, Any] = {"deliveries": applied}
         if self._part is not None:
             notes |= {"part": self._part, "part_deliveries": [*self._done_in_part(), *names]}
         return notes

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ticklab.functions.clock import Grid
 from ticklab.functions.columns import each_of

@@ -68,8 +68,8 @@ def ingest(
     """
     loads, rejected = _Loads(spark, output), 0
     listing = spark.read.load(source, "binaryFile", recursiveFileLookup=True)
-    named = name_files(listing.selectExpr("path AS location", "_metadata.file_path AS path"), source)
-    new = stage(named.join(loads.loaded(), "file_name", "anti"))
+    listing = listing.selectExpr("path AS location", "_metadata.file_path AS path")
+    new = stage(name_files(listing, source).join(loads.loaded(), "file_name", "anti"))
     groups = math.ceil(new.rows / files_per_load)
     for group in range(groups):
         own = new.frame.where(hash_slot(groups, "file_name") == group)

@@ -42,7 +42,7 @@ class TradeStore:
         pending = progress.pending(feed)
         rejects = unusable(pending).withColumn("part", F.lit(-1 if part is None else part))
         writer = rejects.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-        writer.partitionBy("delivery", "part").parquet(f"{self.root}/rejects")
+        writer.partitionBy("delivery", "part", "n_applied").parquet(f"{self.root}/rejects")
 
         messages = usable(pending).select("deal_id", *VERSION_ORDER, "volume", "delivery")
         for days, arrived in day_by_day(messages, "delivery", per_commit):
