@@ -17,12 +17,22 @@ from ticklab.storage.scratch import Sized, Staged, stage
 SLICE_BYTES = 2 << 20
 """How much text a kernel sees at once, unless a single text is longer. It bounds the memory."""
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FRUGAL = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
-    "spark.sql.execution.arrow.maxBytesPerBatch": 2 * SLICE_BYTES,
+    _BATCH_BYTES: 2 * SLICE_BYTES,
 }
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """From now on hand Python small Arrow batches in this session, unless a size was chosen.
+
+    Operators see to that for the steps that they run, but their last step runs when it is written.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, _FRUGAL[_BATCH_BYTES])
+
+
 def whole_text() -> Column:
     """The column ``text``, empty for null, and with U+FFFD for bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
