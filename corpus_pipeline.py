@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklab.llm import jaccard_join, mixing, quality_rules, queries, suffix_dedup
+from ticklab.llm.frames import keep_batches_small
 from ticklab.session import build_session
 from ticklab.storage.scratch import scratch_path, scratch_scope
 
@@ -18,6 +19,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the standard policy; null and empty texts do not."""
+    keep_batches_small(spark)
     entries = quality_rules.ledger(docs.select(*COLUMNS))
     return entries.where(quality_rules.STANDARD.keeps()).select(*COLUMNS)
 
@@ -35,6 +37,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document of which nothing is left goes. Null and empty texts and rows without an id stay.
     """
+    keep_batches_small(spark)
     cut = suffix_dedup.remove_repeats(docs.select(*COLUMNS), window=50)
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     left = cut.where("n_removed = 0 OR n_removed < n_bytes")
@@ -48,6 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each row as 32-bit integers, none for a null text, with their digests."""
+    keep_batches_small(spark)
     results = "n_tokens", "packed_ids", "ids_sha256", "decoded_sha256"
     return queries.tokenized(docs.select(*COLUMNS)).select("doc_id", "lang", "source", *results)
 
