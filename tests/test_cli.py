@@ -24,6 +24,7 @@ def test_candles_are_built_within_the_given_limits(tmp_path, capsys):
     [
         ("query matrix_shapes {tables}", "part-*"),
         ("merge-candles --per-commit 99 {landing}", "manifests/*.json"),
+        ("extend-correlations --per-commit 99 {landing} {tables}/securities.parquet", "data/*"),
         ("stream-candles --once --widths 1000,5000 {landing}", "candles/manifests/*.json"),
     ],
 )

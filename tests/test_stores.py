@@ -1,5 +1,6 @@
 """Incremental jobs resume after a stop, ignore repeats and leave untouched data alone."""
 
+import os
 from functools import partialmethod
 from pathlib import Path
 
@@ -164,11 +165,16 @@ def test_changed_cells_write_only_their_rows_also_across_compactions(spark, tmp_
 
 
 def land(folder: Path, name: str, deals: list[tuple]) -> None:
-    """Add a file to the feed, and spoil the earlier ones so that opening them would fail."""
+    """Add a file to the feed, and spoil the earlier ones so that opening them would fail.
+
+    A second half comes with a very old time stamp, as a file restored from a backup does.
+    """
     for earlier in folder.rglob("*.parquet"):
         earlier.write_bytes(b"made-up junk")
     (folder / name).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(deals, SCHEMAS["deals"]), folder / name)
+    if "b.parquet" in name:
+        os.utime(folder / name, (1e9, 1e9))
 
 
 @pytest.mark.parametrize(

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticklab.sources.tables import SCHEMAS
 
+# By default, Spark ignores a new file whose time stamp is a week older than the newest one.
+_ANY_AGE = "36500d"
+
 
 def catch_up(
     spark: SparkSession, landing: str, root: str, apply: Callable[[DataFrame, int], None]
@@ -15,6 +18,7 @@ def catch_up(
     ``<root>/checkpoint`` remembers the files, so earlier ones are never opened again and a delivery
     may arrive in any number of files at any time. After a stop, the same part is handed over again.
     """
-    feed = spark.readStream.schema(SCHEMAS["deals"]).parquet(landing, recursiveFileLookup=True)
+    reader = spark.readStream.schema(SCHEMAS["deals"]).option("maxFileAge", _ANY_AGE)
+    feed = reader.parquet(landing, recursiveFileLookup=True)
     writer = feed.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(apply)
     writer.trigger(availableNow=True).start().awaitTermination()
