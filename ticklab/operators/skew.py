@@ -53,7 +53,8 @@ def task_count(spark: SparkSession) -> int:
     return int(chosen or spark.sparkContext.defaultParallelism)
 
 
-def _input_bytes(frame: DataFrame) -> int:
+def input_bytes(frame: DataFrame) -> int:
+    """The stored size of the tables that a frame reads; vast if one does not know its size."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
 
@@ -64,7 +65,7 @@ def tasks_for(*frames: DataFrame) -> int:
     A little input already gets all cores, and a large one as many tasks as keep each of them small.
     The session's count stands if that size is not known or adaptive coalescing is turned off.
     """
-    spark, size = frames[0].sparkSession, sum(map(_input_bytes, frames))
+    spark, size = frames[0].sparkSession, sum(map(input_bytes, frames))
     if size >= _UNKNOWN_BYTES or spark.conf.get(COALESCING) != "true":
         return task_count(spark)
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _LEAST_TASK_BYTES))

@@ -11,17 +11,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ticklab.functions.columns import each_below, each_of
 from ticklab.functions.hashing import hash_slot
-from ticklab.operators.skew import spread
+from ticklab.operators.skew import input_bytes, spread
 
 BLOCK_SIZE = 32
 
+# A list of securities up to this size is grouped and paired in one task, without any shuffle.
+_SHORT_LIST_BYTES = 16 << 10
+
 
 def with_group_sizes(grouped: DataFrame) -> DataFrame:
     """Make members of rows of ``peer_group`` and ``symbol``."""
@@ -31,7 +34,11 @@ def with_group_sizes(grouped: DataFrame) -> DataFrame:
 
 def members_by(securities: DataFrame, column: str) -> DataFrame:
     """The listed symbols, grouped by a column such as ``sector``; null is no group."""
-    return with_group_sizes(securities.select(F.col(column).alias("peer_group"), "symbol").dropna())
+    grouped = securities.select(F.col(column).alias("peer_group"), "symbol").dropna()
+    if input_bytes(securities) > _SHORT_LIST_BYTES:
+        return with_group_sizes(grouped)
+    size = F.count("*").over(Window.partitionBy("peer_group"))
+    return grouped.coalesce(1).withColumn("group_size", size)
 
 
 def as_one_group(rows: DataFrame, n_symbols: int) -> DataFrame:
@@ -57,7 +64,7 @@ def symbol_pairs(members: DataFrame, block_size: int = 1024) -> DataFrame:
     placed = _placements(members, block_size)
     first = placed.selectExpr("peer_group", "block", "other", "symbol AS sec1")
     second = placed.selectExpr("peer_group", "other AS block", "block AS other", "symbol AS sec2")
-    pairs = first.join(second, ["peer_group", "block", "other"]).where("sec1 < sec2")
+    pairs = first.join(second.hint("merge"), ["peer_group", "block", "other"]).where("sec1 < sec2")
     return pairs.select("peer_group", "sec1", "sec2")
 
 
