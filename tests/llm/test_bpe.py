@@ -11,8 +11,9 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, prose, vocabulary_file
 from tests.support import rows
-from ticklab.llm import bpe
+from ticklab.llm import bpe, ragged
 from ticklab.llm.bpe_automaton import compile_merges
+from ticklab.llm.bpe_tables import TransitionTables
 
 AWKWARD_TEXTS = [
     "",
@@ -39,14 +40,19 @@ def merged_plainly(tokens: list[int], merges: list[tuple]) -> list[int]:
     return tokens
 
 
-@pytest.mark.parametrize("seed", range(25))
-def test_the_automaton_accepts_just_what_merging_gives(seed):
+def random_vocabulary(seed: int) -> tuple[list[str], list[tuple]]:
     chance, spellings, merges = random.Random(seed), ["a", "b"], []
     while len(merges) < 10:
         left, right = chance.choices(range(len(spellings)), k=2)
         if (joined := spellings[left] + spellings[right]) not in spellings and len(joined) < 7:
             merges.append((left, right, len(spellings)))
             spellings.append(joined)
+    return spellings, merges
+
+
+@pytest.mark.parametrize("seed", range(25))
+def test_the_automaton_accepts_just_what_merging_gives(seed):
+    spellings, merges = random_vocabulary(seed)
     automaton = compile_merges({0: "a", 1: "b"}, merges)
     for tokens in itertools.product(range(len(spellings)), repeat=3):
         word = "".join(spellings[token] for token in tokens)
@@ -55,6 +61,15 @@ def test_the_automaton_accepts_just_what_merging_gives(seed):
         assert automaton.accepts(tokens) == (list(tokens) == expected)
 
 
+@pytest.mark.parametrize("seed", range(25))
+def test_short_and_long_words_walked_together_get_what_merging_gives(seed):
+    chance, (spellings, merges) = random.Random(seed), random_vocabulary(seed)
+    tables = TransitionTables(compile_merges({0: "a", 1: "b"}, merges))
+    words = ["".join(chance.choices("ab", k=size)) for size in range(1, 100)] + ["a" * 64, "b" * 65]
+    found = ragged.to_lists(*tables.paths(*ragged.code_points(pa.array(words)))).to_pylist()
+    assert found == [merged_plainly(list(map(spellings.index, word)), merges) for word in words]
+
+
 def test_a_merge_of_a_token_that_is_made_later_is_refused():
     with pytest.raises(ValueError, match="out of order"):
         compile_merges({0: "a"}, [(1, 0, 2), (0, 0, 1)])
@@ -80,6 +95,15 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(both, texts):
     assert found == [by_library(library, text) for text in texts]
 
 
+def test_every_character_is_cut_as_by_the_library_beside_any_kind_of_neighbour():
+    path = vocabulary_file("word_bpe_49k.json")
+    characters = [chr(point) for point in range(0x10400) if not 0xD800 <= point < 0xE000]
+    texts = [f"A{x}b !{x}. 7{x}{x} 가{x}" for x in characters]
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    found = bpe.Codec(path).encode(pa.array(texts)).to_pylist()
+    assert not [text for text, ids, right in zip(texts, found, expected) if ids != right.ids]
+
+
 def test_documents_are_encoded_and_decoded_as_by_the_library(spark, both):
     codec, library = both
     result = bpe.decode(bpe.encode(documents(spark, enumerate(AWKWARD_TEXTS)), codec), codec)

@@ -2,12 +2,11 @@
 
 The vocabulary is a JSON file of the ``tokenizers`` library, and the results equal that library's
 without special tokens added or skipped, truncation or padding. Only its normaliser and its word
-splitter are called; the tokens of a word are the labels of its path in ``bpe_automaton``.
+splitter are called, by ``bpe_pieces``. The tokens of a piece are the labels of its path in
+``bpe_automaton``, which ``bpe_tables`` finds for all pieces of a slice at once.
 """
 
 import json
-import re
-from array import array
 from pathlib import Path
 
 import numpy as np
@@ -16,17 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from ticklab.llm import ragged
-from ticklab.llm.bpe_automaton import compile_merges
+from ticklab.llm.bpe_automaton import TokenAutomaton, compile_merges
+from ticklab.llm.bpe_pieces import SPECIAL_MARK, PieceSplitter, byte_of_character
+from ticklab.llm.bpe_tables import TransitionTables
 from ticklab.llm.frames import per_slice, share, whole_text, with_fields
 from ticklab.llm.words import Words
 
-# A worker remembers the tokens of this many short words.
-_REMEMBERED_WORDS = 400_000
-_REMEMBERED_LENGTH = 24
-
 _ID_BYTES = 4
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
@@ -44,6 +40,18 @@ def _check_supported(description: dict) -> None:
         raise ValueError(f"unsupported options of the vocabulary: {sorted(set(options))}")
 
 
+def _compile(model: dict) -> TokenAutomaton:
+    """The automaton over symbols that are twice a byte, plus one where it marks a word's end."""
+    ids, suffix = model["vocab"], model.get("end_of_word_suffix")
+    bases = {
+        ids[character + ending]: chr(2 * byte + marked)
+        for character, byte in byte_of_character().items()
+        for marked, ending in enumerate(["", suffix] if suffix else [""])
+    }
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+    return compile_merges(bases, [(ids[u], ids[v], ids[u + v]) for u, v in pairs])
+
+
 class Codec:
     """A vocabulary compiled for encoding and decoding Arrow arrays."""
 
@@ -52,58 +60,38 @@ class Codec:
         source = Path(path).read_text(encoding="utf-8")
         description, library = json.loads(source), Tokenizer.from_str(source)
         _check_supported(description)
-        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
-        self._decoder = library.decoder
-        self._special = {token["content"]: token["id"] for token in description["added_tokens"]}
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._compile(description["model"])
-        self._remembered: dict[str, bytes] = {}
-        unspaced = self._pieces("a") + self._pieces("b")
-        self._drops_spaces = self._pieces(" a \t\n\v\f\rb ") == unspaced
-
-    def _compile(self, model: dict) -> None:
-        ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        alphabet = sorted(ByteLevel.alphabet())
-        # A character that ends a word is a symbol of its own, placed above the alphabet.
-        shift = ord(alphabet[-1]) + 1 if suffix else 0
-        self._final = {character: chr(ord(character) + shift) for character in alphabet}
-        bases = {ids[character]: character for character in alphabet}
-        bases |= {ids[character + suffix]: final for character, final in self._final.items()}
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self.automaton = compile_merges(bases, [(ids[u], ids[v], ids[u + v]) for u, v in pairs])
-        labels = {token: label for label, token in (ids | self._special).items()}
+        self._splitter, self._decoder = PieceSplitter(description, library), library.decoder
+        special = {token["content"]: token["id"] for token in description["added_tokens"]}
+        self._special_pieces = pa.array([SPECIAL_MARK + s.encode() for s in special], pa.binary())
+        self._special_ids = pa.array([[token] for token in special.values()], pa.list_(pa.int32()))
+        model = description["model"]
+        self._marks_ends = bool(model.get("end_of_word_suffix"))
+        self.automaton = _compile(model)
+        self._tables = TransitionTables(self.automaton)
+        labels = {token: label for label, token in (model["vocab"] | special).items()}
         self._labels = pa.array([labels.get(token) for token in range(max(labels) + 1)])
 
-    def _pieces(self, text: str) -> list[str]:
-        normal = self._normalizer.normalize_str(text) if self._normalizer is not None else text
-        return [piece for piece, _ in self._splitter.pre_tokenize_str(normal)]
-
-    def _encode_stretch(self, text: str) -> bytes:
-        tokens = array("i")
-        for part in self._special_pattern.split(text):
-            if part in self._special:
-                tokens.append(self._special[part])
-                continue
-            for piece in self._pieces(part):
-                tokens.fromlist(self.automaton.path(piece[:-1] + self._final[piece[-1]]))
-        packed = tokens.tobytes()
-        if len(text) <= _REMEMBERED_LENGTH and len(self._remembered) < _REMEMBERED_WORDS:
-            self._remembered[text] = packed
-        return packed
-
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        known, encode = self._remembered.get, self._encode_stretch
-        packed = [known(text) or encode(text) for text in texts.to_numpy(zero_copy_only=False)]
-        data, offsets = ragged.from_strings(pa.array(packed, pa.large_binary()))
-        return ragged.to_lists(data.view(np.int32), offsets // _ID_BYTES)
+    def _tokens_of(self, pieces: pa.Array) -> pa.ListArray:
+        data, offsets = ragged.from_strings(pieces)
+        symbols = 2 * data.astype(np.int32)
+        symbols[offsets[1:] - 1] += self._marks_ends
+        walked = ragged.to_lists(*self._tables.paths(symbols, offsets))
+        special = pc.index_in(pieces, self._special_pieces)
+        rows = pc.indices_nonzero(special.is_valid()).to_numpy()
+        return ragged.replaced(walked, rows, self._special_ids.take(special.drop_null()))
+
+    def _encode_split(self, split: pa.ListArray) -> pa.ListArray:
+        pieces = split.flatten().dictionary_encode()
+        ids, offsets = ragged.from_lists(self._tokens_of(pieces.dictionary).take(pieces.indices))
+        return ragged.to_lists(ids, offsets[ragged.offsets_for(ragged.lengths_of(split))])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text. Where white space is dropped, each spelling is done once."""
-        if not self._drops_spaces:
-            return self._encode_each(texts)
+        """The token ids of each text. Each different piece is walked once."""
+        if not self._splitter.drops_spaces:
+            return self._encode_split(self._splitter.split_texts(texts))
         words = Words.of(texts)
-        ids, offsets = ragged.from_lists(self._encode_each(words.vocabulary).take(words.codes))
+        spelled = self._encode_split(self._splitter.split_words(words.vocabulary))
+        ids, offsets = ragged.from_lists(spelled.take(words.codes))
         return ragged.to_lists(ids, offsets[words.offsets])
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:

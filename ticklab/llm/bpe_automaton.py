@@ -18,7 +18,7 @@ from dataclasses import dataclass
 Merge = tuple[int, int, int]
 """The ids of a merge's left part, right part and result."""
 
-_NONE = -1
+NO_TOKEN = -1
 
 
 def _has_arc(state: array, place: int) -> bool:
@@ -62,7 +62,7 @@ class TokenAutomaton:
             while end <= size and (longer := longest_token(symbols[position:end])) is not None:
                 token, end = longer, end + 1
             while bisect_right(state, place[token]) & 1:
-                while (token := shorter[token]) == _NONE:
+                while (token := shorter[token]) == NO_TOKEN:
                     token = labels.pop()
                     position -= length[token]
                     state = target[labels[-1]] if labels else ()
@@ -120,7 +120,7 @@ def compile_merges(bases: Mapping[int, str], merges: Sequence[Merge]) -> TokenAu
         target[left] = _without(target[left], place[right], unborn_end[right])
         unborn_end[left] = place[merged]
 
-    length, shorter = [0] * size, [_NONE] * size
+    length, shorter = [0] * size, [NO_TOKEN] * size
     spelled = {spelling: token for token, spelling in symbols.items()}
     for token, spelling in symbols.items():
         length[token] = len(spelling)

@@ -68,6 +68,13 @@ def to_strings(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType = pa.str
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
+def replaced(array: pa.Array, rows: np.ndarray, values: pa.Array) -> pa.Array:
+    """An Arrow array with other values in the rows of these numbers."""
+    source = np.arange(len(array))
+    source[rows] = len(array) + np.arange(len(rows))
+    return pa.concat_arrays([array, values]).take(source)
+
+
 def lengths_of(array: pa.Array) -> np.ndarray:
     """The number of elements of each list, or of bytes of each string; zero for a null."""
     measure = pc.list_value_length if pa.types.is_list(array.type) else pc.binary_length
