@@ -38,6 +38,27 @@ def test_dense_products_do_not_depend_on_the_tiles(spark, groups, tile_edge, inn
     np.testing.assert_array_equal(to_array(cells, (14, 17)), a @ b)
 
 
+@pytest.mark.parametrize("inner", [5, 60])
+def test_a_projection_takes_the_greatest_finite_value_of_a_position(spark, either_size, inner):
+    tall, directions = skewed(20, inner + 2), skewed(inner, 3, seed=1)
+    directions[:, 0] = 1
+    cells = [
+        ("X", i, j, value)
+        for (i, j), v in np.ndenumerate(tall)
+        for value in (v, v, v - 1, None, np.nan, np.inf)
+    ]
+    raw = frame(spark, [*cells, ("Y", 0, 0, 9.0)], "tag string, i bigint, j bigint, v double")
+    result = product.project(raw, "X", to_cells(spark, directions)).toArrow()
+    expected = tall[:, :inner] @ directions
+    assert result.num_rows == np.count_nonzero(expected)
+    np.testing.assert_array_equal(to_array(result, expected.shape), expected)
+
+
+def test_a_projection_on_no_directions_is_empty(spark):
+    raw = frame(spark, [("X", 0, 0, 1.0)], "tag string, i bigint, j bigint, v double")
+    assert not rows(product.project(raw, "X", to_cells(spark, np.zeros((1, 1)))))
+
+
 def test_cancelled_cells_vanish_and_tiny_ones_stay(spark):
     a, b = np.array([[1.0, 1.0]]), np.array([[1.0, 1e-200], [-1.0, 0.0]])
     assert rows(product.multiply(to_cells(spark, a), to_cells(spark, b))) == [(0, 1, 1e-200)]

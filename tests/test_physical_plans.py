@@ -50,3 +50,9 @@ def test_a_factor_is_broadcast_only_while_it_fits(spark, generated_tables, plan_
         large = plan_of(matrices.sparse_matrix_product(spark, generated_tables))
     assert not re.search(joins_on_k, large)
     assert re.search(r"SortMergeJoin \[k#\d+L, left_salt", large)
+
+
+def test_a_tall_matrix_is_projected_with_one_shuffle_of_its_rows(spark, generated_tables, plan_of):
+    plan = plan_of(matrices.tall_matrix_projection(spark, generated_tables))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\d+L, \d+\)", plan) == ["i"]
+    assert plan.count("Exchange hashpartitioning") == 1 and "partial_max" in plan

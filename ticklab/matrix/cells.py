@@ -1,5 +1,7 @@
 """Turning raw cells into clean matrices: one finite, nonzero value per position."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,20 @@ def matrix(cells: DataFrame, tag: str) -> DataFrame:
     return stored_cells(cells, tag).where("v <> 0")
 
 
+def narrow_matrix(cells: DataFrame, tag: str, columns: Sequence[int]) -> DataFrame:
+    """A few columns of ``matrix``, partitioned by row for later steps that need whole rows.
+
+    A row crosses the shuffle as one record per task, however often its positions are repeated.
+    """
+    wanted = cells.where((F.col("tag") == tag) & F.col("j").isin(*columns) & is_finite("v"))
+    greatest = (
+        F.expr(f"struct(bigint({column}) AS j, max(IF(j = {column}, v, NULL)) AS v)")
+        for column in columns
+    )
+    rows = wanted.groupBy("i").agg(F.array(*greatest).alias("row"))
+    return rows.select("i", F.inline("row")).where("v <> 0")
+
+
 def vector(cells: DataFrame, tag: str) -> DataFrame:
     """``stored_cells`` of a vector, whose position is ``i`` alone."""
     return _greatest_finite(cells.where(F.col("tag") == tag), "i")

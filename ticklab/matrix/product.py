@@ -7,17 +7,25 @@ shuffled, and inner indexes with too many terms for one task are split.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticklab.matrix.cells import matrix, narrow_matrix
 from ticklab.operators.skew import balanced_join, fits_broadcast, spread, tasks_for
 from ticklab.storage.scratch import Sized, sized, stage
 
 _LEFT = ("i", "j AS k", "v AS left_v")
 _RIGHT = ("i AS k", "j", "v AS right_v")
 
+# Up to this inner dimension, a row of the left-hand side is aggregated as one record.
+_NARROW = 48
+
 
 def _sum_of_terms() -> Column:
     return F.expr("coalesce(sum(left_v * right_v), 0) AS v")
 
 
+def _nonzero_sums(terms: DataFrame) -> DataFrame:
+    return terms.groupBy("i", "j").agg(_sum_of_terms()).where("v <> 0")
+
+
 def check_groups(groups: int) -> None:
     """Refuse a number of block groups that is not positive."""
     if groups < 1:
@@ -41,8 +49,23 @@ def multiply(a: DataFrame, b: DataFrame | Sized, groups: int = 1) -> DataFrame:
     cell is copied for that, and hot indexes are split in any case.
     """
     check_groups(groups)
-    terms = join_terms(a.selectExpr(*_LEFT), sized(b).select(*_RIGHT), groups)
-    return terms.groupBy("i", "j").agg(_sum_of_terms()).where("v <> 0")
+    return _nonzero_sums(join_terms(a.selectExpr(*_LEFT), sized(b).select(*_RIGHT), groups))
+
+
+def project(cells: DataFrame, tag: str, directions: DataFrame | Sized) -> DataFrame:
+    """The ``matrix`` of the raw cells with this tag, times ``directions``.
+
+    If those are small and have few rows, one shuffle serves to drop repeated positions and to sum
+    the terms. Otherwise this is ``multiply``, with the same result.
+    """
+    directions = sized(directions)
+    if fits_broadcast(directions):
+        right = directions.frame.selectExpr(*_RIGHT)
+        inner = right.select("k").dropna().coalesce(1).distinct().take(_NARROW + 1)
+        if 0 < len(inner) <= _NARROW:
+            left = narrow_matrix(cells, tag, sorted(row.k for row in inner)).selectExpr(*_LEFT)
+            return _nonzero_sums(left.join(F.broadcast(right), "k"))
+    return multiply(matrix(cells, tag), directions)
 
 
 def multiply_vector(a: DataFrame, x: DataFrame | Sized) -> DataFrame:

@@ -92,7 +92,8 @@ MATRIX_VECTOR_PRODUCT_SQL = f"SELECT i, v FROM {sql.times_vector(_A)}"
 
 def tall_matrix_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the tall matrix X, projected onto the few directions in W."""
-    return product.multiply(*matrices(spark, data_dir, "XW"))
+    raw = load(spark, data_dir, "matrix_cells")
+    return product.project(raw, "X", cells.matrix(raw, "W"))
 
 
 TALL_MATRIX_PROJECTION_SQL = f"SELECT * FROM {sql.product(sql.matrix('X'), sql.matrix('W'))}"
