@@ -134,6 +134,16 @@ def test_extracts_start_with_a_header_and_leave_out_what_does_not_fit(spark, tmp
     ]
 
 
+def test_each_extracted_deal_is_either_on_tape_or_in_quarantine(spark, tmp_path):
+    fitting, too_long = [1 - 10**18, 10**18 - 1], [-(10**18), 10**18, 10**18]
+    deals = [deal(n, "X", at("12:00:00.001999"), 1.0) for n in fitting + too_long]
+    result = tape.extract(feed(spark, deals), str(tmp_path), Selection())
+    left_out = tape.left_out_of_extract(spark, str(tmp_path))
+    assert result.rejected == len(too_long)
+    for found, ids in ((result.output, fitting), (left_out, too_long)):
+        assert rows(found) == [("X", at("12:00:00.001"), n, 1.0) for n in ids]
+
+
 @pytest.mark.parametrize("partitions", [None, 1])
 def test_extracts_keep_symbols_verbatim_and_in_time_order(spark, tmp_path, partitions):
     symbols = ['"A"', 'A"', " A ", "A\\", "A#", "\0", "\tÄ"]

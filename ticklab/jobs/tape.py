@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklab.functions.clock import Grid
+from ticklab.functions.clock import Grid, epoch_ms, moment_at
 from ticklab.functions.columns import each_of
 from ticklab.jobs.result import JobResult
 from ticklab.operators import correlation, tiles
@@ -24,6 +24,7 @@ from ticklab.sinks.correlation import write_correlations
 from ticklab.sinks.layout import write_quarantine, write_table
 from ticklab.sinks.tape import is_writable, write_tape
 from ticklab.sources import tape
+from ticklab.sources.tables import read_table
 from ticklab.storage.scratch import stage
 
 DEFAULT_WIDTHS = (5, 10)
@@ -135,3 +136,9 @@ def extract(
     write_tape(chosen.where(writable), f"{output}/tape", partitions)
     written = tape.read_tape(deals.sparkSession, f"{output}/tape").trades
     return JobResult(written.drop("file_name"), rejected)
+
+
+def left_out_of_extract(spark: SparkSession, output: str) -> DataFrame:
+    """The deals that ``extract`` quarantined, with moments cut to milliseconds as on a tape."""
+    quarantined = read_table(spark, f"{output}/rejects", "deals").select(*tape.TRADE_COLUMNS)
+    return quarantined.withColumn("moment", moment_at(epoch_ms("moment")))

@@ -181,16 +181,19 @@ EXTRACT_PATTERN = "SRZ1|SPZ1|[A-Z]+H1"
 
 
 def deals_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two sessions of chosen symbols, cut out of the feed as tape files and parsed back."""
+    """Two sessions of chosen symbols, cut out of the feed as tape files and parsed back.
+
+    Trades whose ids are too long for a tape are read back from the quarantine, so none is missing.
+    """
     selection = Selection(pattern=EXTRACT_PATTERN, date_from=20110111, date_to=20110112)
-    deals = load(spark, data_dir, "deals")
-    return jobs.extract(deals, scratch_path(spark, "extract"), selection).output
+    output = scratch_path(spark, "extract")
+    taped = jobs.extract(load(spark, data_dir, "deals"), output, selection).output
+    return taped.unionByName(jobs.left_out_of_extract(spark, output))
 
 
 DEALS_EXTRACT_SQL = f"""
 SELECT symbol, date_trunc('millisecond', moment) AS moment, deal_id, price
 FROM {sql.SESSION_TRADES}
 WHERE regexp_full_match(symbol, '{EXTRACT_PATTERN}')
-  AND regexp_full_match(CAST(deal_id AS VARCHAR), {sql.INTEGER})
   AND CAST(moment AS DATE) BETWEEN DATE '2011-01-11' AND DATE '2011-01-12'
 """
