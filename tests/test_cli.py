@@ -23,6 +23,9 @@ def test_candles_are_built_within_the_given_limits(tmp_path, capsys):
     ("command", "written"),
     [
         ("query matrix_shapes {tables}", "part-*"),
+        ("splice {landing} {tables}/securities.parquet", "rolls/part-*"),
+        ("backtest --min-correlation 0 {landing} {tables}/securities.parquet", "positions/part-*"),
+        ("price-impact --horizons 5,1000 {landing}", "part-*"),
         ("merge-candles --per-commit 99 {landing}", "manifests/*.json"),
         ("extend-correlations --per-commit 99 {landing} {tables}/securities.parquet", "data/*"),
         ("stream-candles --once --widths 1000,5000 {landing}", "candles/manifests/*.json"),

@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from ticklab.cli import file_jobs, queries, stores, streams
+from ticklab.cli import file_jobs, queries, stores, streams, trading
 from ticklab.cli.options import Commands, take_selection
 from ticklab.jobs.result import JobResult
 from ticklab.session import build_session, local_settings
@@ -23,7 +23,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--conf", type=_setting, action="append", metavar="NAME=VALUE", help="a Spark setting"
     )
     commands = Commands(parser)
-    for group in (file_jobs, stores, streams, queries):
+    for group in (file_jobs, trading, stores, streams, queries):
         group.register(commands)
     return parser
 

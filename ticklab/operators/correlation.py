@@ -89,6 +89,27 @@ def _return_kernel(tile: tiles.Tile) -> tuple[np.ndarray, dict[str, np.ndarray]]
     return kept, {name: column[kept] for name, column in results.items()}
 
 
+def _spread_kernel(tile: tiles.Tile) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    batches = []
+    for x, y, counts in _matched(tile, tile.values, tile.values):
+        spreads = np.log(x / y)
+        found = moments.moments_of_runs(spreads, spreads, counts)
+        of_spreads = {"own_mean": found["mean1"], "own_squares": found["squares1"]}
+        batches.append(_summarise_closes(x, y, counts) | of_spreads)
+    results = _stacked(batches)
+    kept = np.flatnonzero(results["n_shared"])
+    return kept, {name: column[kept] for name, column in results.items()}
+
+
+def spread_summaries(packs: DataFrame, members: DataFrame) -> DataFrame:
+    """The summary (see ``moments``) per pair and shared segment of packed, positive closes.
+
+    ``own_mean`` and the centred ``own_squares`` are those of the logarithm of the closes' ratio.
+    """
+    results = f"{moments.SUMMARY_SCHEMA}, own_mean double, own_squares double"
+    return tiles.map_tiles(packs.join(members, "symbol"), _spread_kernel, results)
+
+
 def segment_summaries(
     closes: DataFrame,
     members: DataFrame | None = None,

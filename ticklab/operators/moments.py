@@ -12,10 +12,10 @@ from which the return across the border between two stretches follows.
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ticklab.functions.numeric import pearson, relative_change
+from ticklab.functions.numeric import or_zero, pearson, relative_change
 
 SIDES = (1, 2)
 
@@ -101,21 +101,26 @@ def _across_border() -> dict[str, Column]:
     return border
 
 
-def chain(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join the summaries of each key's stretches, in the order of ``segment``, into one.
-
-    The result's ``segment`` is the last one. A key has one row per segment, not per return.
-    """
+def _with_borders(summaries: DataFrame, keys: Sequence[str], *kept: str) -> DataFrame:
+    """The moments of each stretch and, with an ``n_shared`` of 0, of the return leading into it."""
     series = Window.partitionBy(*keys).orderBy("segment")
     previous = {f"previous{side}": F.lag(f"last{side}").over(series) for side in SIDES}
     border = _across_border()
     own_and_border = F.array(
         F.struct(*border), F.struct(*(value.alias(name) for name, value in border.items()))
     )
+    return summaries.withColumns(previous).select(*keys, "segment", *kept, F.inline(own_and_border))
+
+
+def chain(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join the summaries of each key's stretches, in the order of ``segment``, into one.
+
+    The result's ``segment`` is the last one. A key has one row per segment, not per return.
+    """
     ends = {f"first{side}": F.min_by for side in SIDES}
     ends |= {f"last{side}": F.max_by for side in SIDES}
     return pool(
-        summaries.withColumns(previous).select(*keys, "segment", *ends, F.inline(own_and_border)),
+        _with_borders(summaries, keys, *ends),
         keys,
         F.sum("n_shared").alias("n_shared"),
         *(pick(name, "segment").alias(name) for name, pick in ends.items()),
@@ -123,6 +128,49 @@ def chain(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+class Earlier:
+    """Pools the rows before each row of an ordered window, each a part with ``size`` values."""
+
+    def __init__(self, size: str, series: WindowSpec) -> None:
+        self._size = F.col(size)
+        self.rows = series.rowsBetween(Window.unboundedPreceding, -1)
+
+    def count(self) -> Column:
+        """The number of their values."""
+        return or_zero(F.sum(self._size).over(self.rows))
+
+    def mean(self, mean: str) -> Column:
+        """The mean of their values, given each part's own."""
+        return F.try_divide(F.sum(self._size * F.col(mean)).over(self.rows), self.count())
+
+    def centred_sum(self, own: str, first_mean: str, second_mean: str) -> Column:
+        """Their centred sum of products, or of squares if both means are the same column.
+
+        Each part adds its ``own`` sum and a term for lying off the means of the parts before it.
+        """
+        first, second = (F.col(mean) - self.mean(mean) for mean in (first_mean, second_mean))
+        weight = self._size * F.try_divide(self.count(), self._size + self.count())
+        return F.sum(F.col(own) + or_zero(weight * first * second)).over(self.rows)
+
+
+def before_each(summaries: DataFrame, keys: Sequence[str], *kept: str) -> DataFrame:
+    """For each ``segment``, the moments of all the key's earlier ones, and the ``kept`` columns."""
+    earlier = Earlier("n_returns", Window.partitionBy(*keys).orderBy("segment", "n_shared"))
+    pooled = {
+        "n_returns": earlier.count(),
+        "products": earlier.centred_sum("products", "mean1", "mean2"),
+        "hit_zero": F.bool_or("hit_zero").over(earlier.rows),
+    }
+    for side in SIDES:
+        mean, squares = f"mean{side}", f"squares{side}"
+        pooled |= {mean: earlier.mean(mean), squares: earlier.centred_sum(squares, mean, mean)}
+        for name, extreme in ((f"least{side}", F.min), (f"greatest{side}", F.max)):
+            pooled[name] = extreme(name).over(earlier.rows)
+    # The return that leads into a segment sorts first in it, so only earlier segments precede it.
+    parts = _with_borders(summaries, keys, *kept)
+    return parts.withColumns(pooled).where("n_shared = 0").drop("n_shared")
+
+
 def describe(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Means, population variances, covariance and hedge ratio of pairs whose returns all exist.
 

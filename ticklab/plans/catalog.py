@@ -16,6 +16,7 @@ from ticklab.plans import (
     stores,
     streams,
     tape,
+    trading,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -23,7 +24,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def ready_made_queries() -> dict[str, Query]:
     """The public functions of the query modules."""
-    on_trades = (tape, candles, indicators, correlations, risk, models, stores, streams)
+    on_trades = (tape, candles, indicators, correlations, risk, models, trading, stores, streams)
     return {
         name: function
         for module in (*on_trades, matrix_folders, matrices)
