@@ -93,6 +93,18 @@ def test_similar_columns_are_found_also_through_a_busy_row(spark, either_size):
     np.testing.assert_allclose(to_array(found, (30, 30), "cosine"), cosines * (cosines >= 0.75))
 
 
+def test_similar_columns_may_be_short_or_long(spark, either_size):
+    random = np.random.default_rng(5)
+    shapes = random.normal(size=(200, 3)) * 0.97 ** np.arange(200)[:, None]
+    values = np.tile(shapes, 16) * random.normal(1, 0.6, (200, 48)) * random.choice([-2, 1], 48)
+    values *= np.arange(200)[:, None] < np.repeat([1, 3, 20, 63, 64, 65, 66, 200], 6)
+    units = values / np.linalg.norm(values, axis=0)
+    cosines = np.triu(units.T @ units, 1)
+    found = sketches.similar_columns(to_cells(spark, values), 0.7).toArrow()
+    assert found.num_rows == np.count_nonzero(cosines >= 0.7)
+    np.testing.assert_allclose(to_array(found, (48, 48), "cosine"), cosines * (cosines >= 0.7))
+
+
 def test_a_long_inner_dimension_is_folded_within_the_error(spark):
     random = np.random.default_rng(4)
     a, b = random.random((3, 2000)), random.random((2000, 4))

@@ -2,11 +2,15 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import NOTHING_FITS, settings
+from tests.support import NOTHING_FITS, exchanges, rows, settings, to_cells, written_plans
+from ticklab.matrix import product, sketches
+from ticklab.operators.skew import BROADCAST_BYTES
 from ticklab.plans import candles, correlations, indicators, matrices
+from ticklab.storage.scratch import stage
 
 
 @pytest.fixture
@@ -56,3 +60,33 @@ def test_a_tall_matrix_is_projected_with_one_shuffle_of_its_rows(spark, generate
     plan = plan_of(matrices.tall_matrix_projection(spark, generated_tables))
     assert re.findall(r"Exchange hashpartitioning\((\w+)#\d+L, \d+\)", plan) == ["i"]
     assert plan.count("Exchange hashpartitioning") == 1 and "partial_max" in plan
+
+
+def test_similar_columns_take_no_more_shuffles_once_the_matrix_outgrows_a_broadcast(spark):
+    cells = to_cells(spark, np.kron(np.eye(40), [[1, 2, 1], [1, 2, -1]]))
+
+    def shuffles(broadcast_bytes: int) -> int:
+        budget = {BROADCAST_BYTES: broadcast_bytes, "spark.sql.autoBroadcastJoinThreshold": -1}
+        with settings(spark, budget), written_plans() as plans:
+            found = stage(sketches.similar_columns(cells, 0.7))
+        assert rows(found.frame, "i", "j") == [(i, i + 1) for i in range(0, 120, 3)]
+        return sum(len(list(exchanges(plan))) for plan in plans)
+
+    assert shuffles(1000) <= shuffles(1_000_000)
+
+
+def test_a_mask_is_computed_once(spark):
+    ones = to_cells(spark, np.ones((3, 3)))
+    diagonal = spark.range(3).selectExpr("id AS i", "id AS j", "1D AS v")
+    with settings(spark, NOTHING_FITS), written_plans() as plans:
+        result = stage(product.multiply_masked(ones, ones, diagonal))
+    assert rows(result.frame, "i", "j", "v") == [(i, i, 3.0) for i in range(3)]
+    assert sum(plan.toString().count("Range (") for plan in plans) == 1
+
+
+def test_large_factors_are_not_shuffled_for_a_small_mask(spark, plan_of):
+    ones, mask = to_cells(spark, np.ones((30, 30))), to_cells(spark, np.eye(2))
+    with settings(spark, {BROADCAST_BYTES: 10_000}):
+        result = product.multiply_masked(ones, ones, mask)
+    assert "SortMergeJoin" not in plan_of(result)
+    assert rows(result, "i", "j", "v", "n_terms") == [(0, 0, 30.0, 30), (1, 1, 30.0, 30)]

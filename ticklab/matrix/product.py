@@ -125,19 +125,29 @@ def gram(cells: DataFrame) -> DataFrame:
     )
 
 
+def _lines_in_use(factor: Sized, mask: Sized, index: str) -> Sized:
+    """A large factor without the rows or columns that a small mask never asks for."""
+    lines = mask.select(index)
+    if fits_broadcast(factor) or not fits_broadcast(lines):
+        return factor
+    return stage(factor.frame.join(F.broadcast(lines.frame), index, "semi"))
+
+
 def multiply_masked(a: DataFrame | Sized, b: DataFrame | Sized, mask: DataFrame) -> DataFrame:
     """``a`` times ``b`` at the positions of ``mask`` only: ``v``, ``n_terms`` and ``mask_v``.
 
     Each position walks the shorter of its row of ``a`` and its column of ``b`` and looks the other
     factor up, so neither the full product nor a hot row or column is ever expanded.
     """
-    left, right = sized(a).select(*_LEFT), sized(b).select(*_RIGHT)
+    # A shuffled join reads its left side twice, so the mask is stored before each one.
+    wanted = stage(mask.select("i", "j", "v"))
+    left = _lines_in_use(sized(a).select(*_LEFT), wanted, "i")
+    right = _lines_in_use(sized(b).select(*_RIGHT), wanted, "j")
     for side, index, name in ((left, "i", "row_size"), (right, "j", "column_size")):
         sizes = side.frame.groupBy(index).agg(F.count("*").alias(name))
-        mask = balanced_join(mask, side.narrowed(sizes), [index], "left")
-    positions = stage(
-        mask.selectExpr("i", "j", "v AS mask_v", "row_size <= column_size AS along_row")
-    ).frame
+        wanted = stage(balanced_join(wanted.frame, sizes, [index], "left"))
+    along_row = "row_size <= column_size AS along_row"
+    positions = wanted.frame.selectExpr("i", "j", "v AS mask_v", along_row)
 
     def walk(chosen: str, walked: Sized, own: str, looked_up: Sized, other: str) -> DataFrame:
         starts = spread(positions.where(chosen).select("i", "j"), "i", "j")

@@ -7,17 +7,23 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklab.functions.columns import each_of
+from ticklab.functions.columns import each_of, evaluated_once
 from ticklab.functions.hashing import hash_coin, hash_slot
-from ticklab.functions.numeric import floor_div, or_zero
+from ticklab.functions.numeric import floor_div, is_finite, or_zero
 from ticklab.matrix import blocked, product
 from ticklab.matrix.cells import TRANSPOSED
-from ticklab.operators.skew import balanced_join
+from ticklab.operators.skew import TASK_BYTES, balanced_join, setting, spread, tasks_for
 from ticklab.storage.scratch import Sized, stage
 
 # Rows of like frequency are hashed into this many tiers, so a column has a few thousand at most.
 _TIERS_PER_OCTAVE = 64
 
+# Up to this many cells, a row's index entries are paired within one group instead of by a join.
+_RARE_ROW = 32
+
+# Up to this many cells, a column is copied into each of its index entries.
+_SHORT_COLUMN = 64
+
 
 def product_sizes(
     products: Mapping[str, tuple[DataFrame, DataFrame]], sketch_bits: int = 12
@@ -78,13 +84,94 @@ def approximate_product(a: DataFrame, b: DataFrame, error: float) -> DataFrame:
     return blocked.dense_product(operands).withColumnRenamed("v", "est_v")
 
 
-def _unit_columns(cells: Sized) -> Sized:
-    """The cells scaled to columns of length one, with a ``tier`` that is higher for busy rows."""
-    octave = F.floor(F.log2(F.count("*")))
+def _lines_above(cells: Sized, index: str, size: int) -> Sized:
+    """The rows (``i``) or columns (``j``) whose ``n_cells`` exceeds ``size``."""
+    counts = cells.frame.groupBy(index).agg(F.count("*").alias("n_cells"))
+    return stage(counts.where(F.col("n_cells") > size))
+
+
+def _leading_parts(parts: DataFrame, floor: float) -> DataFrame:
+    """The parts of columns from whose ``tier`` on the ``rest`` of the unit column is long enough.
+
+    A part has the sum of its cells' squares as ``mass``, and their greatest and summed magnitudes
+    as ``peak`` and ``total``. The result has those two and the ``length`` for the whole column.
+    """
+    remaining = "sqrt(sum(mass) OVER (PARTITION BY j ORDER BY tier DESC))"
+    measures = {
+        "length": F.expr("sqrt(sum(mass) OVER (PARTITION BY j))"),
+        "peak": F.expr("max(peak) OVER (PARTITION BY j)"),
+        "total": F.expr("sum(total) OVER (PARTITION BY j)"),
+    }
+    return (
+        parts.withColumns(measures)
+        .withColumn("rest", F.try_divide(F.expr(remaining), "length"))
+        .where(is_finite("length") & (F.col("rest") >= floor))
+    )
+
+
+def _column_index(cells: Sized, floor: float, tasks: int) -> Sized:
+    """An ``entry`` per column under each of its leading rows ``k``, and whether that is ``rare``.
+
+    A short column's entries hold all its ``rows`` and ``values``. A long one is summed up by tiers
+    first, so that no task gets it whole, and has nulls there.
+    """
+    busy_rows = _lines_above(cells, "i", _RARE_ROW)
+    long_columns = _lines_above(cells, "j", _SHORT_COLUMN)
+    octave = or_zero(F.floor(F.log2("n_cells")))
     tier = octave * _TIERS_PER_OCTAVE + hash_slot(_TIERS_PER_OCTAVE, "i")
-    tiers = cells.narrowed(cells.frame.groupBy("i").agg(tier.alias("tier")))
-    measured = balanced_join(product.with_column_lengths(cells), tiers, ["i"])
-    return stage(measured.selectExpr("i", "j", "try_divide(v, length) AS v", "tier"))
+    tiered = balanced_join(cells.frame, busy_rows, ["i"], "left").select(
+        F.col("i").alias("k"), "j", "v", tier.alias("tier"), F.isnull("n_cells").alias("rare")
+    )
+    short, long = (
+        balanced_join(tiered.dropna(subset=["j", "v"]), long_columns, ["j"], how)
+        for how in ("anti", "semi")
+    )
+    short_parts = spread(short, "j", tasks=tasks).selectExpr(
+        "*",
+        "v * v AS mass",
+        "abs(v) AS peak",
+        "abs(v) AS total",
+        "collect_list(k) OVER (PARTITION BY j) AS rows",
+        "collect_list(IF(k IS NULL, NULL, v)) OVER (PARTITION BY j) AS values",
+    )
+    long_parts = long.groupBy("j", "tier").agg(
+        F.expr("sum(v * v) AS mass"), F.expr("max(abs(v)) AS peak"), F.expr("sum(abs(v)) AS total")
+    )
+    entries = _leading_parts(short_parts, floor).unionByName(
+        balanced_join(long, _leading_parts(long_parts, floor), ["j", "tier"]),
+        allowMissingColumns=True,
+    )
+    entry = "struct(j, length, peak, total, rest, rows, values) AS entry"
+    return stage(entries.where("k IS NOT NULL").selectExpr("k", "rare", entry))
+
+
+def _candidates(index: Sized, floor: float, tasks: int) -> Sized:
+    """The pairs ``i < j`` that may reach ``floor``, with the product of their lengths as ``scale``.
+
+    Two short columns are multiplied where they meet, so that only matches are shuffled; ``v`` is
+    their inner product. It is null for a pair with a long column.
+    """
+    in_rare_rows = (
+        spread(index.frame.where("rare").drop("rare"), "k", tasks=tasks)
+        .groupBy("k")
+        .agg(F.collect_list("entry").alias("entries"))
+        .selectExpr("explode(entries) AS a", "entries")
+        .selectExpr("a", "explode(entries) AS b")
+    )
+    busy = stage(index.frame.where("NOT rare").selectExpr("k", "entry.j", "entry AS b"))
+    in_busy_rows = product.join_terms(busy.frame.selectExpr("j AS i", "k", "b AS a"), busy)
+    scale = F.expr("a.length * b.length")
+    term = "a.values[array_position(a.rows, k) - 1] * b.values[array_position(b.rows, k) - 1]"
+    inner = F.expr(f"aggregate(array_intersect(a.rows, b.rows), 0D, (v, k) -> v + {term}) AS v")
+    return stage(
+        in_rare_rows.unionByName(in_busy_rows.select("a", "b"))
+        .where(F.expr("a.j < b.j") & (F.expr("a.rest * b.rest") >= floor))
+        .where(F.expr("least(a.peak * b.total, b.peak * a.total)") >= floor * scale)
+        .select(evaluated_once(F.expr("a.j AS i"), F.expr("b.j AS j"), scale.alias("scale"), inner))
+        .where(F.isnull("v") | (F.try_divide("v", "scale") >= floor))
+        .groupBy("i", "j")
+        .agg(F.max("v").alias("v"), F.max("scale").alias("scale"))
+    )
 
 
 def similar_columns(cells: DataFrame, threshold: float) -> DataFrame:
@@ -93,25 +180,23 @@ def similar_columns(cells: DataFrame, threshold: float) -> DataFrame:
     This is the exact filter of Bayardo, Ma and Srikant (2007) with a Cauchy-Schwarz bound. Rows are
     ordered from rare to common. From a pair's first shared row on, the product of the two columns'
     remaining lengths bounds their cosine, so each column is indexed only under its rare rows, until
-    the remainder is too short. The surviving candidates are then evaluated in full.
+    the remainder is too short. One column's greatest magnitude times the other's summed magnitudes
+    is a second bound. The surviving candidates are then evaluated in full: in the index if both
+    columns are short, and by a masked product otherwise.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be in (0, 1], not {threshold}")
     floor = threshold * (1 - 1e-9)
-    units = _unit_columns(stage(cells))
-    remainders = (
-        units.frame.groupBy("j", "tier")
-        .agg(F.expr("sum(v * v) AS mass"))
-        .selectExpr("j", "tier", "sqrt(sum(mass) OVER (PARTITION BY j ORDER BY tier DESC)) AS rest")
-        .where(F.col("rest") >= floor)
-    )
-    indexed = balanced_join(units.frame, units.narrowed(remainders), ["j", "tier"])
-    index = stage(indexed.selectExpr("i AS k", "j", "rest"))
-    candidates = (
-        product.join_terms(index.frame.selectExpr("j AS i", "k", "rest AS left_rest"), index)
-        .where(F.expr("i < j") & (F.expr("left_rest * rest") >= floor))
-        .selectExpr("i", "j", "1D AS v")
-        .distinct()
+    stored = stage(cells)
+    task_bytes = setting(cells.sparkSession, TASK_BYTES)
+    tasks = max(tasks_for(stored.frame), math.ceil(stored.size_bytes / task_bytes))
+    pairs = _candidates(_column_index(stored, floor, tasks), floor, tasks)
+    mask = pairs.frame.where("v IS NULL").selectExpr("i", "j", "scale AS v")
+    masked = product.multiply_masked(stored.select(*TRANSPOSED), stored, mask)
+    return (
+        pairs.frame.where("v IS NOT NULL")
+        .unionByName(masked.selectExpr("i", "j", "v", "mask_v AS scale"))
+        .selectExpr("i", "j", "try_divide(v, scale) AS v")
+        .where(F.col("v") >= floor)
+        .selectExpr("i", "j", "least(v, 1D) AS cosine")
     )
-    cosines = product.multiply_masked(units.select(*TRANSPOSED), units, candidates)
-    return cosines.where(F.col("v") >= floor).selectExpr("i", "j", "least(v, 1D) AS cosine")
