@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -104,6 +105,31 @@ def written_plans() -> Iterator[list]:
         yield plans
 
 
+@contextmanager
+def scans() -> Iterator[list[str]]:
+    """Collect the first path of every file scan that is collected or written within the block."""
+    collect, parquet, paths = ClassicDataFrame.collect, DataFrameWriter.parquet, []
+
+    def note(result: DataFrame) -> None:
+        leaves = result._jdf.queryExecution().sparkPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName().startswith("Scan parquet"):
+                paths.append(leaf.relation().location().rootPaths().head().toString())
+
+    def collecting(result: DataFrame) -> list:
+        note(result)
+        return collect(result)
+
+    def writing(writer: DataFrameWriter, path: str) -> None:
+        note(writer._df)
+        parquet(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "collect", collecting)
+        patch.setattr(DataFrameWriter, "parquet", writing)
+        yield paths
+
+
 def exchanges(plan) -> Iterator:
     """The shuffles in a physical plan."""
     if plan.nodeName() == "Exchange":

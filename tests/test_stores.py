@@ -20,6 +20,7 @@ from tests.support import (
     frame,
     pair_correlation,
     rows,
+    scans,
     stopping_at_commit,
     to_array,
     to_cells,
@@ -84,6 +85,44 @@ def test_upserts_count_each_message_once_in_any_order(spark, tmp_path):
     assert rows(rejects, "deal_id", "reason") == [(4, "no_symbol")]
 
 
+def test_each_commit_of_a_backlog_reads_its_deliveries_once(spark, tmp_path):
+    trades = TradeStore(spark, f"{tmp_path}/trades")
+    candles = CandleStore(spark, f"{tmp_path}/candles", MINUTE_MS)
+    for apply, table in ((trades.upsert, trades.table), (candles.merge, candles.table)):
+        with scans() as paths:
+            apply(feed(spark, DEALS), per_commit=2)
+        assert sum("/stage-" in path for path in paths) == table.version == 2
+
+
+def test_an_upsert_rewrites_only_its_own_ranges_despite_stray_ids(spark, tmp_path):
+    days = range(10, 15)
+    week = [deal((day << 30) + n, "X", at("11:00", day), 5.0) for day in days for n in range(40)]
+    strays = [deal(n, "X", at("11:00", 10), 5.0) for n in (-(2**62), 2**63 - 1)]
+    rejected = [deal(2**60, None, at("11:00", 10), 5.0)] * 50
+    store = TradeStore(spark, str(tmp_path))
+    store.upsert(feed(spark, week + strays + rejected), per_commit=5)
+    before = set(store.table.folders())
+    store.upsert(feed(spark, [deal(11 << 30, "X", at("11:00", 15), 6.0)]))
+    assert len(before) >= 5 and len(before - set(store.table.folders())) == 1
+    assert store.read().count() == 202
+    assert rows(store.read().where("n_messages > 1"), "deal_id", "price") == [(11 << 30, 6.0)]
+
+
+def test_upserts_get_past_empty_feeds_and_messages_with_nulls(spark, tmp_path):
+    store = TradeStore(spark, str(tmp_path))
+    for deals in ([], [deal(1, "X", at("10:00", 9), float("nan"))]):
+        store.upsert(feed(spark, deals))
+    assert store.table.version == 0
+
+    without_id = [deal(None, "X", at("10:00", day), 1.0) for day in (10, 10, 11)]
+    never_received = (*deal(3, "X", at("10:00"), 3.0)[:-1], None)
+    without_volume = deal(2, "", at("10:00"), 2.0, volume=None)
+    store.upsert(feed(spark, [*without_id, never_received, without_volume]))
+    expected = [(None, 1, 1), (None, 1, 2), (2, None, 1)]
+    assert rows(store.read(), "deal_id", "volume", "n_messages") == expected
+    assert rows(spark.read.parquet(f"{tmp_path}/rejects"), "reason") == [("bad_price",)]
+
+
 def test_restating_takes_back_a_superseded_high(spark, tmp_path):
     store = RestatedCandles(spark, str(tmp_path), MINUTE_MS)
     store.restate(feed(spark, DEALS), received_before=at("00:00", 12))

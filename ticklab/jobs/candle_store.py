@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ticklab.functions import ohlc
 from ticklab.functions.clock import moment_at, moment_literal
-from ticklab.jobs.deliveries import Progress, day_by_day, id_range, ids_per_day
+from ticklab.jobs.deliveries import Progress, day_by_day, id_range, id_spread, ids_per_day
 from ticklab.operators.candles import STATE_KEY, candle_states, candles, finish, roll_up
 from ticklab.operators.selection import MAIN_SESSION, Selection
 from ticklab.operators.skew import broadcast_if_small
@@ -60,9 +60,10 @@ class CandleStore:
         progress = Progress(self.table, part, repeatable=True)
         trades = self.selection.apply(usable(progress.pending(feed)))
         states = dated(candle_states(trades, [self.width_ms], by=["delivery"]))
-        for days, arrived in day_by_day(states, "delivery", per_commit):
+        steps = day_by_day(states, "delivery", per_commit, F.col("session_date"))
+        for days, arrived, touched in steps:
             listed = arrived.withColumn("deliveries", F.array("delivery"))
-            self.table.upsert(listed, _merged_deliveries, **progress.notes_after(days))
+            self.table.upsert(listed, _merged_deliveries, touched, **progress.notes_after(days))
 
     def read(self) -> DataFrame:
         """The candles, each with how many deliveries fed it and the date of the last one."""
@@ -114,7 +115,8 @@ class RestatedCandles:
 
     def _keep_latest(self, messages: DataFrame) -> None:
         new = stage(latest_versions(messages).withColumn("session_date", F.to_date("moment")))
-        size = self.trades.notes.get("range_size") or ids_per_day(new.frame)
+        spread = new.frame.select(id_spread())
+        size = self.trades.notes.get("range_size") or ids_per_day(*spread.first())
         known = self.trades.notes.get("id_ranges", {})
         by_day = new.frame.groupBy(F.col("session_date").cast("string"))
         arrived = dict(by_day.agg(F.collect_set(id_range(size))).collect())

@@ -1,11 +1,12 @@
 """Working through a feed day by day, where a stored table records the days that are done."""
 
 import datetime as dt
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import batched
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ticklab.functions.clock import epoch_day
@@ -28,17 +29,24 @@ def on_days(column: str, days: Iterable[dt.date | str]) -> Column:
 
 
 def day_by_day(
-    rows: DataFrame, day: str, per_step: int
-) -> Iterator[tuple[tuple[dt.date, ...], DataFrame]]:
+    rows: DataFrame, day: str, per_step: int, partition: Column
+) -> Iterator[tuple[tuple[dt.date, ...], DataFrame, set[str]]]:
     """The dates in the column ``day`` in order, ``per_step`` at a time, with their rows.
 
+    Each step also lists the values that ``partition`` takes in its rows, without null.
+
     The rows are computed once and stored by date, so that no step reads another's. A filter would
     not do: Spark's Parquet reader does not skip row groups by a ``timestamp_ntz``.
     """
-    stored = stage(rows, day, days=F.collect_set(day).cast("array<string>"))
+    pairs = F.collect_set(F.struct(day, partition)).cast("array<struct<day: string, name: string>>")
+    stored = stage(rows, day, pairs=pairs)
     try:
-        for days in batched(sorted(map(dt.date.fromisoformat, stored.facts["days"])), per_step):
-            yield days, stored.frame.where(on_days(day, days))
+        partitions = defaultdict(set)
+        for date, name in stored.facts["pairs"]:
+            partitions[dt.date.fromisoformat(date)].add(name)
+        for days in batched(sorted(partitions), per_step):
+            touched = {name for date in days for name in partitions[date] if name is not None}
+            yield days, stored.frame.where(on_days(day, days)), touched
     finally:
         stored.discard()
 
@@ -89,9 +97,10 @@ class Progress:
         noted = from_records(feed.sparkSession, records, _NOTED_SCHEMA)
         dated = feed.withColumn("delivery", F.to_date("received_at")).dropna(subset="delivery")
         dated = dated.join(broadcast_if_small(noted), "delivery", "left").fillna(0, "n_applied")
-        found = dated.groupBy(F.col("delivery").cast("string"), self._is_new()).agg(
+        found = dated.groupBy("delivery", self._is_new()).agg(
             F.max("received_at").cast("string"), F.count("*"), F.bit_xor(F.xxhash64(*feed.columns))
         )
+        found = found.withColumn("delivery", F.col("delivery").cast("string"))
         differing = []
         for day, is_new, *messages in found.collect():
             if is_new:
@@ -102,6 +111,10 @@ class Progress:
             raise ValueError(f"other messages of {differing} were applied; pass new ones as a part")
         return dated.where(self._is_new() | on_days("delivery", differing)).drop("last_received")
 
+    def new_days(self) -> list[str]:
+        """The deliveries in which ``pending`` found new messages, in order."""
+        return sorted(self._new)
+
     def notes_after(self, days: Iterable[dt.date]) -> dict[str, Any]:
         """What to commit with the pending messages of these days."""
         names, applied = list(map(str, days)), self._applied()
@@ -113,12 +126,20 @@ class Progress:
         return notes
 
 
-def ids_per_day(messages: DataFrame) -> int:
-    """About how far the ids of these messages rise in a day."""
-    days = F.count_distinct(F.to_date("received_at"))
-    limits, n_days = messages.agg(F.percentile_approx("deal_id", [0.02, 0.98], 100), days).first()
-    least, most = _RANGE_LIMITS
-    return min(max((limits[1] - limits[0]) // n_days, least), most) if n_days else least
+def id_spread(counted: Column | bool = True) -> Column:
+    """An aggregate: where most ids of the ``counted`` messages lie, and on how many days they came.
+
+    It can be observed on a pass that reads the messages anyway.
+    """
+    ids = F.when(F.lit(counted), F.col("deal_id"))
+    days = F.when(F.lit(counted), F.to_date("received_at"))
+    return F.struct(F.percentile_approx(ids, [0.02, 0.98], 100), F.size(F.collect_set(days)))
+
+
+def ids_per_day(spread: Row) -> int:
+    """About how far the ids of some messages rise in a day, given their ``id_spread``."""
+    (limits, n_days), (least, most) = spread, _RANGE_LIMITS
+    return min(max((limits[1] - limits[0]) // n_days, least), most) if limits and n_days else least
 
 
 def id_range(size: int) -> Column:

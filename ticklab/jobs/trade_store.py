@@ -1,10 +1,10 @@
 """A table with the latest version of every trade."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ticklab.jobs.deliveries import Progress, day_by_day, id_range, ids_per_day
-from ticklab.operators.trades import VERSION_ORDER, latest_versions, unusable, usable
+from ticklab.jobs.deliveries import Progress, day_by_day, id_range, id_spread, ids_per_day, on_days
+from ticklab.operators.trades import VERSION_ORDER, is_usable, latest_versions, unusable, usable
 from ticklab.storage.table import StoredTable
 
 SCHEMA = (
@@ -40,22 +40,31 @@ class TradeStore:
         """
         progress = Progress(self.table, part)
         pending = progress.pending(feed)
-        rejects = unusable(pending).withColumn("part", F.lit(-1 if part is None else part))
-        writer = rejects.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-        writer.partitionBy("delivery", "part", "n_applied").parquet(f"{self.root}/rejects")
+        if range_size := self.table.notes.get("range_size"):
+            self._quarantine(pending, part)
+        else:
+            first_commit = is_usable() & on_days("delivery", progress.new_days()[:per_commit])
+            observation, spread = Observation(), id_spread(first_commit).alias("spread")
+            self._quarantine(pending.observe(observation, spread), part)
+            range_size = ids_per_day(observation.get["spread"])
 
         messages = usable(pending).select("deal_id", *VERSION_ORDER, "volume", "delivery")
-        for days, arrived in day_by_day(messages, "delivery", per_commit):
-            range_size = self.table.notes.get("range_size") or ids_per_day(arrived)
+        partition = id_range(range_size)
+        for days, arrived, touched in day_by_day(messages, "delivery", per_commit, partition):
             versions = arrived.withColumns(
                 {
                     "first_received_at": F.col("received_at"),
                     "n_messages": F.lit(1).cast("bigint"),
-                    "id_range": id_range(range_size),
+                    "id_range": partition,
                 }
             )
             notes = progress.notes_after(days)
-            self.table.upsert(versions, _latest, range_size=range_size, **notes)
+            self.table.upsert(versions, _latest, touched, range_size=range_size, **notes)
+
+    def _quarantine(self, pending: DataFrame, part: int | None) -> None:
+        rejects = unusable(pending).withColumn("part", F.lit(-1 if part is None else part))
+        writer = rejects.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+        writer.partitionBy("delivery", "part", "n_applied").parquet(f"{self.root}/rejects")
 
     def read(self) -> DataFrame:
         """One row per trade, with when it was first heard of and how many messages it had."""

@@ -11,7 +11,7 @@ import itertools
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -113,9 +113,19 @@ class StoredTable:
         """An aggregate that lists the partitions to which some rows belong."""
         return F.collect_set(self.partition).cast("array<string>")
 
-    def upsert(self, changes: DataFrame, combine: Combine, **notes: Any) -> None:
-        """Merge ``changes``, which are read twice, by rewriting their partitions."""
-        (touched,) = changes.agg(self.partition_names()).first()
+    def upsert(
+        self,
+        changes: DataFrame,
+        combine: Combine,
+        touched: Collection[object] | None = None,
+        **notes: Any,
+    ) -> None:
+        """Merge ``changes`` by rewriting their partitions.
+
+        The changes are read twice, unless all those partitions are given as ``touched``.
+        """
+        if touched is None:
+            (touched,) = changes.agg(self.partition_names()).first()
         together = self.read(touched).unionByName(changes.selectExpr(*self.schema.names))
         self.commit(combine(together), touched, **notes)
 
