@@ -142,6 +142,43 @@ def test_restating_takes_back_a_superseded_high(spark, tmp_path):
     ]
 
 
+def test_a_first_build_copies_its_trades_once_and_notes_their_ranges(spark, tmp_path):
+    with stopping_at_commit(1), pytest.raises(Stop):
+        RestatedCandles(spark, str(tmp_path), MINUTE_MS).restate(feed(spark, DEALS))
+    with scans() as paths:
+        RestatedCandles(spark, str(tmp_path), MINUTE_MS).restate(feed(spark, DEALS))
+    assert sum("/stage-" in path for path in paths) == 1
+    notes = RestatedCandles(spark, str(tmp_path), MINUTE_MS).trades.notes
+    assert notes["id_ranges"] == {f"2011-01-{day}": [0] for day in (10, 11, 12)}
+
+
+def test_only_restated_dates_are_compared(spark, tmp_path):
+    store = RestatedCandles(spark, str(tmp_path), MINUTE_MS)
+    for deals in (DEALS[:3], [deal(3, "X", at("10:00", 11), 8.0, at("09:00", 12))]):
+        store.restate(feed(spark, deals))
+    with scans() as paths:
+        changes = rows(store.changes_since(1), "start", "status", "high")
+    assert changes == [(at("10:00", 10), "kept", 9.0), (at("10:00", 11), "changed", 8.0)]
+    assert sum(path.endswith("2011-01-10") for path in paths) == 1
+    assert rows(store.changes_since(0), "status") == [("added",)] * 2
+    assert rows(store.changes_since(2), "status") == [("kept",)] * 2
+
+
+def test_restating_gets_past_empty_feeds_nulls_and_stale_messages(spark, either_size, tmp_path):
+    first = [deal(None, "X", at("10:00", 10), 1.0), deal(1, "X", at("10:00", 11), 5.0)] * 2
+    stale = [deal(1, "X", at("10:00", 9), 9.0), deal(2, "X", None, 9.0, at("09:00", 12))]
+    later = [deal(None, "X", at("10:00:30", 10), 2.0), deal(1, "X", at("10:00", 12), 6.0)]
+    store = RestatedCandles(spark, str(tmp_path), MINUTE_MS)
+    for deals in ([], first, [], stale, later):
+        store.restate(feed(spark, deals))
+    assert store.trades.version == 2
+    assert rows(store.changes_since(1), "start", "status", "open", "close") == [
+        (at("10:00", 10), "changed", 1.0, 2.0),
+        (at("10:00", 11), "removed", None, None),
+        (at("10:00", 12), "added", 6.0, 6.0),
+    ]
+
+
 def test_correlation_history_needs_only_the_new_day(spark, tmp_path):
     random = np.random.default_rng(1)
     hours = [(day, hour) for day in (10, 11, 12) for hour in (10, 11, 12)]

@@ -1,9 +1,9 @@
 """Stored candles: merged as trades arrive, restated after amendments and rolled up."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ticklab.functions import ohlc
@@ -11,10 +11,10 @@ from ticklab.functions.clock import moment_at, moment_literal
 from ticklab.jobs.deliveries import Progress, day_by_day, id_range, id_spread, ids_per_day
 from ticklab.operators.candles import STATE_KEY, candle_states, candles, finish, roll_up
 from ticklab.operators.selection import MAIN_SESSION, Selection
-from ticklab.operators.skew import broadcast_if_small
+from ticklab.operators.skew import broadcast_if_small, fits_broadcast
 from ticklab.operators.trades import VERSION_ORDER, latest_versions, usable
 from ticklab.sinks.layout import write_table
-from ticklab.storage.scratch import scratch_scope, stage
+from ticklab.storage.scratch import Sized, scratch_scope, stage
 from ticklab.storage.table import StoredTable
 
 STATE_SCHEMA = (
@@ -72,6 +72,19 @@ class CandleStore:
         return finish(self.table.read().selectExpr("*", *history).drop("deliveries"))
 
 
+def _dated_ranges(size: int) -> Column:
+    """An aggregate that lists the pairs of date and id range among some trades."""
+    pairs = F.collect_set(F.struct("session_date", id_range(size)))
+    return pairs.cast("array<struct<day: string, id_range: int>>")
+
+
+def _by_day(dated_ranges: Iterable[Row]) -> dict[str, list[int]]:
+    ranges: dict[str, list[int]] = {}
+    for day, number in sorted(pair for pair in dated_ranges if None not in pair):
+        ranges.setdefault(day, []).append(number)
+    return ranges
+
+
 class RestatedCandles:
     """Clock candles of the latest version of each trade, partitioned by date.
 
@@ -114,41 +127,58 @@ class RestatedCandles:
             self.table.commit(rebuilt, days, trades_version=self.trades.version)
 
     def _keep_latest(self, messages: DataFrame) -> None:
-        new = stage(latest_versions(messages).withColumn("session_date", F.to_date("moment")))
-        spread = new.frame.select(id_spread())
-        size = self.trades.notes.get("range_size") or ids_per_day(*spread.first())
-        known = self.trades.notes.get("id_ranges", {})
-        by_day = new.frame.groupBy(F.col("session_date").cast("string"))
-        arrived = dict(by_day.agg(F.collect_set(id_range(size))).collect())
+        latest = latest_versions(messages).withColumn("session_date", F.to_date("moment"))
+        if self.trades.version:
+            self._amend_trades(latest)
+        else:
+            self._store_first_trades(latest)
+
+    def _store_first_trades(self, latest: DataFrame) -> None:
+        new = stage(latest, days=self.trades.partition_names(), spread=id_spread())
+        if new.rows:
+            size, observation = ids_per_day(new.facts["spread"]), Observation()
+            rows = new.frame.observe(observation, _dated_ranges(size).alias("ranges"))
+            notes = {"range_size": size, "id_ranges": lambda: _by_day(observation.get["ranges"])}
+            self.trades.commit(rows, new.facts["days"], **notes)
+
+    def _amend_trades(self, latest: DataFrame) -> None:
+        size, known = self.trades.notes["range_size"], self.trades.notes["id_ranges"]
+        new = stage(latest, ranges=_dated_ranges(size))
+        arrived = _by_day(new.facts["ranges"])
         touched = set().union(*arrived.values())
         stored = self.trades.read(day for day, ranges in known.items() if touched & set(ranges))
 
         version = F.struct(*VERSION_ORDER)
-        earlier = stored.join(broadcast_if_small(new.select("deal_id")), "deal_id", "semi")
-        old_versions = earlier.select("deal_id", version.alias("old"))
+        if fits_broadcast(ids := new.select("deal_id")):
+            # A small delivery then causes no shuffle of the stored days.
+            stored = stored.join(F.broadcast(ids.frame), "deal_id", "semi")
+        old_versions = stored.select("deal_id", version.alias("old"))
         compared = new.frame.join(old_versions, "deal_id", "left")
         days = F.array_union(F.collect_set("session_date"), F.collect_set(F.to_date("old.moment")))
         winners = stage(
             compared.where(F.isnull("old") | (version > F.col("old"))),
             days=days.cast("array<string>"),
+            n_amended=F.count("old"),
         )
         if winners.rows:
             affected = self.trades.read(winners.facts["days"])
-            kept = affected.join(broadcast_if_small(winners.select("deal_id")), "deal_id", "anti")
+            amended = Sized(winners.frame.where(F.isnotnull("old")), winners.facts["n_amended"])
+            kept = affected.join(broadcast_if_small(amended.select("deal_id")), "deal_id", "anti")
             ranges = {day: sorted({*known.get(day, []), *own}) for day, own in arrived.items()}
             rows = kept.unionByName(winners.frame.drop("old"))
             notes = {"range_size": size, "id_ranges": known | ranges}
             self.trades.commit(rows, winners.facts["days"], **notes)
 
-    def read(self) -> DataFrame:
-        """The current candles."""
-        return self.table.read()
+    def read(self, days: Iterable[dt.date | str] | None = None) -> DataFrame:
+        """The current candles of ``days``, by default of all."""
+        return self.table.read(days)
 
     def changes_since(self, version: int) -> DataFrame:
         """The current prices, marked ``added``, ``removed``, ``changed`` or ``kept``."""
         prices = F.struct(*ohlc.PRICE_COLUMNS)
-        old = self.table.as_of(version).read().select("start", "symbol", prices.alias("old"))
-        new = self.read().select("start", "symbol", prices.alias("new"))
+        days = {day for day, last in self.table.changed_in.items() if last > version}
+        old = self.table.as_of(version).read(days).select("start", "symbol", prices.alias("old"))
+        new = self.read(days).select("start", "symbol", prices.alias("new"))
         status = (
             F.when(F.isnull("old"), "added")
             .when(F.isnull("new"), "removed")
@@ -156,7 +186,9 @@ class RestatedCandles:
             .otherwise("changed")
         )
         compared = old.join(new, ["start", "symbol"], "full")
-        return compared.select("symbol", "start", status.alias("status"), "new.*")
+        restated = compared.select("symbol", "start", status.alias("status"), "new.*")
+        others = self.read(self.table.changed_in.keys() - days).withColumn("status", F.lit("kept"))
+        return restated.unionByName(others.drop("session_date"))
 
 
 def store_base_candles(trades: DataFrame, width_ms: int, path: str) -> None:

@@ -104,7 +104,8 @@ class StoredTable:
     ) -> None:
         """In one step: empty the partitions ``replace``, add ``rows`` and update the notes.
 
-        ``n_appended`` tells, if it is known, to how many further partitions the rows go.
+        ``n_appended`` tells, if it is known, to how many further partitions the rows go. A note
+        on what is observed during the write can be given as a function, which is called after it.
         """
         replaced = self._commits(replace)
         self._write(rows, replaced, len(replaced) + n_appended, 0, notes)
@@ -215,6 +216,7 @@ class StoredTable:
         }
         commits |= {value: [*commits.get(value, []), commit] for value in added}
         changed = dict.fromkeys([] if tier else [*added, *filter(dropped.get, dropped)], version)
+        notes = {name: note() if callable(note) else note for name, note in notes.items()}
         notes, changed_in = {**self.notes, **notes}, {**self.changed_in, **changed}
         self._publish(_Manifest(version, self._parameters, commits, notes, changed_in))
         self._written |= {folder, *self._folders(added), self._manifest_path(version)}
