@@ -1,5 +1,6 @@
 """Streaming jobs that are stopped in the middle of a batch neither lose nor double rows."""
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
 from pathlib import Path
@@ -16,13 +17,20 @@ from tests.support import (
     arrow_table,
     at,
     deal,
+    exchanges,
     feed,
     frame,
     rows,
+    scans,
+    settings,
     to_cells,
     write_lines,
+    write_tables,
+    written_plans,
 )
 from ticklab.functions.clock import MINUTE_MS
+from ticklab.operators.skew import BROADCAST_BYTES
+from ticklab.sources.tables import load
 from ticklab.streaming.base import StreamJob
 from ticklab.streaming.candles import ClosedCandles, LiveCandles, TapeCandles
 from ticklab.streaming.correlation import LiveCorrelations
@@ -115,6 +123,44 @@ def test_copies_are_dropped_however_late(spark, tmp_path):
     assert rows(spark.read.parquet(f"{job.root}/rejects"), "reason") == [("no_moment",)]
 
 
+def test_a_batch_of_many_minutes_is_not_read_again_to_list_them(spark, tmp_path):
+    deals = [deal(n, "X", at("00:00") + dt.timedelta(minutes=n), 1.0) for n in range(2000)]
+    batch = load(spark, write_tables(tmp_path, deals=deals), "deals")
+    job = DistinctTrades(spark, f"{tmp_path}/job")
+    with scans() as paths:
+        job.process(batch, 0)
+    assert len(paths) == 2 and job.read().count() == 2000
+
+
+def test_a_large_batch_with_a_late_copy_takes_one_shuffle(spark, tmp_path):
+    job = DistinctTrades(spark, str(tmp_path))
+    job.process(feed(spark, [deal(n, "X", at("10:00"), 1.0) for n in range(100)]), 0)
+    next_day = [deal(n, "X", at("10:00", 12), 1.0) for n in range(100, 200)]
+    late_copy = deal(7, "X", at("10:00"), 1.0, at("10:00", 12))
+    with settings(spark, {BROADCAST_BYTES: 1000}), written_plans() as plans:
+        job.process(feed(spark, [*next_day, late_copy]), 1)
+    assert len(list(exchanges(plans[-1]))) == 1 and job.read().count() == 200
+
+
+def test_copies_are_told_apart_despite_nulls_and_empty_batches(spark, either_size, tmp_path):
+    first, later, far = at("10:00"), at("10:00", 20), dt.datetime(2031, 1, 1)
+    trades = [(None, "X", first, 1.0), (1, "", first, -0.0), (2, "X", far, 2.0)]
+    others = [(1, "", first, 0.0), (1, " ", first, 0.0), (2, "X", later, 2.0), (3, None, far, 1.0)]
+    sent, resent = [deal(*t, first) for t in trades], [deal(*t, later) for t in trades + others]
+    job = DistinctTrades(spark, str(tmp_path))
+    for number, deals in enumerate(([], sent, [], resent)):
+        job.process(feed(spark, deals * 2), number)
+    assert rows(job.read()) == [
+        (None, "X", first, 1.0, first),
+        (None, "X", first, 1.0, later),
+        (1, "", first, 0.0, first),
+        (1, " ", first, 0.0, later),
+        (2, "X", later, 2.0, later),
+        (2, "X", far, 2.0, first),
+    ]
+    assert rows(spark.read.parquet(f"{job.root}/rejects"), "reason") == [("no_symbol",)] * 2
+
+
 def test_the_board_ignores_earlier_days(spark, tmp_path):
     def build(root):
         return PriceBoard(spark, root, shards=4)

Deduplicate a stream batch with one scan and one shuffle less

Symptom: stream_deal_dedup read each batch up to four times and shuffled it twice, 23.7 million rows read for a feed of 3.36 million.
Evidence: One scan per batch listed its minutes only to drop the list as too long, and the anti join shuffled the grouped batch again (45 of 141 MB) because the price in its key is a float.
Fix: Estimate the minutes during the quarantine write and skip a useless list; look up only the ids of dates that are already stored, and group their matches in the batch's own shuffle. The notes record the figures for this stream and the two stores.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 538 -> 471 s, shuffle 1.92 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.41 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 2175 -> 1593 s, shuffle 11.67 -> 5.92 GB, spill 9.30 -> 6.52 GB, read 23.35 -> 21.11 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 2349 -> 1825 MB; with hot keys, at 1 GB of input CPU 518 -> 467 s, shuffle 1.93 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.42 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 _LISTED_VALUES = 1000
 
 
-def possibly_among(column: str, values: DataFrame) -> Column:
+def possibly_among(column: str, values: DataFrame, about: int = 0) -> Column:
     """A filter that keeps at least the rows whose ``column`` is among one column of ``values``.
 
     Unlike a join, it reaches the Parquet reader, which then skips row groups and pages.
+    ``about`` estimates the number of distinct values; if they are too many, they are not read.
     """
+    if about > _LISTED_VALUES:
+        return F.lit(True)
     listed = values.distinct().limit(_LISTED_VALUES + 1).collect()
     if len(listed) > _LISTED_VALUES:
         return F.lit(True)

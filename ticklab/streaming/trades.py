@@ -14,6 +14,11 @@ from ticklab.storage.scratch import Sized, observed, stage
 from ticklab.streaming.base import StreamJob, newest
 
 
+def _dated(trades: DataFrame) -> DataFrame:
+    minute = floor_div(epoch_seconds("moment"), 60)
+    return trades.withColumns({"minute": minute, "trade_date": F.to_date("moment")})
+
+
 class DistinctTrades(StreamJob):
     """An append-only table ``<root>/trades`` without copies; unusable rows go to ``rejects``.
 
@@ -21,7 +26,7 @@ class DistinctTrades(StreamJob):
     the same moment, and a batch is compared with the stored trades of its own minutes only.
     """
 
-    _KEY = ("deal_id", "symbol", "moment", "price", "minute", "trade_date")
+    _KEY = ("deal_id", "symbol", "moment", "price")
     _SCHEMA = (
         "deal_id bigint, symbol string, moment timestamp_ntz, price double,"
         " first_received_at timestamp_ntz, minute bigint, trade_date date"
@@ -32,22 +37,40 @@ class DistinctTrades(StreamJob):
         self.table = self.open_table("trades", self._SCHEMA, "trade_date", sort_by="minute")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        minute = floor_div(epoch_seconds("moment"), 60)
-        dated = batch.withColumns({"minute": minute, "trade_date": F.to_date("moment")})
-        watched, observation = observed(dated, dates=self.table.partition_names())
+        dated = _dated(batch)
+        # Only a message of a date that the table already has can repeat a stored trade.
+        may_repeat = F.col("trade_date").isin(*self.table.changed_in)
+        watched, observation = observed(
+            dated,
+            dates=self.table.partition_names(),
+            n_minutes=F.approx_count_distinct("minute"),
+            n_may_repeat=F.count_if(may_repeat),
+        )
         self.set_aside(unusable(watched), "rejects", batch_id)
 
-        messages, dates = usable(dated), list(observation.get["dates"])
-        seen = self.table.read(dates).where(possibly_among("minute", messages.select("minute")))
-        ids = Sized(messages.select("deal_id"), observation.get["rows"])
-        if fits_broadcast(ids):
-            # A small batch then causes no shuffle of the stored days.
-            seen = seen.join(F.broadcast(ids.frame), "deal_id", "semi")
-        distinct = messages.groupBy(*self._KEY).agg(F.min("received_at").alias("first_received_at"))
-        new = distinct.join(seen.hint("merge"), list(self._KEY), "anti")
-        self.table.commit(new, n_appended=len(dates))
+        messages, facts = usable(dated), observation.get
+        nearby = possibly_among("minute", messages.select("minute"), about=facts["n_minutes"])
+        seen = self.table.read(facts["dates"]).where(nearby).select(*self._KEY)
+        ids = Sized(messages.where(may_repeat).select("deal_id"), facts["n_may_repeat"])
+        new = self._unseen(messages, seen, ids)
+        self.table.commit(_dated(new), n_appended=len(facts["dates"]))
         self.table.compact()
 
+    def _unseen(self, messages: DataFrame, seen: DataFrame, ids: Sized) -> DataFrame:
+        """The distinct trades that are not in ``seen``; only those among ``ids`` can be there."""
+        first = F.min("received_at").alias("first_received_at")
+        if not fits_broadcast(ids):
+            distinct = messages.groupBy(*self._KEY).agg(first)
+            return distinct.join(seen.hint("merge"), list(self._KEY), "anti")
+        # Only the stored trades with these ids are shuffled, together with the batch. Joining them
+        # would shuffle the batch again, as Spark does not reuse a grouping by a floating-point key.
+        stored = seen.join(F.broadcast(ids.frame), "deal_id", "semi")
+        both = messages.selectExpr(*self._KEY, "received_at", "false AS stored").unionByName(
+            stored.selectExpr(*self._KEY, "NULL AS received_at", "true AS stored")
+        )
+        trades = both.groupBy(*self._KEY).agg(first, F.bool_or("stored").alias("stored"))
+        return trades.where("NOT stored").drop("stored")
+
     def read(self) -> DataFrame:
         return self.table.read().drop("minute", "trade_date")
 
